@@ -1,0 +1,120 @@
+"""A Parquet table that changes by whole, named batches."""
+
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tastegraph.operators.joins import lookup
+from tastegraph.sources import folders
+from tastegraph.sources.scratch import Stored
+
+# A read never has to fold more folders than this: the commit that reaches it also writes a full copy.
+COMPACT_AFTER = 16
+
+
+class _Version(NamedTuple):
+    folder: str
+    is_full: bool
+    batch: str
+
+
+class VersionedTable:
+    """Each batch writes only its own rows, to a numbered folder; a read folds the rows that share a key.
+
+    A folder counts once Spark has marked it complete. A stop at any moment therefore leaves the last version readable,
+    and a batch whose name is already there is skipped. Nothing is renamed or deleted. One writer at a time is assumed.
+
+    Without ``key`` rows are only appended. With it the latest row of a key wins, unless ``fold`` gives an associative
+    aggregate for each other column. Rows for which ``deleted`` holds remove their key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        fold: Mapping[str, Column] | None = None,
+        deleted: Column | None = None,
+    ):
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self.key, self.fold, self.deleted = list(key), fold, deleted
+
+    def batches(self) -> list[str]:
+        """The names of the committed batches, oldest first."""
+        return [version.batch for version in self._versions() if version.batch]
+
+    def commit(self, batch: str, rows: DataFrame, replace: bool = False) -> bool:
+        """Apply a batch, or with ``replace`` make it the whole table. False if it had been applied before."""
+        if not batch:
+            raise ValueError("a batch needs a name")
+        versions = self._versions()
+        if any(version.batch == batch for version in versions):
+            return False
+        self._write(rows, len(versions), replace, batch)
+        if not replace and len(_since_full(versions)) + 1 >= COMPACT_AFTER:
+            self.compact()
+        return True
+
+    def compact(self) -> None:
+        """Write the current rows as one folder, so that later reads have nothing to fold."""
+        versions = self._versions()
+        if len(_since_full(versions)) > 1:
+            self._write(self._fold(versions), len(versions), True, "")
+
+    def read(self, only: DataFrame | Stored | None = None, before: str | None = None) -> DataFrame:
+        """The current rows, or those from just ``before`` a batch.
+
+        ``only`` holds distinct values of some key columns; other rows are dropped before anything is folded.
+        """
+        versions = self._versions()
+        if before is not None:
+            versions = versions[: [version.batch for version in versions].index(before)]
+        return self._fold(versions, only)
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._scan([version for version in self._versions() if version.batch == batch])
+
+    def _versions(self) -> list[_Version]:
+        versions = []
+        for name in folders.complete_subfolders(self.spark, self.path):
+            _, _, kind, batch = name.split("-", 3)
+            versions.append(_Version(f"{self.path}/{name}", kind == "full", unquote(batch)))
+        return versions
+
+    def _write(self, rows: DataFrame, number: int, is_full: bool, batch: str) -> None:
+        attempt = uuid.uuid4().hex[:8]
+        name = f"{number:09d}-{attempt}-{'full' if is_full else 'changes'}-{quote(batch, safe='')}"
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        typed.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(version.folder for version in versions))
+
+    def _fold(self, versions: list[_Version], only: DataFrame | Stored | None = None) -> DataFrame:
+        versions = _since_full(versions)
+        must_fold = bool(self.key) and len(versions) > 1
+        if must_fold and not self.fold:
+            numbered = (self._scan([version]).withColumn("_age", F.lit(-i)) for i, version in enumerate(versions))
+            rows = reduce(DataFrame.unionByName, numbered)
+        else:
+            rows = self._scan(versions)
+        if only is not None and versions:
+            rows = lookup(rows, only, (only.frame if isinstance(only, Stored) else only).columns, "left_semi")
+        if must_fold:
+            fold = self.fold or {name: F.min_by(name, "_age") for name in self.schema.names if name not in self.key}
+            rows = rows.groupBy(*self.key).agg(*(value.alias(name) for name, value in fold.items()))
+        if self.deleted is not None:
+            rows = rows.where(~self.deleted)
+        return rows.select(*self.schema.names)
+
+
+def _since_full(versions: list[_Version]) -> list[_Version]:
+    return versions[max((i for i, version in enumerate(versions) if version.is_full), default=0) :]
