@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Results are ordered by this many digits, so that the order of additions cannot reorder equal values.
 ORDER_DIGITS = 9
 
+# Up to this power of ten, its product with half of a double is exact.
+MOST_DIGITS = 11
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -32,11 +35,19 @@ def round_half_even(value: Column, digits: int | None) -> Column:
     """Round the exact binary value to ``digits`` decimals, ties to even. ``None`` leaves it alone.
 
     ``round`` and ``bround`` go through the shortest decimal form and so see ties where there are none: the double
-    written 0.31245 lies just above that tie and has to become 0.3125.
+    written 0.31245 lies just above that tie and has to become 0.3125. Scaling can make up such a tie as well, so it is
+    settled by what the multiplication lost, which splitting the value in two halves recovers (Dekker, 1971).
     """
     if digits is None:
         return value
-    return F.call_function("format_number", value, F.lit("0." + "0" * digits)).cast("double")
+    if not 0 <= digits <= MOST_DIGITS:
+        raise ValueError(f"digits must lie between 0 and {MOST_DIGITS}, not {digits}")
+    scale = 10.0**digits
+    scaled, stretched = value * scale, value * (2.0**27 + 1)
+    high = stretched - (stretched - value)
+    lost = (high * scale - scaled) + (value - high) * scale
+    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(lost) / 2).otherwise(0.0)
+    return F.when(F.abs(scaled) < 2.0**53, F.rint(scaled + nudge) / scale).otherwise(value)
 
 
 def unit_hash(*columns: Column | str) -> Column:

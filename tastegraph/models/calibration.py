@@ -12,6 +12,7 @@ from tastegraph.operators.cooccurrence import cooccurrence_weights
 from tastegraph.operators.evaluation import neighbour_sums
 from tastegraph.operators.joins import lookup
 from tastegraph.sources.scratch import Stored, stored
+from tastegraph.sources.tables import small_table
 
 INTERCEPT = "intercept"
 FEATURES = ("user_mean", "movie_mean", "neighbour_offset")
@@ -51,7 +52,7 @@ class Calibration(TableModel):
                 slopes = np.linalg.solve(among, with_rating)
                 coefficients = [float(means[-1] - means[:-1] @ slopes), *slopes.tolist()]
         rows = [(term, coefficient, count) for term, coefficient in zip((INTERCEPT, *FEATURES), coefficients)]
-        return cls(examples.sparkSession.createDataFrame(rows, "term string, coefficient double, examples bigint"))
+        return cls(small_table(examples.sparkSession, rows, "term string, coefficient double, examples bigint"))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add a ``prediction`` to the rows of ``blend_features``."""

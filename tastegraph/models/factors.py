@@ -49,7 +49,8 @@ def factorize(
         numbered = number_rows(shards.withColumn("shard", each_bucket(F.col("shards"))), [], [key, "shard"])
         numbers[key] = materialize(numbered.select(key, "shards", "shard", F.col("position").cast("int").alias("id")))
         firsts = numbers[key].view(numbers[key].frame.where(F.col("shard") == 0))
-        index = (F.col("id") + bucket_of(F.col("shards"), other)).alias(f"{key}_index")
+        # Each movie deals its users differently; equal deals would split the fit into parts with unrelated axes.
+        index = (F.col("id") + bucket_of(F.col("shards"), key, other)).alias(f"{key}_index")
         indexed = lookup(indexed, firsts, [key]).select(*indexed.columns, index)
     if not ratings.rows:
         return tuple(ratings.frame.select(key, F.array(F.lit(0.0)).alias("vector")) for key in CELL)

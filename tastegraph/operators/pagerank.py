@@ -23,6 +23,7 @@ from tastegraph.operators.joins import lookup
 from tastegraph.operators.propagation import Propagation, Shape, propagation
 from tastegraph.operators.rank_steps import DEFAULT_BETA, Damping, highest_ranks
 from tastegraph.sources.scratch import Stored, checkpoint, materialize, stored
+from tastegraph.sources.tables import small_table
 
 DEFAULT_ITERATIONS = 30
 RANK = "page_rank"
@@ -250,7 +251,7 @@ def topic_pagerank(
 ) -> DataFrame:
     """``(topic, page, page_rank)`` for every page, with surfers restarting only at the topic's own pages."""
     starts = topic_starts(graph, topic_pages).frame
-    results = [starts.sparkSession.createDataFrame([], f"topic string, page string, {RANK} double").limit(0)]
+    results = [small_table(starts.sparkSession, [], f"topic string, page string, {RANK} double")]
     topics = materialize(starts.groupBy("topic").count()).frame.toLocalIterator()
     for some in itertools.batched(topics, TOPICS_PER_PASS):
         lanes = {f"topic_{i}": row for i, row in enumerate(some)}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero, significant_first
@@ -14,6 +14,7 @@ from tastegraph.operators.pagerank import DEFAULT_ITERATIONS, RANK, pagerank_tel
 from tastegraph.operators.propagation import propagation
 from tastegraph.operators.rank_steps import DEFAULT_BETA, Damping
 from tastegraph.sources.scratch import checkpoint, materialize
+from tastegraph.sources.tables import small_table
 
 VARIANTS = ("plain", "damped", "teleport")
 
@@ -67,40 +68,42 @@ def graph_view(graph: Graph, ranked: DataFrame, k: int = 100) -> DataFrame:
     return shown.frame.join(lists, "id", "left").select("position", "page", RANK, "in_degree", links_to)
 
 
+def _trace_measures(variant: str) -> dict[str, Column]:
+    return {
+        "total_rank": F.sum(variant),
+        "dead_end_rank": F.sum(F.when(is_dead_end(), F.col(variant)).otherwise(0.0)),
+        "max_rank": F.max(variant),
+        "rank_change": F.sum(F.abs(F.col(variant) - F.col(f"{variant}_before"))),
+    }
+
+
 def rank_mass_trace(graph: Graph, iterations: int = DEFAULT_ITERATIONS, beta: float = DEFAULT_BETA) -> DataFrame:
-    """For each variant and step from 1/N: ``total_rank``, ``dead_end_rank``, ``max_rank`` and ``rank_change``."""
+    """For each variant and step from 1/N: ``total_rank``, ``dead_end_rank``, ``max_rank`` and ``rank_change``.
+
+    The variants take their steps side by side, and each step is measured while it is saved.
+    """
     damping, even = Damping(beta), graph.even_share
-    measures = {
-        variant: F.array(
-            F.sum(variant),
-            F.sum(F.when(is_dead_end(), F.col(variant)).otherwise(0.0)),
-            F.max(variant),
-            F.sum(F.abs(F.col(variant) - F.col(f"{variant}_before"))),
-        )
-        for variant in VARIANTS
-    }
+    measures = {f"{variant}_{name}": value for variant in VARIANTS for name, value in _trace_measures(variant).items()}
     flows = [F.sum(F.col("prob") * F.col(variant)).alias(f"{variant}_flow") for variant in VARIANTS]
+    before = [F.col(variant).alias(f"{variant}_before") for variant in VARIANTS]
+    plain = or_zero("plain_flow").alias("plain")
+    damped = (damping.sent * or_zero("damped_flow") + damping.kept * F.col("damped")).alias("damped")
+    followed = damping.sent * or_zero("teleport_flow")
+
     vectors = graph.pages.frame.select("id", "out_degree", *(F.lit(even).alias(variant) for variant in VARIANTS))
     on_dead_ends = graph.pages.totals["dead_ends"] * even
     trace = []
     with propagation(graph.transitions(), graph.shape) as links:
-        for iteration in range(1, iterations + 1):
+        for iteration in range(1, iterations + 1) if graph.pages.rows else ():
             flow = links.send(vectors).groupBy(F.col("dst").alias("id")).agg(*flows)
-            restarting = (damping.sent * on_dead_ends + damping.kept) * even
-            stepped = vectors.join(flow, "id", "left").select(
-                "id",
-                "out_degree",
-                *(F.col(variant).alias(f"{variant}_before") for variant in VARIANTS),
-                or_zero("plain_flow").alias("plain"),
-                (damping.sent * or_zero("damped_flow") + damping.kept * F.col("damped")).alias("damped"),
-                (damping.sent * or_zero("teleport_flow") + restarting).alias("teleport"),
-            )
-            each = {f"{variant}_{i}": measures[variant][i] for variant in VARIANTS for i in range(4)}
-            vectors, found = checkpoint(stepped, **each)
-            trace += [(variant, iteration, *(found[f"{variant}_{i}"] for i in range(4))) for variant in VARIANTS]
-            on_dead_ends = found["teleport_1"] or 0.0
-    schema = "variant string, iteration int, total_rank double, dead_end_rank double, max_rank double, rank_change double"
-    return vectors.sparkSession.createDataFrame(trace, schema)
+            teleport = (followed + (damping.sent * on_dead_ends + damping.kept) * even).alias("teleport")
+            stepped = vectors.join(flow, "id", "left").select("id", "out_degree", *before, plain, damped, teleport)
+            vectors, found = checkpoint(stepped, **measures)
+            on_dead_ends = found["teleport_dead_end_rank"]
+            for variant in VARIANTS:
+                trace.append((variant, iteration, *(found[name] for name in measures if name.startswith(variant))))
+    columns = ", ".join(f"{name} double" for name in _trace_measures("plain"))
+    return small_table(vectors.sparkSession, trace, f"variant string, iteration int, {columns}")
 
 
 def rank_quantiles(

@@ -1,6 +1,11 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` each, in a common folder."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tastegraph.sources.scratch import scratch_path
 
@@ -33,3 +38,10 @@ def unpack_lines(spark: SparkSession, data_dir: str, name: str, path: str | None
     path = path or scratch_path(spark, name)
     read_table(spark, data_dir, name).select("line").write.mode("errorifexists").text(path)
     return path
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A frame of a few Python rows. They are handed over as Arrow, so reading them starts no Python workers."""
+    typed = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(typed.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, typed), schema)

@@ -1,11 +1,12 @@
 """Helpers that all tests share."""
 
-import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.session import build_session
@@ -14,7 +15,13 @@ from tastegraph.sources.tables import SCHEMAS
 
 def local_session() -> SparkSession:
     """The tests' session. Its time zone is not UTC, so that nothing can lean on that by accident."""
-    conf = {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "8g", "spark.sql.session.timeZone": "Asia/Tokyo"}
+    conf = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.sql.session.timeZone": "Asia/Tokyo",
+        "spark.driver.memory": "8g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     spark = build_session("tests", "local[*]", conf)
     spark.sparkContext.setLogLevel("OFF")
     return spark
@@ -24,58 +31,62 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def run_sql(sql: str, folder: str) -> list[dict]:
-    """The rows of a DuckDB query over the tables in a folder."""
+def run_sql(sql: str, folder: str) -> pa.Table:
+    """The result of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             if os.path.exists(f"{folder}/{table}.parquet"):
                 database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return database.sql(sql).to_arrow_table().to_pylist()
+        return database.sql(sql).to_arrow_table()
 
 
-def records(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
-def tuples(frame: DataFrame) -> list[tuple]:
-    return sorted((tuple(row) for row in frame.collect()), key=_order)
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """All rows, sorted, with nulls first."""
+    found = [tuple(row.values()) for row in _as_table(rows).to_pylist()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def keyed(rows: DataFrame | Iterable[dict], key: str | Sequence[str], value: str) -> dict:
+def keyed(rows: DataFrame | pa.Table, key: str | Sequence[str], value: str) -> dict:
     """One column by its key, which must be unique."""
-    rows = records(rows) if isinstance(rows, DataFrame) else list(rows)
-    found = {row[key] if isinstance(key, str) else tuple(row[name] for name in key): row[value] for row in rows}
-    assert len(found) == len(rows), "a key occurs twice"
+    table = _as_table(rows)
+    keys = table[key].to_pylist() if isinstance(key, str) else zip(*(table[name].to_pylist() for name in key))
+    found = dict(zip(keys, table[value].to_pylist()))
+    assert len(found) == len(table), "a key occurs twice"
     return found
 
 
-def _order(value) -> tuple:
-    """Sorts any row, by its exact parts before its inexact ones."""
-    if isinstance(value, dict):
-        value = [value[name] for name in sorted(value)]
-    if isinstance(value, list | tuple):
-        return 3, sorted(map(_order, value), key=lambda part: part[0] == 2)
-    if isinstance(value, float):
-        return 2, value
-    return (0, "") if value is None else (1, str(value.timestamp()) if hasattr(value, "timestamp") else str(value))
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns before the inexact ones."""
+    keys = {
+        column.name: pa.array(map(repr, table[column.name].to_pylist()), pa.string())
+        if pa.types.is_nested(column.type)
+        else table[column.name]
+        for column in sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    }
+    order = pa.table({**keys, "_row": np.arange(len(table))}).sort_by([(name, "ascending") for name in keys])
+    return table.take(order["_row"])
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, dict) and isinstance(right, dict):
-        return list(left) == list(right) and all(_same(left[name], right[name]) for name in left)
-    if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(map(_same, left, right))
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-14)
-    return type(left) is type(right) and left == right
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """The same columns and the same rows in any order, with doubles equal up to the order of additions."""
+    actual, expected = _in_order(_as_table(actual)), _in_order(_as_table(expected))
+    assert actual.column_names == expected.column_names
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(found.type):
+            assert found.is_null().equals(wanted.is_null()), f"nulls differ in {name}"
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-14, err_msg=name)
+        else:
+            differing = [pair for pair in zip(found.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
+            assert not differing, f"{name}: {differing[:3]}"
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
-    """The same rows in any order, with the same columns, and doubles equal up to the order of additions."""
-    actual, expected = (records(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert len(actual) == len(expected)
-    for found, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
-        assert _same(found, wanted), f"{found} != {wanted}"
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def write_lines(folder: Path, *lines: str, name: str = "input.txt") -> str:
@@ -90,3 +101,8 @@ def lines_by_file(folder: str | Path) -> list[list[str]]:
 
 def lines_in(folder: str | Path) -> list[str]:
     return sorted(line for lines in lines_by_file(folder) for line in lines)
+
+
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """When each file under a folder was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
