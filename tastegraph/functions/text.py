@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 # What a field of a text file may hold. Spark's casts alone also accept "NaN", "1d" and control characters.
 BLANKS = " \t"
-INTEGER = r"\A[+-]?[0-9]++\z"
-DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-MOVIE = r"\A[^:=\t]++\z"
+INTEGER = r"[+-]?[0-9]++"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+MOVIE = r"[^:=\t]++"
 
 # Ids that read back unchanged once written: not empty, not padded and free of their files' delimiters.
-WRITABLE_MOVIE = r"\A(?! )[^,:=\t\n\r]++(?<! )\z"
-WRITABLE_DESTINATION = r"\A(?! )[^,\t\n\r]++(?<! )\z"
-WRITABLE_PAGE = r"\A(?! )[^\t\n\r]++(?<! )\z"
+WRITABLE_MOVIE = r"(?! )[^,:=\t\n\r]++(?<! )"
+WRITABLE_DESTINATION = r"(?! )[^,\t\n\r]++(?<! )"
+WRITABLE_PAGE = r"(?! )[^\t\n\r]++(?<! )"
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text fits the pattern; false for null."""
+    return text.isNotNull() & text.rlike(rf"\A{pattern}\z")
 
 
 def strip(text: Column | str) -> Column:
@@ -27,29 +32,24 @@ def field(pieces: Column | str, index: int) -> Column:
 
 def to_integer(text: Column) -> Column:
     """The 64-bit value of optionally signed ASCII digits, else null."""
-    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
+    return F.when(matches(text, INTEGER), text.try_cast("bigint"))
 
 
 def to_decimal(text: Column) -> Column:
     """The double value of a decimal with an optional exponent, else null. It is infinite if too large."""
-    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(matches(text, DECIMAL), text.try_cast("double"))
 
 
 def to_movie(text: Column) -> Column:
     """The text if it can be a movie id, else null."""
-    return F.when(text.rlike(MOVIE), text)
-
-
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the text fits the pattern; false for null."""
-    return text.isNotNull() & text.rlike(pattern)
+    return F.when(matches(text, MOVIE), text)
 
 
 def checked_id(identifier: Column, pattern: str) -> Column:
     """The id as text. The job fails on one that does not fit the pattern, before it can corrupt a file."""
     text = identifier.cast("string")
     complaint = F.format_string("id cannot be written as text: '%s'", text)
-    return F.when(text.rlike(pattern), text).otherwise(F.raise_error(complaint))
+    return F.when(matches(text, pattern), text).otherwise(F.raise_error(complaint))
 
 
 def site_of(page: Column | str) -> Column:

@@ -40,7 +40,7 @@ class CooccurrenceCounts:
         """Add a batch of log rows. Only users with a movie that is new to them are paired."""
         if batch not in self.histories.batches():
             cells = materialize(rated_cells(log))
-            known = self.histories.read(only=cells.view(cells.frame.select("user_id").distinct()))
+            known = self.histories.read(only=cells.derive(cells.frame.select("user_id").distinct()))
             self.histories.commit(batch, cells.frame.join(known, list(CELL), "left_anti"))
         for pending in self.histories.batches()[len(self.counts.batches()) :]:
             fresh = self.histories.read_batch(pending)

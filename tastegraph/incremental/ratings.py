@@ -63,7 +63,7 @@ class UserHistories:
     def merge(self, batch: str, log: DataFrame) -> bool:
         """Rewrite the rows of the users in a batch. Entries keep their ``rating_id``, so a late row cannot win."""
         fresh = materialize(current_ratings(log))
-        known = self.table.read(only=fresh.view(fresh.frame.select("user_id").distinct()))
+        known = self.table.read(only=fresh.derive(fresh.frame.select("user_id").distinct()))
         ratings = current_ratings(known.select("user_id", F.inline("entries")).unionByName(fresh.frame))
         histories = ratings.groupBy("user_id").agg(
             F.sort_array(F.collect_list(F.struct("movie_id", "rating", "rating_id"))).alias("entries"),

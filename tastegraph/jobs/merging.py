@@ -9,7 +9,7 @@ from tastegraph.operators.ratings import CELL, history_entries, unusable_rows, u
 from tastegraph.sources import folders
 from tastegraph.sources.formats import HISTORIES, RATINGS
 from tastegraph.sources.scratch import Stored, save_table
-from tastegraph.sources.text_files import Quarantine, bad_lines, good_records
+from tastegraph.sources.text_files import Quarantine
 
 
 def _stacked(sources: dict[str, DataFrame]) -> DataFrame:
@@ -38,8 +38,11 @@ def merge_sources(log: DataFrame, files: DataFrame, archive: DataFrame) -> DataF
 def write_merged_ratings(log: DataFrame, rating_lines: DataFrame, history_lines: DataFrame, table_dir: str) -> Stored:
     """Merge a log with the ``line`` columns of rating and history files, and quarantine what cannot be used."""
     folders.require_absent(log.sparkSession, table_dir)
-    files, archive = RATINGS.parse(rating_lines), HISTORIES.parse(history_lines)
-    unusable = unusable_rows(log).select(F.to_json(F.struct(*log.columns)).alias("line"), "reason")
-    Quarantine.beside(table_dir).take(_stacked({"log": unusable, "file": bad_lines(files), "archive": bad_lines(archive)}))
-    merged = merge_sources(log, good_records(files, RATINGS), history_entries(good_records(archive, HISTORIES)))
-    return save_table(merged, table_dir)
+    unusable = {
+        "log": unusable_rows(log).select(F.to_json(F.struct(*log.columns)).alias("line"), "reason"),
+        "file": RATINGS.bad_lines(rating_lines),
+        "archive": HISTORIES.bad_lines(history_lines),
+    }
+    Quarantine.beside(table_dir).take(_stacked(unusable))
+    archive = history_entries(HISTORIES.good_records(history_lines))
+    return save_table(merge_sources(log, RATINGS.good_records(rating_lines), archive), table_dir)

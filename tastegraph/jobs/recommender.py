@@ -19,15 +19,7 @@ from tastegraph.operators.ratings import CELL, dedupe_ratings, history_entries,
 from tastegraph.operators.scoring import Scorer, partial_scores, sum_scores
 from tastegraph.sources import folders
 from tastegraph.sources.formats import COUNTS, HISTORIES, RATINGS, SCORES, WEIGHTS
-from tastegraph.sources.text_files import (
-    Quarantine,
-    bad_lines,
-    good_records,
-    read_input,
-    read_lines,
-    read_stage,
-    write_stage,
-)
+from tastegraph.sources.text_files import Quarantine, read_input, read_lines, read_stage, write_stage
 
 logger = logging.getLogger(__name__)
 
@@ -76,11 +68,11 @@ def write_partial_scores(
     Returns the rows that were written, with the rated movie, which the files do not hold.
     """
     folders.require_absent(spark, out_dir)
-    weights, ratings = read_lines(spark, weights_dir, WEIGHTS), read_lines(spark, ratings_dir, RATINGS)
-    bad_weights = bad_lines(weights).withColumn("source", F.lit(WEIGHTS.name))
-    bad_ratings = bad_lines(ratings).withColumn("source", F.lit(RATINGS.name))
+    weights, ratings = read_lines(spark, weights_dir), read_lines(spark, ratings_dir)
+    bad_weights = WEIGHTS.bad_lines(weights).withColumn("source", F.lit(WEIGHTS.name))
+    bad_ratings = RATINGS.bad_lines(ratings).withColumn("source", F.lit(RATINGS.name))
     Quarantine.beside(out_dir, strict).take(bad_weights.union(bad_ratings))
-    return _write_products(good_records(weights, WEIGHTS), good_records(ratings, RATINGS), out_dir)
+    return _write_products(WEIGHTS.good_records(weights), RATINGS.good_records(ratings), out_dir)
 
 
 def write_score_sums(spark: SparkSession, partials_dir: str, out_dir: str) -> None:

@@ -69,6 +69,6 @@ class BiasModel(TableModel):
         for kind in ("user", "movie"):
             key = F.col("id").try_cast(types[f"{kind}_id"]).alias(f"{kind}_id")
             offsets = biases.frame.where(F.col("kind") == kind).select(key, F.col("bias").alias(f"{kind}_bias"))
-            met = lookup(met, biases.view(offsets), [f"{kind}_id"], "left")
+            met = lookup(met, biases.derive(offsets), [f"{kind}_id"], "left")
         prediction = F.lit(biases.totals["mean"]) + or_zero("user_bias") + or_zero("movie_bias")
         return met.select(*cells.columns, prediction.alias("prediction"))

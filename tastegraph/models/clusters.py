@@ -33,10 +33,10 @@ def modularity_clusters(graph: Graph) -> DataFrame:
     members = graph.pages.frame.select("id", F.col("id").alias("label"))
     links = graph.links.frame
     while (moves := _improve(links)) is not None:
-        regrouped = lookup(members, moves.view(moves.frame.toDF("label", "merged")), ["label"], "left")
+        regrouped = lookup(members, moves.renamed("label", "merged"), ["label"], "left")
         members = regrouped.select("id", F.coalesce("merged", "label").alias("label"))
         for end in ("src", "dst"):
-            merged = lookup(links, moves.view(moves.frame.toDF(end, "merged")), [end])
+            merged = lookup(links, moves.renamed(end, "merged"), [end])
             links = merged.drop(end).withColumnRenamed("merged", end)
         links = materialize(count_links(links)).frame
     return members
@@ -67,8 +67,8 @@ def _improve(links: DataFrame) -> Stored | None:
 
 def _sweep(flow: Propagation, nodes: Stored, total: float, sweep: int) -> DataFrame:
     """Let all nodes choose a cluster at once. ``worth`` is what each added to the modularity before it moved."""
-    masses = nodes.view(nodes.frame.groupBy("label").agg(F.sum("degree").alias("mass")))
-    placed = nodes.view(lookup(nodes.frame, masses, ["label"]).select("id", "degree", "label", "mass"))
+    masses = nodes.derive(nodes.frame.groupBy("label").agg(F.sum("degree").alias("mass")))
+    placed = nodes.derive(lookup(nodes.frame, masses, ["label"]).select("id", "degree", "label", "mass"))
     offered = flow.send(placed.frame.select("id", "label", "mass").toDF("id", "target", "target_mass"))
     ties = offered.groupBy(F.col("dst").alias("id"), "target", "target_mass").agg(F.sum("link_count").alias("tie"))
 

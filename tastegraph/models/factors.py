@@ -48,7 +48,7 @@ def factorize(
         shards = ratings.frame.groupBy(key).agg(F.ceil(F.count("*") / shard_ratings).alias("shards"))
         numbered = number_rows(shards.withColumn("shard", each_bucket(F.col("shards"))), [], [key, "shard"])
         numbers[key] = materialize(numbered.select(key, "shards", "shard", F.col("position").cast("int").alias("id")))
-        firsts = numbers[key].view(numbers[key].frame.where(F.col("shard") == 0))
+        firsts = numbers[key].derive(numbers[key].frame.where(F.col("shard") == 0))
         # Each movie deals its users differently; equal deals would split the fit into parts with unrelated axes.
         index = (F.col("id") + bucket_of(F.col("shards"), key, other)).alias(f"{key}_index")
         indexed = lookup(indexed, firsts, [key]).select(*indexed.columns, index)

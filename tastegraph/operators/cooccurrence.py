@@ -26,7 +26,7 @@ def with_movie_columns(pairs: DataFrame, movies: DataFrame | Stored) -> DataFram
     """Add the columns of a table keyed by ``movie_id`` for both movies of each pair."""
     movies = stored(movies)
     for side in "ab":
-        pairs = lookup(pairs, movies.view(as_side(movies.frame, side)), [f"movie_{side}"])
+        pairs = lookup(pairs, movies.renamed(*as_side(movies.frame, side).columns), [f"movie_{side}"])
     return pairs
 
 
@@ -71,10 +71,10 @@ def history_cooccurrence(histories: DataFrame) -> DataFrame:
 
 def normalize_rows(matrix: DataFrame | Stored, value: str = "pair_count") -> DataFrame:
     """Add ``weight``, each cell's share of the total of its ``movie_a``."""
-    matrix = stored(matrix).frame
-    totals = matrix.groupBy("movie_a").agg(F.sum(value).alias("row_total"))
+    matrix = stored(matrix)
+    totals = matrix.derive(matrix.frame.groupBy("movie_a").agg(F.sum(value).alias("row_total")))
     weight = (F.col(value) / F.col("row_total")).alias("weight")
-    return lookup(matrix, totals, ["movie_a"]).select(*matrix.columns, weight)
+    return lookup(matrix.frame, totals, ["movie_a"]).select(*matrix.frame.columns, weight)
 
 
 def cooccurrence_weights(cells: DataFrame | Stored, times: str | None = None) -> DataFrame:

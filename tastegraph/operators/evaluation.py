@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
-from tastegraph.operators.cooccurrence import PAIR, as_side, cooccurrence_weights, normalize_rows
+from tastegraph.operators.cooccurrence import PAIR, as_side, cooccurrence_weights
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL
 from tastegraph.operators.recommend import DEFAULT_K
 from tastegraph.operators.scoring import Scorer
-from tastegraph.operators.similarity import cosine_weights, item_cosine
+from tastegraph.operators.similarity import cosine_scorer, item_cosine
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 
@@ -66,9 +66,9 @@ def compare_similarities(train: DataFrame | Stored, held_out: DataFrame, k: int
     """``count_hits`` for the methods ``cooccurrence`` and ``cosine``, whose weights come from one pass over the pairs."""
     train = stored(train)
     pairs = materialize(item_cosine(train))
-    methods = {"cooccurrence": normalize_rows(pairs, "co_raters"), "cosine": cosine_weights(pairs.frame)}
+    methods = {"cooccurrence": Scorer.normalizing(pairs, "co_raters"), "cosine": cosine_scorer(pairs.frame)}
     results = (
-        count_hits(Scorer(weights).recommend(train, k), held_out, k).select(F.lit(method).alias("method"), "*")
-        for method, weights in methods.items()
+        count_hits(scorer.recommend(train, k), held_out, k).select(F.lit(method).alias("method"), "*")
+        for method, scorer in methods.items()
     )
     return reduce(DataFrame.unionByName, results)

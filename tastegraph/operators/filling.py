@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import bucket_of, each_bucket
-from tastegraph.operators.cooccurrence import cooccurrence_weights
+from tastegraph.operators.cooccurrence import cooccurrence
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.ratings import CELL, with_user_mean
 from tastegraph.operators.scoring import Scorer
@@ -34,7 +34,7 @@ def mean_filled_scores(ratings: DataFrame | Stored) -> DataFrame:
     The filled matrix is never multiplied. Rows of the weights sum to 1, so only real ratings move a score off the mean.
     """
     ratings = stored(ratings)
-    moved = Scorer(cooccurrence_weights(ratings)).scores(with_user_mean(ratings), fill=F.col("user_mean"))
+    moved = Scorer.normalizing(cooccurrence(ratings)).scores(with_user_mean(ratings), fill=F.col("user_mean"))
     return _complete(moved, "score", ratings.frame).select(*CELL, F.coalesce("score", "user_mean").alias("score"))
 
 
@@ -48,7 +48,7 @@ def _complete(cells: DataFrame, value: str, ratings: DataFrame) -> DataFrame:
     movies = materialize(ratings.select("movie_id").distinct())
     shelf_count = max(1, math.ceil(movies.rows / SHELF_SIZE))
     shelf = bucket_of(shelf_count, "movie_id").alias("shelf")
-    shelves = movies.view(movies.frame.groupBy(shelf).agg(F.collect_list("movie_id").alias("on_shelf")))
+    shelves = movies.derive(movies.frame.groupBy(shelf).agg(F.collect_list("movie_id").alias("on_shelf")))
 
     slots = users.frame.withColumn("shelf", each_bucket(shelf_count))
     present = cells.select("user_id", shelf, F.struct("movie_id", value).alias("cell"))

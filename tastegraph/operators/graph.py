@@ -78,9 +78,9 @@ def graph_hazards(links: DataFrame) -> DataFrame:
 
 def transition_matrix(links: DataFrame) -> DataFrame:
     """``(src, dst, link_count, out_degree, prob)``: the chance of each step for a surfer who picks a link at random."""
-    cells = materialize(count_links(links)).frame
-    out_degrees = cells.groupBy("src").agg(F.sum("link_count").alias("out_degree"))
-    return lookup(cells, out_degrees, ["src"]).withColumn("prob", F.col("link_count") / F.col("out_degree"))
+    cells = materialize(count_links(links))
+    out_degrees = cells.derive(cells.frame.groupBy("src").agg(F.sum("link_count").alias("out_degree")))
+    return lookup(cells.frame, out_degrees, ["src"]).withColumn("prob", F.col("link_count") / F.col("out_degree"))
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,7 @@ class Graph:
         if pages.totals["clashes"]:
             renumbered = materialize(pages.frame.where(F.col("id") < 0).select("page", "id"))
             for end in ids:
-                links = lookup(links, renumbered.view(renumbered.frame.toDF(end, f"{end}_id")), [end], "left")
+                links = lookup(links, renumbered.renamed(end, f"{end}_id"), [end], "left")
                 ids[end] = F.coalesce(f"{end}_id", ids[end])
         return cls(pages, materialize(count_links(links.where(F.col("link_count") > 0).withColumns(ids))))
 

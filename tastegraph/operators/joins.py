@@ -24,6 +24,8 @@ def fits_broadcast(table: Stored) -> bool:
 def lookup(rows: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table: by broadcast if it measures small enough, else by a ``tiled_join``."""
     table = stored(table)
+    if table.is_derived and not fits_broadcast(table):
+        table = materialize(table.frame)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(on), how)
     return tiled_join(rows, table.frame, on, how)

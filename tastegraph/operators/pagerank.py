@@ -169,7 +169,7 @@ def _teleport_moves(graph: Graph, betas: Mapping[str, float], restart: Stored) -
     follow = graph.transitions().select("src", "dst", *weights(lambda damping: F.col("prob") * damping.sent))
     give_up = weights(lambda damping: F.when(is_dead_end(), 1.0).otherwise(damping.kept))
     from_pages = follow.union(graph.pages.frame.select("id", pool, *give_up))
-    restarted = lookup(from_pages, restart.view(restart.frame.withColumnRenamed("id", "src")), ["src"])
+    restarted = lookup(from_pages, restart.select(F.col("id").alias("src"), *betas), ["src"])
     from_pool = restarted.groupBy(pool, "dst").agg(*(F.sum(F.col(_weight(lane)) * F.col(lane)) for lane in betas))
     return from_pages.union(from_pool), Shape(graph.shape.links + 2 * graph.pages.rows + 1, graph.pages.rows + 1)
 

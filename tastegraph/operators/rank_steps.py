@@ -1,6 +1,7 @@
 """The parts of a single ranking step, on adjacency lists ``(src, dsts)`` and vectors ``(page, page_rank)``."""
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,7 @@ def highest_ranks(ranks: DataFrame) -> DataFrame:
     return ranks.groupBy("page").agg(F.max("page_rank").alias("page_rank"))
 
 
+@cache
 def contribution(damping: Damping | None) -> Column:
     """What a link with a ``prob`` carries of its source's ``page_rank``. An unranked source sends 0."""
     sent = F.col("prob") * F.coalesce("page_rank", F.lit(0.0))
@@ -78,16 +80,20 @@ def retained_rank(ranks: DataFrame, damping: Damping) -> DataFrame:
     return ranks.select("page", (F.col("page_rank") * damping.kept).alias("retained"))
 
 
+@cache
+def _rank_sums(digits: int | None) -> tuple[Column, ...]:
+    received, retained = F.sum("contribution"), F.sum("retained")
+    page_rank = round_half_even(received + retained, digits)
+    return received.alias("received"), retained.alias("retained"), page_rank.alias("page_rank")
+
+
 def sum_ranks(contributions: DataFrame, retained: DataFrame | None = None, digits: int | None = None) -> DataFrame:
     """``(page, received, retained, page_rank)`` from ``(dst, contribution)`` rows. Only ``page_rank`` is rounded."""
     nothing = F.lit(0.0)
     parts = contributions.select(F.col("dst").alias("page"), "contribution", nothing.alias("retained"))
     if retained is not None:
         parts = parts.union(retained.select("page", nothing, "retained"))
-    received, kept = F.sum("contribution"), F.sum("retained")
-    return parts.groupBy("page").agg(
-        received.alias("received"), kept.alias("retained"), round_half_even(received + kept, digits).alias("page_rank")
-    )
+    return parts.groupBy("page").agg(*_rank_sums(digits))
 
 
 def audit_inputs(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:

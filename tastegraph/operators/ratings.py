@@ -62,7 +62,7 @@ def count_raters(ratings: DataFrame) -> DataFrame:
 def with_user_mean(ratings: Stored, name: str = "user_mean") -> DataFrame:
     """Add to each rating the mean of its user's ratings."""
     means = ratings.frame.groupBy("user_id").agg(F.avg("rating").alias(name))
-    return lookup(ratings.frame, means, ["user_id"])
+    return lookup(ratings.frame, ratings.derive(means), ["user_id"])
 
 
 def user_histories(ratings: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def hold_out_latest(ratings: DataFrame, one_in: int = 5) -> tuple[Stored, Stored
     is_held = F.col("position") * one_in <= F.col("group_size")
     split = materialize(numbered.select(*CELL, "rating", is_held.alias("is_held")))
     train, held_out = (split.frame.where(F.col("is_held") == side).drop("is_held") for side in (False, True))
-    return split.view(train), split.view(held_out)
+    return split.derive(train), split.derive(held_out)
 
 
 def matrix_profile(log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
-from tastegraph.operators.cooccurrence import PAIR, cooccurrence_weights
+from tastegraph.operators.cooccurrence import PAIR, cooccurrence, cooccurrence_weights
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL, count_raters, dedupe_ratings, with_user_mean
@@ -23,7 +23,7 @@ def item_cf_scores(log: DataFrame, order_by: str | None = None, users: DataFrame
     it. ``users`` limits who is scored, not who feeds the model.
     """
     ratings = materialize(dedupe_ratings(log, order_by).select(*CELL, "rating", "row_count"))
-    scorer = Scorer(cooccurrence_weights(ratings, times="row_count"))
+    scorer = Scorer.normalizing(cooccurrence(ratings, times="row_count"))
     if users is None:
         return scorer.scores(ratings)
     return scorer.scores(lookup(ratings.frame, users.select("user_id").distinct(), ["user_id"], "left_semi"))
@@ -32,7 +32,7 @@ def item_cf_scores(log: DataFrame, order_by: str | None = None, users: DataFrame
 def recommend_top_k(ratings: DataFrame | Stored, k: int = DEFAULT_K, mean_fill: bool = False) -> DataFrame:
     """Each user's ``k`` best unrated movies. With ``mean_fill`` unrated movies count as the user's mean, not as 0."""
     ratings = stored(ratings)
-    scorer = Scorer(cooccurrence_weights(ratings))
+    scorer = Scorer.normalizing(cooccurrence(ratings))
     if mean_fill:
         return scorer.recommend(with_user_mean(ratings), k, fill=F.col("user_mean"))
     return scorer.recommend(ratings, k)
@@ -84,12 +84,12 @@ def answer_requests(requests: DataFrame, ratings: DataFrame | Stored) -> DataFra
     asked = materialize(distinct, most=F.max("k"))
     histories = askers_ratings(asked.frame, ratings.frame)
 
-    lists = Scorer(cooccurrence_weights(ratings)).recommend(histories, F.col("k"))
+    lists = Scorer.normalizing(cooccurrence(ratings)).recommend(histories, F.col("k"))
     personal = lookup(asked.frame, lists, ["user_id"]).where(F.col("position") <= F.col("k"))
 
     most = min(asked.totals["most"] or 0, ratings.rows)
     popular = materialize(top_k(count_raters(ratings.frame), [], [F.desc("raters"), "movie_id"], most))
-    known = histories.view(histories.frame.select("user_id").distinct())
+    known = histories.derive(histories.frame.select("user_id").distinct())
     positions = F.explode(F.sequence(F.lit(1), F.least("k", F.lit(max(popular.rows, 1)))))
     newcomers = lookup(asked.frame, known, ["user_id"], "left_anti").withColumn("position", positions)
     impersonal = lookup(newcomers, popular, ["position"])
@@ -109,7 +109,7 @@ def random_walk_recommendations(
         raise ValueError("a walk needs at least one step and a restart probability from 0 to below 1")
     cells = stored(cells)
     weights = materialize(cooccurrence_weights(cells).drop("pair_count"))
-    one_step = Scorer(weights.view(weights.frame.toDF("movie_b", "movie_a", "weight")))
+    one_step = Scorer(weights.renamed("movie_b", "movie_a", "weight"))
 
     def or_restart(arrived: DataFrame) -> DataFrame:
         """Every movie has a weight to itself, so the cell that takes the restart is always there."""
@@ -122,7 +122,7 @@ def random_walk_recommendations(
         walks = or_restart(one_step.scores(walks))
 
     shares = cells.frame.groupBy("user_id").agg((1 / F.count("*")).alias("rating"))
-    starts = lookup(cells.frame.select(*CELL), shares, ["user_id"])
+    starts = lookup(cells.frame.select(*CELL), cells.derive(shares), ["user_id"])
     return Scorer(walks.toDF("movie_b", "movie_a", "weight")).recommend(starts, k)
 
 

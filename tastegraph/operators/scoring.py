@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions import kernels
 from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of
+from tastegraph.operators.cooccurrence import PAIR, normalize_rows
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import fits_broadcast, tiled_join
 from tastegraph.operators.ratings import CELL
 from tastegraph.session import broadcast_limit, task_count
-from tastegraph.sources.scratch import Stored, stored
+from tastegraph.sources.scratch import Stored, materialize, stored
 
 # A block of users is sized to make about this many products, which bounds what a task holds at a time.
 BLOCK_PRODUCTS = 4_000_000
@@ -59,13 +61,21 @@ class Scorer:
     """
 
     def __init__(self, weights: DataFrame | Stored):
-        self._weights = stored(weights.select("movie_a", "movie_b", "weight"))
+        self._weights = stored(weights.select(*PAIR, "weight"))
         self._spark = self._weights.frame.sparkSession
         self._packed = None
         if 0 < self._weights.size <= broadcast_limit(self._spark):
             packed = kernels.pack_weights(self._weights.frame.toArrow())
             self._fan_out = len(packed.weights) / len(packed.movies)
             self._packed = self._spark.sparkContext.broadcast(packed)
+        elif self._weights.is_derived:
+            self._weights = materialize(self._weights.frame)
+
+    @classmethod
+    def normalizing(cls, matrix: DataFrame | Stored, value: str = "pair_count") -> Self:
+        """Score with each cell's share of its row as the weight."""
+        matrix = stored(matrix.select(*PAIR, value))
+        return cls(matrix.derive(normalize_rows(matrix, value).drop(value)))
 
     def scores(self, ratings: DataFrame | Stored, fill: Column | float = 0.0) -> DataFrame:
         """``(user_id, movie_id, score)`` for every movie with a weight to one of the user's, rated ones included."""
@@ -92,7 +102,7 @@ class Scorer:
         return stored(ratings.select(*CELL, *numbers))
 
     def _sum_of_join(self, ratings: Stored) -> DataFrame:
-        centred = ratings.view(ratings.frame.withColumn("rating", F.col("rating") - F.col("fill")))
+        centred = ratings.derive(ratings.frame.withColumn("rating", F.col("rating") - F.col("fill")))
         score = (F.max("fill") + F.sum("partial_score")).alias("score")
         return partial_scores(self._weights, centred).groupBy(*CELL).agg(score, F.max("wanted").alias("wanted"))
 

@@ -4,17 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import best_first
-from tastegraph.operators.cooccurrence import (
-    PAIR,
-    as_side,
-    item_pairs,
-    mirror,
-    nearest_neighbours,
-    normalize_rows,
-    with_movie_columns,
-)
+from tastegraph.operators.cooccurrence import PAIR, as_side, item_pairs, mirror, nearest_neighbours, with_movie_columns
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.ratings import CELL
+from tastegraph.operators.scoring import Scorer
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 
@@ -35,14 +28,14 @@ def squared_lengths(ratings: DataFrame) -> DataFrame:
 def item_cosine(ratings: DataFrame | Stored) -> DataFrame:
     """``(movie_a, movie_b, co_raters, similarity)``. The cosine is null if a movie has only ratings of 0."""
     ratings = stored(ratings)
-    pairs = with_movie_columns(dot_products(ratings), squared_lengths(ratings.frame))
+    pairs = with_movie_columns(dot_products(ratings), ratings.derive(squared_lengths(ratings.frame)))
     cosine = F.try_divide("dot", F.sqrt(F.col("squares_a") * F.col("squares_b")))
     return pairs.select(*PAIR, "co_raters", cosine.alias("similarity"))
 
 
-def cosine_weights(cosines: DataFrame) -> DataFrame:
-    """Weights for scoring: the positive cosines, scaled to sum to 1 for each ``movie_a``."""
-    return normalize_rows(cosines.where(F.col("similarity") > 0).select(*PAIR, "similarity"), "similarity")
+def cosine_scorer(cosines: DataFrame) -> Scorer:
+    """Score with the positive cosines, scaled to sum to 1 for each ``movie_a``."""
+    return Scorer.normalizing(cosines.where(F.col("similarity") > 0), "similarity")
 
 
 def _moments(ratings: DataFrame, users: float) -> DataFrame:

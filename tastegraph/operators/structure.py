@@ -14,31 +14,42 @@ from tastegraph.operators.pagerank import topic_starts
 from tastegraph.operators.propagation import Shape, propagation
 from tastegraph.sources.scratch import Stored, checkpoint, materialize
 
+# Looking at a result takes a job of its own, so several hops are made between two looks.
 HOPS_PER_CHECK = 4
+HOPS_PER_JUMP = 3
 
 
 def _reversed(links: DataFrame) -> DataFrame:
     return links.select("dst", "src").toDF("src", "dst")
 
 
-def _lowest_upstream(links: DataFrame, labels: DataFrame) -> Stored:
+def _lowest_upstream(links: DataFrame, labels: DataFrame, shape: Shape | None = None) -> Stored:
     """Give each ``(id, label)`` the lowest label of all ids from which links lead to it.
 
     A label is the id of a page upstream, so that page's own label can be taken over as well. Because ids are in no
     relation to the links, these jumps cross a long path in a logarithmic number of passes.
     """
-    state = materialize(labels.withColumn("changed", F.lit(True)), changes=F.count("*"))
-    with propagation(links) as flow:
-        while state.totals["changes"]:
-            own = state.frame.select("id", "label", F.col("label").alias("before"))
-            passed = flow.send(state.frame.where("changed")).select("dst", "label", F.lit(None))
-            onward = state.select(F.col("id").alias("before"), "label")
-            jumped = lookup(own.drop("label"), onward, ["before"]).select("id", "label", F.lit(None))
-            lowest = F.min("label")
-            offers = own.union(passed).union(jumped).groupBy("id")
-            merged = offers.agg(lowest.alias("label"), (lowest < F.max("before")).alias("changed"))
-            state = materialize(merged, changes=F.count_if("changed"))
-    return state.select("id", "label")
+    lowest, nothing = F.min("label"), F.lit(None)
+    kept = "id", "label", F.col("label").alias("before")
+    outcome = lowest.alias("label"), (lowest < F.max("before")).alias("changed")
+
+    def spread(state: DataFrame, *further: DataFrame) -> DataFrame:
+        passed = flow.send(state.where("changed")).select("dst", "label", nothing)
+        return reduce(DataFrame.union, (passed, *further), state.select(*kept)).groupBy("id").agg(*outcome)
+
+    current, jumps = labels.withColumn("changed", F.lit(True)), []
+    with propagation(links, shape) as flow:
+        while True:
+            current = spread(current, *jumps)
+            for _ in range(HOPS_PER_JUMP - 1):
+                current = spread(flow.settle(current))
+            saved = materialize(current, changes=F.count_if("changed"))
+            if not saved.totals["changes"]:
+                return saved.select("id", "label")
+            current = saved.frame
+            pointers = current.select("id", F.col("label").alias("via"))
+            onward = saved.select(F.col("id").alias("via"), "label")
+            jumps = [lookup(pointers, onward, ["via"]).select("id", "label", nothing)]
 
 
 def link_components(graph: Graph) -> DataFrame:
@@ -50,7 +61,7 @@ def link_components(graph: Graph) -> DataFrame:
 
 def _labelled(links: DataFrame, labels: Stored) -> DataFrame:
     for end in ("src", "dst"):
-        links = lookup(links, labels.view(labels.frame.toDF(end, f"{end}_label")), [end], "left")
+        links = lookup(links, labels.renamed(end, f"{end}_label"), [end], "left")
     return links
 
 
@@ -64,10 +75,11 @@ def spider_traps(graph: Graph) -> DataFrame:
     # Dead ends outbid every id, which rules out most of a web graph in the first few passes.
     first = graph.pages.frame.select("id", F.when(is_dead_end(), BELOW_ALL_IDS).otherwise(F.col("id")).alias("label"))
     ahead = _lowest_upstream(_reversed(links), first)
-    sealed = ahead.view(ahead.frame.where(F.col("label") != BELOW_ALL_IDS))
+    sealed = ahead.derive(ahead.frame.where(F.col("label") != BELOW_ALL_IDS))
 
-    inside = _labelled(links, sealed).where(F.col("src_label") == F.col("dst_label")).select("src", "dst")
-    behind = _lowest_upstream(materialize(inside).frame, sealed.frame.withColumn("label", F.col("id")))
+    inside = materialize(_labelled(links, sealed).where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))
+    afresh = sealed.frame.withColumn("label", F.col("id"))
+    behind = _lowest_upstream(inside.frame, afresh, Shape(inside.rows, inside.rows))
     circles = materialize(sealed.frame.join(behind.frame, ["id", "label"]))
 
     crossing = _labelled(links, circles).where(~F.col("src_label").eqNullSafe(F.col("dst_label")))
@@ -115,8 +127,8 @@ def _removal_waves(graph: Graph) -> Stored:
 
 def _splice_out(paths: DataFrame, simple: Stored) -> DataFrame:
     known = simple.frame.where(F.isnull("next")).select(F.col("id").alias("src"), *_path(None, F.col("ended")))
-    unknown = lookup(paths, simple.view(known.select("src")), ["src"], "left_anti")
-    met = lookup(unknown, simple.view(simple.frame.withColumnRenamed("id", "dst")), ["dst"], "left")
+    unknown = lookup(paths, simple.derive(known.select("src")), ["src"], "left_anti")
+    met = lookup(unknown, simple.renamed("dst", "ended", "next", "onward"), ["dst"], "left")
     unchanged = F.when(F.isnull("ended") & F.isnull("next"), F.col("length"))
     options = F.array(
         F.struct(*_path(F.col("dst"), unchanged)),

@@ -9,14 +9,15 @@ from tastegraph.plans.inputs import output_folder
 from tastegraph.sources import folders
 from tastegraph.sources.formats import ADJACENCY, RANKS
 from tastegraph.sources.tables import read_table, unpack_lines
-from tastegraph.sources.text_files import good_records, read_lines, read_stage
+from tastegraph.sources.text_files import read_lines, read_stage
 
 
 def export_adjacency_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the crawl into link files, and show each line as it was written."""
     folder = f"{output_folder(spark, out_dir)}/links"
     transfer.export_adjacency(read_table(spark, data_dir, "links"), folder)
-    return read_lines(spark, folder, ADJACENCY).selectExpr("src AS page", "bigint(size(dsts)) AS out_degree", "line")
+    written = ADJACENCY.verdicts(read_lines(spark, folder))
+    return written.selectExpr("src AS page", "bigint(size(dsts)) AS out_degree", "line")
 
 
 def read_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,7 +30,7 @@ def read_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Load a rank vector into a table, and show the verdict on every line."""
     files = unpack_lines(spark, data_dir, "rank_lines")
     transfer.load_ranks(spark, files, f"{output_folder(spark, out_dir)}/ranks")
-    return read_lines(spark, files, RANKS)
+    return RANKS.verdicts(read_lines(spark, files))
 
 
 def uniform_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,8 +42,8 @@ def uniform_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def rank_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pages that are unranked, unknown or listed twice, before a long ranking run."""
-    adjacency = good_records(ADJACENCY.parse(read_table(spark, data_dir, "link_lines")), ADJACENCY)
-    ranks = good_records(RANKS.parse(read_table(spark, data_dir, "rank_lines")), RANKS)
+    adjacency = ADJACENCY.good_records(read_table(spark, data_dir, "link_lines"))
+    ranks = RANKS.good_records(read_table(spark, data_dir, "rank_lines"))
     return audit_inputs(adjacency, ranks)
 
 

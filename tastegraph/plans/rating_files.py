@@ -14,14 +14,14 @@ def export_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """Turn the rating log into rating files, and show each line as it was written."""
     folder = f"{output_folder(spark, out_dir)}/ratings"
     transfer.export_ratings(read_table(spark, data_dir, "ratings"), folder)
-    return read_lines(spark, folder, RATINGS).select(*RATINGS.columns, "line")
+    return RATINGS.verdicts(read_lines(spark, folder)).select(*RATINGS.columns, "line")
 
 
 def read_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load rating files into a table, and show the verdict on every line."""
     files = unpack_lines(spark, data_dir, "rating_lines")
     transfer.load_ratings(spark, files, f"{output_folder(spark, out_dir)}/ratings")
-    return read_lines(spark, files, RATINGS)
+    return RATINGS.verdicts(read_lines(spark, files))
 
 
 def read_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

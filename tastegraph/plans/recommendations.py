@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegraph.models.neighbours import NeighbourModel
 from tastegraph.operators import evaluation, filling, ratings, recommend
 from tastegraph.operators.recommend import DEFAULT_K
-from tastegraph.operators.scoring import Scorer
-from tastegraph.operators.similarity import cosine_weights, item_cosine
+from tastegraph.operators.similarity import cosine_scorer, item_cosine
 from tastegraph.plans import inputs
 from tastegraph.plans.inputs import output_folder
 from tastegraph.sources.scratch import save_table
@@ -58,7 +57,7 @@ def mean_filled_recommendations(spark: SparkSession, data_dir: str, k: int = DEF
 def cosine_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Recommend with cosine similarity in place of co-occurrence."""
     current = inputs.ratings(spark, data_dir)
-    return Scorer(cosine_weights(item_cosine(current))).recommend(current, k)
+    return cosine_scorer(item_cosine(current)).recommend(current, k)
 
 
 def pruned_model_recommendations(

@@ -60,6 +60,7 @@ def task_count(spark: SparkSession, rows: float) -> int:
     """
     full_tasks = rows / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
     cores = spark.sparkContext.defaultParallelism
-    wanted = max(full_tasks, min(cores, full_tasks / SMALLEST_TASK), 1)
+    if full_tasks <= cores:
+        return max(1, min(cores, math.ceil(full_tasks / SMALLEST_TASK)))
     most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_TASKS_PER_CORE * cores)
-    return min(math.ceil(wanted), most)
+    return min(math.ceil(full_tasks / cores) * cores, most)

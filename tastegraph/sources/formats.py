@@ -1,4 +1,4 @@
-"""The line formats of the text files, each as a pair of column expressions: one to read and one to write.
+"""The line formats of the text files, each as column expressions: some to read a line and one to write it.
 
 ================  ===================================
 ``RATINGS``       ``user,movie,rating``
@@ -10,49 +10,95 @@
 ``RANKS``         ``page<TAB>rank``
 ================  ===================================
 
-Partial scores share the format of scores, and rank contributions that of ranks.
+Partial scores share the format of scores, and rank contributions that of ranks. The expressions are built once, as a
+ranking job reads and writes its vector in every step.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions import text
 from tastegraph.functions.numbers import is_finite
-from tastegraph.functions.text import field, strip, to_decimal, to_integer, to_movie
+from tastegraph.functions.text import DECIMAL, INTEGER, MOVIE, field, strip, to_decimal, to_integer, to_movie
 
 OK = "ok"
 BLANK = "blank"
 
 
 @dataclass(frozen=True)
-class LineFormat:
-    """How one kind of record is laid out as a line.
+class Grammar:
+    """``pieces`` takes ``line`` apart, ``fields`` are typed from the pieces, and ``problems`` judge those in order.
 
-    ``parse`` turns a frame with a ``line`` column into ``line``, ``status`` and the typed ``columns``, which are null
-    unless the status is ``ok``. ``render`` makes a line from those columns, and sorted files are ordered by ``key``.
+    ``render`` makes a line from the fields, and sorted files are ordered by ``key``.
     """
 
-    name: str
-    columns: tuple[str, ...]
-    parse: Callable[[DataFrame], DataFrame]
-    render: Callable[[], Column]
-    key: Callable[[], Column]
+    pieces: Column
+    fields: dict[str, Column]
+    problems: dict[str, Column]
+    render: Column
+    key: Column
 
 
-def _judge(fields: DataFrame, problems: dict[str, Column]) -> DataFrame:
-    """Give each line the first problem that applies as its status, and blank the fields of such lines."""
-    status = F.coalesce(*(F.when(found, name) for name, found in problems.items()), F.lit(OK))
-    typed = [name for name in fields.columns if name not in ("line", "pieces")]
-    return fields.withColumn("status", status).select(
-        "line", "status", *(F.when(F.col("status") == OK, F.col(name)).alias(name) for name in typed)
-    )
+class LineFormat:
+    """How one kind of record is laid out as a line."""
+
+    def __init__(self, name: str, grammar: Callable[[], Grammar]):
+        self.name, self._build = name, grammar
+
+    @cached_property
+    def grammar(self) -> Grammar:
+        """Built on first use, because expressions need a running session."""
+        return self._build()
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the typed fields."""
+        return list(self.grammar.fields)
+
+    @cached_property
+    def _status(self) -> Column:
+        return F.coalesce(*(F.when(found, name) for name, found in self.grammar.problems.items()), F.lit(OK))
 
+    @cached_property
+    def _record(self) -> Column:
+        # A list of no or one record. A plain filter would be pushed below the parsing and repeat it for each field.
+        return F.when(F.col("status") == OK, F.array(F.struct(*self.columns)))
 
-def _split(lines: DataFrame, delimiter: str, limit: int = -1) -> DataFrame:
-    return lines.select("line", F.split(strip("line"), delimiter, limit).alias("pieces"))
+    @cached_property
+    def _record_or_failure(self) -> Column:
+        complaint = F.format_string(f"malformed {self.name} line (%s): '%s'", "status", "line")
+        return F.inline(self._record.when(F.col("status") != BLANK, F.raise_error(complaint)))
+
+    @cached_property
+    def line(self) -> Column:
+        """A record as a line. One that would not read back fails the job."""
+        return F.coalesce(self.grammar.render, F.raise_error(F.lit(f"a null cannot be written to {self.name} files")))
+
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        typed = lines.withColumn("pieces", self.grammar.pieces).withColumns(self.grammar.fields)
+        return typed.withColumn("status", self._status)
+
+    def verdicts(self, lines: DataFrame) -> DataFrame:
+        """Each ``line`` with its ``status``, the first problem or ``ok``, and its fields, which are null unless ok."""
+        fields = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in self.columns)
+        return self._judged(lines).select("line", "status", *fields)
+
+    def good_records(self, lines: DataFrame) -> DataFrame:
+        """The fields of each good ``line``."""
+        return self._judged(lines).select(F.inline(self._record))
+
+    def all_records(self, lines: DataFrame) -> DataFrame:
+        """The fields of each ``line``. A bad one fails the job that meets it."""
+        return self._judged(lines).select(self._record_or_failure)
+
+    def bad_lines(self, lines: DataFrame) -> DataFrame:
+        """``(line, reason)`` for each ``line`` that breaks the format."""
+        bad = F.when(~F.col("status").isin(OK, BLANK), F.array(F.struct("line", F.col("status").alias("reason"))))
+        return self._judged(lines).select(F.inline(bad))
 
 
 def _comma_list(listed: Column) -> Column:
@@ -63,163 +109,137 @@ def _movie_id(movie: Column) -> Column:
     return text.checked_id(movie, text.WRITABLE_MOVIE)
 
 
-def _line(*parts: Column | str) -> Column:
+def _joined(*parts: Column | str) -> Column:
     """Columns and delimiters run together; null if any column is."""
     return F.concat(*(F.lit(part).cast("string") for part in parts))
 
 
-def _parse_ratings(lines: DataFrame) -> DataFrame:
-    fields = _split(lines, ",", 4).withColumns(
-        {
+def _before(delimiter: str, part: Column | str = "pieces") -> Column:
+    return F.trim(F.substring_index(part, delimiter, 1))
+
+
+def _after(delimiter: str, part: Column | str = "pieces") -> Column:
+    return F.trim(F.substring_index(part, delimiter, -1))
+
+
+def _differs_from(*shape: str) -> Column:
+    """One pattern for the whole stripped line, spaces allowed between its parts. The longest files are read this way."""
+    return ~text.matches(F.col("pieces"), " *+".join(shape))
+
+
+def _ratings() -> Grammar:
+    return Grammar(
+        pieces=F.split("line", ",", 4),
+        fields={
             "user_id": to_integer(field("pieces", 0)),
             "movie_id": to_movie(field("pieces", 1)),
             "rating": to_decimal(field("pieces", 2)),
-        }
+        },
+        problems={
+            "short": F.size("pieces") < 3,
+            "bad_user": F.isnull("user_id"),
+            "bad_movie": F.isnull("movie_id"),
+            "bad_rating": ~is_finite(F.col("rating")),
+        },
+        render=_joined(F.col("user_id"), ",", _movie_id(F.col("movie_id")), ",", F.col("rating")),
+        key=F.col("user_id"),
     )
-    problems = {
-        "short": F.size("pieces") < 3,
-        "bad_user": F.isnull("user_id"),
-        "bad_movie": F.isnull("movie_id"),
-        "bad_rating": ~is_finite(F.col("rating")),
-    }
-    return _judge(fields, problems)
 
 
-def _parse_histories(lines: DataFrame) -> DataFrame:
+def _histories() -> Grammar:
     def entry(halves: Column) -> Column:
         return F.struct(to_movie(field(halves, 0)).alias("movie_id"), to_decimal(field(halves, 1)).alias("rating"))
 
     halved = F.transform(_comma_list(F.get("pieces", 1)), lambda listed: F.split(listed, ":", 2))
-    fields = _split(lines, "\t", 2).withColumns(
-        {"user_id": to_integer(field("pieces", 0)), "entries": F.transform(halved, entry)}
-    )
-    problems = {
-        "bad_user": F.isnull("user_id"),
-        "bad_entry": F.exists("entries", lambda parsed: parsed.movie_id.isNull() | ~is_finite(parsed.rating)),
-    }
-    return _judge(fields, problems)
-
-
-def _render_history() -> Column:
-    entries = F.transform("entries", lambda entry: _line(_movie_id(entry.movie_id), ":", entry.rating))
-    return F.when(~F.exists(entries, F.isnull), _line(F.col("user_id"), "\t", F.array_join(entries, ",")))
-
-
-def _parse_counts(lines: DataFrame) -> DataFrame:
-    pieces = F.concat(F.split(F.get("pieces", 0), ":", 2), F.array(F.get("pieces", 1)))
-    fields = _split(lines, "\t", 2).withColumn("pieces", pieces)
-    fields = fields.withColumns(
-        {
-            "movie_a": to_movie(field("pieces", 0)),
-            "movie_b": to_movie(field("pieces", 1)),
-            "pair_count": to_integer(field("pieces", 2)),
-        }
+    written = F.transform("entries", lambda parsed: _joined(_movie_id(parsed.movie_id), ":", parsed.rating))
+    has_bad_entry = F.exists("entries", lambda parsed: parsed.movie_id.isNull() | ~is_finite(parsed.rating))
+    return Grammar(
+        pieces=F.split(strip("line"), "\t", 2),
+        fields={"user_id": to_integer(field("pieces", 0)), "entries": F.transform(halved, entry)},
+        problems={"bad_user": F.isnull("user_id"), "bad_entry": has_bad_entry},
+        render=F.when(~has_bad_entry, _joined(F.col("user_id"), "\t", F.array_join(written, ","))),
+        key=F.col("user_id"),
     )
-    problems = {
-        "bad_movie": F.isnull("movie_a") | F.isnull("movie_b"),
-        "bad_count": F.isnull("pair_count") | (F.col("pair_count") < 1),
-    }
-    return _judge(fields, problems)
-
-
-def _parse_weights(lines: DataFrame) -> DataFrame:
-    pieces = F.concat(F.array(F.get("pieces", 0)), F.split(F.get("pieces", 1), "=", 2))
-    fields = _split(lines, "\t", 2).withColumn("pieces", pieces)
-    fields = fields.withColumns(
-        {
-            "movie_a": to_movie(field("pieces", 1)),
-            "movie_b": to_movie(field("pieces", 0)),
-            "weight": to_decimal(field("pieces", 2)),
-        }
+
+
+def _counts() -> Grammar:
+    return Grammar(
+        pieces=strip("line"),
+        fields={
+            "movie_a": _before(":"),
+            "movie_b": _after(":", _before("\t")),
+            "pair_count": _after("\t").try_cast("bigint"),
+        },
+        problems={
+            "bad_layout": _differs_from(MOVIE, ":", MOVIE, "\t", INTEGER),
+            "bad_count": F.isnull("pair_count") | (F.col("pair_count") < 1),
+        },
+        render=_joined(_movie_id(F.col("movie_a")), ":", _movie_id(F.col("movie_b")), "\t", F.col("pair_count")),
+        key=F.concat_ws(":", "movie_a", "movie_b"),
     )
-    problems = {"bad_movie": F.isnull("movie_a") | F.isnull("movie_b"), "bad_weight": ~is_finite(F.col("weight"))}
-    return _judge(fields, problems)
 
 
-def _parse_scores(lines: DataFrame) -> DataFrame:
-    pieces = F.concat(F.split(F.get("pieces", 0), ":", 2), F.array(F.get("pieces", 1)))
-    fields = _split(lines, "\t", 2).withColumn("pieces", pieces)
-    fields = fields.withColumns(
-        {
-            "user_id": to_integer(field("pieces", 0)),
-            "movie_id": to_movie(field("pieces", 1)),
-            "score": to_decimal(field("pieces", 2)),
-        }
+def _weights() -> Grammar:
+    return Grammar(
+        pieces=strip("line"),
+        fields={
+            "movie_a": _after("\t", _before("=")),
+            "movie_b": _before("\t"),
+            "weight": _after("=").try_cast("double"),
+        },
+        problems={
+            "bad_layout": _differs_from(MOVIE, "\t", MOVIE, "=", DECIMAL),
+            "bad_weight": ~is_finite(F.col("weight")),
+        },
+        render=_joined(_movie_id(F.col("movie_b")), "\t", _movie_id(F.col("movie_a")), "=", F.col("weight")),
+        key=F.col("movie_b"),
     )
-    problems = {
-        "bad_user": F.isnull("user_id"),
-        "bad_movie": F.isnull("movie_id"),
-        "bad_score": ~is_finite(F.col("score")),
-    }
-    return _judge(fields, problems)
 
 
-def _parse_adjacency(lines: DataFrame) -> DataFrame:
-    fields = _split(lines, "\t", 3).withColumns({"src": field("pieces", 0), "dsts": _comma_list(F.get("pieces", 1))})
-    return _judge(fields, {BLANK: F.col("src") == ""})
+def _scores() -> Grammar:
+    return Grammar(
+        pieces=strip("line"),
+        fields={
+            "user_id": _before(":").try_cast("bigint"),
+            "movie_id": _after(":", _before("\t")),
+            "score": _after("\t").try_cast("double"),
+        },
+        problems={
+            "bad_layout": _differs_from(INTEGER, ":", MOVIE, "\t", DECIMAL),
+            "bad_user": F.isnull("user_id"),
+            "bad_score": ~is_finite(F.col("score")),
+        },
+        render=_joined(F.col("user_id"), ":", _movie_id(F.col("movie_id")), "\t", F.col("score")),
+        key=F.concat_ws(":", "user_id", "movie_id"),
+    )
 
 
-def _render_adjacency() -> Column:
+def _adjacency() -> Grammar:
     source = text.checked_id(F.col("src"), text.WRITABLE_PAGE)
-    destinations = F.transform("dsts", lambda dst: text.checked_id(dst, text.WRITABLE_DESTINATION))
-    return F.when(F.size("dsts") == 0, source).otherwise(_line(source, "\t", F.array_join(destinations, ",")))
+    destinations = F.array_join(F.transform("dsts", lambda dst: text.checked_id(dst, text.WRITABLE_DESTINATION)), ",")
+    return Grammar(
+        pieces=F.split(strip("line"), "\t", 3),
+        fields={"src": field("pieces", 0), "dsts": _comma_list(F.get("pieces", 1))},
+        problems={BLANK: F.col("src") == ""},
+        render=F.when(F.size("dsts") == 0, source).otherwise(_joined(source, "\t", destinations)),
+        key=F.col("src"),
+    )
 
 
-def _parse_ranks(lines: DataFrame) -> DataFrame:
-    fields = _split(lines, "\t", 3).withColumns(
-        {"page": field("pieces", 0), "page_rank": to_decimal(field("pieces", 1))}
+def _ranks() -> Grammar:
+    return Grammar(
+        pieces=F.split(strip("line"), "\t", 3),
+        fields={"page": field("pieces", 0), "page_rank": to_decimal(field("pieces", 1))},
+        problems={"short": F.size("pieces") < 2, "bad_rank": ~is_finite(F.col("page_rank"))},
+        render=_joined(text.checked_id(F.col("page"), text.WRITABLE_PAGE), "\t", F.col("page_rank")),
+        key=F.col("page"),
     )
-    return _judge(fields, {"short": F.size("pieces") < 2, "bad_rank": ~is_finite(F.col("page_rank"))})
-
-
-RATINGS = LineFormat(
-    name="ratings",
-    columns=("user_id", "movie_id", "rating"),
-    parse=_parse_ratings,
-    render=lambda: _line(F.col("user_id"), ",", _movie_id(F.col("movie_id")), ",", F.col("rating")),
-    key=lambda: F.col("user_id"),
-)
-HISTORIES = LineFormat(
-    name="histories",
-    columns=("user_id", "entries"),
-    parse=_parse_histories,
-    render=_render_history,
-    key=lambda: F.col("user_id"),
-)
-COUNTS = LineFormat(
-    name="counts",
-    columns=("movie_a", "movie_b", "pair_count"),
-    parse=_parse_counts,
-    render=lambda: _line(_movie_id(F.col("movie_a")), ":", _movie_id(F.col("movie_b")), "\t", F.col("pair_count")),
-    key=lambda: F.concat_ws(":", "movie_a", "movie_b"),
-)
-WEIGHTS = LineFormat(
-    name="weights",
-    columns=("movie_a", "movie_b", "weight"),
-    parse=_parse_weights,
-    render=lambda: _line(_movie_id(F.col("movie_b")), "\t", _movie_id(F.col("movie_a")), "=", F.col("weight")),
-    key=lambda: F.col("movie_b"),
-)
-SCORES = LineFormat(
-    name="scores",
-    columns=("user_id", "movie_id", "score"),
-    parse=_parse_scores,
-    render=lambda: _line(F.col("user_id"), ":", _movie_id(F.col("movie_id")), "\t", F.col("score")),
-    key=lambda: F.concat_ws(":", "user_id", "movie_id"),
-)
-ADJACENCY = LineFormat(
-    name="adjacency",
-    columns=("src", "dsts"),
-    parse=_parse_adjacency,
-    render=_render_adjacency,
-    key=lambda: F.col("src"),
-)
-RANKS = LineFormat(
-    name="ranks",
-    columns=("page", "page_rank"),
-    parse=_parse_ranks,
-    render=lambda: _line(text.checked_id(F.col("page"), text.WRITABLE_PAGE), "\t", F.col("page_rank")),
-    key=lambda: F.col("page"),
-)
-
-FORMATS = {layout.name: layout for layout in (RATINGS, HISTORIES, COUNTS, WEIGHTS, SCORES, ADJACENCY, RANKS)}
+
+
+RATINGS = LineFormat("ratings", _ratings)
+HISTORIES = LineFormat("histories", _histories)
+COUNTS = LineFormat("counts", _counts)
+WEIGHTS = LineFormat("weights", _weights)
+SCORES = LineFormat("scores", _scores)
+ADJACENCY = LineFormat("adjacency", _adjacency)
+RANKS = LineFormat("ranks", _ranks)

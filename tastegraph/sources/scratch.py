@@ -46,20 +46,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class Stored:
-    """A table that is cheap to read again, with measured upper bounds on its rows and bytes."""
+    """A saved table, or a frame derived from one, with upper bounds on its rows and on the bytes of its values."""
 
     frame: DataFrame
     rows: int
     size: int
     totals: dict[str, Any] = field(default_factory=dict)
-
-    def view(self, frame: DataFrame) -> "Stored":
-        """Pass the bounds on to a frame computed from this table that has no more rows and no wider ones."""
-        return replace(self, frame=frame)
+    is_derived: bool = False
 
     def select(self, *columns: Column | str) -> "Stored":
-        """A view of some columns."""
-        return self.view(self.frame.select(*columns))
+        """The same rows, with some of their columns or numbers worked out from them."""
+        return replace(self, frame=self.frame.select(*columns))
+
+    def renamed(self, *names: str) -> "Stored":
+        """The same rows under other column names."""
+        return replace(self, frame=self.frame.toDF(*names))
+
+    def derive(self, frame: DataFrame) -> "Stored":
+        """Pass the bounds on to a filter or summary of this table, one with no more rows and no wider ones.
+
+        That proves the summary of a small table small without saving it. The bounds may be far too high, though.
+        """
+        return replace(self, frame=frame, is_derived=True)
 
 
 def _byte_size(value: Column, kind: T.DataType) -> Column:

@@ -3,11 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.sources import folders
-from tastegraph.sources.formats import BLANK, OK, LineFormat
+from tastegraph.sources.formats import LineFormat
 from tastegraph.sources.scratch import save_table
 
 logger = logging.getLogger(__name__)
@@ -38,45 +37,26 @@ class Quarantine:
             logger.info("%d rows quarantined in %s", save_table(bad, self.path).rows, self.path)
 
 
-def read_lines(spark: SparkSession, path: str, layout: LineFormat) -> DataFrame:
-    """Every line of a file or folder with its ``status`` and typed fields."""
-    return layout.parse(spark.read.text(path).toDF("line"))
-
-
-def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The ``(line, reason)`` of each line that breaks its format."""
-    bad = F.when(~F.col("status").isin(OK, BLANK), F.array(F.struct("line", F.col("status").alias("reason"))))
-    return parsed.select(F.inline(bad))
-
-
-def _record(layout: LineFormat) -> Column:
-    # A list of no or one record. A plain filter would be pushed below the parsing and repeat it for each field.
-    return F.when(F.col("status") == OK, F.array(F.struct(*layout.columns)))
-
-
-def good_records(parsed: DataFrame, layout: LineFormat) -> DataFrame:
-    """The typed fields of each good line."""
-    return parsed.select(F.inline(_record(layout)))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of a file or folder."""
+    return spark.read.schema("line string").text(path)
 
 
 def read_input(spark: SparkSession, path: str, layout: LineFormat, quarantine: Quarantine) -> DataFrame:
     """Read files from outside: hand their bad lines to the quarantine and return the good records."""
-    parsed = read_lines(spark, path, layout)
-    quarantine.take(bad_lines(parsed))
-    return good_records(parsed, layout)
+    lines = read_lines(spark, path)
+    quarantine.take(layout.bad_lines(lines))
+    return layout.good_records(lines)
 
 
 def read_stage(spark: SparkSession, path: str, layout: LineFormat) -> DataFrame:
     """Read files that a job wrote. A bad line there means damage, so it fails the job that meets it."""
-    complaint = F.format_string(f"malformed {layout.name} line (%s): '%s'", "status", "line")
-    record = _record(layout).when(F.col("status") != BLANK, F.raise_error(complaint))
-    return read_lines(spark, path, layout).select(F.inline(record))
+    return layout.all_records(read_lines(spark, path))
 
 
 def write_stage(records: DataFrame, path: str, layout: LineFormat, sort: bool = False) -> None:
     """Write one line per record to a new folder. With ``sort``, each file is in the order of the format's key."""
     folders.require_absent(records.sparkSession, path)
     if sort:
-        records = records.sortWithinPartitions(layout.key())
-    line = F.coalesce(layout.render(), F.raise_error(F.lit(f"a null cannot be written to {layout.name} files")))
-    records.select(line).write.mode("errorifexists").text(path)
+        records = records.sortWithinPartitions(layout.grammar.key)
+    records.select(layout.line.alias("line")).write.mode("errorifexists").text(path)

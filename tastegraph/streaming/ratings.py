@@ -9,7 +9,7 @@ from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.ratings import UserHistories
 from tastegraph.operators.ratings import usable_rows
 from tastegraph.sources.formats import RATINGS
-from tastegraph.sources.text_files import Quarantine, bad_lines, good_records
+from tastegraph.sources.text_files import Quarantine
 from tastegraph.sources.versioned import VersionedTable
 from tastegraph.streaming.batches import append_to, commit_to, for_each_batch
 
@@ -18,10 +18,10 @@ def ingest_rating_files(
     lines: DataFrame, table_dir: str, checkpoint: str, interval: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append each line of a text stream to a table of ratings or, if it is bad, to the table's quarantine."""
-    parsed = RATINGS.parse(lines.toDF("line"))
+    lines = lines.toDF("line")
     return (
-        append_to(good_records(parsed, RATINGS), table_dir, f"{checkpoint}/ratings", interval),
-        append_to(bad_lines(parsed), Quarantine.beside(table_dir).path, f"{checkpoint}/quarantine", interval),
+        append_to(RATINGS.good_records(lines), table_dir, f"{checkpoint}/ratings", interval),
+        append_to(RATINGS.bad_lines(lines), Quarantine.beside(table_dir).path, f"{checkpoint}/quarantine", interval),
     )
 
 

@@ -16,7 +16,7 @@ from tests.support import lines_in, tuples, write_lines
 
 def verdicts(spark, tmp_path, layout, lines) -> dict:
     """For each line, its fields if it is good and else its status."""
-    rows = tuples(read_lines(spark, write_lines(tmp_path, *lines), layout))
+    rows = tuples(layout.verdicts(read_lines(spark, write_lines(tmp_path, *lines))))
     assert all(status == "ok" or set(fields) == {None} for _, status, *fields in rows)
     return {line: tuple(fields) if status == "ok" else status for line, status, *fields in rows}
 
