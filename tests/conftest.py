@@ -1,7 +1,7 @@
 import pytest
 
-from tastegraph.session import BROADCAST_BYTES, TASK_ROWS, settings
-from tests.support import local_session
+from tastegraph.session import settings
+from tests.support import AS_IF_LARGE, local_session
 
 
 @pytest.fixture(scope="session")
@@ -9,15 +9,8 @@ def spark():
     return local_session()
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Limits so low that a few hundred rows take the ways meant for large tables: no broadcasts, and hot keys split."""
-    with settings(spark, {BROADCAST_BYTES: 0, TASK_ROWS: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
+def either_way(spark, request):
+    """Run a test once as it is and once as if its tables were large."""
+    with settings(spark, request.param):
         yield
-
-
-@pytest.fixture(params=["small", "large"])
-def either_way(request):
-    """Run a test once as it is and once with ``as_if_large``."""
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")

@@ -9,9 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegraph.session import build_session
+from tastegraph.session import BROADCAST_BYTES, TASK_ROWS, build_session
 from tastegraph.sources.tables import SCHEMAS
 
+# Limits so low that a few hundred rows take the ways meant for large tables: no broadcasts, and hot keys split.
+AS_IF_LARGE = {BROADCAST_BYTES: 0, TASK_ROWS: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def local_session() -> SparkSession:
     """The tests' session. Its time zone is not UTC, so that nothing can lean on that by accident."""
