@@ -25,7 +25,6 @@ from tastegraph.plans import (
 from tastegraph.session import build_session
 from tastegraph.sources import folders
 from tastegraph.sources.scratch import scratch_scope
-from tastegraph.sources.text_files import MalformedInput
 
 QUERY_MODULES = (
     rating_files,
@@ -66,7 +65,7 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-def _recommend(spark: SparkSession, ratings_dir: str, strict: bool, **stage_folders: str) -> None:
+def _recommend(spark: SparkSession, ratings_dir: str, strict: bool = False, **stage_folders: str) -> None:
     """Run or finish the whole recommender, from rating files to score files."""
     recommender.run_recommender(spark, ratings_dir, recommender.StageFolders(**stage_folders), strict)
 
@@ -87,23 +86,23 @@ def _query(spark: SparkSession, name: str, data_dir: str, out_dir: str, **option
     if query is None:
         raise ValueError(f"there is no query called {name}; the command 'list' shows them all")
     accepted = inspect.signature(query).parameters
-    given = {option: value for option, value in options.items() if value is not None}
-    if unknown := sorted(given.keys() - accepted):
+    if unknown := sorted(options.keys() - accepted):
         raise ValueError(f"{name} does not take: {', '.join(unknown)}")
     if "out_dir" in accepted:
-        given["out_dir"] = out_dir
+        options["out_dir"] = out_dir
     folders.require_absent(spark, f"{out_dir}/result")
-    query(spark, data_dir, **given).write.mode("errorifexists").parquet(f"{out_dir}/result")
+    query(spark, data_dir, **options).write.mode("errorifexists").parquet(f"{out_dir}/result")
 
 
 # Each command's function and the arguments that it is called with, by name.
 COMMANDS = {
     "recommend": (_recommend, "ratings_dir histories counts weights scores --partials --strict"),
-    "histories": (recommender.write_histories, "ratings_dir out_dir --strict"),
-    "counts": (recommender.write_counts, "histories_dir out_dir --strict"),
+    "histories": (recommender.write_histories, "ratings_dir out_dir --longest --strict"),
+    "counts": (recommender.write_counts, "histories_dir out_dir --by-user --strict"),
     "weights": (recommender.write_weights, "counts_dir out_dir"),
     "partial-scores": (recommender.write_partial_scores, "weights_dir ratings_dir out_dir --strict"),
     "sum-scores": (recommender.write_score_sums, "partials_dir out_dir"),
+    "top-k": (recommender.write_top_k, "scores_dir ratings_dir table_dir --k --strict"),
     "pagerank": (
         ranking.run_pagerank,
         "links_dir rank_prefix steps --beta --single-precision --contribution-prefix --digits --strict",
@@ -127,11 +126,13 @@ ARGUMENTS = {
     "steps": {"type": int},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
     "--partials": {"help": "also write the partial scores, to this folder"},
+    "--longest": {"type": int, "help": "break a history into lines of about this many entries"},
+    "--by-user": {"action": "store_true", "help": "take all lines of a user as one history"},
     "--beta": {"type": float, "help": "the share of its rank that a page keeps; undamped without it"},
     "--single-precision": {"action": "store_true", "help": "narrow beta to a 32-bit float"},
     "--contribution-prefix": {"help": "also write each step's contributions, to folders with this prefix"},
-    "--digits": {"type": _digits, "default": ranking.DEFAULT_DIGITS, "help": "decimals to round ranks to, or 'none'"},
-    "--ranks-dir": {"help": "the previous vector, needed with --beta"},
+    "--digits": {"type": _digits, "help": f"decimals to round to, {ranking.DEFAULT_DIGITS} by default, or 'none'"},
+    "--ranks-dir": {"default": None, "help": "the previous vector, needed with --beta"},
     "--k": {"type": int, "help": "the length of each list"},
     "--movie-id": {"help": "the movie to correlate with all others"},
     "--tolerance": {"type": float, "help": "the largest total error"},
@@ -145,7 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.")
     for name, (function, arguments) in COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(function), description=_summary(function))
+        summary = _summary(function)
+        # An option that is left out is not passed on, so the function's own default applies.
+        command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         for argument in arguments.split():
             command.add_argument(argument, **ARGUMENTS.get(argument, {}))
     return parser
@@ -162,11 +165,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tastegraph").setLevel(logging.INFO)
     try:
+        single_precision = arguments.pop("single_precision", False)
         if "beta" in arguments:
-            beta, single_precision = arguments.pop("beta"), arguments.pop("single_precision")
-            arguments["damping"] = None if beta is None else Damping(beta, single_precision)
+            arguments["damping"] = Damping(arguments.pop("beta"), single_precision)
         spark = SparkSession.getActiveSession() or build_session(f"tastegraph {command}")
         with scratch_scope(spark):
             COMMANDS[command][0](spark, **arguments)
-    except (FileExistsError, MalformedInput, ValueError) as problem:
+    except (FileExistsError, ValueError) as problem:
         sys.exit(f"tastegraph {command}: {problem}")

@@ -93,32 +93,33 @@ def _score_runs(ratings: _Ratings, model: PackedWeights) -> Iterator[tuple[np.nd
         yield scored, cells % width, sums + fill[scored], np.isin(cells, row_start + movie)
 
 
-def _joined(runs: list[tuple[np.ndarray, ...]], types: tuple[type, ...]) -> list[np.ndarray]:
-    return [np.concatenate([np.empty(0, kind), *(run[i] for run in runs)], dtype=kind) for i, kind in enumerate(types)]
-
-
-def all_scores(block: pa.Table, model: PackedWeights) -> pa.Table:
+def all_scores(block: pa.Table, model: PackedWeights) -> Iterator[pa.RecordBatch]:
     """Score every movie that the weights reach from ``(user_id, movie_id, rating, fill)`` rows."""
     ratings = _index_ratings(block, model)
-    user, movie, score = _joined(list(_score_runs(ratings, model)), (np.int64, np.int64, np.float64))
-    user_id = ratings.users["user_id"].take(user)
-    return pa.table({"user_id": user_id, "movie_id": model.movies.take(movie), "score": score})
+    user_ids = ratings.users["user_id"].combine_chunks()
+    for user, movie, score, _ in _score_runs(ratings, model):
+        yield pa.record_batch({"user_id": user_ids.take(user), "movie_id": model.movies.take(movie), "score": score})
 
 
-def best_scores(block: pa.Table, model: PackedWeights, digits: int) -> pa.Table:
-    """Like ``all_scores``, but only each user's ``wanted`` best unrated movies leave the task."""
+def best_scores(block: pa.Table, model: PackedWeights, digits: int) -> Iterator[pa.RecordBatch]:
+    """Like ``all_scores``, but only each user's ``wanted`` best unrated movies leave the task, with their position."""
     ratings = _index_ratings(block, model)
-    wanted = ratings.users["wanted"].to_numpy()
-    runs = []
+    user_ids, wanted = ratings.users["user_id"].combine_chunks(), ratings.users["wanted"].to_numpy()
     for user, movie, score, rated in _score_runs(ratings, model):
         user, movie, score = user[~rated], movie[~rated], score[~rated]
         order = np.lexsort((-np.rint(score * 10.0**digits), user))
         position = np.arange(1, len(user) + 1) - np.searchsorted(user, user)
         kept = position <= wanted[user]
-        runs.append((user[kept], position[kept], movie[order[kept]], score[order[kept]]))
-    user, position, movie, score = _joined(runs, (np.int64, np.int32, np.int64, np.float64))
-    user_id = ratings.users["user_id"].take(user)
-    return pa.table({"user_id": user_id, "position": position, "movie_id": model.movies.take(movie), "score": score})
+        best = order[kept]
+        yield pa.record_batch(
+            {
+                "user_id": user_ids.take(user[best]),
+                "position": position[kept].astype(np.int32),
+                "movie_id": model.movies.take(movie[best]),
+                "score": score[best],
+                "wanted": wanted[user[best]],
+            }
+        )
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -130,7 +131,7 @@ def best_products(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
 
     Ties go to the lower movie id.
     """
-    runs = []
+    runs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     movies = movies.sort_by("movie_id")
     if len(users) and len(movies):
         movie_ids, movie_vectors = movies["movie_id"].combine_chunks(), _matrix(movies["vector"])
@@ -145,7 +146,7 @@ def best_products(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
             above, tied = scores > cutoff, (scores == cutoff) & (scores > -np.inf)
             user, movie = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))))
             runs.append((user + start, movie, scores[user, movie]))
-    user, movie, score = _joined(runs, (np.int64, np.int64, np.float64))
+    user, movie, score = map(np.concatenate, zip(*runs))
     user_id, movie_id = users["user_id"].take(user), movies["movie_id"].take(movie)
     return pa.table({"user_id": user_id, "movie_id": movie_id, "score": score})
 

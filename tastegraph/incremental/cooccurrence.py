@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.operators.cooccurrence import PAIR, as_side, mirror
 from tastegraph.operators.joins import tiled_join
 from tastegraph.operators.ratings import CELL, rated_cells
 from tastegraph.sources.scratch import materialize
-from tastegraph.sources.versioned import VersionedTable
 
 
 def added_pairs(fresh: DataFrame, earlier: DataFrame) -> DataFrame:

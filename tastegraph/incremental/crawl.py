@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.operators.graph import Graph, count_links, counted, usable_links
 from tastegraph.operators.groups import sorted_lists
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.pagerank import pagerank_teleport
 from tastegraph.sources.scratch import materialize
-from tastegraph.sources.versioned import VersionedTable
 
 CRAWL_BATCH = "crawl"
 
@@ -55,7 +55,7 @@ class AdjacencyTable:
 
     def load_crawl(self, links: DataFrame) -> bool:
         """Start from the ``(src, dst)`` rows of a full crawl."""
-        lists = sorted_lists(usable_links(links), "src", F.col("dst"), "dsts").withColumnRenamed("src", "page")
+        lists = sorted_lists(usable_links(links), ["src"], F.col("dst"), "dsts").withColumnRenamed("src", "page")
         origin = {"fetched_at": F.lit(None), "fetch_id": F.lit(None), "in_crawl": F.lit(True)}
         return self.table.commit(CRAWL_BATCH, lists.withColumns(origin))
 

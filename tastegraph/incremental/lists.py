@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.sources.versioned import VersionedTable
+from tastegraph.incremental.versioned import VersionedTable
 
 SLOT = ("user_id", "position")
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import utc_date
+from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.operators.ratings import CELL, current_ratings, usable_rows
 from tastegraph.sources.scratch import materialize
-from tastegraph.sources.versioned import VersionedTable
 
 
 def monthly_batches(log: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -74,4 +74,5 @@ class UserHistories:
 
     def read(self) -> DataFrame:
         """The histories, with entries of ``(movie_id, rating)``."""
-        return self.table.read().withColumn("entries", F.transform("entries", lambda entry: entry.dropFields("rating_id")))
+        entries = F.transform("entries", lambda entry: entry.dropFields("rating_id"))
+        return self.table.read().withColumn("entries", entries)

@@ -12,18 +12,30 @@ from pyspark.sql.types import StructType
 
 from tastegraph.operators.joins import lookup
 from tastegraph.sources import folders
-from tastegraph.sources.scratch import Stored
+from tastegraph.sources.scratch import Stored, stored
 
-# A read never has to fold more folders than this: the commit that reaches it also writes a full copy.
-COMPACT_AFTER = 16
+# Every so many batches are folded into one folder, every so many of those into another, and so on. Reads then meet
+# few folders, and a row is rewritten only a logarithmic number of times.
+FOLD_EVERY = 16
 
 
 class _Version(NamedTuple):
+    """A complete folder. It takes the place of all those from number ``first`` up to its own."""
+
     folder: str
-    is_full: bool
+    number: int
+    first: int
     batch: str
 
 
+def _live(versions: list[_Version]) -> list[_Version]:
+    live: list[_Version] = []
+    for version in reversed(versions):
+        if not live or version.number < live[-1].first:
+            live.append(version)
+    return live[::-1]
+
+
 class VersionedTable:
     """Each batch writes only its own rows, to a numbered folder; a read folds the rows that share a key.
 
@@ -57,16 +69,16 @@ class VersionedTable:
         versions = self._versions()
         if any(version.batch == batch for version in versions):
             return False
-        self._write(rows, len(versions), replace, batch)
-        if not replace and len(_since_full(versions)) + 1 >= COMPACT_AFTER:
-            self.compact()
+        versions.append(self._write(rows, versions, 0 if replace else None, batch))
+        named, span = [version for version in versions if version.batch], 1
+        while len(named) % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        self._compact(versions, named[-span].number)
         return True
 
     def compact(self) -> None:
         """Write the current rows as one folder, so that later reads have nothing to fold."""
-        versions = self._versions()
-        if len(_since_full(versions)) > 1:
-            self._write(self._fold(versions), len(versions), True, "")
+        self._compact(self._versions(), 0)
 
     def read(self, only: DataFrame | Stored | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those from just ``before`` a batch.
@@ -76,7 +88,8 @@ class VersionedTable:
         versions = self._versions()
         if before is not None:
             versions = versions[: [version.batch for version in versions].index(before)]
-        return self._fold(versions, only)
+        rows = self._fold(_live(versions), only)
+        return rows if self.deleted is None else rows.where(~self.deleted)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -85,36 +98,38 @@ class VersionedTable:
     def _versions(self) -> list[_Version]:
         versions = []
         for name in folders.complete_subfolders(self.spark, self.path):
-            _, _, kind, batch = name.split("-", 3)
-            versions.append(_Version(f"{self.path}/{name}", kind == "full", unquote(batch)))
+            number, first, _, batch = name.split("-", 3)
+            versions.append(_Version(f"{self.path}/{name}", int(number), int(first), unquote(batch)))
         return versions
 
-    def _write(self, rows: DataFrame, number: int, is_full: bool, batch: str) -> None:
-        attempt = uuid.uuid4().hex[:8]
-        name = f"{number:09d}-{attempt}-{'full' if is_full else 'changes'}-{quote(batch, safe='')}"
+    def _write(self, rows: DataFrame, versions: list[_Version], first: int | None, batch: str = "") -> _Version:
+        number = versions[-1].number + 1 if versions else 0
+        first = number if first is None else first
+        # The random part gives a repeated attempt a folder of its own.
+        folder = f"{self.path}/{number:09d}-{first:09d}-{uuid.uuid4().hex[:8]}-{quote(batch, safe='')}"
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        typed.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        typed.write.mode("errorifexists").parquet(folder)
+        return _Version(folder, number, first, batch)
+
+    def _compact(self, versions: list[_Version], since: int) -> None:
+        recent = [version for version in _live(versions) if version.number >= since]
+        if len(recent) > 1:
+            self._write(self._fold(recent), versions, recent[0].first)
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(version.folder for version in versions))
 
     def _fold(self, versions: list[_Version], only: DataFrame | Stored | None = None) -> DataFrame:
-        versions = _since_full(versions)
         must_fold = bool(self.key) and len(versions) > 1
         if must_fold and not self.fold:
-            numbered = (self._scan([version]).withColumn("_age", F.lit(-i)) for i, version in enumerate(versions))
-            rows = reduce(DataFrame.unionByName, numbered)
+            numbered = (self._scan([version]).withColumn("_number", F.lit(version.number)) for version in versions)
+            rows = reduce(DataFrame.union, numbered)
         else:
             rows = self._scan(versions)
         if only is not None and versions:
-            rows = lookup(rows, only, (only.frame if isinstance(only, Stored) else only).columns, "left_semi")
+            only = stored(only)
+            rows = lookup(rows, only, only.frame.columns, "left_semi")
         if must_fold:
-            fold = self.fold or {name: F.min_by(name, "_age") for name in self.schema.names if name not in self.key}
+            fold = self.fold or {name: F.max_by(name, "_number") for name in self.schema.names if name not in self.key}
             rows = rows.groupBy(*self.key).agg(*(value.alias(name) for name, value in fold.items()))
-        if self.deleted is not None:
-            rows = rows.where(~self.deleted)
         return rows.select(*self.schema.names)
-
-
-def _since_full(versions: list[_Version]) -> list[_Version]:
-    return versions[max((i for i, version in enumerate(versions) if version.is_full), default=0) :]

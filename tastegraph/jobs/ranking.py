@@ -41,7 +41,12 @@ def write_uniform_ranks(spark: SparkSession, links_dir: str, out_dir: str) -> No
 
 
 def write_contributions(
-    spark: SparkSession, links_dir: str, ranks_dir: str, out_dir: str, damping: Damping | None, strict: bool = False
+    spark: SparkSession,
+    links_dir: str,
+    ranks_dir: str,
+    out_dir: str,
+    damping: Damping | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Send each page's rank along its links.
 
@@ -59,7 +64,7 @@ def write_rank_sums(
     contributions_dir: str,
     ranks_dir: str | None,
     out_dir: str,
-    damping: Damping | None,
+    damping: Damping | None = None,
     digits: int | None = DEFAULT_DIGITS,
     strict: bool = False,
 ) -> DataFrame:
@@ -87,7 +92,7 @@ def run_pagerank(
     links_dir: str,
     rank_prefix: str,
     steps: int,
-    damping: Damping | None,
+    damping: Damping | None = None,
     contribution_prefix: str | None = None,
     digits: int | None = DEFAULT_DIGITS,
     strict: bool = False,

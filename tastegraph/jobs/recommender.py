@@ -14,15 +14,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.operators.cooccurrence import history_cooccurrence, normalize_rows
+from tastegraph.operators.cooccurrence import cooccurrence, history_cooccurrence, normalize_rows
 from tastegraph.operators.ratings import CELL, dedupe_ratings, history_entries, user_histories
+from tastegraph.operators.recommend import DEFAULT_K, best_unrated
 from tastegraph.operators.scoring import Scorer, partial_scores, sum_scores
 from tastegraph.sources import folders
 from tastegraph.sources.formats import COUNTS, HISTORIES, RATINGS, SCORES, WEIGHTS
+from tastegraph.sources.scratch import save_table
 from tastegraph.sources.text_files import Quarantine, read_input, read_lines, read_stage, write_stage
 
 logger = logging.getLogger(__name__)
 
+# The whole job breaks a history after about this many entries, so that no user is too large for a task or a line.
+LONGEST_LINE = 100_000
+
 
 @dataclass(frozen=True)
 class StageFolders:
@@ -40,18 +45,32 @@ class StageFolders:
         return cls(f"{root}/histories", f"{root}/counts", f"{root}/weights", f"{root}/scores")
 
 
-def write_histories(spark: SparkSession, ratings_dir: str, out_dir: str, strict: bool = False) -> None:
-    """Gather each user's ratings into one history line."""
+def write_histories(
+    spark: SparkSession, ratings_dir: str, out_dir: str, strict: bool = False, longest: int | None = None
+) -> None:
+    """Gather each user's ratings into one history line.
+
+    With ``longest``, a user with more ratings gets several lines, which have to be counted ``by_user``.
+    """
     folders.require_absent(spark, out_dir)
     ratings = read_input(spark, ratings_dir, RATINGS, Quarantine.beside(out_dir, strict))
-    write_stage(user_histories(ratings), out_dir, HISTORIES, sort=True)
+    write_stage(user_histories(ratings, longest), out_dir, HISTORIES, sort=True)
 
 
-def write_counts(spark: SparkSession, histories_dir: str, out_dir: str, strict: bool = False) -> None:
-    """Count how often each ordered pair of movies shares a history line."""
+def write_counts(
+    spark: SparkSession, histories_dir: str, out_dir: str, strict: bool = False, by_user: bool = False
+) -> None:
+    """Count how often each ordered pair of movies shares a history.
+
+    Every line is a history of its own, unless ``by_user`` takes all lines of a user as one.
+    """
     folders.require_absent(spark, out_dir)
     histories = read_input(spark, histories_dir, HISTORIES, Quarantine.beside(out_dir, strict))
-    write_stage(history_cooccurrence(histories), out_dir, COUNTS, sort=True)
+    if by_user:
+        counts = cooccurrence(dedupe_ratings(history_entries(histories)), times="row_count")
+    else:
+        counts = history_cooccurrence(histories)
+    write_stage(counts, out_dir, COUNTS, sort=True)
 
 
 def write_weights(spark: SparkSession, counts_dir: str, out_dir: str) -> None:
@@ -80,6 +99,15 @@ def write_score_sums(spark: SparkSession, partials_dir: str, out_dir: str) -> No
     write_stage(sum_scores(read_stage(spark, partials_dir, SCORES), "score"), out_dir, SCORES)
 
 
+def write_top_k(
+    spark: SparkSession, scores_dir: str, ratings_dir: str, table_dir: str, k: int = DEFAULT_K, strict: bool = False
+) -> DataFrame:
+    """Write a table of each user's best unrated movies from saved scores, and return it."""
+    folders.require_absent(spark, table_dir)
+    ratings = read_input(spark, ratings_dir, RATINGS, Quarantine.beside(table_dir, strict))
+    return save_table(best_unrated(read_stage(spark, scores_dir, SCORES), ratings, k), table_dir).frame
+
+
 def _highest(ratings: DataFrame) -> DataFrame:
     return dedupe_ratings(ratings).select(*CELL, "rating")
 
@@ -104,8 +132,8 @@ def run_recommender(spark: SparkSession, ratings_dir: str, out: StageFolders, st
         return history_entries(read_stage(spark, out.histories, HISTORIES))
 
     stages = {
-        "histories": lambda: write_histories(spark, ratings_dir, out.histories, strict),
-        "counts": lambda: write_counts(spark, out.histories, out.counts, strict=True),
+        "histories": lambda: write_histories(spark, ratings_dir, out.histories, strict, LONGEST_LINE),
+        "counts": lambda: write_counts(spark, out.histories, out.counts, strict=True, by_user=True),
         "weights": lambda: write_weights(spark, out.counts, out.weights),
     }
     if out.partials:
@@ -125,18 +153,20 @@ def run_recommender(spark: SparkSession, ratings_dir: str, out: StageFolders, st
 
 def stage_report(spark: SparkSession, out: StageFolders, reused: Mapping[str, bool]) -> DataFrame:
     """``(stage, reused, row_count, value_sum)``, read from the saved files of the stages that a run reported."""
-    rating_sum = F.aggregate("entries.rating", F.lit(0.0), lambda total, rating: total + rating)
     contents = {
-        "histories": (HISTORIES, rating_sum),
-        "counts": (COUNTS, F.col("pair_count")),
-        "weights": (WEIGHTS, F.col("weight")),
-        "partials": (SCORES, F.col("score")),
-        "scores": (SCORES, F.col("score")),
+        "histories": (HISTORIES, "rating"),
+        "counts": (COUNTS, "pair_count"),
+        "weights": (WEIGHTS, "weight"),
+        "partials": (SCORES, "score"),
+        "scores": (SCORES, "score"),
     }
 
     def describe(stage: str) -> DataFrame:
         layout, value = contents[stage]
-        return read_stage(spark, getattr(out, stage), layout).agg(
+        records = read_stage(spark, getattr(out, stage), layout)
+        if layout is HISTORIES:
+            records = history_entries(records).groupBy("user_id").agg(F.sum(value).alias(value))
+        return records.agg(
             F.lit(stage).alias("stage"),
             F.lit(reused[stage]).alias("reused"),
             F.count("*").alias("row_count"),

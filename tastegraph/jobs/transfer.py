@@ -62,4 +62,4 @@ def export_adjacency(links: DataFrame, out_dir: str) -> None:
     accepted = _accepted(links.withColumn("reason", F.coalesce(*reasons)), out_dir)
     # The second row gives a destination its line even if it links nowhere.
     listed = accepted.select(F.stack(F.lit(2), "src", "dst", "dst", F.lit(None)).alias("src", "dst"))
-    write_stage(sorted_lists(listed, "src", F.col("dst"), "dsts"), out_dir, ADJACENCY)
+    write_stage(sorted_lists(listed, ["src"], F.col("dst"), "dsts"), out_dir, ADJACENCY)

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from tastegraph.sources import folders
+from tastegraph.sources.scratch import save_table
 
 
 @dataclass(frozen=True)
@@ -15,11 +16,8 @@ class TableModel:
     def save(self, path: str) -> Self:
         """Write the model to a new folder and return the saved copy."""
         tables = {field.name: getattr(self, field.name) for field in fields(self)}
-        spark = next(iter(tables.values())).sparkSession
-        folders.require_absent(spark, path)
-        for name, table in tables.items():
-            table.write.mode("errorifexists").parquet(f"{path}/{name}")
-        return type(self)(*(spark.read.schema(table.schema).parquet(f"{path}/{name}") for name, table in tables.items()))
+        folders.require_absent(next(iter(tables.values())).sparkSession, path)
+        return type(self)(*(save_table(table, f"{path}/{name}").frame for name, table in tables.items()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -22,7 +22,7 @@ SINGULAR = 1e-12
 
 
 def blend_features(cells: DataFrame, train: DataFrame | Stored) -> DataFrame:
-    """Add the ``FEATURES`` to distinct user and movie pairs, leaving out those whose user or movie is not in training."""
+    """Add the ``FEATURES`` to distinct user and movie pairs, leaving out users and movies unknown to training."""
     train = stored(train)
     movie_means = train.frame.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
     known = lookup(cells, movie_means, ["movie_id"])
@@ -57,4 +57,5 @@ class Calibration(TableModel):
     def predict(self, features: DataFrame) -> DataFrame:
         """Add a ``prediction`` to the rows of ``blend_features``."""
         weight = {row.term: F.lit(row.coefficient).cast("double") for row in self.terms.take(len(FEATURES) + 1)}
-        return features.withColumn("prediction", sum((weight[name] * F.col(name) for name in FEATURES), weight[INTERCEPT]))
+        blend = weight[INTERCEPT] + sum(weight[name] * F.col(name) for name in FEATURES)
+        return features.withColumn("prediction", blend)

@@ -77,7 +77,8 @@ def _sweep(flow: Propagation, nodes: Stored, total: float, sweep: int) -> DataFr
     worth = F.col("tie") - F.col("degree") * others_there / total
     options = lookup(ties, placed, ["id"]).groupBy("id", "degree", "label", "mass")
     chosen = options.agg(
-        F.max(F.when(is_own, worth)).alias("worth"), F.max(F.struct(worth, is_own, "target_mass", "target")).alias("best")
+        F.max(F.when(is_own, worth)).alias("worth"),
+        F.max(F.struct(worth, is_own, "target_mass", "target")).alias("best"),
     )
     # Two nodes must not keep trading places: a move to a heavier cluster is always made, any other half of the time.
     heavier = F.struct(F.col("best.target_mass").alias("mass"), F.col("best.target").alias("label"))

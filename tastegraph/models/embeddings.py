@@ -39,7 +39,8 @@ class MovieEmbeddings(TableModel):
         """
         moment = F.min(F.coalesce("rated_at", "received_at")).alias("moment")
         firsts = usable_rows(log).groupBy(*CELL).agg(moment, F.min("rating_id").alias("rating_id"))
-        histories = materialize(number_rows(firsts, ["user_id"], ["moment", "rating_id"]).select(*CELL, "position")).frame
+        numbered = number_rows(firsts, ["user_id"], ["moment", "rating_id"])
+        histories = materialize(numbered.select(*CELL, "position")).frame
 
         # In the place of a user stands the neighbouring movie. The logarithm keeps blockbusters from ruling the fit.
         counts = nearby_counts(histories, window).select(*PAIR, F.log1p("closeness")).toDF(*CELL, "rating")

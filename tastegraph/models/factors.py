@@ -15,7 +15,7 @@ from tastegraph.models.biases import BiasModel
 from tastegraph.operators.groups import number_rows, top_k
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.ratings import CELL
-from tastegraph.operators.recommend import LIST_COLUMNS
+from tastegraph.operators.scoring import LIST_COLUMNS
 from tastegraph.session import task_count
 from tastegraph.sources.scratch import Stored, materialize, stored
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.groups import top_k
-from tastegraph.operators.joins import lookup, tiled_join
+from tastegraph.operators.joins import fits_broadcast, lookup, tiled_join, tightened
 from tastegraph.operators.ratings import CELL, usable_rows
-from tastegraph.sources.scratch import Stored, stored
+from tastegraph.sources.scratch import Stored, materialize, stored
 
 PAIR = ("movie_a", "movie_b")
 
@@ -24,8 +24,9 @@ def as_side(rows: DataFrame, side: str) -> DataFrame:
 
 def with_movie_columns(pairs: DataFrame, movies: DataFrame | Stored) -> DataFrame:
     """Add the columns of a table keyed by ``movie_id`` for both movies of each pair."""
-    movies = stored(movies)
+    movies = tightened(movies)
     for side in "ab":
+        pairs = pairs if fits_broadcast(movies) else materialize(pairs).frame
         pairs = lookup(pairs, movies.renamed(*as_side(movies.frame, side).columns), [f"movie_{side}"])
     return pairs
 
@@ -51,22 +52,31 @@ def mirror(upper: DataFrame, swapped: Mapping[str, str] | None = None) -> DataFr
     return upper.select(F.inline(F.when(on_diagonal, F.array(cell)).otherwise(F.array(cell, image))))
 
 
+def _count_pairs(cells: DataFrame | Stored, count: Column) -> DataFrame:
+    return mirror(item_pairs(cells).groupBy(*PAIR).agg(count.alias("pair_count")))
+
+
 def cooccurrence(cells: DataFrame | Stored, times: str | None = None) -> DataFrame:
     """``(movie_a, movie_b, pair_count)``: how many users rated both, a movie with itself included.
 
     If a column ``times`` says how often each user listed the movie, a user counts with the product of the two.
     """
-    cells = stored(cells).select(*CELL, *([times] if times else []))
-    count = F.sum(F.col(f"{times}_a") * F.col(f"{times}_b")) if times else F.count("*")
-    return mirror(item_pairs(cells).groupBy(*PAIR).agg(count.alias("pair_count")))
+    if times is None:
+        return _count_pairs(cells.select(*CELL), F.count("*"))
+    return _count_pairs(cells.select(*CELL, times), F.sum(F.col(f"{times}_a") * F.col(f"{times}_b")))
 
 
 def history_cooccurrence(histories: DataFrame) -> DataFrame:
-    """Count pairs of entries, taking every row as a history of its own, even if its user comes again."""
+    """Count pairs of entries, taking every row as a history of its own, even if its user comes again.
+
+    Histories with the same movies are paired once and weighted by their number.
+    """
+    distinct = histories.groupBy(F.sort_array("entries.movie_id").alias("movies")).agg(F.count("*").alias("copies"))
     # Numbering depends on the order of rows, so the numbers are saved before a shuffle can rely on them.
-    numbered = histories.select(F.monotonically_increasing_id().alias("user_id"), "entries.movie_id")
-    entries = stored(numbered).frame.withColumn("movie_id", F.explode("movie_id"))
-    return cooccurrence(entries.groupBy(*CELL).agg(F.count("*").alias("times")), "times")
+    numbered = materialize(distinct.withColumn("user_id", F.monotonically_increasing_id())).frame
+    entries = numbered.select("user_id", "copies", F.explode("movies").alias("movie_id"))
+    cells = entries.groupBy(*CELL, "copies").agg(F.count("*").alias("times"))
+    return _count_pairs(cells, F.sum(F.col("times_a") * F.col("times_b") * F.col("copies_a")))
 
 
 def normalize_rows(matrix: DataFrame | Stored, value: str = "pair_count") -> DataFrame:

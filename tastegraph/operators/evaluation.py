@@ -63,7 +63,7 @@ def count_hits(offers: DataFrame, held_out: DataFrame, k: int) -> DataFrame:
 
 
 def compare_similarities(train: DataFrame | Stored, held_out: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """``count_hits`` for the methods ``cooccurrence`` and ``cosine``, whose weights come from one pass over the pairs."""
+    """``count_hits`` for the methods ``cooccurrence`` and ``cosine``, which share one pass over the pairs."""
     train = stored(train)
     pairs = materialize(item_cosine(train))
     methods = {"cooccurrence": Scorer.normalizing(pairs, "co_raters"), "cosine": cosine_scorer(pairs.frame)}

@@ -142,7 +142,7 @@ class Graph:
         return lookup(rows, self.pages.select("page", "id"), ["page"]).drop("page")
 
     def name_groups(self, labels: DataFrame, kind: str) -> DataFrame:
-        """Turn ``(id, label)`` into ``page``, ``label``, ``<kind>_id``, the group's lowest page, and ``<kind>_size``."""
+        """Turn ``(id, label)`` into ``page``, ``label``, ``<kind>_id``, the lowest page, and ``<kind>_size``."""
         members = self.pages.frame.join(labels, "id").select("page", "label")
         groups = members.groupBy("label").agg(F.min("page").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
         return lookup(members, groups, ["label"])

@@ -12,11 +12,14 @@ from tastegraph.sources.scratch import Stored, materialize, stored
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
 
-    Spark cuts every group down to ``k`` rows per task before the shuffle, as long as ``k`` is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
+    Spark cuts every group down to ``k`` rows per task before the shuffle, but only up to a certain ``k``. Beyond it
+    the rows are numbered in ranges instead.
     """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= k)
+    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    else:
+        numbered = number_rows(rows.drop("position"), by, order).drop("group_size")
+    return numbered.where(F.col("position") <= k).withColumn("position", F.col("position").cast("int"))
 
 
 def number_rows(rows: DataFrame | Stored, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -46,12 +49,12 @@ def number_rows(rows: DataFrame | Stored, by: Sequence[str], order: Sequence[Col
     return ranges.join(offsets, [*by, "_range"]).select(*table.frame.columns, position, "group_size")
 
 
-def sorted_lists(rows: DataFrame, by: str, value: Column, name: str) -> DataFrame:
+def sorted_lists(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:
     """One sorted list per key, repeats kept and nulls left out, for results that are such a list by definition.
 
     Repeats are counted up first and travel as one row; they are spelled out again only in the finished list.
     """
-    counted = rows.groupBy(by, value.alias("value")).agg(F.count("*").cast("int").alias("times"))
+    counted = rows.groupBy(*by, value.alias("value")).agg(F.count("*").cast("int").alias("times"))
     runs = F.sort_array(F.collect_list(F.when(F.isnotnull("value"), F.struct("value", "times"))))
     listed = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.value, run.times)))
-    return counted.groupBy(by).agg(listed.alias(name))
+    return counted.groupBy(*by).agg(listed.alias(name))

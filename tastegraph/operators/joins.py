@@ -21,11 +21,15 @@ def fits_broadcast(table: Stored) -> bool:
     return table.size + HASHED_ROW_BYTES * table.rows <= broadcast_limit(table.frame.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table: by broadcast if it measures small enough, else by a ``tiled_join``."""
+def tightened(table: DataFrame | Stored) -> Stored:
+    """The table with bounds that settle whether it can be broadcast. It is saved and measured if need be."""
     table = stored(table)
-    if table.is_derived and not fits_broadcast(table):
-        table = materialize(table.frame)
+    return materialize(table.frame) if table.is_derived and not fits_broadcast(table) else table
+
+
+def lookup(rows: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table: by broadcast if it is proven small, else by a ``tiled_join``, which reads them twice."""
+    table = tightened(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), list(on), how)
     return tiled_join(rows, table.frame, on, how)

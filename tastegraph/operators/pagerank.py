@@ -132,7 +132,7 @@ def pagerank_damped(
     digits: int | None = None,
     on_step: OnStep | None = None,
 ) -> DataFrame:
-    """Like ``pagerank_plain``, but every page keeps ``beta`` of its own rank, so all that start with one stay listed."""
+    """Like ``pagerank_plain``, but every page keeps ``beta`` of its own rank, so no ranked page drops out."""
     return _power_iteration(links, ranks, iterations, Damping(beta), digits, on_step)
 
 
@@ -259,7 +259,8 @@ def topic_pagerank(
             F.sum(F.when(F.col("topic") == topic, 1 / size).otherwise(0.0)).alias(lane)
             for lane, (topic, size) in lanes.items()
         )
-        ranked = teleporting_lanes(graph, dict.fromkeys(lanes, beta), starts.groupBy("id").agg(*shares), None, iterations)
+        restart = starts.groupBy("id").agg(*shares)
+        ranked = teleporting_lanes(graph, dict.fromkeys(lanes, beta), restart, iterations=iterations)
         by_topic = (F.struct(F.lit(row.topic).alias("topic"), F.col(lane).alias(RANK)) for lane, row in lanes.items())
         results.append(ranked.select("page", F.inline(F.array(*by_topic))))
     return reduce(DataFrame.unionByName, results)

@@ -68,6 +68,13 @@ def graph_view(graph: Graph, ranked: DataFrame, k: int = 100) -> DataFrame:
     return shown.frame.join(lists, "id", "left").select("position", "page", RANK, "in_degree", links_to)
 
 
+def trapped_rank(graph: Graph, ranked: DataFrame, traps: DataFrame) -> DataFrame:
+    """For each of the ``spider_traps``, the ``trapped_rank`` of its pages, and their ``gain`` over average pages."""
+    totals = traps.join(ranked, "page").groupBy("trap_id", "trap_size", "entry_links").agg(F.sum(RANK).alias(RANK))
+    gain = F.col(RANK) / (F.col("trap_size") * graph.even_share)
+    return totals.withColumn("gain", gain).withColumnRenamed(RANK, "trapped_rank")
+
+
 def _trace_measures(variant: str) -> dict[str, Column]:
     return {
         "total_rank": F.sum(variant),

@@ -8,13 +8,11 @@ from tastegraph.operators.cooccurrence import PAIR, cooccurrence, cooccurrence_w
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL, count_raters, dedupe_ratings, with_user_mean
-from tastegraph.operators.scoring import Scorer, best_per_user
+from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 DEFAULT_K = 3
 
-LIST_COLUMNS = ("user_id", "position", "movie_id", "score")
-
 
 def item_cf_scores(log: DataFrame, order_by: str | None = None, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, movie_id, score)`` for every movie that co-occurs with one of the user's, rated ones included.
@@ -40,7 +38,7 @@ def recommend_top_k(ratings: DataFrame | Stored, k: int = DEFAULT_K, mean_fill:
 
 def best_unrated(scores: DataFrame, ratings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Each user's ``k`` best unrated movies, from scores that exist already."""
-    unrated = scores.join(ratings.select(*CELL).distinct(), list(CELL), "left_anti")
+    unrated = lookup(scores, ratings.select(*CELL).distinct(), CELL, "left_anti")
     return best_per_user(unrated, k).select(*LIST_COLUMNS)
 
 
@@ -100,7 +98,7 @@ def answer_requests(requests: DataFrame, ratings: DataFrame | Stored) -> DataFra
 def random_walk_recommendations(
     cells: DataFrame | Stored, k: int = DEFAULT_K, steps: int = 3, restart: float = 0.2
 ) -> DataFrame:
-    """Each user's ``k`` unrated movies where a short walk over the weights, restarting at their movies, ends most often.
+    """Each user's ``k`` unrated movies where a short walk, restarting at their own movies, ends most often.
 
     The walk is linear in its start, so it is taken once per movie and not once per user; a user's result is the mean
     over their movies.

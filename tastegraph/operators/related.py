@@ -45,7 +45,7 @@ def related_pages(links: DataFrame, k: int = 5, hubs: int = MASK_BITS) -> DataFr
 
 
 def _shared_sources(cells: Stored, k: int, most_sources: int) -> DataFrame:
-    """Exact counts for ``movie_a < movie_b``: of all pairs with an ordinary source, and of those the hubs put forward."""
+    """Exact counts for ``movie_a < movie_b``: pairs with an ordinary source, and those that hubs put forward."""
     ordinary = item_pairs(cells.derive(cells.frame.where(F.col("bit") == 0)), diagonal=False)
     in_hub = cells.frame.where(F.col("bit") != 0)
     front = materialize(_front_runners(in_hub, k, most_sources)).frame

@@ -1,7 +1,8 @@
 """The product of movie-to-movie weights and ratings: ``score(u, a) = sum over b of weight(a, b) * rating(u, b)``."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Self
 
 import pyarrow as pa
@@ -12,14 +13,22 @@ from tastegraph.functions import kernels
 from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of
 from tastegraph.operators.cooccurrence import PAIR, normalize_rows
 from tastegraph.operators.groups import top_k
-from tastegraph.operators.joins import fits_broadcast, tiled_join
+from tastegraph.operators.joins import TILES_PER_TASK, fits_broadcast, lookup, tiled_join
 from tastegraph.operators.ratings import CELL
-from tastegraph.session import broadcast_limit, task_count
+from tastegraph.session import broadcast_limit, task_count, task_rows
 from tastegraph.sources.scratch import Stored, materialize, stored
 
-# A block of users is sized to make about this many products, which bounds what a task holds at a time.
-BLOCK_PRODUCTS = 4_000_000
-BLOCKS_PER_TASK = 8
+LIST_COLUMNS = ("user_id", "position", "movie_id", "score")
+
+# So many products within arrays cost about as much as one row does in Spark.
+PRODUCTS_PER_ROW = 16
+
+Kernel = Callable[[pa.Table, kernels.PackedWeights], Iterator[pa.RecordBatch]]
+
+
+def _expected_products(weights: Stored, ratings: Stored) -> float:
+    """The rows of a square matrix hold on average no more than the root of its number of cells."""
+    return ratings.rows * math.sqrt(weights.rows)
 
 
 def partial_scores(weights: DataFrame | Stored, ratings: DataFrame | Stored) -> DataFrame:
@@ -32,7 +41,7 @@ def partial_scores(weights: DataFrame | Stored, ratings: DataFrame | Stored) ->
     model = weights.frame.select(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("rated_movie_id"), "weight")
     if fits_broadcast(weights):
         # A user meets each weight at most once, so the size check also bounds the work that one user causes.
-        tasks = task_count(rated.sparkSession, ratings.rows * math.sqrt(weights.rows))
+        tasks = task_count(rated.sparkSession, _expected_products(weights, ratings))
         met = rated.repartition(tasks, "user_id").join(F.broadcast(model), "rated_movie_id")
     else:
         met = tiled_join(rated, model, ["rated_movie_id"])
@@ -53,23 +62,23 @@ def best_per_user(scores: DataFrame, k: int) -> DataFrame:
 class Scorer:
     """Weights ``(movie_a, movie_b, weight)``, made ready to score any number of rating tables.
 
-    Weights that measure within the broadcast limit are sent to the executors once. Only the ratings are shuffled then,
-    and the products, hundreds per rating, are summed inside the tasks. Larger weights are joined in tiles instead.
+    The result equals ``sum_scores(partial_scores(...))``, but the products, hundreds per rating, never become rows.
+    Users are hashed into blocks, and a task sums a block's products in arrays. Weights that measure within the
+    broadcast limit are sent to all tasks. Larger ones are hashed by ``movie_a`` into shelves, and each task gets a
+    tile: one block with one shelf. Either way every score is finished inside one task.
 
     ``fill`` is what an unrated movie counts as, a number or a column with one value per user. It takes the rows of the
     weights to sum to 1: ``score = fill + sum of weight * (rating - fill)``.
     """
 
     def __init__(self, weights: DataFrame | Stored):
-        self._weights = stored(weights.select(*PAIR, "weight"))
-        self._spark = self._weights.frame.sparkSession
+        weights = stored(weights.select(*PAIR, "weight"))
+        self._spark = weights.frame.sparkSession
+        limit = broadcast_limit(self._spark)
+        self._weights = materialize(weights.frame) if weights.is_derived and weights.size > limit else weights
         self._packed = None
-        if 0 < self._weights.size <= broadcast_limit(self._spark):
-            packed = kernels.pack_weights(self._weights.frame.toArrow())
-            self._fan_out = len(packed.weights) / len(packed.movies)
-            self._packed = self._spark.sparkContext.broadcast(packed)
-        elif self._weights.is_derived:
-            self._weights = materialize(self._weights.frame)
+        if 0 < self._weights.size <= limit:
+            self._packed = self._spark.sparkContext.broadcast(kernels.pack_weights(self._weights.frame.toArrow()))
 
     @classmethod
     def normalizing(cls, matrix: DataFrame | Stored, value: str = "pair_count") -> Self:
@@ -79,42 +88,57 @@ class Scorer:
 
     def scores(self, ratings: DataFrame | Stored, fill: Column | float = 0.0) -> DataFrame:
         """``(user_id, movie_id, score)`` for every movie with a weight to one of the user's, rated ones included."""
-        ratings = self._prepare(ratings, fill, 0)
-        if self._packed is None:
-            return self._sum_of_join(ratings).select(*CELL, "score")
-        packed = self._packed
-        return self._by_block(ratings, lambda block: kernels.all_scores(block, packed.value), *CELL, "score")
+        return self._apply(kernels.all_scores, self._prepare(ratings, fill), (*CELL, "score"))
 
     def recommend(self, ratings: DataFrame | Stored, k: Column | int, fill: Column | float = 0.0) -> DataFrame:
         """``(user_id, position, movie_id, score)``: each user's best unrated movies. ``k`` may differ by user."""
-        ratings = self._prepare(ratings, fill, k)
-        columns = ("user_id", "position", "movie_id", "score")
+        ratings = self._prepare(ratings, fill, F.lit(k).alias("wanted"))
+        lists = self._apply(partial(kernels.best_scores, digits=ORDER_DIGITS), ratings, (*LIST_COLUMNS, "wanted"))
         if self._packed is None:
             most = k if isinstance(k, int) else ratings.frame.agg(F.max("wanted")).first()[0] or 0
-            unrated = self._sum_of_join(ratings).join(ratings.frame, list(CELL), "left_anti")
-            return best_per_user(unrated, most).where(F.col("position") <= F.col("wanted")).select(*columns)
-        packed = self._packed
-        return self._by_block(ratings, lambda block: kernels.best_scores(block, packed.value, ORDER_DIGITS), *columns)
+            lists = best_per_user(lists, most).where(F.col("position") <= F.col("wanted"))
+        return lists.select(*LIST_COLUMNS)
 
     @staticmethod
-    def _prepare(ratings: DataFrame | Stored, fill: Column | float, k: Column | int) -> Stored:
-        numbers = F.col("rating").cast("double"), F.lit(fill).cast("double").alias("fill"), F.lit(k).alias("wanted")
-        return stored(ratings.select(*CELL, *numbers))
-
-    def _sum_of_join(self, ratings: Stored) -> DataFrame:
-        centred = ratings.derive(ratings.frame.withColumn("rating", F.col("rating") - F.col("fill")))
-        score = (F.max("fill") + F.sum("partial_score")).alias("score")
-        return partial_scores(self._weights, centred).groupBy(*CELL).agg(score, F.max("wanted").alias("wanted"))
-
-    def _by_block(self, ratings: Stored, kernel: Callable[[pa.Table], pa.Table], *columns: str) -> DataFrame:
-        products = ratings.rows * self._fan_out
-        tasks = task_count(self._spark, products / BLOCKS_PER_TASK)
-        blocks = max(BLOCKS_PER_TASK * tasks, math.ceil(products / BLOCK_PRODUCTS))
-        rows = ratings.frame
-        if ratings.rows > BLOCK_PRODUCTS:
-            # Without movies that the weights do not know, no history is longer than the weights are wide.
-            known = self._weights.frame.select(F.col("movie_b").alias("movie_id")).distinct()
-            rows = rows.join(F.broadcast(known), "movie_id", "left_semi")
+    def _prepare(ratings: DataFrame | Stored, fill: Column | float, *further: Column) -> Stored:
+        numbers = F.col("rating").cast("double"), F.lit(fill).cast("double").alias("fill")
+        return stored(ratings.select(*CELL, *numbers, *further))
+
+    def _apply(self, kernel: Kernel, ratings: Stored, columns: tuple[str, ...]) -> DataFrame:
+        packed = self._packed
+
+        def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches)
+            if packed is not None:
+                return kernel(tile, packed.value)
+            shelf = kernels.pack_weights(tile.filter(tile["movie_a"].is_valid()))
+            return kernel(tile.filter(tile["movie_a"].is_null()), shelf)
+
+        tasks = task_count(self._spark, _expected_products(self._weights, ratings) / PRODUCTS_PER_ROW)
+        rows = (self._tiles if packed is None else self._blocks)(ratings, TILES_PER_TASK * tasks)
         types = {**dict(rows.dtypes), "position": "int", "score": "double"}
-        grouped = rows.withColumn("block", bucket_of(blocks, "user_id")).repartition(tasks, "block").groupBy("block")
-        return grouped.applyInArrow(kernel, ", ".join(f"{name} {types[name]}" for name in columns))
+        schema = ", ".join(f"{name} {types[name]}" for name in columns)
+        return rows.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(score_tile, schema)
+
+    def _blocks(self, ratings: Stored, fewest: int) -> DataFrame:
+        rows, largest = ratings.frame, task_rows(self._spark) / TILES_PER_TASK
+        if ratings.rows > largest:
+            # Without the movies that the weights do not mention, the check on their size also bounds every history.
+            mentioned = self._weights.frame.select(F.explode(F.array(*PAIR)).alias("movie_id")).distinct()
+            rows = lookup(rows, mentioned, ["movie_id"], "left_semi")
+        return rows.withColumn("tile", bucket_of(max(fewest, math.ceil(ratings.rows / largest)), "user_id"))
+
+    def _tiles(self, ratings: Stored, fewest: int) -> DataFrame:
+        """Ratings and weights in one table, each copied to just the tiles in which its movie plays a part."""
+        side = min(task_rows(self._spark) / 2, math.sqrt(ratings.rows * self._weights.rows / fewest)) or 1
+        block_count, shelf_count = (max(1, math.ceil(table.rows / side)) for table in (ratings, self._weights))
+        blocked = ratings.frame.withColumn("block", bucket_of(block_count, "user_id"))
+        shelved = self._weights.frame.withColumn("shelf", bucket_of(shelf_count, "movie_a"))
+        shelves = shelved.select(F.explode(F.array(*PAIR)).alias("movie_id"), "shelf").distinct()
+        blocks = blocked.select(F.col("movie_id").alias("movie_b"), "block").distinct()
+        copies = (
+            tiled_join(blocked, materialize(shelves).frame, ["movie_id"]),
+            tiled_join(shelved, materialize(blocks).frame, ["movie_b"]),
+        )
+        tile = F.col("block") * shelf_count + F.col("shelf")
+        return DataFrame.unionByName(*copies, allowMissingColumns=True).withColumn("tile", tile).drop("block", "shelf")

@@ -47,7 +47,7 @@ def _signatures(cells: DataFrame, hashes: int) -> DataFrame:
 
 
 def approx_audience_overlap(cells: DataFrame, threshold: float = 0.2, hashes: int = 256, bands: int = 64) -> DataFrame:
-    """``(movie_a, movie_b, overlap)`` for ``movie_a < movie_b`` with an estimated Jaccard index of ``threshold`` or more.
+    """``(movie_a, movie_b, overlap)`` for ``movie_a < movie_b``: Jaccard indexes estimated at ``threshold`` or more.
 
     Movies are summarised by MinHash signatures and only compared if they agree on a band of two hashes. By default
     that finds 99.8% of the pairs at 0.3, and estimates have a standard error of 0.03 at most. Movies with the same

@@ -90,7 +90,7 @@ EVEN_START = "SELECT 0 AS lane, 0.2 AS beta, page, even AS e, even AS page_rank
 
 
 def walk(rule: str, start: str = EVEN_START, steps: int = 30, prefix: str = "") -> str:
-    """``walk``, every vector that a rule leads to from ``(lane, beta, page, e, page_rank)``, and the last, ``ranked``."""
+    """``walk``, every vector from a start of ``(lane, beta, page, e, page_rank)``, and ``ranked``, the last."""
     return f"""
 {prefix}walk AS (
     SELECT 0 AS step, lane, beta::DOUBLE AS beta, page, out_degree, e::DOUBLE AS e, page_rank::DOUBLE AS page_rank,

@@ -60,7 +60,8 @@ UNION ALL SELECT page, 'repeated_source', source_lines, ranked_lines FROM pages
 
 CONTRIBUTIONS = f"""
 WITH {LINK_LINES}, {RANK_LINES}
-SELECT src, dst, prob, prob * coalesce(page_rank, 0) * 0.8 AS contribution FROM listed LEFT JOIN first_ranks ON page = src
+SELECT src, dst, prob, prob * coalesce(page_rank, 0) * 0.8 AS contribution
+FROM listed LEFT JOIN first_ranks ON page = src
 """
 
 # In the three results below the order of additions can tip a rounding tie, so ranks agree only within a tolerance.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegraph.operators import graph, pagerank, rank_reports
+from tastegraph.operators import graph, pagerank, rank_reports, structure
 from tastegraph.operators.cooccurrence import cooccurrence
 from tastegraph.operators.ratings import count_raters
 from tastegraph.plans import inputs
@@ -41,6 +41,12 @@ def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank.pagerank_converged(inputs.graph(spark, data_dir))
 
 
+def pagerank_without_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty damped steps on what is left after peeling off the dead ends, so that no rank leaks away."""
+    _, remaining = structure.peel_dead_ends(inputs.graph(spark, data_dir))
+    return pagerank.pagerank_damped(materialize(remaining).frame)
+
+
 def approx_pagerank(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
     """Teleporting ranks from only as many steps as it takes to prove the total error within ``tolerance``."""
     return pagerank.pagerank_teleport(inputs.graph(spark, data_dir), tolerance=tolerance).select(*VECTOR)
@@ -77,6 +83,12 @@ def rank_graph_view(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
     return rank_reports.graph_view(crawl, pagerank.pagerank_teleport(crawl), k)
 
 
+def trapped_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much teleporting rank each spider trap still gathers, to find closed circles that inflate themselves."""
+    crawl = inputs.graph(spark, data_dir)
+    return rank_reports.trapped_rank(crawl, pagerank.pagerank_teleport(crawl), structure.spider_traps(crawl))
+
+
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut-offs for tiers of rank and degree, without sorting the pages."""
     return rank_reports.rank_quantiles(pagerank.pagerank_teleport(inputs.graph(spark, data_dir)))

@@ -1,6 +1,7 @@
 """The exact results of ``ranks`` in DuckDB SQL, and the true values behind its estimates."""
 
 from tastegraph.plans.inputs_sql import CRAWL, CURRENT_RATINGS, DAMPED, PLAIN, TELEPORT, graph, walk
+from tastegraph.plans.link_structure_sql import PEELED_PAGES, TRAPS
 
 _GRAPH = f"{CRAWL}, {graph('crawl')}"
 
@@ -22,7 +23,8 @@ SELECT page, page_rank FROM ranked JOIN pages USING (page) WHERE in_degree > 0
 DAMPED_RANKS = f"""
 WITH RECURSIVE {_GRAPH}, {_GIVEN},
 first AS (
-    SELECT 0 AS lane, 0.2 AS beta, page, 0 AS e, coalesce(weight, 0) AS page_rank FROM pages LEFT JOIN given USING (page)
+    SELECT 0 AS lane, 0.2 AS beta, page, 0 AS e, coalesce(weight, 0) AS page_rank
+    FROM pages LEFT JOIN given USING (page)
 ),
 {walk(DAMPED, "FROM first")}
 SELECT page, coalesce(page_rank, weight * pow(0.2, 30)) AS page_rank
@@ -45,7 +47,8 @@ last AS (
     SELECT step, sum(abs(page_rank - before)) AS last_change FROM walk
     GROUP BY step HAVING last_change < 0.01 OR step = 40 ORDER BY step LIMIT 1
 )
-SELECT page, page_rank, step AS iterations, last_change, last_change < 0.01 AS converged FROM walk JOIN last USING (step)
+SELECT page, page_rank, step AS iterations, last_change, last_change < 0.01 AS converged
+FROM walk JOIN last USING (step)
 """
 
 TOPIC_RANKS = f"""
@@ -69,7 +72,8 @@ between_sites AS (FROM sites WHERE src <> dst),
 {graph("between_sites", "linked_")},
 steps AS (FROM linked_steps),
 pages AS MATERIALIZED (
-    SELECT page, coalesce(out_degree, 0) AS out_degree, coalesce(in_degree, 0) AS in_degree, 1 / count(*) OVER () AS even
+    SELECT page, coalesce(out_degree, 0) AS out_degree, coalesce(in_degree, 0) AS in_degree,
+        1 / count(*) OVER () AS even
     FROM (SELECT src AS page FROM sites UNION SELECT dst FROM sites) LEFT JOIN linked_pages USING (page)
 ),
 {walk(TELEPORT)}
@@ -86,7 +90,9 @@ FROM (SELECT split_part(page, '/', 1) AS site, * FROM ranked) QUALIFY position <
 
 MASS_TRACE = f"""
 WITH RECURSIVE {_GRAPH},
-first AS (SELECT unnest(['plain', 'damped', 'teleport']) AS lane, 0.2 AS beta, page, even AS e, e AS page_rank FROM pages),
+first AS (
+    SELECT unnest(['plain', 'damped', 'teleport']) AS lane, 0.2 AS beta, page, even AS e, e AS page_rank FROM pages
+),
 {walk(f"CASE lane WHEN 'plain' THEN {PLAIN} WHEN 'damped' THEN {DAMPED} ELSE {TELEPORT} END", "FROM first")}
 SELECT lane AS variant, step AS iteration, sum(page_rank) AS total_rank,
     sum(if(out_degree = 0, page_rank, 0)) AS dead_end_rank, max(page_rank) AS max_rank,
@@ -128,3 +134,17 @@ SELECT page, page_rank, in_degree, out_degree FROM ranked JOIN pages USING (page
 """
 
 SETTLED_RANKS = f"WITH RECURSIVE {_GRAPH}, {walk(TELEPORT, steps=100)} SELECT page, page_rank FROM ranked"
+
+TRAPPED_RANK = f"""
+SELECT trap_id, trap_size, entry_links, sum(page_rank) AS trapped_rank, avg(page_rank * pages) AS gain
+FROM ({TRAPS}) JOIN (SELECT *, count(*) OVER () AS pages FROM ({RANKS_AND_DEGREES})) USING (page) GROUP BY 1, 2, 3
+"""
+
+RANKS_WITHOUT_DEAD_ENDS = f"""
+WITH RECURSIVE remaining AS MATERIALIZED (
+    SELECT src, dst FROM links JOIN ({PEELED_PAGES}) ON page = dst WHERE src <> '' AND removed_in IS NULL
+),
+{graph("remaining", "left_")},
+{walk(DAMPED, "SELECT 0 AS lane, 0.2 AS beta, page, 0 AS e, even AS page_rank FROM left_pages", prefix="left_")}
+SELECT page, page_rank FROM left_ranked
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.jobs import recommender, transfer
+from tastegraph.operators.recommend import DEFAULT_K
 from tastegraph.plans.inputs import output_folder
 from tastegraph.sources.formats import COUNTS, HISTORIES, RATINGS, SCORES, WEIGHTS
 from tastegraph.sources.tables import read_table, unpack_lines
@@ -74,3 +75,11 @@ def recommender_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = recommender.StageFolders.under(output_folder(spark, out_dir))
     recommender.run_recommender(spark, unpack_lines(spark, data_dir, "rating_lines"), out)
     return read_stage(spark, out.scores, SCORES)
+
+
+def top_k_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """Pick each user's best unrated movies from the score files of the whole recommender."""
+    root, files = output_folder(spark, out_dir), unpack_lines(spark, data_dir, "rating_lines")
+    out = recommender.StageFolders.under(root)
+    recommender.run_recommender(spark, files, out)
+    return recommender.write_top_k(spark, out.scores, files, f"{root}/recommendations", k)

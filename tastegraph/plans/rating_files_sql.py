@@ -1,6 +1,6 @@
 """The results of ``rating_files`` in DuckDB SQL."""
 
-from tastegraph.plans.inputs_sql import CURRENT_RATINGS, HISTORY_LINES, RATING_LINES, scores, weights
+from tastegraph.plans.inputs_sql import CURRENT_RATINGS, HISTORY_LINES, RATING_LINES, ranked_offers, scores, weights
 
 FILE_RECOMMENDER = f"{RATING_LINES}, {weights('file_ratings')}, scores AS ({scores('highest')})"
 
@@ -40,3 +40,5 @@ FROM highest JOIN weights ON movie_b = highest.movie_id
 SUMMED_SCORES = f"WITH {_ARCHIVE_WEIGHTS}, {RATING_LINES} {scores('highest')}"
 
 FILE_SCORES = f"WITH {FILE_RECOMMENDER} SELECT * FROM scores"
+
+FILE_TOP_THREE = f"WITH {FILE_RECOMMENDER} FROM ({ranked_offers('FROM scores', 'highest')}) WHERE position <= 3"

@@ -98,7 +98,9 @@ QUALIFY row_number() OVER (PARTITION BY user_id, position ORDER BY pair_count *
 ANSWERS = f"""
 WITH {OFFERS},
 asked AS (SELECT DISTINCT request_id, user_id, coalesce(k, 3) AS k FROM rec_requests),
-popular AS (SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id)::INT AS position FROM latest GROUP BY 1)
+popular AS (
+    SELECT movie_id, row_number() OVER (ORDER BY count(*) DESC, movie_id)::INT AS position FROM latest GROUP BY 1
+)
 SELECT request_id, position, user_id, movie_id, score FROM asked JOIN offers USING (user_id) WHERE position <= k
 UNION ALL
 SELECT request_id, position, user_id, movie_id, NULL FROM asked ANTI JOIN latest USING (user_id)

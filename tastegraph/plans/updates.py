@@ -63,7 +63,8 @@ def refresh_recommendations(
     out, log = output_folder(spark, out_dir), read_table(spark, data_dir, "ratings")
     lists = PublishedLists(spark, f"{out}/lists")
     lists.publish("earlier", recommend_top_k(current_ratings(log.where(F.col("received_at") < last_build))))
-    changes = save_table(list_changes(lists.table.read(), recommend_top_k(current_ratings(log))), f"{out}/changes").frame
+    latest = recommend_top_k(current_ratings(log))
+    changes = save_table(list_changes(lists.table.read(), latest), f"{out}/changes").frame
     lists.apply("later", changes)
     return changes
 

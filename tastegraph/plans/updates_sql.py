@@ -76,5 +76,6 @@ warm AS (
     FROM new_pages LEFT JOIN ranked USING (page)
 ),
 {walk(TELEPORT, "FROM warm", steps=10, prefix="new_")}
-SELECT page, ranked.page_rank AS old_rank, new_ranked.page_rank AS new_rank FROM ranked FULL JOIN new_ranked USING (page)
+SELECT page, ranked.page_rank AS old_rank, new_ranked.page_rank AS new_rank
+FROM ranked FULL JOIN new_ranked USING (page)
 """

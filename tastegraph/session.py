@@ -25,7 +25,10 @@ def build_session(name: str, master: str | None = None, conf: Mapping[str, objec
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for every expression slows down jobs that build one plan per step.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Steps that have the same shape then share their compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
@@ -52,13 +55,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows make a full task."""
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+
+
 def task_count(spark: SparkSession, rows: float) -> int:
     """How many tasks should share the work on ``rows`` rows.
 
     Spark sizes a stage by the bytes it reads. A stage that multiplies its rows, or that runs dozens of times, is
     sized by its work instead.
     """
-    full_tasks = rows / int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+    full_tasks = rows / task_rows(spark)
     cores = spark.sparkContext.defaultParallelism
     if full_tasks <= cores:
         return max(1, min(cores, math.ceil(full_tasks / SMALLEST_TASK)))

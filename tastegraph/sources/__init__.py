@@ -1 +1 @@
-"""Readers and writers: input tables, text files, scratch tables and tables that change by batches."""
+"""Readers and writers: input tables, text files and scratch tables."""

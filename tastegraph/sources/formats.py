@@ -123,7 +123,7 @@ def _after(delimiter: str, part: Column | str = "pieces") -> Column:
 
 
 def _differs_from(*shape: str) -> Column:
-    """One pattern for the whole stripped line, spaces allowed between its parts. The longest files are read this way."""
+    """Check the stripped line with one pattern, which is quicker than field by field. Parts may be padded."""
     return ~text.matches(F.col("pieces"), " *+".join(shape))
 
 

@@ -11,9 +11,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.session import settings, task_count
 from tastegraph.sources.scratch import scratch_scope
-from tastegraph.sources.versioned import VersionedTable
 
 # State that no watermark bounds has to live on disk, and only its changes should be uploaded with each batch.
 DISK_STATE = {
@@ -39,8 +39,8 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call ``apply`` with the name and the new or updated rows of each batch.
 
-    After a stop the last batch may come again, under the same name. Names include the id that belongs to the checkpoint,
-    so a stream started afresh is never mistaken for a repeat. A batch's scratch tables go when it ends.
+    After a stop the last batch may come again, under the same name. Names include the checkpoint's id, so a
+    stream started afresh is never mistaken for a repeat. A batch's scratch tables go when it ends.
     """
 
     def handle(rows: DataFrame, number: int) -> None:

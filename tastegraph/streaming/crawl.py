@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegraph.incremental.crawl import AdjacencyTable, RankedCrawl
+from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.operators.graph import degree_sums, is_dead_end, is_self_trap, link_ends, usable_links
-from tastegraph.sources.versioned import VersionedTable
 from tastegraph.streaming.batches import commit_to, for_each_batch
 
 
@@ -16,7 +16,9 @@ def hazards_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, ["page"])
 
 
-def watch_hazards(links: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def watch_hazards(
+    links: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep a ``hazards_table`` current. A page is a ``dead_end``, a ``self_trap`` or ``ok``, until a link changes that.
 
     The state is one key per distinct link and a few numbers per page; no page holds a list of its neighbours.

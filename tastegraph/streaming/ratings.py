@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tastegraph.functions.numbers import MICROS_PER_DAY, utc_date
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.ratings import UserHistories
+from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.operators.ratings import usable_rows
 from tastegraph.sources.formats import RATINGS
 from tastegraph.sources.text_files import Quarantine
-from tastegraph.sources.versioned import VersionedTable
 from tastegraph.streaming.batches import append_to, commit_to, for_each_batch
 
 

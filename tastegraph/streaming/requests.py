@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.models.base import TableModel
 from tastegraph.operators.cooccurrence import cooccurrence_weights
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.recommend import askers_ratings, wanted_count
 from tastegraph.operators.scoring import Scorer
 from tastegraph.sources.scratch import materialize
-from tastegraph.sources.versioned import VersionedTable
 from tastegraph.streaming.batches import for_each_batch
 
 

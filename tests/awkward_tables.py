@@ -54,7 +54,8 @@ def _lines(rng: random.Random) -> dict[str, list[str]]:
     return {
         "rating_lines": [",".join(map(str, row)) for row in ratings]
         + ["7,m0,1"] * 50
-        + [" +007 ,\tm0 , 45e-1 ,x", "-1,𝓂,.5", "-1,ｖ,5.", "1,a b,0", "", "1,m1", "1,,1", "x,m1,1", "1,m1,NaN", "1,a:b,1"],
+        + [" +007 ,\tm0 , 45e-1 ,x", "-1,𝓂,.5", "-1,ｖ,5.", "1,a b,0"]
+        + ["", "1,m1", "1,,1", "x,m1,1", "1,m1,NaN", "1,a:b,1"],
         "history_lines": [f"{user}\t{','.join(rng.choices(entries, k=user))}" for user in [*range(12), 4, 40]]
         + ["3\tm0:1"] * 10
         + [" 03 \t 𝓂 : 1 ,,ｖ:2, ", "5", "", "5 m0:1", "5\tm0:1,m1", "5\tm0:1e999", "5\ta=b:1"],
@@ -70,9 +71,10 @@ def write_tables(spark: SparkSession, folder: Path) -> str:
     askers = [*ODD_USERS, None, 901, 902, 999, *range(8), *[1] * 8]
     asked = [(number, rng.choice(askers), rng.choice([None, -1, 0, 1, 5, 1000]), at(400)) for number in range(60)]
     pages = [*ODD_PAGES, None, "", "unknown", "hub", "portal", "a", "g", "t"]
+    catalogue = [*ODD_MOVIES, "m0", "m1", "unrated"]
     tables = {
         "ratings": _ratings(rng),
-        "movies": [(movie, rng.choice([None, " Same ", "名"]), None, []) for movie in [*ODD_MOVIES, "m0", "m1", "unrated"]],
+        "movies": [(movie, rng.choice([None, " Same ", "名"]), None, []) for movie in catalogue],
         "rec_requests": asked + asked[::4],
         "links": _links(rng),
         "recrawls": _recrawls(rng),

@@ -29,6 +29,7 @@ EXACT = {
     rating_files.partial_scores_job: rating_files_sql.PARTIAL_SCORES,
     rating_files.sum_scores_job: rating_files_sql.SUMMED_SCORES,
     rating_files.recommender_job: rating_files_sql.FILE_SCORES,
+    rating_files.top_k_job: rating_files_sql.FILE_TOP_THREE,
     link_files.export_adjacency_files: link_files_sql.EXPORTED_ADJACENCY,
     link_files.read_adjacency: link_files_sql.ADJACENCY,
     link_files.read_ranks: link_files_sql.JUDGED_RANK_LINES,
@@ -62,12 +63,14 @@ EXACT = {
     ranks.pagerank_damped: ranks_sql.DAMPED_RANKS,
     ranks.pagerank_teleport: ranks_sql.TELEPORTING_RANKS,
     ranks.pagerank_converged: ranks_sql.CONVERGED_RANKS,
+    ranks.pagerank_without_dead_ends: ranks_sql.RANKS_WITHOUT_DEAD_ENDS,
     ranks.topic_pagerank: ranks_sql.TOPIC_RANKS,
     ranks.site_pagerank: ranks_sql.SITE_RANKS,
     ranks.top_pages_per_site: ranks_sql.SITE_LEADERS,
     ranks.rank_mass_trace: ranks_sql.MASS_TRACE,
     ranks.beta_sweep: ranks_sql.LEADERS_BY_BETA,
     ranks.rank_graph_view: ranks_sql.GRAPH_VIEW,
+    ranks.trapped_rank: ranks_sql.TRAPPED_RANK,
     ranks.movie_pagerank: ranks_sql.MOVIE_RANKS,
     link_structure.graph_hazards: link_structure_sql.HAZARDS,
     link_structure.spider_traps: link_structure_sql.TRAPS,

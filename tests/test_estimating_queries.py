@@ -34,7 +34,7 @@ def folder():
 def split(folder):
     """Training and held-out ratings by user and movie."""
     rows = tuples(run_sql(learning_sql.SPLIT_RATINGS, folder))
-    return [{(user, movie): rating for user, movie, rating, is_held in rows if is_held == side} for side in (False, True)]
+    return [{(user, movie): rating for user, movie, rating, held in rows if held == side} for side in (False, True)]
 
 
 def share(outcomes) -> float:
@@ -71,7 +71,7 @@ def test_rank_sums_are_exact_before_rounding(spark, folder):
 
 def assert_close_pairs_found(found: dict, truth: dict, reported_from: float, sure_from: float):
     assert all(a < b and reported_from <= value <= 1 for (a, b), value in found.items())
-    assert share(pair in found for pair, value in truth.items() if pair[0] < pair[1] and (value or 0) >= sure_from) >= 0.95
+    assert share((a, b) in found for (a, b), value in truth.items() if a < b and (value or 0) >= sure_from) >= 0.95
     assert share(abs(value - truth[pair]) <= 0.1 for pair, value in found.items()) >= 0.9
 
 
@@ -90,7 +90,8 @@ def test_sampled_counts(spark, folder):
     truth = tuples(run_sql(similarities_sql.TRUE_COUNTS_AND_SAMPLING_VARIANCE, folder))
     assert found.keys() < {(a, b) for a, b, _, _ in truth}
     assert sum(found.values()) == pytest.approx(sum(count for _, _, count, _ in truth), rel=1e-9)
-    assert share(abs(found.get((a, b), 0) - count) <= 5 * math.sqrt(variance) for a, b, count, variance in truth) >= 0.95
+    close = (abs(found.get((a, b), 0) - count) <= 5 * math.sqrt(variance) for a, b, count, variance in truth)
+    assert share(close) >= 0.95
 
 
 def test_estimated_ranks(spark, folder):

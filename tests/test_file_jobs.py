@@ -26,7 +26,8 @@ def saved_scores(spark, folder) -> dict:
 def ranking_input(tmp_path, web=samples.WEB, start=None) -> tuple[str, str]:
     start = start or dict.fromkeys(web, 0.25)
     write_lines(tmp_path / "ranks0", *(f"{page}\t{rank}" for page, rank in start.items()))
-    return write_lines(tmp_path / "links", *(f"{src}\t{','.join(dsts)}" for src, dsts in web.items())), f"{tmp_path}/ranks"
+    links = write_lines(tmp_path / "links", *(f"{src}\t{','.join(dsts)}" for src, dsts in web.items()))
+    return links, f"{tmp_path}/ranks"
 
 
 def saved_ranks(spark, folder) -> dict:
@@ -44,6 +45,9 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, rating
     assert "1\t10001:5.0,10002:3.0,10003:2.5" in lines_in(histories)
     assert "10001\t10007=0.25" in lines_in(weights)
     assert saved_scores(spark, scores) == pytest.approx(samples.SCORES, abs=1e-6)
+    main(["top-k", scores, rating_files, f"{tmp_path}/best", "--k", "1"])
+    best = {1: "10004", 2: "10006", 3: "10006", 4: "10002", 5: "10007"}
+    assert keyed(spark.read.parquet(f"{tmp_path}/best"), "user_id", "movie_id") == best
     with pytest.raises(SystemExit, match="already exists"):
         main(["weights", counts, weights])
 
@@ -57,10 +61,21 @@ def test_files_are_in_key_order(spark, tmp_path):
 
 
 def test_every_history_line_counts_on_its_own(spark, tmp_path):
-    recommender.write_counts(spark, write_lines(tmp_path / "in", "1\tx:1,x:2", "1\ty:1", "1\ty:1", "2"), f"{tmp_path}/out")
+    files = write_lines(tmp_path / "in", "1\tx:1,x:2", "1\ty:1", "1\ty:1", "2")
+    recommender.write_counts(spark, files, f"{tmp_path}/out")
     assert lines_in(tmp_path / "out") == ["x:x\t4", "y:y\t2"]
 
 
+def test_the_whole_job_breaks_up_a_very_long_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recommender, "LONGEST_LINE", 50)
+    out = recommender.StageFolders.under(str(tmp_path))
+    reused = recommender.run_recommender(spark, write_lines(tmp_path / "in", *["1,x,2", "1,x,4", "1,y,1"] * 100), out)
+    assert len(lines_in(out.histories)) == 6
+    assert lines_in(out.counts) == ["x:x\t40000", "x:y\t20000", "y:x\t20000", "y:y\t10000"]
+    assert saved_scores(spark, out.scores) == {(1, "x"): 3.0, (1, "y"): 3.0}
+    assert ("histories", False, 1, 700.0) in tuples(recommender.stage_report(spark, out, reused))
+
+
 def test_the_whole_job_can_keep_its_partial_scores(spark, tmp_path, rating_files):
     out = dataclasses.replace(recommender.StageFolders.under(str(tmp_path)), partials=f"{tmp_path}/partials")
     main(["recommend", rating_files, out.histories, out.counts, out.weights, out.scores, "--partials", out.partials])

@@ -1,16 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tastegraph.incremental import versioned
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.crawl import AdjacencyTable
 from tastegraph.incremental.lists import PublishedLists, list_changes
 from tastegraph.incremental.ratings import CurrentRatings, monthly_batches
+from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.jobs.merging import write_merged_ratings
 from tastegraph.operators.cooccurrence import cooccurrence
 from tastegraph.operators.ratings import rated_cells
-from tastegraph.sources import versioned
 from tastegraph.sources.tables import SCHEMAS, small_table
-from tastegraph.sources.versioned import VersionedTable
 from tests import samples
 from tests.samples import LINKS_SCHEMA, at, log_rows
 from tests.support import assert_same_rows, tuples
@@ -40,20 +40,30 @@ def test_a_stopped_commit_leaves_the_last_version_and_can_be_repeated(spark, tmp
     assert tuples(table.read()) == [("a", 3)]
 
 
-def test_compaction_bounds_reads_and_forgets_no_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "COMPACT_AFTER", 3)
+def test_folding_bounds_reads_and_forgets_no_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], fold={"value": F.sum("value")})
-    for number in [*range(6), 0]:
+    for number in [*range(7), 0]:
         table.commit(f"batch{number}", small_table(spark, [("a", 1)], SCHEMA))
-    assert tuples(table.read()) == [("a", 6)] and len(table.read().inputFiles()) < 3
-    assert tuples(table.read(before="batch4")) == [("a", 4)]
+    assert tuples(table.read()) == [("a", 7)]
+    assert tuples(spark.read.parquet(*table.read().inputFiles())) == [("a", 1), ("a", 2), ("a", 4)]
+    assert tuples(table.read(before="batch3")) == [("a", 3)]
+
+
+def test_a_deletion_outlives_the_folding_of_recent_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", 2)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], deleted=F.isnull("value"))
+    for number, row in enumerate([("a", 1), ("b", 1), ("b", 2), ("c", 1), ("a", None), ("b", 3)]):
+        table.commit(f"batch{number}", small_table(spark, [row], SCHEMA))
+    assert tuples(table.read()) == [("b", 3), ("c", 1)]
 
 
 def test_months_are_utc_and_can_be_merged_in_any_order(spark, tmp_path):
     arrivals = [(1, 2.0, 30.99), (1, 2.0, 30.99), (2, 5.0, 31), (3, 3.0, 364.99), (4, None, 365)]
-    log = small_table(spark, [(number, 1, "x", rating, None, at(day)) for number, rating, day in arrivals], SCHEMAS["ratings"])
-    batches = list(monthly_batches(log))
-    assert [(month, rows.count()) for month, rows in batches] == [("2025-01", 2), ("2025-02", 1), ("2025-12", 1), ("2026-01", 1)]
+    log = [(number, 1, "x", rating, None, at(day)) for number, rating, day in arrivals]
+    batches = list(monthly_batches(small_table(spark, log, SCHEMAS["ratings"])))
+    sizes = [(month, rows.count()) for month, rows in batches]
+    assert sizes == [("2025-01", 2), ("2025-02", 1), ("2025-12", 1), ("2026-01", 1)]
     ratings = CurrentRatings(spark, str(tmp_path))
     for month, rows in batches[::-1] + batches:
         ratings.merge(month, rows)
@@ -95,8 +105,10 @@ def test_changes_turn_the_old_lists_into_the_new(spark, tmp_path):
 
 def test_failed_and_older_fetches_never_overwrite_newer_links(spark, tmp_path):
     table = AdjacencyTable(spark, str(tmp_path))
-    table.load_crawl(small_table(spark, [("a", "b"), ("b", "c"), ("b", "a"), ("b", "c"), ("c", "a"), ("d", "")], LINKS_SCHEMA))
-    early = [(1, "a", at(5), ["y"]), (2, "a", at(5), ["z", None, "", "a", "z"]), (3, "c", at(5), []), (4, "", at(5), ["a"])]
+    crawl = [("a", "b"), ("b", "c"), ("b", "a"), ("b", "c"), ("c", "a"), ("d", "")]
+    table.load_crawl(small_table(spark, crawl, LINKS_SCHEMA))
+    early = [(1, "a", at(5), ["y"]), (2, "a", at(5), ["z", None, "", "a", "z"])]
+    early += [(3, "c", at(5), []), (4, "", at(5), ["a"])]
     late = [(5, "a", at(4), ["stale"]), (6, "a", at(9), None), (7, "b", at(9), None), (8, "d", at(1), ["a"])]
     for name, rows in (("early", early), ("late", late), ("early again", early)):
         table.merge(name, small_table(spark, rows, SCHEMAS["recrawls"]))
@@ -110,11 +122,16 @@ def test_failed_and_older_fetches_never_overwrite_newer_links(spark, tmp_path):
 
 def test_sources_merge_by_preference_and_share_a_quarantine(spark, tmp_path):
     # The bad lines are made up for the test.
-    log = small_table(spark, log_rows([(1, "x", 5.0), (1, "x", 1.0), (1, "y ", 2.0), (1, "z", None)]), SCHEMAS["ratings"])
+    rows = log_rows([(1, "x", 5.0), (1, "x", 1.0), (1, "y ", 2.0), (1, "z", None)])
+    log = small_table(spark, rows, SCHEMAS["ratings"])
     files = small_table(spark, [("01,x,4",), ("1, y ,3",), ("1,y,2",), ("oops",)], "line string")
     archive = small_table(spark, [("1\tx:3,y:5,z:1,z:2",), ("1\tw:1,cut",)], "line string")
     merged = write_merged_ratings(log, files, archive, f"{tmp_path}/merged").frame
-    expected = [(1, "x", 1.0, "log", 3), (1, "y", 3.0, "file", 2), (1, "y ", 2.0, "log", 1), (1, "z", 2.0, "archive", 1)]
-    assert tuples(merged) == expected
+    assert tuples(merged) == [
+        (1, "x", 1.0, "log", 3),
+        (1, "y", 3.0, "file", 2),
+        (1, "y ", 2.0, "log", 1),
+        (1, "z", 2.0, "archive", 1),
+    ]
     rejected = spark.read.parquet(f"{tmp_path}/merged.quarantine").select("source", "reason")
     assert tuples(rejected) == [("archive", "bad_entry"), ("file", "short"), ("log", "bad_rating")]

@@ -77,7 +77,8 @@ def test_depth(spark, graph):
     starts = {"deep": {"c000"}, "wide": {"p1", "q1", "k000"}}
     filed = [(topic, page) for topic, pages in starts.items() for page in [*pages, *pages, "unknown", None]]
     expected = [(topic, *reached) for topic, pages in starts.items() for reached in hops_from(pages, LINKS).items()]
-    assert tuples(structure.link_depth(graph, small_table(spark, filed, "topic string, page string"))) == sorted(expected)
+    depths = structure.link_depth(graph, small_table(spark, filed, "topic string, page string"))
+    assert tuples(depths) == sorted(expected)
 
 
 def test_few_supporters_are_counted_exactly(graph):

@@ -36,7 +36,8 @@ def test_rounded_steps_of_the_worked_example(spark):
     links, seen = small_table(spark, edges(WEB), LINKS_SCHEMA), {}
     pagerank.pagerank_plain(links, iterations=3, digits=4, on_step=lambda step, ranks: seen.update({step: ranks}))
     assert [by_page(seen[step])["a"] for step in (1, 2, 3)] == [0.375, 0.3125, 0.3438]
-    assert by_page(pagerank.pagerank_damped(links, iterations=5, digits=4)) == {"a": 0.3334} | dict.fromkeys("bcd", 0.2222)
+    damped = pagerank.pagerank_damped(links, iterations=5, digits=4)
+    assert by_page(damped) == {"a": 0.3334} | dict.fromkeys("bcd", 0.2222)
 
 
 def test_which_pages_stay_listed(spark):
@@ -118,5 +119,6 @@ def test_a_site_with_only_internal_links_is_ranked_too(spark):
 def test_degrees_hazards_and_probabilities(spark):
     rows = [("a", "b"), ("a", "b"), ("a", "a"), ("t", "t"), ("t", "t"), ("t", ""), ("gone", None)]
     links = usable_links(small_table(spark, rows, LINKS_SCHEMA))
-    assert tuples(graph_hazards(links)) == [("a", 3, 1, False, False), ("b", 0, 2, True, False), ("t", 2, 2, False, True)]
+    hazards = [("a", 3, 1, False, False), ("b", 0, 2, True, False), ("t", 2, 2, False, True)]
+    assert tuples(graph_hazards(links)) == hazards
     assert tuples(transition_matrix(links)) == [("a", "a", 1, 3, 1 / 3), ("a", "b", 2, 3, 2 / 3), ("t", "t", 2, 2, 1.0)]

@@ -55,7 +55,8 @@ def test_scores_of_awkward_ratings(spark, rows, scores):
 
 
 def test_ids_keep_the_types_they_are_given(spark, either_way):
-    ratings = small_table(spark, [("ann", 10, 4), ("bo", 10, 2), ("bo", 9, 2)], "user_id string, movie_id bigint, rating int")
+    rows = [("ann", 10, 4), ("bo", 10, 2), ("bo", 9, 2)]
+    ratings = small_table(spark, rows, "user_id string, movie_id bigint, rating int")
     assert tuples(recommend.recommend_top_k(ratings)) == [("ann", 1, 9, 2.0)]
 
 
@@ -134,7 +135,8 @@ def test_undefined_similarities_are_null(spark):
 def test_direction_follows_the_first_rating_and_ignores_ties(spark):
     times = [(1, "a", 1), (1, "b", 2), (1, "a", 3), (2, "b", 1), (2, "a", 2), (2, "c", 2), (3, "a", 1), (3, "b", 5)]
     log = [(number, user, movie, 3.0, at(day), at(9)) for number, (user, movie, day) in enumerate(times)]
-    counts = cooccurrence.directional_cooccurrence(small_table(spark, [*log, (9, 3, "c", 3.0, None, at(9))], SCHEMAS["ratings"]))
+    log.append((9, 3, "c", 3.0, None, at(9)))
+    counts = cooccurrence.directional_cooccurrence(small_table(spark, log, SCHEMAS["ratings"]))
     assert tuples(counts) == [("a", "b", 2, 1, 1.0), ("b", "a", 1, 2, 0.5), ("b", "c", 1, 0, 0.5)]
 
 
@@ -157,6 +159,7 @@ def test_the_latest_fifth_is_held_out(spark):
 
 def test_comparisons_without_held_out_ratings_are_null(worked):
     nothing = worked.limit(0)
-    assert tuples(evaluation.compare_fills(worked, nothing)) == [(fill, 0, None, None, None) for fill in ("mean", "zero")]
+    expected = [(fill, 0, None, None, None) for fill in ("mean", "zero")]
+    assert tuples(evaluation.compare_fills(worked, nothing)) == expected
     expected = [(method, 0, 0, None, None) for method in ("cooccurrence", "cosine")]
     assert tuples(evaluation.compare_similarities(worked, nothing)) == expected

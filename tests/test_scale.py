@@ -74,6 +74,12 @@ def test_top_k_cuts_groups_down_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
 
 
+def test_a_large_k_is_numbered_in_ranges(spark, many_tasks):
+    best = top_k(spark.range(0, 20_000, 1, 8), [], [F.desc("id")], 15_000)
+    assert tuples(best) == [(number, 20_000 - number) for number in range(5_000, 20_000)]
+    assert largest_task_share(best) < 0.3
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         scan = physical_plan(recommendations.dedupe_ratings(spark, data_dir("sf0.001"))).split("FileScan")[1]

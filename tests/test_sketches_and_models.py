@@ -27,8 +27,9 @@ EXAMPLES_SCHEMA = "user_mean double, movie_mean double, neighbour_offset double,
 
 def test_cosines_from_a_real_sample_are_close_and_repeatable(spark):
     """Each movie has about 12,000 raters, of which it keeps a twelfth."""
-    grid = spark.range(120_000).selectExpr("id div 6 AS user_id", "string(id % 6) AS movie_id", "xxhash64(id, 1) AS draw")
-    ratings = grid.where("pmod(draw, 10) < 6").select(*CELL, (F.pmod("draw", 7) + 1.0).alias("rating"))
+    grid = spark.range(120_000).selectExpr("id div 6 AS user_id", "string(id % 6) AS movie_id", "id")
+    draw = F.xxhash64("id", F.lit(1))
+    ratings = grid.where(F.pmod(draw, 10) < 6).select(*CELL, (F.pmod(draw, 7) + 1.0).alias("rating"))
     truth = keyed(item_cosine(ratings).where("movie_a < movie_b"), PAIR, "similarity")
     estimates = sketches.approx_item_cosine(ratings).toArrow()
     assert keyed(estimates, PAIR, "similarity") == pytest.approx(truth, abs=0.1)
@@ -49,7 +50,8 @@ def test_frequent_pairs_are_exact(spark, either_way):
     counts = Counter(pair for history in histories for pair in combinations(history, 2))
     expected = {pair: count for pair, count in counts.items() if 200 * count >= counts.total()}
     assert 0 < len(expected) < len(counts)
-    assert keyed(sketches.frequent_pairs(small_table(spark, rows, RATINGS_SCHEMA), 0.005), PAIR, "pair_count") == expected
+    found = sketches.frequent_pairs(small_table(spark, rows, RATINGS_SCHEMA), 0.005)
+    assert keyed(found, PAIR, "pair_count") == expected
 
 
 def test_sampling_keeps_short_histories_whole_and_the_total_right(spark):
@@ -60,10 +62,12 @@ def test_sampling_keeps_short_histories_whole_and_the_total_right(spark):
 
 
 def test_saved_biases_predict_known_and_unknown_ids(spark, tmp_path):
-    BiasModel.fit(small_table(spark, [(1, "x", 5.0), (2, "1", 1.0)], RATINGS_SCHEMA), tolerance=1e-7).save(f"{tmp_path}/model")
+    ratings = small_table(spark, [(1, "x", 5.0), (2, "1", 1.0)], RATINGS_SCHEMA)
+    BiasModel.fit(ratings, tolerance=1e-7).save(f"{tmp_path}/model")
     cells = small_table(spark, [(1, "x"), (1, "new"), (9, "1"), (9, "new")], CELLS_SCHEMA)
     predictions = keyed(BiasModel.load(spark, f"{tmp_path}/model").predict(cells), CELL, "prediction")
-    assert predictions == pytest.approx({(1, "x"): 3 + 2 / 6, (1, "new"): 3 + 1 / 6, (9, "1"): 3 - 1 / 6, (9, "new"): 3})
+    expected = {(1, "x"): 3 + 2 / 6, (1, "new"): 3 + 1 / 6, (9, "1"): 3 - 1 / 6, (9, "new"): 3}
+    assert predictions == pytest.approx(expected)
 
 
 def test_a_model_is_neither_overwritten_nor_loaded_in_part(spark, tmp_path):
@@ -118,7 +122,8 @@ def test_saved_learned_weights_score(spark, tmp_path):
     NeighbourModel.learned(small_table(spark, rows, RATINGS_SCHEMA), penalty=5.0).save(f"{tmp_path}/model")
     model = NeighbourModel.load(spark, f"{tmp_path}/model")
     assert tuples(model.weights) == [("a", "b", 2, 1.0), ("b", "a", 2, 0.4)]
-    assert tuples(model.scorer().recommend(small_table(spark, [(9, "a", 5.0)], RATINGS_SCHEMA), 3)) == [(9, 1, "b", 2.0)]
+    newcomer = small_table(spark, [(9, "a", 5.0)], RATINGS_SCHEMA)
+    assert tuples(model.scorer().recommend(newcomer, 3)) == [(9, 1, "b", 2.0)]
 
 
 def test_a_saved_calibration_recovers_an_exact_blend(spark, tmp_path):
@@ -147,7 +152,8 @@ def test_clusters_are_the_planted_groups(spark):
 
 
 def test_embeddings_put_planted_groups_together(spark):
-    rows = samples.log_rows([*samples.grouped_ratings(seed=11), (900, "solo", 3.0), (900, "solo", 4.0), (901, None, 1.0)])
+    odd = [(900, "solo", 3.0), (900, "solo", 4.0), (901, None, 1.0)]
+    rows = samples.log_rows(samples.grouped_ratings(seed=11) + odd)
     vectors = keyed(MovieEmbeddings.fit(small_table(spark, rows, SCHEMAS["ratings"])).vectors, "movie_id", "embedding")
     assert vectors.pop("solo") == [0.0] * 16
     assert [np.linalg.norm(vector) for vector in vectors.values()] == pytest.approx([1] * 36)

@@ -59,7 +59,8 @@ def test_every_line_lands_once_in_the_table_or_the_quarantine(spark, tmp_path):
     landing = write_lines(tmp_path / "landing", "1,x,4", "1,x,4", "oops", name="first")
 
     def start():
-        return ratings.ingest_rating_files(spark.readStream.text(landing), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        lines = spark.readStream.text(landing)
+        return ratings.ingest_rating_files(lines, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
 
     run(start)
     for record in tmp_path.glob("checkpoint/*/commits/*"):
@@ -148,7 +149,8 @@ def test_a_whole_vector_is_published_for_every_batch(spark, tmp_path):
     run_until_stored(graph.fetches.table, lambda: crawl.follow_fetches(feed.stream, graph, feed.checkpoint))
     feed.land([(2, "c", at(2), [])])
     run(lambda: crawl.follow_fetches(feed.stream, graph, feed.checkpoint))
-    published = {(15, 19, 95, 19): graph.ranks.read(before=graph.ranks.batches()[-1]), (15, 19, 19, 19): graph.ranks.read()}
+    first = graph.ranks.read(before=graph.ranks.batches()[-1])
+    published = {(15, 19, 95, 19): first, (15, 19, 19, 19): graph.ranks.read()}
     for shares, vector in published.items():
         expected = {page: share / sum(shares) for page, share in zip("abcd", shares)}
         assert keyed(vector, "page", "page_rank") == pytest.approx(expected, abs=0.0005)

@@ -148,7 +148,11 @@ def test_a_record_that_would_not_read_back_fails_the_write(spark, tmp_path, row)
 
 @pytest.mark.parametrize(
     ("layout", "line"),
-    [(COUNTS, "a:b\t1.5"), (COUNTS, "a\t1"), (COUNTS, "a:b:c\t1"), (WEIGHTS, "b\t0.5"), (SCORES, "x:a\t1"), (SCORES, "")],
+    [
+        *((COUNTS, line) for line in ("a:b\t1.5", "a\t1", "a:b:c\t1", "a:b\t0")),
+        *((WEIGHTS, line) for line in ("b\t0.5", "b\ta=1e999")),
+        *((SCORES, line) for line in ("x:a\t1", "", "9223372036854775808:a\t1")),
+    ],
     ids=lambda value: getattr(value, "name", value),
 )
 def test_a_damaged_stage_file_fails_the_read(spark, tmp_path, layout, line):
