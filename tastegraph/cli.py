@@ -1,14 +1,17 @@
-"""The command line: one command per file job, and ``query`` for the named queries over tables."""
+"""The command line: one command per job, and ``query`` and ``follow`` for the named queries over tables."""
 
 import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegraph.incremental.cooccurrence import CooccurrenceCounts
+from tastegraph.incremental.crawl import AdjacencyTable
+from tastegraph.incremental.ratings import CurrentRatings
 from tastegraph.jobs import ranking, recommender, transfer
 from tastegraph.operators.rank_steps import Damping
 from tastegraph.plans import (
@@ -25,6 +28,7 @@ from tastegraph.plans import (
 from tastegraph.session import build_session
 from tastegraph.sources import folders
 from tastegraph.sources.scratch import scratch_scope
+from tastegraph.streaming.landing import Landing
 
 QUERY_MODULES = (
     rating_files,
@@ -80,15 +84,41 @@ def _export_links(spark: SparkSession, links_table: str, out_dir: str) -> None:
     transfer.export_adjacency(spark.read.parquet(links_table), out_dir)
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, out_dir: str, **options: object) -> None:
-    """Run a named query over a folder of tables, and write its rows to OUT_DIR/result."""
+def _update_ratings(spark: SparkSession, log_table: str, table_dir: str) -> None:
+    """Bring a table of current ratings up to date with a growing Parquet rating log."""
+    CurrentRatings(spark, table_dir).catch_up(spark.read.parquet(log_table))
+
+
+def _update_counts(spark: SparkSession, log_table: str, model_dir: str, batch: str) -> None:
+    """Add a named batch of a Parquet rating log to stored co-occurrence counts."""
+    CooccurrenceCounts(spark, model_dir).merge(batch, spark.read.parquet(log_table))
+
+
+def _update_links(spark: SparkSession, recrawls_table: str, table_dir: str, batch: str) -> None:
+    """Merge a named batch of fetches into a stored adjacency table."""
+    AdjacencyTable(spark, table_dir).merge(batch, spark.read.parquet(recrawls_table))
+
+
+def _find_query(name: str, options: Iterable[str]) -> Callable[..., DataFrame]:
     query = named_queries().get(name)
     if query is None:
         raise ValueError(f"there is no query called {name}; the command 'list' shows them all")
-    accepted = inspect.signature(query).parameters
-    if unknown := sorted(options.keys() - accepted):
+    if unknown := sorted(set(options) - set(inspect.signature(query).parameters)):
         raise ValueError(f"{name} does not take: {', '.join(unknown)}")
-    if "out_dir" in accepted:
+    return query
+
+
+def _follow(
+    spark: SparkSession, name: str, data_dir: str, landing_dir: str, out_dir: str, interval: str | None = None
+) -> None:
+    """Start or resume a streaming query on the files that arrive in LANDING_DIR."""
+    _find_query(name, ["landing"])(spark, data_dir, out_dir, Landing(landing_dir, interval))
+
+
+def _query(spark: SparkSession, name: str, data_dir: str, out_dir: str, **options: object) -> None:
+    """Run a named query over a folder of tables, and write its rows to OUT_DIR/result."""
+    query = _find_query(name, options)
+    if "out_dir" in inspect.signature(query).parameters:
         options["out_dir"] = out_dir
     folders.require_absent(spark, f"{out_dir}/result")
     query(spark, data_dir, **options).write.mode("errorifexists").parquet(f"{out_dir}/result")
@@ -119,6 +149,10 @@ COMMANDS = {
     "load-ranks": (transfer.load_ranks, "ranks_dir table_dir --strict"),
     "export-ratings": (_export_ratings, "log_table out_dir"),
     "export-links": (_export_links, "links_table out_dir"),
+    "update-ratings": (_update_ratings, "log_table table_dir"),
+    "update-counts": (_update_counts, "log_table model_dir batch"),
+    "update-links": (_update_links, "recrawls_table table_dir batch"),
+    "follow": (_follow, "name data_dir landing_dir out_dir --interval"),
     "query": (_query, "name data_dir out_dir --k --movie-id --tolerance --last-build"),
 }
 
@@ -133,6 +167,7 @@ ARGUMENTS = {
     "--contribution-prefix": {"help": "also write each step's contributions, to folders with this prefix"},
     "--digits": {"type": _digits, "help": f"decimals to round to, {ranking.DEFAULT_DIGITS} by default, or 'none'"},
     "--ranks-dir": {"default": None, "help": "the previous vector, needed with --beta"},
+    "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--k": {"type": int, "help": "the length of each list"},
     "--movie-id": {"help": "the movie to correlate with all others"},
     "--tolerance": {"type": float, "help": "the largest total error"},

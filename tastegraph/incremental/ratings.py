@@ -1,24 +1,36 @@
 """Stored current ratings and user histories."""
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import utc_date
 from tastegraph.incremental.versioned import VersionedTable
-from tastegraph.operators.ratings import CELL, current_ratings, usable_rows
+from tastegraph.operators.ratings import CELL, current_ratings, unusable_rows, usable_rows
 from tastegraph.sources.scratch import materialize
+from tastegraph.sources.tables import SCHEMAS
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-def monthly_batches(log: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+# A span of the log is named by this word and the arrival time of its last row.
+UNTIL = "until-"
+
+
+def monthly_batches(log: DataFrame) -> dict[str, DataFrame]:
     """The rows of each UTC month of ``received_at``, oldest first. Each filter is a range that reaches the scan."""
-    months = log.select(F.trunc(utc_date("received_at"), "month")).distinct()
-    for (month,) in sorted(months.collect()):
-        start = datetime(month.year, month.month, 1, tzinfo=UTC)
-        end = datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=UTC)
-        yield f"{month:%Y-%m}", log.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    arrival = F.unix_micros("received_at")
+    months = log.groupBy(F.trunc(utc_date("received_at"), "month")).agg(F.min(arrival), F.max(arrival))
+    batches = {}
+    for _, *span in sorted(months.collect()):
+        first, last = (EPOCH + timedelta(microseconds=micros) for micros in span)
+        batches[f"{UNTIL}{last:%Y%m%dT%H%M%S.%fZ}"] = log.where(F.col("received_at").between(first, last))
+    return batches
+
+
+def _not_yet_in(table: VersionedTable, log: DataFrame) -> DataFrame:
+    ends = [datetime.fromisoformat(name.removeprefix(UNTIL)) for name in table.batches() if name.startswith(UNTIL)]
+    return log.where(F.col("received_at") > max(ends)) if ends else log
 
 
 class CurrentRatings:
@@ -40,6 +52,15 @@ class CurrentRatings:
             "versions": F.sum("versions"),
         }
         self.table = VersionedTable(spark, path, self.SCHEMA, CELL, fold=self._merged)
+        self.quarantine = VersionedTable(spark, f"{path}.quarantine", f"{SCHEMAS['ratings']}, reason string")
+
+    def catch_up(self, log: DataFrame) -> None:
+        """Merge, month by month, the rows that have arrived since the last call, and quarantine the unusable ones."""
+        batches = monthly_batches(_not_yet_in(self.table, log))
+        if batches:
+            self.quarantine.commit(max(batches), unusable_rows(_not_yet_in(self.quarantine, log)))
+        for name, rows in batches.items():
+            self.merge(name, rows)
 
     def merge(self, batch: str, log: DataFrame) -> bool:
         """Insert the new pairs and update the known ones. False if the batch had been merged before."""

@@ -1,5 +1,7 @@
 """Estimates of movie-to-movie measures for less work than the whole matrix. All sampling is by hash and repeatable."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +21,26 @@ BUCKETS_PER_FREQUENT_PAIR = 8
 
 
 def approx_item_cosine(ratings: DataFrame | Stored, threshold: float = 0.3, sample_size: int = 1024) -> DataFrame:
-    """``(movie_a, movie_b, similarity)`` for ``movie_a < movie_b`` with an estimated cosine of ``threshold`` or more.
+    """``(movie_a, movie_b, similarity)`` for ``movie_a < movie_b`` with an estimated cosine above ``threshold``.
 
     Each movie keeps about ``sample_size`` of its ratings at most, large ones more likely, so the work stops growing
     with the number of users. All movies decide on a user by the same draw, which keeps common raters together
     (threshold sampling; Daliri et al., 2024). Estimates are unbiased, with a standard error under
-    ``sqrt(2 / sample_size)``.
+    ``sqrt(2 / sample_size)``. The rare one that owes its size to a few unlikely draws is left out.
     """
     ratings = stored(ratings).frame
     scaled = lookup(ratings, squared_lengths(ratings).where(F.col("squares") > 0), ["movie_id"])
     value = F.col("rating") / F.sqrt("squares")
     cells = scaled.select(*CELL, value.alias("value"), F.least(sample_size * value * value, F.lit(1.0)).alias("chance"))
     sample = cells.where(unit_hash("user_id") < F.col("chance"))
-    estimate = F.sum(F.col("value_a") * F.col("value_b") / F.least("chance_a", "chance_b"))
-    pairs = item_pairs(sample, diagonal=False).groupBy(*PAIR).agg(F.least(estimate, F.lit(1.0)).alias("similarity"))
-    return pairs.where(F.round("similarity", 12) > threshold)
+
+    chance = F.least("chance_a", "chance_b")
+    term = F.col("value_a") * F.col("value_b") / chance
+    sums = F.least(F.sum(term), F.lit(1.0)).alias("similarity"), F.sum(term * term * (1 - chance)).alias("variance")
+    pairs = item_pairs(sample, diagonal=False).groupBy(*PAIR).agg(*sums)
+    is_steady = F.sqrt("variance") <= 2 * math.sqrt(2 / sample_size)
+    # The margin keeps the order of additions from deciding on a pair that lies exactly at the threshold.
+    return pairs.where(is_steady & (F.col("similarity") > threshold + 1e-12)).drop("variance")
 
 
 def _signatures(cells: DataFrame, hashes: int) -> DataFrame:
@@ -46,22 +53,24 @@ def _signatures(cells: DataFrame, hashes: int) -> DataFrame:
     return parts.groupBy("movie_id").agg(F.flatten(in_order["lowest"]).alias("signature"))
 
 
-def approx_audience_overlap(cells: DataFrame, threshold: float = 0.2, hashes: int = 256, bands: int = 64) -> DataFrame:
+def approx_audience_overlap(cells: DataFrame, threshold: float = 0.2, hashes: int = 256) -> DataFrame:
     """``(movie_a, movie_b, overlap)`` for ``movie_a < movie_b``: Jaccard indexes estimated at ``threshold`` or more.
 
-    Movies are summarised by MinHash signatures and only compared if they agree on a band of two hashes. By default
-    that finds 99.8% of the pairs at 0.3, and estimates have a standard error of 0.03 at most. Movies with the same
+    Movies are summarised by MinHash signatures and only compared if they agree on two bands of two hashes. By default
+    that finds 99.99% of the pairs at 0.3, and estimates have a standard error of about 0.03. Movies with the same
     signature are searched as one, so a large group of them is not paired again in every band.
     """
-    if hashes % HASHES_PER_ROW or not 0 < 2 * bands <= hashes:
-        raise ValueError(f"hashes must be a multiple of {HASHES_PER_ROW} and at least twice the number of bands")
+    if hashes <= 0 or hashes % HASHES_PER_ROW:
+        raise ValueError(f"hashes must be a positive multiple of {HASHES_PER_ROW}")
     movies = materialize(_signatures(cells, hashes).withColumn("audience", F.xxhash64("signature")))
     audiences = materialize(movies.frame.select("audience", "signature").distinct().toDF("movie_id", "signature"))
 
     signature = F.col("signature")
-    keys = F.array(*(F.xxhash64(F.lit(band), signature[2 * band], signature[2 * band + 1]) for band in range(bands)))
-    buckets = audiences.frame.select(F.explode(keys).alias("user_id"), "movie_id")
-    candidates = with_movie_columns(item_pairs(buckets).select(*PAIR).distinct(), audiences)
+    band_starts = F.sequence(F.lit(0), F.lit(hashes - 2), F.lit(2))
+    bands = F.transform(band_starts, lambda start: F.xxhash64(signature[start], signature[start + 1]))
+    buckets = audiences.frame.select(F.explode(bands).alias("user_id"), "movie_id")
+    agreeing = item_pairs(buckets).groupBy(*PAIR).count().where(F.col("count") >= 2)
+    candidates = with_movie_columns(agreeing, audiences)
     # Different hash functions give different values, so the values in common are the positions that agree.
     overlap = F.size(F.array_intersect("signature_a", "signature_b")) / hashes
     close = candidates.select(*PAIR, overlap.alias("overlap")).where(F.col("overlap") >= threshold)

@@ -1,4 +1,8 @@
-"""The streaming jobs run as a backfill: a whole table is replayed in several batches, and the final state is shown."""
+"""The streaming jobs, each showing its table once the input has been worked off.
+
+By default a whole input table is replayed in several batches, as a backfill. With ``landing`` a job follows a folder
+in which files keep arriving instead. Given the same ``out_dir`` again, it resumes where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,80 +11,101 @@ from tastegraph.incremental.crawl import AdjacencyTable, RankedCrawl, step_proba
 from tastegraph.incremental.ratings import UserHistories
 from tastegraph.operators.ratings import current_ratings
 from tastegraph.plans.inputs import output_folder
+from tastegraph.sources import folders
 from tastegraph.sources.tables import read_table
 from tastegraph.streaming import crawl, ratings, requests
-from tastegraph.streaming.batches import await_all, replay
+from tastegraph.streaming.batches import await_all
+from tastegraph.streaming.landing import BACKFILL, Landing
 
 
-def stream_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rating_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+) -> DataFrame:
     """Ingest rating files as they land in a folder."""
     out = output_folder(spark, out_dir)
-    lines = read_table(spark, data_dir, "rating_lines").select("line")
-    with replay(lines, f"{out}/landing", file_format="text") as stream:
-        await_all(*ratings.ingest_rating_files(stream, f"{out}/ratings", f"{out}/checkpoint"))
+    with landing.open(spark, data_dir, "rating_lines", out) as lines:
+        await_all(*ratings.ingest_rating_files(lines, f"{out}/ratings", f"{out}/checkpoint", landing.interval))
     return spark.read.schema("user_id bigint, movie_id string, rating double").parquet(f"{out}/ratings")
 
 
-def stream_user_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_user_histories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+) -> DataFrame:
     """Keep every user's history and mean rating current."""
     out = output_folder(spark, out_dir)
     histories = UserHistories(spark, f"{out}/histories")
-    with replay(read_table(spark, data_dir, "ratings"), f"{out}/landing") as stream:
-        await_all(ratings.keep_histories(stream, histories, f"{out}/checkpoint"))
+    with landing.open(spark, data_dir, "ratings", out) as log:
+        await_all(ratings.keep_histories(log, histories, f"{out}/checkpoint", landing.interval))
     return histories.read()
 
 
-def stream_cooccurrence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cooccurrence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+) -> DataFrame:
     """Keep the co-occurrence counts current."""
     out = output_folder(spark, out_dir)
     model = CooccurrenceCounts(spark, f"{out}/model")
-    with replay(read_table(spark, data_dir, "ratings"), f"{out}/landing") as stream:
-        await_all(ratings.keep_cooccurrence(stream, model, f"{out}/checkpoint"))
+    with landing.open(spark, data_dir, "ratings", out) as log:
+        await_all(ratings.keep_cooccurrence(log, model, f"{out}/checkpoint", landing.interval))
     return model.counts.read()
 
 
-def stream_movie_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_movie_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+) -> DataFrame:
     """Follow each movie's daily number of ratings and their mean."""
     out = output_folder(spark, out_dir)
     table = ratings.activity_table(spark, f"{out}/activity")
-    with replay(read_table(spark, data_dir, "ratings"), f"{out}/landing") as stream:
-        await_all(*ratings.keep_movie_activity(stream, table, f"{out}/late", f"{out}/checkpoint"))
+    with landing.open(spark, data_dir, "ratings", out) as log:
+        await_all(*ratings.keep_movie_activity(log, table, f"{out}/late", f"{out}/checkpoint", landing.interval))
     return table.read()
 
 
-def stream_answer_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_answer_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+) -> DataFrame:
     """Save a model once, and answer each request in a stream exactly once from it."""
     out = output_folder(spark, out_dir)
-    model = requests.ServingModel.build(current_ratings(read_table(spark, data_dir, "ratings"))).save(f"{out}/model")
+    if folders.exists(spark, f"{out}/model"):
+        model = requests.ServingModel.load(spark, f"{out}/model")
+    else:
+        current = current_ratings(read_table(spark, data_dir, "ratings"))
+        model = requests.ServingModel.build(current).save(f"{out}/model")
     table = requests.answers_table(spark, f"{out}/answers")
-    with replay(read_table(spark, data_dir, "rec_requests"), f"{out}/landing") as stream:
-        await_all(requests.serve_requests(stream, model, table, f"{out}/checkpoint"))
+    with landing.open(spark, data_dir, "rec_requests", out) as asked:
+        await_all(requests.serve_requests(asked, model, table, f"{out}/checkpoint", landing.interval))
     return table.read()
 
 
-def stream_graph_hazards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_graph_hazards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+) -> DataFrame:
     """Watch a running crawl for dead ends and self-traps."""
     out = output_folder(spark, out_dir)
     table = crawl.hazards_table(spark, f"{out}/pages")
-    with replay(read_table(spark, data_dir, "links"), f"{out}/landing") as stream:
-        await_all(crawl.watch_hazards(stream, table, f"{out}/checkpoint"))
+    with landing.open(spark, data_dir, "links", out) as links:
+        await_all(crawl.watch_hazards(links, table, f"{out}/checkpoint", landing.interval))
     return table.read()
 
 
-def stream_recrawl_adjacency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_recrawl_adjacency(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+) -> DataFrame:
     """Keep step probabilities current as fetches replace pages' links."""
     out = output_folder(spark, out_dir)
     adjacency = AdjacencyTable(spark, f"{out}/adjacency")
-    with replay(read_table(spark, data_dir, "recrawls"), f"{out}/landing") as stream:
-        await_all(crawl.follow_fetches(stream, adjacency, f"{out}/checkpoint"))
+    with landing.open(spark, data_dir, "recrawls", out) as recrawls:
+        await_all(crawl.follow_fetches(recrawls, adjacency, f"{out}/checkpoint", landing.interval))
     return step_probabilities(adjacency.read())
 
 
-def stream_rank_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rank_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+) -> DataFrame:
     """Keep a published rank vector fresh while fetches change the graph."""
     out = output_folder(spark, out_dir)
     graph = RankedCrawl(spark, f"{out}/graph")
     graph.load_crawl(read_table(spark, data_dir, "links"))
-    with replay(read_table(spark, data_dir, "recrawls"), f"{out}/landing") as stream:
-        await_all(crawl.follow_fetches(stream, graph, f"{out}/checkpoint"))
+    with landing.open(spark, data_dir, "recrawls", out) as recrawls:
+        await_all(crawl.follow_fetches(recrawls, graph, f"{out}/checkpoint", landing.interval))
     return graph.ranks.read()

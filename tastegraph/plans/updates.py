@@ -9,18 +9,17 @@ from tastegraph.functions.numbers import or_zero
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.crawl import AdjacencyTable, apply_fetches, latest_fetches
 from tastegraph.incremental.lists import PublishedLists, list_changes
-from tastegraph.incremental.ratings import CurrentRatings, monthly_batches
+from tastegraph.incremental.ratings import CurrentRatings
 from tastegraph.jobs.merging import write_merged_ratings
 from tastegraph.operators.cooccurrence import PAIR, normalize_rows
 from tastegraph.operators.graph import Graph
 from tastegraph.operators.pagerank import RANK, pagerank_teleport
-from tastegraph.operators.ratings import current_ratings, unusable_rows
+from tastegraph.operators.ratings import current_ratings
 from tastegraph.operators.recommend import recommend_top_k
 from tastegraph.plans import inputs
 from tastegraph.plans.inputs import output_folder
 from tastegraph.sources.scratch import save_table
 from tastegraph.sources.tables import read_table
-from tastegraph.sources.text_files import Quarantine
 
 # Unless told otherwise, rows received before this instant make up the stored state and all others the update.
 LAST_BUILD = datetime(2025, 12, 1, tzinfo=UTC)
@@ -28,11 +27,8 @@ LAST_BUILD = datetime(2025, 12, 1, tzinfo=UTC)
 
 def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the log, month by month, into a table of current ratings."""
-    path = f"{output_folder(spark, out_dir)}/current_ratings"
-    log, ratings = read_table(spark, data_dir, "ratings"), CurrentRatings(spark, path)
-    Quarantine.beside(path).take(unusable_rows(log))
-    for month, rows in monthly_batches(log):
-        ratings.merge(month, rows)
+    ratings = CurrentRatings(spark, f"{output_folder(spark, out_dir)}/current_ratings")
+    ratings.catch_up(read_table(spark, data_dir, "ratings"))
     ratings.table.compact()
     return ratings.table.read()
 

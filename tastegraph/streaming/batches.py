@@ -1,18 +1,16 @@
-"""Starting streams, and replaying a table as one.
+"""Starting streams and waiting for them.
 
 Every job takes a ``checkpoint`` folder and an ``interval`` such as ``"1 minute"``. Without an interval it works off
 the input that is there and stops.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegraph.incremental.versioned import VersionedTable
-from tastegraph.session import settings, task_count
+from tastegraph.session import settings
 from tastegraph.sources.scratch import scratch_scope
 
 # State that no watermark bounds has to live on disk, and only its changes should be uploaded with each batch.
@@ -71,17 +69,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def replay(table: DataFrame, folder: str, batches: int = 3, file_format: str = "parquet") -> Iterator[DataFrame]:
-    """Land a table's rows, unchanged, as files in a new folder, and read them as a stream of about ``batches`` batches.
-
-    A stream keeps the number of state partitions that it starts with, so within the block that fits the table's size.
-    """
-    spark, rows = table.sparkSession, table.count()
-    table.write.option("maxRecordsPerFile", math.ceil(rows / batches)).format(file_format).save(folder)
-    files = len(spark.read.schema(table.schema).format(file_format).load(folder).inputFiles())
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, round(files / batches)))
-    with settings(spark, {"spark.sql.shuffle.partitions": task_count(spark, rows)}):
-        yield reader.format(file_format).load(folder)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tastegraph.cli import main
 from tastegraph.incremental import versioned
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.crawl import AdjacencyTable
@@ -58,16 +59,37 @@ def test_a_deletion_outlives_the_folding_of_recent_batches(spark, tmp_path, monk
     assert tuples(table.read()) == [("b", 3), ("c", 1)]
 
 
+def log_around_month_ends(spark, until: float = 400):
+    arrivals = [(1, 2.0, 30.99), (1, 2.0, 30.99), (2, 5.0, 31), (3, None, 32), (4, 3.0, 58.99), (5, None, 365)]
+    log = [(number, 1, "x", rating, None, at(day)) for number, rating, day in arrivals if day <= until]
+    return small_table(spark, log, SCHEMAS["ratings"])
+
+
 def test_months_are_utc_and_can_be_merged_in_any_order(spark, tmp_path):
-    arrivals = [(1, 2.0, 30.99), (1, 2.0, 30.99), (2, 5.0, 31), (3, 3.0, 364.99), (4, None, 365)]
-    log = [(number, 1, "x", rating, None, at(day)) for number, rating, day in arrivals]
-    batches = list(monthly_batches(small_table(spark, log, SCHEMAS["ratings"])))
-    sizes = [(month, rows.count()) for month, rows in batches]
-    assert sizes == [("2025-01", 2), ("2025-02", 1), ("2025-12", 1), ("2026-01", 1)]
-    ratings = CurrentRatings(spark, str(tmp_path))
-    for month, rows in batches[::-1] + batches:
-        ratings.merge(month, rows)
-    assert tuples(ratings.table.read()) == [(1, "x", 3.0, 3, at(30.99), 3)]
+    batches = list(monthly_batches(log_around_month_ends(spark)).items())
+    assert [rows.count() for _, rows in batches] == [2, 3, 1]
+    ratings = CurrentRatings(spark, f"{tmp_path}/ratings")
+    for name, rows in batches[::-1] + batches:
+        ratings.merge(name, rows)
+    assert tuples(ratings.table.read()) == [(1, "x", 3.0, 4, at(30.99), 3)]
+
+
+def test_a_month_that_was_merged_in_part_is_completed_later(spark, tmp_path):
+    for run, until in enumerate([32, 32, 400]):
+        log_around_month_ends(spark, until).write.parquet(f"{tmp_path}/log{run}")
+        main(["update-ratings", f"{tmp_path}/log{run}", f"{tmp_path}/ratings"])
+    ratings = CurrentRatings(spark, f"{tmp_path}/ratings")
+    assert tuples(ratings.table.read()) == [(1, "x", 3.0, 4, at(30.99), 3)]
+    assert tuples(ratings.quarantine.read().select("rating_id", "reason")) == [(3, "bad_rating"), (5, "bad_rating")]
+
+
+def test_counts_and_links_are_updated_from_the_command_line(spark, tmp_path):
+    log_around_month_ends(spark).write.parquet(f"{tmp_path}/log")
+    small_table(spark, [(1, "a", at(0), ["b"])], SCHEMAS["recrawls"]).write.parquet(f"{tmp_path}/fetches")
+    main(["update-counts", f"{tmp_path}/log", f"{tmp_path}/model", "first"])
+    main(["update-links", f"{tmp_path}/fetches", f"{tmp_path}/links", "first"])
+    assert tuples(CooccurrenceCounts(spark, f"{tmp_path}/model").counts.read()) == [("x", "x", 1)]
+    assert tuples(AdjacencyTable(spark, f"{tmp_path}/links").read()) == [("a", ["b"], 1, "added")]
 
 
 def test_counts_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path, monkeypatch):

@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tastegraph.cli import main
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.crawl import AdjacencyTable, RankedCrawl, step_probabilities
 from tastegraph.incremental.ratings import UserHistories
+from tastegraph.plans import streams
 from tastegraph.session import settings
 from tastegraph.sources.tables import SCHEMAS, small_table
 from tastegraph.streaming import crawl, ratings, requests
@@ -27,7 +29,9 @@ class Feed:
 
     def land(self, rows: list[tuple]) -> None:
         batch = small_table(self.stream.sparkSession, rows, self.schema).toArrow()
-        pq.write_table(batch, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        unfinished = self.folder / "_unfinished"
+        pq.write_table(batch, unfinished)
+        unfinished.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 @pytest.fixture(autouse=True)
@@ -154,3 +158,31 @@ def test_a_whole_vector_is_published_for_every_batch(spark, tmp_path):
     for shares, vector in published.items():
         expected = {page: share / sum(shares) for page, share in zip("abcd", shares)}
         assert keyed(vector, "page", "page_rank") == pytest.approx(expected, abs=0.0005)
+
+
+def test_a_crawl_without_fetches_is_ranked_too(spark, tmp_path):
+    tables = {"links": [("a", "b", None), ("b", "a", None)], "recrawls": []}
+    for name, rows in tables.items():
+        small_table(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    ranks = keyed(streams.stream_rank_refresh(spark, str(tmp_path)), "page", "page_rank")
+    assert ranks == pytest.approx({"a": 0.5, "b": 0.5})
+
+
+def test_the_command_line_follows_a_landing_folder_across_runs(spark, tmp_path):
+    for name, line in (("first", "1,x,4"), ("second", "2,y,1")):
+        landing = write_lines(tmp_path / "landing", line, name=name)
+        main(["follow", "stream_rating_files", str(tmp_path), landing, f"{tmp_path}/out"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/ratings")) == [(1, "x", 4.0), (2, "y", 1.0)]
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
+    feed, adjacency = Feed(spark, tmp_path, "recrawls"), AdjacencyTable(spark, f"{tmp_path}/adjacency")
+    stream = crawl.follow_fetches(feed.stream, adjacency, feed.checkpoint, interval="100 milliseconds")
+    try:
+        for number, dst in enumerate("bc"):
+            feed.land([(number, "a", at(number), [dst])])
+            while len(adjacency.table.batches()) <= number:
+                stream.processAllAvailable()
+            assert keyed(adjacency.read(), "page", "dsts") == {"a": [dst]}
+    finally:
+        stream.stop()
