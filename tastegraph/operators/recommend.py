@@ -38,7 +38,7 @@ def recommend_top_k(ratings: DataFrame | Stored, k: int = DEFAULT_K, mean_fill:
 
 def best_unrated(scores: DataFrame, ratings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Each user's ``k`` best unrated movies, from scores that exist already."""
-    unrated = lookup(scores, ratings.select(*CELL).distinct(), CELL, "left_anti")
+    unrated = scores.join(materialize(ratings.select(*CELL).distinct()).frame, list(CELL), "left_anti")
     return best_per_user(unrated, k).select(*LIST_COLUMNS)
 
 

@@ -1,7 +1,13 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastegraph.session import settings
-from tests.support import AS_IF_LARGE, local_session
+from tastegraph.sources.scratch import scratch_scope
+from tests.awkward_tables import write_tables
+from tests.support import AS_IF_LARGE, AWKWARD, data_dir, local_session, physical_plan
+
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="session")
@@ -14,3 +20,43 @@ def either_way(spark, request):
     """Run a test once as it is and once as if its tables were large."""
     with settings(spark, request.param):
         yield
+
+
+@pytest.fixture(scope="session")
+def folder_of(spark, tmp_path_factory):
+    awkward = write_tables(spark, tmp_path_factory.mktemp(AWKWARD))
+    return lambda tables: awkward if tables == AWKWARD else data_dir(tables)
+
+
+@pytest.fixture
+def folder(folder_of, tables):
+    """Where the test's ``tables`` are."""
+    return folder_of(tables)
+
+
+@pytest.fixture(scope="module")
+def running_queries(spark, folder_of, request):
+    """Queries this small leave most cores idle, so a module's run side by side, each in a session of its own.
+
+    The awkward tables are treated as if they were large.
+    """
+
+    def run(query, tables):
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE if tables == AWKWARD else {}), scratch_scope(session):
+            rows = query(session, folder_of(tables))
+            return rows.toArrow(), physical_plan(rows)
+
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query, tables):
+    """The rows of the test's ``query`` on its ``tables``."""
+    rows, plan = running_queries[query, tables].result()
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    return rows

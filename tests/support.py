@@ -7,11 +7,15 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.session import BROADCAST_BYTES, TASK_ROWS, build_session
 from tastegraph.sources.tables import SCHEMAS
 
+# Stands for the tables of ``awkward_tables`` where otherwise a scale of the sample tables is named.
+AWKWARD = "awkward"
+
 # Limits so low that a few hundred rows take the ways meant for large tables: no broadcasts, and hot keys split.
 AS_IF_LARGE = {BROADCAST_BYTES: 0, TASK_ROWS: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -30,6 +34,11 @@ def local_session() -> SparkSession:
     return spark
 
 
+def of_queries(*queries):
+    """Run a test on the ``result`` of each of these queries."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

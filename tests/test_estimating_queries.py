@@ -22,15 +22,23 @@ from tastegraph.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, data_dir, keyed, run_sql, tuples
+from tests.support import AWKWARD, assert_same_rows, keyed, of_queries, run_sql, tuples
 
+pytestmark = pytest.mark.parametrize("tables", ["sf0.01", AWKWARD])
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.01")
+ROUNDED = {
+    link_files.pagerank_plain_job: link_files_sql.ROUNDED_PLAIN_RANKS,
+    link_files.pagerank_damped_job: link_files_sql.ROUNDED_DAMPED_RANKS,
+}
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
+def has_tastes(tables):
+    """The awkward ratings are random, so there is nothing to learn from them."""
+    return tables != AWKWARD
+
+
+@pytest.fixture
 def split(folder):
     """Training and held-out ratings by user and movie."""
     rows = tuples(run_sql(learning_sql.SPLIT_RATINGS, folder))
@@ -48,25 +56,19 @@ def total_error(found: dict, truth: dict) -> float:
     return sum(abs(found[key] - truth[key]) for key in truth)
 
 
-@pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        (link_files.pagerank_plain_job, link_files_sql.ROUNDED_PLAIN_RANKS),
-        (link_files.pagerank_damped_job, link_files_sql.ROUNDED_DAMPED_RANKS),
-    ],
-    ids=["plain", "damped"],
-)
-def test_rounded_ranking_jobs(spark, folder, query, sql):
-    found, truth = (keyed(rows, "page", "page_rank") for rows in (query(spark, folder), run_sql(sql, folder)))
+@of_queries(*ROUNDED)
+def test_rounded_ranking_jobs(query, result, folder):
+    found, truth = (keyed(rows, "page", "page_rank") for rows in (result, run_sql(ROUNDED[query], folder)))
     assert found.keys() == truth.keys()
     assert all(abs(found[page] - rank) <= 0.0005 + 0.001 * rank for page, rank in truth.items())
     assert all(rank == round(rank, 4) for rank in found.values())
 
 
-def test_rank_sums_are_exact_before_rounding(spark, folder):
-    found, truth = link_files.sum_ranks_job(spark, folder).toArrow(), run_sql(link_files_sql.RANK_SUMS, folder)
-    assert_same_rows(found.drop_columns("page_rank"), truth.drop_columns("page_rank"))
-    assert all(rank == round(received + retained, 4) for _, received, retained, rank in tuples(found))
+@of_queries(link_files.sum_ranks_job)
+def test_rank_sums_are_exact_before_rounding(result, folder):
+    truth = run_sql(link_files_sql.RANK_SUMS, folder)
+    assert_same_rows(result.drop_columns("page_rank"), truth.drop_columns("page_rank"))
+    assert all(rank == round(received + retained, 4) for _, received, retained, rank in tuples(result))
 
 
 def assert_close_pairs_found(found: dict, truth: dict, reported_from: float, sure_from: float):
@@ -75,18 +77,21 @@ def assert_close_pairs_found(found: dict, truth: dict, reported_from: float, sur
     assert share(abs(value - truth[pair]) <= 0.1 for pair, value in found.items()) >= 0.9
 
 
-def test_estimated_cosines(spark, folder):
-    found = keyed(similarities.approx_item_cosine(spark, folder), PAIR, "similarity")
+@of_queries(similarities.approx_item_cosine)
+def test_estimated_cosines(result, folder):
+    found = keyed(result, PAIR, "similarity")
     assert_close_pairs_found(found, keyed(run_sql(similarities_sql.COSINES, folder), PAIR, "similarity"), 0.3, 0.4)
 
 
-def test_estimated_overlaps(spark, folder):
-    found = keyed(similarities.approx_audience_overlap(spark, folder), PAIR, "overlap")
+@of_queries(similarities.approx_audience_overlap)
+def test_estimated_overlaps(result, folder):
+    found = keyed(result, PAIR, "overlap")
     assert_close_pairs_found(found, keyed(run_sql(similarities_sql.TRUE_OVERLAPS, folder), PAIR, "overlap"), 0.2, 0.3)
 
 
-def test_sampled_counts(spark, folder):
-    found = keyed(similarities.sampled_cooccurrence(spark, folder), PAIR, "pair_count")
+@of_queries(similarities.sampled_cooccurrence)
+def test_sampled_counts(result, folder):
+    found = keyed(result, PAIR, "pair_count")
     truth = tuples(run_sql(similarities_sql.TRUE_COUNTS_AND_SAMPLING_VARIANCE, folder))
     assert found.keys() < {(a, b) for a, b, _, _ in truth}
     assert sum(found.values()) == pytest.approx(sum(count for _, _, count, _ in truth), rel=1e-9)
@@ -94,22 +99,25 @@ def test_sampled_counts(spark, folder):
     assert share(close) >= 0.95
 
 
-def test_estimated_ranks(spark, folder):
-    found = keyed(ranks.approx_pagerank(spark, folder), "page", "page_rank")
+@of_queries(ranks.approx_pagerank)
+def test_estimated_ranks(result, folder):
+    found = keyed(result, "page", "page_rank")
     truth = keyed(run_sql(ranks_sql.SETTLED_RANKS, folder), "page", "page_rank")
     assert min(found.values()) >= 0 and sum(found.values()) == pytest.approx(1, abs=1e-6)
     assert total_error(found, truth) <= 0.1
     assert share(abs(found[page] / rank - 1) <= 0.25 for page, rank in truth.items() if rank >= 10 / len(truth)) >= 0.95
 
 
-def test_streamed_ranks(spark, folder):
-    found = keyed(streams.stream_rank_refresh(spark, folder), "page", "page_rank")
+@of_queries(streams.stream_rank_refresh)
+def test_streamed_ranks(result, folder):
+    found = keyed(result, "page", "page_rank")
     assert min(found.values()) > 0 and sum(found.values()) == pytest.approx(1, abs=1e-6)
     assert total_error(found, keyed(run_sql(streams_sql.SETTLED_RECRAWLED_RANKS, folder), "page", "page_rank")) <= 0.001
 
 
-def test_quantiles(spark, folder):
-    pages, cutoffs = run_sql(ranks_sql.RANKS_AND_DEGREES, folder), tuples(ranks.approx_rank_quantiles(spark, folder))
+@of_queries(ranks.approx_rank_quantiles)
+def test_quantiles(result, folder):
+    pages, cutoffs = run_sql(ranks_sql.RANKS_AND_DEGREES, folder), tuples(result)
     assert len(cutoffs) == 12
     for measure, permille, cutoff in cutoffs:
         values = pages[measure].to_numpy()
@@ -118,19 +126,19 @@ def test_quantiles(spark, folder):
         assert (values <= cutoff * (1 + 1e-9)).mean() >= permille / 1000 - 0.0005
 
 
-def test_estimated_supporters(spark, folder):
-    found = link_structure.approx_page_supporters(spark, folder).toArrow()
+@of_queries(link_structure.approx_page_supporters)
+def test_estimated_supporters(result, folder):
     truth = run_sql(link_structure_sql.TRUE_SUPPORTERS, folder)
-    assert_same_rows(found.drop_columns("supporters"), truth.drop_columns("supporters"))
-    estimates, counts = keyed(found, "page", "supporters"), keyed(truth, "page", "supporters")
+    assert_same_rows(result.drop_columns("supporters"), truth.drop_columns("supporters"))
+    estimates, counts = keyed(result, "page", "supporters"), keyed(truth, "page", "supporters")
     assert min(estimates.values()) >= 1
     assert share(abs(estimates[page] / count - 1) <= 0.15 for page, count in counts.items()) >= 0.95
 
 
-def test_biases_solve_the_normal_equations(spark, folder, split):
+@of_queries(learning.rating_bias_model)
+def test_biases_solve_the_normal_equations(result, split):
     ratings = split[0] | split[1]
-    model = learning.rating_bias_model(spark, folder).toArrow()
-    biases, counts = (keyed(model, ("kind", "id"), column) for column in ("bias", "rating_count"))
+    biases, counts = (keyed(result, ("kind", "id"), column) for column in ("bias", "rating_count"))
     mean = np.mean(list(ratings.values()))
     assert biases.pop(("global", "")) == pytest.approx(mean) and counts.pop(("global", "")) == len(ratings)
     index = {key: number for number, key in enumerate(biases)}
@@ -143,31 +151,37 @@ def test_biases_solve_the_normal_equations(spark, folder, split):
     np.testing.assert_allclose(list(biases.values()), np.linalg.solve(system, targets), atol=0.005)
 
 
-def test_factors_predict_held_out_ratings(spark, folder, split):
+@of_queries(learning.factor_rating_model)
+def test_factors_predict_held_out_ratings(result, split, has_tastes):
     train, held_out = split
-    result = learning.factor_rating_model(spark, folder).toArrow()
     assert keyed(result, CELL, "rating") == held_out
     truth, predictions = result["rating"].to_numpy(), result["prediction"].to_numpy()
-    assert np.linalg.norm(predictions - truth) <= 0.9 * np.linalg.norm(np.mean(list(train.values())) - truth)
+    assert np.isfinite(predictions).all()
+    if has_tastes:
+        assert np.linalg.norm(predictions - truth) <= 0.9 * np.linalg.norm(np.mean(list(train.values())) - truth)
 
 
-def test_factor_recommendations_beat_popularity(spark, folder, split):
+@of_queries(learning.implicit_factor_recommendations)
+def test_factor_recommendations_beat_popularity(result, split, has_tastes):
     train, held_out = split
     lists = defaultdict(list)
-    for user, position, movie, score in tuples(learning.implicit_factor_recommendations(spark, folder)):
+    for user, position, movie, score in tuples(result):
         assert position == len(lists[user]) + 1 and (user, movie) not in train
         assert math.isfinite(score) and all(score <= earlier for _, earlier in lists[user])
         lists[user].append((movie, score))
-    assert lists.keys() == {user for user, _ in train} and all(len(dict(offers)) == 10 for offers in lists.values())
+    assert lists.keys() == {user for user, _ in train}
 
     raters = Counter(movie for _, movie in train)
     popular = sorted(raters, key=lambda movie: (-raters[movie], movie))
     by_popularity = {user: [movie for movie in popular if (user, movie) not in train][:10] for user in lists}
-    hits = sum((user, movie) in held_out for user, offers in lists.items() for movie, _ in offers)
-    assert hits >= 1.5 * sum((user, movie) in held_out for user, offers in by_popularity.items() for movie in offers)
+    assert all(len(dict(lists[user])) == len(lists[user]) == len(by_popularity[user]) for user in lists)
+    if has_tastes:
+        hits = sum((user, movie) in held_out for user in lists for movie, _ in lists[user])
+        assert hits >= 1.5 * sum((user, movie) in held_out for user in lists for movie in by_popularity[user])
 
 
-def test_learned_weights_are_ridge_regressions(spark, folder, split):
+@of_queries(learning.learned_item_weights)
+def test_learned_weights_are_ridge_regressions(result, split):
     ratings = split[0] | split[1]
     users, movies = ({key: i for i, key in enumerate(sorted(set(side)))} for side in zip(*ratings))
     values, rated = np.zeros((len(users), len(movies))), np.zeros((len(users), len(movies)))
@@ -179,23 +193,24 @@ def test_learned_weights_are_ridge_regressions(spark, folder, split):
         inputs = values[:, nearest]
         weights = np.linalg.solve(inputs.T @ inputs + 100 * np.eye(len(nearest)), inputs.T @ values[:, a])
         expected += [(name, names[b], common[a, b], weight) for b, weight in zip(nearest, weights)]
-    found, expected = tuples(learning.learned_item_weights(spark, folder)), sorted(expected)
+    found, expected = tuples(result), sorted(expected)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     np.testing.assert_allclose([row[3] for row in found], [row[3] for row in expected], rtol=1e-9, atol=1e-12)
 
 
-def test_calibration_is_least_squares(spark, folder):
+@of_queries(learning.calibrate_scores)
+def test_calibration_is_least_squares(result, folder):
     examples = np.array(tuples(run_sql(learning_sql.CALIBRATION_EXAMPLES, folder)))
     expected = np.linalg.lstsq(np.column_stack([np.ones(len(examples)), examples[:, :3]]), examples[:, 3])[0]
-    terms = learning.calibrate_scores(spark, folder).toArrow()
     named = dict(zip(("intercept", "user_mean", "movie_mean", "neighbour_offset"), expected))
-    assert keyed(terms, "term", "coefficient") == pytest.approx(named, rel=1e-9)
-    assert set(terms["examples"].to_pylist()) == {len(examples)}
+    assert keyed(result, "term", "coefficient") == pytest.approx(named, rel=1e-9)
+    assert set(result["examples"].to_pylist()) == {len(examples)}
 
 
-def test_clusters_have_high_modularity(spark, folder):
+@of_queries(learning.movie_clusters)
+def test_clusters_have_high_modularity(result, folder, has_tastes):
     counts = keyed(run_sql(streams_sql.COMMON_RATERS, folder), PAIR, "pair_count")
-    rows = tuples(learning.movie_clusters(spark, folder))
+    rows = tuples(result)
     assert [movie for movie, _, _ in rows] == sorted({a for a, _ in counts})
     cluster, members = {movie: name for movie, name, _ in rows}, defaultdict(list)
     for movie, name in cluster.items():
@@ -206,14 +221,18 @@ def test_clusters_have_high_modularity(spark, folder):
         if a != b:
             inside += count * (cluster[a] == cluster[b])
             degree[cluster[a]] += count
-    assert inside / degree.total() - sum((part / degree.total()) ** 2 for part in degree.values()) >= 0.4
+    if has_tastes:
+        assert inside / degree.total() - sum((part / degree.total()) ** 2 for part in degree.values()) >= 0.4
 
 
-def test_nearest_embeddings_share_raters(spark, folder):
+@of_queries(learning.movie_embeddings)
+def test_nearest_embeddings_share_raters(result, folder, has_tastes):
     counts = keyed(run_sql(streams_sql.COMMON_RATERS, folder), PAIR, "pair_count")
-    embeddings = keyed(learning.movie_embeddings(spark, folder), "movie_id", "embedding")
+    embeddings = keyed(result, "movie_id", "embedding")
     assert embeddings.keys() == {a for a, _ in counts}
     movies, vectors = list(embeddings), np.array(list(embeddings.values()))
     nearest = (vectors @ vectors.T - 2 * np.eye(len(movies))).argmax(axis=1)
-    assert len(counts) / len(movies) ** 2 < 0.2
-    assert share((movie, movies[other]) in counts for movie, other in zip(movies, nearest)) >= 0.8
+    assert np.isfinite(vectors).all()
+    if has_tastes:
+        assert len(counts) / len(movies) ** 2 < 0.2
+        assert share((movie, movies[other]) in counts for movie, other in zip(movies, nearest)) >= 0.8

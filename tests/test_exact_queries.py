@@ -1,42 +1,13 @@
-"""Every exact query against its SQL: on the sample tables, and on awkward ones treated as if they were large."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Every exact query against its SQL."""
 
 import pytest
 
-from tests.awkward_tables import write_tables
 from tests.query_cases import EXACT
-from tests.support import AS_IF_LARGE, assert_same_rows, data_dir, physical_plan, run_sql
-
-UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
-
-@pytest.fixture(scope="module")
-def folders(spark, tmp_path_factory):
-    return {"sample": data_dir("sf0.001"), "awkward": write_tables(spark, tmp_path_factory.mktemp("awkward"))}
-
-
-@pytest.fixture(scope="module")
-def results(spark, folders, request):
-    """Queries this small leave most cores idle, so the selected ones run side by side, each in a session of its own."""
-
-    def run(query, tables):
-        session = spark.newSession()
-        for key, value in AS_IF_LARGE.items() if tables == "awkward" else ():
-            session.conf.set(key, value)
-        result = query(session, folders[tables])
-        return result.toArrow(), physical_plan(result)
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["query"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+from tests.support import AWKWARD, assert_same_rows, of_queries, run_sql
 
 
-@pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-def test_query_equals_its_sql(results, folders, query, tables):
-    rows, plan = results[query, tables].result()
-    assert len(rows) > 0
-    assert_same_rows(rows, run_sql(EXACT[query], folders[tables]))
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+@of_queries(*EXACT)
+@pytest.mark.parametrize("tables", ["sf0.001", AWKWARD])
+def test_query_equals_its_sql(query, result, folder):
+    assert len(result) > 0
+    assert_same_rows(result, run_sql(EXACT[query], folder))
