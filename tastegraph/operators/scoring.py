@@ -78,7 +78,9 @@ class Scorer:
         self._weights = materialize(weights.frame) if weights.is_derived and weights.size > limit else weights
         self._packed = None
         if 0 < self._weights.size <= limit:
-            self._packed = self._spark.sparkContext.broadcast(kernels.pack_weights(self._weights.frame.toArrow()))
+            # As a plain tuple, because a broadcast refers to classes by name and executors may lack this package.
+            arrays = tuple(kernels.pack_weights(self._weights.frame.toArrow()))
+            self._packed = self._spark.sparkContext.broadcast(arrays)
 
     @classmethod
     def normalizing(cls, matrix: DataFrame | Stored, value: str = "pair_count") -> Self:
@@ -110,7 +112,7 @@ class Scorer:
         def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(batches)
             if packed is not None:
-                return kernel(tile, packed.value)
+                return kernel(tile, kernels.PackedWeights(*packed.value))
             shelf = kernels.pack_weights(tile.filter(tile["movie_a"].is_valid()))
             return kernel(tile.filter(tile["movie_a"].is_null()), shelf)
 

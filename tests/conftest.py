@@ -11,8 +11,8 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session()
+def spark(tmp_path_factory):
+    return local_session(tmp_path_factory.mktemp("session"))
 
 
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])

@@ -1,5 +1,6 @@
 """Helpers that all tests share."""
 
+import contextlib
 import os
 from collections.abc import Sequence
 from pathlib import Path
@@ -20,8 +21,11 @@ AWKWARD = "awkward"
 AS_IF_LARGE = {BROADCAST_BYTES: 0, TASK_ROWS: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-def local_session() -> SparkSession:
-    """The tests' session. Its time zone is not UTC, so that nothing can lean on that by accident."""
+def local_session(elsewhere: Path) -> SparkSession:
+    """The tests' session, set up so that nothing can lean on luck.
+
+    Its time zone is not UTC, and it starts in another folder, where its Python workers cannot import the package.
+    """
     conf = {
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "Asia/Tokyo",
@@ -29,7 +33,8 @@ def local_session() -> SparkSession:
         # Thousands of tiny jobs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    spark = build_session("tests", "local[*]", conf)
+    with contextlib.chdir(elsewhere):
+        spark = build_session("tests", "local[*]", conf)
     spark.sparkContext.setLogLevel("OFF")
     return spark
 
@@ -40,7 +45,7 @@ def of_queries(*queries):
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return os.path.abspath(os.path.join(os.environ["TEST_DATA_DIR"], scale))
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
