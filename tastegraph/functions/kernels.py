@@ -18,6 +18,9 @@ RUN_LENGTH = 2**16
 # Sums go into a dense array unless it would have this many times more cells than there are products.
 DENSE_RATIO = 16
 
+# For lists up to this long it pays to pick out the best scores before sorting.
+SHORT_LIST = 20
+
 
 class PackedWeights(NamedTuple):
     """Movie-to-movie weights in compressed sparse rows, one row per rated movie.
@@ -89,8 +92,11 @@ def _score_runs(ratings: _Ratings, model: PackedWeights) -> Iterator[tuple[np.nd
             np.repeat(ratings.rating[rows] - fill[user], count) * model.weights[entries],
             row_start[-1] + width,
         )
-        scored = cells // width + user[0]
-        yield scored, cells % width, sums + fill[scored], np.isin(cells, row_start + movie)
+        row, own = cells // width, row_start + movie
+        found_at = np.searchsorted(cells, own)
+        rated = np.zeros(len(cells), dtype=bool)
+        rated[found_at[np.searchsorted(cells, own, side="right") > found_at]] = True
+        yield row + user[0], cells - row * width, sums + fill[user[0] :][row], rated
 
 
 def all_scores(block: pa.Table, model: PackedWeights) -> Iterator[pa.RecordBatch]:
@@ -101,13 +107,25 @@ def all_scores(block: pa.Table, model: PackedWeights) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"user_id": user_ids.take(user), "movie_id": model.movies.take(movie), "score": score})
 
 
+def _among_largest(user: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
+    """Mark the rows with one of their user's ``count`` largest distinct values, in one linear pass for each."""
+    starts = np.flatnonzero(np.diff(user, prepend=-1))
+    sizes, rest = np.diff(starts, append=len(user)), value.copy()
+    for _ in range(count):
+        rest[rest == np.repeat(np.maximum.reduceat(rest, starts), sizes)] = -np.inf
+    return rest == -np.inf
+
+
 def best_scores(block: pa.Table, model: PackedWeights, digits: int) -> Iterator[pa.RecordBatch]:
     """Like ``all_scores``, but only each user's ``wanted`` best unrated movies leave the task, with their position."""
     ratings = _index_ratings(block, model)
     user_ids, wanted = ratings.users["user_id"].combine_chunks(), ratings.users["wanted"].to_numpy()
     for user, movie, score, rated in _score_runs(ratings, model):
-        user, movie, score = user[~rated], movie[~rated], score[~rated]
-        order = np.lexsort((-np.rint(score * 10.0**digits), user))
+        rounded, eligible = np.where(rated, -np.inf, np.rint(score * 10.0**digits)), ~rated
+        if len(user) and (most := wanted[user[0] : user[-1] + 1].max()) <= SHORT_LIST:
+            eligible &= _among_largest(user, rounded, most)
+        user, movie, score = user[eligible], movie[eligible], score[eligible]
+        order = np.lexsort((-rounded[eligible], user))
         position = np.arange(1, len(user) + 1) - np.searchsorted(user, user)
         kept = position <= wanted[user]
         best = order[kept]

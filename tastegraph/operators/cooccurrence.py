@@ -79,10 +79,10 @@ def history_cooccurrence(histories: DataFrame) -> DataFrame:
     return _count_pairs(cells, F.sum(F.col("times_a") * F.col("times_b") * F.col("copies_a")))
 
 
-def normalize_rows(matrix: DataFrame | Stored, value: str = "pair_count") -> DataFrame:
-    """Add ``weight``, each cell's share of the total of its ``movie_a``."""
+def normalize_rows(matrix: DataFrame | Stored, value: str = "pair_count", total_of: str | None = None) -> DataFrame:
+    """Add ``weight``, each cell's share of the total of its ``movie_a``, which may be the total of another column."""
     matrix = stored(matrix)
-    totals = matrix.derive(matrix.frame.groupBy("movie_a").agg(F.sum(value).alias("row_total")))
+    totals = matrix.derive(matrix.frame.groupBy("movie_a").agg(F.sum(total_of or value).alias("row_total")))
     weight = (F.col(value) / F.col("row_total")).alias("weight")
     return lookup(matrix.frame, totals, ["movie_a"]).select(*matrix.frame.columns, weight)
 

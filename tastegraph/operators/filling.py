@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import bucket_of, each_bucket
-from tastegraph.operators.cooccurrence import cooccurrence
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.ratings import CELL, with_user_mean
-from tastegraph.operators.scoring import Scorer
+from tastegraph.operators.scoring import cooccurrence_scorer
 from tastegraph.session import task_count
 from tastegraph.sources.scratch import Stored, materialize, stored
 
@@ -34,7 +33,7 @@ def mean_filled_scores(ratings: DataFrame | Stored) -> DataFrame:
     The filled matrix is never multiplied. Rows of the weights sum to 1, so only real ratings move a score off the mean.
     """
     ratings = stored(ratings)
-    moved = Scorer.normalizing(cooccurrence(ratings)).scores(with_user_mean(ratings), fill=F.col("user_mean"))
+    moved = cooccurrence_scorer(ratings).scores(with_user_mean(ratings), fill=F.col("user_mean"))
     return _complete(moved, "score", ratings.frame).select(*CELL, F.coalesce("score", "user_mean").alias("score"))
 
 

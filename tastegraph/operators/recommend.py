@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
-from tastegraph.operators.cooccurrence import PAIR, cooccurrence, cooccurrence_weights
+from tastegraph.operators.cooccurrence import PAIR, cooccurrence_weights
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL, count_raters, dedupe_ratings, with_user_mean
-from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user
+from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user, cooccurrence_scorer
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 DEFAULT_K = 3
@@ -21,7 +21,7 @@ def item_cf_scores(log: DataFrame, order_by: str | None = None, users: DataFrame
     it. ``users`` limits who is scored, not who feeds the model.
     """
     ratings = materialize(dedupe_ratings(log, order_by).select(*CELL, "rating", "row_count"))
-    scorer = Scorer.normalizing(cooccurrence(ratings, times="row_count"))
+    scorer = cooccurrence_scorer(ratings, times="row_count")
     if users is None:
         return scorer.scores(ratings)
     return scorer.scores(lookup(ratings.frame, users.select("user_id").distinct(), ["user_id"], "left_semi"))
@@ -30,7 +30,7 @@ def item_cf_scores(log: DataFrame, order_by: str | None = None, users: DataFrame
 def recommend_top_k(ratings: DataFrame | Stored, k: int = DEFAULT_K, mean_fill: bool = False) -> DataFrame:
     """Each user's ``k`` best unrated movies. With ``mean_fill`` unrated movies count as the user's mean, not as 0."""
     ratings = stored(ratings)
-    scorer = Scorer.normalizing(cooccurrence(ratings))
+    scorer = cooccurrence_scorer(ratings)
     if mean_fill:
         return scorer.recommend(with_user_mean(ratings), k, fill=F.col("user_mean"))
     return scorer.recommend(ratings, k)
@@ -82,7 +82,7 @@ def answer_requests(requests: DataFrame, ratings: DataFrame | Stored) -> DataFra
     asked = materialize(distinct, most=F.max("k"))
     histories = askers_ratings(asked.frame, ratings.frame)
 
-    lists = Scorer.normalizing(cooccurrence(ratings)).recommend(histories, F.col("k"))
+    lists = cooccurrence_scorer(ratings).recommend(histories, F.col("k"))
     personal = lookup(asked.frame, lists, ["user_id"]).where(F.col("position") <= F.col("k"))
 
     most = min(asked.totals["most"] or 0, ratings.rows)

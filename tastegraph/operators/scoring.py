@@ -1,6 +1,7 @@
 """The product of movie-to-movie weights and ratings: ``score(u, a) = sum over b of weight(a, b) * rating(u, b)``."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import Self
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions import kernels
 from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of
-from tastegraph.operators.cooccurrence import PAIR, normalize_rows
+from tastegraph.operators.cooccurrence import PAIR, cooccurrence, normalize_rows
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import TILES_PER_TASK, fits_broadcast, lookup, tiled_join
 from tastegraph.operators.ratings import CELL
@@ -23,6 +24,9 @@ LIST_COLUMNS = ("user_id", "position", "movie_id", "score")
 # So many products within arrays cost about as much as one row does in Spark.
 PRODUCTS_PER_ROW = 16
 
+# A history is not paired out if it alone would make more than this share of all pairs. Fewer than its inverse can.
+GIANT_SHARE = 1 / 8
+
 Kernel = Callable[[pa.Table, kernels.PackedWeights], Iterator[pa.RecordBatch]]
 
 
@@ -101,8 +105,7 @@ class Scorer:
             lists = best_per_user(lists, most).where(F.col("position") <= F.col("wanted"))
         return lists.select(*LIST_COLUMNS)
 
-    @staticmethod
-    def _prepare(ratings: DataFrame | Stored, fill: Column | float, *further: Column) -> Stored:
+    def _prepare(self, ratings: DataFrame | Stored, fill: Column | float, *further: Column) -> Stored:
         numbers = F.col("rating").cast("double"), F.lit(fill).cast("double").alias("fill")
         return stored(ratings.select(*CELL, *numbers, *further))
 
@@ -144,3 +147,42 @@ class Scorer:
         )
         tile = F.col("block") * shelf_count + F.col("shelf")
         return DataFrame.unionByName(*copies, allowMissingColumns=True).withColumn("tile", tile).drop("block", "shelf")
+
+
+def cooccurrence_scorer(cells: DataFrame | Stored, times: str | None = None) -> Scorer:
+    """A scorer with the ``cooccurrence_weights`` of these cells, built without pairing out giant histories."""
+    cells = stored(cells)
+    lengths = cells.frame.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("pairs"))
+    total, largest = lengths.agg(F.sum("pairs"), F.max("pairs")).first()
+    has_giants = total and largest > GIANT_SHARE * total and task_count(lengths.sparkSession, largest) > 1
+    if has_giants and dict(cells.frame.dtypes)["movie_id"] == "string":
+        return _GiantsApart(cells, times, lengths.where(F.col("pairs") > GIANT_SHARE * total))
+    return Scorer.normalizing(cooccurrence(cells, times))
+
+
+class _GiantsApart(Scorer):
+    """Co-occurrence weights in which a giant history takes n cells instead of n².
+
+    What such a history adds to a user's score is the same for all its movies, but for their row totals: the sum of the
+    user's ratings of its movies. So it enters the weights as one stand-in movie, which users rate with that sum.
+    """
+
+    def __init__(self, cells: Stored, times: str | None, giants: DataFrame):
+        stand_in = F.concat(F.lit(uuid.uuid4().hex), F.col("user_id").cast("string")).alias("stand_in")
+        giants = materialize(giants.select("user_id", stand_in))
+        counted = cells.frame.select(*CELL, (F.col(times) if times else F.lit(1)).cast("bigint").alias("times"))
+        self._members = materialize(lookup(counted, giants, ["user_id"]).drop("user_id"))
+
+        lengths = self._members.frame.groupBy("stand_in").agg(F.sum("times").alias("length"))
+        members = lookup(self._members.frame, self._members.derive(lengths), ["stand_in"])
+        stand_ins = members.select("movie_id", "stand_in", "times", F.col("times") * F.col("length"))
+        others = cooccurrence(cells.derive(lookup(counted, giants, ["user_id"], "left_anti")), "times")
+        matrix = others.withColumn("pairs_stood_for", F.col("pair_count")).union(stand_ins)
+        super().__init__(normalize_rows(matrix, total_of="pairs_stood_for"))
+
+    def _prepare(self, ratings: DataFrame | Stored, fill: Column | float, *further: Column) -> Stored:
+        own = super()._prepare(ratings, fill, *further).frame
+        per_user = [name for name in own.columns if name not in ("movie_id", "rating")]
+        shared = lookup(own, self._members, ["movie_id"]).groupBy(*per_user, F.col("stand_in").alias("movie_id"))
+        summed = F.col("fill") + F.sum(F.col("times") * (F.col("rating") - F.col("fill")))
+        return materialize(own.unionByName(shared.agg(summed.alias("rating"))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tastegraph.operators import cooccurrence, evaluation, filling, recommend, similarity
 from tastegraph.operators.cooccurrence import PAIR
 from tastegraph.operators.ratings import CELL, dedupe_ratings, hold_out_latest
-from tastegraph.operators.scoring import Scorer, partial_scores, sum_scores
+from tastegraph.operators.scoring import Scorer, cooccurrence_scorer, partial_scores, sum_scores
 from tastegraph.sources.tables import SCHEMAS, small_table
 from tests import samples
 from tests.samples import MOVIES, RATINGS_SCHEMA, at, log_rows
@@ -85,6 +85,27 @@ def test_lists_equal_a_dense_product_on_skewed_ratings(spark, either_way):
     np.testing.assert_allclose([score for _, _, score in tuples(scorer.scores(ratings))], scores.ravel(), atol=1e-12)
 
 
+def test_giant_histories_score_as_if_they_were_paired_out(spark, either_way):
+    rows = [*samples.skewed_ratings(seed=2, users=40, movies=300), *((-1, f"m{n}", 2.0) for n in range(150, 380))]
+    ratings = dedupe_ratings(small_table(spark, [*rows, *rows[::7], (-2, "apart", 1.0)], RATINGS_SCHEMA))
+    paired = Scorer(cooccurrence.cooccurrence_weights(ratings, "row_count"))
+    apart = cooccurrence_scorer(ratings, "row_count")
+    assert type(apart) is not Scorer
+    fill = F.col("user_id") % 3
+    assert_same_rows(apart.scores(ratings, fill), paired.scores(ratings, fill))
+    assert_same_rows(apart.recommend(ratings, 3), paired.recommend(ratings, 3))
+
+
+def test_a_giant_history_is_not_paired_out(spark):
+    """Its pairs would number ten billion."""
+    giant = spark.range(100_000).selectExpr("0L AS user_id", "format_string('m%06d', id) AS movie_id", "3D AS rating")
+    others = small_table(spark, [(1, "m000000", 4.0), (2, "m000000", 1.0), (2, "m099999", 1.0)], RATINGS_SCHEMA)
+    assert tuples(recommend.recommend_top_k(giant.union(others), k=2).where("user_id < 2")) == [
+        (1, 1, "m099999", pytest.approx(2 * 4 / 100_002)),
+        (1, 2, "m000001", pytest.approx(4 / 100_000)),
+    ]
+
+
 def test_a_wide_and_sparse_model_scores_like_the_sum_of_its_parts(spark):
     chain = [(user, f"m{user + step}", float(step)) for user in range(3000) for step in (0, 1)]
     weights = cooccurrence.cooccurrence_weights(small_table(spark, chain, RATINGS_SCHEMA))
