@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.incremental.versioned import VersionedTable
+from tastegraph.incremental.versioned import VersionedTable, fold_by
 from tastegraph.operators.graph import Graph, count_links, counted, usable_links
 from tastegraph.operators.groups import sorted_lists
 from tastegraph.operators.joins import lookup
@@ -21,7 +21,7 @@ def _of_latest_fetch() -> dict[str, Column]:
 def latest_fetches(recrawls: DataFrame) -> DataFrame:
     """``(page, dsts, fetched_at, fetch_id)`` of each page's latest successful fetch, with usable links, sorted."""
     succeeded = recrawls.where(F.isnotnull("dsts") & (F.col("page") != ""))
-    latest = succeeded.groupBy("page").agg(*(value.alias(name) for name, value in _of_latest_fetch().items()))
+    latest = fold_by(succeeded, ["page"], _of_latest_fetch())
     return latest.withColumn("dsts", F.sort_array(F.filter("dsts", lambda dst: dst != "")))
 
 
@@ -39,9 +39,9 @@ def step_probabilities(fetches: DataFrame) -> DataFrame:
 
 def apply_fetches(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """``(src, dst, link_count)`` after replacing the out-links of every fetched page. No page's links are gathered."""
-    latest = materialize(fetches.select("page", "dsts")).frame
-    kept = lookup(counted(links), latest.select(F.col("page").alias("src")), ["src"], "left_anti")
-    return kept.union(counted(fetched_links(latest)))
+    latest = materialize(fetches.select("page", "dsts"))
+    kept = lookup(counted(links), latest.derive(latest.frame.select(F.col("page").alias("src"))), ["src"], "left_anti")
+    return kept.union(counted(fetched_links(latest.frame)))
 
 
 class AdjacencyTable:

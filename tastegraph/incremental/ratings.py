@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import utc_date
-from tastegraph.incremental.versioned import VersionedTable
+from tastegraph.incremental.versioned import VersionedTable, fold_by
 from tastegraph.operators.ratings import CELL, current_ratings, unusable_rows, usable_rows
 from tastegraph.sources.scratch import materialize
 from tastegraph.sources.tables import SCHEMAS
@@ -45,13 +45,13 @@ class CurrentRatings:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._merged = {
+        fold = {
             "rating": F.max_by("rating", "rating_id"),
             "rating_id": F.max("rating_id"),
             "first_received_at": F.min("first_received_at"),
             "versions": F.sum("versions"),
         }
-        self.table = VersionedTable(spark, path, self.SCHEMA, CELL, fold=self._merged)
+        self.table = VersionedTable(spark, path, self.SCHEMA, CELL, fold)
         self.quarantine = VersionedTable(spark, f"{path}.quarantine", f"{SCHEMAS['ratings']}, reason string")
 
     def catch_up(self, log: DataFrame) -> None:
@@ -66,8 +66,7 @@ class CurrentRatings:
         """Insert the new pairs and update the known ones. False if the batch had been merged before."""
         events = usable_rows(log).select(*CELL, "rating", "rating_id", "received_at").distinct()
         rows = events.withColumnRenamed("received_at", "first_received_at").withColumn("versions", F.lit(1))
-        merged = rows.groupBy(*CELL).agg(*(value.alias(name) for name, value in self._merged.items()))
-        return self.table.commit(batch, merged)
+        return self.table.commit(batch, fold_by(rows, CELL, self.table.fold))
 
 
 class UserHistories:

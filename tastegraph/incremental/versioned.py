@@ -36,6 +36,11 @@ def _live(versions: list[_Version]) -> list[_Version]:
     return live[::-1]
 
 
+def fold_by(rows: DataFrame, key: Sequence[str], fold: Mapping[str, Column]) -> DataFrame:
+    """One row per key, with a column for each named aggregate."""
+    return rows.groupBy(*key).agg(*(value.alias(name) for name, value in fold.items()))
+
+
 class VersionedTable:
     """Each batch writes only its own rows, to a numbered folder; a read folds the rows that share a key.
 
@@ -43,7 +48,7 @@ class VersionedTable:
     and a batch whose name is already there is skipped. Nothing is renamed or deleted. One writer at a time is assumed.
 
     Without ``key`` rows are only appended. With it the latest row of a key wins, unless ``fold`` gives an associative
-    aggregate for each other column. Rows for which ``deleted`` holds remove their key.
+    aggregate for each other column. A batch has at most one row per key; one for which ``deleted`` holds removes it.
     """
 
     def __init__(
@@ -130,6 +135,6 @@ class VersionedTable:
             only = stored(only)
             rows = lookup(rows, only, only.frame.columns, "left_semi")
         if must_fold:
-            fold = self.fold or {name: F.max_by(name, "_number") for name in self.schema.names if name not in self.key}
-            rows = rows.groupBy(*self.key).agg(*(value.alias(name) for name, value in fold.items()))
+            latest = {name: F.max_by(name, "_number") for name in self.schema.names if name not in self.key}
+            rows = fold_by(rows, self.key, self.fold or latest)
         return rows.select(*self.schema.names)

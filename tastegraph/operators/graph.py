@@ -50,14 +50,10 @@ def link_ends(links: DataFrame, *carried: str) -> DataFrame:
     return links.select(ends.alias("page", "out_degree", "in_degree", "self_links"), *carried)
 
 
-def degree_sums() -> list[Column]:
-    """The aggregates that turn a page's ``link_ends`` into its degrees."""
-    return [F.sum(name).alias(name) for name in ("out_degree", "in_degree", "self_links")]
-
-
 def degrees(links: DataFrame) -> DataFrame:
     """``(page, out_degree, in_degree, self_links)`` for every page at either end of a link."""
-    return link_ends(counted(links)).groupBy("page").agg(*degree_sums())
+    sums = (F.sum(name).alias(name) for name in ("out_degree", "in_degree", "self_links"))
+    return link_ends(counted(links)).groupBy("page").agg(*sums)
 
 
 def is_dead_end() -> Column:

@@ -157,21 +157,44 @@ def peel_dead_ends(graph: Graph) -> tuple[DataFrame, DataFrame]:
     return pages.select("page", "removed_in", or_zero("links_left")), remaining.select("src", "dst", "link_count")
 
 
-def link_depth(graph: Graph, topic_pages: DataFrame) -> DataFrame:
-    """``(topic, page, hops)``: the fewest links from one of the topic's pages, for all pages that can be reached."""
-    reached = topic_starts(graph, topic_pages).frame.withColumns({"hops": F.lit(0), "is_new": F.lit(True)})
-    with propagation(graph.links.frame.select("src", "dst"), graph.shape) as links:
-        for hop in itertools.count(1):
-            arrived = links.send(reached.where("is_new")).select("topic", "dst", F.col("hops") + 1, "is_new")
-            both = reached.withColumn("is_new", F.lit(False)).union(arrived)
-            reached = both.groupBy("topic", "id").agg(F.min("hops").alias("hops"), F.bool_and("is_new").alias("is_new"))
-            if hop % HOPS_PER_CHECK:
-                reached = links.settle(reached)
-                continue
-            reached, found = checkpoint(reached, new=F.count_if("is_new"))
+def _advance(reached: DataFrame, links: DataFrame, shape: Shape, checks: int) -> tuple[DataFrame, bool]:
+    """Search on from the rows of ``(topic, id, hops, is_new)`` that are new, and tell whether some still are."""
+    nearest = F.min("hops").alias("hops"), F.bool_and("is_new").alias("is_new")
+
+    def hop(known: DataFrame) -> DataFrame:
+        arrived = flow.send(known.where("is_new")).select("topic", "dst", F.col("hops") + 1, "is_new")
+        return known.withColumn("is_new", F.lit(False)).union(arrived).groupBy("topic", "id").agg(*nearest)
+
+    with propagation(links, shape) as flow:
+        for _ in range(checks):
+            for _ in range(HOPS_PER_CHECK - 1):
+                reached = flow.settle(hop(reached))
+            reached, found = checkpoint(hop(reached), new=F.count_if("is_new"))
             if not found["new"]:
-                break
-    return lookup(reached, graph.pages.select("id", "page"), ["id"]).select("topic", "page", "hops")
+                return reached, False
+    return reached, True
+
+
+def link_depth(graph: Graph, topic_pages: DataFrame) -> DataFrame:
+    """``(topic, page, hops)``: the fewest links from one of the topic's pages, for all pages that can be reached.
+
+    A search of the web finds most pages in a few hops and then has a long, thin tail. So at doubling intervals the
+    pages that all topics have reached are put aside, with the links into them, and the tail runs on what is left.
+    """
+    starts = topic_starts(graph, topic_pages).frame
+    topics = starts.select("topic").distinct().count()
+    reached = starts.select("topic", "id", F.lit(0).alias("hops"), F.lit(True).alias("is_new"))
+    links, put_aside = graph.links.select("src", "dst"), []
+    for phase in itertools.count(1):
+        reached, goes_on = _advance(reached, links.frame, Shape(links.rows, graph.shape.widest), checks=2**phase)
+        if not goes_on:
+            break
+        done = materialize(reached.where(~F.col("is_new")).groupBy("id").count().where(F.col("count") == topics))
+        put_aside.append(lookup(reached, done, ["id"], "left_semi").select(*reached.columns))
+        reached = lookup(reached, done, ["id"], "left_anti").select(*reached.columns)
+        links = materialize(lookup(links.frame, done.renamed("dst", "count"), ["dst"], "left_anti"))
+    depths = reduce(DataFrame.union, put_aside, reached)
+    return lookup(depths, graph.pages.select("id", "page"), ["id"]).select("topic", "page", "hops")
 
 
 def page_supporters(graph: Graph, hops: int = 3, precision: int = 10) -> DataFrame:

@@ -85,7 +85,7 @@ def stream_graph_hazards(
     table = crawl.hazards_table(spark, f"{out}/pages")
     with landing.open(spark, data_dir, "links", out) as links:
         await_all(crawl.watch_hazards(links, table, f"{out}/checkpoint", landing.interval))
-    return table.read()
+    return table.read().drop("self_links")
 
 
 def stream_recrawl_adjacency(

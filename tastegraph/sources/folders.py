@@ -1,7 +1,8 @@
-"""Questions about folders on any file system that Spark can reach. Nothing here deletes."""
+"""The bookkeeping of restartable jobs, on any file system that Spark can reach. Nothing here deletes."""
 
 import logging
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -61,3 +62,15 @@ def needs_writing(spark: SparkSession, path: str) -> bool:
             raise OSError(f"could not set aside the incomplete folder {path}")
         logger.warning("kept the incomplete folder %s as %s", path, aside.toString())
     return True
+
+
+def pin(spark: SparkSession, path: str, line: str) -> None:
+    """Keep one line in a small file, or, if the file holds one already, insist that it is the same."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        kept = spark.read.text(path).first()
+        if kept is not None and kept.value != line:
+            raise ValueError(f"this run was begun with '{kept.value}', as {path} says, and cannot go on with '{line}'")
+        return
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(f"{line}\n".encode())

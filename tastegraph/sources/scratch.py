@@ -63,7 +63,7 @@ class Stored:
         return replace(self, frame=self.frame.toDF(*names))
 
     def derive(self, frame: DataFrame) -> "Stored":
-        """Pass the bounds on to a filter or summary of this table, one with no more rows and no wider ones.
+        """Pass the bounds on to a filter or summary of this table, one that has no more rows or bytes.
 
         That proves the summary of a small table small without saving it. The bounds may be far too high, though.
         """

@@ -4,9 +4,10 @@ Every job takes a ``checkpoint`` folder and an ``interval`` such as ``"1 minute"
 the input that is there and stops.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegraph.incremental.versioned import VersionedTable
@@ -50,17 +51,33 @@ def for_each_batch(
         return _triggered(stream, checkpoint, interval).outputMode("update").foreachBatch(handle).start()
 
 
-def commit_to(stream: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Commit the rows that each batch of a stateful stream updates."""
+def commit_to(
+    stream: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    table: VersionedTable,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Commit a summary of the rows that each batch of a stateful stream updates."""
 
     def commit(batch: str, rows: DataFrame) -> None:
-        if not table.commit(batch, rows):
+        if not table.commit(batch, summarize(rows)):
             # The table has the batch already, but Spark's state only takes it in when its rows are computed.
             rows.write.format("noop").mode("append").save()
 
     return for_each_batch(stream, commit, checkpoint, interval)
 
 
+def sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key in each batch that holds it, with ``aggregates`` over all batches. ``is_new`` marks the first.
+
+    Unlike ``dropDuplicates``, this combines copies before the shuffle, so that a flood of them cannot land on one task.
+    Within a stream the current time is that of the batch, and stays the same if the batch is repeated.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    return stamped.groupBy(*key).agg((F.min("_batch") == F.max("_batch")).alias("is_new"), *aggregates)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails, the others are stopped."""
     try:

@@ -5,33 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegraph.incremental.crawl import AdjacencyTable, RankedCrawl
-from tastegraph.incremental.versioned import VersionedTable
-from tastegraph.operators.graph import degree_sums, is_dead_end, is_self_trap, link_ends, usable_links
-from tastegraph.streaming.batches import commit_to, for_each_batch
+from tastegraph.incremental.versioned import VersionedTable, fold_by
+from tastegraph.operators.graph import link_ends, usable_links
+from tastegraph.streaming.batches import commit_to, for_each_batch, sightings
 
 
 def hazards_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Each page's numbers of distinct neighbours, its ``state`` and when it was first seen."""
-    schema = "page string, out_pages bigint, in_pages bigint, state string, first_seen_at timestamp"
-    return VersionedTable(spark, path, schema, ["page"])
+    """Each page's numbers of distinct neighbours, whether it is one of them, its ``state``, and when it was first seen.
+
+    The state, ``dead_end``, ``self_trap`` or ``ok``, is worked out afresh whenever a batch adds to a page.
+    """
+    out_pages, to_itself = F.sum("out_pages"), F.sum("self_links")
+    fold = {
+        "out_pages": out_pages,
+        "in_pages": F.sum("in_pages"),
+        "self_links": to_itself,
+        "state": F.when(out_pages == 0, "dead_end").when(out_pages == to_itself, "self_trap").otherwise("ok"),
+        "first_seen_at": F.min("first_seen_at"),
+    }
+    schema = "page string, out_pages bigint, in_pages bigint, self_links bigint, state string, first_seen_at timestamp"
+    return VersionedTable(spark, path, schema, ["page"], fold)
 
 
 def watch_hazards(
     links: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a ``hazards_table`` current. A page is a ``dead_end``, a ``self_trap`` or ``ok``, until a link changes that.
+    """Keep a ``hazards_table`` current. The stream's state is one key per distinct link, not a list per page."""
 
-    The state is one key per distinct link and a few numbers per page; no page holds a list of its neighbours.
-    """
-    usable = usable_links(links)
-    # Only a link's first sighting counts, but any sighting may be the earliest.
-    new = usable.select("src", "dst").dropDuplicates().withColumn("link_count", F.lit(1).cast("bigint"))
-    sightings = usable.select("src", "dst", F.lit(0).cast("bigint").alias("link_count"), "seen_at")
-    ends = link_ends(new.unionByName(sightings, allowMissingColumns=True), "seen_at")
-    pages = ends.groupBy("page").agg(*degree_sums(), F.min("seen_at").alias("first_seen_at"))
-    state = F.when(is_dead_end(), "dead_end").when(is_self_trap(), "self_trap").otherwise("ok")
-    named = pages.withColumn("state", state).withColumnsRenamed({"out_degree": "out_pages", "in_degree": "in_pages"})
-    return commit_to(named, table, checkpoint, interval)
+    def additions(seen: DataFrame) -> DataFrame:
+        # Only a link's first sighting counts, but any sighting may be the earliest.
+        ends = link_ends(seen.withColumn("link_count", F.col("is_new").cast("bigint")), "first_seen_at")
+        named = ends.withColumnsRenamed({"out_degree": "out_pages", "in_degree": "in_pages"})
+        return fold_by(named, table.key, table.fold)
+
+    seen = sightings(usable_links(links), ["src", "dst"], F.min("seen_at").alias("first_seen_at"))
+    return commit_to(seen, additions, table, checkpoint, interval)
 
 
 def follow_fetches(

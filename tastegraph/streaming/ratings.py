@@ -11,7 +11,7 @@ from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.operators.ratings import usable_rows
 from tastegraph.sources.formats import RATINGS
 from tastegraph.sources.text_files import Quarantine
-from tastegraph.streaming.batches import append_to, commit_to, for_each_batch
+from tastegraph.streaming.batches import append_to, commit_to, for_each_batch, sightings
 
 
 def ingest_rating_files(
@@ -42,7 +42,14 @@ def keep_cooccurrence(
 def activity_table(spark: SparkSession, path: str) -> VersionedTable:
     """The number and mean of each movie's ratings per UTC day."""
     schema = "rated_on date, movie_id string, rating_count bigint, mean_rating double"
-    return VersionedTable(spark, path, schema, ["rated_on", "movie_id"])
+    count = F.sum("rating_count")
+    fold = {"rating_count": count, "mean_rating": F.sum(F.col("mean_rating") * F.col("rating_count")) / count}
+    return VersionedTable(spark, path, schema, ["rated_on", "movie_id"], fold)
+
+
+def _daily_activity(seen: DataFrame) -> DataFrame:
+    days = seen.where("is_new").groupBy("rated_on", "movie_id")
+    return days.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
 
 
 def keep_movie_activity(
@@ -56,9 +63,7 @@ def keep_movie_activity(
     dated = usable_rows(log).where(F.isnotnull("rated_at"))
     is_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > MICROS_PER_DAY
     on_time = dated.where(~is_late).select("rating_id", utc_date("rated_at").alias("rated_on"), "movie_id", "rating")
-    days = on_time.dropDuplicates(["rating_id"]).groupBy("rated_on", "movie_id")
-    daily = days.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
     return (
-        commit_to(daily, table, f"{checkpoint}/daily", interval),
+        commit_to(sightings(on_time, on_time.columns), _daily_activity, table, f"{checkpoint}/daily", interval),
         append_to(dated.where(is_late), late_dir, f"{checkpoint}/late", interval),
     )

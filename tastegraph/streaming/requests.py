@@ -14,7 +14,7 @@ from tastegraph.operators.joins import lookup
 from tastegraph.operators.recommend import askers_ratings, wanted_count
 from tastegraph.operators.scoring import Scorer
 from tastegraph.sources.scratch import materialize
-from tastegraph.streaming.batches import for_each_batch
+from tastegraph.streaming.batches import for_each_batch, sightings
 
 
 @dataclass(frozen=True)
@@ -46,12 +46,12 @@ def serve_requests(
     scorer = Scorer(model.weights)
 
     def answer(batch: str, rows: DataFrame) -> None:
-        asked = materialize(rows).frame
+        asked = materialize(rows.where("is_new")).frame
         offers = scorer.recommend(askers_ratings(asked, model.ratings), F.col("k"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "movie_id")))
         lists = offers.groupBy("user_id").agg(in_order["movie_id"].alias("best"))
         movie_ids = F.coalesce(F.slice("best", 1, "k"), F.array())
         table.commit(batch, lookup(asked, lists, ["user_id"], "left").withColumn("movie_ids", movie_ids))
 
-    first_deliveries = requests.select("request_id", "user_id", wanted_count()).dropDuplicates(["request_id"])
-    return for_each_batch(first_deliveries, answer, checkpoint, interval)
+    deliveries = requests.select("request_id", "user_id", wanted_count())
+    return for_each_batch(sightings(deliveries, deliveries.columns), answer, checkpoint, interval)

@@ -1,4 +1,4 @@
-"""Small inputs, made up for the tests."""
+"""Small inputs: two worked examples, and generators of rows that are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta

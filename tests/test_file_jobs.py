@@ -182,6 +182,8 @@ def test_a_stopped_ranking_run_continues_from_its_last_complete_vector(spark, tm
 
     everything = file_states(tmp_path)
     assert ranking.run_pagerank(spark, links, prefix, 4, **options) == 4
+    with pytest.raises(ValueError, match="was begun with"):
+        ranking.run_pagerank(spark, links, prefix, 5, Damping(0.3), digits=None)
     assert file_states(tmp_path) == everything
 
 

@@ -134,7 +134,8 @@ def test_hazard_flags_are_cleared_by_later_links(spark, tmp_path):
     assert keyed(table.read(), "page", "state") == {"a": "ok", "b": "dead_end", "t": "self_trap"}
     feed.land([("a", "b", at(2)), ("b", "b", at(9)), ("t", "a", None)])
     run(lambda: crawl.watch_hazards(feed.stream, table, feed.checkpoint))
-    assert tuples(table.read()) == [("a", 1, 1, "ok", at(2)), ("b", 1, 2, "self_trap", at(2)), ("t", 2, 1, "ok", None)]
+    expected = [("a", 1, 1, 0, "ok", at(2)), ("b", 1, 2, 1, "self_trap", at(2)), ("t", 2, 1, 1, "ok", None)]
+    assert tuples(table.read()) == expected
 
 
 def test_links_that_have_disappeared_lose_their_probabilities(spark, tmp_path):
