@@ -102,10 +102,10 @@ def run_pagerank(
     With ``contribution_prefix``, what vector i sends is saved as ``<contribution_prefix>i``. A run carries on from the
     last complete vector that it finds and returns that vector's number. Every step starts from the saved files of the
     one before, so a restarted run gives what an unbroken one would. To that end it also has to keep the damping and
-    rounding, which are noted in ``<rank_prefix>options``.
+    rounding, which are noted in ``<rank_prefix>-options``.
     """
     kept, sent = (damping.kept, damping.sent) if damping else (None, 1.0)
-    folders.pin(spark, f"{rank_prefix}options", f"kept={kept} sent={sent} digits={digits}")
+    folders.pin(spark, f"{rank_prefix}-options", f"kept={kept} sent={sent} digits={digits}")
     finished = last_finished_step(spark, rank_prefix, steps)
     if finished >= steps:
         return finished

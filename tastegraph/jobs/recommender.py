@@ -1,6 +1,6 @@
 """The recommender over text files, as five stages that can run alone or as one restartable job.
 
-ratings -> histories -> counts -> weights -> partial scores -> scores
+ratings -> histories -> counts -> weights -> partial scores -> scores, and from those each user's top k
 
 A stage refuses an output folder that exists. Bad input lines go to ``<output>.quarantine``; with ``strict`` they fail
 the stage instead.

@@ -66,7 +66,10 @@ def _improve(links: DataFrame) -> Stored | None:
 
 
 def _sweep(flow: Propagation, nodes: Stored, total: float, sweep: int) -> DataFrame:
-    """Let all nodes choose a cluster at once. ``worth`` is what each added to the modularity before it moved."""
+    """Let all nodes choose a cluster at once.
+
+    ``worth`` is what each added to the modularity before it moved, and ``eager`` whether it saw a better cluster.
+    """
     masses = nodes.derive(nodes.frame.groupBy("label").agg(F.sum("degree").alias("mass")))
     placed = nodes.derive(lookup(nodes.frame, masses, ["label"]).select("id", "degree", "label", "mass"))
     offered = flow.send(placed.frame.select("id", "label", "mass").toDF("id", "target", "target_mass"))

@@ -53,6 +53,7 @@ class _Walk:
         return self._moves.send(vector).groupBy(self._arrival).agg(*self._sums)
 
     def run(self, vector: DataFrame, steps: int, save: bool = True, on_step: OnStep | None = None) -> DataFrame:
+        """Several steps, of which the last is saved if ``save`` is set."""
         for step in range(1, steps + 1):
             vector = self._moves.settle(self._step(vector), last=save and step == steps)
             if on_step:
@@ -77,6 +78,7 @@ def _uniform(graph: Graph, lanes: Sequence[str] = (RANK,)) -> Stored:
 
 
 def _damped_moves(graph: Graph, damping: Damping | None) -> tuple[DataFrame, Shape]:
+    """A move along every link and, if damped, one from each page to itself."""
     if damping is None:
         return graph.transitions().withColumnRenamed("prob", _weight(RANK)), graph.shape
     follow = graph.transitions().select("src", "dst", (F.col("prob") * damping.sent).alias(_weight(RANK)))
@@ -162,6 +164,8 @@ def pagerank_converged(
 
 
 def _teleport_moves(graph: Graph, betas: Mapping[str, float], restart: Stored) -> tuple[DataFrame, Shape]:
+    """Moves along the links, from every page to the pool, and from the pool to wherever a restart leads next."""
+
     def weights(of: Callable[[Damping], Column]) -> list[Column]:
         return [of(Damping(beta)).alias(_weight(lane)) for lane, beta in betas.items()]
 

@@ -155,6 +155,7 @@ def cooccurrence_scorer(cells: DataFrame | Stored, times: str | None = None) ->
     lengths = cells.frame.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("pairs"))
     total, largest = lengths.agg(F.sum("pairs"), F.max("pairs")).first()
     has_giants = total and largest > GIANT_SHARE * total and task_count(lengths.sparkSession, largest) > 1
+    # A stand-in needs an id that no real movie has, which only text can be sure to offer.
     if has_giants and dict(cells.frame.dtypes)["movie_id"] == "string":
         return _GiantsApart(cells, times, lengths.where(F.col("pairs") > GIANT_SHARE * total))
     return Scorer.normalizing(cooccurrence(cells, times))
@@ -175,9 +176,14 @@ class _GiantsApart(Scorer):
 
         lengths = self._members.frame.groupBy("stand_in").agg(F.sum("times").alias("length"))
         members = lookup(self._members.frame, self._members.derive(lengths), ["stand_in"])
-        stand_ins = members.select("movie_id", "stand_in", "times", F.col("times") * F.col("length"))
+        stand_ins = members.select(
+            F.col("movie_id").alias("movie_a"),
+            F.col("stand_in").alias("movie_b"),
+            F.col("times").alias("pair_count"),
+            (F.col("times") * F.col("length")).alias("pairs_stood_for"),
+        )
         others = cooccurrence(cells.derive(lookup(counted, giants, ["user_id"], "left_anti")), "times")
-        matrix = others.withColumn("pairs_stood_for", F.col("pair_count")).union(stand_ins)
+        matrix = others.withColumn("pairs_stood_for", F.col("pair_count")).unionByName(stand_ins)
         super().__init__(normalize_rows(matrix, total_of="pairs_stood_for"))
 
     def _prepare(self, ratings: DataFrame | Stored, fill: Column | float, *further: Column) -> Stored:

@@ -68,6 +68,7 @@ def approx_audience_overlap(cells: DataFrame, threshold: float = 0.2, hashes: in
     signature = F.col("signature")
     band_starts = F.sequence(F.lit(0), F.lit(hashes - 2), F.lit(2))
     bands = F.transform(band_starts, lambda start: F.xxhash64(signature[start], signature[start + 1]))
+    # A band value takes the place of a user: it brings together the audiences that share it.
     buckets = audiences.frame.select(F.explode(bands).alias("user_id"), "movie_id")
     agreeing = item_pairs(buckets).groupBy(*PAIR).count().where(F.col("count") >= 2)
     candidates = with_movie_columns(agreeing, audiences)

@@ -60,6 +60,7 @@ def link_components(graph: Graph) -> DataFrame:
 
 
 def _labelled(links: DataFrame, labels: Stored) -> DataFrame:
+    """Add ``src_label`` and ``dst_label``, null for a page without one."""
     for end in ("src", "dst"):
         links = lookup(links, labels.renamed(end, f"{end}_label"), [end], "left")
     return links
@@ -126,6 +127,11 @@ def _removal_waves(graph: Graph) -> Stored:
 
 
 def _splice_out(paths: DataFrame, simple: Stored) -> DataFrame:
+    """Extend the paths that lead to a simple page through it.
+
+    A simple page has the length of its longest ``ended`` path and, unless its fate is known, one open path to ``next``
+    of length ``onward``.
+    """
     known = simple.frame.where(F.isnull("next")).select(F.col("id").alias("src"), *_path(None, F.col("ended")))
     unknown = lookup(paths, simple.derive(known.select("src")), ["src"], "left_anti")
     met = lookup(unknown, simple.renamed("dst", "ended", "next", "onward"), ["dst"], "left")
