@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators.graph import Graph, usable_links
 from tastegraph.operators.ratings import current_ratings, hold_out_latest, rated_cells
-from tastegraph.sources.scratch import Stored, materialize, scratch_path
+from tastegraph.sources.scratch import Stored, materialize, new_path
 from tastegraph.sources.tables import read_table
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that the caller chose, or else a new one."""
-    return out_dir or scratch_path(spark, "output")
+    return out_dir or new_path(spark, "output")
 
 
 def ratings(spark: SparkSession, data_dir: str) -> Stored:

@@ -39,11 +39,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def new_path(spark: SparkSession, label: str) -> str:
     """A path in the checkpoint folder that nothing has used yet."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path whose content lasts only as long as the ``scratch_scope`` around it, if there is one."""
+    path = new_path(spark, label)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
 @dataclass(frozen=True)
 class Stored:
     """A saved table, or a frame derived from one, with upper bounds on its rows and on the bytes of its values."""
@@ -96,16 +104,12 @@ def save_table(frame: DataFrame, path: str, **totals: Column) -> Stored:
 
 def materialize(frame: DataFrame, **totals: Column) -> Stored:
     """Compute a frame once into a scratch table, which cuts its lineage and measures it."""
-    path = scratch_path(frame.sparkSession, "table")
-    table = save_table(frame, path, **totals)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
-    return table
+    return save_table(frame, scratch_path(frame.sparkSession, "table"), **totals)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the scratch tables that ``materialize`` created inside it, and nothing else.
+    """When the block ends, remove the scratch tables and folders that were created inside it, and nothing else.
 
     Frames that read those tables must have been written out or collected by then.
     """
