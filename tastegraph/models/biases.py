@@ -11,7 +11,7 @@ from tastegraph.models.base import TableModel
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.propagation import Propagation, propagation
 from tastegraph.operators.ratings import CELL
-from tastegraph.sources.scratch import checkpoint, materialize
+from tastegraph.sources.scratch import materialize
 
 SWEEPS_PER_CHECK = 3
 
@@ -52,7 +52,7 @@ class BiasModel(TableModel):
                     movies = by_user.settle(other_side(by_user, before))
                     users = other_side(by_movie, movies)
                 compared = users.join(before.select("id", F.col("bias").alias("before")), "id")
-                users, found = checkpoint(compared, residual=residual)
+                users, found = by_movie.checkpoint(compared, residual=residual)
                 if tolerance is None or (found["residual"] or 0.0) <= tolerance * penalty:
                     break
 

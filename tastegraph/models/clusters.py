@@ -54,7 +54,8 @@ def _improve(links: DataFrame) -> Stored | None:
     tried: list[tuple[float, Stored]] = []
     with propagation(ties.union(nodes.frame.select("id", "id", F.lit(0)))) as flow:
         for sweep in itertools.count():
-            moved = materialize(_sweep(flow, nodes, total, sweep), quality=F.sum("worth") / total, eager=F.max("eager"))
+            swept = _sweep(flow, nodes, total, sweep)
+            moved = flow.materialize(swept, quality=F.sum("worth") / total, eager=F.max("eager"))
             tried.append((moved.totals["quality"], nodes))
             qualities = [quality for quality, _ in tried]
             # Simultaneous moves can undo each other, so one poor sweep is forgiven.

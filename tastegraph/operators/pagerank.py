@@ -22,7 +22,7 @@ from tastegraph.operators.graph import SPARE_ID, Graph, is_dead_end, with_pages
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.propagation import Propagation, Shape, propagation
 from tastegraph.operators.rank_steps import DEFAULT_BETA, Damping, highest_ranks
-from tastegraph.sources.scratch import Stored, checkpoint, materialize, stored
+from tastegraph.sources.scratch import Stored, materialize, stored
 from tastegraph.sources.tables import small_table
 
 DEFAULT_ITERATIONS = 30
@@ -64,7 +64,7 @@ class _Walk:
         """One saved step, and the sum of absolute changes in each lane."""
         before = vector.withColumnsRenamed({lane: f"{lane}_before" for lane in self._lanes})
         changes = {lane: F.sum(F.abs(F.col(lane) - F.col(f"{lane}_before"))) for lane in self._lanes}
-        both, found = checkpoint(self._step(vector).join(before, "id", "full").fillna(0.0), **changes)
+        both, found = self._moves.checkpoint(self._step(vector).join(before, "id", "full").fillna(0.0), **changes)
         return both.select("id", *self._lanes), {lane: change or 0.0 for lane, change in found.items()}
 
 

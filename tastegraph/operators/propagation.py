@@ -1,16 +1,15 @@
 """Sending values along the same links over and over, at one shuffle per step."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.functions.numbers import bucket_of, each_bucket
-from tastegraph.operators.joins import TILES_PER_TASK
-from tastegraph.session import settings, task_count
-from tastegraph.sources.scratch import checkpoint_root, materialize
+from tastegraph.session import in_session, private_session, task_count
+from tastegraph.sources.scratch import Stored, checkpoint, checkpoint_root, cut_lineage, materialize
 
 # A lost executor costs at most this many steps.
 STEPS_PER_CHECKPOINT = 10
@@ -23,62 +22,82 @@ class Shape(NamedTuple):
     widest: int
 
 
+class _Hubs(NamedTuple):
+    sources: list
+    links: DataFrame
+
+
 class Propagation:
-    """Links that stay cached, partitioned and sorted by source. Get one from ``propagation``."""
+    """Links that stay cached, partitioned and sorted by source. Get one from ``propagation``.
+
+    Steps run in the links' own session. What is saved for good comes back as a frame of the caller's.
+    """
 
-    def __init__(self, links: DataFrame, hubs: DataFrame | None):
-        self._links, self._hubs = links, hubs
+    def __init__(self, caller: SparkSession, links: DataFrame, hubs: _Hubs | None):
+        self._caller, self._session, self._links, self._hubs = caller, links.sparkSession, links, hubs
         self._steps = 0
 
     def send(self, values: DataFrame, key: str = "id", how: str = "inner") -> DataFrame:
         """Each link joined with the values of its source. With ``how="left"`` links without values stay."""
         values = values.withColumnRenamed(key, "src")
+        sent = self._links.join(values, "src", how)
         if self._hubs is None:
-            return self._links.join(values, "src", how)
-        copies = _with_slices(values, self._hubs).withColumn("slice", each_bucket(F.col("slice")))
-        return self._links.join(copies, ["src", "slice"], how).drop("slice")
+            return sent
+        of_hubs = values.where(F.col("src").isin(self._hubs.sources))
+        return sent.union(self._hubs.links.join(F.broadcast(of_hubs), "src", how))
 
-    def settle(self, result: DataFrame, last: bool = False) -> DataFrame:
-        """End a step. Its plan is always cut, so plans stay flat; every few steps and at the end it is also saved."""
+    def settle(self, result: DataFrame, last: bool = False, reused: bool = False) -> DataFrame:
+        """End a step. Its plan is always cut, so plans stay flat.
+
+        It is also saved every few steps, at the end, and if it is ``reused``, as it is when hubs have to be looked up.
+        """
         self._steps += 1
-        return result.checkpoint(eager=last or self._steps % STEPS_PER_CHECKPOINT == 0)
+        must_save = last or reused or self._hubs is not None or self._steps % STEPS_PER_CHECKPOINT == 0
+        settled = cut_lineage(in_session(self._session, result), eager=must_save)
+        return in_session(self._caller, settled) if last else settled
 
+    def checkpoint(self, result: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """End a step by saving it, and take the aggregates in ``totals`` in the same pass."""
+        saved, found = checkpoint(in_session(self._session, result), **totals)
+        return in_session(self._caller, saved), found
 
-def _with_slices(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(hubs), "src", "left").fillna(1, ["slice"])
+    def materialize(self, result: DataFrame, **totals: Column) -> Stored:
+        """End a step in a measured scratch table."""
+        table = materialize(in_session(self._session, result), **totals)
+        return replace(table, frame=in_session(self._caller, table.frame))
 
 
 @contextmanager
 def propagation(links: DataFrame, shape: Shape | None = None) -> Iterator[Propagation]:
     """Hold ``(src, dst, ...)`` links ready for iteration, and release them afterwards.
 
-    Inside the block every shuffle has as many partitions as the links, and adaptive planning, which would merge some,
-    is off. Values grouped by destination then already lie where the next step needs them.
+    In the session of the steps every shuffle has as many partitions as the links, and adaptive planning, which would
+    merge some, is off. Values grouped by destination then already lie where the next step needs them.
 
     A much-linked destination is harmless, as each task sums its own share first. A hub, a source with more than one
-    task's share of the links, is cut into slices that each get a copy of its values. There are fewer hubs than tasks,
-    which bounds their broadcast.
+    task's share of the links, has its links spread over all tasks and its values broadcast to them. There are fewer
+    hubs than tasks, which bounds that broadcast.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
     degrees = links.groupBy("src").agg(F.count("*").alias("degree"))
     total, widest = shape or degrees.agg(F.sum("degree"), F.max("degree")).first()
     tasks = task_count(spark, total or 0)
-    keys, hubs = ["src"], None
-    if tasks > 1 and widest > total / tasks:
-        shares = F.col("degree") / (total / tasks)
-        found = materialize(degrees.where(shares > 1).select("src", F.ceil(TILES_PER_TASK * shares).alias("slice")))
-        if found.rows:
-            keys, hubs = ["src", "slice"], found.frame
-            links = _with_slices(links, hubs).withColumn("slice", bucket_of(F.col("slice"), "dst"))
+    may_have_hubs = tasks > 1 and widest > total / tasks
+    sources = [row.src for row in degrees.where(F.col("degree") > total / tasks).collect()] if may_have_hubs else []
     fixed_partitions = {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.shuffle.partitions": tasks,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    with settings(spark, fixed_partitions):
-        held = links.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
-        try:
-            yield Propagation(held, hubs)
-        finally:
-            held.unpersist()
+    links, hubs = in_session(private_session(spark, fixed_partitions), links), None
+    with ExitStack() as releases:
+
+        def held(rows: DataFrame) -> DataFrame:
+            releases.callback(rows.unpersist)
+            return rows.persist()
+
+        if sources:
+            from_hub = F.col("src").isin(sources)
+            links, hubs = links.where(~from_hub), _Hubs(sources, held(links.where(from_hub).repartition(tasks)))
+        yield Propagation(spark, held(links.repartition(tasks, "src").sortWithinPartitions("src")), hubs)

@@ -13,7 +13,7 @@ from tastegraph.operators.joins import lookup
 from tastegraph.operators.pagerank import DEFAULT_ITERATIONS, RANK, pagerank_teleport, teleporting_lanes
 from tastegraph.operators.propagation import propagation
 from tastegraph.operators.rank_steps import DEFAULT_BETA, Damping
-from tastegraph.sources.scratch import checkpoint, materialize
+from tastegraph.sources.scratch import materialize
 from tastegraph.sources.tables import small_table
 
 VARIANTS = ("plain", "damped", "teleport")
@@ -105,7 +105,7 @@ def rank_mass_trace(graph: Graph, iterations: int = DEFAULT_ITERATIONS, beta: fl
             flow = links.send(vectors).groupBy(F.col("dst").alias("id")).agg(*flows)
             teleport = (followed + (damping.sent * on_dead_ends + damping.kept) * even).alias("teleport")
             stepped = vectors.join(flow, "id", "left").select("id", "out_degree", *before, plain, damped, teleport)
-            vectors, found = checkpoint(stepped, **measures)
+            vectors, found = links.checkpoint(stepped, **measures)
             on_dead_ends = found["teleport_dead_end_rank"]
             for variant in VARIANTS:
                 trace.append((variant, iteration, *(found[name] for name in measures if name.startswith(variant))))

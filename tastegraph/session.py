@@ -1,10 +1,11 @@
 """Sessions, scoped settings and the sizing rules that all operators share."""
 
 import math
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.tastegraph.taskRows"
 BROADCAST_BYTES = "spark.tastegraph.broadcastBytes"
@@ -14,7 +15,6 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 # An idle core is worth a task of its own from this fraction of a full task upwards.
 SMALLEST_TASK = 1 / 64
-MOST_TASKS_PER_CORE = 32
 
 
 def build_session(name: str, master: str | None = None, conf: Mapping[str, object] | None = None) -> SparkSession:
@@ -50,6 +50,26 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def private_session(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
+    """A session like this one but for some settings. It shares the cluster and the cache, and disturbs nobody."""
+    session = spark.newSession()
+    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | dict(values)).items():
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows as a frame of this session, whose settings then apply to it."""
+    if frame.sparkSession is spark:
+        return frame
+    name = f"handover_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that an operator may send to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
@@ -70,5 +90,4 @@ def task_count(spark: SparkSession, rows: float) -> int:
     cores = spark.sparkContext.defaultParallelism
     if full_tasks <= cores:
         return max(1, min(cores, math.ceil(full_tasks / SMALLEST_TASK)))
-    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_TASKS_PER_CORE * cores)
-    return min(math.ceil(full_tasks / cores) * cores, most)
+    return math.ceil(full_tasks / cores) * cores

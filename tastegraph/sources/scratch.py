@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
@@ -46,7 +46,10 @@ def new_path(spark: SparkSession, label: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path whose content lasts only as long as the ``scratch_scope`` around it, if there is one."""
-    path = new_path(spark, label)
+    return _in_scope(new_path(spark, label))
+
+
+def _in_scope(path: str) -> str:
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
     return path
@@ -102,6 +105,11 @@ def save_table(frame: DataFrame, path: str, **totals: Column) -> Stored:
     return Stored(saved, found.pop("_rows"), found.pop("_size") or 0, found)
 
 
+def saved_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table at ``path``. It is built and written first, unless an earlier run has finished it."""
+    return save_table(build(), path).frame if folders.needs_writing(spark, path) else spark.read.parquet(path)
+
+
 def materialize(frame: DataFrame, **totals: Column) -> Stored:
     """Compute a frame once into a scratch table, which cuts its lineage and measures it."""
     return save_table(frame, scratch_path(frame.sparkSession, "table"), **totals)
@@ -109,9 +117,9 @@ def materialize(frame: DataFrame, **totals: Column) -> Stored:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the scratch tables and folders that were created inside it, and nothing else.
+    """When the block ends, remove the scratch tables, folders and checkpoints made inside it, and nothing else.
 
-    Frames that read those tables must have been written out or collected by then.
+    Frames that read them must have been written out or collected by then.
     """
     made: list[str] = []
     token = _made_in_scope.set(made)
@@ -129,9 +137,16 @@ def stored(table: DataFrame | Stored) -> Stored:
     return table if isinstance(table, Stored) else materialize(table)
 
 
+def cut_lineage(frame: DataFrame, eager: bool = True) -> DataFrame:
+    """Take a reliable checkpoint, which keeps the frame's partitioning: now, or once an action has computed it."""
+    root = checkpoint_root(frame.sparkSession)
+    saved = frame.checkpoint(eager)
+    _in_scope(f"{root}/rdd-{saved._jdf.logicalPlan().rdd().id()}")
+    return saved
+
+
 def checkpoint(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Take a reliable checkpoint, which keeps the frame's partitioning, and ``totals`` in the same pass."""
-    checkpoint_root(frame.sparkSession)
+    """Cut the lineage now, and take the aggregates in ``totals`` in the same pass."""
     observation = Observation()
-    saved = frame.observe(observation, *(total.alias(name) for name, total in totals.items())).checkpoint()
+    saved = cut_lineage(frame.observe(observation, *(total.alias(name) for name, total in totals.items())))
     return saved, observation.get

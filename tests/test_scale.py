@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tastegraph.operators import pagerank
 from tastegraph.operators.cooccurrence import item_pairs
+from tastegraph.operators.graph import Graph
 from tastegraph.operators.groups import number_rows, top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.propagation import STEPS_PER_CHECKPOINT, propagation
 from tastegraph.plans import recommendations
-from tastegraph.session import BROADCAST_BYTES, TASK_ROWS, settings
+from tastegraph.session import BROADCAST_BYTES, TASK_ROWS, settings, task_count, task_rows
 from tastegraph.sources.scratch import checkpoint_root, materialize, save_table, scratch_scope
 from tests.support import assert_same_rows, data_dir, physical_plan, tuples
 
@@ -95,6 +97,14 @@ def summed(links, values):
     return links.send(values).groupBy(F.col("dst").alias("id")).agg(F.sum("value").alias("value"))
 
 
+def shuffles(rows) -> int:
+    """The shuffles in a plan, without those that made its cached inputs."""
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return sum(node.nodeName() == "Exchange" for node in nodes)
+
+
 def test_a_hub_is_spread_over_the_tasks(spark, many_tasks):
     _, links = ring_with_hub(spark, 20_000)
     with propagation(links) as held:
@@ -103,19 +113,29 @@ def test_a_hub_is_spread_over_the_tasks(spark, many_tasks):
         assert largest_task_share(sent) < 0.2
 
 
-def test_every_step_is_one_shuffle_and_nothing_is_left_behind(spark, many_tasks):
-    ring, _ = ring_with_hub(spark, 6_000)
+@pytest.mark.parametrize("teleporting", [False, True], ids=["ring", "teleporting"])
+def test_every_step_is_one_shuffle_and_the_session_is_left_alone(spark, many_tasks, teleporting):
+    moves, shape = ring_with_hub(spark, 14_000)[0], None
+    if teleporting:
+        graph = Graph.of(moves)
+        moves, shape = pagerank._teleport_moves(graph, {"value": 0.2}, pagerank._uniform(graph, ["value"]))
+        assert task_count(spark, shape.links) >= 20
     before = dict(spark.conf.getAll)
-    with propagation(ring) as links:
-        values = links.settle(summed(links, spark.range(6_000).withColumn("value", F.lit(1))))
-        for _ in range(STEPS_PER_CHECKPOINT + 2):
+    with propagation(moves, shape) as links:
+        values = links.settle(summed(links, moves.selectExpr("src AS id", "1 AS value").distinct()))
+        for _ in range(3 if teleporting else STEPS_PER_CHECKPOINT + 2):
             step = summed(links, values)
-            assert physical_plan(step).count("ENSURE_REQUIREMENTS") == 1
+            assert shuffles(step) == 1
             values = links.settle(step)
-    assert dict(spark.conf.getAll) == before
+        assert dict(spark.conf.getAll) == before
+        assert links.settle(values, last=True).sparkSession is spark
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_the_number_of_tasks_follows_the_rows(spark):
+    assert task_count(spark, 10**12) >= 10**12 / task_rows(spark)
+
+
 def lose_all_executors(spark):
     """Drop every cached block and forget every shuffle output, which is all that executors hold."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
