@@ -1,7 +1,7 @@
 """Array routines that run inside tasks, each on one bounded block that Spark has put together."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -56,6 +56,9 @@ class _Ratings(NamedTuple):
     movie: np.ndarray
     rating: np.ndarray
 
+    def only(self, rows: np.ndarray) -> "_Ratings":
+        return self._replace(user=self.user[rows], movie=self.movie[rows], rating=self.rating[rows])
+
 
 def _index_ratings(block: pa.Table, model: PackedWeights) -> _Ratings:
     block = block.append_column("movie", pc.index_in(block["movie_id"], model.movies))
@@ -107,6 +110,26 @@ def all_scores(block: pa.Table, model: PackedWeights) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"user_id": user_ids.take(user), "movie_id": model.movies.take(movie), "score": score})
 
 
+def _find(cells: np.ndarray, ratings: _Ratings, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places among a run's sorted ``cells`` that these ratings have, and the rows that have them."""
+    first, end = np.searchsorted(ratings.user, [cells[0] // width, cells[-1] // width + 1]) if len(cells) else (0, 0)
+    own = ratings.user[first:end] * width + ratings.movie[first:end]
+    places = np.searchsorted(cells, own)
+    rows = np.flatnonzero(np.searchsorted(cells, own, side="right") > places)
+    return places[rows], first + rows
+
+
+def wanted_scores(block: pa.Table, model: PackedWeights) -> Iterator[pa.RecordBatch]:
+    """Like ``all_scores``, but only the cells that the block lists with a null ``rating`` leave the task."""
+    listed = _index_ratings(block, model)
+    ratings, wanted = (listed.only(np.isnan(listed.rating) == is_wanted) for is_wanted in (False, True))
+    user_ids, width = listed.users["user_id"].combine_chunks(), len(model.movies)
+    for user, movie, score, _ in _score_runs(ratings, model):
+        kept, _ = _find(user * width + movie, wanted, width)
+        ids = {"user_id": user_ids.take(user[kept]), "movie_id": model.movies.take(movie[kept])}
+        yield pa.record_batch({**ids, "score": score[kept]})
+
+
 def _among_largest(user: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
     """Mark the rows with one of their user's ``count`` largest distinct values, in one linear pass for each."""
     starts = np.flatnonzero(np.diff(user, prepend=-1))
@@ -119,8 +142,35 @@ def _among_largest(user: np.ndarray, value: np.ndarray, count: int) -> np.ndarra
 def best_scores(block: pa.Table, model: PackedWeights, digits: int) -> Iterator[pa.RecordBatch]:
     """Like ``all_scores``, but only each user's ``wanted`` best unrated movies leave the task, with their position."""
     ratings = _index_ratings(block, model)
-    user_ids, wanted = ratings.users["user_id"].combine_chunks(), ratings.users["wanted"].to_numpy()
-    for user, movie, score, rated in _score_runs(ratings, model):
+    return _best_of(_score_runs(ratings, model), ratings.users, model, digits)
+
+
+def best_walks(
+    block: pa.Table, model: PackedWeights, steps: int, restart: float, digits: int
+) -> Iterator[pa.RecordBatch]:
+    """Like ``best_scores``, after several steps of ``(1 - restart) * scores + restart * ratings``.
+
+    A few users are taken through all steps before the next, so the places that they reach are never held together.
+    """
+    starts, width = _index_ratings(block, model), len(model.movies)
+
+    def walk(standing: _Ratings, left: int) -> Iterator[tuple[np.ndarray, ...]]:
+        for user, movie, arrived, _ in _score_runs(standing, model):
+            places, rows = _find(user * width + movie, starts, width)
+            share, rated = (1 - restart) * arrived, np.zeros(len(user), dtype=bool)
+            share[places] += restart * starts.rating[rows]
+            rated[places] = True
+            if left == 1:
+                yield user, movie, share, rated
+            else:
+                yield from walk(starts._replace(user=user, movie=movie, rating=share), left - 1)
+
+    return _best_of(walk(starts, steps), starts.users, model, digits)
+
+
+def _best_of(runs: Iterable[tuple], users: pa.Table, model: PackedWeights, digits: int) -> Iterator[pa.RecordBatch]:
+    user_ids, wanted = users["user_id"].combine_chunks(), users["wanted"].to_numpy()
+    for user, movie, score, rated in runs:
         rounded, eligible = np.where(rated, -np.inf, np.rint(score * 10.0**digits)), ~rated
         if len(user) and (most := wanted[user[0] : user[-1] + 1].max()) <= SHORT_LIST:
             eligible &= _among_largest(user, rounded, most)
@@ -169,6 +219,48 @@ def best_products(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
     return pa.table({"user_id": user_id, "movie_id": movie_id, "score": score})
 
 
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def gram_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(place, value)``: the flat sum of the outer products of one task's vectors with themselves."""
+    matrices = (_matrix(batch["vector"]) for batch in batches if len(batch))
+    total = np.ravel(sum((vectors.T @ vectors for vectors in matrices), 0.0))
+    yield pa.record_batch({"place": np.arange(len(total)), "value": total})
+
+
+def normal_equations(rated: pa.Table, confidence: float | None) -> pa.Table:
+    """``(id, shards, sums)`` from ``(id, shards, rating, vector)`` rows: all that a least-squares fit needs of them.
+
+    ``sums`` holds the weighted outer products of the vectors, the vectors times their targets, and their number. Sums
+    over parts of an id's ratings add up. With a ``confidence`` every target is 1, and a rating is its extra weight.
+    """
+    rated = rated.sort_by("id")
+    owner = pc.index_in(rated["id"], rated["id"].unique()).to_numpy()
+    vectors, rating = _matrix(rated["vector"]), rated["rating"].to_numpy()[:, None]
+    weight, target = (1, rating) if confidence is None else (confidence * rating, 1 + confidence * rating)
+    left = np.hstack([weight * vectors, target])
+    sums = np.zeros((owner[-1] + 1, left.shape[1], vectors.shape[1]))
+    step = max(1, RUN_LENGTH // sums[0].size)
+    for start in range(0, len(owner), step):
+        rows = slice(start, start + step)
+        firsts = np.flatnonzero(np.diff(owner[rows], prepend=-1))
+        sums[owner[rows][firsts]] += np.add.reduceat(left[rows, :, None] * vectors[rows, None, :], firsts)
+    ids = rated.select(["id", "shards"]).take(np.flatnonzero(np.diff(owner, prepend=-1)))
+    return ids.append_column("sums", _as_lists(np.column_stack([sums.reshape(len(sums), -1), np.bincount(owner)])))
+
+
+def solve_equations(equations: pa.Table | pa.RecordBatch, common: np.ndarray, penalty: float) -> pa.Table:
+    """``(id, vector)`` from each id's complete ``sums``, a matrix ``common`` to all ids and a penalty per rating."""
+    rank = len(common)
+    sums = pc.list_flatten(equations["sums"]).to_numpy().reshape(-1, rank * rank + rank + 1)
+    products, targets, counts = np.split(sums, [rank * rank, -1], axis=1)
+    matrices = products.reshape(-1, rank, rank) + common + penalty * counts[:, :, None] * np.eye(rank)
+    vectors = np.linalg.solve(matrices, targets[:, :, None])[:, :, 0]
+    return pa.table({"id": equations["id"], "vector": _as_lists(vectors)})
+
+
 def solve_ridge(cells: np.ndarray, products: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
     """Solve ``(G + penalty * I) w = targets``, given the flat positions and values of G's upper triangle."""
     size = len(targets)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.models.base import TableModel
-from tastegraph.operators.cooccurrence import cooccurrence_weights
-from tastegraph.operators.evaluation import neighbour_sums
+from tastegraph.operators.evaluation import neighbour_offsets
 from tastegraph.operators.joins import lookup
+from tastegraph.operators.scoring import cooccurrence_scorer
 from tastegraph.sources.scratch import Stored, stored
 from tastegraph.sources.tables import small_table
 
@@ -26,7 +26,7 @@ def blend_features(cells: DataFrame, train: DataFrame | Stored) -> DataFrame:
     train = stored(train)
     movie_means = train.frame.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
     known = lookup(cells, movie_means, ["movie_id"])
-    return neighbour_sums(known, train.frame, cooccurrence_weights(train)).select(*cells.columns, *FEATURES)
+    return neighbour_offsets(known, train, cooccurrence_scorer(train)).select(*cells.columns, *FEATURES)
 
 
 @dataclass(frozen=True)

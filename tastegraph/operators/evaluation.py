@@ -5,37 +5,34 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.functions.numbers import or_zero
-from tastegraph.operators.cooccurrence import PAIR, as_side, cooccurrence_weights
-from tastegraph.operators.joins import lookup, tiled_join
-from tastegraph.operators.ratings import CELL
-from tastegraph.operators.recommend import DEFAULT_K
-from tastegraph.operators.scoring import Scorer
+from tastegraph.functions.numbers import or_zero, utc_date
+from tastegraph.operators.groups import number_rows
+from tastegraph.operators.joins import lookup
+from tastegraph.operators.ratings import CELL, of_users, usable_rows, with_user_mean
+from tastegraph.operators.recommend import DEFAULT_K, recommend_top_k
+from tastegraph.operators.scoring import Scorer, cooccurrence_scorer
 from tastegraph.operators.similarity import cosine_scorer, item_cosine
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 
-def neighbour_sums(wanted: DataFrame, ratings: DataFrame, weights: DataFrame | Stored) -> DataFrame:
+def neighbour_offsets(wanted: DataFrame, ratings: Stored, scorer: Scorer) -> DataFrame:
     """Score just the ``wanted`` distinct user and movie pairs, leaving out users without ratings.
 
-    To their columns are added ``user_mean``, ``score``, the weighted sum of the user's ratings, and
-    ``neighbour_offset``, the same sum over the ratings less that mean.
+    To their columns are added ``user_mean`` and ``neighbour_offset``, the weighted sum of the ratings less that mean.
     """
-    carried = [name for name in wanted.columns if name not in CELL]
-    targets = wanted.withColumnRenamed("movie_id", "movie_a")
-    met = tiled_join(targets, as_side(ratings.select(*CELL, "rating"), "b"), ["user_id"])
-    terms = lookup(met, weights.select(*PAIR, "weight"), PAIR, "left").withColumn("weight", or_zero("weight"))
-    score, mean = F.sum(F.col("weight") * F.col("rating_b")), F.avg("rating_b")
-    return terms.groupBy("user_id", F.col("movie_a").alias("movie_id"), *carried).agg(
-        mean.alias("user_mean"), score.alias("score"), (score - mean * F.sum("weight")).alias("neighbour_offset")
-    )
+    means = ratings.derive(ratings.frame.groupBy("user_id").agg(F.avg("rating").alias("user_mean")))
+    centred = with_user_mean(ratings).withColumn("rating", F.col("rating") - F.col("user_mean"))
+    offsets = scorer.scores_at(centred, wanted).withColumnRenamed("score", "neighbour_offset")
+    met = lookup(wanted, means, ["user_id"]).join(offsets, list(CELL), "left")
+    return met.withColumn("neighbour_offset", or_zero("neighbour_offset"))
 
 
 def compare_fills(train: DataFrame | Stored, held_out: DataFrame) -> DataFrame:
     """``(fill, held_out, rmse, mae, mean_error)`` when unrated movies count as ``zero`` or as the user's ``mean``."""
-    train = stored(train)
-    scored = neighbour_sums(held_out.select(*CELL, "rating"), train.frame, cooccurrence_weights(train))
-    predictions = {"zero": F.col("score"), "mean": F.col("user_mean") + F.col("neighbour_offset")}
+    train, wanted = stored(train), held_out.select(*CELL, "rating")
+    scorer = cooccurrence_scorer(train)
+    scored = neighbour_offsets(wanted, train, scorer).join(scorer.scores_at(train, wanted), list(CELL), "left")
+    predictions = {"zero": or_zero("score"), "mean": F.col("user_mean") + F.col("neighbour_offset")}
     errors = {fill: prediction - F.col("rating") for fill, prediction in predictions.items()}
     summaries = [
         F.struct(
@@ -72,3 +69,54 @@ def compare_similarities(train: DataFrame | Stored, held_out: DataFrame, k: int
         for method, scorer in methods.items()
     )
     return reduce(DataFrame.unionByName, results)
+
+
+def _popular_hits(train: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """The targets among the ``k`` most rated movies of their month that their user has not rated.
+
+    No list is made: a target's place in its user's list is its place in the month's, less the user's own movies ahead.
+    """
+    raters = train.groupBy("month_start", "movie_id").agg(F.count("*").alias("raters"))
+    charts = number_rows(raters, ["month_start"], [F.desc("raters"), "movie_id"])
+    charts = materialize(charts.select("movie_id", F.col("position").alias("place")))
+    wanted = materialize(lookup(targets, charts, ["movie_id"]).select("month_start", "user_id", "place")).frame
+    own = lookup(of_users(train, targets), charts, ["movie_id"]).select(*wanted.columns)
+    among_targets, among_all = (
+        number_rows(rows, ["user_id"], ["place"]).select(*wanted.columns, F.col("position").alias(name))
+        for name, rows in (("among_targets", wanted), ("among_all", wanted.union(own)))
+    )
+    own_ahead = F.col("among_all") - F.col("among_targets")
+    return among_targets.join(among_all, wanted.columns).where(F.col("place") - own_ahead <= k)
+
+
+def monthly_backtest(log: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Replay the log: for each UTC month, how many of its new ratings ``k`` offers from the past would have foreseen.
+
+    A month's ``targets`` are the movies that known users rated for the first time. There is a row for each month with
+    targets and each ``method``, ``cooccurrence`` or ``popular``, with ``users``, ``hits``, precision and recall.
+
+    The months are replayed side by side. Each gets its own copy of the past, with the month in front of every id, so
+    one model and one scoring pass serve them all.
+    """
+    rows = usable_rows(log).withColumn("month", F.trunc(utc_date("received_at"), "month"))
+    latest = F.max("rating_id").alias("rating_id"), F.max_by("rating", "rating_id").alias("rating")
+    monthly = materialize(rows.groupBy(*CELL, "month").agg(*latest)).frame
+    months = F.array(*(F.lit(row.month) for row in monthly.select("month").distinct().collect())).cast("array<date>")
+    apart = {name: F.concat_ws("/", "month_start", name) for name in CELL}
+
+    later = F.explode(F.filter(months, lambda month: month > F.col("month")))
+    past = monthly.withColumn("month_start", later).withColumns(apart)
+    train = materialize(past.groupBy("month_start", *CELL).agg(F.max_by("rating", "rating_id").alias("rating")))
+    arrived = monthly.withColumnRenamed("month", "month_start").withColumns(apart).select("month_start", *CELL)
+    targets = materialize(of_users(arrived.join(train.frame, list(CELL), "left_anti"), train.frame)).frame
+
+    offered = targets.join(recommend_top_k(train.select(*CELL, "rating"), k, users=targets), list(CELL), "left_semi")
+    sizes = F.count_distinct("user_id").alias("users"), F.count("*").alias("targets")
+    counts = targets.groupBy("month_start").agg(*sizes)
+    methods = {"cooccurrence": offered, "popular": _popular_hits(train.frame, targets, k)}
+    for method, hits in methods.items():
+        counts = counts.join(hits.groupBy("month_start").agg(F.count("*").alias(method)), "month_start", "left")
+    by_method = counts.fillna(0).unpivot(["month_start", "users", "targets"], list(methods), "method", "hits")
+    return by_method.select("month_start", "method", "users", "targets", "hits").withColumns(
+        {"precision_at_k": F.col("hits") / (k * F.col("users")), "recall_at_k": F.col("hits") / F.col("targets")}
+    )

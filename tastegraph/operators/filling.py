@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import bucket_of, each_bucket
 from tastegraph.operators.joins import lookup
-from tastegraph.operators.ratings import CELL, with_user_mean
+from tastegraph.operators.ratings import CELL, of_users, with_user_mean
 from tastegraph.operators.scoring import cooccurrence_scorer
 from tastegraph.session import task_count
 from tastegraph.sources.scratch import Stored, materialize, stored
@@ -16,48 +16,43 @@ from tastegraph.sources.scratch import Stored, materialize, stored
 SHELF_SIZE = 1024
 
 
-def fill_ratings(ratings: DataFrame | Stored) -> DataFrame:
-    """The whole matrix: ``observed``, and the rating with 0 or the user's mean in place of a missing one."""
-    ratings = stored(ratings)
-    return _complete(ratings.frame, "rating", ratings.frame).select(
-        *CELL,
-        F.isnotnull("rating").alias("observed"),
-        F.coalesce("rating", F.lit(0.0)).alias("zero_filled"),
-        F.coalesce("rating", "user_mean").alias("mean_filled"),
-    )
+def fill_ratings(ratings: DataFrame | Stored, users: DataFrame | None = None) -> DataFrame:
+    """The matrix, or the rows of some ``users``: ``observed``, and the rating or else 0 or the user's mean.
 
-
-def mean_filled_scores(ratings: DataFrame | Stored) -> DataFrame:
-    """Every user's score for every movie, as if each unrated movie had the user's mean rating.
-
-    The filled matrix is never multiplied. Rows of the weights sum to 1, so only real ratings move a score off the mean.
+    Only the real ratings and one row per user and shelf are shuffled. The missing cells come into being in the last
+    stage, straight into the output.
     """
     ratings = stored(ratings)
-    moved = cooccurrence_scorer(ratings).scores(with_user_mean(ratings), fill=F.col("user_mean"))
-    return _complete(moved, "score", ratings.frame).select(*CELL, F.coalesce("score", "user_mean").alias("score"))
-
-
-def _complete(cells: DataFrame, value: str, ratings: DataFrame) -> DataFrame:
-    """Extend sparse cells to all users and movies of ``ratings``, with a null value where there was no cell.
-
-    Only one row per user and shelf is shuffled. The missing cells come into being in the last stage, straight into
-    the output, and each carries its ``user_mean``.
-    """
-    users = materialize(ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean")))
-    movies = materialize(ratings.select("movie_id").distinct())
+    chosen = of_users(ratings, users).frame
+    means = materialize(chosen.groupBy("user_id").agg(F.avg("rating").alias("user_mean")))
+    movies = materialize(ratings.frame.select("movie_id").distinct())
     shelf_count = max(1, math.ceil(movies.rows / SHELF_SIZE))
     shelf = bucket_of(shelf_count, "movie_id").alias("shelf")
     shelves = movies.derive(movies.frame.groupBy(shelf).agg(F.collect_list("movie_id").alias("on_shelf")))
 
-    slots = users.frame.withColumn("shelf", each_bucket(shelf_count))
-    present = cells.select("user_id", shelf, F.struct("movie_id", value).alias("cell"))
-    tasks = task_count(cells.sparkSession, users.rows * movies.rows)
+    slots = means.frame.withColumn("shelf", each_bucket(shelf_count))
+    present = chosen.select("user_id", shelf, F.struct("movie_id", "rating").alias("cell"))
     held = (
         slots.unionByName(present, allowMissingColumns=True)
-        .repartition(tasks, "user_id", "shelf")
+        .repartition(task_count(chosen.sparkSession, means.rows * movies.rows), "user_id", "shelf")
         .groupBy("user_id", "shelf")
         .agg(F.max("user_mean").alias("user_mean"), F.collect_list("cell").alias("cells"))
     )
-    # The user's own movies come first, so their values line up and the rest of the shelf is padded with nulls.
-    lined_up = F.arrays_zip(F.array_union("cells.movie_id", "on_shelf"), F.col("cells")[value])
-    return lookup(held, shelves, ["shelf"]).select("user_id", "user_mean", F.inline(lined_up).alias("movie_id", value))
+    # The user's own movies come first, so their ratings line up and the rest of the shelf is padded with nulls.
+    lined_up = F.inline(F.arrays_zip(F.array_union("cells.movie_id", "on_shelf"), "cells.rating"))
+    cells = lookup(held, shelves, ["shelf"]).select("user_id", "user_mean", lined_up.alias("movie_id", "rating"))
+    return cells.select(
+        *CELL,
+        F.isnotnull("rating").alias("observed"),
+        F.coalesce("rating", F.lit(0.0)).alias("zero_filled"),
+        F.coalesce("rating", "user_mean").alias("mean_filled"),
+    )
+
+
+def mean_filled_scores(ratings: DataFrame | Stored, users: DataFrame | None = None) -> DataFrame:
+    """The score of every movie for all or some ``users``, as if each unrated movie had the user's mean rating.
+
+    The filled matrix is never multiplied. Rows of the weights sum to 1, so only real ratings move a score off the mean.
+    """
+    ratings = stored(ratings)
+    return cooccurrence_scorer(ratings).scores_of_all(with_user_mean(of_users(ratings, users)), F.col("user_mean"))

@@ -7,7 +7,7 @@ The log has ``rating_id``, which rises with arrival, ``user_id``, ``movie_id`` a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegraph.functions.numbers import bucket_of, is_finite
+from tastegraph.functions.numbers import is_finite
 from tastegraph.operators.groups import number_rows, sorted_lists
 from tastegraph.operators.joins import lookup
 from tastegraph.sources.scratch import Stored, materialize
@@ -59,25 +59,24 @@ def count_raters(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(F.count("*").alias("raters"))
 
 
+def of_users(rows: DataFrame | Stored, users: DataFrame | None) -> DataFrame | Stored:
+    """The rows of the users that a table lists by ``user_id``, or without a table all rows."""
+    if users is None:
+        return rows
+    if isinstance(rows, Stored):
+        return materialize(of_users(rows.frame, users))
+    return lookup(rows, users.select("user_id").distinct(), ["user_id"], "left_semi")
+
+
 def with_user_mean(ratings: Stored, name: str = "user_mean") -> DataFrame:
     """Add to each rating the mean of its user's ratings."""
     means = ratings.frame.groupBy("user_id").agg(F.avg("rating").alias(name))
     return lookup(ratings.frame, ratings.derive(means), ["user_id"])
 
 
-def user_histories(ratings: DataFrame, longest: int | None = None) -> DataFrame:
-    """``(user_id, entries)``: every ``(movie_id, rating)`` of a user, sorted, repeats kept.
-
-    A user with more than ``longest`` ratings is dealt over several rows of about that many, built by different tasks.
-    """
-    entry = F.struct("movie_id", "rating")
-    if longest is None:
-        return sorted_lists(ratings, ["user_id"], entry, "entries")
-    numbered = materialize(ratings.withColumn("serial", F.monotonically_increasing_id()))
-    parts = numbered.frame.groupBy("user_id").agg(F.ceil(F.count("*") / longest).alias("parts"))
-    dealt = lookup(numbered.frame, numbered.derive(parts.where(F.col("parts") > 1)), ["user_id"], "left")
-    dealt = dealt.withColumn("part", bucket_of(F.col("parts"), "serial"))
-    return sorted_lists(dealt, ["user_id", "part"], entry, "entries").drop("part")
+def user_histories(ratings: DataFrame) -> DataFrame:
+    """``(user_id, entries)``: every ``(movie_id, rating)`` of a user, sorted, repeats kept."""
+    return sorted_lists(ratings, ["user_id"], F.struct("movie_id", "rating"), "entries")
 
 
 def history_entries(histories: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tastegraph.functions.numbers import or_zero
 from tastegraph.operators.cooccurrence import PAIR, cooccurrence_weights
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
-from tastegraph.operators.ratings import CELL, count_raters, dedupe_ratings, with_user_mean
+from tastegraph.operators.ratings import CELL, count_raters, dedupe_ratings, of_users, with_user_mean
 from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user, cooccurrence_scorer
 from tastegraph.sources.scratch import Stored, materialize, stored
 
@@ -21,19 +21,21 @@ def item_cf_scores(log: DataFrame, order_by: str | None = None, users: DataFrame
     it. ``users`` limits who is scored, not who feeds the model.
     """
     ratings = materialize(dedupe_ratings(log, order_by).select(*CELL, "rating", "row_count"))
-    scorer = cooccurrence_scorer(ratings, times="row_count")
-    if users is None:
-        return scorer.scores(ratings)
-    return scorer.scores(lookup(ratings.frame, users.select("user_id").distinct(), ["user_id"], "left_semi"))
+    return cooccurrence_scorer(ratings, times="row_count").scores(of_users(ratings, users))
 
 
-def recommend_top_k(ratings: DataFrame | Stored, k: int = DEFAULT_K, mean_fill: bool = False) -> DataFrame:
-    """Each user's ``k`` best unrated movies. With ``mean_fill`` unrated movies count as the user's mean, not as 0."""
+def recommend_top_k(
+    ratings: DataFrame | Stored, k: int = DEFAULT_K, mean_fill: bool = False, users: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` best unrated movies of each user, or of the given ``users``, from everybody's ratings.
+
+    With ``mean_fill`` unrated movies count as the user's mean, not as 0.
+    """
     ratings = stored(ratings)
-    scorer = cooccurrence_scorer(ratings)
+    scorer, scored = cooccurrence_scorer(ratings), of_users(ratings, users)
     if mean_fill:
-        return scorer.recommend(with_user_mean(ratings), k, fill=F.col("user_mean"))
-    return scorer.recommend(ratings, k)
+        return scorer.recommend(with_user_mean(scored), k, fill=F.col("user_mean"))
+    return scorer.recommend(scored, k)
 
 
 def best_unrated(scores: DataFrame, ratings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -98,30 +100,15 @@ def answer_requests(requests: DataFrame, ratings: DataFrame | Stored) -> DataFra
 def random_walk_recommendations(
     cells: DataFrame | Stored, k: int = DEFAULT_K, steps: int = 3, restart: float = 0.2
 ) -> DataFrame:
-    """Each user's ``k`` unrated movies where a short walk, restarting at their own movies, ends most often.
-
-    The walk is linear in its start, so it is taken once per movie and not once per user; a user's result is the mean
-    over their movies.
-    """
+    """Each user's ``k`` unrated movies where a short walk, restarting at their own movies, ends most often."""
     if steps < 1 or not 0 <= restart < 1:
         raise ValueError("a walk needs at least one step and a restart probability from 0 to below 1")
     cells = stored(cells)
-    weights = materialize(cooccurrence_weights(cells).drop("pair_count"))
-    one_step = Scorer(weights.renamed("movie_b", "movie_a", "weight"))
-
-    def or_restart(arrived: DataFrame) -> DataFrame:
-        """Every movie has a weight to itself, so the cell that takes the restart is always there."""
-        at_start = (F.col("user_id") == F.col("movie_id")).cast("double")
-        return arrived.select(*CELL, ((1 - restart) * F.col("score") + restart * at_start).alias("rating"))
-
-    # A walk is scored like a user: user_id is the movie it starts at, and its ratings are where it stands.
-    walks = or_restart(weights.frame.toDF(*CELL, "score"))
-    for _ in range(steps - 1):
-        walks = or_restart(one_step.scores(walks))
-
+    # A step spreads a movie's share along its row, where a score gathers along it.
+    steps_from = cooccurrence_weights(cells).select("movie_b", "movie_a", "weight").toDF(*PAIR, "weight")
     shares = cells.frame.groupBy("user_id").agg((1 / F.count("*")).alias("rating"))
     starts = lookup(cells.frame.select(*CELL), cells.derive(shares), ["user_id"])
-    return Scorer(walks.toDF("movie_b", "movie_a", "weight")).recommend(starts, k)
+    return Scorer(steps_from).walk(starts, k, steps, restart)
 
 
 def recommendation_coverage(offers: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:

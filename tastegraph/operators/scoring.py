@@ -3,20 +3,21 @@
 import math
 import uuid
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions import kernels
-from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of
+from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of, or_zero
 from tastegraph.operators.cooccurrence import PAIR, cooccurrence, normalize_rows
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import TILES_PER_TASK, fits_broadcast, lookup, tiled_join
-from tastegraph.operators.ratings import CELL
-from tastegraph.session import broadcast_limit, task_count, task_rows
+from tastegraph.operators.ratings import CELL, count_raters
+from tastegraph.session import SMALLEST_TASK, broadcast_limit, task_count, task_rows
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 LIST_COLUMNS = ("user_id", "position", "movie_id", "score")
@@ -24,9 +25,6 @@ LIST_COLUMNS = ("user_id", "position", "movie_id", "score")
 # So many products within arrays cost about as much as one row does in Spark.
 PRODUCTS_PER_ROW = 16
 
-# A history is not paired out if it alone would make more than this share of all pairs. Fewer than its inverse can.
-GIANT_SHARE = 1 / 8
-
 Kernel = Callable[[pa.Table, kernels.PackedWeights], Iterator[pa.RecordBatch]]
 
 
@@ -80,11 +78,14 @@ class Scorer:
         self._spark = weights.frame.sparkSession
         limit = broadcast_limit(self._spark)
         self._weights = materialize(weights.frame) if weights.is_derived and weights.size > limit else weights
-        self._packed = None
-        if 0 < self._weights.size <= limit:
-            # As a plain tuple, because a broadcast refers to classes by name and executors may lack this package.
-            arrays = tuple(kernels.pack_weights(self._weights.frame.toArrow()))
-            self._packed = self._spark.sparkContext.broadcast(arrays)
+        self._fits = 0 < self._weights.size <= limit
+
+    @cached_property
+    def _packed(self) -> Broadcast | None:
+        if not self._fits:
+            return None
+        # As a plain tuple, because a broadcast refers to classes by name and executors may lack this package.
+        return self._spark.sparkContext.broadcast(tuple(kernels.pack_weights(self._weights.frame.toArrow())))
 
     @classmethod
     def normalizing(cls, matrix: DataFrame | Stored, value: str = "pair_count") -> Self:
@@ -96,6 +97,44 @@ class Scorer:
         """``(user_id, movie_id, score)`` for every movie with a weight to one of the user's, rated ones included."""
         return self._apply(kernels.all_scores, self._prepare(ratings, fill), (*CELL, "score"))
 
+    def scores_at(self, ratings: DataFrame | Stored, cells: DataFrame, fill: Column | float = 0.0) -> DataFrame:
+        """Those rows of ``scores`` that are among the distinct ``cells``. No others leave the tasks."""
+        ratings = self._prepare(ratings, fill)
+        fills = ratings.frame.groupBy("user_id").agg(F.max("fill").alias("fill"))
+        wanted = lookup(cells.select(*CELL), ratings.derive(fills), ["user_id"])
+        rows = ratings.frame.unionByName(wanted, allowMissingColumns=True)
+        return self._apply(kernels.wanted_scores, materialize(rows), (*CELL, "score"))
+
+    def scores_of_all(self, ratings: DataFrame | Stored, fill: Column | float = 0.0) -> DataFrame:
+        """Like ``scores``, but for every movie of the weights. One that has no weight to the user's scores ``fill``.
+
+        One movie gets a weight of 0 to all others, and every user rates it with their fill. That changes no score, but
+        makes the missing cells come into being inside the tasks, straight into the output.
+        """
+        movies = materialize(self._weights.frame.select("movie_a").distinct(), anchor=F.min("movie_a"))
+        anchor = F.lit(movies.totals["anchor"]).cast(movies.frame.schema["movie_a"].dataType)
+        widened = Scorer(self._weights.frame.union(movies.frame.select("movie_a", anchor, F.lit(0.0))))
+        own = self._prepare(ratings, fill).frame
+        neutral = own.groupBy("user_id").agg(anchor, F.max("fill").alias("rating"), F.max("fill"))
+        return widened.scores(own.union(neutral), F.col("fill"))
+
+    def walk(self, starts: DataFrame | Stored, k: int, steps: int, restart: float) -> DataFrame:
+        """Like ``recommend``, after ``steps`` steps of ``p' = (1 - restart) * scores(p) + restart * starts``.
+
+        Every movie must have a weight to itself. The weights stay sparse: if they are broadcast, a task takes its users
+        through all steps and lets only their best out; if not, each step is one pass over the tiles.
+        """
+        starts = self._prepare(starts, 0.0, F.lit(k).alias("wanted"))
+        if self._fits:
+            kernel = partial(kernels.best_walks, steps=steps, restart=restart, digits=ORDER_DIGITS)
+            return self._apply(kernel, starts, (*LIST_COLUMNS, "wanted")).select(*LIST_COLUMNS)
+        standing = starts
+        for _ in range(steps):
+            arrived = self.scores(standing).join(starts.frame.select(*CELL, "rating"), list(CELL), "left")
+            arrived = arrived.withColumn("score", (1 - restart) * F.col("score") + restart * or_zero("rating"))
+            standing = arrived.select(*CELL, F.col("score").alias("rating"))
+        return best_per_user(arrived.where(F.isnull("rating")), k).select(*LIST_COLUMNS)
+
     def recommend(self, ratings: DataFrame | Stored, k: Column | int, fill: Column | float = 0.0) -> DataFrame:
         """``(user_id, position, movie_id, score)``: each user's best unrated movies. ``k`` may differ by user."""
         ratings = self._prepare(ratings, fill, F.lit(k).alias("wanted"))
@@ -123,7 +162,8 @@ class Scorer:
         rows = (self._tiles if packed is None else self._blocks)(ratings, TILES_PER_TASK * tasks)
         types = {**dict(rows.dtypes), "position": "int", "score": "double"}
         schema = ", ".join(f"{name} {types[name]}" for name in columns)
-        return rows.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(score_tile, schema)
+        dealt = rows.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+        return dealt.groupBy("task", "tile").applyInArrow(score_tile, schema)
 
     def _blocks(self, ratings: Stored, fewest: int) -> DataFrame:
         rows, largest = ratings.frame, task_rows(self._spark) / TILES_PER_TASK
@@ -145,19 +185,27 @@ class Scorer:
             tiled_join(blocked, materialize(shelves).frame, ["movie_id"]),
             tiled_join(shelved, materialize(blocks).frame, ["movie_b"]),
         )
-        tile = F.col("block") * shelf_count + F.col("shelf")
+        tile = F.col("block").cast("bigint") * shelf_count + F.col("shelf")
         return DataFrame.unionByName(*copies, allowMissingColumns=True).withColumn("tile", tile).drop("block", "shelf")
 
 
 def cooccurrence_scorer(cells: DataFrame | Stored, times: str | None = None) -> Scorer:
-    """A scorer with the ``cooccurrence_weights`` of these cells, built without pairing out giant histories."""
+    """A scorer with the ``cooccurrence_weights`` of these cells, built without pairing out giant histories.
+
+    A long history is a giant if its pairs outnumber the ratings of its movies, which are what setting it apart costs.
+    Each is judged on its own. None is looked for while all long ones together make under half of the pairs.
+    """
     cells = stored(cells)
     lengths = cells.frame.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("pairs"))
-    total, largest = lengths.agg(F.sum("pairs"), F.max("pairs")).first()
-    has_giants = total and largest > GIANT_SHARE * total and task_count(lengths.sparkSession, largest) > 1
+    is_long = F.col("pairs") > SMALLEST_TASK * task_rows(lengths.sparkSession)
+    total, of_long = lengths.agg(F.sum("pairs"), F.sum(F.when(is_long, F.col("pairs")))).first()
     # A stand-in needs an id that no real movie has, which only text can be sure to offer.
-    if has_giants and dict(cells.frame.dtypes)["movie_id"] == "string":
-        return _GiantsApart(cells, times, lengths.where(F.col("pairs") > GIANT_SHARE * total))
+    if of_long and 2 * of_long >= total and dict(cells.frame.dtypes)["movie_id"] == "string":
+        members = lookup(cells.frame.select(*CELL), cells.derive(lengths.where(is_long)), ["user_id"])
+        reach = lookup(members, cells.derive(count_raters(cells.frame)), ["movie_id"]).groupBy("user_id", "pairs")
+        giants = materialize(reach.agg(F.sum("raters").alias("cost")).where(F.col("pairs") > F.col("cost")))
+        if giants.rows:
+            return _GiantsApart(cells, times, giants.frame)
     return Scorer.normalizing(cooccurrence(cells, times))
 
 

@@ -6,10 +6,11 @@ from tastegraph.operators import cooccurrence, evaluation, filling, recommend, s
 from tastegraph.operators.cooccurrence import PAIR
 from tastegraph.operators.ratings import CELL, dedupe_ratings, hold_out_latest
 from tastegraph.operators.scoring import Scorer, cooccurrence_scorer, partial_scores, sum_scores
+from tastegraph.session import settings
 from tastegraph.sources.tables import SCHEMAS, small_table
 from tests import samples
 from tests.samples import MOVIES, RATINGS_SCHEMA, at, log_rows
-from tests.support import assert_same_rows, keyed, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, keyed, physical_plan, tuples
 
 
 @pytest.fixture
@@ -106,6 +107,24 @@ def test_a_giant_history_is_not_paired_out(spark):
     ]
 
 
+def test_any_number_of_giant_histories_stay_apart(spark):
+    """Their pairs would number half a billion."""
+    giants = spark.range(100_000).selectExpr("id % 20 AS user_id", "format_string('m%04d', id div 20) AS movie_id")
+    scorer = cooccurrence_scorer(giants)
+    assert scorer._weights.rows == 100_000
+    newcomer = small_table(spark, [(99, "m0000", 4.0)], RATINGS_SCHEMA)
+    assert tuples(scorer.recommend(newcomer, 1)) == [(99, 1, "m0001", pytest.approx(4 / 5000))]
+
+
+def test_dense_scores_and_walks_are_finished_inside_the_scoring_tasks(worked, spark):
+    with settings(spark, AS_IF_LARGE):
+        filled = filling.mean_filled_scores(worked)
+        wanted = cooccurrence_scorer(worked).scores_at(worked, small_table(spark, [(1, "10007", 0.0)], RATINGS_SCHEMA))
+        assert tuples(wanted) == [(1, "10007", pytest.approx(samples.SCORES[1, "10007"]))]
+    for result in (filled, wanted, recommend.random_walk_recommendations(worked)):
+        assert "Exchange" not in physical_plan(result).partition("FlatMapGroupsInArrow")[0]
+
+
 def test_a_wide_and_sparse_model_scores_like_the_sum_of_its_parts(spark):
     chain = [(user, f"m{user + step}", float(step)) for user in range(3000) for step in (0, 1)]
     weights = cooccurrence.cooccurrence_weights(small_table(spark, chain, RATINGS_SCHEMA))
