@@ -44,7 +44,7 @@ class MovieEmbeddings(TableModel):
 
         # In the place of a user stands the neighbouring movie. The logarithm keeps blockbusters from ruling the fit.
         counts = nearby_counts(histories, window).select(*PAIR, F.log1p("closeness")).toDF(*CELL, "rating")
-        _, vectors = factorize(counts, size, maxIter=sweeps, regParam=1.0, implicitPrefs=True, alpha=20.0)
+        _, vectors = factorize(counts, size, sweeps, penalty=1.0, confidence=20.0)
         measured = vectors.withColumn("length", F.sqrt(dot("vector", "vector")))
         unit = F.when(F.col("length") > 0, F.transform("vector", lambda value: value / F.col("length")))
         embedding = unit.otherwise(F.array_repeat(F.lit(0.0), size)).alias("embedding")

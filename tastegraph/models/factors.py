@@ -1,28 +1,30 @@
 """Short taste vectors for users and movies, learned by alternating least squares."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastegraph.functions import kernels
-from tastegraph.functions.numbers import bucket_of, each_bucket
+from tastegraph.functions.numbers import bucket_of, each_bucket, unit_hash
 from tastegraph.models.base import TableModel
 from tastegraph.models.biases import BiasModel
 from tastegraph.operators.groups import number_rows, top_k
-from tastegraph.operators.joins import lookup
+from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL
 from tastegraph.operators.scoring import LIST_COLUMNS
 from tastegraph.session import task_count
 from tastegraph.sources.scratch import Stored, materialize, stored
 
-SEED = 7
-
-# A user or movie with more ratings than this is fitted in shards, as the solver keeps each one's ratings in one task.
-SHARD_RATINGS = 500_000
+# A task sums the equations of about so many ratings at a time. An id with more is summed in shards.
+SHARD_RATINGS = 32_000
 
 # The most users and movies whose vectors meet in one tile when recommending.
 TILE_USERS = 20_000
@@ -34,34 +36,79 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
+def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
+    parts = vectors.select("vector").mapInArrow(kernels.gram_parts, "place bigint, value double")
+    return parts.groupBy("place").sum("value").toArrow().sort_by("place").column(1).to_numpy().reshape(rank, rank)
+
+
+class _Side:
+    """The ratings as seen from the users or from the movies: ``(id, other, rating)``, dealt into even groups."""
+
+    def __init__(self, ratings: Stored, key: str, other: str, shard_ratings: int):
+        rows = ratings.frame.select(key, other, F.col("rating").cast("double")).toDF("id", "other", "rating")
+        shards = rows.groupBy("id").agg(F.ceil(F.count("*") / shard_ratings).alias("shards"))
+        self._hot = materialize(shards.where(F.col("shards") > 1))
+        self._groups = math.ceil(ratings.rows / shard_ratings)
+        group = bucket_of(self._groups, "id", bucket_of(F.col("shards"), "other"))
+        sharded = lookup(rows, self._hot, ["id"], "left").fillna(1, ["shards"])
+        self._rows = materialize(sharded.withColumn("group", group))
+
+    def solve(self, others: Stored, rank: int, penalty: float, confidence: float | None) -> Stored:
+        """``(id, vector)``: the best fit to the ``others``. The shards of an id are summed first and solved as one."""
+        common = np.zeros((rank, rank)) if confidence is None else _gram(others.frame, rank)
+        solved = f"id {self._rows.frame.schema['id'].dataType.simpleString()}, vector array<double>"
+
+        def solve_whole_ids(rated: pa.Table) -> pa.Table:
+            equations = kernels.normal_equations(rated, confidence)
+            whole, parts = equations.filter(pc.field("shards") == 1), equations.filter(pc.field("shards") > 1)
+            tables = kernels.solve_equations(whole, common, penalty), parts.drop_columns("shards")
+            return pa.concat_tables(tables, promote_options="default")
+
+        def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for equations in batches:
+                yield from kernels.solve_equations(equations, common, penalty).to_batches()
+
+        met = lookup(self._rows.frame, others.renamed("other", "vector"), ["other"]).drop("other")
+        tasks = min(self._groups, task_count(met.sparkSession, self._rows.rows * rank))
+        groups = met.repartitionById(tasks, "group").groupBy("group")
+        found = materialize(groups.applyInArrow(solve_whole_ids, f"{solved}, sums array<double>"))
+        if not self._hot.rows:
+            return found.select("id", "vector")
+        terms = found.frame.select("id", F.posexplode("sums").alias("place", "value"))
+        totals = terms.groupBy("id", "place").agg(F.sum("value").alias("value")).groupBy("id")
+        summed = totals.agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("sums"))
+        whole = found.frame.where(F.isnull("sums")).drop("sums")
+        return materialize(whole.union(summed.mapInArrow(solve_sums, solved)))
+
+
 def factorize(
-    ratings: DataFrame | Stored, rank: int, shard_ratings: int = SHARD_RATINGS, **options: object
+    ratings: DataFrame | Stored,
+    rank: int,
+    sweeps: int,
+    penalty: float,
+    confidence: float | None = None,
+    shard_ratings: int = SHARD_RATINGS,
 ) -> tuple[DataFrame, DataFrame]:
-    """``(user_id, vector)`` and ``(movie_id, vector)`` from Spark's ``ALS``, to which ``options`` are passed.
+    """``(user_id, vector)`` and ``(movie_id, vector)``, solved for in turn, with a ``penalty`` per rating.
 
-    Ids of any type are numbered first. The ratings of a very active user or very popular movie are dealt over several
-    numbers, and the vectors fitted to those are averaged, so every rating is used and no task gets them all.
+    Without a ``confidence`` the dot products fit the ratings. With it they fit 1 for rated cells, which weigh
+    ``1 + confidence * rating``, and 0 for all others, which weigh 1.
+
+    The ratings of a very active user or very popular movie are dealt over several tasks. Their normal equations add
+    up, so the vectors are the same for any ``shard_ratings``.
     """
+    if sweeps < 1 or penalty <= 0:
+        raise ValueError("a fit needs at least one sweep and a positive penalty")
     ratings = stored(ratings.select(*CELL, "rating"))
-    indexed, numbers = ratings.frame, {}
-    for key, other in (CELL, CELL[::-1]):
-        shards = ratings.frame.groupBy(key).agg(F.ceil(F.count("*") / shard_ratings).alias("shards"))
-        numbered = number_rows(shards.withColumn("shard", each_bucket(F.col("shards"))), [], [key, "shard"])
-        numbers[key] = materialize(numbered.select(key, "shards", "shard", F.col("position").cast("int").alias("id")))
-        firsts = numbers[key].derive(numbers[key].frame.where(F.col("shard") == 0))
-        # Each movie deals its users differently; equal deals would split the fit into parts with unrelated axes.
-        index = (F.col("id") + bucket_of(F.col("shards"), key, other)).alias(f"{key}_index")
-        indexed = lookup(indexed, firsts, [key]).select(*indexed.columns, index)
     if not ratings.rows:
         return tuple(ratings.frame.select(key, F.array(F.lit(0.0)).alias("vector")) for key in CELL)
-
-    blocks = task_count(indexed.sparkSession, ratings.rows)
-    columns = {"userCol": "user_id_index", "itemCol": "movie_id_index"}
-    solver = ALS(rank=rank, numUserBlocks=blocks, numItemBlocks=blocks, seed=SEED, **columns, **options)
-    fitted = solver.fit(indexed)
-    mean = F.array(*(F.avg(F.col("features")[i]) for i in range(rank))).alias("vector")
-    sides = zip(CELL, (fitted.userFactors, fitted.itemFactors))
-    return tuple(materialize(numbers[key].frame.join(side, "id").groupBy(key).agg(mean)).frame for key, side in sides)
+    by_user, by_movie = (_Side(ratings, key, other, shard_ratings) for key, other in (CELL, CELL[::-1]))
+    noise = F.array(*((2 * unit_hash("user_id", F.lit(axis)) - 1) * math.sqrt(3 / rank) for axis in range(rank)))
+    users = materialize(ratings.frame.select("user_id").distinct().withColumn("vector", noise))
+    for _ in range(sweeps):
+        movies = by_movie.solve(users, rank, penalty, confidence)
+        users = by_user.solve(movies, rank, penalty, confidence)
+    return users.frame.toDF("user_id", "vector"), movies.frame.toDF("movie_id", "vector")
 
 
 @dataclass(frozen=True)
@@ -79,7 +126,7 @@ class RatingFactors(TableModel):
         """Fit the offsets first, and the vectors to what they leave unexplained."""
         baseline = BiasModel(materialize(BiasModel.fit(ratings, bias_penalty, tolerance=None).biases).frame)
         residuals = baseline.predict(ratings).withColumn("rating", F.col("rating") - F.col("prediction"))
-        return cls(baseline.biases, *factorize(residuals, rank, maxIter=sweeps, regParam=penalty))
+        return cls(baseline.biases, *factorize(residuals, rank, sweeps, penalty))
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows with a ``user_id`` and a ``movie_id``. Unknown ids fall back on the offsets."""
@@ -103,26 +150,47 @@ class AudienceFactors(TableModel):
     ) -> Self:
         """Learn from who rated what. A rated cell weighs ``1 + confidence`` times as much as an unrated one."""
         seen = cells.select(*CELL, F.lit(1.0).alias("rating"))
-        return cls(*factorize(seen, rank, maxIter=sweeps, regParam=penalty, implicitPrefs=True, alpha=confidence))
+        return cls(*factorize(seen, rank, sweeps, penalty, confidence))
 
     def recommend(self, seen: DataFrame, k: int = 10, tile_movies: int = TILE_MOVIES) -> DataFrame:
         """``(user_id, position, movie_id, score)``: each user's exact ``k`` best movies outside the ``seen`` cells.
 
-        Blocks of users meet shelves of movies as matrix products. A tile puts out only ``k`` rows per user.
+        Movies are shelved by the length of their vectors, longest first. Everybody meets the first shelf, and then only
+        those shelves whose longest vector could still reach their ``k``-th score.
         """
-        spark, user_count, movie_count = seen.sparkSession, self.users.count(), self.movies.count()
-        shelves = max(1, math.ceil(movie_count / tile_movies))
-        tasks = task_count(spark, user_count * movie_count)
-        blocks = max(math.ceil(4 * tasks / shelves), math.ceil(user_count / TILE_USERS))
-        shelved = self.movies.withColumn("shelf", bucket_of(shelves, "movie_id"))
-
-        known = lookup(seen.select(*CELL), shelved.drop("vector"), ["movie_id"])
+        measured = self.movies.withColumn("length", F.sqrt(dot("vector", "vector")))
+        ordered = number_rows(measured, [], [F.desc("length"), "movie_id"])
+        shelf = F.floor((F.col("position") - 1) / tile_movies).cast("int").alias("shelf")
+        shelved = materialize(ordered.select("movie_id", "vector", "length", shelf))
+        known = lookup(seen.select(*CELL), shelved.select("movie_id", "shelf"), ["movie_id"])
         lists = known.groupBy("user_id", "shelf").agg(F.collect_set("movie_id").alias("seen"))
-        users = self.users.withColumn("shelf", each_bucket(shelves)).join(lists, ["user_id", "shelf"], "left")
-        users = users.withColumns({"block": bucket_of(blocks, "user_id"), "seen": F.coalesce("seen", F.array())})
-        movies = shelved.withColumn("block", each_bucket(blocks))
 
-        left, right = (side.repartition(tasks, "block", "shelf").groupBy("block", "shelf") for side in (users, movies))
-        schema = seen.select(*CELL, F.lit(0.0).alias("score")).schema
-        best = left.cogroup(right).applyInArrow(lambda some, shelf: kernels.best_products(some, shelf, k), schema)
+        best = _best_on_shelves(self.users.withColumn("shelf", F.lit(0)), lists, shelved, k, tile_movies)
+        if shelved.rows > tile_movies:
+            best = materialize(best).frame
+            to_beat = best.groupBy("user_id").agg(F.when(F.count("*") == k, F.min("score")).alias("to_beat"))
+            longest = shelved.frame.where(F.col("shelf") > 0).groupBy("shelf").agg(F.max("length").alias("length"))
+            lengths = F.lit(longest.toArrow()["length"].to_numpy())
+            # The margin keeps rounding from hiding a tie.
+            users = self.users.withColumn("reach", F.sqrt(dot("vector", "vector")) * (1 + 1e-9))
+            in_reach = F.filter(lengths, lambda length: ~(length * F.col("reach") < F.col("to_beat")).eqNullSafe(True))
+            further = F.explode(F.transform(in_reach, lambda _, place: place + 1)).alias("shelf")
+            visits = users.join(to_beat, "user_id", "left").select("user_id", "vector", further)
+            best = best.union(_best_on_shelves(visits, lists, shelved, k, tile_movies))
         return top_k(best, ["user_id"], [F.desc("score"), "movie_id"], k).select(*LIST_COLUMNS)
+
+
+def _best_on_shelves(visits: DataFrame, seen: DataFrame, shelved: Stored, k: int, tile_movies: int) -> DataFrame:
+    """The ``k`` best unseen movies of each ``(user_id, vector, shelf)``. Blocks meet shelves as matrix products."""
+    visits = visits.join(seen, ["user_id", "shelf"], "left")
+    visits = materialize(visits.withColumn("seen", F.coalesce("seen", F.array())))
+    tasks = task_count(seen.sparkSession, visits.rows * min(shelved.rows, tile_movies))
+    block_users = max(1, min(TILE_USERS, visits.rows / (4 * tasks)))
+    shelves = materialize(visits.frame.groupBy("shelf").agg(F.ceil(F.count("*") / block_users).alias("blocks")))
+    users = lookup(visits.frame, shelves, ["shelf"]).withColumn("block", bucket_of(F.col("blocks"), "user_id"))
+    blocks = shelves.frame.select("shelf", each_bucket(F.col("blocks")).alias("block"))
+    movies = tiled_join(shelved.frame, blocks, ["shelf"])
+
+    left, right = (side.repartition(tasks, "block", "shelf").groupBy("block", "shelf") for side in (users, movies))
+    schema = StructType([users.schema["user_id"], movies.schema["movie_id"]]).add("score", "double")
+    return left.cogroup(right).applyInArrow(lambda some, shelf: kernels.best_products(some, shelf, k), schema)

@@ -1,16 +1,13 @@
 """Estimates of movie-to-movie measures for less work than the whole matrix. All sampling is by hash and repeatable."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import bucket_of, each_bucket, unit_hash
-from tastegraph.operators.cooccurrence import PAIR, item_pairs, with_movie_columns
+from tastegraph.operators.cooccurrence import PAIR, as_side, item_pairs, with_movie_columns
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL, count_raters
-from tastegraph.operators.similarity import squared_lengths
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 # MinHash values are worked out this many to a row, which keeps the aggregation inside generated code.
@@ -20,27 +17,50 @@ HASHES_PER_ROW = 32
 BUCKETS_PER_FREQUENT_PAIR = 8
 
 
-def approx_item_cosine(ratings: DataFrame | Stored, threshold: float = 0.3, sample_size: int = 1024) -> DataFrame:
+def approx_item_cosine(
+    ratings: DataFrame | Stored, threshold: float = 0.3, sample_size: int = 1024, most_error: float = 0.08
+) -> DataFrame:
     """``(movie_a, movie_b, similarity)`` for ``movie_a < movie_b`` with an estimated cosine above ``threshold``.
 
     Each movie keeps about ``sample_size`` of its ratings at most, large ones more likely, so the work stops growing
     with the number of users. All movies decide on a user by the same draw, which keeps common raters together
     (threshold sampling; Daliri et al., 2024). Estimates are unbiased, with a standard error under
-    ``sqrt(2 / sample_size)``. The rare one that owes its size to a few unlikely draws is left out.
+    ``sqrt(2 / sample_size)``. One that owes its size to a few unlikely draws, so that its own standard error exceeds
+    ``most_error``, is worked out exactly instead.
+
+    No cosine exceeds one movie's largest value times the sum of the other's, so the terms of pairs that this rules
+    out, such as a niche title and a blockbuster, are dropped before anything is summed.
     """
     ratings = stored(ratings).frame
-    scaled = lookup(ratings, squared_lengths(ratings).where(F.col("squares") > 0), ["movie_id"])
-    value = F.col("rating") / F.sqrt("squares")
-    cells = scaled.select(*CELL, value.alias("value"), F.least(sample_size * value * value, F.lit(1.0)).alias("chance"))
-    sample = cells.where(unit_hash("user_id") < F.col("chance"))
-
+    length, size = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"), F.abs("rating")
+    movies = ratings.groupBy("movie_id").agg(length, F.max(size).alias("peak"), F.sum(size).alias("mass"))
+    scaled = lookup(ratings, movies.where(F.col("length") > 0), ["movie_id"])
+    cells = scaled.select(*CELL, *((F.col(name) / F.col("length")).alias(name) for name in ("rating", "peak", "mass")))
+    sample = cells.withColumn("chance", F.least(sample_size * F.col("rating") * F.col("rating"), F.lit(1.0)))
+    sample = sample.where(unit_hash("user_id") < F.col("chance"))
+
+    may_reach = F.least(F.col("peak_a") * F.col("mass_b"), F.col("peak_b") * F.col("mass_a")) > threshold
     chance = F.least("chance_a", "chance_b")
-    term = F.col("value_a") * F.col("value_b") / chance
-    sums = F.least(F.sum(term), F.lit(1.0)).alias("similarity"), F.sum(term * term * (1 - chance)).alias("variance")
-    pairs = item_pairs(sample, diagonal=False).groupBy(*PAIR).agg(*sums)
-    is_steady = F.sqrt("variance") <= 2 * math.sqrt(2 / sample_size)
+    term = F.col("rating_a") * F.col("rating_b") / chance
+    is_noisy = F.sqrt(F.sum(term * term * (1 - chance))) > most_error
+    sums = F.least(F.sum(term), F.lit(1.0)).alias("similarity"), is_noisy.alias("is_noisy")
     # The margin keeps the order of additions from deciding on a pair that lies exactly at the threshold.
-    return pairs.where(is_steady & (F.col("similarity") > threshold + 1e-12)).drop("variance")
+    is_close = F.col("similarity") > threshold + 1e-12
+    estimates = item_pairs(sample, diagonal=False).where(may_reach).groupBy(*PAIR).agg(*sums).where(is_close)
+    estimates = materialize(estimates, noisy=F.count_if("is_noisy"))
+    steady = estimates.frame.where(~F.col("is_noisy")).drop("is_noisy")
+    if not estimates.totals["noisy"]:
+        return steady
+    return steady.union(_exact_cosines(estimates.frame.where("is_noisy").select(*PAIR), cells).where(is_close))
+
+
+def _exact_cosines(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The dot products of just these pairs, over all ratings of their movies."""
+    involved = pairs.select(F.explode(F.array(*PAIR)).alias("movie_id")).distinct()
+    cells = materialize(lookup(cells.select(*CELL, "rating"), involved, ["movie_id"], "left_semi")).frame
+    terms = tiled_join(as_side(cells, "a"), pairs, ["movie_a"]).join(as_side(cells, "b"), ["user_id", "movie_b"])
+    dot = F.sum(F.col("rating_a") * F.col("rating_b"))
+    return terms.groupBy(*PAIR).agg(F.least(dot, F.lit(1.0)).alias("similarity"))
 
 
 def _signatures(cells: DataFrame, hashes: int) -> DataFrame:

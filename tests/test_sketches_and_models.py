@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastegraph.functions.numbers import unit_hash
+from tastegraph.models import factors
 from tastegraph.models.biases import BiasModel
 from tastegraph.models.calibration import Calibration
 from tastegraph.models.clusters import movie_clusters
@@ -37,6 +39,15 @@ def test_cosines_from_a_real_sample_are_close_and_repeatable(spark):
     assert_same_rows(sketches.approx_item_cosine(ratings.repartition(3)), estimates)
 
 
+def test_a_noisy_cosine_is_worked_out_exactly(spark):
+    """The one rater of the niche title is an unlikely draw for the wide one, which inflates their estimate."""
+    lucky = spark.range(5000).orderBy(unit_hash("id")).first().id
+    wide = spark.range(5000).selectExpr("id AS user_id", "'wide' AS movie_id", "1D AS rating")
+    ratings = wide.union(small_table(spark, [(lucky, "niche", 1.0)], RATINGS_SCHEMA))
+    found = sketches.approx_item_cosine(ratings, threshold=0.01, sample_size=16, most_error=0.1)
+    assert tuples(found) == [("niche", "wide", pytest.approx(5000**-0.5))]
+
+
 def test_overlap_of_equal_similar_and_foreign_audiences(spark):
     audiences = {"a": range(300), "b": range(300), "c": range(300), "half": range(150), "other": range(500, 800)}
     cells = small_table(spark, [(user, movie) for movie, users in audiences.items() for user in users], CELLS_SCHEMA)
@@ -94,11 +105,36 @@ def test_saved_factors_predict_tastes_and_fall_back_for_new_movies(spark, tmp_pa
     assert np.sqrt(np.mean([(prediction - rating) ** 2 for _, _, rating, prediction in rows])) < 0.7
 
 
-def test_movies_fitted_in_shards_get_one_good_vector(spark):
-    train, held_out = two_camps()
-    sides = factorize(small_table(spark, train, RATINGS_SCHEMA), 2, shard_ratings=20, regParam=0.01)
-    users, movies = (keyed(side, key, "vector") for side, key in zip(sides, CELL))
-    assert max(abs(np.dot(users[user], movies[movie]) - rating) for user, movie, rating in held_out) < 0.3
+@pytest.mark.parametrize("confidence", [None, 10.0], ids=["ratings", "implicit"])
+def test_vectors_are_exact_fits_however_a_popular_movie_is_split(spark, confidence):
+    rows = [(user, movie, abs(rating) + 1) for user, movie, rating in samples.skewed_ratings(3, users=60, movies=40)]
+    ratings = small_table(spark, rows, RATINGS_SCHEMA)
+    fits = (factorize(ratings, 3, 1, 0.1, confidence, shard_ratings) for shard_ratings in (1000, 15))
+    (users, movies), in_shards = ([keyed(side, key, "vector") for side, key in zip(fit, CELL)] for fit in fits)
+    for side, other in zip((users, movies), in_shards):
+        np.testing.assert_allclose([other[key] for key in side], list(side.values()), rtol=1e-7)
+
+    vectors, rated = np.array(list(movies.values())), {(user, movie): rating for user, movie, rating in rows}
+    for user, taste in users.items():
+        row = np.array([rated.get((user, movie), 0) for movie in movies])
+        weights, targets = (row > 0, row) if confidence is None else (1 + confidence * row, row > 0)
+        slope = weights * (vectors @ taste - targets) @ vectors + 0.1 * np.count_nonzero(row) * np.array(taste)
+        np.testing.assert_allclose(slope, 0, atol=1e-8)
+
+
+def test_shelves_of_short_vectors_are_not_visited(spark, monkeypatch):
+    visited, best_on_shelves = [], factors._best_on_shelves
+
+    def counting(visits, *arguments):
+        visited.append(visits.count())
+        return best_on_shelves(visits, *arguments)
+
+    monkeypatch.setattr(factors, "_best_on_shelves", counting)
+    users = spark.range(10).selectExpr("id AS user_id", "array(1D, 0D) AS vector")
+    movies = spark.range(1, 201).selectExpr("string(id) AS movie_id", "array(1 / id, 1 / id) AS vector")
+    lists = AudienceFactors(users, movies).recommend(small_table(spark, [(0, "1")], CELLS_SCHEMA), k=1, tile_movies=5)
+    assert keyed(lists, "user_id", "movie_id") == {0: "2"} | dict.fromkeys(range(1, 10), "1")
+    assert sum(visited) == 10
 
 
 def test_factor_lists_are_exact_across_tiles(spark):
