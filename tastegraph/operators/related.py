@@ -1,36 +1,33 @@
 """Item similarity on the link graph: a source is a user, and the pages it links to are its movies.
 
-A site map with n links relates n² pairs of pages, nearly all too weakly to matter. The widest sources, the *hubs*,
-are therefore not paired out. Each page carries a bit mask of the hubs that link to it, which gives the hubs shared by
-any two pages exactly, and a hub only puts forward the few of its pages that can win.
+A site map with n links relates n² pairs of pages, nearly all too weakly to matter. Wide sources, the *hubs*, are
+therefore not paired out, however many there are. A hub only puts forward the few of its pages that can win, and the
+hubs that a pair shares are then counted exactly, from the side of the page that has fewer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegraph.functions.numbers import ORDER_DIGITS, best_first
+from tastegraph.functions.numbers import ORDER_DIGITS, best_first, or_zero
 from tastegraph.operators.cooccurrence import PAIR, as_side, item_pairs, mirror, nearest_neighbours
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.sources.scratch import Stored, materialize
 
-MASK_BITS = 63
+HUB_DEGREE = 128
 
 
-def related_pages(links: DataFrame, k: int = 5, hubs: int = MASK_BITS) -> DataFrame:
+def related_pages(links: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Each page's ``k`` closest pages by ``shared_sources / sqrt(sources of one * sources of the other)``.
 
-    The result is exact and the same for any number of ``hubs``; only the work differs.
+    A source with more than ``hub_degree`` links is a hub. The result is exact for any value; only the work differs.
     """
-    if not 0 <= hubs <= MASK_BITS:
-        raise ValueError(f"a mask holds up to {MASK_BITS} hubs")
     links = materialize(links.select("src", "dst").distinct()).frame
-    widest = top_k(links.groupBy("src").count(), [], [F.desc("count"), "src"], hubs)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("position") - 1)
-    marked = lookup(links, widest.select("src", bit.alias("bit")), ["src"], "left").fillna(0, ["bit"])
+    hubs = links.groupBy("src").agg(F.count("*").alias("width")).where(F.col("width") > hub_degree)
+    marked = lookup(links, hubs, ["src"], "left")
 
     # Numbers are handed out in the order of the names, so that they can break ties in their place.
-    by_name = marked.groupBy("dst").agg(F.count("*").alias("sources"), F.bit_or("bit").alias("mask")).orderBy("dst")
+    by_name = marked.groupBy("dst").agg(F.count("*").alias("sources"), F.count("width").alias("hubs")).orderBy("dst")
     pages = materialize(by_name.withColumn("movie_id", F.monotonically_increasing_id()), most=F.max("sources"))
     cells = materialize(lookup(marked, pages, ["dst"]).drop("dst").withColumnRenamed("src", "user_id"))
 
@@ -45,26 +42,36 @@ def related_pages(links: DataFrame, k: int = 5, hubs: int = MASK_BITS) -> DataFr
 
 
 def _shared_sources(cells: Stored, k: int, most_sources: int) -> DataFrame:
-    """Exact counts for ``movie_a < movie_b``: pairs with an ordinary source, and those that hubs put forward."""
-    ordinary = item_pairs(cells.derive(cells.frame.where(F.col("bit") == 0)), diagonal=False)
-    in_hub = cells.frame.where(F.col("bit") != 0)
+    """Exact counts for each pair, once, that has an ordinary source or that a hub puts forward."""
+    ordinary = item_pairs(cells.derive(cells.frame.where(F.isnull("width"))), diagonal=False)
+    in_hub = cells.frame.where(F.isnotnull("width"))
     front = materialize(_front_runners(in_hub, k, most_sources)).frame
     put_forward = tiled_join(as_side(in_hub, "a"), as_side(front, "b"), ["user_id"])
-    pairs = ordinary.unionByName(put_forward.where(F.col("movie_a") != F.col("movie_b")))
-    shared_hubs = F.max(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
-    return pairs.groupBy(F.least(*PAIR).alias("movie_a"), F.greatest(*PAIR).alias("movie_b")).agg(
-        (F.count_if(F.col("bit_a") == 0) + shared_hubs).alias("shared_sources"),
+    terms = ordinary.unionByName(put_forward.where(F.col("movie_a") != F.col("movie_b")))
+
+    ends = [F.struct(F.col(f"hubs_{side}").alias("hubs"), F.col(f"movie_{side}").alias("movie")) for side in "ab"]
+    fewer, more = F.least(*ends), F.greatest(*ends)
+    pairs = terms.groupBy(fewer["movie"].alias("movie_a"), more["movie"].alias("movie_b")).agg(
+        F.max(fewer["hubs"]).alias("hubs"),
+        F.count_if(F.isnull("width_a")).alias("ordinary"),
         F.max(F.col("sources_a").cast("double") * F.col("sources_b")).alias("sources_product"),
     )
+    pairs, members = materialize(pairs).frame, cells.derive(in_hub.select("user_id", "movie_id"))
+    of_one = tiled_join(pairs.where(F.col("hubs") > 0).select(*PAIR), as_side(members.frame, "a"), ["movie_a"])
+    of_both = lookup(of_one, members.renamed("user_id", "movie_b"), ["user_id", "movie_b"], "left_semi")
+    counted = pairs.join(of_both.groupBy(*PAIR).count(), list(PAIR), "left")
+    return counted.select(*PAIR, (F.col("ordinary") + or_zero("count")).alias("shared_sources"), "sources_product")
 
 
 def _front_runners(in_hub: DataFrame, k: int, most_sources: int) -> DataFrame:
     """The pages of each hub that can make somebody's list when that hub is the narrowest source they share.
 
     Pages that are in the same wider hubs then share at least as much with that somebody, so one of them is beaten by
-    all the others that have fewer sources. The first ``k + 1`` are enough, as one may be the somebody itself.
+    all the others that have fewer sources. The first ``k + 1`` are enough, as one may be the somebody itself. A page's
+    wider hubs are known by a running hash, so that no page carries a list of them.
     """
-    wider_hubs = F.col("mask").bitwiseAND(F.col("bit") - 1)
+    widest_first = Window.partitionBy("movie_id").orderBy(F.desc("width"), "user_id")
+    wider_hubs = F.bit_xor(F.xxhash64("user_id")).over(widest_first)
     # Beyond this many sources, one more need not change a rounded similarity, so such pages only compete with equals.
     distinguishable = (10**ORDER_DIGITS / 4 / most_sources**0.5) ** (2 / 3)
     league = F.when(F.col("sources") > distinguishable, F.col("sources"))

@@ -12,12 +12,15 @@ from tastegraph.operators.graph import BELOW_ALL_IDS, Graph, is_dead_end
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.pagerank import topic_starts
 from tastegraph.operators.propagation import Shape, propagation
-from tastegraph.sources.scratch import Stored, checkpoint, materialize
+from tastegraph.sources.scratch import Stored, materialize
 
 # Looking at a result takes a job of its own, so several hops are made between two looks.
 HOPS_PER_CHECK = 4
 HOPS_PER_JUMP = 3
 
+# Trimming a graph goes on while a pass removes at least this share of its links.
+WORTH_TRIMMING = 0.2
+
 
 def _reversed(links: DataFrame) -> DataFrame:
     return links.select("dst", "src").toDF("src", "dst")
@@ -43,7 +46,7 @@ def _lowest_upstream(links: DataFrame, labels: DataFrame, shape: Shape | None =
             current = spread(current, *jumps)
             for _ in range(HOPS_PER_JUMP - 1):
                 current = spread(flow.settle(current))
-            saved = materialize(current, changes=F.count_if("changed"))
+            saved = flow.materialize(current, changes=F.count_if("changed"))
             if not saved.totals["changes"]:
                 return saved.select("id", "label")
             current = saved.frame
@@ -90,6 +93,77 @@ def spider_traps(graph: Graph) -> DataFrame:
     return groups.where(~F.col("leaks").eqNullSafe(True)).select("page", "trap_id", "trap_size", or_zero("entry_links"))
 
 
+def _lowest_both_ways(links: DataFrame, labels: DataFrame) -> Stored:
+    """``(id, label)``, where a label is the lowest one ``upstream`` and the lowest one ``downstream``."""
+    upstream = _lowest_upstream(links, labels).frame.toDF("id", "upstream")
+    downstream = _lowest_upstream(_reversed(links), labels).frame.toDF("id", "downstream")
+    return materialize(upstream.join(downstream, "id").select("id", F.struct("upstream", "downstream").alias("label")))
+
+
+def _trimmed(links: DataFrame) -> Stored:
+    """Drop links that lie on no cycle because nothing leads to them or on from them, while that removes many."""
+    left = materialize(links)
+    while left.rows:
+        inner = materialize(left.frame.select("src").intersect(left.frame.select("dst")))
+        from_inner = lookup(left.frame, inner, ["src"], "left_semi")
+        before, left = left.rows, materialize(lookup(from_inner, inner.renamed("dst"), ["dst"], "left_semi"))
+        if left.rows > before * (1 - WORTH_TRIMMING):
+            break
+    return left.select("src", "dst")
+
+
+def _circulating_groups(links: DataFrame, reach: Stored) -> DataFrame:
+    """``(id, label)`` for at least the pages that share a strongly connected group, from ``_lowest_both_ways``.
+
+    A page whose two labels agree is in the group of that label's page. All pages of a group have the same two labels,
+    so only links between such pages stay for the next pass. With ids in random order, few passes are needed.
+    """
+    is_settled, groups = F.col("label.upstream") == F.col("label.downstream"), []
+    while True:
+        groups.append(reach.frame.where(is_settled).select("id", F.col("label.upstream").alias("label")))
+        inside = _labelled(links, reach.derive(reach.frame.where(~is_settled)))
+        left = _trimmed(inside.where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))
+        if not left.rows:
+            return reduce(DataFrame.union, groups)
+        links = left.frame
+        ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        reach = _lowest_both_ways(links, ids.withColumn("label", F.col("id")))
+
+
+def link_bowtie(graph: Graph) -> DataFrame:
+    """``(page, group_id, group_size, region)``: where rank circulates, and how each page lies to the largest group.
+
+    A group is all pages that reach each other. The largest, or of equals the one with the lowest page, is the
+    ``core``. Other pages lead ``in`` to it, lie on the way ``out`` of it, hang on it as a ``tendril`` if direction is
+    ignored, or are on an ``island`` (Broder et al., 2000).
+
+    The search begins at the best connected page. That is nearly always in the core, and the first pass then gives the
+    ways in and out as well.
+    """
+    pages, links = graph.pages.frame, graph.links.frame.select("src", "dst").where(F.col("src") != F.col("dst"))
+
+    def marked(rows: DataFrame, is_marked: Column) -> DataFrame:
+        return rows.select("id", F.when(is_marked, BELOW_ALL_IDS).otherwise(F.col("id")).alias("label"))
+
+    busiest = pages.agg(F.max_by("page", F.struct(F.least("in_degree", "out_degree"), "page"))).first()[0]
+    reach = _lowest_both_ways(links, marked(pages, F.col("page") == busiest))
+    labels = pages.join(_circulating_groups(links, reach), "id", "left").select("id", F.coalesce("label", "id"))
+    first = F.min(F.struct(-F.col("group_size"), "group_id", "label"))
+    named = graph.name_groups(labels.toDF("id", "label"), "group")
+    groups = materialize(named, core=first["group_id"], core_label=first["label"])
+    if groups.totals["core_label"] != BELOW_ALL_IDS:
+        reach = _lowest_both_ways(links, marked(pages, F.col("page") == groups.totals["core"]))
+
+    is_fed, feeds = (F.col(f"label.{way}") == BELOW_ALL_IDS for way in ("upstream", "downstream"))
+    loose = reach.derive(reach.frame.where(~is_fed & ~feeds).select(F.col("id").alias("dst")))
+    ties = materialize(lookup(links.union(_reversed(links)), loose, ["dst"], "left_semi")).frame
+    attached = _lowest_upstream(ties, marked(reach.frame, is_fed | feeds)).frame.toDF("id", "attached_to")
+    region = F.when(is_fed & feeds, "core").when(feeds, "in").when(is_fed, "out")
+    region = region.when(F.col("attached_to") == BELOW_ALL_IDS, "tendril").otherwise("island")
+    regions = pages.join(reach.frame, "id").join(attached, "id").select("page", region.alias("region"))
+    return groups.frame.join(regions, "page").select("page", "group_id", "group_size", "region")
+
+
 def _path(dst: Column | None, length: Column | float) -> list[Column]:
     return [F.lit(dst).cast("bigint").alias("dst"), F.lit(length).alias("length")]
 
@@ -175,7 +249,7 @@ def _advance(reached: DataFrame, links: DataFrame, shape: Shape, checks: int) ->
         for _ in range(checks):
             for _ in range(HOPS_PER_CHECK - 1):
                 reached = flow.settle(hop(reached))
-            reached, found = checkpoint(hop(reached), new=F.count_if("is_new"))
+            reached, found = flow.checkpoint(hop(reached), new=F.count_if("is_new"))
             if not found["new"]:
                 return reached, False
     return reached, True
@@ -219,5 +293,6 @@ def page_supporters(graph: Graph, hops: int = 3, precision: int = 10) -> DataFra
             sketches = flow.settle(arrived.groupBy(arrival).agg(merged.alias("sketch")))
             arrived, merged = flow.send(sketches), F.hll_union_agg("sketch")
         estimate = F.greatest(F.hll_sketch_estimate(merged), F.count("*")).cast("double").alias("supporters")
-        counts = materialize(arrived.groupBy(arrival).agg((F.count("*") - 1).alias("direct_supporters"), estimate))
+        direct = (F.count("*") - 1).alias("direct_supporters")
+        counts = flow.materialize(arrived.groupBy(arrival).agg(direct, estimate))
     return pages.join(counts.frame, "id").select("page", "direct_supporters", "supporters")

@@ -44,3 +44,8 @@ def related_pages(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def approx_page_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many pages feed rank to each page within three links."""
     return structure.page_supporters(inputs.graph(spark, data_dir))
+
+
+def link_bowtie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups in which rank circulates, the core among them, and the pages that feed and drain it."""
+    return structure.link_bowtie(inputs.graph(spark, data_dir))

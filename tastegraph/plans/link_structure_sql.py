@@ -92,3 +92,30 @@ SELECT page, count(*) FILTER (hops = 1 AND supporter <> page) AS direct_supporte
     count(DISTINCT supporter) AS supporters
 FROM reach GROUP BY page
 """
+
+BOWTIE = f"""
+WITH RECURSIVE {_GRAPH},
+busiest AS (SELECT page FROM pages ORDER BY least(in_degree, out_degree) DESC, page LIMIT 1),
+onward AS (FROM busiest UNION SELECT dst FROM steps JOIN onward ON src = page),
+backward AS (FROM busiest UNION SELECT src FROM steps JOIN backward ON dst = page),
+central AS MATERIALIZED (FROM onward INTERSECT FROM backward),
+outer_steps AS MATERIALIZED (FROM steps WHERE dst NOT IN (FROM central)),
+reach AS (
+    SELECT page, page AS target FROM pages ANTI JOIN central USING (page)
+    UNION SELECT page, dst FROM reach JOIN outer_steps ON src = target
+),
+grouped AS MATERIALIZED (
+    SELECT page, min(page) OVER () AS group_id, count(*) OVER () AS group_size FROM central
+    UNION ALL
+    SELECT there.page, min(there.target), count(*)
+    FROM reach there JOIN reach back ON back.page = there.target AND back.target = there.page GROUP BY there.page
+),
+core AS (SELECT group_id AS page FROM grouped ORDER BY group_size DESC, group_id LIMIT 1),
+fed AS (FROM core UNION SELECT dst FROM steps JOIN fed ON src = page),
+feeding AS (FROM core UNION SELECT src FROM steps JOIN feeding ON dst = page),
+touching AS MATERIALIZED (SELECT src, dst FROM steps UNION ALL SELECT dst, src FROM steps),
+attached AS (FROM core UNION SELECT dst FROM touching JOIN attached ON src = page)
+SELECT *, CASE WHEN group_id IN (FROM core) THEN 'core' WHEN page IN (FROM feeding) THEN 'in'
+    WHEN page IN (FROM fed) THEN 'out' WHEN page IN (FROM attached) THEN 'tendril' ELSE 'island' END AS region
+FROM grouped
+"""

@@ -11,7 +11,7 @@ from tastegraph.operators.graph import Graph
 from tastegraph.operators.related import related_pages
 from tastegraph.sources.tables import small_table
 from tests.samples import LINKS_SCHEMA, skewed_links
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def chain(name: str, length: int) -> list[tuple[str, str]]:
@@ -62,6 +62,22 @@ def test_traps(graph):
     assert tuples(structure.spider_traps(graph)) == expected
 
 
+def test_bowtie(graph):
+    reach = {page: set(hops_from({page}, LINKS)) for page in PAGES}
+    groups = {page: {other for other in reach[page] if page in reach[other]} for page in PAGES}
+    core = min(PAGES, key=lambda page: (-len(groups[page]), page))
+    regions = {
+        "core": groups[core],
+        "in": {page for page in PAGES if core in reach[page]},
+        "out": reach[core],
+        "tendril": hops_from({core}, LINKS | {(dst, src) for src, dst in LINKS}),
+        "island": PAGES,
+    }
+    region = {page: name for name, pages in reversed(regions.items()) for page in pages}
+    expected = [(page, min(group), len(group), region[page]) for page, group in groups.items()]
+    assert tuples(structure.link_bowtie(graph)) == expected
+
+
 def test_peeling(graph, either_way):
     left, removed_in, wave = set(LINKS), {}, 1
     while dead := set(PAGES) - removed_in.keys() - {src for src, _ in left}:
@@ -88,8 +104,8 @@ def test_few_supporters_are_counted_exactly(graph):
     assert tuples(structure.page_supporters(graph)) == expected
 
 
-@pytest.mark.parametrize("hubs", [0, 3, 63])
-def test_related_pages_do_not_depend_on_the_number_of_hubs(spark, hubs):
+@pytest.mark.parametrize("hub_degree", [1000, 70, 1])
+def test_related_pages_do_not_depend_on_the_number_of_hubs(spark, hub_degree):
     rng = random.Random(5)
     links = skewed_links(seed=5, pages=150)
     names = sorted({dst for _, dst in links})
@@ -103,7 +119,7 @@ def test_related_pages_do_not_depend_on_the_number_of_hubs(spark, hubs):
         similarity = {other: count / math.sqrt(len(own) * len(sources[other])) for other, count in shared.items()}
         best = sorted(shared, key=lambda other: (-round(similarity[other], 9), other))[:5]
         expected += [(page, i + 1, other, shared[other], similarity[other]) for i, other in enumerate(best)]
-    assert tuples(related_pages(small_table(spark, links, LINKS_SCHEMA), hubs=hubs)) == expected
+    assert tuples(related_pages(small_table(spark, links, LINKS_SCHEMA), hub_degree=hub_degree)) == expected
 
 
 def test_a_site_map_is_not_paired_out(spark):
@@ -113,3 +129,11 @@ def test_a_site_map_is_not_paired_out(spark):
     assert related.count() == 200_000
     first_and_last = related.where("page IN ('p000000', 'p099999')").select("page", "position", "related_page")
     assert [other for _, _, other in tuples(first_and_last)] == ["p000001", "p000002", "p000000", "p000001"]
+
+
+def test_hundreds_of_site_maps_are_not_paired_out(spark):
+    """Their pairs would number 200 million."""
+    links = spark.range(200_000).selectExpr("string(id div 1000) AS src", "format_string('p%06d', id) AS dst")
+    closest = "format_string('p%06d', if(id % 1000 = 0, id + 1, id - id % 1000)) AS related_page"
+    expected = spark.range(200_000).selectExpr("format_string('p%06d', id) AS page", closest)
+    assert_same_rows(related_pages(links, k=1).select(*expected.columns), expected)
