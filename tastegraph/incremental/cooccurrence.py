@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.incremental.versioned import VersionedTable
+from tastegraph.incremental.versioned import VersionedTable, batches_ahead, unseen
 from tastegraph.operators.cooccurrence import PAIR, as_side, mirror
 from tastegraph.operators.joins import tiled_join
 from tastegraph.operators.ratings import CELL, rated_cells
@@ -27,7 +27,8 @@ class CooccurrenceCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.histories = VersionedTable(spark, f"{path}/histories", "user_id bigint, movie_id string")
+        cells = "user_id bigint, movie_id string"
+        self.histories = VersionedTable(spark, f"{path}/histories", cells, bucket_by="user_id")
         self.counts = VersionedTable(
             spark,
             f"{path}/counts",
@@ -37,12 +38,10 @@ class CooccurrenceCounts:
         )
 
     def merge(self, batch: str, log: DataFrame) -> None:
-        """Add a batch of log rows. Only users with a movie that is new to them are paired."""
+        """Add a batch of log rows. Only its users' buckets are read, and only their new movies are paired."""
         if batch not in self.histories.batches():
-            cells = materialize(rated_cells(log))
-            known = self.histories.read(only=cells.derive(cells.frame.select("user_id").distinct()))
-            self.histories.commit(batch, cells.frame.join(known, list(CELL), "left_anti"))
-        for pending in self.histories.batches()[len(self.counts.batches()) :]:
+            self.histories.commit(batch, unseen(rated_cells(log), self.histories, CELL))
+        for pending in batches_ahead(self.histories, self.counts):
             fresh = self.histories.read_batch(pending)
             earlier = self.histories.read(only=fresh.select("user_id").distinct(), before=pending)
             self.counts.commit(pending, added_pairs(fresh, earlier))

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.incremental.versioned import VersionedTable, fold_by
-from tastegraph.operators.graph import Graph, count_links, counted, usable_links
+from tastegraph.operators.graph import Graph, usable_links
 from tastegraph.operators.groups import sorted_lists
-from tastegraph.operators.joins import lookup
 from tastegraph.operators.pagerank import pagerank_teleport
 from tastegraph.sources.scratch import materialize
 
@@ -37,11 +36,10 @@ def step_probabilities(fetches: DataFrame) -> DataFrame:
     return links.select(F.col("page").alias("src"), "dst", "prob", "fetch_id")
 
 
-def apply_fetches(links: DataFrame, fetches: DataFrame) -> DataFrame:
-    """``(src, dst, link_count)`` after replacing the out-links of every fetched page. No page's links are gathered."""
-    latest = materialize(fetches.select("page", "dsts"))
-    kept = lookup(counted(links), latest.derive(latest.frame.select(F.col("page").alias("src"))), ["src"], "left_anti")
-    return kept.union(counted(fetched_links(latest.frame)))
+def apply_fetches(pages: DataFrame, links: DataFrame, fetches: DataFrame) -> Graph:
+    """The graph of these numbered pages and links after replacing the out-links of every fetched page."""
+    latest = materialize(fetches.select("page", "dsts")).frame
+    return Graph.patched(pages, links, latest.select("page"), fetched_links(latest))
 
 
 class AdjacencyTable:
@@ -70,22 +68,32 @@ class AdjacencyTable:
 
 
 class RankedCrawl:
-    """A graph, stored as the first crawl's links and the fetches since, with a published vector of its ranks."""
+    """A graph, stored as the first crawl's numbered links and the fetches since, with a published vector of its ranks.
 
-    def __init__(self, spark: SparkSession, path: str, tolerance: float = 0.001):
-        self.crawl = VersionedTable(spark, f"{path}/crawl", "src string, dst string, link_count bigint")
+    With ``expire``, the vectors that this object has published are removed as newer ones take their place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tolerance: float = 0.001, expire: bool = False):
+        pages = "id bigint, page string, out_degree bigint, in_degree bigint"
+        self.pages = VersionedTable(spark, f"{path}/pages", pages)
+        self.links = VersionedTable(spark, f"{path}/links", "src bigint, dst bigint, link_count bigint")
         self.fetches = AdjacencyTable(spark, f"{path}/fetches")
-        self.ranks = VersionedTable(spark, f"{path}/ranks", "page string, page_rank double")
+        self.ranks = VersionedTable(spark, f"{path}/ranks", "page string, page_rank double", expire=expire)
         self.tolerance = tolerance
 
     def load_crawl(self, links: DataFrame) -> bool:
-        """Start from the ``(src, dst)`` rows of a full crawl."""
-        return self.crawl.commit(CRAWL_BATCH, count_links(usable_links(links)))
+        """Start from the ``(src, dst)`` rows of a full crawl. Its pages are numbered this once."""
+        if self.links.batches():
+            return False
+        graph = Graph.of(usable_links(links))
+        # Pages that a stopped attempt has left may be numbered differently, so they are replaced.
+        self.pages.commit(f"{CRAWL_BATCH}-{len(self.pages.batches())}", graph.pages, replace=True)
+        return self.links.commit(CRAWL_BATCH, graph.links)
 
     def merge(self, batch: str, recrawls: DataFrame) -> None:
         """Merge fetches, then carry the last vector on until it is within the tolerance, and publish it whole."""
         self.fetches.merge(batch, recrawls)
         if batch not in self.ranks.batches():
-            graph = Graph.of(apply_fetches(self.crawl.read(), self.fetches.read()))
+            graph = apply_fetches(self.pages.read(), self.links.read(), self.fetches.read())
             ranks = pagerank_teleport(graph, previous=self.ranks.read(), tolerance=self.tolerance)
             self.ranks.commit(batch, ranks, replace=True)

@@ -1,14 +1,15 @@
 """Stored current ratings and user histories."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import utc_date
-from tastegraph.incremental.versioned import VersionedTable, fold_by
+from tastegraph.incremental.versioned import VersionedTable, batches_ahead, fold_by, unseen
 from tastegraph.operators.ratings import CELL, current_ratings, unusable_rows, usable_rows
-from tastegraph.sources.scratch import materialize
+from tastegraph.sources.scratch import Stored, materialize
 from tastegraph.sources.tables import SCHEMAS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -28,71 +29,76 @@ def monthly_batches(log: DataFrame) -> dict[str, DataFrame]:
     return batches
 
 
-def _not_yet_in(table: VersionedTable, log: DataFrame) -> DataFrame:
-    ends = [datetime.fromisoformat(name.removeprefix(UNTIL)) for name in table.batches() if name.startswith(UNTIL)]
-    return log.where(F.col("received_at") > max(ends)) if ends else log
+def _of_last_arrival() -> dict[str, Column]:
+    return {"rating": F.max_by("rating", "rating_id"), "rating_id": F.max("rating_id")}
 
 
 class CurrentRatings:
     """One row per user and movie: the latest ``rating``, when the first arrived, and how many ``versions`` there were.
 
-    Batches may come in any order, and one whose name is known is skipped. All copies of a row must be in the same
-    batch, as they are when batches are spans of ``received_at``.
+    Every ``rating_id`` counts once, so batches may overlap, repeat and come in any order. A batch's new rows go into
+    ``arrivals`` first, and the table then catches up with them, which also makes up for a stop between the two.
     """
 
     SCHEMA = (
         "user_id bigint, movie_id string, rating double, rating_id bigint, first_received_at timestamp, versions bigint"
     )
+    ARRIVALS = "rating_id bigint, user_id bigint, movie_id string, rating double, received_at timestamp"
 
     def __init__(self, spark: SparkSession, path: str):
-        fold = {
-            "rating": F.max_by("rating", "rating_id"),
-            "rating_id": F.max("rating_id"),
-            "first_received_at": F.min("first_received_at"),
-            "versions": F.sum("versions"),
-        }
+        fold = {**_of_last_arrival(), "first_received_at": F.min("first_received_at"), "versions": F.sum("versions")}
         self.table = VersionedTable(spark, path, self.SCHEMA, CELL, fold)
-        self.quarantine = VersionedTable(spark, f"{path}.quarantine", f"{SCHEMAS['ratings']}, reason string")
+        self.arrivals = VersionedTable(spark, f"{path}.arrivals", self.ARRIVALS, bucket_by="rating_id")
+        unusable = f"{SCHEMAS['ratings']}, reason string"
+        self.quarantine = VersionedTable(spark, f"{path}.quarantine", unusable, bucket_by="rating_id")
 
     def catch_up(self, log: DataFrame) -> None:
-        """Merge, month by month, the rows that have arrived since the last call, and quarantine the unusable ones."""
-        batches = monthly_batches(_not_yet_in(self.table, log))
-        if batches:
-            self.quarantine.commit(max(batches), unusable_rows(_not_yet_in(self.quarantine, log)))
-        for name, rows in batches.items():
-            self.merge(name, rows)
+        """Merge, month by month, the rows that have not been merged yet, and quarantine the new unusable ones."""
+        self._take_in(monthly_batches(self._new_rows(log).frame))
 
     def merge(self, batch: str, log: DataFrame) -> bool:
-        """Insert the new pairs and update the known ones. False if the batch had been merged before."""
-        events = usable_rows(log).select(*CELL, "rating", "rating_id", "received_at").distinct()
-        rows = events.withColumnRenamed("received_at", "first_received_at").withColumn("versions", F.lit(1))
-        return self.table.commit(batch, fold_by(rows, CELL, self.table.fold))
+        """Like ``catch_up``, but as one batch. False if it held no new rating."""
+        fresh = self._new_rows(log)
+        self._take_in({batch: fresh} if fresh.rows else {})
+        return fresh.rows > 0
+
+    def _new_rows(self, log: DataFrame) -> Stored:
+        rejected = materialize(unseen(unusable_rows(log).distinct(), self.quarantine, ["rating_id"]))
+        if rejected.rows:
+            self.quarantine.commit(str(len(self.quarantine.batches())), rejected)
+        events = usable_rows(log).select(*self.arrivals.schema.names).distinct()
+        return materialize(unseen(events, self.arrivals, ["rating_id"]))
+
+    def _take_in(self, batches: Mapping[str, DataFrame | Stored]) -> None:
+        # The rows are known to be new, so a number keeps a name that was used before from turning them away.
+        for number, (name, rows) in enumerate(batches.items(), len(self.arrivals.batches())):
+            self.arrivals.commit(f"{number}-{name}", rows)
+        for batch in batches_ahead(self.arrivals, self.table):
+            rows = self.arrivals.read_batch(batch).withColumnRenamed("received_at", "first_received_at")
+            self.table.commit(batch, fold_by(rows.withColumn("versions", F.lit(1)), CELL, self.table.fold))
 
 
 class UserHistories:
-    """One row per user: their current ``entries`` sorted by movie, how many there are, and their mean."""
+    """Every user's current ratings. They are stored as rows, so a batch writes its own and reads nothing."""
 
-    SCHEMA = (
-        "user_id bigint, entries array<struct<movie_id: string, rating: double, rating_id: bigint>>, "
-        "entry_count bigint, mean_rating double"
-    )
+    SCHEMA = "user_id bigint, movie_id string, rating double, rating_id bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, self.SCHEMA, ["user_id"])
+        self.table = VersionedTable(spark, path, self.SCHEMA, CELL, _of_last_arrival(), bucket_by="user_id")
 
     def merge(self, batch: str, log: DataFrame) -> bool:
-        """Rewrite the rows of the users in a batch. Entries keep their ``rating_id``, so a late row cannot win."""
-        fresh = materialize(current_ratings(log))
-        known = self.table.read(only=fresh.derive(fresh.frame.select("user_id").distinct()))
-        ratings = current_ratings(known.select("user_id", F.inline("entries")).unionByName(fresh.frame))
-        histories = ratings.groupBy("user_id").agg(
-            F.sort_array(F.collect_list(F.struct("movie_id", "rating", "rating_id"))).alias("entries"),
-            F.count("*").alias("entry_count"),
-            F.avg("rating").alias("mean_rating"),
+        """Add a batch. Ratings keep their ``rating_id``, so a late row cannot win."""
+        return self.table.commit(batch, current_ratings(log))
+
+    def read(self, users: DataFrame | None = None) -> DataFrame:
+        """For all or some ``users``: their ``entries`` of ``(movie_id, rating)`` by movie, how many, and their mean."""
+        only = None if users is None else users.select("user_id").distinct()
+        return (
+            self.table.read(only)
+            .groupBy("user_id")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("entries"),
+                F.count("*").alias("entry_count"),
+                F.avg("rating").alias("mean_rating"),
+            )
         )
-        return self.table.commit(batch, histories)
-
-    def read(self) -> DataFrame:
-        """The histories, with entries of ``(movie_id, rating)``."""
-        entries = F.transform("entries", lambda entry: entry.dropFields("rating_id"))
-        return self.table.read().withColumn("entries", entries)

@@ -1,5 +1,6 @@
 """A Parquet table that changes by whole, named batches."""
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastegraph.functions.numbers import bucket_of
 from tastegraph.operators.joins import lookup
+from tastegraph.session import task_rows
 from tastegraph.sources import folders
 from tastegraph.sources.scratch import Stored, stored
 
@@ -18,6 +21,11 @@ from tastegraph.sources.scratch import Stored, stored
 # few folders, and a row is rewritten only a logarithmic number of times.
 FOLD_EVERY = 16
 
+# A bucket holds about this share of a task's rows, so the larger a folder, the more buckets it has.
+BUCKET_SHARE = 1 / 16
+
+EXPIRED_MARKER = "_EXPIRED"
+
 
 class _Version(NamedTuple):
     """A complete folder. It takes the place of all those from number ``first`` up to its own."""
@@ -26,6 +34,7 @@ class _Version(NamedTuple):
     number: int
     first: int
     batch: str
+    buckets: int
 
 
 def _live(versions: list[_Version]) -> list[_Version]:
@@ -45,10 +54,14 @@ class VersionedTable:
     """Each batch writes only its own rows, to a numbered folder; a read folds the rows that share a key.
 
     A folder counts once Spark has marked it complete. A stop at any moment therefore leaves the last version readable,
-    and a batch whose name is already there is skipped. Nothing is renamed or deleted. One writer at a time is assumed.
+    and a batch whose name is already there is skipped. Nothing is renamed. One writer at a time is assumed.
 
     Without ``key`` rows are only appended. With it the latest row of a key wins, unless ``fold`` gives an associative
     aggregate for each other column. A batch has at most one row per key; one for which ``deleted`` holds removes it.
+
+    ``bucket_by`` names the column by which rows are looked up. Large folders are partitioned by its hash, and a read of
+    some values opens only their buckets. With ``expire``, this writer removes the rows of folders that it wrote itself
+    once they are superseded. Their batches stay known, but can no longer be read.
     """
 
     def __init__(
@@ -59,15 +72,20 @@ class VersionedTable:
         key: Sequence[str] = (),
         fold: Mapping[str, Column] | None = None,
         deleted: Column | None = None,
+        bucket_by: str | None = None,
+        expire: bool = False,
     ):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
         self.key, self.fold, self.deleted = list(key), fold, deleted
+        self.bucket_by, self.expire = bucket_by, expire
+        self._complete: dict[str, _Version] = {}
+        self._own: set[_Version] = set()
 
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
         return [version.batch for version in self._versions() if version.batch]
 
-    def commit(self, batch: str, rows: DataFrame, replace: bool = False) -> bool:
+    def commit(self, batch: str, rows: DataFrame | Stored, replace: bool = False) -> bool:
         """Apply a batch, or with ``replace`` make it the whole table. False if it had been applied before."""
         if not batch:
             raise ValueError("a batch needs a name")
@@ -92,49 +110,105 @@ class VersionedTable:
         """
         versions = self._versions()
         if before is not None:
-            versions = versions[: [version.batch for version in versions].index(before)]
+            versions = self._unexpired(_live(versions[: [version.batch for version in versions].index(before)]))
         rows = self._fold(_live(versions), only)
         return rows if self.deleted is None else rows.where(~self.deleted)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([version for version in self._versions() if version.batch == batch])
+        return self._scan(self._unexpired([version for version in self._versions() if version.batch == batch]))
 
     def _versions(self) -> list[_Version]:
-        versions = []
-        for name in folders.complete_subfolders(self.spark, self.path):
-            number, first, _, batch = name.split("-", 3)
-            versions.append(_Version(f"{self.path}/{name}", int(number), int(first), unquote(batch)))
+        for name in folders.names_in(self.spark, self.path):
+            if name not in self._complete and folders.is_complete(self.spark, folder := f"{self.path}/{name}"):
+                number, first, attempt, batch = name.split("-", 3)
+                buckets = int(attempt.partition("x")[2] or 1)
+                self._complete[name] = _Version(folder, int(number), int(first), unquote(batch), buckets)
+        return sorted(self._complete.values())
+
+    def _unexpired(self, versions: list[_Version]) -> list[_Version]:
+        for version in versions:
+            if folders.exists(self.spark, f"{version.folder}/{EXPIRED_MARKER}"):
+                raise FileNotFoundError(f"{version.folder} has expired")
         return versions
 
-    def _write(self, rows: DataFrame, versions: list[_Version], first: int | None, batch: str = "") -> _Version:
+    def _write(
+        self, rows: DataFrame | Stored, versions: list[_Version], first: int | None, batch: str = ""
+    ) -> _Version:
         number = versions[-1].number + 1 if versions else 0
         first = number if first is None else first
+        typed, buckets = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema)), 1
+        if self.bucket_by:
+            typed = stored(typed)
+            buckets = 2 ** math.ceil(math.log2(max(1, typed.rows / (BUCKET_SHARE * task_rows(self.spark)))))
+        frame = typed.frame if isinstance(typed, Stored) else typed
+        writer = frame.write
+        if buckets > 1:
+            dealt = frame.withColumn("bucket", bucket_of(buckets, self.bucket_by))
+            writer = dealt.hint("rebalance", "bucket").write.partitionBy("bucket")
         # The random part gives a repeated attempt a folder of its own.
-        folder = f"{self.path}/{number:09d}-{first:09d}-{uuid.uuid4().hex[:8]}-{quote(batch, safe='')}"
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
-        typed.write.mode("errorifexists").parquet(folder)
-        return _Version(folder, number, first, batch)
+        folder = f"{self.path}/{number:09d}-{first:09d}-{uuid.uuid4().hex[:8]}x{buckets}-{quote(batch, safe='')}"
+        writer.mode("errorifexists").parquet(folder)
+        self._own.add(version := _Version(folder, number, first, batch, buckets))
+        return version
 
     def _compact(self, versions: list[_Version], since: int) -> None:
         recent = [version for version in _live(versions) if version.number >= since]
         if len(recent) > 1:
-            self._write(self._fold(recent), versions, recent[0].first)
-
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.folder for version in versions))
+            versions = [*versions, self._write(self._fold(recent), versions, recent[0].first)]
+        for version in self._own.difference(_live(versions)) if self.expire else ():
+            self._remove_rows(version)
+
+    def _remove_rows(self, version: _Version) -> None:
+        file_system, marker = folders.locate(self.spark, f"{version.folder}/{EXPIRED_MARKER}")
+        file_system.createNewFile(marker)
+        for name in folders.names_in(self.spark, version.folder):
+            if name.startswith(("part-", "bucket=")):
+                file_system.delete(folders.locate(self.spark, f"{version.folder}/{name}")[1], True)
+        self._own.remove(version)
+
+    def _scan(self, versions: list[_Version], buckets: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those in some buckets. Their counts are powers of two, so the finest tell all others."""
+        paths = []
+        for version in versions:
+            if buckets is None or version.buckets == 1:
+                paths.append(version.folder)
+            else:
+                wanted = {f"bucket={bucket % version.buckets}" for bucket in buckets}
+                present = wanted.intersection(folders.names_in(self.spark, version.folder))
+                paths += [f"{version.folder}/{name}" for name in sorted(present)]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _fold(self, versions: list[_Version], only: DataFrame | Stored | None = None) -> DataFrame:
+        only = stored(only) if only is not None and versions else None
+        buckets, in_range = None, F.lit(True)
+        if only and self.bucket_by in only.frame.columns:
+            value = F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType)
+            finest = bucket_of(max(version.buckets for version in versions), value)
+            buckets, *bounds = only.frame.agg(F.collect_set(finest), F.min(value), F.max(value)).first()
+            in_range = value.between(*bounds)
         must_fold = bool(self.key) and len(versions) > 1
         if must_fold and not self.fold:
-            numbered = (self._scan([version]).withColumn("_number", F.lit(version.number)) for version in versions)
+            numbered = (self._scan([one], buckets).withColumn("_number", F.lit(one.number)) for one in versions)
             rows = reduce(DataFrame.union, numbered)
         else:
-            rows = self._scan(versions)
-        if only is not None and versions:
-            only = stored(only)
-            rows = lookup(rows, only, only.frame.columns, "left_semi")
+            rows = self._scan(versions, buckets)
+        if only:
+            rows = lookup(rows.where(in_range), only, only.frame.columns, "left_semi")
         if must_fold:
             latest = {name: F.max_by(name, "_number") for name in self.schema.names if name not in self.key}
             rows = fold_by(rows, self.key, self.fold or latest)
         return rows.select(*self.schema.names)
+
+
+def unseen(rows: DataFrame, seen: VersionedTable, key: Sequence[str]) -> DataFrame:
+    """The rows whose ``key`` the table does not hold yet. Only the buckets of their keys are read."""
+    saved = stored(rows)
+    known = seen.read(only=saved.derive(saved.frame.select(*key).distinct()))
+    return saved.frame.join(known.select(*key), list(key), "left_anti")
+
+
+def batches_ahead(leader: VersionedTable, follower: VersionedTable) -> list[str]:
+    """The batches that a table has taken in, and that one derived from it batch by batch has not."""
+    done = set(follower.batches())
+    return [batch for batch in leader.batches() if batch not in done]

@@ -1,12 +1,14 @@
 """What all models share: they are a few named tables."""
 
+import functools
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.sources import folders
-from tastegraph.sources.scratch import save_table
+from tastegraph.sources.scratch import save_table, saved_once
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,16 @@ class TableModel:
         folders.require_absent(next(iter(tables.values())).sparkSession, path)
         return type(self)(*(save_table(table, f"{path}/{name}").frame for name, table in tables.items()))
 
+    @classmethod
+    def saved_once(cls, spark: SparkSession, path: str, build: Callable[[], Self]) -> Self:
+        """The model at ``path``. It is built only if an earlier run has not saved all its tables, to finish those."""
+        built = functools.cache(build)
+
+        def table(name: str) -> DataFrame:
+            return saved_once(spark, f"{path}/{name}", lambda: getattr(built(), name))
+
+        return cls(*(table(field.name) for field in fields(cls)))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that was saved to its end."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegraph.functions.numbers import or_zero
 from tastegraph.functions.text import site_of
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.propagation import Shape
@@ -79,6 +80,15 @@ def transition_matrix(links: DataFrame) -> DataFrame:
     return lookup(cells.frame, out_degrees, ["src"]).withColumn("prob", F.col("link_count") / F.col("out_degree"))
 
 
+def _measured_pages(pages: DataFrame) -> Stored:
+    return materialize(
+        pages.select("id", "page", "out_degree", "in_degree"),
+        clashes=F.count_if(F.col("id") < 0),
+        dead_ends=F.count_if(is_dead_end()),
+        widest=F.max("out_degree"),
+    )
+
+
 @dataclass(frozen=True)
 class Graph:
     """A link graph whose pages are numbered, so that iteration moves 8-byte ids and not page names.
@@ -104,12 +114,7 @@ class Graph:
 
         clashes = F.count("*").over(Window.partitionBy(hashed("page"))) > 1
         page_id = F.when(clashes, SPARE_ID - 1 - F.monotonically_increasing_id()).otherwise(hashed("page"))
-        pages = materialize(
-            degrees(links).select(page_id.alias("id"), "page", "out_degree", "in_degree"),
-            clashes=F.count_if(F.col("id") < 0),
-            dead_ends=F.count_if(is_dead_end()),
-            widest=F.max("out_degree"),
-        )
+        pages = _measured_pages(degrees(links).withColumn("id", page_id))
         ids = {end: hashed(end) for end in ("src", "dst")}
         if pages.totals["clashes"]:
             renumbered = materialize(pages.frame.where(F.col("id") < 0).select("page", "id"))
@@ -118,6 +123,34 @@ class Graph:
                 ids[end] = F.coalesce(f"{end}_id", ids[end])
         return cls(pages, materialize(count_links(links.where(F.col("link_count") > 0).withColumns(ids))))
 
+    @classmethod
+    def patched(cls, pages: DataFrame, links: DataFrame, sources: DataFrame, fresh: DataFrame) -> "Graph":
+        """The graph of these numbered pages and links after the ``fresh`` links replace all those of the ``sources``.
+
+        Pages keep their ids, new ones get negative ids, and one that loses all its links goes. Only the changes are
+        numbered and counted; the rest is copied without a shuffle, for as long as the changes can be broadcast.
+        """
+        fresh = materialize(count_links(fresh)).frame
+        ends = link_ends(fresh).select("page").distinct()
+        touched = materialize(lookup(pages, ends.union(sources).distinct(), ["page"], "left_semi").select("page", "id"))
+        lowest = min(pages.agg(F.min("id")).first()[0] or 0, SPARE_ID)
+        unknown = ends.join(touched.frame, "page", "left_anti")
+        newcomers = materialize(unknown.withColumn("id", lowest - 1 - F.monotonically_increasing_id())).frame
+        ids = materialize(touched.frame.union(newcomers))
+        for end in ("src", "dst"):
+            fresh = lookup(fresh, ids.renamed(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
+
+        replaced = materialize(touched.frame.join(sources, "page", "left_semi").select(F.col("id").alias("src")))
+        dropped = lookup(links, replaced, ["src"], "left_semi").withColumn("link_count", -F.col("link_count"))
+        changes = degrees(fresh.unionByName(dropped)).drop("self_links").toDF("id", "out_change", "in_change")
+        changed = lookup(pages.unionByName(newcomers, allowMissingColumns=True), changes, ["id"], "left")
+        changed = changed.withColumns(
+            {f"{way}_degree": or_zero(f"{way}_degree") + or_zero(f"{way}_change") for way in ("out", "in")}
+        )
+        linked = changed.where(F.col("out_degree") + F.col("in_degree") > 0)
+        kept = lookup(links, replaced, ["src"], "left_anti")
+        return cls(_measured_pages(linked), materialize(kept.unionByName(fresh)))
+
     @property
     def shape(self) -> Shape:
         """Bounds on the links, for ``propagation``."""

@@ -6,12 +6,12 @@ in which files keep arriving instead. Given the same ``out_dir`` again, it resum
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegraph.incremental.activity import MovieActivity
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.crawl import AdjacencyTable, RankedCrawl, step_probabilities
 from tastegraph.incremental.ratings import UserHistories
 from tastegraph.operators.ratings import current_ratings
 from tastegraph.plans.inputs import output_folder
-from tastegraph.sources import folders
 from tastegraph.sources.tables import read_table
 from tastegraph.streaming import crawl, ratings, requests
 from tastegraph.streaming.batches import await_all
@@ -55,10 +55,10 @@ def stream_movie_activity(
 ) -> DataFrame:
     """Follow each movie's daily number of ratings and their mean."""
     out = output_folder(spark, out_dir)
-    table = ratings.activity_table(spark, f"{out}/activity")
+    activity = MovieActivity(spark, f"{out}/activity")
     with landing.open(spark, data_dir, "ratings", out) as log:
-        await_all(*ratings.keep_movie_activity(log, table, f"{out}/late", f"{out}/checkpoint", landing.interval))
-    return table.read()
+        await_all(*ratings.keep_movie_activity(log, activity, f"{out}/late", f"{out}/checkpoint", landing.interval))
+    return activity.days.read()
 
 
 def stream_answer_requests(
@@ -66,11 +66,8 @@ def stream_answer_requests(
 ) -> DataFrame:
     """Save a model once, and answer each request in a stream exactly once from it."""
     out = output_folder(spark, out_dir)
-    if folders.exists(spark, f"{out}/model"):
-        model = requests.ServingModel.load(spark, f"{out}/model")
-    else:
-        current = current_ratings(read_table(spark, data_dir, "ratings"))
-        model = requests.ServingModel.build(current).save(f"{out}/model")
+    current = current_ratings(read_table(spark, data_dir, "ratings"))
+    model = requests.ServingModel.saved_once(spark, f"{out}/model", lambda: requests.ServingModel.build(current))
     table = requests.answers_table(spark, f"{out}/answers")
     with landing.open(spark, data_dir, "rec_requests", out) as asked:
         await_all(requests.serve_requests(asked, model, table, f"{out}/checkpoint", landing.interval))
@@ -100,11 +97,11 @@ def stream_recrawl_adjacency(
 
 
 def stream_rank_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: Landing = BACKFILL, expire: bool = False
 ) -> DataFrame:
     """Keep a published rank vector fresh while fetches change the graph."""
     out = output_folder(spark, out_dir)
-    graph = RankedCrawl(spark, f"{out}/graph")
+    graph = RankedCrawl(spark, f"{out}/graph", expire=expire)
     graph.load_crawl(read_table(spark, data_dir, "links"))
     with landing.open(spark, data_dir, "recrawls", out) as recrawls:
         await_all(crawl.follow_fetches(recrawls, graph, f"{out}/checkpoint", landing.interval))

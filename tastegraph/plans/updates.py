@@ -12,13 +12,12 @@ from tastegraph.incremental.lists import PublishedLists, list_changes
 from tastegraph.incremental.ratings import CurrentRatings
 from tastegraph.jobs.merging import write_merged_ratings
 from tastegraph.operators.cooccurrence import PAIR, normalize_rows
-from tastegraph.operators.graph import Graph
 from tastegraph.operators.pagerank import RANK, pagerank_teleport
 from tastegraph.operators.ratings import current_ratings
 from tastegraph.operators.recommend import recommend_top_k
 from tastegraph.plans import inputs
 from tastegraph.plans.inputs import output_folder
-from tastegraph.sources.scratch import save_table
+from tastegraph.sources.scratch import saved_once
 from tastegraph.sources.tables import read_table
 
 # Unless told otherwise, rows received before this instant make up the stored state and all others the update.
@@ -55,12 +54,19 @@ def update_cooccurrence(
 def refresh_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_build: datetime = LAST_BUILD
 ) -> DataFrame:
-    """Bring published lists up to date after new ratings, and show only what changed."""
+    """Bring published lists up to date after new ratings, and show only what changed.
+
+    Given the ``out_dir`` of a stopped run, it finishes that.
+    """
     out, log = output_folder(spark, out_dir), read_table(spark, data_dir, "ratings")
     lists = PublishedLists(spark, f"{out}/lists")
-    lists.publish("earlier", recommend_top_k(current_ratings(log.where(F.col("received_at") < last_build))))
-    latest = recommend_top_k(current_ratings(log))
-    changes = save_table(list_changes(lists.table.read(), latest), f"{out}/changes").frame
+    if "earlier" not in lists.table.batches():
+        lists.publish("earlier", recommend_top_k(current_ratings(log.where(F.col("received_at") < last_build))))
+
+    def differences() -> DataFrame:
+        return list_changes(lists.table.read(), recommend_top_k(current_ratings(log)))
+
+    changes = saved_once(spark, f"{out}/changes", differences)
     lists.apply("later", changes)
     return changes
 
@@ -74,10 +80,17 @@ def merge_recrawls(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def pagerank_warm_start(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 10) -> DataFrame:
-    """Rank the crawl, then refresh the saved vector in a few steps over the recrawled graph."""
-    out, links = output_folder(spark, out_dir), inputs.links(spark, data_dir)
-    old = save_table(pagerank_teleport(Graph.of(links)).select("page", RANK), f"{out}/old_ranks").frame
-    recrawled = Graph.of(apply_fetches(links, latest_fetches(read_table(spark, data_dir, "recrawls"))))
-    refreshed = pagerank_teleport(recrawled, previous=old, iterations=steps)
-    new = save_table(refreshed.select("page", RANK), f"{out}/new_ranks").frame
+    """Rank the crawl, then refresh the saved vector in a few steps over the recrawled graph.
+
+    Given the ``out_dir`` of a stopped run, it finishes that.
+    """
+    out, crawl = output_folder(spark, out_dir), inputs.graph(spark, data_dir)
+    old = saved_once(spark, f"{out}/old_ranks", lambda: pagerank_teleport(crawl).select("page", RANK))
+
+    def refreshed() -> DataFrame:
+        fetches = latest_fetches(read_table(spark, data_dir, "recrawls"))
+        recrawled = apply_fetches(crawl.pages.frame, crawl.links.frame, fetches)
+        return pagerank_teleport(recrawled, previous=old, iterations=steps).select("page", RANK)
+
+    new = saved_once(spark, f"{out}/new_ranks", refreshed)
     return old.toDF("page", "old_rank").join(new.toDF("page", "new_rank"), "page", "full")

@@ -33,10 +33,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the finished folders directly under ``path``."""
-    file_system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().toString().split("/")[-2] for marker in file_system.globStatus(pattern) or [])
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the files and folders directly under ``path``, if it exists."""
+    file_system, location = locate(spark, path)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in listed)
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
@@ -54,8 +55,7 @@ def needs_writing(spark: SparkSession, path: str) -> bool:
         return False
     file_system, location = locate(spark, path)
     if file_system.exists(location):
-        names = [status.getPath().getName() for status in file_system.listStatus(location)]
-        if not all(name.startswith(LEFTOVER_PREFIXES) for name in names):
+        if not all(name.startswith(LEFTOVER_PREFIXES) for name in names_in(spark, path)):
             raise FileExistsError(f"{path} exists and is not the output of an interrupted run")
         aside = location.suffix(f".incomplete-{uuid.uuid4().hex[:8]}")
         if not file_system.rename(location, aside):

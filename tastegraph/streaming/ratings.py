@@ -1,17 +1,17 @@
 """Streams of ratings: ingesting files, and keeping histories, pair counts and daily activity current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegraph.functions.numbers import MICROS_PER_DAY, utc_date
+from tastegraph.functions.numbers import MICROS_PER_DAY
+from tastegraph.incremental.activity import MovieActivity
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.ratings import UserHistories
-from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.operators.ratings import usable_rows
 from tastegraph.sources.formats import RATINGS
 from tastegraph.sources.text_files import Quarantine
-from tastegraph.streaming.batches import append_to, commit_to, for_each_batch, sightings
+from tastegraph.streaming.batches import append_to, for_each_batch
 
 
 def ingest_rating_files(
@@ -39,31 +39,17 @@ def keep_cooccurrence(
     return for_each_batch(log, model.merge, checkpoint, interval)
 
 
-def activity_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The number and mean of each movie's ratings per UTC day."""
-    schema = "rated_on date, movie_id string, rating_count bigint, mean_rating double"
-    count = F.sum("rating_count")
-    fold = {"rating_count": count, "mean_rating": F.sum(F.col("mean_rating") * F.col("rating_count")) / count}
-    return VersionedTable(spark, path, schema, ["rated_on", "movie_id"], fold)
-
-
-def _daily_activity(seen: DataFrame) -> DataFrame:
-    days = seen.where("is_new").groupBy("rated_on", "movie_id")
-    return days.agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating"))
-
-
 def keep_movie_activity(
-    log: DataFrame, table: VersionedTable, late_dir: str, checkpoint: str, interval: str | None = None
+    log: DataFrame, activity: MovieActivity, late_dir: str, checkpoint: str, interval: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Count each ``rating_id`` once into an ``activity_table``. Rows that took over a day to arrive go to ``late_dir``.
+    """Count each ``rating_id`` once into the daily table. Rows that took over a day to arrive go to ``late_dir``.
 
     Lateness is read off the row itself. A watermark would make it depend on the batches, and one device with a clock
     that runs ahead would shut out everybody else.
     """
     dated = usable_rows(log).where(F.isnotnull("rated_at"))
     is_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > MICROS_PER_DAY
-    on_time = dated.where(~is_late).select("rating_id", utc_date("rated_at").alias("rated_on"), "movie_id", "rating")
     return (
-        commit_to(sightings(on_time, on_time.columns), _daily_activity, table, f"{checkpoint}/daily", interval),
+        for_each_batch(dated.where(~is_late), activity.merge, f"{checkpoint}/daily", interval),
         append_to(dated.where(is_late), late_dir, f"{checkpoint}/late", interval),
     )

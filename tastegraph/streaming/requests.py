@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegraph.incremental.versioned import VersionedTable
+from tastegraph.incremental.versioned import VersionedTable, unseen
 from tastegraph.models.base import TableModel
 from tastegraph.operators.cooccurrence import cooccurrence_weights
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.recommend import askers_ratings, wanted_count
 from tastegraph.operators.scoring import Scorer
 from tastegraph.sources.scratch import materialize
-from tastegraph.streaming.batches import for_each_batch, sightings
+from tastegraph.streaming.batches import for_each_batch
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,8 @@ class ServingModel(TableModel):
 
 def answers_table(spark: SparkSession, path: str) -> VersionedTable:
     """One row per request, with the recommended ``movie_ids``, best first."""
-    return VersionedTable(spark, path, "request_id bigint, user_id bigint, movie_ids array<string>")
+    schema = "request_id bigint, user_id bigint, movie_ids array<string>"
+    return VersionedTable(spark, path, schema, bucket_by="request_id")
 
 
 def serve_requests(
@@ -41,17 +42,17 @@ def serve_requests(
 ) -> StreamingQuery:
     """Append one answer per ``request_id`` to an ``answers_table``. An unknown user gets an empty list.
 
-    The weights are prepared once. Each batch scores only the users who ask in it.
+    The weights are prepared once. Each batch scores only the users who ask in it. The table itself tells which
+    requests have been answered, so the stream keeps no state.
     """
     scorer = Scorer(model.weights)
 
     def answer(batch: str, rows: DataFrame) -> None:
-        asked = materialize(rows.where("is_new")).frame
+        asked = materialize(unseen(rows.distinct(), table, ["request_id"])).frame
         offers = scorer.recommend(askers_ratings(asked, model.ratings), F.col("k"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "movie_id")))
         lists = offers.groupBy("user_id").agg(in_order["movie_id"].alias("best"))
         movie_ids = F.coalesce(F.slice("best", 1, "k"), F.array())
         table.commit(batch, lookup(asked, lists, ["user_id"], "left").withColumn("movie_ids", movie_ids))
 
-    deliveries = requests.select("request_id", "user_id", wanted_count())
-    return for_each_batch(sightings(deliveries, deliveries.columns), answer, checkpoint, interval)
+    return for_each_batch(requests.select("request_id", "user_id", wanted_count()), answer, checkpoint, interval)

@@ -1,4 +1,9 @@
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tastegraph.cli import main
@@ -11,10 +16,13 @@ from tastegraph.incremental.versioned import VersionedTable
 from tastegraph.jobs.merging import write_merged_ratings
 from tastegraph.operators.cooccurrence import cooccurrence
 from tastegraph.operators.ratings import rated_cells
+from tastegraph.plans import streams, updates
+from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.tables import SCHEMAS, small_table
 from tests import samples
+from tests.query_cases import EXACT
 from tests.samples import LINKS_SCHEMA, at, log_rows
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 SCHEMA = "key string, value int"
 
@@ -83,6 +91,79 @@ def test_a_month_that_was_merged_in_part_is_completed_later(spark, tmp_path):
     assert tuples(ratings.quarantine.read().select("rating_id", "reason")) == [(3, "bad_rating"), (5, "bad_rating")]
 
 
+def test_catching_up_in_reverse_with_overlaps_and_repeats_changes_nothing(spark, tmp_path):
+    log, ratings = log_around_month_ends(spark), CurrentRatings(spark, f"{tmp_path}/ratings")
+    for part in ("rating_id >= 3", "rating_id <= 4"):
+        ratings.catch_up(log.where(part))
+    assert not ratings.merge("the same rows under a new name", log)
+    assert tuples(ratings.table.read()) == [(1, "x", 3.0, 4, at(30.99), 3)]
+    assert tuples(ratings.quarantine.read().select("rating_id")) == [(3,), (5,)]
+
+
+def test_a_batch_of_one_user_reads_a_small_share_of_the_stored_histories(spark, tmp_path, monkeypatch):
+    log = spark.range(2000).selectExpr("id div 2 AS user_id", "string(id % 2) AS movie_id", "3D AS rating")
+    model, opened = CooccurrenceCounts(spark, str(tmp_path)), set()
+    with settings(spark, {TASK_ROWS: 1000}):
+        model.histories.commit("all", log)
+    model.counts.commit("all", cooccurrence(log))
+    stored_files, scan = set(model.histories.read().inputFiles()), model.histories._scan
+
+    def recording(*arguments):
+        opened.update((rows := scan(*arguments)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(model.histories, "_scan", recording)
+    model.merge("one", small_table(spark, [(7, "0", 1.0), (7, "new", 1.0)], samples.RATINGS_SCHEMA))
+    assert (len(stored_files), len(opened & stored_files)) == (32, 1)
+    assert tuples(model.counts.read().where("movie_a = '0'")) == [("0", "0", 1000), ("0", "1", 1000), ("0", "new", 1)]
+
+
+def test_a_writer_expires_only_the_superseded_folders_that_it_wrote(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), SCHEMA).commit("inherited", small_table(spark, [("a", 0)], SCHEMA))
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, expire=True)
+    for number in (1, 2, 1):
+        table.commit(f"batch{number}", small_table(spark, [("a", number)], SCHEMA), replace=True)
+    assert [any(folder.glob("part-*")) for folder in sorted(tmp_path.iterdir())] == [True, False, True]
+    assert (tuples(table.read(before="batch1")), tuples(table.read())) == ([("a", 0)], [("a", 2)])
+    with pytest.raises(FileNotFoundError, match="expired"):
+        table.read(before="batch2")
+
+
+@pytest.mark.parametrize(
+    ("query", "writes"),
+    [
+        (updates.refresh_recommendations, 3),
+        (updates.pagerank_warm_start, 2),
+        (streams.stream_answer_requests, 3),
+    ],
+    ids=["lists", "ranks", "answers"],
+)
+def test_runs_that_stop_in_each_write_in_turn_end_like_an_unbroken_one(spark, tmp_path, monkeypatch, query, writes):
+    tables = {
+        "ratings": samples.log_rows(samples.RATINGS, first_id=320),
+        "rec_requests": [(1, 1, None, at(400))],
+        "links": [(*link, None) for link in samples.edges(samples.WEB)],
+        "recrawls": [(1, "c", at(0), ["new"])],
+    }
+    for name, rows in tables.items():
+        pq.write_table(small_table(spark, rows, SCHEMAS[name]).toArrow(), tmp_path / f"{name}.parquet")
+    write, stopped = DataFrameWriter.parquet, set()
+
+    def stop_once(writer, path):
+        """A made-up stop: the rows are written, but not the marker that follows them."""
+        write(writer, path)
+        if path.startswith(f"{tmp_path}/out") and (target := re.sub("-[0-9a-f]{8}x", "", path)) not in stopped:
+            stopped.add(target)
+            Path(path, "_SUCCESS").unlink()
+            raise OSError("stopped on purpose")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_once)
+    for _ in range(writes):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            query(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(query(spark, str(tmp_path), f"{tmp_path}/out"), run_sql(EXACT[query], str(tmp_path)))
+
+
 def test_counts_and_links_are_updated_from_the_command_line(spark, tmp_path):
     log_around_month_ends(spark).write.parquet(f"{tmp_path}/log")
     small_table(spark, [(1, "a", at(0), ["b"])], SCHEMAS["recrawls"]).write.parquet(f"{tmp_path}/fetches")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastegraph.cli import main
+from tastegraph.incremental.activity import MovieActivity
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.crawl import AdjacencyTable, RankedCrawl, step_probabilities
 from tastegraph.incremental.ratings import UserHistories
@@ -101,17 +102,17 @@ def test_pairs_are_counted_once_even_by_a_stream_that_starts_afresh(spark, tmp_p
 
 
 def test_activity_counts_each_rating_once_and_sets_late_rows_aside(spark, tmp_path):
-    feed, table = Feed(spark, tmp_path, "ratings"), ratings.activity_table(spark, f"{tmp_path}/activity")
+    feed, activity = Feed(spark, tmp_path, "ratings"), MovieActivity(spark, f"{tmp_path}/activity")
 
     def start():
-        return ratings.keep_movie_activity(feed.stream, table, f"{tmp_path}/late", feed.checkpoint)
+        return ratings.keep_movie_activity(feed.stream, activity, f"{tmp_path}/late", feed.checkpoint)
 
     just_in_time, clock_ahead = (1, 1, "x", 2.0, at(0.75), at(1.75)), (2, 1, "x", 1.0, at(300), at(2))
     feed.land([just_in_time, clock_ahead, (3, 1, "x", 1.0, at(0), at(1.01))])
-    run_until_stored(table, start)
+    run_until_stored(activity.counted, start)
     feed.land([just_in_time, (4, 1, "x", 5.0, at(0.1), at(0.1)), (5, 1, "x", 5.0, None, at(0))])
     run(start)
-    assert tuples(table.read()) == [(at(0).date(), "x", 2, 3.5), (at(300).date(), "x", 1, 1.0)]
+    assert tuples(activity.days.read()) == [(at(0).date(), "x", 2, 3.5), (at(300).date(), "x", 1, 1.0)]
     assert tuples(spark.read.parquet(f"{tmp_path}/late").select("rating_id")) == [(3,)]
 
 
