@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.crawl import AdjacencyTable
 from tastegraph.incremental.ratings import CurrentRatings
-from tastegraph.jobs import ranking, recommender, transfer
+from tastegraph.jobs import ranking, recommender, teleporting, transfer, variants
 from tastegraph.operators.rank_steps import Damping
 from tastegraph.plans import (
     learning,
@@ -28,6 +28,7 @@ from tastegraph.plans import (
 from tastegraph.session import build_session
 from tastegraph.sources import folders
 from tastegraph.sources.scratch import scratch_scope
+from tastegraph.sources.tables import small_table
 from tastegraph.streaming.landing import Landing
 
 QUERY_MODULES = (
@@ -127,16 +128,19 @@ def _query(spark: SparkSession, name: str, data_dir: str, out_dir: str, **option
 # Each command's function and the arguments that it is called with, by name.
 COMMANDS = {
     "recommend": (_recommend, "ratings_dir histories counts weights scores --partials --strict"),
-    "histories": (recommender.write_histories, "ratings_dir out_dir --longest --strict"),
+    "recommend-by": (variants.run_variant, "ratings_dir out_dir --similarity --fill --user --strict"),
+    "histories": (recommender.write_histories, "ratings_dir out_dir --strict"),
     "counts": (recommender.write_counts, "histories_dir out_dir --by-user --strict"),
     "weights": (recommender.write_weights, "counts_dir out_dir"),
     "partial-scores": (recommender.write_partial_scores, "weights_dir ratings_dir out_dir --strict"),
     "sum-scores": (recommender.write_score_sums, "partials_dir out_dir"),
-    "top-k": (recommender.write_top_k, "scores_dir ratings_dir table_dir --k --strict"),
+    "top-k": (recommender.write_top_k, "scores_dir ratings_dir table_dir --k --user --strict"),
     "pagerank": (
         ranking.run_pagerank,
         "links_dir rank_prefix steps --beta --single-precision --contribution-prefix --digits --strict",
     ),
+    "teleport": (teleporting.run_teleporting, "links_dir rank_prefix --beta --tolerance --steps --strict"),
+    "audit": (ranking.write_audit, "links_dir ranks_dir table_dir --strict"),
     "uniform-ranks": (ranking.write_uniform_ranks, "links_dir out_dir"),
     "contributions": (ranking.write_contributions, "links_dir ranks_dir out_dir --beta --single-precision --strict"),
     "sum-ranks": (
@@ -152,17 +156,21 @@ COMMANDS = {
     "update-ratings": (_update_ratings, "log_table table_dir"),
     "update-counts": (_update_counts, "log_table model_dir batch"),
     "update-links": (_update_links, "recrawls_table table_dir batch"),
-    "follow": (_follow, "name data_dir landing_dir out_dir --interval"),
-    "query": (_query, "name data_dir out_dir --k --movie-id --tolerance --last-build"),
+    "follow": (_follow, "name data_dir landing_dir out_dir --interval --expire"),
+    "query": (_query, "name data_dir out_dir --k --user --movie-id --steps --beta --tolerance --last-build"),
 }
 
 ARGUMENTS = {
     "steps": {"type": int},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of quarantining it"},
     "--partials": {"help": "also write the partial scores, to this folder"},
-    "--longest": {"type": int, "help": "break a history into lines of about this many entries"},
+    "--similarity": {"choices": variants.SIMILARITIES, "help": "what the weights are made from, cosine by default"},
+    "--fill": {"choices": variants.FILLS, "help": "what an unrated movie counts as, the user's mean by default"},
+    "--user": {"type": int, "action": "append", "dest": "users", "help": "only this user; may be given again"},
+    "--steps": {"type": int, "help": "the number of steps, or the most if there is a tolerance"},
+    "--expire": {"action": "store_true", "help": "remove this run's rank vectors as newer ones are published"},
     "--by-user": {"action": "store_true", "help": "take all lines of a user as one history"},
-    "--beta": {"type": float, "help": "the share of its rank that a page keeps; undamped without it"},
+    "--beta": {"type": float, "help": "the share of its rank that a page does not send along its links"},
     "--single-precision": {"action": "store_true", "help": "narrow beta to a 32-bit float"},
     "--contribution-prefix": {"help": "also write each step's contributions, to folders with this prefix"},
     "--digits": {"type": _digits, "help": f"decimals to round to, {ranking.DEFAULT_DIGITS} by default, or 'none'"},
@@ -170,7 +178,7 @@ ARGUMENTS = {
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--k": {"type": int, "help": "the length of each list"},
     "--movie-id": {"help": "the movie to correlate with all others"},
-    "--tolerance": {"type": float, "help": "the largest total error"},
+    "--tolerance": {"type": float, "help": "the largest total error, or change in a step"},
     "--last-build": {"type": _instant, "help": "the instant, in UTC by default, from which rows count as new"},
 }
 
@@ -201,9 +209,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tastegraph").setLevel(logging.INFO)
     try:
         single_precision = arguments.pop("single_precision", False)
-        if "beta" in arguments:
+        if "beta" in arguments and command != "query":
             arguments["damping"] = Damping(arguments.pop("beta"), single_precision)
         spark = SparkSession.getActiveSession() or build_session(f"tastegraph {command}")
+        if "users" in arguments:
+            arguments["users"] = small_table(spark, [(user,) for user in arguments["users"]], "user_id bigint")
         with scratch_scope(spark):
             COMMANDS[command][0](spark, **arguments)
     except (FileExistsError, ValueError) as problem:

@@ -7,13 +7,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegraph.operators import rank_steps
 from tastegraph.operators.propagation import propagation
 from tastegraph.operators.rank_steps import Damping
 from tastegraph.sources import folders
 from tastegraph.sources.formats import ADJACENCY, RANKS
-from tastegraph.sources.scratch import materialize
+from tastegraph.sources.scratch import materialize, save_table
 from tastegraph.sources.text_files import Quarantine, read_input, read_stage, write_stage
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,9 @@ logger = logging.getLogger(__name__)
 # Saved vectors are rounded to this many decimals unless a job is told otherwise.
 DEFAULT_DIGITS = 4
 
+# A run warns if rounding changes more than this share of all rank in its first step.
+NOTABLE_ROUNDING = 0.01
+
 
 def _read_transitions(spark: SparkSession, links_dir: str) -> DataFrame:
     return rank_steps.line_transitions(read_stage(spark, links_dir, ADJACENCY))
@@ -82,6 +86,26 @@ def write_rank_sums(
     return ranks
 
 
+def write_audit(spark: SparkSession, links_dir: str, ranks_dir: str, table_dir: str, strict: bool = False) -> DataFrame:
+    """Write a table of the pages that are unranked, unknown or listed twice in link and rank files, and return it."""
+    folders.require_absent(spark, table_dir)
+    ranks = read_input(spark, ranks_dir, RANKS, Quarantine.beside(table_dir, strict))
+    findings = save_table(rank_steps.audit_inputs(read_stage(spark, links_dir, ADJACENCY), ranks), table_dir)
+    logger.info("%d findings in %s", findings.rows, table_dir)
+    return findings.frame
+
+
+def _warn_of_rounding(digits: int, mass: float | None, error: float | None) -> None:
+    if mass and error > NOTABLE_ROUNDING * mass:
+        logger.warning("rounding to %d decimals changes %.0f%% of all rank in one step", digits, 100 * error / mass)
+
+
+def save_vector(ranks: DataFrame, folder: str) -> None:
+    """Write one step's vector, unless an earlier run has finished it."""
+    if folders.needs_writing(ranks.sparkSession, folder):
+        write_stage(ranks, folder, RANKS)
+
+
 def last_finished_step(spark: SparkSession, rank_prefix: str, steps: int) -> int:
     """The highest step up to ``steps`` whose vector is complete, or 0."""
     return next((step for step in range(steps, 0, -1) if folders.is_complete(spark, f"{rank_prefix}{step}")), 0)
@@ -100,9 +124,9 @@ def run_pagerank(
     """Take the vector in ``<rank_prefix>0`` through ``steps`` steps, saving step i as ``<rank_prefix>i``.
 
     With ``contribution_prefix``, what vector i sends is saved as ``<contribution_prefix>i``. A run carries on from the
-    last complete vector that it finds and returns that vector's number. Every step starts from the saved files of the
-    one before, so a restarted run gives what an unbroken one would. To that end it also has to keep the damping and
-    rounding, which are noted in ``<rank_prefix>-options``.
+    last complete vector that it finds and returns that vector's number. Between steps the vector stays partitioned
+    like the links. Its files hold it exactly, so a restarted run gives what an unbroken one would. To that end it also
+    has to keep the damping and rounding, which are noted in ``<rank_prefix>-options``.
     """
     kept, sent = (damping.kept, damping.sent) if damping else (None, 1.0)
     folders.pin(spark, f"{rank_prefix}-options", f"kept={kept} sent={sent} digits={digits}")
@@ -121,8 +145,14 @@ def run_pagerank(
             if contribution_prefix and folders.needs_writing(spark, f"{contribution_prefix}{step}"):
                 _write_sent(sent, f"{contribution_prefix}{step}")
             retained = rank_steps.retained_rank(ranks, damping) if damping else None
-            vector_dir = f"{rank_prefix}{step + 1}"
-            if folders.needs_writing(spark, vector_dir):
-                write_stage(rank_steps.sum_ranks(sent, retained, digits), vector_dir, RANKS)
-            ranks = read_stage(spark, vector_dir, RANKS)
+            summed = rank_steps.sum_ranks(sent, retained, digits)
+            if step == finished and digits is not None:
+                exact = F.col("received") + F.col("retained")
+                measures = {"mass": F.sum(F.abs(exact)), "error": F.sum(F.abs(exact - F.col("page_rank")))}
+                summed, found = links.checkpoint(summed, **measures)
+                _warn_of_rounding(digits, **found)
+                ranks = summed.select(*RANKS.columns)
+            else:
+                ranks = links.settle(summed.select(*RANKS.columns), reused=True)
+            save_vector(ranks, f"{rank_prefix}{step + 1}")
     return finished

@@ -9,25 +9,22 @@ the stage instead.
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.operators.cooccurrence import cooccurrence, history_cooccurrence, normalize_rows
-from tastegraph.operators.ratings import CELL, dedupe_ratings, history_entries, user_histories
+from tastegraph.operators.ratings import CELL, dedupe_ratings, history_entries, of_users, user_histories
 from tastegraph.operators.recommend import DEFAULT_K, best_unrated
 from tastegraph.operators.scoring import Scorer, partial_scores, sum_scores
 from tastegraph.sources import folders
 from tastegraph.sources.formats import COUNTS, HISTORIES, RATINGS, SCORES, WEIGHTS
-from tastegraph.sources.scratch import save_table
+from tastegraph.sources.scratch import Stored, materialize, save_table
 from tastegraph.sources.text_files import Quarantine, read_input, read_lines, read_stage, write_stage
 
 logger = logging.getLogger(__name__)
 
-# The whole job breaks a history after about this many entries, so that no user is too large for a task or a line.
-LONGEST_LINE = 100_000
-
 
 @dataclass(frozen=True)
 class StageFolders:
@@ -45,16 +42,11 @@ class StageFolders:
         return cls(f"{root}/histories", f"{root}/counts", f"{root}/weights", f"{root}/scores")
 
 
-def write_histories(
-    spark: SparkSession, ratings_dir: str, out_dir: str, strict: bool = False, longest: int | None = None
-) -> None:
-    """Gather each user's ratings into one history line.
-
-    With ``longest``, a user with more ratings gets several lines, which have to be counted ``by_user``.
-    """
+def write_histories(spark: SparkSession, ratings_dir: str, out_dir: str, strict: bool = False) -> None:
+    """Gather each user's ratings into one history line."""
     folders.require_absent(spark, out_dir)
     ratings = read_input(spark, ratings_dir, RATINGS, Quarantine.beside(out_dir, strict))
-    write_stage(user_histories(ratings, longest), out_dir, HISTORIES, sort=True)
+    write_stage(user_histories(ratings), out_dir, HISTORIES, sort=True)
 
 
 def write_counts(
@@ -91,7 +83,7 @@ def write_partial_scores(
     bad_weights = WEIGHTS.bad_lines(weights).withColumn("source", F.lit(WEIGHTS.name))
     bad_ratings = RATINGS.bad_lines(ratings).withColumn("source", F.lit(RATINGS.name))
     Quarantine.beside(out_dir, strict).take(bad_weights.union(bad_ratings))
-    return _write_products(WEIGHTS.good_records(weights), RATINGS.good_records(ratings), out_dir)
+    return _write_products(WEIGHTS.good_records(weights), dedupe_ratings(RATINGS.good_records(ratings)), out_dir)
 
 
 def write_score_sums(spark: SparkSession, partials_dir: str, out_dir: str) -> None:
@@ -100,20 +92,23 @@ def write_score_sums(spark: SparkSession, partials_dir: str, out_dir: str) -> No
 
 
 def write_top_k(
-    spark: SparkSession, scores_dir: str, ratings_dir: str, table_dir: str, k: int = DEFAULT_K, strict: bool = False
+    spark: SparkSession,
+    scores_dir: str,
+    ratings_dir: str,
+    table_dir: str,
+    k: int = DEFAULT_K,
+    strict: bool = False,
+    users: DataFrame | None = None,
 ) -> DataFrame:
-    """Write a table of each user's best unrated movies from saved scores, and return it."""
+    """Write a table of the best unrated movies of all or some users from saved scores, and return it."""
     folders.require_absent(spark, table_dir)
     ratings = read_input(spark, ratings_dir, RATINGS, Quarantine.beside(table_dir, strict))
-    return save_table(best_unrated(read_stage(spark, scores_dir, SCORES), ratings, k), table_dir).frame
-
-
-def _highest(ratings: DataFrame) -> DataFrame:
-    return dedupe_ratings(ratings).select(*CELL, "rating")
+    scores = read_stage(spark, scores_dir, SCORES)
+    return save_table(best_unrated(of_users(scores, users), of_users(ratings, users), k), table_dir).frame
 
 
-def _write_products(weights: DataFrame, ratings: DataFrame, out_dir: str) -> DataFrame:
-    partials = partial_scores(weights, _highest(ratings))
+def _write_products(weights: DataFrame, ratings: DataFrame | Stored, out_dir: str) -> DataFrame:
+    partials = partial_scores(weights, ratings.select(*CELL, "rating"))
     write_stage(partials.withColumnRenamed("partial_score", "score"), out_dir, SCORES)
     return partials
 
@@ -128,19 +123,20 @@ def run_recommender(spark: SparkSession, ratings_dir: str, out: StageFolders, st
     def weights() -> DataFrame:
         return read_stage(spark, out.weights, WEIGHTS)
 
-    def ratings() -> DataFrame:
-        return history_entries(read_stage(spark, out.histories, HISTORIES))
+    @cache
+    def cells() -> Stored:
+        return materialize(dedupe_ratings(history_entries(read_stage(spark, out.histories, HISTORIES))))
 
     stages = {
-        "histories": lambda: write_histories(spark, ratings_dir, out.histories, strict, LONGEST_LINE),
-        "counts": lambda: write_counts(spark, out.histories, out.counts, strict=True, by_user=True),
+        "histories": lambda: write_histories(spark, ratings_dir, out.histories, strict),
+        "counts": lambda: write_stage(cooccurrence(cells(), times="row_count"), out.counts, COUNTS, sort=True),
         "weights": lambda: write_weights(spark, out.counts, out.weights),
     }
     if out.partials:
-        stages["partials"] = lambda: _write_products(weights(), ratings(), out.partials)
+        stages["partials"] = lambda: _write_products(weights(), cells(), out.partials)
         stages["scores"] = lambda: write_score_sums(spark, out.partials, out.scores)
     else:
-        stages["scores"] = lambda: write_stage(Scorer(weights()).scores(_highest(ratings())), out.scores, SCORES)
+        stages["scores"] = lambda: write_stage(Scorer(weights()).scores(cells()), out.scores, SCORES)
 
     reused = {}
     for stage, write in stages.items():
@@ -165,7 +161,7 @@ def stage_report(spark: SparkSession, out: StageFolders, reused: Mapping[str, bo
         layout, value = contents[stage]
         records = read_stage(spark, getattr(out, stage), layout)
         if layout is HISTORIES:
-            records = history_entries(records).groupBy("user_id").agg(F.sum(value).alias(value))
+            records = records.withColumn(value, F.aggregate("entries.rating", F.lit(0.0), lambda a, b: a + b))
         return records.agg(
             F.lit(stage).alias("stage"),
             F.lit(reused[stage]).alias("reused"),

@@ -1,10 +1,11 @@
 """The ranking job's text files and its jobs over them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastegraph.jobs import ranking, transfer
+from tastegraph.jobs import ranking, teleporting, transfer
 from tastegraph.operators.pagerank import DEFAULT_ITERATIONS
-from tastegraph.operators.rank_steps import Damping, audit_inputs
+from tastegraph.operators.rank_steps import DEFAULT_BETA, Damping, audit_inputs
 from tastegraph.plans.inputs import output_folder
 from tastegraph.sources import folders
 from tastegraph.sources.formats import ADJACENCY, RANKS
@@ -83,3 +84,18 @@ def pagerank_plain_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def pagerank_damped_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run thirty damped steps over the link files, saving every rounded vector, and show the last."""
     return _ranking_job(spark, data_dir, out_dir, Damping())
+
+
+def pagerank_teleport_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    beta: float = DEFAULT_BETA,
+    tolerance: float = teleporting.TOLERANCE,
+    steps: int = teleporting.MOST_STEPS,
+) -> DataFrame:
+    """Audit the link and rank files, then iterate with fresh starts until the saved ranks settle, and show the last."""
+    links, prefix = unpack_ranking_input(spark, data_dir, output_folder(spark, out_dir))
+    outcome = teleporting.run_teleporting(spark, links, prefix, Damping(beta), tolerance, steps)
+    ranks = read_stage(spark, f"{prefix}{outcome.iterations}", RANKS)
+    return ranks.withColumns({name: F.lit(value) for name, value in outcome._asdict().items()})

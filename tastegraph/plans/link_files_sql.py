@@ -1,6 +1,6 @@
 """The results of ``link_files`` in DuckDB SQL."""
 
-from tastegraph.plans.inputs_sql import LINK_LINES, RANK_LINES
+from tastegraph.plans.inputs_sql import LINK_LINES, RANK_LINES, TELEPORT, graph, walk
 
 
 def file_walk(beta: float | None, rounded: bool, steps: int = 30) -> str:
@@ -64,6 +64,24 @@ SELECT src, dst, prob, prob * coalesce(page_rank, 0) * 0.8 AS contribution
 FROM listed LEFT JOIN first_ranks ON page = src
 """
 
+SETTLED_TELEPORTING_RANKS = f"""
+WITH RECURSIVE {LINK_LINES}, {RANK_LINES}, {graph("listed", "linked_")},
+steps AS (FROM linked_steps),
+pages AS MATERIALIZED (
+    SELECT page, coalesce(out_degree, 0) AS out_degree,
+        coalesce(coalesce(page_rank, 0) / sum(page_rank) OVER (), 1 / count(*) OVER ()) AS share
+    FROM (SELECT src AS page FROM adjacency UNION SELECT dst FROM listed)
+    LEFT JOIN linked_pages USING (page) LEFT JOIN (FROM first_ranks WHERE page_rank > 0) USING (page)
+),
+{walk(TELEPORT, "SELECT 0 AS lane, 0.2 AS beta, page, share AS e, share AS page_rank FROM pages", steps=40)},
+last AS (
+    SELECT step, sum(abs(page_rank - before)) AS last_change FROM walk
+    GROUP BY step HAVING last_change < 0.00001 OR step = 40 ORDER BY step LIMIT 1
+)
+SELECT page, page_rank, step AS iterations, last_change, last_change < 0.00001 AS converged
+FROM walk JOIN last USING (step)
+"""
+
 # In the three results below the order of additions can tip a rounding tie, so ranks agree only within a tolerance.
 RANK_SUMS = f"""
 WITH {RANK_LINES}, arriving AS (SELECT dst AS page, sum(contribution) AS total FROM ({CONTRIBUTIONS}) GROUP BY dst)

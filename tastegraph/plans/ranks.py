@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators import graph, pagerank, rank_reports, structure
 from tastegraph.operators.cooccurrence import cooccurrence
+from tastegraph.operators.pagerank import DEFAULT_ITERATIONS
+from tastegraph.operators.rank_steps import DEFAULT_BETA
 from tastegraph.operators.ratings import count_raters
 from tastegraph.plans import inputs
 from tastegraph.sources.scratch import materialize
@@ -21,24 +23,31 @@ def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.transition_matrix(inputs.links(spark, data_dir))
 
 
-def pagerank_plain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty undamped, unrounded steps from an even start."""
-    return pagerank.pagerank_plain(inputs.links(spark, data_dir))
+def pagerank_plain(spark: SparkSession, data_dir: str, steps: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """Undamped, unrounded steps from an even start, thirty by default."""
+    return pagerank.pagerank_plain(inputs.links(spark, data_dir), iterations=steps)
 
 
-def pagerank_damped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty steps from the given starting ranks, each page keeping a fifth of its own."""
-    return pagerank.pagerank_damped(inputs.links(spark, data_dir), _start_ranks(spark, data_dir))
+def pagerank_damped(
+    spark: SparkSession, data_dir: str, steps: int = DEFAULT_ITERATIONS, beta: float = DEFAULT_BETA
+) -> DataFrame:
+    """Steps from the given starting ranks, each page keeping a share of its own, by default a fifth."""
+    return pagerank.pagerank_damped(inputs.links(spark, data_dir), _start_ranks(spark, data_dir), steps, beta)
 
 
-def pagerank_teleport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty steps with restarts from the given starting ranks, which cures dead ends and traps."""
-    return pagerank.pagerank_teleport(inputs.graph(spark, data_dir), _start_ranks(spark, data_dir)).select(*VECTOR)
+def pagerank_teleport(
+    spark: SparkSession, data_dir: str, steps: int = DEFAULT_ITERATIONS, beta: float = DEFAULT_BETA
+) -> DataFrame:
+    """Steps with restarts from the given starting ranks, which cures dead ends and traps."""
+    crawl, restart = inputs.graph(spark, data_dir), _start_ranks(spark, data_dir)
+    return pagerank.pagerank_teleport(crawl, restart, iterations=steps, beta=beta).select(*VECTOR)
 
 
-def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Damped steps until the ranks stop moving."""
-    return pagerank.pagerank_converged(inputs.graph(spark, data_dir))
+def pagerank_converged(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.01, steps: int = 40, beta: float = DEFAULT_BETA
+) -> DataFrame:
+    """Damped steps until the ranks stop moving, or the steps run out."""
+    return pagerank.pagerank_converged(inputs.graph(spark, data_dir), None, tolerance, steps, beta)
 
 
 def pagerank_without_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:

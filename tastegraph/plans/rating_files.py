@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegraph.jobs import recommender, transfer
+from tastegraph.jobs import recommender, transfer, variants
 from tastegraph.operators.recommend import DEFAULT_K
 from tastegraph.plans.inputs import output_folder
 from tastegraph.sources.formats import COUNTS, HISTORIES, RATINGS, SCORES, WEIGHTS
@@ -83,3 +83,12 @@ def top_k_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k:
     out = recommender.StageFolders.under(root)
     recommender.run_recommender(spark, files, out)
     return recommender.write_top_k(spark, out.scores, files, f"{root}/recommendations", k)
+
+
+def cosine_mean_fill_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """Run the whole recommender on the rating files with cosine weights, unrated movies counting as the user's mean."""
+    out = output_folder(spark, out_dir)
+    variants.run_variant(spark, unpack_lines(spark, data_dir, "rating_lines"), out, "cosine", "mean", users)
+    return read_stage(spark, f"{out}/scores", SCORES)

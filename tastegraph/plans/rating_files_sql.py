@@ -1,6 +1,14 @@
 """The results of ``rating_files`` in DuckDB SQL."""
 
-from tastegraph.plans.inputs_sql import CURRENT_RATINGS, HISTORY_LINES, RATING_LINES, ranked_offers, scores, weights
+from tastegraph.plans.inputs_sql import (
+    CURRENT_RATINGS,
+    HISTORY_LINES,
+    RATING_LINES,
+    cosines,
+    ranked_offers,
+    scores,
+    weights,
+)
 
 FILE_RECOMMENDER = f"{RATING_LINES}, {weights('file_ratings')}, scores AS ({scores('highest')})"
 
@@ -42,3 +50,8 @@ SUMMED_SCORES = f"WITH {_ARCHIVE_WEIGHTS}, {RATING_LINES} {scores('highest')}"
 FILE_SCORES = f"WITH {FILE_RECOMMENDER} SELECT * FROM scores"
 
 FILE_TOP_THREE = f"WITH {FILE_RECOMMENDER} FROM ({ranked_offers('FROM scores', 'highest')}) WHERE position <= 3"
+
+MEAN_FILLED_COSINE_SCORES = f"""
+WITH {RATING_LINES}, {cosines("highest")}
+{scores("highest", "cosine_weights", fill="avg(rating) OVER (PARTITION BY user_id)")}
+"""

@@ -28,30 +28,34 @@ def cooccurrence_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return NeighbourModel.counted(cells, times="row_count").save(f"{output_folder(spark, out_dir)}/model").weights
 
 
-def item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cf_scores(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
     """Score every user against all movies that co-occur with theirs."""
-    return recommend.item_cf_scores(read_table(spark, data_dir, "ratings"), order_by="rating_id")
+    return recommend.item_cf_scores(read_table(spark, data_dir, "ratings"), order_by="rating_id", users=users)
 
 
-def recommend_top_k(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+def recommend_top_k(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = DEFAULT_K, users: DataFrame | None = None
+) -> DataFrame:
     """Write a table of each user's best-scored unrated movies."""
-    lists = recommend.recommend_top_k(inputs.ratings(spark, data_dir), k)
+    lists = recommend.recommend_top_k(inputs.ratings(spark, data_dir), k, users=users)
     return save_table(lists, f"{output_folder(spark, out_dir)}/recommendations").frame
 
 
-def fill_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_ratings(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
     """Complete the user-by-movie matrix with zeros and with each user's mean."""
-    return filling.fill_ratings(inputs.ratings(spark, data_dir))
+    return filling.fill_ratings(inputs.ratings(spark, data_dir), users)
 
 
-def mean_filled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_filled_scores(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
     """Score all users against all movies, an unrated movie counting as the user's mean."""
-    return filling.mean_filled_scores(inputs.ratings(spark, data_dir))
+    return filling.mean_filled_scores(inputs.ratings(spark, data_dir), users)
 
 
-def mean_filled_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def mean_filled_recommendations(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, users: DataFrame | None = None
+) -> DataFrame:
     """Recommend without treating unrated movies as disliked."""
-    return recommend.recommend_top_k(inputs.ratings(spark, data_dir), k, mean_fill=True)
+    return recommend.recommend_top_k(inputs.ratings(spark, data_dir), k, mean_fill=True, users=users)
 
 
 def cosine_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -100,3 +104,8 @@ def compare_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure on held-out ratings the error of counting unrated movies as zero or as the user's mean."""
     train, held_out = inputs.train_and_held_out(spark, data_dir)
     return evaluation.compare_fills(train, held_out.frame)
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Replay the log month by month, and compare the recommender's foresight with a list of popular movies."""
+    return evaluation.monthly_backtest(read_table(spark, data_dir, "ratings"), k)

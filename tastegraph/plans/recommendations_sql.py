@@ -139,3 +139,38 @@ errors AS (
 SELECT fill, count(miss) AS held_out, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae, avg(miss) AS mean_error
 FROM (VALUES ('zero'), ('mean')) fills(fill) LEFT JOIN errors USING (fill) GROUP BY fill
 """
+
+MONTHLY_HITS = f"""
+WITH {CURRENT_RATINGS},
+dated AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE AS month FROM used),
+train AS MATERIALIZED (
+    SELECT month_start, user_id, movie_id, arg_max(rating, rating_id) AS rating
+    FROM dated JOIN (SELECT DISTINCT month AS month_start FROM dated) ON month < month_start GROUP BY ALL
+),
+targets AS (
+    FROM (SELECT DISTINCT month AS month_start, user_id, movie_id FROM dated)
+    SEMI JOIN train known USING (month_start, user_id) ANTI JOIN train USING (month_start, user_id, movie_id)
+),
+weights AS MATERIALIZED (
+    SELECT month_start, a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS pair_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY month_start, a.movie_id) AS weight
+    FROM train a JOIN train b USING (month_start, user_id) GROUP BY 1, 2, 3
+),
+askers AS (SELECT DISTINCT month_start, user_id FROM targets),
+scored AS (
+    SELECT month_start, 'cooccurrence' AS method, user_id, movie_a AS movie_id, sum(weight * rating) AS score
+    FROM askers JOIN train USING (month_start, user_id) JOIN weights USING (month_start)
+    WHERE movie_b = train.movie_id GROUP BY 1, 2, 3, 4
+    UNION ALL
+    SELECT month_start, 'popular', user_id, movie_a, pair_count
+    FROM askers JOIN weights USING (month_start) WHERE movie_a = movie_b
+),
+offers AS (
+    FROM scored ANTI JOIN train USING (month_start, user_id, movie_id)
+    QUALIFY row_number() OVER (PARTITION BY month_start, method, user_id ORDER BY round(score, 9) DESC, movie_id) <= 3
+)
+SELECT month_start, method, count(DISTINCT user_id) AS users, count(*) AS targets, count(score) AS hits,
+    hits / (3 * users) AS precision_at_k, hits / count(*) AS recall_at_k
+FROM (FROM targets, (VALUES ('cooccurrence'), ('popular')) methods(method))
+LEFT JOIN offers USING (month_start, method, user_id, movie_id) GROUP BY 1, 2
+"""

@@ -6,6 +6,7 @@
 ``COUNTS``        ``movie_a:movie_b<TAB>count``
 ``WEIGHTS``       ``movie_b<TAB>movie_a=weight``
 ``SCORES``        ``user:movie<TAB>score``
+``MEANS``         ``user<TAB>mean``
 ``ADJACENCY``     ``source<TAB>destination,...``
 ``RANKS``         ``page<TAB>rank``
 ================  ===================================
@@ -214,6 +215,16 @@ def _scores() -> Grammar:
     )
 
 
+def _means() -> Grammar:
+    return Grammar(
+        pieces=F.split(strip("line"), "\t", 2),
+        fields={"user_id": to_integer(field("pieces", 0)), "user_mean": to_decimal(field("pieces", 1))},
+        problems={"bad_user": F.isnull("user_id"), "bad_mean": ~is_finite(F.col("user_mean"))},
+        render=_joined(F.col("user_id"), "\t", F.col("user_mean")),
+        key=F.col("user_id"),
+    )
+
+
 def _adjacency() -> Grammar:
     source = text.checked_id(F.col("src"), text.WRITABLE_PAGE)
     destinations = F.array_join(F.transform("dsts", lambda dst: text.checked_id(dst, text.WRITABLE_DESTINATION)), ",")
@@ -241,5 +252,6 @@ HISTORIES = LineFormat("histories", _histories)
 COUNTS = LineFormat("counts", _counts)
 WEIGHTS = LineFormat("weights", _weights)
 SCORES = LineFormat("scores", _scores)
+MEANS = LineFormat("means", _means)
 ADJACENCY = LineFormat("adjacency", _adjacency)
 RANKS = LineFormat("ranks", _ranks)

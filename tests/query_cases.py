@@ -30,12 +30,14 @@ EXACT = {
     rating_files.sum_scores_job: rating_files_sql.SUMMED_SCORES,
     rating_files.recommender_job: rating_files_sql.FILE_SCORES,
     rating_files.top_k_job: rating_files_sql.FILE_TOP_THREE,
+    rating_files.cosine_mean_fill_job: rating_files_sql.MEAN_FILLED_COSINE_SCORES,
     link_files.export_adjacency_files: link_files_sql.EXPORTED_ADJACENCY,
     link_files.read_adjacency: link_files_sql.ADJACENCY,
     link_files.read_ranks: link_files_sql.JUDGED_RANK_LINES,
     link_files.uniform_ranks: link_files_sql.UNIFORM_RANKS,
     link_files.rank_input_audit: link_files_sql.INPUT_PROBLEMS,
     link_files.rank_contributions_job: link_files_sql.CONTRIBUTIONS,
+    link_files.pagerank_teleport_job: link_files_sql.SETTLED_TELEPORTING_RANKS,
     recommendations.dedupe_ratings: recommendations_sql.LATEST_RATINGS,
     recommendations.rating_matrix_profile: recommendations_sql.MATRIX_PROFILE,
     recommendations.cooccurrence_model: recommendations_sql.COOCCURRENCE_MODEL,
@@ -52,6 +54,7 @@ EXACT = {
     recommendations.recommendation_coverage: recommendations_sql.COVERAGE,
     recommendations.compare_similarities: recommendations_sql.SIMILARITY_COMPARISON,
     recommendations.compare_fills: recommendations_sql.FILL_COMPARISON,
+    recommendations.recommender_backtest: recommendations_sql.MONTHLY_HITS,
     similarities.item_cosine: similarities_sql.COSINES,
     similarities.item_covariance: similarities_sql.COVARIANCES,
     similarities.one_movie_correlations: similarities_sql.ANCHOR_CORRELATIONS,
@@ -77,6 +80,7 @@ EXACT = {
     link_structure.dead_end_peeling: link_structure_sql.PEELED_PAGES,
     link_structure.link_components: link_structure_sql.COMPONENTS,
     link_structure.link_depth: link_structure_sql.DEPTHS,
+    link_structure.link_bowtie: link_structure_sql.BOWTIE,
     link_structure.related_pages: link_structure_sql.RELATED_PAGES,
     updates.upsert_ratings: updates_sql.UPSERTED_RATINGS,
     updates.merge_rating_sources: updates_sql.MERGED_RATINGS,

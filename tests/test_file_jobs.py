@@ -1,14 +1,18 @@
 """The bad lines and half-written files in this file are made up for the tests."""
 
 import dataclasses
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tastegraph.cli import main, named_queries
-from tastegraph.jobs import ranking, recommender
+from tastegraph.jobs import ranking, recommender, teleporting, variants
 from tastegraph.operators.rank_steps import Damping
 from tastegraph.operators.ratings import CELL
 from tastegraph.sources.formats import RANKS, SCORES
+from tastegraph.sources.scratch import checkpoint_root
+from tastegraph.sources.tables import SCHEMAS, small_table
 from tastegraph.sources.text_files import MalformedInput, read_stage
 from tests import samples
 from tests.support import data_dir, file_states, keyed, lines_by_file, lines_in, tuples, write_lines
@@ -66,14 +70,38 @@ def test_every_history_line_counts_on_its_own(spark, tmp_path):
     assert lines_in(tmp_path / "out") == ["x:x\t4", "y:y\t2"]
 
 
-def test_the_whole_job_breaks_up_a_very_long_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(recommender, "LONGEST_LINE", 50)
+def test_a_very_long_history_is_one_line_and_counts_alike_in_the_job_and_alone(spark, tmp_path):
     out = recommender.StageFolders.under(str(tmp_path))
-    reused = recommender.run_recommender(spark, write_lines(tmp_path / "in", *["1,x,2", "1,x,4", "1,y,1"] * 100), out)
-    assert len(lines_in(out.histories)) == 6
-    assert lines_in(out.counts) == ["x:x\t40000", "x:y\t20000", "y:x\t20000", "y:y\t10000"]
+    files = write_lines(tmp_path / "in", *["1,x,2", "1,x,4", "1,y,1"] * 33_334)
+    reused = recommender.run_recommender(spark, files, out)
+    main(["counts", out.histories, f"{tmp_path}/alone"])
+    assert len(lines_in(out.histories)) == 1
+    expected = [f"{pair}\t{times * 33_334**2}" for pair, times in (("x:x", 4), ("x:y", 2), ("y:x", 2), ("y:y", 1))]
+    assert lines_in(out.counts) == lines_in(tmp_path / "alone") == expected
     assert saved_scores(spark, out.scores) == {(1, "x"): 3.0, (1, "y"): 3.0}
-    assert ("histories", False, 1, 700.0) in tuples(recommender.stage_report(spark, out, reused))
+    assert ("histories", False, 1, 7.0 * 33_334) in tuples(recommender.stage_report(spark, out, reused))
+
+
+def test_a_variant_scores_given_users_and_restarts_from_its_saved_stages(spark, tmp_path, rating_files):
+    out, options = tmp_path / "out", ["--similarity", "cooccurrence", "--user", "1", "--user", "99"]
+    main(["recommend-by", rating_files, str(out), *options])
+    first_user = dict(zip(samples.SCORES, [3.595238, 3.5, 3.529412, 3.611111, 3.65, 3.55, 3.875]))
+    assert "1\t3.5" in lines_in(out / "means")
+
+    finished = file_states(out / "weights") | file_states(out / "means")
+    (out / "scores" / "_SUCCESS").unlink()
+    main(["recommend-by", rating_files, str(out), *options])
+    assert file_states(out / "weights") | file_states(out / "means") == finished
+    assert saved_scores(spark, out / "scores") == pytest.approx(first_user, abs=1e-6)
+    with pytest.raises(SystemExit, match="was begun with"):
+        main(["recommend-by", rating_files, str(out), *options[:-2]])
+
+
+def test_the_plain_variant_is_the_plain_recommender_and_feeds_top_k(spark, tmp_path, rating_files):
+    main(["recommend-by", rating_files, f"{tmp_path}/out", "--similarity", "cooccurrence", "--fill", "zero"])
+    assert saved_scores(spark, tmp_path / "out/scores") == pytest.approx(samples.SCORES, abs=1e-6)
+    main(["top-k", f"{tmp_path}/out/scores", rating_files, f"{tmp_path}/best", "--k", "1", "--user", "4"])
+    assert keyed(spark.read.parquet(f"{tmp_path}/best"), "user_id", "movie_id") == {4: "10002"}
 
 
 def test_the_whole_job_can_keep_its_partial_scores(spark, tmp_path, rating_files):
@@ -121,6 +149,10 @@ def test_strict_jobs_fail_on_a_bad_line(spark, tmp_path):
         recommender.run_recommender(spark, write_lines(tmp_path / "in", "1,x,4", "1,x"), out, strict=True)
     with pytest.raises(MalformedInput):
         ranking.run_pagerank(spark, *ranking_input(tmp_path, start={"a": "1/4"}), 1, None, strict=True)
+    with pytest.raises(MalformedInput):
+        variants.run_variant(spark, f"{tmp_path}/in", f"{tmp_path}/variant", strict=True)
+    with pytest.raises(MalformedInput):
+        teleporting.run_teleporting(spark, *ranking_input(tmp_path / "teleport", start={"a": "1/4"}), strict=True)
 
 
 @pytest.mark.parametrize(
@@ -187,6 +219,53 @@ def test_a_stopped_ranking_run_continues_from_its_last_complete_vector(spark, tm
     assert file_states(tmp_path) == everything
 
 
+def test_rounding_that_wipes_out_ranks_is_reported(spark, tmp_path, caplog):
+    ranking.run_pagerank(spark, *ranking_input(tmp_path, start=dict.fromkeys(samples.WEB, 0.00001)), 1)
+    assert "rounding to 4 decimals changes 100% of all rank" in caplog.text
+
+
+def test_a_teleporting_run_settles_and_a_stopped_one_ends_alike(spark, tmp_path):
+    web, start = samples.WEB | {"c": ""}, dict.fromkeys("abcd", 2) | {"unknown": 5, "bad": "?"}
+    unbroken = teleporting.run_teleporting(spark, *ranking_input(tmp_path / "unbroken", web, start))
+    links, prefix = ranking_input(tmp_path, web, start)
+    main(["teleport", links, prefix, "--steps", "2", "--beta", "0.2"])
+    write_lines(tmp_path / "ranks3", "a\t99", name="part-00000")
+    for _ in range(2):
+        assert teleporting.run_teleporting(spark, links, prefix) == pytest.approx(unbroken)
+    assert unbroken.converged and not (tmp_path / f"ranks{unbroken.iterations + 1}").exists()
+    fixed_point = {"a": 15 / 72, **dict.fromkeys("bcd", 19 / 72)}
+    assert saved_ranks(spark, f"{prefix}{unbroken.iterations}") == pytest.approx(fixed_point, abs=1e-5)
+
+    main(["audit", links, f"{prefix}0", f"{tmp_path}/alone"])
+    for findings in (f"{prefix}-audit", f"{tmp_path}/alone"):
+        assert tuples(spark.read.parquet(findings)) == [("unknown", "unknown_page", 0, 1)]
+        assert tuples(spark.read.parquet(f"{findings}.quarantine")) == [("bad\t?", "bad_rank")]
+
+
+def test_table_queries_take_users_steps_and_beta_and_leave_no_scratch_data(spark, tmp_path):
+    tables = {
+        "ratings": samples.log_rows(samples.RATINGS),
+        "links": [(*link, None) for link in samples.edges(samples.WEB)],
+        "start_ranks": [(page, 0.25) for page in samples.WEB],
+        "rating_lines": [(1, "1,x,4")],
+    }
+    for name, rows in tables.items():
+        small_table(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    scratch = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(scratch.iterdir())
+
+    def query(name: str, *options: str) -> list[tuple]:
+        main(["query", name, str(tmp_path), f"{tmp_path}/{name}", *options])
+        return tuples(spark.read.parquet(f"{tmp_path}/{name}/result"))
+
+    assert query("pagerank_damped", "--steps", "1", "--beta", "0.5")[0] == ("a", pytest.approx(0.3125))
+    assert [row[:3] for row in query("recommend_top_k", "--user", "5")] == [(5, 1, "10007")]
+    assert [row[-1] for row in query("fill_ratings", "--user", "1")] == [5.0, 3.0, 2.5, *[3.5] * 4]
+    assert query("mean_filled_scores", "--user", "1")[6:] == [(1, "10007", pytest.approx(3.875))]
+    assert len(query("read_ratings")) == 1
+    assert set(scratch.iterdir()) <= before
+
+
 @pytest.mark.parametrize("beta", ["-0.1", "1.5", "nan"])
 def test_beta_must_be_a_probability(beta):
     with pytest.raises(SystemExit, match="between 0 and 1"):
