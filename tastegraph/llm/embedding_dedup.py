@@ -209,7 +209,8 @@ def near_duplicate_vectors(
         classes = copy_classes(prints.frame, "vec_id")
         original, copies = F.coalesce("original", "vec_id"), F.coalesce("copies", F.lit(1))
         distinct = join_by_id(usable, classes, "vec_id", "left").where(original == F.col("vec_id"))
-        distinct = distinct.select("vec_id", copies.alias("copies"), "embedding", F.size("embedding").alias("dimension"))
+        dimension = F.size("embedding").alias("dimension")
+        distinct = distinct.select("vec_id", copies.alias("copies"), "embedding", dimension)
 
         family = family or CrossPolytope.tuned(prints.rows, threshold, recall)
         schema = distinct.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema

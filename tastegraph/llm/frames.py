@@ -35,7 +35,9 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
     if not repeated.rows:
         return rows
-    chosen = join_by_id(rows, repeated, key, "left_semi").groupBy(key).agg(F.max(F.struct("*")).alias("row"))
+    ordered = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    greatest = F.max_by(F.struct("*"), F.struct(*ordered)).alias("row")
+    chosen = join_by_id(rows, repeated, key, "left_semi").groupBy(key).agg(greatest)
     return join_by_id(rows, repeated, key, "left_anti").unionByName(chosen.select("row.*"))
 
 

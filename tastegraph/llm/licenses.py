@@ -67,7 +67,8 @@ class SuffixAutomaton:
         target = self.moves[state][word]
         if self.longest[target] == self.longest[state] + 1:
             return target
-        self.link[target] = clone = self._new_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        clone = self._new_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        self.link[target] = clone
         while state >= 0 and self.moves[state].get(word) == target:
             self.moves[state][word], state = clone, self.link[state]
         return clone

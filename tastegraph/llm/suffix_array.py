@@ -37,7 +37,8 @@ def _sorted_suffixes(sequences: DataFrame) -> DataFrame:
     ends in a symbol of its own, and leaves the loop once all its suffixes are settled.
     """
     start = {"rank": F.lit(0).cast("bigint"), "is_tied": F.lit(True), "split_at": F.lit(0)}
-    table = materialize(sequences.select("sequence", F.posexplode("symbols").alias("offset", "next")).withColumns(start))
+    symbols = sequences.select("sequence", F.posexplode("symbols").alias("offset", "next"))
+    table = materialize(symbols.withColumns(start))
     piece_bits, depth, suffixes, settled = half_bits(table.rows), 0, table.frame, []
     while True:
         refined, depth = _refine(suffixes, depth, piece_bits), max(1, 2 * depth)
@@ -63,7 +64,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     """
     suffixes, along = _sorted_suffixes(sequences), _along_sequence()
     before = suffixes.select(F.col("rank") + 1, "sequence", "offset").toDF("rank", "other", "other_offset")
-    alignment = F.when(F.col("split_at") > 0, F.struct("other", (F.col("other_offset") - F.col("offset")).alias("shift")))
+    shift = (F.col("other_offset") - F.col("offset")).alias("shift")
+    alignment = F.when(F.col("split_at") > 0, F.struct("other", shift))
     continues = F.coalesce(F.lag(alignment).over(along) == alignment, F.lit(False))
     paired = materialize(suffixes.join(before, "rank", "left").withColumn("continues", continues)).frame
 
@@ -76,7 +78,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     agreement = F.array_append(F.zip_with("mine", "theirs", lambda a, b: a.eqNullSafe(b)), False)
     measured = F.col("split_at") + F.array_position(agreement, False) - 1
     known = F.when(~F.col("continues"), F.col("split_at"))
-    columns = "sequence", "offset", "rank"
-    lengths = compared.select(*columns, measured.alias("lcp")).union(paired.where(~needs_comparing).select(*columns, known))
+    columns, others = ("sequence", "offset", "rank"), paired.where(~needs_comparing)
+    lengths = compared.select(*columns, measured.alias("lcp")).union(others.select(*columns, known))
     match_end = F.last(F.col("offset") + F.col("lcp"), ignorenulls=True).over(along)
     return lengths.withColumn("lcp", (match_end - F.col("offset")).cast("int"))

@@ -5,6 +5,7 @@ import re
 import string
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING})
+    extra = F.lit("extra")
+    return rows.withColumns(dict.fromkeys(CLASHING, extra) | {"component_id": F.create_map(extra, extra)})
 
 
 def table(spark: SparkSession, rows: Sequence[Sequence], schema: str = "doc_id bigint, text string") -> DataFrame:
@@ -53,6 +55,14 @@ def sample(name: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
     return list(zip(*(rows[column].to_pylist() for column in columns)))
 
 
+def by_sql(sql: str) -> list[tuple]:
+    """The sorted rows of a DuckDB query over the sample corpus."""
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir('sf0.01')}/{name}.parquet'")
+        return sorted(database.sql(sql).fetchall())
+
+
 def lowest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     parent = {one: one for one in ids}
 

@@ -12,6 +12,7 @@ def test_a_long_chain_a_huge_star_and_loose_pairs_over_many_tasks(spark):
     ids = random.Random(1).sample(range(-(10**12), 10**12), 3000)
     links = [*itertools.pairwise(ids[:1000]), *((ids[1000], leaf) for leaf in ids[1000:2500])]
     links += [*zip(ids[2500::2], ids[2501::2])] * 2
+    scattered = small_table(spark, links, "a bigint, b bigint").repartition(7)
     with settings(spark, AS_IF_LARGE):
-        found = keyed(connected_components(small_table(spark, links, "a bigint, b bigint").repartition(7)), "id", "component_id")
+        found = keyed(connected_components(scattered), "id", "component_id")
     assert found == {one: lowest for one, lowest in lowest_reachable(ids, links).items() if one != lowest}

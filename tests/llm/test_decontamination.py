@@ -6,7 +6,8 @@ import pytest
 
 from tastegraph.llm import queries
 from tastegraph.llm.decontamination import PositionalIndex, contamination
-from tests.llm.corpus import ODD_TEXTS, plain_words, prose, sample, table, with_odd_ids
+from tastegraph.llm.queries_sql import BENCHMARK_OVERLAP
+from tests.llm.corpus import ODD_TEXTS, by_sql, plain_words, prose, sample, table, with_odd_ids
 from tests.support import data_dir, tuples
 
 ITEMS = "item_id bigint, text string"
@@ -40,7 +41,7 @@ def test_the_sample_corpus(spark):
         for *row, ids in by_sliding(sample("documents", "doc_id", "text"), sample("benchmark", "item_id", "text"))
     ]
     assert any(row[-1] for row in expected)
-    assert tuples(queries.benchmark_overlap(spark, data_dir("sf0.01"))) == expected
+    assert tuples(queries.benchmark_overlap(spark, data_dir("sf0.01"))) == expected == by_sql(BENCHMARK_OVERLAP)
 
 
 def test_frequent_words_short_items_and_odd_rows(spark):
@@ -48,7 +49,8 @@ def test_frequent_words_short_items_and_odd_rows(spark):
     docs = list(enumerate([*ODD_TEXTS, "w0 " * 30_000, *(prose(rng, rng.randrange(40), 2) for _ in range(200))]))
     items = list(enumerate([*ODD_TEXTS, "W0, " * 40, *(prose(rng, rng.randrange(7, 16), 2) for _ in range(15))]))
     items += [items[-1], (3, "w1 w1 w1 w1 w1 w1"), (None, "w0 w1 w0 w1 w0 w1")]
-    assert tuples(contamination(table(spark, with_odd_ids(docs)), table(spark, items, ITEMS))) == by_sliding(docs, items)
+    found = contamination(table(spark, with_odd_ids(docs)), table(spark, items, ITEMS))
+    assert tuples(found) == by_sliding(docs, items)
 
 
 def test_a_stored_index_gives_phrase_and_proximity_matches_block_by_block(spark, tmp_path):

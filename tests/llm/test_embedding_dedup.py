@@ -4,8 +4,9 @@ import numpy as np
 
 from tastegraph.llm import queries
 from tastegraph.llm.embedding_dedup import CrossPolytope, hadamard, near_duplicate_vectors
+from tastegraph.llm.queries_sql import VECTOR_CLASSES
 from tastegraph.session import settings
-from tests.llm.corpus import lowest_reachable, sample, table, with_odd_ids
+from tests.llm.corpus import by_sql, lowest_reachable, sample, table, with_odd_ids
 from tests.support import AS_IF_LARGE, data_dir, keyed, tuples
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -28,12 +29,13 @@ def turned(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.n
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():
-    assert np.array_equal(hadamard(np.eye(8)), np.kron([[1, 1], [1, -1]], np.kron([[1, 1], [1, -1]], [[1, 1], [1, -1]])))
+    two = [[1, 1], [1, -1]]
+    assert np.array_equal(hadamard(np.eye(8)), np.kron(two, np.kron(two, two)))
 
 
 def test_the_sample_vectors(spark):
     expected = by_all_pairs(sample("embeddings", "vec_id", "embedding"))
-    assert tuples(queries.embedding_dedup(spark, data_dir("sf0.01"))) == expected
+    assert tuples(queries.embedding_dedup(spark, data_dir("sf0.01"))) == expected == by_sql(VECTOR_CLASSES)
 
 
 def test_a_crowd_of_near_and_exact_copies_is_counted_once_in_tiles(spark):

@@ -21,39 +21,44 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}, with more</a>'
 
 SURROUNDINGS = {
     "semantic": f"<header><h1>Gazette</h1></header><nav>{MENU}</nav><main>{{}}</main><aside>{CHATTER * 3}</aside>",
-    "classes": f'<div id="cookieNotice">{CHATTER}</div><div class="post">{{}}</div><div class="site-footer">{CHATTER}</div>',
+    "classes": f'<div id="cookieNotice">{CHATTER}</div><div>{{}}</div><div class="site-footer">{CHATTER}</div>',
     "no hints": f"<div>{MENU}</div><div>{{}}</div><div>Printed 2020</div>",
     "table": f"<table><tr><td>{MENU}<td>{{}}<tr><td>Printed 2020</table>",
     "comments": f'<article>{{}}<section id="comments">{f"<article>{CHATTER * 2}</article>" * 9}</section></article>',
-    "inner clutter": f'<article><div class="ad-slot">{CHATTER}</div>{{}}{MENU}<form>{CHATTER}</form><p hidden>x</p></article>',
+    "inner clutter": f'<article><p class="ad-slot">Buy!</p>{{}}{MENU}<form>{CHATTER}</form><p hidden>x</p></article>',
     "page in a form": "<form><article>{}</article><button>Send</button></form>",
     "qualified names": '<div class="has-sidebar"><article class="tag-social">{}</article></div>',
-    "wrapper named like clutter": f'<div class="sidebar-layout"><main>{{}}</main><div class="sidebar">{CHATTER}</div></div>',
+    "misnamed wrapper": f'<div class="sidebar-layout"><main>{{}}</main><div class="sidebar">{CHATTER}</div></div>',
     "scripts": '<title>T</title><script>var t="</p><p>no"</script><style>p{{}}</style><!-- <p>no --><![if x]>{}',
 }
 
+PAGES = {
+    "references": ("<p>a &amp;amp; <b>b</b>c&nbsp;\n d &#x41;&eacute;<br>e<p>f", ["a &amp; bc d Aé e", "f"]),
+    "breaks": ("<div>one<br> <br>two<p>three</p>four</div>", ["one", "two", "three", "four"]),
+    "tiny": (f'<div class="ad">{CHATTER}</div><article><h1>A.</h1><p><b>B.<br></article><footer>C', ["A.", "B."]),
+    "headline": (
+        f"<article><header><h1>T</h1></header><div>{STORY * 9}</div><ul><li>x<li>y</ul></article>",
+        ["T", *[FIRST, SECOND] * 9, "x", "y"],
+    ),
+    "siblings": (
+        f"<h1>T</h1><div>{STORY * 4}</div><div>{MENU}</div><div>{STORY}</div><p>End.</p>",
+        ["T", *[FIRST, SECOND] * 5, "End."],
+    ),
+    "links": (f'<article><h2 id="comments">T</h2>{STORY}<p><a href="/">Source</a>', ["T", FIRST, SECOND, "Source"]),
+    "deep": ("<div>" * 20_000 + "deep", ["deep"]),
+    "no article": (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", []),
+    "only links": (MENU, []),
+}
+
 
 @pytest.mark.parametrize("layout", SURROUNDINGS)
 def test_only_the_article_is_kept(layout):
     assert main_text(SURROUNDINGS[layout].format(STORY)) == f"{FIRST}\n\n{SECOND}"
 
 
-@pytest.mark.parametrize(
-    "page, blocks",
-    [
-        ("<p>a &amp;amp; <b>b</b>c&nbsp;\n d &#x41;&eacute;<br>e<p>f", ["a &amp; bc d Aé e", "f"]),
-        ("<div>one<br> <br>two<p>three</p>four</div>", ["one", "two", "three", "four"]),
-        (f'<div class="ad">{CHATTER}</div><article><h1>A.</h1><p><b>B.<br></article><footer>C</footer>', ["A.", "B."]),
-        (f"<article><header><h1>T</h1></header><div>{STORY * 9}</div><ul><li>x<li>y</ul></article>", ["T", *[FIRST, SECOND] * 9, "x", "y"]),
-        (f"<h1>T</h1><div>{STORY * 4}</div><div>{MENU}</div><div>{STORY}</div><p>End.</p>", ["T", *[FIRST, SECOND] * 5, "End."]),
-        (f'<article><h2 id="comments">T</h2>{STORY}<p><a href="/">Source</a></p></article>', ["T", FIRST, SECOND, "Source"]),
-        ("<div>" * 20_000 + "deep", ["deep"]),
-        (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", []),
-        (MENU, []),
-    ],
-    ids=["references", "breaks", "tiny", "headline", "siblings", "links", "deep", "no article", "only links"],
-)
-def test_blocks(page, blocks):
+@pytest.mark.parametrize("name", PAGES)
+def test_blocks(name):
+    page, blocks = PAGES[name]
     assert main_text(page) == "\n\n".join(blocks)
 
 
@@ -71,7 +76,8 @@ def test_the_sample_pages(spark):
     expected = []
     for page_id, url, page in sample("pages", "page_id", "url", "html"):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        plain = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n\n".join(filter(None, plain))
         expected.append((page_id, url, text, len(text)))
     assert tuples(queries.page_texts(spark, data_dir("sf0.01"))) == sorted(expected)
 

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from tastegraph.llm import jaccard_join, queries
 from tastegraph.llm.jaccard_join import near_duplicate_classes, overlap_if_enough, similar_pairs, suffix_bound
+from tastegraph.llm.queries_sql import JACCARD_CLASSES
 from tastegraph.session import settings
-from tests.llm.corpus import ODD_TEXTS, lowest_reachable, prose, sample, spaced_words, table, with_odd_ids
+from tests.llm.corpus import ODD_TEXTS, by_sql, lowest_reachable, prose, sample, spaced_words, table, with_odd_ids
 from tests.support import AS_IF_LARGE, data_dir, keyed, tuples
 
 
@@ -57,7 +58,7 @@ def test_the_suffix_filter_never_refuses_a_link(first, second, needed):
 def test_the_sample_corpus(spark):
     expected, links = by_all_pairs(sample("documents", "doc_id", "text"))
     assert min(links.values()) < 1
-    assert tuples(queries.jaccard_classes(spark, data_dir("sf0.01"))) == expected
+    assert tuples(queries.jaccard_classes(spark, data_dir("sf0.01"))) == expected == by_sql(JACCARD_CLASSES)
 
 
 def test_chains_of_edits_ties_at_the_threshold_and_odd_rows(spark):

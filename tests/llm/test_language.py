@@ -33,7 +33,7 @@ def test_held_out_documents_get_their_language(spark):
 
 
 def test_odd_rows_are_judged_one_by_one(spark, profiles):
-    rows = [(1, None), (2, ""), (3, "12 ́ !?"), (4, "THE DOG " * 50_000), (5, "Лиса!"), (5, "Лиса!"), (None, "über den")]
+    rows = [(1, None), (2, ""), (3, "12 \u0301 !?"), (4, "THE DOG " * 50_000), *[(5, "Лиса!")] * 2, (None, "über den")]
     found = tuples(profiles.identify(table(spark, rows)))
     assert [lang for _, lang, _ in found] == ["de", "und", "und", "und", "en", "ru", "ru"]
     assert all((score == 0) == (lang == "und") for _, lang, score in found)
@@ -48,7 +48,8 @@ def test_binding_tells_letter_orders_apart_and_ignores_what_lies_between_words()
 
 
 def test_profiles_do_not_depend_on_partitions_and_survive_saving(spark, profiles, tmp_path):
-    LanguageProfiles.fit(table(spark, LABELLED[::-1], "text string, lang string").coalesce(1)).save(spark, f"{tmp_path}/p")
+    in_one_task = table(spark, LABELLED[::-1], "text string, lang string").coalesce(1)
+    LanguageProfiles.fit(in_one_task).save(spark, f"{tmp_path}/p")
     loaded = LanguageProfiles.load(spark, f"{tmp_path}/p")
     assert loaded.languages == profiles.languages
     assert np.array_equal(loaded.prototypes, profiles.prototypes)

@@ -27,8 +27,9 @@ def test_the_automaton_finds_every_maximal_match(sequences, text, shortest):
 
 def test_every_place_of_a_base_phrase_is_reported(spark, tmp_path):
     texts = [text for (text,) in sample("documents", "text")] + ODD_TEXTS + [notice.text for notice in NOTICES]
-    texts += ["cc by", "nc", "CC-BY-NC-SA cc by cc by nc;" * 3000, "under the MIT, or the MIT license", "Apache license version 20"]
+    texts += ["cc by", "nc", "CC-BY-NC-SA cc by cc by nc;" * 3000, "under the MIT, or the MIT license"]
     texts += ["under the mit under the MIT License the mit license; apache_license\nversion 2"]
+    texts += ["Apache license version 20"]
     table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
     rows = tuples(queries.license_scan(spark, str(tmp_path)))
     for (doc_id, text), row in zip(enumerate(texts), rows, strict=True):

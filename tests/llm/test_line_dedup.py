@@ -28,7 +28,8 @@ def by_comparing(docs: list[tuple], min_bytes: int) -> list[tuple]:
 
 def test_the_suffix_array_is_sorted_and_has_the_common_prefixes_of_neighbours(spark):
     rng = random.Random(10)
-    sequences = [[], [7], [7], [1] * 21, [1, 2] * 9, *([rng.randrange(3) for _ in range(rng.randrange(30))] for _ in range(30))]
+    sequences = [[], [7], [7], [1] * 21, [1, 2] * 9]
+    sequences += [[rng.randrange(3) for _ in range(rng.randrange(30))] for _ in range(30)]
     sequences += [sequences[-1], sequences[-2][:-1] + [2**40]]
     found = suffix_array(small_table(spark, list(enumerate(sequences)), "sequence bigint, symbols array<bigint>"))
     found = sorted(tuples(found), key=lambda row: row[2])

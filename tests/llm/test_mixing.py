@@ -59,7 +59,8 @@ def test_small_null_and_empty_sources_and_odd_rows(spark):
 
 def test_every_stretch_of_the_schedule_has_the_weights_and_reruns_agree(spark):
     docs = table(spark, lopsided_rows(), SOURCED)
-    pieces, again = (tuples(mix_sources(rows, cycling_weights(docs), block_words=16).pieces) for rows in (docs, docs.coalesce(1)))
+    mixes = (mix_sources(rows, cycling_weights(docs), block_words=16) for rows in (docs, docs.coalesce(1)))
+    pieces, again = (tuples(mix.pieces) for mix in mixes)
     assert pieces == again
     owner, filled = {}, Counter()
     for slot, place, source, *_, n_words in pieces:

@@ -11,7 +11,12 @@ from tests.llm.test_jaccard_join import by_all_pairs
 from tests.support import data_dir, tuples
 
 SCALE = "sf0.001"
-UNREADABLE = [(-1, None, "en", None), (-2, "", None, "src0"), (-3, "12 34 !!", "en", "src0"), (-4, "λόγος και ψυχή", None, None)]
+UNREADABLE = [
+    (-1, None, "en", None),
+    (-2, "", None, "src0"),
+    (-3, "12 34 !!", "en", "src0"),
+    (-4, "λόγος και ψυχή", None, None),
+]
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
@@ -21,7 +26,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
         after = materialize(stage(spark, docs, data_dir(SCALE))).frame
         assert after.dtypes == docs.dtypes
         docs = after
-        kept.append([row[:2] for row in tuples(docs)])
+        kept.append(tuples(docs.select("doc_id", "text")))
     known, distinct, clean, mixed = kept
 
     texts = {row[0]: row[1] for row in rows}
@@ -41,7 +46,7 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     assert [row[0] for row in tuples(stages.keep_known_languages(spark, docs, data_dir(SCALE)))] == [-4]
 
 
-@pytest.mark.parametrize("rows, expected", [([], []), ([(7, "some words", "en", None)], [(7, 0, 3)])], ids=["empty", "one"])
+@pytest.mark.parametrize("rows, expected", [([], []), ([(7, "some words", "en", None)], [(7, 0, 3)])])
 def test_a_whole_run(spark, tmp_path, rows, expected):
     table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

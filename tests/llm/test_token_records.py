@@ -66,7 +66,8 @@ def test_odd_rows_come_back_from_many_shards_in_order_or_shuffled(spark, tmp_pat
     sequences = [[*tokens, end_id] for tokens in encoded(name, [text for _, text in rows])]
     starts = itertools.accumulate(map(len, sequences), initial=0)
     expected = list(zip((doc_id for doc_id, _ in rows), starts, map(len, sequences), sequences))
-    in_order, shuffled, again = ([*map(tuple, read_token_records(spark, folder, seed).collect())] for seed in (None, 1, 1))
+    reads = (read_token_records(spark, folder, seed).collect() for seed in (None, 1, 1))
+    in_order, shuffled, again = ([*map(tuple, rows)] for rows in reads)
     assert in_order == expected
     assert shuffled == again != expected == sorted(shuffled, key=lambda row: row[1])
 
