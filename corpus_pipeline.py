@@ -15,12 +15,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir`` and return the report on the records written.
 
-    What each stage returns is saved as Parquet in the checkpoint folder, and the next stage reads it from there.
+    What each stage returns is saved as Parquet in the checkpoint folder, and the next stage reads it from there. The
+    records go to ``out_dir``, by default a new folder beside those tables.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *preparing, (_, write) = STAGES
+    for _, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir)).frame
-    return docs
+    return materialize(write(spark, docs, sf_dir, out_dir)).frame
