@@ -56,7 +56,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 def strings(texts: pa.Array) -> list[str]:
     """Python strings, with the empty one for null and U+FFFD for bytes that are not UTF-8."""
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+    raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return [(text or b"").decode(errors="replace") for text in raw]
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

@@ -2,21 +2,24 @@
 
 import itertools
 import os
+from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tastegraph.llm.arrays import offsets_of, ranges, split_words, strings
+from tastegraph.llm.arrays import as_blobs, offsets_of, split_words, strings
 
 # A task forgets the words that it has encoded when they become more than this.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 1024
+CLOSING_PUNCTUATION = ".,;:!?"
 
-# A tokenizer that heeds white space, or looks across it, encodes this differently word by word.
-SPACED_SAMPLE = " It's 42  o'clock,\tisn't it?\r\n\nNew\u00a0York \u0301e ΟΔΟΣ 東京 . "
+# A tokenizer that heeds case or white space, or looks beyond a word, encodes this differently word by word.
+SPACED_SAMPLE = " Well, NO... It's 42  o'clock,\tisn't it?\r\n\nNew\u00a0York \u0301e ΟΔΟΣ 東京 . "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -39,32 +42,61 @@ class TextEncoder:
         return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.array([*map(len, ids)])
 
 
+def _offsets(values: pa.Array) -> np.ndarray:
+    return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1)
+
+
+def _parts(words: pa.Array) -> pa.Array:
+    """Two parts per word: its stem, in lower case if it is plain ASCII, and the punctuation after its last letter."""
+    bounds, data = _offsets(words), words.buffers()[2]
+    stems = pc.ascii_rtrim(words, CLOSING_PUNCTUATION)
+    ends_in_letter = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1))
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(ends_in_letter, stems, words)).to_numpy()
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), data)
+    return pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+
+
 class WordEncoder(TextEncoder):
-    """Gives the same ids for a tokenizer that splits at white space and drops it, but encodes each word only once."""
+    """Gives the same ids, but encodes each word only once, whatever its case and closing punctuation.
+
+    That takes a tokenizer that folds case, drops white space, and never joins a word to what stands beside it. Ids are
+    kept as binary values, so that looking up a text's words already lays its ids end to end.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        pieces = [word.decode(errors="replace") for word in words]
-        encoded = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, np.uint32).tobytes()
-        cuts = (4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))).tolist()
-        self.known.update(zip(words, (ids[start:stop] for start, stop in itertools.pairwise(cuts))))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        is_plain, merge = pc.ascii_is_alpha(parts), self.tokenizer.model.tokenize
+        # Lower-case letters need neither normalising nor splitting.
+        plain = (array("I", [token.id for token in merge(part)]).tobytes() for part in strings(parts.filter(is_plain)))
+        others = strings(parts.filter(pc.invert(is_plain)))
+        encoded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        cuts = np.searchsorted(encoded.word_ids, np.arange(len(others) + 1))
+        both = pa.concat_arrays([as_blobs(np.array(encoded.ids, np.uint32), cuts), pa.array(plain, pa.binary())])
+        return both.take(np.argsort(pc.sort_indices(is_plain)))
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        coded = pa.concat_arrays([self.known, parts]).dictionary_encode()
+        starts = range(len(self.known), len(coded.dictionary), WORDS_PER_CALL)
+        new_ids = [self._encode_parts(coded.dictionary[start : start + WORDS_PER_CALL]) for start in starts]
+        places = coded.indices[len(self.known) :]
+        self.known, self.known_ids = coded.dictionary, pa.concat_arrays([self.known_ids, *new_ids])
+        return self.known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        vocabulary = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        for new in itertools.batched([word for word in vocabulary if word not in self.known], WORDS_PER_CALL):
-            self._learn(new)
-        spelled = [self.known[word] for word in vocabulary]
-        lengths = np.fromiter(map(len, spelled), np.int64) // 4
-        taken = lengths[words.codes]
-        ids = np.frombuffer(b"".join(spelled), np.uint32)[ranges(offsets_of(lengths)[words.codes], taken)]
-        return ids, np.diff(offsets_of(taken)[offsets_of(words.counts)])
+        of_parts = self._look_up(_parts(words.vocabulary))
+        of_words = as_blobs(np.frombuffer(of_parts.buffers()[2], np.uint8), _offsets(of_parts)[::2]).take(words.codes)
+        bounds = _offsets(of_words)[offsets_of(words.counts)] // 4
+        return np.frombuffer(of_words.buffers()[2], np.uint32, bounds[-1]), np.diff(bounds)
 
 
 @dataclass(frozen=True)
@@ -76,12 +108,12 @@ class TokenizerFile:
 
     @classmethod
     def load(cls, path: str, by_word: bool = False) -> "TokenizerFile":
-        """Read a tokenizer's JSON file. ``by_word`` is several times faster, for those that drop white space."""
+        """Read a tokenizer's JSON file. ``by_word`` is several times faster, for those that ``WordEncoder`` suits."""
         definition, sample = Path(path).read_text(encoding="utf-8"), pa.array([SPACED_SAMPLE])
         if by_word:
             encoder = WordEncoder(definition)
             if not np.array_equal(encoder.encode(sample)[0], TextEncoder.encode(encoder, sample)[0]):
-                raise ValueError(f"{path} does not drop white space and cannot encode word by word")
+                raise ValueError(f"{path} gives other ids when it encodes word by word")
         return cls(definition, by_word)
 
     def encoder(self) -> TextEncoder:

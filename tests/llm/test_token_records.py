@@ -20,6 +20,7 @@ from tests.support import data_dir, tuples
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 TRICKY = [" ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "'s", "'", "Σ", "İ", "1", "<|endoftext|>", "e"]
+TRICKY += ["<|ENDOFTEXT|>", "Word", "J", "\u030c", ".", ",", "?!"]
 
 
 def encoded(name: str, texts: list[str | None]) -> list[list[int]]:
