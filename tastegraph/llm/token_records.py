@@ -126,9 +126,10 @@ def write_token_records(
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + DOCUMENT_BYTES)).first()[0] or 1
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / SLICE_BYTES))
-    order = F.asc_nulls_last("doc_id"), F.asc("text")
-    rows = rows.repartitionByRange(max(busy_cores, math.ceil(size / shard_text_bytes)), *order)
-    shards = rows.sortWithinPartitions(*order).mapInArrow(
+    by_id = F.asc_nulls_last("doc_id")
+    # Spark gathers a sample of the keys to choose the ranges, so whole texts must not be among them.
+    rows = rows.repartitionByRange(max(busy_cores, math.ceil(size / shard_text_bytes)), by_id, F.left("text", F.lit(8)))
+    shards = rows.sortWithinPartitions(by_id, "text").mapInArrow(
         lambda batches: _write_shard(batches, uri, tokenizer, end_id), "shard string, n_records bigint, n_tokens bigint"
     )
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
