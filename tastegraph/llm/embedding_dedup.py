@@ -23,7 +23,7 @@ from tastegraph.sources.scratch import Stored, materialize, save_table, scratch_
 
 # A hash looks at this many rotated coordinates, so that it behaves alike for vectors of any length.
 AXES = 64
-ROTATION_ROUNDS = 3
+TRANSFORMS_PER_ROTATION = 3
 RUNNERS_UP = 2
 
 # With this many buckets per vector, unrelated vectors seldom meet.
@@ -83,7 +83,7 @@ class CrossPolytope:
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For each vector and table the buckets to probe, its own first. A bucket modulo ``tables`` is its table."""
         width, needed = max(AXES, 1 << (units.shape[1] - 1).bit_length()), self.tables * self.hashes * AXES
-        shape = ROTATION_ROUNDS, width, math.ceil(needed / width), 1
+        shape = TRANSFORMS_PER_ROTATION, width, math.ceil(needed / width), 1
         flips = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
         found = []
         for rows in portions(np.full(len(units), max(needed, width)), ROTATED_CELLS):

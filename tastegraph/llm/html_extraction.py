@@ -40,16 +40,19 @@ CLUTTER_TAGS = frozenset(
 CLUTTER_ROLES = frozenset("navigation menu menubar banner contentinfo complementary search dialog alert form".split())
 CLUTTER_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo banner"
-    " nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead footer"
-    " sidebar aside widget related recommended share sharing social"
-    " cookie cookies consent gdpr notice popup modal newsletter subscribe signup login"
-    " comment comments commentlist reply replies respond discussion".split()
+    " nav navbar navigation topnav menu breadcrumb breadcrumbs pagination pager toolbar topbar"
+    " header masthead byline footer copyright sidebar aside widget related recommended share sharing social"
+    " cookie cookies consent gdpr notice disclaimer popup modal newsletter subscribe signup login"
+    " comment comments commentlist reply replies respond responses discussion".split()
 )
+# Words in class names, ids and roles that mark the container of an article's text.
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Class names that begin like this describe an element's state or topic, not its part in the page.
 QUALIFIERS = frozenset("has with without no is tag category".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 COMMAS = ",，、،"
 SENTENCE_ENDS = tuple(".!?。！？")
 
@@ -59,23 +62,28 @@ CHARS_PER_POINT = 100
 MOST_LENGTH_POINTS = 3
 ARTICLE_POINTS = 25
 SIBLING_SHARE = 0.2
+SIBLING_POINTS = 8
 LOOSE_PARAGRAPH_CHARS = 80
 MENU_LINK_DENSITY = 0.5
 
 
 @dataclass(eq=False)
 class _Element:
+    """``block`` is the nearest block element around it, and ``article`` the nearest ``article`` or else ``main``."""
+
     tag: str
     parent: "_Element | None" = None
     classes: str = ""
     is_clutter: bool = False
+    is_content: bool = False
     points: float = 0.0
+    bonus: float = 0.0
     chars: int = 0
     link_chars: int = 0
 
     def __post_init__(self):
         self.block = self if self.tag in BLOCKS else self.parent.block
-        self.article = self if self.tag == "article" else self.parent and self.parent.article
+        self.article = self if self.tag in ("article", "main") else self.parent and self.parent.article
 
     @property
     def link_density(self) -> float:
@@ -83,7 +91,7 @@ class _Element:
 
     @property
     def score(self) -> float:
-        return (self.points + ARTICLE_POINTS * (self.tag == "article")) * (1 - self.link_density)
+        return (self.points + self.bonus) * (1 - self.link_density)
 
 
 class _Block(NamedTuple):
@@ -92,21 +100,26 @@ class _Block(NamedTuple):
     link_chars: int
 
 
-def _is_clutter(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
-        return False
-    signs = {tag} & CLUTTER_TAGS
-    if attributes:
-        if "hidden" in attributes or HIDING_STYLE.search(attributes.get("style") or ""):
-            return True
-        signs |= {attributes.get("role")} & CLUTTER_ROLES
-        # The id of a heading is made from its wording.
-        for name in f"{attributes.get('class') or ''} {tag not in HEADINGS and attributes.get('id') or ''}".split():
-            words = [word.lower() for word in NAME_WORD.findall(name)]
-            if QUALIFIERS.isdisjoint(words[:-1]):
-                signs |= CLUTTER_WORDS.intersection(words)
-    # An article's own header holds its headline.
-    return bool(signs - {"header"} if in_article else signs)
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """What an element's class names and id say it is. The id of a heading only repeats its wording."""
+    found = set()
+    for name in f"{attributes.get('class') or ''} {tag not in HEADINGS and attributes.get('id') or ''}".split():
+        words = [word.lower() for word in NAME_WORD.findall(name)]
+        if QUALIFIERS.isdisjoint(words[:-1]):
+            found.update(words)
+    return found
+
+
+def _element(tag: str, parent: _Element, attributes: dict[str, str | None]) -> _Element:
+    words, role = _name_words(tag, attributes), attributes.get("role")
+    is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+    is_marked = is_hidden or tag in CLUTTER_TAGS or role in CLUTTER_ROLES or not CLUTTER_WORDS.isdisjoint(words)
+    # Of an article's own header, the headline belongs to the article.
+    is_header = parent.tag == "header" or "header" in parent.classes
+    is_headline = tag in HEADINGS and is_header and parent.article and not parent.parent.is_clutter
+    is_clutter = (is_marked and tag not in ("body", "main")) or (parent.is_clutter and not is_headline)
+    is_content = not CONTENT_WORDS.isdisjoint((tag, role, *words))
+    return _Element(tag, parent, attributes.get("class") or "", is_clutter, is_content)
 
 
 class _Page(HTMLParser):
@@ -118,8 +131,8 @@ class _Page(HTMLParser):
         self.elements, self.blocks = self.open[:], []
         self.pieces: list[str] = []
         self.link_chars, self.in_link, self.after_break = 0, False, False
-        self.feed(html)
-        self.close()
+        # The space flushes the last text. ``close`` would retry a tag that never ends at every ``<`` within it.
+        self.feed(ENDLESS_REFERENCE.sub("\ufffd", html) + " ")
         self._end_block()
 
     def _end_block(self) -> None:
@@ -140,7 +153,7 @@ class _Page(HTMLParser):
     def _pardon_wrappers(self, tag: str) -> None:
         """What holds the ``main`` element is no clutter, nor is a form that is wrapped around the page's article."""
         outermost = next(element for element in reversed(self.open) if not element.parent.is_clutter)
-        if tag == "main" and outermost.tag in BLOCKS or outermost.tag == "form":
+        if (tag == "main" and outermost.tag in BLOCKS) or outermost.tag == "form":
             for element in self.open[self.open.index(outermost) :]:
                 element.is_clutter = False
 
@@ -157,10 +170,9 @@ class _Page(HTMLParser):
         if tag in VOID or tag in ("html", "head"):
             return
         parent, attributes = self.open[-1], dict(attrs)
-        if parent.is_clutter and tag in ("main", "article"):
+        if parent.is_clutter and (tag == "main" or (tag == "article" and self.open_tags["form"])):
             self._pardon_wrappers(tag)
-        is_clutter = parent.is_clutter or _is_clutter(tag, attributes, parent.article is not None)
-        self.open.append(_Element(tag, parent, attributes.get("class") or "", is_clutter))
+        self.open.append(_element(tag, parent, attributes))
         self.open_tags[tag] += 1
         self.in_link |= tag == "a" and "href" in attributes
         if tag in BLOCKS:
@@ -187,6 +199,14 @@ def _container_of(element: _Element) -> _Element | None:
     return element.parent and element.parent.block
 
 
+def _nearest(element: _Element | None) -> Iterator[_Element]:
+    """An element and those of its containers that get a share of its points."""
+    for _ in ANCESTOR_SHARES:
+        if element:
+            yield element
+            element = _container_of(element)
+
+
 def _score(page: _Page) -> None:
     for element, text, link_chars in page.blocks:
         element.chars += len(text)
@@ -195,10 +215,11 @@ def _score(page: _Page) -> None:
         points += sum(map(text.count, COMMAS))
         while element.tag in PROSE_PARTS:
             element = _container_of(element)
-        for share in ANCESTOR_SHARES:
-            element.points += share * points
-            if not (element := _container_of(element)):
-                break
+        # Only the container that holds the text earns the bonus for its name, not a wrapper around the whole page.
+        if element.is_content or element.article:
+            element.bonus = ARTICLE_POINTS * (2 if element.article and element.article.tag == "article" else 1)
+        for share, ancestor in zip(ANCESTOR_SHARES, _nearest(element)):
+            ancestor.points += share * points
     for element in reversed(page.elements[1:]):
         container = _container_of(element)
         container.chars += element.chars
@@ -211,6 +232,8 @@ def _chosen(page: _Page) -> set[_Element]:
     if not best.score:
         return set()
     top = best.article or best
+    if not best.bonus:
+        top = next((around for around in _nearest(best) if around.bonus), best)
     while (container := _container_of(top)) and container.chars == top.chars:
         top = container
     highest = {element: element.points * (1 - element.link_density) for element in page.elements}
@@ -219,13 +242,13 @@ def _chosen(page: _Page) -> set[_Element]:
     sentences = {block.element for block in page.blocks if block.text.endswith(SENTENCE_ENDS)}
 
     def continues(sibling: _Element) -> bool:
-        is_strong = highest[sibling] >= SIBLING_SHARE * highest[top]
+        is_strong = highest[sibling] >= max(SIBLING_POINTS, SIBLING_SHARE * highest[top])
         is_alike = (sibling.tag, sibling.classes) == (top.tag, top.classes)
-        if best.article or top.tag == "main":
+        if best.article:
             return is_strong and is_alike and top.tag == "article"
         if sibling.tag in PROSE_PARTS:
             return sibling.tag in HEADINGS or sibling in sentences or sibling.chars >= LOOSE_PARAGRAPH_CHARS
-        return is_strong or is_alike and bool(top.classes or top.tag == "section")
+        return is_strong or (is_alike and bool(top.classes or top.tag == "section"))
 
     siblings = (element for element in page.elements[1:] if _container_of(element) is container)
     return {top, *(sibling for sibling in siblings if sibling.link_density < MENU_LINK_DENSITY and continues(sibling))}
@@ -249,9 +272,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every ``(page_id, url, html)`` row. Nothing is shuffled.
 
     Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
-    out, and character references are decoded. Broken markup is read as far as it goes, at any length and depth. The
-    text is empty for null html or a page without an article. Of containers that tie, the first wins. Rows are read one
-    by one, so null and repeated ids and urls pass through.
+    out, and character references are decoded. Pages may have any length and depth; as in a browser, a tag or comment
+    that never ends hides the rest. The text is empty for null html or a page without an article. Of containers that
+    tie, the first wins. Rows are read one by one, so null and repeated ids and urls pass through.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,7 @@ PAGES = {
     "breaks": ("<div>one<br> <br>two<p>three</p>four</div>", ["one", "two", "three", "four"]),
     "tiny": (f'<div class="ad">{CHATTER}</div><article><h1>A.</h1><p><b>B.<br></article><footer>C', ["A.", "B."]),
     "headline": (
-        f"<article><header><h1>T</h1></header><div>{STORY * 9}</div><ul><li>x<li>y</ul></article>",
+        f"<article><header><h1>T</h1>By A.</header><div>{STORY * 9}</div><ul><li>x<li>y</ul></article>",
         ["T", *[FIRST, SECOND] * 9, "x", "y"],
     ),
     "siblings": (
@@ -45,7 +45,11 @@ PAGES = {
         ["T", *[FIRST, SECOND] * 5, "End."],
     ),
     "links": (f'<article><h2 id="comments">T</h2>{STORY}<p><a href="/">Source</a>', ["T", FIRST, SECOND, "Source"]),
+    "named": (f'<div class="story"><p>A.</p></div><div class="x"><p>{FIRST}</p></div>', ["A."]),
+    "main": (f"<main><div>{STORY}</div><table><tr><td>1<td>2</table></main><p>Bye.", [FIRST, SECOND, "1", "2"]),
     "deep": ("<div>" * 20_000 + "deep", ["deep"]),
+    "endless tag": ("<p>a &amp" + "<a " * 20_000, ["a &"]),
+    "endless reference": ("<p>&#" + "9" * 5000 + "; &#xD800; a &amp", ["\ufffd \ufffd a &"]),
     "no article": (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", []),
     "only links": (MENU, []),
 }
