@@ -1,10 +1,14 @@
 """From a table of documents to training records: filter, deduplicate, decontaminate, mix and encode."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.llm import stages
 from tastegraph.llm.inputs import read_corpus_table
-from tastegraph.sources.scratch import materialize
+from tastegraph.session import build_session
+from tastegraph.sources import folders
+from tastegraph.sources.scratch import materialize, scratch_scope
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -21,8 +25,25 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     What each stage returns is saved as Parquet in the checkpoint folder, and the next stage reads it from there. The
     records go to ``out_dir``, by default a new folder beside those tables.
     """
+    if out_dir:
+        folders.require_absent(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     *preparing, (_, write) = STAGES
     for _, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir)).frame
     return materialize(write(spark, docs, sf_dir, out_dir)).frame
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and keep nothing but the records."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder for the token records")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_scope(spark):
+        print(f"{run(spark, arguments.tables, arguments.out_dir).count()} records in {arguments.out_dir}")
+
+
+if __name__ == "__main__":
+    main()
