@@ -1,7 +1,6 @@
 """Sessions, scoped settings and the sizing rules that all operators share."""
 
 import math
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -62,12 +61,9 @@ def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
     """The same rows as a frame of this session, whose settings then apply to it."""
     if frame.sparkSession is spark:
         return frame
-    name = f"handover_{uuid.uuid4().hex}"
-    frame.createGlobalTempView(name)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
-    finally:
-        spark.catalog.dropGlobalTempView(name)
+    # A global view would do as well, but opens the catalog, and dropping it would uncache the caller's frame.
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
