@@ -18,6 +18,9 @@ RUN_LENGTH = 2**16
 # Sums go into a dense array unless it would have this many times more cells than there are products.
 DENSE_RATIO = 16
 
+# A walk over at most so many movies is quicker as dense matrix products, for which a task then holds 32 MiB at most.
+DENSE_MOVIES = 2048
+
 # For lists up to this long it pays to pick out the best scores before sorting.
 SHORT_LIST = 20
 
@@ -56,7 +59,7 @@ class _Ratings(NamedTuple):
     movie: np.ndarray
     rating: np.ndarray
 
-    def only(self, rows: np.ndarray) -> "_Ratings":
+    def only(self, rows: np.ndarray | slice) -> "_Ratings":
         return self._replace(user=self.user[rows], movie=self.movie[rows], rating=self.rating[rows])
 
 
@@ -145,12 +148,27 @@ def best_scores(block: pa.Table, model: PackedWeights, digits: int) -> Iterator[
     return _best_of(_score_runs(ratings, model), ratings.users, model, digits)
 
 
+def _walk_densely(starts: _Ratings, model: PackedWeights, steps: int, restart: float) -> Iterator[tuple]:
+    width, users = len(model.movies), len(starts.users)
+    matrix = np.zeros((width, width))
+    np.add.at(matrix, (np.repeat(np.arange(width), np.diff(model.starts)), model.candidates), model.weights)
+    for first in range(0, users, step := max(1, RUN_LENGTH // width)):
+        some = starts.only(slice(*np.searchsorted(starts.user, [first, first + step])))
+        standing = own = np.zeros((min(step, users - first), width))
+        own[some.user - first, some.movie] = some.rating
+        for _ in range(steps):
+            standing = (1 - restart) * (standing @ matrix) + restart * own
+        user, movie = np.nonzero(standing)
+        yield first + user, movie, standing[user, movie], own[user, movie] > 0
+
+
 def best_walks(
     block: pa.Table, model: PackedWeights, steps: int, restart: float, digits: int
 ) -> Iterator[pa.RecordBatch]:
     """Like ``best_scores``, after several steps of ``(1 - restart) * scores + restart * ratings``.
 
     A few users are taken through all steps before the next, so the places that they reach are never held together.
+    Weights and ratings must be positive.
     """
     starts, width = _index_ratings(block, model), len(model.movies)
 
@@ -165,7 +183,8 @@ def best_walks(
             else:
                 yield from walk(starts._replace(user=user, movie=movie, rating=share), left - 1)
 
-    return _best_of(walk(starts, steps), starts.users, model, digits)
+    runs = _walk_densely(starts, model, steps, restart) if width <= DENSE_MOVIES else walk(starts, steps)
+    return _best_of(runs, starts.users, model, digits)
 
 
 def _best_of(runs: Iterable[tuple], users: pa.Table, model: PackedWeights, digits: int) -> Iterator[pa.RecordBatch]:

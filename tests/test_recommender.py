@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tastegraph.functions import kernels
 from tastegraph.operators import cooccurrence, evaluation, filling, recommend, similarity
 from tastegraph.operators.cooccurrence import PAIR
 from tastegraph.operators.ratings import CELL, dedupe_ratings, hold_out_latest
@@ -125,6 +127,19 @@ def test_dense_scores_and_walks_are_finished_inside_the_scoring_tasks(worked, sp
         assert "Exchange" not in physical_plan(result).partition("FlatMapGroupsInArrow")[0]
 
 
+def test_a_walk_over_sparse_weights_equals_the_dense_products(monkeypatch):
+    rng = np.random.default_rng(12)
+    cells = [(a, b, rng.random()) for a in range(60) for b in range(60) if a == b or rng.random() < 0.03]
+    model = kernels.pack_weights(pa.table(list(map(list, zip(*cells))), [*PAIR, "weight"]))
+    starts = [(user, movie, 0.5, 0.0, 3) for user in range(40) for movie in rng.choice(60, 2, replace=False)]
+    block = pa.table(list(map(list, zip(*starts))), [*CELL, "rating", "fill", "wanted"])
+    dense = pa.Table.from_batches(kernels.best_walks(block, model, 3, 0.2, 9))
+    monkeypatch.setattr(kernels, "DENSE_MOVIES", 0)
+    monkeypatch.setattr(kernels, "RUN_LENGTH", 50)
+    assert len(dense) > 100
+    assert_same_rows(pa.Table.from_batches(kernels.best_walks(block, model, 3, 0.2, 9)), dense)
+
+
 def test_a_wide_and_sparse_model_scores_like_the_sum_of_its_parts(spark):
     chain = [(user, f"m{user + step}", float(step)) for user in range(3000) for step in (0, 1)]
     weights = cooccurrence.cooccurrence_weights(small_table(spark, chain, RATINGS_SCHEMA))
