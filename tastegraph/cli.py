@@ -110,10 +110,16 @@ def _find_query(name: str, options: Iterable[str]) -> Callable[..., DataFrame]:
 
 
 def _follow(
-    spark: SparkSession, name: str, data_dir: str, landing_dir: str, out_dir: str, interval: str | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    landing_dir: str,
+    out_dir: str,
+    interval: str | None = None,
+    **options: object,
 ) -> None:
     """Start or resume a streaming query on the files that arrive in LANDING_DIR."""
-    _find_query(name, ["landing"])(spark, data_dir, out_dir, Landing(landing_dir, interval))
+    _find_query(name, ["landing", *options])(spark, data_dir, out_dir, Landing(landing_dir, interval), **options)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, out_dir: str, **options: object) -> None:

@@ -175,6 +175,8 @@ def test_the_command_line_follows_a_landing_folder_across_runs(spark, tmp_path):
         landing = write_lines(tmp_path / "landing", line, name=name)
         main(["follow", "stream_rating_files", str(tmp_path), landing, f"{tmp_path}/out"])
     assert tuples(spark.read.parquet(f"{tmp_path}/out/ratings")) == [(1, "x", 4.0), (2, "y", 1.0)]
+    with pytest.raises(SystemExit, match="does not take: expire"):
+        main(["follow", "stream_rating_files", str(tmp_path), landing, f"{tmp_path}/out", "--expire"])
 
 
 def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
