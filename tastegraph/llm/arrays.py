@@ -47,11 +47,21 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def _release_memory() -> None:
+    """A worker serves one operator after another, and Arrow's and NumPy's allocators would each keep their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches down to about ``limit`` bytes of one column and at most ``SLICE_ROWS`` rows. Rows stay whole."""
+    _release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in portions(np.maximum(sizes, -(-limit // SLICE_ROWS)), limit))
+        for rows in portions(np.maximum(sizes, -(-limit // SLICE_ROWS)), limit):
+            yield batch[rows]
+        del batch
+        _release_memory()
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -85,14 +95,17 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
-    """Translate the bytes of the texts and split them at ASCII white space. Null has no words."""
+def _translated(texts: pa.Array, translation: bytes | None) -> pa.Array:
     texts = texts.cast(pa.string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     data = data[offsets[0] : offsets[-1]].to_pybytes().translate(translation)
-    translated = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))
-    pieces = pc.ascii_split_whitespace(translated)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))
+
+
+def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:
+    """Translate the bytes of the texts and split them at ASCII white space. Null has no words."""
+    pieces = pc.ascii_split_whitespace(_translated(texts, translation))
     coded = pieces.values.dictionary_encode()
     codes, bounds = coded.indices.to_numpy(), pieces.offsets.to_numpy().astype(np.int64)
     # White space at either end of a text leaves an empty piece there.

@@ -19,18 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import bucket_of, or_zero
-from tastegraph.llm.arrays import (
-    ALPHANUMERIC,
-    as_blobs,
-    from_blobs,
-    offsets_of,
-    portions,
-    ranges,
-    run_bounds,
-    slices,
-    split_words,
-)
-from tastegraph.llm.frames import apply_to_groups, one_row_per_id
+from tastegraph.llm.arrays import ALPHANUMERIC, as_blobs, from_blobs, offsets_of, portions, ranges, slices, split_words
+from tastegraph.llm.frames import apply_to_groups, batches_of, one_row_per_id
 from tastegraph.sources import folders
 from tastegraph.sources.scratch import materialize, save_table, scratch_path, scratch_scope
 
@@ -51,17 +41,25 @@ POSITION_BITS = 32
 NOWHERE = np.iinfo(np.int64).max
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_segment(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     names, numbers = ["segment", "term", "positions", "doc_ids", "lengths"], pa.list_(pa.int64())
+    words, doc_ids = split_words(docs["text"], ALPHANUMERIC), docs["doc_id"].to_numpy()
+    listing = [pa.array([values], numbers) for values in (doc_ids, words.counts)]
+    yield pa.record_batch([doc_ids[:1], [DIRECTORY], [b""], *listing], names)
+
+    postings = np.left_shift(words.codes, POSITION_BITS, dtype=np.int64)
+    postings |= np.arange(len(postings), dtype=np.int32)
+    postings.sort()
+    counts = np.bincount(words.codes, minlength=len(words.vocabulary))
+    terms = words.vocabulary.filter(counts > 0)
+    positions = as_blobs(postings.astype("<u4"), offsets_of(counts[counts > 0]))
+    absent = pa.nulls(len(terms), numbers)
+    yield pa.record_batch([np.full(len(terms), doc_ids[0]), terms, positions, absent, absent], names)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches, "text", SEGMENT_BYTES):
-        words, doc_ids = split_words(docs["text"], ALPHANUMERIC), docs["doc_id"].to_numpy()
-        listing = [pa.array([values], numbers) for values in (doc_ids, words.counts)]
-        yield pa.record_batch([doc_ids[:1], [DIRECTORY], [b""], *listing], names)
-        postings = np.sort(words.codes.astype(np.int64) << POSITION_BITS | np.arange(len(words.codes)))
-        bounds = run_bounds(postings >> POSITION_BITS)
-        terms = words.vocabulary.take(postings[bounds[:-1]] >> POSITION_BITS)
-        positions, absent = as_blobs(postings.astype("<u4"), bounds), pa.nulls(len(terms), numbers)
-        yield pa.record_batch([np.full(len(terms), doc_ids[0]), terms, positions, absent, absent], names)
+        yield from _index_segment(docs)
 
 
 class _Segment:
@@ -156,7 +154,9 @@ class PositionalIndex:
 
         Null has no words. Rows without an id are left out, and of rows that share one the greatest text counts.
         """
-        one_row_per_id(docs.select("doc_id", "text"), "doc_id").mapInArrow(_segments, POSTINGS).write.parquet(path)
+        rows = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
+        with batches_of(docs.sparkSession, SEGMENT_BYTES):
+            rows.mapInArrow(_segments, POSTINGS).write.parquet(path)
         return cls.load(docs.sparkSession, path)
 
     @classmethod

@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastegraph.llm.arrays import SLICE_BYTES
 from tastegraph.operators.joins import fits_broadcast
+from tastegraph.session import settings
 from tastegraph.sources.scratch import Stored, materialize
 
 FINGERPRINT = ["print_high", "print_low"]
@@ -70,6 +73,14 @@ def total_before(rows: DataFrame, by: Sequence[str], piece: Column, order: Seque
     return rows.join(earlier, keys).withColumn("before", before).drop("_piece")
 
 
+def batches_of(spark: SparkSession, size: int = SLICE_BYTES) -> AbstractContextManager:
+    """Within this block, Spark hands Python no more than about ``size`` bytes at a time.
+
+    Results do not depend on it, as tasks slice their batches anyway, but the buffers on both sides stay small.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": size})
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
