@@ -1,8 +1,10 @@
 """The corpus tables, and the settings that the named queries and the pipeline stages share."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.operators.groups import number_rows
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the file or folder ``<name>.parquet`` with all the columns that it has."""
@@ -11,5 +13,5 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def cycling_weights(docs: DataFrame, period: int = 3) -> DataFrame:
     """``(source, weight)``: 1, 2, ... ``period``, 1, 2, ... along the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", place % period + 1)
+    sources = number_rows(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    return sources.select("source", ((F.col("position") - 1) % period + 1).alias("weight"))

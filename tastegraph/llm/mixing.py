@@ -3,15 +3,19 @@
 Each source is a stream of words: its documents in a shuffled order, pass after pass, cut into blocks of equal size.
 Slot i of the mix goes to the source whose share of the cumulative weights holds the i-th van der Corput point, and
 a source's k-th slot gets its k-th block. So not only the whole mix has the target weights, but any stretch of it.
+
+Sources may be as many as the sites of a crawl, and one may hold most rows: neither ever has to fit in one task.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import is_finite, or_zero
 from tastegraph.llm.frames import half_bits, one_row_per_id, total_before
+from tastegraph.operators.joins import lookup
 from tastegraph.session import task_count
 from tastegraph.sources.scratch import Stored, materialize
 
@@ -35,31 +39,59 @@ def _div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
 
-def _join_by_source(rows: DataFrame, table: DataFrame) -> DataFrame:
-    table = table.withColumnRenamed("source", "_source")
-    return rows.join(table, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+def _with_source_columns(docs: DataFrame, sources: Stored) -> DataFrame:
+    """Add each document's row of ``sources``. Wrapped in an array, null joins like any other source."""
+    key = F.array("source").alias("_source")
+    table = sources.select(key, *sources.frame.drop("source").columns)
+    return lookup(docs.select("*", key), table, ["_source"]).drop("_source")
 
 
-def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Add to each ``(source, source_size)`` its ``target``: the words that it should give to the mix.
+def _level(sources: DataFrame, limit: Column, weight: Column, words: float) -> float:
+    """The words per weight at which the sources give ``words`` in all, or infinity if their limits do not allow it.
 
-    Resharing what exceeds the limits again and again ends at one level of words per weight. With the sources in the
-    order in which they fill up, that level is the highest of those reached by calling the first few of them full.
+    Each pass shares what the full sources leave over among the others. That is Newton's method, so few are needed.
     """
-    usable = weights.where(is_finite(F.col("weight")) & (F.col("weight") > 0))
-    sources = _join_by_source(sizes, usable.groupBy("source").agg(F.max("weight").cast("double").alias("weight")))
+    level, open_before = 0.0, None
+    while True:
+        is_open = limit > level * weight
+        # Unlike doubles, decimals add up to the same in any order.
+        open_weight = F.sum(F.when(is_open, weight.cast("decimal(28, 27)")))
+        n_open, shares, given = sources.agg(F.count_if(is_open), open_weight, F.sum(F.when(~is_open, limit))).first()
+        if not shares:
+            return math.inf
+        if n_open == open_before:
+            return level
+        level, open_before = max(level, (words - (given or 0)) / float(shares)), n_open
+
+
+def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> Stored:
+    """``(source, source_size, target)`` from ``(source, size)`` rows: the words that each source should give."""
+    usable = weights.select("source", F.col("weight").cast("double")).where(is_finite(F.col("weight")))
+    rows = sizes.select("source", "size").unionByName(usable.where(F.col("weight") > 0), allowMissingColumns=True)
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.max("weight").alias("weight"))
+    sources = materialize(sources.where(F.isnotnull("source_size")), words=F.sum("source_size"), most=F.max("weight"))
+
+    # Scaling by a power of two brings the weights below 1 without rounding them.
+    weight = F.col("weight") * 0.5 ** math.frexp(sources.totals["most"] or 1)[1]
     limit = F.when(F.isnotnull("weight"), max_epochs * F.col("source_size")).otherwise(0)
-    in_turn = Window.orderBy(limit / F.col("weight"), "source")
-    everyone = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left_over = share * F.sum("source_size").over(everyone) - (F.sum(limit).over(in_turn) - limit)
-    open_weight = F.sum("weight").over(everyone) - F.sum("weight").over(in_turn) + F.col("weight")
-    levels = sources.withColumn("level", left_over / open_weight)
-    target = F.least(limit.cast("double"), F.max("level").over(everyone) * F.col("weight"))
-    return levels.select("source", "source_size", target.alias("target"))
+    level = _level(sources.frame, limit, weight, share * (sources.totals["words"] or 0))
+    return sources.select("source", "source_size", F.least(limit.cast("double"), level * weight).alias("target"))
+
+
+def _allot_points(targets: Stored, block_words: int) -> Stored:
+    """Add each source's ``quota`` of words, its ``blocks``, and ``first_point``: the blocks of the sources before it.
+
+    That number also tells apart the sources that have any blocks.
+    """
+    sources = targets.frame.withColumns({"quota": F.round("target").cast("bigint"), "turn": F.xxhash64("source")})
+    sources = sources.withColumn("blocks", _div(F.col("quota") + block_words - 1, block_words))
+    piece = F.shiftright("turn", 64 - half_bits(targets.rows))
+    sources = total_before(sources, [], piece, ["turn", "source"], "blocks").withColumnRenamed("before", "first_point")
+    return materialize(sources.drop("turn"), blocks=F.sum("blocks"))
 
 
 def _schedule(sources: Stored) -> DataFrame:
-    """``(source_no, block, slot)``: the slots of each source, ranked.
+    """``(first_point, block, slot)``: the slots of each source, ranked.
 
     The first 2^b van der Corput points are the numbers below 2^b with their bits reversed. A source owns as many
     consecutive points as it has blocks, and so gets exactly that many slots.
@@ -74,9 +106,9 @@ def _schedule(sources: Stored) -> DataFrame:
     cell = F.explode(F.sequence(F.shiftright(first, cell_bits), F.shiftright(last, cell_bits)))
     cells = sources.frame.where(F.col("blocks") > 0).withColumn("cell", cell)
     owned = points.join(cells, "cell").where(F.col("point").between(first, last))
-    owned = owned.select("source_no", "slot", F.lit(1).alias("one"))
-    ranked = total_before(owned, ["source_no"], F.shiftright("slot", cell_bits), ["slot"], "one")
-    return ranked.select("source_no", F.col("before").alias("block"), "slot")
+    owned = owned.select("first_point", "slot", F.lit(1).alias("one"))
+    ranked = total_before(owned, ["first_point"], F.shiftright("slot", cell_bits), ["slot"], "one")
+    return ranked.select("first_point", F.col("before").alias("block"), "slot")
 
 
 def _blocks(docs: Stored, block_words: int, seed: int) -> DataFrame:
@@ -86,7 +118,7 @@ def _blocks(docs: Stored, block_words: int, seed: int) -> DataFrame:
     drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
     bits = half_bits(docs.rows)
     piece = F.shiftleft("epoch", bits) + F.shiftright("draw", 64 - bits)
-    stream = total_before(drawn, ["source_no"], piece, ["draw", "doc_id"], "size")
+    stream = total_before(drawn, ["first_point"], piece, ["draw", "doc_id"], "size")
 
     start, end = F.col("before"), F.least(F.col("before") + F.col("size"), "quota")
     touched = F.sequence(_div(start, block_words), _div(end - 1, block_words))
@@ -116,17 +148,10 @@ def mix_sources(
         raise ValueError("share must not be negative, and max_epochs and block_words must be at least 1")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size")
     sized = one_row_per_id(materialize(docs.select("doc_id", "source", size)).frame, "doc_id")
+    sources = _allot_points(source_targets(sized, weights, share, max_epochs), block_words)
 
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = source_targets(sizes, weights, share, max_epochs).withColumn("quota", F.round("target").cast("bigint"))
-    sources = sources.withColumn("blocks", _div(F.col("quota") + block_words - 1, block_words))
-    in_order = Window.orderBy("source")
-    first_point = F.sum("blocks").over(in_order) - F.col("blocks")
-    sources = sources.withColumns({"source_no": F.row_number().over(in_order), "first_point": first_point})
-    sources = materialize(sources, blocks=F.sum("blocks"))
-
-    placed = materialize(_join_by_source(sized, sources.frame.drop("blocks", "first_point")))
-    pieces = _blocks(placed, block_words, seed).join(_schedule(sources), ["source_no", "block"])
+    placed = materialize(_with_source_columns(sized, sources).drop("blocks"))
+    pieces = _blocks(placed, block_words, seed).join(_schedule(sources), ["first_point", "block"])
     pieces = pieces.select("slot", "place", "source", "doc_id", "epoch", "first_word", "n_words")
     taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     documents = placed.frame.join(taken, "doc_id", "left")

@@ -5,9 +5,10 @@ import pytest
 
 from tastegraph.llm import queries
 from tastegraph.llm.inputs import cycling_weights
-from tastegraph.llm.mixing import mix_sources
+from tastegraph.llm.mixing import mix_sources, source_targets
+from tastegraph.session import settings
 from tests.llm.corpus import ODD_TEXTS, prose, sample, spaced_words, table, with_odd_ids
-from tests.support import data_dir, keyed, physical_plan, tuples
+from tests.support import AS_IF_LARGE, data_dir, keyed, physical_plan, tuples
 
 SOURCED = "doc_id bigint, source string, text string"
 
@@ -57,6 +58,24 @@ def test_small_null_and_empty_sources_and_odd_rows(spark):
     assert_mixed(mix_sources(docs, cycling_weights(docs)).documents, lopsided_rows())
 
 
+def test_a_thousand_sources_beside_a_hot_one_without_a_broadcast(spark):
+    rng = random.Random(3)
+    sources = [None] * 700 + [f"site{number}.example" for number in range(1000)]
+    rows = [(doc_id, source, prose(rng, int(rng.paretovariate(1.2)))) for doc_id, source in enumerate(sources)]
+    docs = table(spark, rows, SOURCED)
+    with settings(spark, AS_IF_LARGE):
+        assert_mixed(mix_sources(docs, cycling_weights(docs), block_words=4).documents, rows)
+
+
+@pytest.mark.parametrize("unit", [1e-30, 0.1, 1e30])
+@pytest.mark.parametrize("share, expected", [(0, [0, 0, 0]), (1, [3, 27, 81]), (5, [3, 30, 300])])
+def test_targets_depend_on_the_ratios_of_weights_and_stop_at_the_limits(spark, unit, share, expected):
+    sizes = table(spark, [("a", 1), ("b", 10), ("c", 100)], "source string, words bigint")
+    weights = table(spark, [("a", unit), ("b", unit), ("c", 3 * unit)], "source string, weight double")
+    targets = source_targets(sizes.withColumn("size", sizes.words), weights, share, 3).frame
+    assert [row[-1] for row in tuples(targets)] == pytest.approx(expected)
+
+
 def test_every_stretch_of_the_schedule_has_the_weights_and_reruns_agree(spark):
     docs = table(spark, lopsided_rows(), SOURCED)
     mixes = (mix_sources(rows, cycling_weights(docs), block_words=16) for rows in (docs, docs.coalesce(1)))
