@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastegraph.sources.scratch import scratch_path
+from tastegraph.sources.text_files import write_lines
 
 LINES = "line_id bigint, line string"
 
@@ -36,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def unpack_lines(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
     """Restore the text files that a table of lines archives, unchanged, and return their folder."""
     path = path or scratch_path(spark, name)
-    read_table(spark, data_dir, name).select("line").write.mode("errorifexists").text(path)
+    write_lines(read_table(spark, data_dir, name), path)
     return path
 
 

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegraph.sources import folders
 from tastegraph.sources.formats import LineFormat
@@ -11,6 +12,8 @@ from tastegraph.sources.scratch import save_table
 
 logger = logging.getLogger(__name__)
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 class MalformedInput(ValueError):
     """Raised in strict mode, before anything is written, when an input holds a bad line."""
@@ -42,6 +45,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line string").text(path)
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write every ``line`` to a new folder, from which ``read_lines`` gives it back unchanged.
+
+    Readers drop a byte order mark at the start of a file, so a file whose first line begins with one gets another.
+    """
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    line = F.col("line")
+    marked = F.when(F.col("opens_file") & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
+    guarded = lines.select(line, opens_file.alias("opens_file")).select(marked.otherwise(line))
+    guarded.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
+
+
 def read_input(spark: SparkSession, path: str, layout: LineFormat, quarantine: Quarantine) -> DataFrame:
     """Read files from outside: hand their bad lines to the quarantine and return the good records."""
     lines = read_lines(spark, path)
@@ -59,4 +74,4 @@ def write_stage(records: DataFrame, path: str, layout: LineFormat, sort: bool =
     folders.require_absent(records.sparkSession, path)
     if sort:
         records = records.sortWithinPartitions(layout.grammar.key)
-    records.select(layout.line.alias("line")).write.mode("errorifexists").text(path)
+    write_lines(records.select(layout.line.alias("line")), path)

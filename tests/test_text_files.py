@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastegraph.functions.numbers import round_half_even
 from tastegraph.jobs import transfer
 from tastegraph.sources.formats import ADJACENCY, COUNTS, HISTORIES, RANKS, RATINGS, SCORES, WEIGHTS
-from tastegraph.sources.tables import SCHEMAS, small_table
+from tastegraph.sources.tables import SCHEMAS, small_table, unpack_lines
 from tastegraph.sources.text_files import MalformedInput, read_lines, read_stage, write_stage
 from tests.samples import LINKS_SCHEMA, RANKS_SCHEMA, RATINGS_SCHEMA, log_rows
 from tests.support import lines_in, tuples, write_lines
@@ -21,6 +21,18 @@ def verdicts(spark, tmp_path, layout, lines) -> dict:
     return {line: tuple(fields) if status == "ok" else status for line, status, *fields in rows}
 
 
+def test_a_byte_order_mark_in_the_data_survives_at_the_start_of_a_file(spark, tmp_path):
+    lines = ["\ufeff1,x,4", "\ufeff1,x,4", "2,y,3"]
+    archive = small_table(spark, list(enumerate(lines)), SCHEMAS["rating_lines"])
+    archive.coalesce(1).write.parquet(f"{tmp_path}/rating_lines.parquet")
+    unpacked = read_lines(spark, unpack_lines(spark, str(tmp_path), "rating_lines"))
+    assert tuples(unpacked) == tuples(archive.select("line"))
+
+    ranks = small_table(spark, [("\ufeffa", 1.0), ("\ufeffb", 2.0), ("c", 3.0)], "page string, page_rank double")
+    write_stage(ranks.repartition(3), f"{tmp_path}/ranks", RANKS, sort=True)
+    assert tuples(read_stage(spark, f"{tmp_path}/ranks", RANKS)) == tuples(ranks)
+
+
 def test_rating_lines(spark, tmp_path):
     expected = {
         "1,x,4": (1, "x", 4.0),
