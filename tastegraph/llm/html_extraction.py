@@ -47,10 +47,18 @@ CLUTTER_WORDS = frozenset(
 )
 # Words in class names, ids and roles that mark the container of an article's text.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Clutter words that page templates also put on the frame around their article.
+FRAME_WORDS = frozenset(("sidebar", "widget"))
 # Class names that begin like this describe an element's state or topic, not its part in the page.
 QUALIFIERS = frozenset("has with without no is tag category".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+ARTICLE_BODY = re.compile(r"\b(article|entry|post|story)[-_]*(body|content)\b", re.IGNORECASE)
+# Headings that announce what follows an article. A bare "Comments" may also be one of the article's own.
+AFTERWORD = re.compile(
+    r"(\d+|no|one|readers?'?|user) (comments?|responses?|repl(y|ies))|(comments|responses|replies) \(?\d+\)?"
+    r"|(leave|add|post) a (comment|reply)|related (articles|posts|stories)|you (may|might) also like"
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 COMMAS = ",，、،"
@@ -69,13 +77,18 @@ MENU_LINK_DENSITY = 0.5
 
 @dataclass(eq=False)
 class _Element:
-    """``block`` is the nearest block element around it, and ``article`` the nearest ``article`` or else ``main``."""
+    """``block`` is the nearest block element around it, and ``article`` the nearest ``article`` or else ``main``.
+
+    Clutter ``is_certain`` unless nothing but ``FRAME_WORDS`` mark it and the elements around it.
+    """
 
     tag: str
     parent: "_Element | None" = None
     classes: str = ""
     is_clutter: bool = False
     is_content: bool = False
+    is_certain: bool = False
+    blocks_before: int = 0
     points: float = 0.0
     bonus: float = 0.0
     chars: int = 0
@@ -84,6 +97,8 @@ class _Element:
     def __post_init__(self):
         self.block = self if self.tag in BLOCKS else self.parent.block
         self.article = self if self.tag in ("article", "main") else self.parent and self.parent.article
+        self.in_content = self.is_content or bool(self.parent and self.parent.in_content)
+        self.in_code = self.tag in ("pre", "code") or (self.tag not in BLOCKS and self.parent.in_code)
 
     @property
     def link_density(self) -> float:
@@ -110,23 +125,42 @@ def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
     return found
 
 
+def _clutter_words(tag: str, parent: _Element, words: set[str]) -> set[str]:
+    """Names within program code are those of its syntax, and an article's headings and tables have headers too."""
+    if parent.in_code and tag not in BLOCKS:
+        return set()
+    heads_a_part = parent.in_content and tag in ("h2", "h3", "h4", "h5", "h6", "thead", "tr", "th")
+    return (words - {"header"} if heads_a_part else words) & CLUTTER_WORDS
+
+
+def _is_article_body(attributes: dict[str, str | None]) -> bool:
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop"))
+    return attributes.get("role") == "main" or bool(ARTICLE_BODY.search(names))
+
+
 def _element(tag: str, parent: _Element, attributes: dict[str, str | None]) -> _Element:
     words, role = _name_words(tag, attributes), attributes.get("role")
+    marks = _clutter_words(tag, parent, words)
     is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-    is_marked = is_hidden or tag in CLUTTER_TAGS or role in CLUTTER_ROLES or not CLUTTER_WORDS.isdisjoint(words)
+    is_marked = is_hidden or tag in CLUTTER_TAGS or role in CLUTTER_ROLES or not marks <= FRAME_WORDS
     # Of an article's own header, the headline belongs to the article.
     is_header = parent.tag == "header" or "header" in parent.classes
     is_headline = tag in HEADINGS and is_header and parent.article and not parent.parent.is_clutter
-    is_clutter = (is_marked and tag not in ("body", "main")) or (parent.is_clutter and not is_headline)
+    is_clutter = (bool(is_marked or marks) and tag not in ("body", "main")) or (parent.is_clutter and not is_headline)
     is_content = not CONTENT_WORDS.isdisjoint((tag, role, *words))
-    return _Element(tag, parent, attributes.get("class") or "", is_clutter, is_content)
+    is_certain = is_clutter and (is_marked or (parent.is_clutter and parent.is_certain))
+    return _Element(tag, parent, attributes.get("class") or "", is_clutter, is_content, is_certain)
 
 
 class _Page(HTMLParser):
-    """A page's block elements, parents first, and its blocks of text outside clutter, in page order."""
+    """A page's block elements, parents first, and its blocks of text outside clutter, in page order.
+
+    A page ``has_framed_article`` if one lies in clutter that is not certain. ``open_frames`` lets its text out.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, open_frames: bool = False):
         super().__init__()
+        self.open_frames, self.has_framed_article = open_frames, False
         self.open, self.open_tags = [_Element("html")], Counter()
         self.elements, self.blocks = self.open[:], []
         self.pieces: list[str] = []
@@ -137,9 +171,27 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            self.blocks.append(_Block(self.open[-1].block, text, min(self.link_chars, len(text))))
+            element = self.open[-1].block
+            if element.tag in HEADINGS and self._announces_afterword(element, text):
+                self._mark_afterword()
+            else:
+                self.blocks.append(_Block(element, text, min(self.link_chars, len(text))))
         self.pieces, self.link_chars = [], 0
 
+    def _announces_afterword(self, heading: _Element, text: str) -> bool:
+        """Whether a heading opens a container of comments or teasers, after other text. A headline never does."""
+        if heading.tag == "h1" or (heading.article and heading.article.blocks_before == len(self.blocks)):
+            return False
+        wording = text.lower().rstrip(":")
+        is_first = 0 < _container_of(heading).blocks_before == len(self.blocks)
+        return is_first and bool(AFTERWORD.fullmatch(wording) or (wording == "comments" and not heading.article))
+
+    def _mark_afterword(self) -> None:
+        for element in reversed(self.open):
+            if element.blocks_before < len(self.blocks):
+                return
+            element.is_clutter = element.is_certain = True
+
     def _close_through(self, tag: str) -> None:
         while True:
             if self.open[-1].tag in BLOCKS:
@@ -172,11 +224,16 @@ class _Page(HTMLParser):
         parent, attributes = self.open[-1], dict(attrs)
         if parent.is_clutter and (tag == "main" or (tag == "article" and self.open_tags["form"])):
             self._pardon_wrappers(tag)
-        self.open.append(_element(tag, parent, attributes))
+        self.open.append(element := _element(tag, parent, attributes))
+        element.blocks_before = len(self.blocks)
+        if element.is_clutter and not element.is_certain:
+            is_body = _is_article_body(attributes)
+            self.has_framed_article |= is_body or (tag == "h1" and self.open_tags["article"] > 0)
+            element.is_clutter = not (self.open_frames and (is_body or tag == "article"))
         self.open_tags[tag] += 1
         self.in_link |= tag == "a" and "href" in attributes
         if tag in BLOCKS:
-            self.elements.append(self.open[-1])
+            self.elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if self.open_tags[tag] and tag != "body":
@@ -254,9 +311,7 @@ def _chosen(page: _Page) -> set[_Element]:
     return {top, *(sibling for sibling in siblings if sibling.link_density < MENU_LINK_DENSITY and continues(sibling))}
 
 
-def main_text(html: str) -> str:
-    """The blocks of one page's article, with white space reduced to single spaces, joined by blank lines."""
-    page = _Page(html.removeprefix("\ufeff"))
+def _article_text(page: _Page) -> str:
     if not page.blocks:
         return ""
     _score(page)
@@ -268,6 +323,16 @@ def main_text(html: str) -> str:
     return "\n\n".join(block.text for block in page.blocks if block.element in kept)
 
 
+def main_text(html: str) -> str:
+    """The blocks of one page's article, with white space reduced to single spaces, joined by blank lines.
+
+    An article inside a sidebar or widget counts only on a page that has no other.
+    """
+    html = html.removeprefix("\ufeff")
+    text = _article_text(page := _Page(html))
+    return _article_text(_Page(html, open_frames=True)) if page.has_framed_article and not text else text
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every ``(page_id, url, html)`` row. Nothing is shuffled.
 

@@ -29,6 +29,11 @@ SURROUNDINGS = {
     "page in a form": "<form><article>{}</article><button>Send</button></form>",
     "qualified names": '<div class="has-sidebar"><article class="tag-social">{}</article></div>',
     "misnamed wrapper": f'<div class="sidebar-layout"><main>{{}}</main><div class="sidebar">{CHATTER}</div></div>',
+    "article in a widget": f'<div class="widget"><div class="post-body">{{}}</div></div><div class="widget">{CHATTER}',
+    "teaser in a sidebar": f'<div class="sidebar"><div class="post-body">{CHATTER * 3}</div></div><div>{{}}</div>',
+    "counted comments": f"<article>{{}}<div><div><h3>3 Responses</h3></div>{CHATTER * 3}</div></article>",
+    "unnamed comments": f"<div>{{}}</div><div><h2>Comments:</h2>{CHATTER * 9}</div>",
+    "teasers": f"<main>{{}}<section><h2>You may also like</h2>{CHATTER}</section></main>",
     "scripts": '<title>T</title><script>var t="</p><p>no"</script><style>p{{}}</style><!-- <p>no --><![if x]>{}',
 }
 
@@ -47,6 +52,19 @@ PAGES = {
     "links": (f'<article><h2 id="comments">T</h2>{STORY}<p><a href="/">Source</a>', ["T", FIRST, SECOND, "Source"]),
     "named": (f'<div class="story"><p>A.</p></div><div class="x"><p>{FIRST}</p></div>', ["A."]),
     "main": (f"<main><div>{STORY}</div><table><tr><td>1<td>2</table></main><p>Bye.", [FIRST, SECOND, "1", "2"]),
+    "framed": (f'<div class="sidebar-right"><article><h1>T</h1>{STORY}</article>{CHATTER}</div>', ["T", FIRST, SECOND]),
+    "code": ('<article><pre>x = 1 <span class="hljs-comment"># one</span></pre></article>', ["x = 1 # one"]),
+    "inner headers": (
+        f'<article><h2 class="section-header">T</h2>{STORY}<table><tr class="header"><th>A<tr><td>1</table></article>',
+        ["T", FIRST, SECOND, "A", "1"],
+    ),
+    "own comments": (
+        f"<article>{STORY}<section><h2>Comments</h2><p>They begin with #.</section></article>",
+        [FIRST, SECOND, "Comments", "They begin with #."],
+    ),
+    "odd headline": (f"<div>Gazette</div><article><h2>No comment</h2>{STORY}</article>", ["No comment", FIRST, SECOND]),
+    "only teasers": (f'<div class="sidebar"><article><h3>T</h3>{CHATTER}</article></div>', []),
+    "only comments": (f'<div class="widget"><div id="comments"><div class="post-body">{CHATTER}', []),
     "deep": ("<div>" * 20_000 + "deep", ["deep"]),
     "endless tag": ("<p>a &amp" + "<a " * 20_000, ["a &"]),
     "endless reference": ("<p>&#" + "9" * 5000 + "; &#xD800; a &amp", ["\ufffd \ufffd a &"]),
@@ -67,10 +85,11 @@ def test_blocks(name):
 
 
 TAGS = "p div a b li ul td tr table article main form nav br h1 html body script span".split()
+SCRAPS = ["<![", "<", "&#", "x, y. ", "<h2>2 replies</h2>", '<div class="widget">', '<b class="post-body">']
 
 
 @trials(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<![", "<", "&#", "x, y. "])))
+@given(st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *SCRAPS])))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
