@@ -6,7 +6,7 @@ the sections. Both are sorted and belong to one row, so the interval join is a b
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -131,3 +131,23 @@ def count_section_tokens(
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", sections.cast(f"array<{SECTION}>").alias("sections"))
     listed = F.when(F.size("sections") > 0, F.col("sections")).otherwise(F.array(F.lit(None).cast(SECTION)))
     return rows.withColumn("sections", listed).mapInArrow(count, COUNTS)
+
+
+def count_field_tokens(
+    records: DataFrame, fields: Sequence[str], rank_file: str, separator: str = "\n", rule: str = "first"
+) -> DataFrame:
+    """``count_section_tokens`` for records whose text is some of their columns, joined by ``separator``.
+
+    Each field is a section under its own name and includes the separator after it, so the counts of a record add up
+    to its ``doc_tokens``. A null field is an empty one.
+    """
+    if not fields:
+        raise ValueError("a record needs at least one field")
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in fields]
+    sections, start = [], F.lit(0)
+    for name, value in zip(fields, values):
+        end = start + F.length(value) + len(separator)
+        sections.append(F.struct(F.lit(name), start, end).cast(SECTION))
+        start = end
+    joined = records.select("doc_id", F.concat_ws(separator, *values).alias("text"), F.array(*sections).alias("fields"))
+    return count_section_tokens(joined, F.col("fields"), rank_file, rule)

@@ -8,7 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tastegraph.llm import queries
-from tastegraph.llm.token_counts import SECTION, SPLIT_PATTERN, count_section_tokens, lead_and_body
+from tastegraph.llm.token_counts import SECTION, SPLIT_PATTERN, count_field_tokens, count_section_tokens, lead_and_body
 from tastegraph.llm.token_ids import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, sample, table
 from tests.support import data_dir, tuples
@@ -56,6 +56,18 @@ def test_every_possible_section_gets_the_tokens_that_the_rule_gives_it(spark, en
     assert tuples(count_section_tokens(table(spark, docs, WITH_FIELDS), F.col("fields"), rank_file, rule)) == expected
 
 
+@pytest.mark.parametrize("rule, counts", [("first", [3, 1]), ("last", [2, 2])])
+def test_the_token_that_holds_a_separator_goes_to_one_field(spark, rank_file, rule, counts):
+    records = table(spark, [(1, "red fox", "blue sky"), (2, None, None)], "doc_id bigint, title string, text string")
+    found = count_field_tokens(records, ["title", "text"], rank_file, " ", rule)
+    assert tuples(found.select("doc_id", "section", "name", "start", "end", "n_tokens")) == [
+        (1, 0, "title", 0, 8, counts[0]),
+        (1, 1, "text", 8, 16, counts[1]),
+        (2, 0, "title", 0, 1, 1),
+        (2, 1, "text", 1, 1, 0),
+    ]
+
+
 def test_odd_and_very_long_texts(spark, encoding, rank_file):
     texts = [*ODD_TEXTS, "It's 42  o'clock.\n\n Déjà vu? \x1c\x1c\x1c " * 20_000]
     expected = [len(encoding.encode_ordinary(text or "")) for text in texts]
