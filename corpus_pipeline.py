@@ -1,6 +1,7 @@
 """From a table of documents to training records: filter, deduplicate, decontaminate, mix and encode."""
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from tastegraph.llm import stages
 from tastegraph.llm.inputs import read_corpus_table
 from tastegraph.session import build_session
 from tastegraph.sources import folders
-from tastegraph.sources.scratch import materialize, scratch_scope
+from tastegraph.sources.scratch import materialize, saved_once, scratch_path, scratch_scope
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -19,30 +20,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir`` and return the report on the records written.
 
     What each stage returns is saved as Parquet in the checkpoint folder, and the next stage reads it from there. The
     records go to ``out_dir``, by default a new folder beside those tables.
+
+    With a ``work_dir`` the tables are kept there, each under its stage's name, and a later run with the same folder
+    goes on after the last one that was finished, even if the input has changed.
     """
     if out_dir:
         folders.require_absent(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     *preparing, (_, write) = STAGES
-    for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir)).frame
+    for name, stage in preparing:
+        path = f"{work_dir}/{name}" if work_dir else scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = saved_once(spark, path, partial(stage, spark, docs, sf_dir))
     return materialize(write(spark, docs, sf_dir, out_dir)).frame
 
 
 def main() -> None:
-    """Run the pipeline from the command line, and keep nothing but the records."""
+    """Run the pipeline from the command line, and keep nothing but the records and the work folder."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out_dir", help="a new folder for the token records")
+    parser.add_argument("--work-dir", help="keep each stage's documents here, and resume from those already there")
     arguments = parser.parse_args()
     spark = build_session("corpus pipeline")
     with scratch_scope(spark):
-        print(f"{run(spark, arguments.tables, arguments.out_dir).count()} records in {arguments.out_dir}")
+        records = run(spark, arguments.tables, arguments.out_dir, arguments.work_dir)
+        print(f"{records.count()} records in {arguments.out_dir}")
 
 
 if __name__ == "__main__":
