@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tastegraph.llm import stages
@@ -8,7 +9,7 @@ from tastegraph.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, sample, table, with_odd_ids
 from tests.llm.test_decontamination import by_sliding
 from tests.llm.test_jaccard_join import by_all_pairs
-from tests.support import data_dir, tuples
+from tests.support import data_dir, file_states, tuples
 
 SCALE = "sf0.001"
 UNREADABLE = [
@@ -41,6 +42,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert [row[0] for row in tuples(records)] == [doc_id for doc_id, _ in mixed]
 
 
+def test_texts_too_short_to_judge_stay(spark):
+    rows = [(1, "the river rose in the night", "en", None), (2, "I.", None, None), (3, "Oh, 42!", None, None)]
+    kept = stages.keep_known_languages(spark, table(spark, UNREADABLE + rows, DOCUMENTS), data_dir(SCALE))
+    assert [row[0] for row in tuples(kept)] == [1, 2, 3]
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = table(spark, [(doc_id, text, None, None) for doc_id, text, *_ in UNREADABLE], DOCUMENTS)
     assert [row[0] for row in tuples(stages.keep_known_languages(spark, docs, data_dir(SCALE)))] == [-4]
@@ -51,3 +58,17 @@ def test_a_whole_run(spark, tmp_path, rows, expected):
     table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert [row[:3] for row in tuples(corpus_pipeline.run(spark, str(tmp_path)))] == expected
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path):
+    rows = [(7, "some words", "en", None), (8, "Some words", "en", None), (9, "other words", "en", None)]
+    table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(AnalysisException, match="benchmark"):
+        corpus_pipeline.run(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
+    finished = file_states(f"{tmp_path}/work")
+    assert {path.parent.name for path in finished if path.name == "_SUCCESS"} == {"language_id", "near_duplicates"}
+
+    table(spark, [(1, "other")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    records = corpus_pipeline.run(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
+    assert [row[:3] for row in tuples(records)] == [(7, 0, 3)]
+    assert finished.items() <= file_states(f"{tmp_path}/work").items()
