@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.groups import top_k
-from tastegraph.operators.joins import fits_broadcast, lookup, tiled_join, tightened
+from tastegraph.operators.joins import Load, fits_broadcast, lookup, tiled_join, tightened
 from tastegraph.operators.ratings import CELL, usable_rows
 from tastegraph.sources.scratch import Stored, materialize, stored
 
@@ -31,7 +31,7 @@ def with_movie_columns(pairs: DataFrame, movies: DataFrame | Stored) -> DataFram
     return pairs
 
 
-def item_pairs(cells: DataFrame | Stored, diagonal: bool = True) -> DataFrame:
+def item_pairs(cells: DataFrame | Stored, diagonal: bool = True, load: Load | None = None) -> DataFrame:
     """The terms of the product of the user-by-movie matrix with itself, for ``movie_a <= movie_b``.
 
     This is meant to be aggregated at once, so that the terms are summed in the tasks that make them and are never
@@ -39,7 +39,8 @@ def item_pairs(cells: DataFrame | Stored, diagonal: bool = True) -> DataFrame:
     """
     cells = stored(cells).frame
     a, b = F.col("movie_a"), F.col("movie_b")
-    return tiled_join(as_side(cells, "a"), as_side(cells, "b"), ["user_id"]).where(a <= b if diagonal else a < b)
+    pairs = tiled_join(as_side(cells, "a"), as_side(cells, "b"), ["user_id"], load=load)
+    return pairs.where(a <= b if diagonal else a < b)
 
 
 def mirror(upper: DataFrame, swapped: Mapping[str, str] | None = None) -> DataFrame:
@@ -52,18 +53,19 @@ def mirror(upper: DataFrame, swapped: Mapping[str, str] | None = None) -> DataFr
     return upper.select(F.inline(F.when(on_diagonal, F.array(cell)).otherwise(F.array(cell, image))))
 
 
-def _count_pairs(cells: DataFrame | Stored, count: Column) -> DataFrame:
-    return mirror(item_pairs(cells).groupBy(*PAIR).agg(count.alias("pair_count")))
+def _count_pairs(cells: DataFrame | Stored, count: Column, load: Load | None = None) -> DataFrame:
+    return mirror(item_pairs(cells, load=load).groupBy(*PAIR).agg(count.alias("pair_count")))
 
 
-def cooccurrence(cells: DataFrame | Stored, times: str | None = None) -> DataFrame:
+def cooccurrence(cells: DataFrame | Stored, times: str | None = None, load: Load | None = None) -> DataFrame:
     """``(movie_a, movie_b, pair_count)``: how many users rated both, a movie with itself included.
 
     If a column ``times`` says how often each user listed the movie, a user counts with the product of the two.
+    A caller that has measured the histories already can pass on the ``load`` of pairing them.
     """
     if times is None:
-        return _count_pairs(cells.select(*CELL), F.count("*"))
-    return _count_pairs(cells.select(*CELL, times), F.sum(F.col(f"{times}_a") * F.col(f"{times}_b")))
+        return _count_pairs(cells.select(*CELL), F.count("*"), load)
+    return _count_pairs(cells.select(*CELL, times), F.sum(F.col(f"{times}_a") * F.col(f"{times}_b")), load)
 
 
 def history_cooccurrence(histories: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Equi-joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import bucket_of, each_bucket
@@ -16,6 +17,18 @@ HASHED_ROW_BYTES = 64
 TILES_PER_TASK = 4
 
 
+class Load(NamedTuple):
+    """The sum and the maximum of ``key_work`` over the keys of a join."""
+
+    total: float
+    largest: float
+
+
+def key_work(left_rows: Column, right_rows: Column) -> Column:
+    """The rows that a join reads and puts out for a key with so many rows on either side."""
+    return left_rows.cast("double") * right_rows + left_rows + right_rows
+
+
 def fits_broadcast(table: Stored) -> bool:
     """Whether the measured table is small enough to be hashed on every executor."""
     return table.size + HASHED_ROW_BYTES * table.rows <= broadcast_limit(table.frame.sparkSession)
@@ -35,7 +48,9 @@ def lookup(rows: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: s
     return tiled_join(rows, table.frame, on, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", load: Load | None = None
+) -> DataFrame:
     """A shuffle join whose tasks are sized by the rows it puts out, and whose hot keys are cut into tiles.
 
     A key is hot if it alone is more than one task's share of the work. Its left rows are dealt over the rows of a grid
@@ -43,8 +58,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     tasks, which bounds the broadcast of their grids.
 
     Rows are dealt by a hash of their values, so exact copies should be counted up beforehand. Both sides are read
-    twice, and their key columns must have the same types. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``.
+    twice, unless the caller knows their ``load`` and no key is hot. Their key columns must have the same types.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"the key columns {list(on)} must have the same types on both sides")
@@ -53,8 +68,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     sizes = sides.groupBy("_key").agg(
         F.count_if("is_left").cast("double").alias("left"), F.count_if(~F.col("is_left")).cast("double").alias("right")
     )
-    work = F.col("left") * F.col("right") + F.col("left") + F.col("right")
-    total, largest = sizes.agg(F.sum(work), F.max(work)).first()
+    work = key_work(F.col("left"), F.col("right"))
+    total, largest = load or sizes.agg(F.sum(work), F.max(work)).first()
     tasks = task_count(left.sparkSession, total or 0)
     keys = list(on)
     if tasks > 1 and largest > total / tasks:

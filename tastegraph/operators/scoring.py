@@ -15,7 +15,7 @@ from tastegraph.functions import kernels
 from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of, or_zero
 from tastegraph.operators.cooccurrence import PAIR, cooccurrence, normalize_rows
 from tastegraph.operators.groups import top_k
-from tastegraph.operators.joins import TILES_PER_TASK, fits_broadcast, lookup, tiled_join
+from tastegraph.operators.joins import TILES_PER_TASK, Load, fits_broadcast, key_work, lookup, tiled_join
 from tastegraph.operators.ratings import CELL, count_raters
 from tastegraph.session import SMALLEST_TASK, broadcast_limit, task_count, task_rows
 from tastegraph.sources.scratch import Stored, materialize, stored
@@ -198,7 +198,8 @@ def cooccurrence_scorer(cells: DataFrame | Stored, times: str | None = None) ->
     cells = stored(cells)
     lengths = cells.frame.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("pairs"))
     is_long = F.col("pairs") > SMALLEST_TASK * task_rows(lengths.sparkSession)
-    total, of_long = lengths.agg(F.sum("pairs"), F.sum(F.when(is_long, F.col("pairs")))).first()
+    work, long_pairs = key_work(F.sqrt("pairs"), F.sqrt("pairs")), F.when(is_long, F.col("pairs"))
+    total, of_long, *load = lengths.agg(F.sum("pairs"), F.sum(long_pairs), F.sum(work), F.max(work)).first()
     # A stand-in needs an id that no real movie has, which only text can be sure to offer.
     if of_long and 2 * of_long >= total and dict(cells.frame.dtypes)["movie_id"] == "string":
         members = lookup(cells.frame.select(*CELL), cells.derive(lengths.where(is_long)), ["user_id"])
@@ -206,7 +207,7 @@ def cooccurrence_scorer(cells: DataFrame | Stored, times: str | None = None) ->
         giants = materialize(reach.agg(F.sum("raters").alias("cost")).where(F.col("pairs") > F.col("cost")))
         if giants.rows:
             return _GiantsApart(cells, times, giants.frame)
-    return Scorer.normalizing(cooccurrence(cells, times))
+    return Scorer.normalizing(cooccurrence(cells, times, Load(*load)))
 
 
 class _GiantsApart(Scorer):
