@@ -2,6 +2,9 @@
 
 A hash rotates a vector with sign flips and fast Hadamard transforms and names the nearest signed axis. Several hashes
 make the bucket of one table. A vector lives in one bucket per table and probes those that it missed most narrowly.
+
+A crowd of near copies has the square of its size in links. But vectors within half the threshold's angle of one centre
+all link with each other, so the links of such a clique are counted from one cosine per member.
 """
 
 import math
@@ -18,8 +21,10 @@ from tastegraph.functions.numbers import bucket_of, each_bucket, is_finite
 from tastegraph.llm.arrays import as_lists, portions, run_bounds
 from tastegraph.llm.components import as_stars, connected_components
 from tastegraph.llm.frames import apply_to_groups, copy_classes, fingerprint, group_count, join_by_id, one_row_per_id
+from tastegraph.operators.joins import lookup
 from tastegraph.session import task_rows
 from tastegraph.sources.scratch import Stored, materialize, save_table, scratch_path, scratch_scope
+from tastegraph.sources.tables import small_table
 
 # A hash looks at this many rotated coordinates, so that it behaves alike for vectors of any length.
 AXES = 64
@@ -34,8 +39,12 @@ TRIAL_PAIRS = 2000
 ROTATED_CELLS = 2**18
 COMPARED_CELLS = 2**19
 
+# A clique's members lie this much inside its edge, so that rounding cannot let in a pair below the threshold.
+CLIQUE_MARGIN = 1e-9
+
 BUCKET = ["dimension", "bucket"]
 TILE = [*BUCKET, "low_part", "high_part"]
+LINKS = "vec_id bigint, links bigint, parent bigint"
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -111,12 +120,53 @@ def _probes_home(visitor: np.ndarray, resident: np.ndarray) -> np.ndarray:
     return (visitor == resident[:, :1]).any(axis=1)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], family: CrossPolytope) -> Iterator[pa.RecordBatch]:
+def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows whose vectors have the same length, with the matrix of their unit vectors."""
     for batch in batches:
         for dimension in batch["dimension"].unique():
             rows = batch.filter(pc.equal(batch["dimension"], dimension))
-            buckets = family.buckets(_unit_rows(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1)))
-            yield rows.append_column("buckets", as_lists(buckets.ravel(), np.arange(len(rows) + 1) * buckets[0].size))
+            yield rows, _unit_rows(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
+
+
+def _hashed(batches: Iterator[pa.RecordBatch], family: CrossPolytope) -> Iterator[pa.RecordBatch]:
+    for rows, units in _by_dimension(batches):
+        buckets = family.buckets(units)
+        yield rows.append_column("buckets", as_lists(buckets.ravel(), np.arange(len(rows) + 1) * buckets[0].size))
+
+
+def _normalized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, units in _by_dimension(batches):
+        unit = as_lists(units.ravel(), np.arange(len(rows) + 1) * units.shape[1])
+        yield rows.drop_columns("embedding").append_column("unit", unit)
+
+
+def _cliques(vectors: DataFrame, crowded_visits: DataFrame, threshold: float) -> DataFrame:
+    """``(vec_id, links, parent)`` for the members of cliques: their links within it, and its lowest id.
+
+    The vectors that share their fullest bucket make a crowd, and those close enough to its mean make its clique.
+    Some near copies miss the bucket that the others share, so each vector first tries the largest crowd that it met.
+    """
+    fullest = materialize(crowded_visits.groupBy("vec_id").agg(F.max(F.struct("size", "bucket")).alias("crowd"))).frame
+    leads = crowded_visits.join(fullest, "vec_id").groupBy(*BUCKET).agg(F.max("crowd")["bucket"].alias("lead"))
+    crowds = vectors.join(fullest, "vec_id").select("vec_id", "copies", "dimension", "crowd.bucket", "embedding")
+    schema = "vec_id bigint, copies bigint, dimension int, bucket bigint, unit array<double>"
+    crowds = materialize(crowds.mapInArrow(_normalized, schema)).frame
+
+    coordinates = crowds.select(*BUCKET, F.posexplode("unit").alias("axis", "value"))
+    sums = coordinates.groupBy(*BUCKET, "axis").agg(F.sum("value").alias("value"))
+    centres = sums.groupBy(*BUCKET).agg(
+        F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"),
+        F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
+    )
+    dot = F.aggregate(F.zip_with("unit", "centre", lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+    is_inside = dot > (math.sqrt((1 + threshold) / 2) + CLIQUE_MARGIN) * F.col("length")
+    tries = lookup(crowds, leads, BUCKET).withColumn("bucket", F.explode(F.array_distinct(F.array("lead", "bucket"))))
+    inside = lookup(tries, centres, BUCKET).where(is_inside).groupBy("vec_id", "copies", "dimension")
+    members = materialize(inside.agg(F.max_by("bucket", F.col("bucket") == F.col("lead")).alias("bucket"))).frame
+
+    cliques = members.groupBy(*BUCKET).agg(F.min("vec_id").alias("parent"), F.sum("copies").alias("members"))
+    links = (F.col("members") - F.col("copies")).alias("links")
+    return materialize(lookup(members, cliques, BUCKET).select("vec_id", links, "parent")).frame
 
 
 def _is_first_meeting(buckets: np.ndarray, visitor: np.ndarray, resident: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -133,25 +183,35 @@ def _verify_tiles(tiles: pa.Table, tables: int, threshold: float) -> pa.Table:
     """``(vec_id, links, parent)``: each vector's links in these tiles, and stars that connect what they connect.
 
     A pair can meet in many buckets. It counts in the first table only, and there once if each probes the other.
+    Pairs within a clique have been counted already.
     """
     tiles = tiles.sort_by([(name, "ascending") for name in TILE]).combine_chunks()
-    ids, copies, part, bucket = (tiles[name].to_numpy() for name in ("vec_id", "copies", "part", "bucket"))
+    ids, copies, clique, bucket = (tiles[name].to_numpy() for name in ("vec_id", "copies", "clique", "bucket"))
     is_home, is_diagonal = tiles["is_home"].to_numpy(), pc.equal(tiles["low_part"], tiles["high_part"]).to_numpy()
+    is_low = pc.equal(tiles["part"], tiles["low_part"]).to_numpy()
     buckets = pc.list_flatten(tiles["buckets"]).to_numpy().reshape(len(tiles), tables, -1)
     vectors = tiles["embedding"].chunk(0)
     values, offsets = vectors.values.to_numpy(), vectors.offsets.to_numpy()
 
     def close_pairs(start: int, stop: int) -> np.ndarray:
-        units = _unit_rows(values[offsets[start] : offsets[stop]].reshape(stop - start, -1))
-        residents = np.flatnonzero(is_home[start:stop])
-        visitor, resident = np.nonzero(units @ units[residents].T >= threshold)
-        return start + np.stack([visitor, residents[resident]])
+        rows = np.arange(start, stop)
+        units = _unit_rows(values[offsets[start] : offsets[stop]].reshape(len(rows), -1))
+
+        def compare(visitors: np.ndarray, hosts: np.ndarray) -> np.ndarray:
+            residents = hosts[is_home[hosts]]
+            visitor, resident = np.nonzero(units[visitors - start] @ units[residents - start].T >= threshold)
+            return np.stack([visitors[visitor], residents[resident]])
+
+        if is_diagonal[start]:
+            return compare(rows, rows)
+        low, high = rows[is_low[rows]], rows[~is_low[rows]]
+        return np.hstack([compare(low, high), compare(high, low)])
 
     bounds = run_bounds(*(tiles[name].to_numpy() for name in TILE))
     links, parent = np.zeros(len(tiles), np.int64), ids.copy()
     for some in portions(np.diff(bounds) ** 2, COMPARED_CELLS):
         a, b = pairs = np.hstack([*map(close_pairs, bounds[some], bounds[1:][some])])
-        a, b = pairs = pairs[:, (a != b) & (is_diagonal[a] | (part[a] != part[b]))]
+        a, b = pairs = pairs[:, clique[a] != clique[b]]
         a, b = pairs = pairs[:, _is_first_meeting(buckets, a, b, bucket[a] % tables)]
         table = bucket[a] % tables
         a, b = pairs[:, (ids[a] < ids[b]) | ~_probes_home(buckets[b, table], buckets[a, table])]
@@ -162,27 +222,56 @@ def _verify_tiles(tiles: pa.Table, tables: int, threshold: float) -> pa.Table:
     return pa.table({"vec_id": ids, "links": links, "parent": parent}).filter(links > 0)
 
 
-def _search(hashed: Stored, family: CrossPolytope, threshold: float) -> DataFrame:
-    """Verify within the buckets. Only ids are sent to all of them; vectors follow where a resident has company.
+def _lay_out(shared: DataFrame, clique_visits: DataFrame, part_rows: int) -> Stored:
+    """``(dimension, bucket, core, outer_parts, parts)`` for the buckets that have pairs to verify.
 
-    A crowded bucket is dealt into parts, and every two parts make a tile of their own.
+    The ``core`` of a bucket is its largest clique. The other vectors fill the first parts, and it the rest.
     """
+    counts = clique_visits.groupBy(*BUCKET, "clique").count()
+    cores = counts.groupBy(*BUCKET).agg(F.max(F.struct("count", "clique")).alias("largest"))
+    inner = F.coalesce("largest.count", F.lit(0))
+    outer = F.col("size") - inner
+    outer_parts = F.ceil(outer / part_rows)
+    parts = outer_parts + F.ceil(inner / part_rows)
+    columns = {"core": F.col("largest.clique"), "outer_parts": outer_parts, "parts": parts}
+    layout = shared.join(cores, BUCKET, "left").where(outer > 0).withColumns(columns)
+    layout = layout.select(*BUCKET, *columns, (outer * parts + inner * outer_parts).alias("tile_rows"))
+    return materialize(layout, tile_rows=F.sum("tile_rows"))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal the members of each bucket into its parts. Every two parts make a tile, unless both are of the core."""
+    in_core, outer_parts, parts = F.col("clique") == F.col("core"), F.col("outer_parts"), F.col("parts")
+    core_part = outer_parts + bucket_of(parts - outer_parts, "vec_id")
+    dealt = members.withColumn("part", F.when(in_core, core_part).otherwise(bucket_of(outer_parts, "vec_id")))
+    tiles = dealt.withColumn("other", each_bucket(F.when(in_core, outer_parts).otherwise(parts)))
+    tiles = tiles.withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
+    return tiles.drop("core", "outer_parts", "parts", "other")
+
+
+def _search(hashed: Stored, family: CrossPolytope, threshold: float) -> DataFrame:
+    """Verify within the buckets. Only ids are sent to all of them; vectors follow where a resident has company."""
     spark, tables = hashed.frame.sparkSession, family.tables
+    part_rows = max(1, math.isqrt(task_rows(spark)) // 4)
+    is_crowded = F.col("size") > part_rows
     visits = hashed.frame.select("vec_id", "dimension", F.posexplode("buckets").alias("probe", "bucket"))
     visits = visits.select("vec_id", *BUCKET, (F.col("probe") % family.probes == 0).alias("is_home"))
     sizes = visits.groupBy(*BUCKET).agg(F.count("*").alias("size"), F.bool_or("is_home").alias("is_inhabited"))
-    parts = F.ceil(F.col("size") / max(1, math.isqrt(task_rows(spark)) // 4))
-    shared = sizes.where(F.col("is_inhabited") & (F.col("size") > 1)).select(*BUCKET, "size", parts.alias("parts"))
-    shared = materialize(shared, tile_rows=F.sum(F.col("size") * F.col("parts")))
+    shared = sizes.where(F.col("is_inhabited") & (F.col("size") > 1)).select(*BUCKET, "size")
+    shared = materialize(shared, crowded=F.count_if(is_crowded))
 
-    members = visits.join(shared.frame.drop("size"), BUCKET).join(hashed.frame.drop("dimension"), "vec_id")
-    members = members.withColumn("part", bucket_of(F.col("parts"), "vec_id"))
-    tiles = members.withColumn("other", each_bucket(F.col("parts")))
-    tiles = tiles.withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
-    groups = group_count(spark, (shared.totals["tile_rows"] or 0) * hashed.size / max(hashed.rows, 1))
-    tiles = tiles.withColumn("group", bucket_of(groups, *TILE)).drop("parts", "other")
-    schema = "vec_id bigint, links bigint, parent bigint"
-    return apply_to_groups(tiles, "group", groups, lambda group: _verify_tiles(group, tables, threshold), schema)
+    within = small_table(spark, [], LINKS)
+    if shared.totals["crowded"]:
+        within = _cliques(hashed.frame, lookup(visits, shared.frame.where(is_crowded), BUCKET), threshold)
+    cliques = within.select("vec_id", F.col("parent").alias("clique"))
+    layout = _lay_out(shared.frame, visits.join(cliques, "vec_id"), part_rows)
+
+    vectors = hashed.frame.join(cliques, "vec_id", "left").withColumn("clique", F.coalesce("clique", "vec_id"))
+    members = visits.join(layout.frame.drop("tile_rows"), BUCKET).join(vectors.drop("dimension"), "vec_id")
+    groups = group_count(spark, (layout.totals["tile_rows"] or 0) * hashed.size / max(hashed.rows, 1))
+    tiles = _tiles(members).withColumn("group", bucket_of(groups, *TILE))
+    between = apply_to_groups(tiles, "group", groups, lambda group: _verify_tiles(group, tables, threshold), LINKS)
+    return between.union(within)
 
 
 def near_duplicate_vectors(
@@ -190,7 +279,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every ``(vec_id, embedding)``.
 
-    Two vectors are linked if they meet in a bucket and their cosine, in double precision, reaches the threshold.
+    Two vectors are linked if they share a bucket and their cosine, in double precision, reaches the threshold.
     Unless a ``family`` is given, a pair right at the threshold meets with a probability of about ``recall``, and closer
     pairs more surely. The lowest id of each connected component is kept. Equal vectors are searched as one, and links
     are counted and reduced to stars inside the tasks, so no pair becomes a row.

@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from tastegraph.llm import queries
+from tastegraph.llm import embedding_dedup, queries
 from tastegraph.llm.embedding_dedup import CrossPolytope, hadamard, near_duplicate_vectors
 from tastegraph.llm.queries_sql import VECTOR_CLASSES
 from tastegraph.session import settings
@@ -48,6 +48,32 @@ def test_a_crowd_of_near_and_exact_copies_is_counted_once_in_tiles(spark):
         assert tuples(near_duplicate_vectors(table(spark, with_odd_ids(rows), VECTORS))) == by_all_pairs(rows)
 
 
+def test_a_tight_crowd_is_not_paired_out(spark, monkeypatch):
+    rng, tile_rows, deal = np.random.default_rng(5), [], embedding_dedup._tiles
+    rows = list(enumerate(turned(np.repeat(rng.normal(size=(1, 48)), 1000, axis=0), 0.999, rng).tolist()))
+
+    def deal_and_count(members):
+        tile_rows.append(deal(members).count())
+        return deal(members)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", deal_and_count)
+    with settings(spark, AS_IF_LARGE):
+        found = tuples(near_duplicate_vectors(table(spark, rows, VECTORS)))
+    assert found == [(one, 999, 0, one == 0) for one in range(1000)]
+    assert tile_rows == [0]
+
+
+def test_cliques_keep_their_links_with_each_other_and_with_their_fringe(spark):
+    rng = np.random.default_rng(6)
+    first = rng.normal(size=(1, 48))
+    shells = [(first, 150, 0.998), (first, 30, 0.98), (first, 20, 0.9), (turned(first, 0.97, rng), 60, 0.9995)]
+    vectors = np.vstack([turned(np.repeat(centre, count, axis=0), cosine, rng) for centre, count, cosine in shells])
+    rows = list(zip(rng.permutation(len(vectors)).tolist(), vectors.tolist()))
+    with settings(spark, AS_IF_LARGE):
+        found = near_duplicate_vectors(table(spark, rows, VECTORS), recall=1 - 1e-7)
+    assert tuples(found) == by_all_pairs(rows)
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rng = np.random.default_rng(4)
     first = rng.normal(size=(1500, 64))
