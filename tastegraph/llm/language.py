@@ -2,6 +2,9 @@
 
 Every letter has a random vector of signs. A trigram's vector binds those of its letters, each rotated by its place,
 and a text's vector bundles those of its distinct trigrams by adding them. A language's prototype bundles its texts.
+
+A long string of random letters holds many of a language's trigrams by chance, and so has a fair cosine with it. But it
+is just as close to the language's mirror, the prototype of the same texts written backwards, and real text is not.
 """
 
 import hashlib
@@ -27,7 +30,7 @@ NGRAM = 3
 # All prototypes go to every task. More labels than this are refused: they cannot be languages.
 MOST_LANGUAGES = 4096
 
-PROTOTYPES = "lang string, prototype binary"
+PROTOTYPES = "lang string, prototype binary, mirror binary"
 
 SYMBOL_BITS = 21
 CODE_POINTS = 0x110000
@@ -90,6 +93,16 @@ class _Encoder:
         return (len(ngrams) if times is None else times.sum()) - 2 * minus
 
 
+def _mirrored(ngrams: np.ndarray) -> np.ndarray:
+    symbols = [(ngrams >> SYMBOL_BITS * place) % 2**SYMBOL_BITS for place in range(NGRAM)]
+    return sum(symbol << SYMBOL_BITS * place for place, symbol in enumerate(reversed(symbols)))
+
+
+def _matrix(blobs: pa.ChunkedArray) -> np.ndarray:
+    values, lengths = from_blobs(blobs, np.int64)
+    return values.reshape(len(blobs), max(lengths, default=DIMENSIONS))
+
+
 def _partial_prototypes(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
     """Bundling is linear, so an n-gram is bound once for all the texts of a slice that hold it."""
     encoder, sums = _Encoder(dimensions), defaultdict(int)
@@ -99,22 +112,24 @@ def _partial_prototypes(batches: Iterator[pa.RecordBatch], dimensions: int) -> I
             if len(ngrams):
                 by_language[lang].append(ngrams)
         for lang, found in by_language.items():
-            sums[lang] += encoder.bundle(*np.unique(np.concatenate(found), return_counts=True))
-    if sums:
-        yield pa.record_batch({"lang": list(sums), "prototype": [vector.tobytes() for vector in sums.values()]})
+            ngrams, times = np.unique(np.concatenate(found), return_counts=True)
+            sums[lang] += np.stack([encoder.bundle(ngrams, times), encoder.bundle(_mirrored(ngrams), times)])
+    for lang, (prototype, mirror) in sums.items():
+        yield pa.record_batch({"lang": [lang], "prototype": [prototype.tobytes()], "mirror": [mirror.tobytes()]})
 
 
 def _add_prototypes(parts: pa.Table) -> pa.Table:
-    total = from_blobs(parts["prototype"], np.int64)[0].reshape(len(parts), -1).sum(axis=0)
-    return pa.table({"lang": parts["lang"][:1], "prototype": [total.tobytes()]})
+    totals = {name: [_matrix(parts[name]).sum(axis=0).tobytes()] for name in ("prototype", "mirror")}
+    return pa.table({"lang": parts["lang"][:1], **totals})
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The languages in sorted order, and one row of ``prototypes`` for each."""
+    """The languages in sorted order, and one row of ``prototypes`` and of ``mirrors`` for each."""
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    mirrors: np.ndarray
 
     @classmethod
     def fit(cls, labelled: DataFrame, dimensions: int = DIMENSIONS) -> "LanguageProfiles":
@@ -136,12 +151,12 @@ class LanguageProfiles:
         table = prototypes.orderBy("lang").limit(MOST_LANGUAGES + 1).toArrow()
         if len(table) > MOST_LANGUAGES:
             raise ValueError(f"there are more than {MOST_LANGUAGES} different language labels")
-        values, lengths = from_blobs(table["prototype"], np.int64)
-        return cls(tuple(table["lang"].to_pylist()), values.reshape(len(table), max(lengths, default=DIMENSIONS)))
+        return cls(tuple(table["lang"].to_pylist()), _matrix(table["prototype"]), _matrix(table["mirror"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the profiles as a new Parquet table."""
-        rows = [(lang, vector.tobytes()) for lang, vector in zip(self.languages, self.prototypes)]
+        profiles = zip(self.languages, self.prototypes, self.mirrors)
+        rows = [(lang, prototype.tobytes(), mirror.tobytes()) for lang, prototype, mirror in profiles]
         small_table(spark, rows, PROTOTYPES).write.parquet(path)
 
     @classmethod
@@ -154,23 +169,27 @@ class LanguageProfiles:
 
         ``score`` is the cosine with that language's prototype, or 0 if it is negative. A tie goes to the first language
         in sorted order. A text that is null or has no letter gets ``und`` and 0, as all do if no language was learned.
-        Rows are judged one by one, so null and repeated ids pass through.
+        ``margin`` is by how much that cosine exceeds the one with the language's mirror: about 0 for random letters,
+        and 0 for ``und``. Rows are judged one by one, so null and repeated ids pass through.
         """
         labels, dimensions = np.array([*self.languages, UNDETERMINED], dtype=object), self.prototypes.shape[1]
-        units = self.prototypes / np.linalg.norm(self.prototypes, axis=1, keepdims=True)
-        keep = [name for name in keep if name not in ("lang_pred", "score")]
+        units, mirrors = (rows / np.linalg.norm(rows, axis=1)[:, None] for rows in (self.prototypes, self.mirrors))
+        verdict = StructType().add("lang_pred", "string").add("score", "double").add("margin", "double")
+        keep = [name for name in keep if name not in verdict.names]
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = _Encoder(dimensions)
             for batch in slices(batches, "text"):
-                best, score = np.full(len(batch), -1), np.zeros(len(batch))
+                best, score, margin = np.full(len(batch), -1), np.zeros(len(batch)), np.zeros(len(batch))
                 for row, ngrams in enumerate(encoder.ngrams(batch["text"])):
                     if len(ngrams) and len(units):
                         vector = encoder.bundle(ngrams).astype(np.float64)
-                        cosines = units @ vector / np.sqrt(vector @ vector)
+                        vector /= np.sqrt(vector @ vector)
+                        cosines = units @ vector
                         best[row], score[row] = cosines.argmax(), cosines.max()
+                        margin[row] = score[row] - mirrors[best[row]] @ vector
                 judged = batch.select(keep).append_column("lang_pred", pa.array(labels[best], pa.string()))
-                yield judged.append_column("score", pa.array(score.clip(0, 1)))
+                yield judged.append_column("score", pa.array(score.clip(0, 1))).append_column("margin", pa.array(margin))
 
-        schema = StructType([*docs.select(*keep).schema]).add("lang_pred", "string").add("score", "double")
+        schema = StructType([*docs.select(*keep).schema, *verdict])
         return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(judge, schema)

@@ -21,6 +21,8 @@ from tastegraph.sources.scratch import materialize, new_path
 MIN_LANGUAGE_SCORE = 3 / DIMENSIONS**0.5
 # One common trigram scores about as much, so a text with fewer letters than this can miss it in a known language.
 MIN_LETTERS_TO_REJECT = 8
+# A few words may read as well backwards as forwards. From this length on, a text needs a margin of that size too.
+MIN_LETTERS_FOR_MARGIN = 200
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -33,16 +35,21 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts that resemble none of them more than by chance.
 
-    Null texts and texts without a letter go. Those with too few letters to judge by stay, and if no document is
-    labelled, so do all others.
+    Null texts, texts without a letter and long strings of random letters go. Texts with too few letters to judge by
+    stay, and if no document is labelled, so do all that have a letter.
     """
     profiles = LanguageProfiles.fit(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     names = [name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)]
     judged = profiles.identify(docs.toDF(*names), keep=names)
-    is_too_short = F.regexp_count("text", F.lit(r"\p{L}")).between(1, MIN_LETTERS_TO_REJECT - 1)
-    return judged.where((F.col("score") >= MIN_LANGUAGE_SCORE) | is_too_short).select(*names).toDF(*docs.columns)
+    letters = F.regexp_count("text", F.lit(r"\p{L}"))
+    is_kept = (
+        F.when(F.col("score") < MIN_LANGUAGE_SCORE, letters.between(1, MIN_LETTERS_TO_REJECT - 1))
+        .when(F.col("margin") < MIN_LANGUAGE_SCORE, letters < MIN_LETTERS_FOR_MARGIN)
+        .otherwise(True)
+    )
+    return judged.where(is_kept).select(*names).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

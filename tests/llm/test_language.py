@@ -28,15 +28,15 @@ def test_held_out_documents_get_their_language(spark):
     truth = dict(sample("documents", "doc_id", "lang"))
     rows = tuples(queries.language_id(spark, data_dir("sf0.01")))
     assert [row[:2] for row in rows] == [(one, zlib.crc32(str(one).encode()) % 3 == 1) for one in sorted(truth)]
-    assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, _ in rows if held_out]) >= 0.99
+    assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, *_ in rows if held_out]) >= 0.99
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
 def test_odd_rows_are_judged_one_by_one(spark, profiles):
     rows = [(1, None), (2, ""), (3, "12 \u0301 !?"), (4, "THE DOG " * 50_000), *[(5, "Лиса!")] * 2, (None, "über den")]
     found = tuples(profiles.identify(table(spark, rows)))
-    assert [lang for _, lang, _ in found] == ["de", "und", "und", "und", "en", "ru", "ru"]
-    assert all((score == 0) == (lang == "und") for _, lang, score in found)
+    assert [lang for _, lang, *_ in found] == ["de", "und", "und", "und", "en", "ru", "ru"]
+    assert all((score == 0) == (margin == 0) == (lang == "und") for _, lang, score, margin in found)
     assert profiles.languages == ("de", "en", "ru")
 
 
@@ -53,12 +53,18 @@ def test_profiles_do_not_depend_on_partitions_and_survive_saving(spark, profiles
     loaded = LanguageProfiles.load(spark, f"{tmp_path}/p")
     assert loaded.languages == profiles.languages
     assert np.array_equal(loaded.prototypes, profiles.prototypes)
+    assert np.array_equal(loaded.mirrors, profiles.mirrors)
+
+
+def test_a_mirror_is_the_prototype_of_the_texts_written_backwards(spark, profiles):
+    backwards = table(spark, [(text and text[::-1], lang) for text, lang in LABELLED], "text string, lang string")
+    assert np.array_equal(LanguageProfiles.fit(backwards).prototypes, profiles.mirrors)
 
 
 def test_ties_and_empty_tables(spark, profiles):
-    tied = LanguageProfiles(("a", "b"), profiles.prototypes[[1, 1]])
+    tied = LanguageProfiles(("a", "b"), profiles.prototypes[[1, 1]], profiles.mirrors[[1, 1]])
     untrained = LanguageProfiles.fit(table(spark, [], "text string, lang string"))
     docs = table(spark, [(1, "the dog")])
     assert keyed(tied.identify(docs), "doc_id", "lang_pred") == {1: "a"}
-    assert tuples(untrained.identify(docs)) == [(1, "und", 0.0)]
+    assert tuples(untrained.identify(docs)) == [(1, "und", 0.0, 0.0)]
     assert tuples(profiles.identify(table(spark, []))) == []

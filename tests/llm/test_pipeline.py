@@ -1,3 +1,6 @@
+import base64
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -48,6 +51,16 @@ def test_texts_too_short_to_judge_stay(spark):
     assert [row[0] for row in tuples(kept)] == [1, 2, 3]
 
 
+def test_random_letters_go_however_many_there_are(spark):
+    # The strings of noise are made up for the test.
+    rng, rows = random.Random(1), sample("documents", "doc_id", "text", "lang", "source", scale=SCALE)
+    noise = ["".join(rng.choices(string.ascii_lowercase + "    ", k=size)) for size in (400, 4000, 100_000)]
+    noise.append(base64.b64encode(rng.randbytes(20_000)).decode())
+    docs = table(spark, rows + [(-place, text, None, None) for place, text in enumerate(noise, 1)], DOCUMENTS)
+    kept = stages.keep_known_languages(spark, docs, data_dir(SCALE))
+    assert [row[0] for row in tuples(kept)] == sorted(row[0] for row in rows)
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = table(spark, [(doc_id, text, None, None) for doc_id, text, *_ in UNREADABLE], DOCUMENTS)
     assert [row[0] for row in tuples(stages.keep_known_languages(spark, docs, data_dir(SCALE)))] == [-4]
