@@ -34,6 +34,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A model's cache of words outlives the model, so a worker would grow by some megabytes with every task.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         self.highest_id = max(self.tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
