@@ -189,7 +189,8 @@ class LanguageProfiles:
                         best[row], score[row] = cosines.argmax(), cosines.max()
                         margin[row] = score[row] - mirrors[best[row]] @ vector
                 judged = batch.select(keep).append_column("lang_pred", pa.array(labels[best], pa.string()))
-                yield judged.append_column("score", pa.array(score.clip(0, 1))).append_column("margin", pa.array(margin))
+                judged = judged.append_column("score", pa.array(score.clip(0, 1)))
+                yield judged.append_column("margin", pa.array(margin))
 
         schema = StructType([*docs.select(*keep).schema, *verdict])
         return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(judge, schema)
