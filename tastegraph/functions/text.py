@@ -55,3 +55,8 @@ def checked_id(identifier: Column, pattern: str) -> Column:
 def site_of(page: Column | str) -> Column:
     """A page's id up to its first slash, or all of it."""
     return F.substring_index(page, "/", 1)
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, in which a dot or a backtick is a character like any other."""
+    return F.col(f"`{name.replace('`', '``')}`")

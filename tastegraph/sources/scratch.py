@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastegraph.functions.text import named
 from tastegraph.sources import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -95,7 +96,7 @@ def _byte_size(value: Column, kind: T.DataType) -> Column:
 
 def save_table(frame: DataFrame, path: str, **totals: Column) -> Stored:
     """Write a new Parquet table and read it back. Its size and the aggregates in ``totals`` are taken on the way."""
-    row_size = sum(_byte_size(F.col(column.name), column.dataType) for column in frame.schema)
+    row_size = sum(_byte_size(named(column.name), column.dataType) for column in frame.schema)
     measures = {"_rows": F.count("*"), "_size": F.sum(row_size), **totals}
     observation = Observation()
     observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))

@@ -172,3 +172,8 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark, tmp_path):
     with scratch_scope(spark):
         inside, output = materialize(spark.range(3)), save_table(spark.range(3), f"{tmp_path}/output")
     assert (is_there(earlier), is_there(inside), is_there(output)) == (True, False, True)
+
+
+def test_a_table_is_measured_whatever_its_columns_are_called(spark):
+    table = materialize(spark.range(3).selectExpr("id", "'ab'", "struct(id)").toDF("meta.url", "a `b`", "c d"))
+    assert (table.frame.columns, table.rows, table.size) == (["meta.url", "a `b`", "c d"], 3, 66)
