@@ -95,12 +95,16 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def _translated(texts: pa.Array, translation: bytes | None) -> pa.Array:
-    texts = texts.cast(pa.string()).fill_null("")
-    _, offsets, data = texts.buffers()
+def text_bytes(texts: pa.Array, translation: bytes | None = None) -> tuple[bytes, np.ndarray]:
+    """The translated bytes of all texts, where those of each begin, and where the last end. Null has none."""
+    _, offsets, data = (texts := texts.cast(pa.string()).fill_null("")).buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    data = data[offsets[0] : offsets[-1]].to_pybytes().translate(translation)
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))
+    return data[offsets[0] : offsets[-1]].to_pybytes().translate(translation), offsets - offsets[0]
+
+
+def _translated(texts: pa.Array, translation: bytes | None) -> pa.Array:
+    data, offsets = text_bytes(texts, translation)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def split_words(texts: pa.Array, translation: bytes | None = None) -> Words:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import bucket_of, or_zero
 from tastegraph.llm.arrays import ALPHANUMERIC, as_blobs, from_blobs, offsets_of, portions, ranges, slices, split_words
-from tastegraph.llm.frames import apply_to_groups, batches_of, one_row_per_id
+from tastegraph.llm.frames import apply_to_groups, in_small_batches, one_row_per_id
 from tastegraph.sources import folders
 from tastegraph.sources.scratch import materialize, save_table, scratch_path, scratch_scope
 
@@ -155,8 +155,7 @@ class PositionalIndex:
         Null has no words. Rows without an id are left out, and of rows that share one the greatest text counts.
         """
         rows = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
-        with batches_of(docs.sparkSession, SEGMENT_BYTES):
-            rows.mapInArrow(_segments, POSTINGS).write.parquet(path)
+        in_small_batches(rows.mapInArrow(_segments, POSTINGS), SEGMENT_BYTES).write.parquet(path)
         return cls.load(docs.sparkSession, path)
 
     @classmethod

@@ -2,14 +2,15 @@
 
 import math
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastegraph.functions.text import named
 from tastegraph.llm.arrays import SLICE_BYTES
 from tastegraph.operators.joins import fits_broadcast
-from tastegraph.session import settings
+from tastegraph.session import in_session, private_session
 from tastegraph.sources.scratch import Stored, materialize
 
 FINGERPRINT = ["print_high", "print_low"]
@@ -38,7 +39,7 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
     if not repeated.rows:
         return rows
-    ordered = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    ordered = [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     greatest = F.max_by(F.struct("*"), F.struct(*ordered)).alias("row")
     chosen = join_by_id(rows, repeated, key, "left_semi").groupBy(key).agg(greatest)
     return join_by_id(rows, repeated, key, "left_anti").unionByName(chosen.select("row.*"))
@@ -73,12 +74,18 @@ def total_before(rows: DataFrame, by: Sequence[str], piece: Column, order: Seque
     return rows.join(earlier, keys).withColumn("before", before).drop("_piece")
 
 
-def batches_of(spark: SparkSession, size: int = SLICE_BYTES) -> AbstractContextManager:
-    """Within this block, Spark hands Python no more than about ``size`` bytes at a time.
+def in_small_batches(rows: DataFrame, size: int = SLICE_BYTES) -> DataFrame:
+    """The same rows in a session of their own, where Spark hands Python no more than about ``size`` bytes at a time.
 
     Results do not depend on it, as tasks slice their batches anyway, but the buffers on both sides stay small.
     """
-    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": size})
+    return in_session(private_session(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": size}), rows)
+
+
+def materialize_in_small_batches(rows: DataFrame, **totals: Column) -> Stored:
+    """Compute the rows ``in_small_batches`` into a scratch table, and open that in their own session."""
+    table = materialize(in_small_batches(rows), **totals)
+    return replace(table, frame=in_session(rows.sparkSession, table.frame))
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.components import connected_components
-from tastegraph.llm.frames import batches_of, copy_classes, fingerprint, join_by_id, one_row_per_id
+from tastegraph.llm.frames import copy_classes, fingerprint, join_by_id, materialize_in_small_batches, one_row_per_id
 from tastegraph.llm.shingles import rare_first_sets
 from tastegraph.operators.joins import tiled_join
 from tastegraph.sources.scratch import Stored, materialize, save_table, scratch_path, scratch_scope
@@ -180,8 +180,7 @@ def _prepare(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFram
     copies = classes.derive(classes.frame.where(F.col("doc_id") != F.col("original")).select("doc_id", "original"))
     distinct = join_by_id(rows, copies, "doc_id", "left_anti")
     sets = rare_first_sets(distinct, prints.totals["text_bytes"] or 0, width, threshold)
-    with batches_of(docs.sparkSession):
-        return materialize(sets).frame, copies.frame
+    return materialize_in_small_batches(sets).frame, copies.frame
 
 
 def _with_copies(originals: DataFrame, copies: DataFrame, name: str) -> DataFrame:

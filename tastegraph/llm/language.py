@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegraph.llm.arrays import from_blobs, slices, sorted_distinct, strings
-from tastegraph.llm.frames import batches_of
+from tastegraph.llm.frames import in_small_batches
 from tastegraph.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -143,8 +143,7 @@ class LanguageProfiles:
         parts = rows.mapInArrow(lambda batches: _partial_prototypes(batches, dimensions), PROTOTYPES)
         salted = parts.withColumn("salt", F.pmod(F.xxhash64("prototype"), F.lit(1024)))
         parts = salted.groupBy("lang", "salt").applyInArrow(_add_prototypes, PROTOTYPES)
-        with batches_of(labelled.sparkSession):
-            return cls._of(parts.groupBy("lang").applyInArrow(_add_prototypes, PROTOTYPES))
+        return cls._of(in_small_batches(parts.groupBy("lang").applyInArrow(_add_prototypes, PROTOTYPES)))
 
     @classmethod
     def _of(cls, prototypes: DataFrame) -> "LanguageProfiles":

@@ -30,10 +30,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegraph.llm.arrays import SLICE_BYTES, as_blobs, as_lists, offsets_of, portions, run_bounds, slices
-from tastegraph.llm.frames import batches_of
+from tastegraph.llm.frames import materialize_in_small_batches
 from tastegraph.llm.token_ids import TokenizerFile
 from tastegraph.sources import folders
-from tastegraph.sources.scratch import materialize
 
 LENGTH_BYTES = 8
 CHECKSUM_BYTES = 4
@@ -134,8 +133,7 @@ def write_token_records(
         lambda batches: _write_shard(batches, uri, tokenizer, end_id), "shard string, n_records bigint, n_tokens bigint"
     )
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    with batches_of(spark):
-        materialize(shards).frame.withColumn("start", start).write.parquet(f"{folder}/manifest")
+    materialize_in_small_batches(shards).frame.withColumn("start", start).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
