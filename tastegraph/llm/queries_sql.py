@@ -71,3 +71,23 @@ links AS MATERIALIZED (
 SELECT vec_id, count(b) AS n_links, component_id, vec_id = component_id AS kept
 FROM components LEFT JOIN links ON a = vec_id GROUP BY vec_id, component_id
 """
+
+BEST_MATCHES = f"""
+WITH counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_PLAIN_WORDS}) AS term FROM documents) GROUP BY ALL
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM counts),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts, corpus GROUP BY term, docs
+),
+norms AS (SELECT doc_id, 75 + 25 * sum(tf) * docs // terms AS norm FROM counts, corpus GROUP BY doc_id, docs, terms),
+items AS (SELECT item_id, max(text) AS text FROM benchmark WHERE item_id IS NOT NULL GROUP BY item_id),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 12 * norm)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_PLAIN_WORDS}) AS term FROM items)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
