@@ -1,7 +1,7 @@
 """Each corpus operator applied to its whole table, in a folder of Parquet tables.
 
-The tables are ``documents (doc_id, text, lang, source)``, ``embeddings (vec_id, embedding)``,
-``pages (page_id, url, html)`` and ``benchmark (item_id, text)``.
+The tables are ``documents (doc_id, text, lang, source)``, ``embeddings (vec_id, embedding, label)``,
+``pages (page_id, url, html)``, ``benchmark (item_id, text)`` and ``labels (doc_id, quality)``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +14,17 @@ from tastegraph.llm.html_extraction import extract_main_text
 from tastegraph.llm.inputs import cycling_weights, read_corpus_table
 from tastegraph.llm.jaccard_join import near_duplicate_classes
 from tastegraph.llm.language import LanguageProfiles
+from tastegraph.llm.lexical_search import search_documents
 from tastegraph.llm.license_templates import BASE_PHRASES, TEMPLATES
 from tastegraph.llm.licenses import scan_licenses
 from tastegraph.llm.line_dedup import drop_repeated_lines
 from tastegraph.llm.mixing import mix_sources
+from tastegraph.llm.quality import QualityRanker, best_drop_share, keep_strongest, preferences_from_labels
 from tastegraph.llm.token_counts import count_section_tokens, lead_and_body
 from tastegraph.llm.token_ids import tokenizer_path
+from tastegraph.llm.vector_codes import compress_vectors, usable_vectors
+from tastegraph.operators.joins import lookup
+from tastegraph.sources.scratch import materialize
 
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -32,10 +37,13 @@ def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them. The rest are ``held_out`` to measure it by."""
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
-    docs = _documents(spark, data_dir).select("doc_id", "text", "lang", held_out)
+    docs = _documents(spark, data_dir).select("doc_id", "text", "lang", _in_fold(1, 3).alias("held_out"))
     return LanguageProfiles.fit(docs.where(~F.col("held_out"))).identify(docs, keep=["doc_id", "held_out"])
 
 
@@ -110,3 +118,30 @@ def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vocabulary = tokenizer_path(COUNTING_VOCABULARY)
     return count_section_tokens(_documents(spark, data_dir), lead_and_body(), vocabulary, rule="last")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labels. The rest are ``held_out``."""
+    held_out = _in_fold(2, 4)
+    docs = _documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    ranked = QualityRanker.fit(docs, preferences_from_labels(labels)).rank(docs, keep=["doc_id", "held_out"])
+    judged = keep_strongest(ranked, best_drop_share(ranked, labels))
+    return judged.select("doc_id", "held_out", "score", F.col("is_kept").cast("int").alias("predicted"), "strength")
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    return search_documents(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, with what that loses of it and of its whole label, and a digest of the codebooks."""
+    vectors = usable_vectors(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    codebooks, codes = compress_vectors(vectors)
+    # Wrapped in an array, null joins like any other label.
+    coded = materialize(codes.join(vectors.select("vec_id", F.array("label").alias("label")), "vec_id"))
+    losses = coded.derive(coded.frame.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    code = F.lower(F.hex("code")).alias("code")
+    return lookup(coded.frame, losses, ["label"]).select("vec_id", code, "error", "label_error", digest)
