@@ -1,15 +1,13 @@
 """The main text of web pages, by scoring the tree of their elements.
 
 Every block of text passes points for its length and its commas up to its ancestors, fewer the farther they are. A
-container's points are discounted by the share of its text that lies in links. The best container is kept, with those
-of its siblings that continue it.
+container's points are discounted by the share of its text that lies in links, and by the hints on it and around it.
+The best container is kept, with those of its siblings that continue it. Since names only lower scores, an article
+survives whatever its wrappers are called.
 """
 
-import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,320 +15,149 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.llm.arrays import slices, strings
+from tastegraph.llm.html_hints import CLUTTER, TOPICAL, page_hints
+from tastegraph.llm.html_tree import HEADINGS, PROSE_PARTS, SENTENCE_ENDS, Element, Page
 
-# Elements of HTML by how they lay out text.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | frozenset("p pre li dt dd caption figcaption summary address".split())
-PROSE_PARTS = PARAGRAPHS | frozenset("blockquote ul ol dl figure hgroup".split())
-BLOCKS = PROSE_PARTS | frozenset(
-    "html body main article section div center details dialog fieldset form header footer nav aside menu hr"
-    " table thead tbody tfoot tr td th".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CELLS = frozenset(("td", "th"))
-
-# The open elements that a start tag ends when their end tags are left out.
-ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS, "th": CELLS, "tr": CELLS | {"tr"}}
-
-# Elements, roles and words in class names and ids that mark what surrounds an article.
-CLUTTER_TAGS = frozenset(
-    "title script style noscript template svg canvas iframe object audio video"
-    " nav menu aside header footer form button select textarea label dialog".split()
-)
-CLUTTER_ROLES = frozenset("navigation menu menubar banner contentinfo complementary search dialog alert form".split())
-CLUTTER_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo banner"
-    " nav navbar navigation topnav menu breadcrumb breadcrumbs pagination pager toolbar topbar"
-    " header masthead byline footer copyright sidebar aside widget related recommended share sharing social"
-    " cookie cookies consent gdpr notice disclaimer popup modal newsletter subscribe signup login"
-    " comment comments commentlist reply replies respond responses discussion".split()
-)
-# Words in class names, ids and roles that mark the container of an article's text.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-# Clutter words that page templates also put on the frame around their article.
-FRAME_WORDS = frozenset(("sidebar", "widget"))
-# Class names that begin like this describe an element's state or topic, not its part in the page.
-QUALIFIERS = frozenset("has with without no is tag category".split())
-
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-ARTICLE_BODY = re.compile(r"\b(article|entry|post|story)[-_]*(body|content)\b", re.IGNORECASE)
-# Headings that announce what follows an article. A bare "Comments" may also be one of the article's own.
-AFTERWORD = re.compile(
-    r"(\d+|no|one|readers?'?|user) (comments?|responses?|repl(y|ies))|(comments|responses|replies) \(?\d+\)?"
-    r"|(leave|add|post) a (comment|reply)|related (articles|posts|stories)|you (may|might) also like"
-)
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 COMMAS = ",，、،"
-SENTENCE_ENDS = tuple(".!?。！？")
-
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-FULL_PARAGRAPH_CHARS = 25
+FIRST_POINT_CHARS = 25
 CHARS_PER_POINT = 100
 MOST_LENGTH_POINTS = 3
-ARTICLE_POINTS = 25
+CONTENT_POINTS = 25
+HEADLINE_FACTOR = 8
 SIBLING_SHARE = 0.2
-SIBLING_POINTS = 8
-LOOSE_PARAGRAPH_CHARS = 80
 MENU_LINK_DENSITY = 0.5
 
 
-@dataclass(eq=False)
-class _Element:
-    """``block`` is the nearest block element around it, and ``article`` the nearest ``article`` or else ``main``.
+def block_points(text: str) -> float:
+    """What a block of text earns: up to one point for being there, more for its length, and one per comma."""
+    length_points = min(len(text) / FIRST_POINT_CHARS, 1) + min(len(text) / CHARS_PER_POINT, MOST_LENGTH_POINTS)
+    return length_points + sum(map(text.count, COMMAS))
 
-    Clutter ``is_certain`` unless nothing but ``FRAME_WORDS`` mark it and the elements around it.
-    """
 
-    tag: str
-    parent: "_Element | None" = None
-    classes: str = ""
-    is_clutter: bool = False
-    is_content: bool = False
-    is_certain: bool = False
-    blocks_before: int = 0
-    points: float = 0.0
-    bonus: float = 0.0
-    chars: int = 0
-    link_chars: int = 0
-
-    def __post_init__(self):
-        self.block = self if self.tag in BLOCKS else self.parent.block
-        self.article = self if self.tag in ("article", "main") else self.parent and self.parent.article
-        self.in_content = self.is_content or bool(self.parent and self.parent.in_content)
-        self.in_code = self.tag in ("pre", "code") or (self.tag not in BLOCKS and self.parent.in_code)
-
-    @property
-    def link_density(self) -> float:
-        return self.link_chars / max(self.chars, 1)
-
-    @property
-    def score(self) -> float:
-        return (self.points + self.bonus) * (1 - self.link_density)
-
-
-class _Block(NamedTuple):
-    element: _Element
-    text: str
-    link_chars: int
-
-
-def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    """What an element's class names and id say it is. The id of a heading only repeats its wording."""
-    found = set()
-    for name in f"{attributes.get('class') or ''} {tag not in HEADINGS and attributes.get('id') or ''}".split():
-        words = [word.lower() for word in NAME_WORD.findall(name)]
-        if QUALIFIERS.isdisjoint(words[:-1]):
-            found.update(words)
-    return found
-
-
-def _clutter_words(tag: str, parent: _Element, words: set[str]) -> set[str]:
-    """Names within program code are those of its syntax, and an article's headings and tables have headers too."""
-    if parent.in_code and tag not in BLOCKS:
-        return set()
-    heads_a_part = parent.in_content and tag in ("h2", "h3", "h4", "h5", "h6", "thead", "tr", "th")
-    return (words - {"header"} if heads_a_part else words) & CLUTTER_WORDS
-
-
-def _is_article_body(attributes: dict[str, str | None]) -> bool:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop"))
-    return attributes.get("role") == "main" or bool(ARTICLE_BODY.search(names))
-
-
-def _element(tag: str, parent: _Element, attributes: dict[str, str | None]) -> _Element:
-    words, role = _name_words(tag, attributes), attributes.get("role")
-    marks = _clutter_words(tag, parent, words)
-    is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-    is_marked = is_hidden or tag in CLUTTER_TAGS or role in CLUTTER_ROLES or not marks <= FRAME_WORDS
-    # Of an article's own header, the headline belongs to the article.
-    is_header = parent.tag == "header" or "header" in parent.classes
-    is_headline = tag in HEADINGS and is_header and parent.article and not parent.parent.is_clutter
-    is_clutter = (bool(is_marked or marks) and tag not in ("body", "main")) or (parent.is_clutter and not is_headline)
-    is_content = not CONTENT_WORDS.isdisjoint((tag, role, *words))
-    is_certain = is_clutter and (is_marked or (parent.is_clutter and parent.is_certain))
-    return _Element(tag, parent, attributes.get("class") or "", is_clutter, is_content, is_certain)
-
-
-class _Page(HTMLParser):
-    """A page's block elements, parents first, and its blocks of text outside clutter, in page order.
-
-    A page ``has_framed_article`` if one lies in clutter that is not certain. ``open_frames`` lets its text out.
+class _Setting(NamedTuple):
+    """What an element inherits: the product of the hints down to it, and the nearest ``article`` or ``main``.
+
+    Within clutter a lone paragraph is a teaser or an advert, so it takes ``least_paragraphs`` to be an article there.
     """
 
-    def __init__(self, html: str, open_frames: bool = False):
-        super().__init__()
-        self.open_frames, self.has_framed_article = open_frames, False
-        self.open, self.open_tags = [_Element("html")], Counter()
-        self.elements, self.blocks = self.open[:], []
-        self.pieces: list[str] = []
-        self.link_chars, self.in_link, self.after_break = 0, False, False
-        # The space flushes the last text. ``close`` would retry a tag that never ends at every ``<`` within it.
-        self.feed(ENDLESS_REFERENCE.sub("\ufffd", html) + " ")
-        self._end_block()
-
-    def _end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            element = self.open[-1].block
-            if element.tag in HEADINGS and self._announces_afterword(element, text):
-                self._mark_afterword()
-            else:
-                self.blocks.append(_Block(element, text, min(self.link_chars, len(text))))
-        self.pieces, self.link_chars = [], 0
-
-    def _announces_afterword(self, heading: _Element, text: str) -> bool:
-        """Whether a heading opens a container of comments or teasers, after other text. A headline never does."""
-        if heading.tag == "h1" or (heading.article and heading.article.blocks_before == len(self.blocks)):
+    trust: float = 1.0
+    article: Element | None = None
+    least_paragraphs: float = 0
+
+
+class ScoredPage:
+    """A page with the ``points`` that have reached each container. Those earned within clutter stay there."""
+
+    def __init__(self, page: Page):
+        self.page, self.hints = page, page_hints(page)
+        self.settings = {None: _Setting()}
+        for element in page.elements:
+            self.settings[element] = self._setting(element)
+        self.points, self.holders = defaultdict(float), set()
+        for element, text in page.blocks:
+            points, is_heading = block_points(text), element.tag in HEADINGS
+            while element.tag in PROSE_PARTS:
+                points, element = points * self.hints[element].weight, element.parent
+            self.holders.add(None if is_heading else element)
+            for share in ANCESTOR_SHARES:
+                self.points[element] += share * points
+                if not element.parent or (weight := self.hints[element].weight) <= CLUTTER:
+                    break
+                points, element = points * weight, element.parent
+
+    def _setting(self, element: Element) -> _Setting:
+        (trust, article, least_paragraphs), hint = self.settings[element.parent], self.hints[element]
+        if hint.weight <= CLUTTER:
+            least_paragraphs = max(least_paragraphs, float("inf") if hint.is_landmark else 2)
+        if hint.has_headline:
+            trust, least_paragraphs = trust * HEADLINE_FACTOR, 0
+        article = element if element.tag in ("article", "main") else article
+        return _Setting(trust * hint.weight, article, least_paragraphs)
+
+    def bonus(self, element: Element) -> float:
+        """Only a container that holds text itself earns points for being marked as content, not a page's wrapper."""
+        article = self.settings[element].article
+        if element not in self.holders or not (article or self.hints[element].is_content):
+            return 0
+        return CONTENT_POINTS * (2 if article and article.tag == "article" else 1)
+
+    def score(self, element: Element) -> float:
+        """How likely a container is to hold the article."""
+        points = self.points.get(element, 0) + self.bonus(element)
+        return points * (1 - element.link_density) * self.settings[element].trust
+
+    def best(self) -> Element | None:
+        """The first container with the highest score, if any can be an article."""
+        scored = (element for element in self.page.elements if element in self.points)
+        eligible = [element for element in scored if element.paragraphs >= self.settings[element].least_paragraphs]
+        return max(filter(self.score, eligible), key=self.score, default=None)
+
+    def peaks(self) -> dict[Element, float]:
+        """For each element, the most points of any container in it, after links and the hints from there up to it."""
+        peaks = defaultdict(float)
+        for element in reversed(self.page.elements):
+            own = self.points.get(element, 0) * (1 - element.link_density)
+            peaks[element] = max(peaks[element], own) * self.hints[element].weight
+            peaks[element.parent] = max(peaks[element.parent], peaks[element])
+        return peaks
+
+
+class _Article:
+    """The best container of a page, widened to the ``top`` of the article that it is part of."""
+
+    def __init__(self, scored: ScoredPage, best: Element):
+        self.scored, self.best, self.peaks = scored, best, scored.peaks()
+        way_up = [best]
+        while way_up[-1].parent:
+            way_up.append(way_up[-1].parent)
+        marked = (around for around in way_up[: len(ANCESTOR_SHARES)] if scored.bonus(around))
+        top = scored.settings[best].article or next(marked, best)
+        while top.parent and top.parent.chars == top.chars:
+            top = top.parent
+        self.top, self.wrappers = top, set(way_up[: way_up.index(top) + 1])
+        self.wrapper_kinds = {wrapper.kind for wrapper in self.wrappers if wrapper.attributes.get("class")}
+
+    def is_continued_by(self, sibling: Element) -> bool:
+        """Whether a sibling of the top goes on with its text."""
+        is_clutter = sibling.link_density >= MENU_LINK_DENSITY or self.scored.hints[sibling].weight < TOPICAL
+        if is_clutter or not sibling.chars:
             return False
-        wording = text.lower().rstrip(":")
-        is_first = 0 < _container_of(heading).blocks_before == len(self.blocks)
-        return is_first and bool(AFTERWORD.fullmatch(wording) or (wording == "comments" and not heading.article))
-
-    def _mark_afterword(self) -> None:
-        for element in reversed(self.open):
-            if element.blocks_before < len(self.blocks):
-                return
-            element.is_clutter = element.is_certain = True
-
-    def _close_through(self, tag: str) -> None:
-        while True:
-            if self.open[-1].tag in BLOCKS:
-                self._end_block()
-            closed = self.open.pop().tag
-            self.open_tags[closed] -= 1
-            self.in_link &= closed != "a"
-            if closed == tag:
-                return
-
-    def _pardon_wrappers(self, tag: str) -> None:
-        """What holds the ``main`` element is no clutter, nor is a form that is wrapped around the page's article."""
-        outermost = next(element for element in reversed(self.open) if not element.parent.is_clutter)
-        if (tag == "main" and outermost.tag in BLOCKS) or outermost.tag == "form":
-            for element in self.open[self.open.index(outermost) :]:
-                element.is_clutter = False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_block()
-            while (inner := self.open[-1].block.tag) == "p" or inner in ENDED_BY.get(tag, ()):
-                self._close_through(inner)
-        elif tag == "br":
-            if self.after_break:
-                self._end_block()
-            self.pieces.append(" ")
-            self.after_break = True
-        if tag in VOID or tag in ("html", "head"):
-            return
-        parent, attributes = self.open[-1], dict(attrs)
-        if parent.is_clutter and (tag == "main" or (tag == "article" and self.open_tags["form"])):
-            self._pardon_wrappers(tag)
-        self.open.append(element := _element(tag, parent, attributes))
-        element.blocks_before = len(self.blocks)
-        if element.is_clutter and not element.is_certain:
-            is_body = _is_article_body(attributes)
-            self.has_framed_article |= is_body or (tag == "h1" and self.open_tags["article"] > 0)
-            element.is_clutter = not (self.open_frames and (is_body or tag == "article"))
-        self.open_tags[tag] += 1
-        self.in_link |= tag == "a" and "href" in attributes
-        if tag in BLOCKS:
-            self.elements.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        if self.open_tags[tag] and tag != "body":
-            self._close_through(tag)
-        elif tag == "p":
-            self._end_block()
-
-    def handle_data(self, data: str) -> None:
-        if not self.open[-1].is_clutter:
-            self.pieces.append(data)
-            self.link_chars += len(data.strip()) if self.in_link else 0
-            self.after_break &= data.isspace()
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment; some versions of the base class raise on it."""
-        return self.parse_bogus_comment(i, report)
-
-
-def _container_of(element: _Element) -> _Element | None:
-    return element.parent and element.parent.block
-
-
-def _nearest(element: _Element | None) -> Iterator[_Element]:
-    """An element and those of its containers that get a share of its points."""
-    for _ in ANCESTOR_SHARES:
-        if element:
-            yield element
-            element = _container_of(element)
-
-
-def _score(page: _Page) -> None:
-    for element, text, link_chars in page.blocks:
-        element.chars += len(text)
-        element.link_chars += link_chars
-        points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + min(len(text) / CHARS_PER_POINT, MOST_LENGTH_POINTS)
-        points += sum(map(text.count, COMMAS))
-        while element.tag in PROSE_PARTS:
-            element = _container_of(element)
-        # Only the container that holds the text earns the bonus for its name, not a wrapper around the whole page.
-        if element.is_content or element.article:
-            element.bonus = ARTICLE_POINTS * (2 if element.article and element.article.tag == "article" else 1)
-        for share, ancestor in zip(ANCESTOR_SHARES, _nearest(element)):
-            ancestor.points += share * points
-    for element in reversed(page.elements[1:]):
-        container = _container_of(element)
-        container.chars += element.chars
-        container.link_chars += element.link_chars
-
-
-def _chosen(page: _Page) -> set[_Element]:
-    """The best container, widened to the article that it is part of, and the siblings that continue it."""
-    best = max((element for element in page.elements if element.points), key=lambda element: element.score)
-    if not best.score:
-        return set()
-    top = best.article or best
-    if not best.bonus:
-        top = next((around for around in _nearest(best) if around.bonus), best)
-    while (container := _container_of(top)) and container.chars == top.chars:
-        top = container
-    highest = {element: element.points * (1 - element.link_density) for element in page.elements}
-    for element in reversed(page.elements[1:]):
-        highest[_container_of(element)] = max(highest[_container_of(element)], highest[element])
-    sentences = {block.element for block in page.blocks if block.text.endswith(SENTENCE_ENDS)}
-
-    def continues(sibling: _Element) -> bool:
-        is_strong = highest[sibling] >= max(SIBLING_POINTS, SIBLING_SHARE * highest[top])
-        is_alike = (sibling.tag, sibling.classes) == (top.tag, top.classes)
-        if best.article:
-            return is_strong and is_alike and top.tag == "article"
+        is_prose, is_alike = min(sibling.paragraphs, self.top.paragraphs) > 0, sibling.kind == self.top.kind
+        is_strong = is_prose and self.peaks[sibling] >= SIBLING_SHARE * self.scored.points[self.best]
+        if self.scored.settings[self.best].article:
+            return is_strong and is_alike and sibling.tag == "article"
         if sibling.tag in PROSE_PARTS:
-            return sibling.tag in HEADINGS or sibling in sentences or sibling.chars >= LOOSE_PARAGRAPH_CHARS
-        return is_strong or (is_alike and bool(top.classes or top.tag == "section"))
-
-    siblings = (element for element in page.elements[1:] if _container_of(element) is container)
-    return {top, *(sibling for sibling in siblings if sibling.link_density < MENU_LINK_DENSITY and continues(sibling))}
-
-
-def _article_text(page: _Page) -> str:
-    if not page.blocks:
-        return ""
-    _score(page)
-    kept = _chosen(page)
-    for element in page.elements:
-        is_menu = element.tag in ("ul", "ol", "div", "section") and element.link_density > MENU_LINK_DENSITY
-        if _container_of(element) in kept and (not is_menu or element.chars == _container_of(element).chars):
-            kept.add(element)
-    return "\n\n".join(block.text for block in page.blocks if block.element in kept)
+            opening = self.scored.page.blocks[sibling.start].text
+            return sibling.tag in HEADINGS or sibling.paragraphs > 0 or opening.endswith(SENTENCE_ENDS)
+        return is_strong or (is_alike and (sibling.kind in self.wrapper_kinds or sibling.tag == "section"))
+
+    def includes(self, part: Element) -> bool:
+        """Whether a part of a kept element stays. One that looks like clutter has to outscore the text beside it."""
+        weight, parent = self.scored.hints[part].weight, part.parent
+        if weight < TOPICAL and part.kind not in self.wrapper_kinds:
+            is_enough = part.paragraphs >= (1 if self.scored.settings[parent].article else 2)
+            is_enough &= not self.scored.hints[part].is_landmark
+            return is_enough and self.peaks[part] >= self.scored.points[self.best]
+        is_menu = part.tag in ("ul", "ol", "div", "section") and part.link_density > weight**2 * MENU_LINK_DENSITY
+        return not is_menu or part.chars == parent.chars
+
+    def elements(self) -> set[Element]:
+        """All elements whose own text is kept. Of an article's own header, that is the headline."""
+        siblings = self.top.parent.children if self.top.parent else []
+        kept = self.wrappers | set(filter(self.is_continued_by, siblings))
+        for part in self.scored.page.elements[1:]:
+            is_headline = part.tag in HEADINGS and "header" in " ".join(part.parent.kind) and part.parent.parent in kept
+            if (part.parent in kept and self.includes(part)) or (is_headline and self.scored.settings[part].article):
+                kept.add(part)
+        return kept
 
 
 def main_text(html: str) -> str:
-    """The blocks of one page's article, with white space reduced to single spaces, joined by blank lines.
-
-    An article inside a sidebar or widget counts only on a page that has no other.
-    """
-    html = html.removeprefix("\ufeff")
-    text = _article_text(page := _Page(html))
-    return _article_text(_Page(html, open_frames=True)) if page.has_framed_article and not text else text
+    """The blocks of one page's article, with white space reduced to single spaces, joined by blank lines."""
+    scored = ScoredPage(Page(html))
+    kept = _Article(scored, best).elements() if (best := scored.best()) else ()
+    return "\n\n".join(text for element, text in scored.page.blocks if element in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from hypothesis import settings as trials
 from hypothesis import strategies as st
 
 from tastegraph.llm import queries
-from tastegraph.llm.html_extraction import extract_main_text, main_text
+from tastegraph.llm.html_extraction import ScoredPage, extract_main_text, main_text
+from tastegraph.llm.html_hints import CLUTTER_WORDS, page_hints
+from tastegraph.llm.html_tree import HEADINGS, PROSE_PARTS, Page
 from tests.llm.corpus import sample, table
 from tests.support import data_dir, tuples
 
@@ -34,6 +36,15 @@ SURROUNDINGS = {
     "counted comments": f"<article>{{}}<div><div><h3>3 Responses</h3></div>{CHATTER * 3}</div></article>",
     "unnamed comments": f"<div>{{}}</div><div><h2>Comments:</h2>{CHATTER * 9}</div>",
     "teasers": f"<main>{{}}<section><h2>You may also like</h2>{CHATTER}</section></main>",
+    "state in a name": f'<article class="post comments-open">{{}}</article><div>{CHATTER}</div>',
+    "layout in a name": f'<div class="page header-fixed"><article>{{}}</article><div class="ad">{CHATTER}</div></div>',
+    "topic in a name": '<main><article class="post topic-social-media">{}</article></main><div>Printed 2020</div>',
+    "whole page in a form": f'<form id="aspnetForm"><div>{MENU}</div><div id="content">{{}}</div></form>',
+    "foreign comments": f"<div>{{}}</div><div><h3>Kommentare</h3>{CHATTER * 6}</div>",
+    "comments after a heading": f"<div>{{}}</div><h3>6 comentarios</h3><div>{f'<div>{CHATTER}</div>' * 6}</div>",
+    "signed comments": f"<div>{{}}</div><div><h3>Yorumlar</h3>{f'<div><b>Ada</b>{CHATTER}</div>' * 6}</div>",
+    "thread in an article": f"<article>{{}}<h3>Kommentare</h3>{f'<div>{CHATTER}</div>' * 6}</article>",
+    "related links": f'<article>{{}}<section id="related"><p><a href="/">A flood</a> and how it began.</section>',
     "scripts": '<title>T</title><script>var t="</p><p>no"</script><style>p{{}}</style><!-- <p>no --><![if x]>{}',
 }
 
@@ -63,6 +74,17 @@ PAGES = {
         [FIRST, SECOND, "Comments", "They begin with #."],
     ),
     "odd headline": (f"<div>Gazette</div><article><h2>No comment</h2>{STORY}</article>", ["No comment", FIRST, SECOND]),
+    "sections": (
+        f'<article>{STORY}<section id="discussion"><h2>T</h2><p>A.</section><section id="related-work">{STORY}',
+        [FIRST, SECOND, "T", "A.", FIRST, SECOND],
+    ),
+    "inline names": ('<p>See <a class="related-link" href="/">the mayor</a> for more', ["See the mayor for more"]),
+    "unlike wrappers": (
+        f'<div class="story-lead"><p>{FIRST}</div><div class="b"><div><p>{SECOND}</div></div><div class="c"><p>{FIRST}',
+        [FIRST, SECOND, FIRST],
+    ),
+    "misnamed body": (f'<article><p>By A.<div class="share">{STORY * 2}</div>', ["By A.", *[FIRST, SECOND] * 2]),
+    "only an advert": (f'<div class="ad">{CHATTER}</div><article></article><footer>{CHATTER * 3}</footer>', []),
     "only teasers": (f'<div class="sidebar"><article><h3>T</h3>{CHATTER}</article></div>', []),
     "only comments": (f'<div class="widget"><div id="comments"><div class="post-body">{CHATTER}', []),
     "deep": ("<div>" * 20_000 + "deep", ["deep"]),
@@ -95,6 +117,60 @@ def test_any_tag_soup_gives_trimmed_blocks(pieces):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
+wrappers = st.lists(
+    st.tuples(
+        st.sampled_from(["div", "section", "article", "main", "form"]),
+        st.sampled_from(["class", "id"]),
+        st.sampled_from(["{}", "{}-open", "post {}", "site-{}"]),
+        st.sampled_from(sorted(CLUTTER_WORDS)),
+    ),
+    max_size=4,
+)
+
+
+@trials(deadline=None, max_examples=500)
+@given(wrappers)
+def test_clutter_words_on_its_wrappers_never_cost_the_article(around):
+    page = STORY
+    for tag, attribute, name, word in around:
+        page = f'<{tag} {attribute}="{name.format(word)}">{page}</{tag}>'
+    assert main_text(f"<nav>{MENU}</nav>{page}<footer>{CHATTER * 2}</footer>") == f"{FIRST}\n\n{SECOND}"
+
+
+def by_recursion(page: Page) -> list[float]:
+    hints = page_hints(page)
+
+    def own_blocks(element):
+        yield from ((1, block) for block in page.blocks if block.element is element)
+        for part in (child for child in element.children if child.tag in PROSE_PARTS):
+            yield from ((hints[part].weight * weight, block) for weight, block in own_blocks(part))
+
+    def points(element, shares):
+        texts = [] if element.tag in PROSE_PARTS else [(weight, block.text) for weight, block in own_blocks(element)]
+        own = [weight * (min(len(text) / 25, 1) + min(len(text) / 100, 3) + text.count(",")) for weight, text in texts]
+        passing = [child for child in element.children if shares[1:] and hints[child].weight > 0.1]
+        return shares[0] * sum(own) + sum(hints[child].weight * points(child, shares[1:]) for child in passing)
+
+    def scores(element, trust, article):
+        trust *= hints[element].weight * (8 if hints[element].has_headline else 1)
+        article = element.tag if element.tag in ("article", "main") else article
+        holds_text = element.tag not in PROSE_PARTS and {b.element.tag for _, b in own_blocks(element)} - HEADINGS
+        bonus = {"article": 50, "main": 25}.get(article, 25 * hints[element].is_content)
+        earned = points(element, [1, 1 / 2, 1 / 6, 1 / 9, 1 / 12]) + bonus * bool(holds_text)
+        yield earned * (1 - element.link_density) * trust
+        for child in element.children:
+            yield from scores(child, trust, article)
+
+    return list(scores(page.elements[0], 1, None))
+
+
+@trials(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *SCRAPS[3:], STORY, MENU])))
+def test_scores_equal_those_of_a_plain_recursion(pieces):
+    scored = ScoredPage(page := Page("".join(pieces)))
+    assert [*map(scored.score, page.elements)] == pytest.approx(by_recursion(page))
+
+
 def test_the_sample_pages(spark):
     expected = []
     for page_id, url, page in sample("pages", "page_id", "url", "html"):
