@@ -2,13 +2,14 @@
 
 With all sets in one order, rarest shingle first, two similar sets share a shingle among the first few of each. So
 only these prefixes are joined. The length and positional filters run in the join and the suffix filter after it, and
-no pair is verified twice.
+no pair is verified twice. The filters work on hashes, and the verification on the shingles themselves.
 
 Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one shingle;
 one that is null or has no words has none and links with nothing. Rows without an id are left out, and of rows that
 share one the greatest text counts. Equal texts are joined as one, their ``original``: the lowest id.
 """
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.llm.components import connected_components
 from tastegraph.llm.frames import copy_classes, fingerprint, join_by_id, materialize_in_small_batches, one_row_per_id
-from tastegraph.llm.shingles import rare_first_sets
+from tastegraph.llm.shingles import rare_first_sets, shingle_set
 from tastegraph.operators.joins import tiled_join
 from tastegraph.sources.scratch import Stored, materialize, save_table, scratch_path, scratch_scope
 
@@ -58,23 +59,30 @@ def overlap_if_enough(a: np.ndarray, b: np.ndarray, needed: int) -> int:
     return found if found >= needed else 0
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Stored:
-    """``(doc_a, doc_b, similarity)`` for each candidate pair, with null for a similarity below the threshold."""
+def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction, width: int) -> Stored:
+    """``(doc_a, doc_b, similarity)`` for each candidate pair, with null for a similarity below the threshold.
+
+    Hashes can only refuse a pair. One that they let through is decided on the words of its texts.
+    """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles_of = functools.lru_cache(maxsize=2)(functools.partial(shingle_set, width=width))
         for batch in batches:
             sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
             needed = -(-sizes * threshold.numerator // (threshold.numerator + threshold.denominator))
             sides = ((shared.values.to_numpy() for shared in batch[name]) for name in ("shared_a", "shared_b"))
             overlap = np.fromiter(map(overlap_if_enough, *sides, needed), np.int64)
-            similarity = pa.array(overlap / (sizes - overlap), mask=overlap == 0)
+            first, second = (batch[name].cast(pa.binary()) for name in ("text_a", "text_b"))
+            for pair in np.flatnonzero(overlap).tolist():
+                overlap[pair] = len(shingles_of(first[pair].as_py()) & shingles_of(second[pair].as_py()))
+            similarity = pa.array(overlap / (sizes - overlap), mask=overlap < needed)
             yield batch.select(PAIR).append_column("similarity", similarity)
 
-    linkable = sets.where(F.size("shared") > 0).select("doc_id", "size", "shared")
     for side in "ab":
-        candidates = candidates.join(linkable.toDF(f"doc_{side}", f"size_{side}", f"shared_{side}"), f"doc_{side}")
+        names = (f"{name}_{side}" for name in ("doc", "size", "shared", "text"))
+        candidates = candidates.join(sets.select("doc_id", "size", "shared", "text").toDF(*names), f"doc_{side}")
     judged = candidates.mapInArrow(judge, "doc_a bigint, doc_b bigint, similarity double")
-    return materialize(judged, links=F.count("similarity"))
+    return materialize_in_small_batches(judged, links=F.count("similarity"))
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -142,7 +150,7 @@ def _undecided(postings: DataFrame, components: DataFrame, threshold: Fraction)
     return materialize(left, pairs=F.sum(F.when(F.col("is_outsider"), F.col("members").cast("double"))))
 
 
-def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _components(sets: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """The connected components of all links, without looking at pairs that are known to be connected.
 
     A group of near copies has the square of its size in links, yet one link per member connects it. So documents
@@ -154,7 +162,7 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     postings, tried, pairs_before = _postings(sets, threshold).withColumn("component", F.col("doc_id")), None, np.inf
     while True:
-        judged = _verify(_anchor_pairs(postings, tried, threshold), sets, threshold)
+        judged = _verify(_anchor_pairs(postings, tried, threshold), sets, threshold, width)
         tried = judged.frame if tried is None else tried.union(judged.frame)
         components = components_of(tried)
         left = _undecided(postings, components, threshold)
@@ -165,12 +173,12 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     if not pairs:
         return components
     candidates = _join_prefixes(postings.where("is_outsider"), postings, threshold)
-    judged = _verify(candidates.join(tried, PAIR, "left_anti"), sets, threshold)
+    judged = _verify(candidates.join(tried, PAIR, "left_anti"), sets, threshold, width)
     return components_of(tried.union(judged.frame)) if judged.totals["links"] else components
 
 
-def _prepare(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The sets of the distinct texts, and ``(doc_id, original)`` for their later copies."""
+def _prepare(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sizes of the distinct texts, the sets and texts of those that can link, and the later copies' originals."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs at least one word, and the threshold must lie in (0, 1]")
     rows = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
@@ -179,8 +187,10 @@ def _prepare(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFram
     classes = copy_classes(prints.frame, "doc_id")
     copies = classes.derive(classes.frame.where(F.col("doc_id") != F.col("original")).select("doc_id", "original"))
     distinct = join_by_id(rows, copies, "doc_id", "left_anti")
-    sets = rare_first_sets(distinct, prints.totals["text_bytes"] or 0, width, threshold)
-    return materialize_in_small_batches(sets).frame, copies.frame
+    sets = materialize_in_small_batches(rare_first_sets(distinct, prints.totals["text_bytes"] or 0, width, threshold))
+    linkable = sets.frame.where(F.size("shared") > 0)
+    texts = join_by_id(rows, materialize(linkable.select("doc_id")), "doc_id", "left_semi")
+    return sets.frame.select("doc_id", "size"), materialize(linkable.join(texts, "doc_id")).frame, copies.frame
 
 
 def _with_copies(originals: DataFrame, copies: DataFrame, name: str) -> DataFrame:
@@ -199,8 +209,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     spark, exact = docs.sparkSession, Fraction(threshold).limit_denominator()
     path = scratch_path(spark, "text-classes")
     with scratch_scope(spark):
-        sets, copies = _prepare(docs, width, exact)
-        placed = sets.join(_components(sets, exact).toDF("doc_id", "lowest"), "doc_id", "left")
+        sizes, sets, copies = _prepare(docs, width, exact)
+        placed = sizes.join(_components(sets, exact, width).toDF("doc_id", "lowest"), "doc_id", "left")
         component = F.coalesce("lowest", "doc_id").alias("component_id")
         originals = placed.select("doc_id", F.col("size").alias("n_shingles"), component)
         return save_table(_with_copies(materialize(originals).frame, copies, "component_id"), path).frame
@@ -225,10 +235,10 @@ class SimilarPairs:
 def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> SimilarPairs:
     """The whole join, for when the links themselves are wanted. Those of near copies grow with the square."""
     exact = Fraction(threshold).limit_denominator()
-    sets, copies = _prepare(docs, width, exact)
+    sizes, sets, copies = _prepare(docs, width, exact)
     postings = _postings(sets, exact).withColumn("component", F.col("doc_id"))
     # The smaller set of a pair needs a larger overlap, so a shorter prefix will do on one side.
     indexed = postings.where(_is_enough(F.col("rest"), 2 * F.col("size"), exact))
-    judged = _verify(_join_prefixes(indexed, postings, exact), sets, exact).frame
-    originals = sets.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("original"))
+    judged = _verify(_join_prefixes(indexed, postings, exact), sets, exact, width).frame
+    originals = sizes.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("original"))
     return SimilarPairs(judged.where(F.isnotnull("similarity")), _with_copies(originals, copies, "original"))

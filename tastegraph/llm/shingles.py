@@ -48,21 +48,54 @@ MESSAGES = "bucket int, block bigint, entries binary, frequencies binary, docume
 DOCUMENT = np.dtype([("doc_id", np.int64), ("size", np.int64)])
 
 
-def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of ``width`` words, or of all the words of a shorter text, and the number of its text."""
+def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
+    """Every run of ``width`` words of one text, or all the words of a shorter one."""
+    words = text.translate(LOWER_CASE).split()
+    return set(zip(*(words[skip:] for skip in range(min(width, len(words))))))
+
+
+def _with_spares(held: np.ndarray, clashing: np.ndarray) -> np.ndarray:
+    """Add an entry for each of the ``clashing`` ones: that of the next hash which its text does not have yet."""
+    taken = set(held[np.isin(held & SLOT, clashing & SLOT)].tolist())
+    for entry in clashing.tolist():
+        while entry in taken:
+            entry = (entry + 2**HASH_SHIFT) % 2**64
+        taken.add(entry)
+    return sorted_distinct(np.concatenate([held, np.fromiter(taken, np.uint64)]))
+
+
+def shingle_entries(texts: pa.Array, width: int) -> np.ndarray:
+    """The sorted entries of some texts, exactly one for each member of their ``shingle_set``.
+
+    Different shingles of a text that share a hash move on to the next free one, as in linear probing. So sizes are
+    exact, and two texts never have fewer entries in common than shingles.
+    """
     words = split_words(texts, LOWER_CASE)
     vocabulary = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
     starts = offsets_of(words.counts + width)
-    padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[ranges(starts[:-1], words.counts)] = word_hashes[words.codes]
+    codes = np.full(starts[-1] + width, -1, np.int32)
+    codes[ranges(starts[:-1], words.counts)] = words.codes
+    padded = np.fromiter([*map(xxhash.xxh3_64_intdigest, vocabulary), 0], np.uint64)[codes]
     hashes = np.zeros(starts[-1], np.uint64)
     for place in range(width):
         hashes ^= hashes >> 32
         hashes += padded[place : place + len(hashes)]
         hashes *= MULTIPLIER
+
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    return hashes[ranges(starts[:-1], counts)], np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
+    places = ranges(starts[:-1], counts)
+    entries = hashes[places] >> HASH_SHIFT << HASH_SHIFT | np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
+    order = np.argsort(entries)
+    entries, places = entries[order], places[order]
+    again = np.flatnonzero(entries[1:] == entries[:-1])
+    held, first, second = np.delete(entries, again), places[again], places[again + 1]
+    differs = np.any([codes[first + skip] != codes[second + skip] for skip in range(width)], axis=0)
+    if not differs.any():
+        return held
+    sharing = np.flatnonzero(np.isin(entries, entries[again[differs]]))
+    spelled = np.column_stack([entries[sharing].view(np.int64), codes[places[sharing, None] + np.arange(width)]])
+    clashing = np.unique(spelled, axis=0)[:, 0].astype(np.uint64)
+    return _with_spares(held, np.delete(clashing, run_bounds(clashing)[:-1]))
 
 
 def _messages(bucket: np.ndarray | int, block: np.ndarray | int, entries: pa.Array, **parts: pa.Array) -> pa.Table:
@@ -73,8 +106,7 @@ def _messages(bucket: np.ndarray | int, block: np.ndarray | int, entries: pa.Arr
 
 def _ask(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for block in slices(batches, "text"):
-        hashes, doc = shingle_hashes(block["text"], width)
-        held = sorted_distinct(hashes >> HASH_SHIFT << HASH_SHIFT | doc)
+        held = shingle_entries(block["text"], width)
         bounds = run_bounds(held >> HASH_SHIFT)
         entries, holders = held[bounds[:-1]], np.diff(bounds)
         summed = np.flatnonzero(holders > 1)
@@ -146,7 +178,7 @@ def rare_first_sets(docs: DataFrame, text_bytes: int, width: int, threshold: Fra
 
     ``size`` counts a document's distinct shingles, and ``commonness`` is their mean log frequency. ``shared`` lists
     those that other documents hold too, as numbers that ascend from rare to frequent. It is left empty if they are
-    too few for a similarity of ``threshold`` with anything. Shingles are told apart by 51 bits of their hash.
+    too few for a similarity of ``threshold`` with anything. The numbers are hashes, so they can overstate an overlap.
     """
     groups = group_count(docs.sparkSession, 2 * text_bytes)
     # A task that is run again has to cut its rows into the same blocks.

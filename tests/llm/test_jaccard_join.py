@@ -3,11 +3,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tastegraph.llm import jaccard_join, queries
+from tastegraph.llm import jaccard_join, queries, shingles
 from tastegraph.llm.jaccard_join import near_duplicate_classes, overlap_if_enough, similar_pairs, suffix_bound
 from tastegraph.llm.queries_sql import JACCARD_CLASSES
 from tastegraph.session import settings
@@ -93,5 +94,17 @@ def test_a_crowd_of_near_copies_takes_about_one_verification_per_member(spark, m
     assert len(set(verified)) == len(verified) < 3 * 2000
 
 
+def test_texts_whose_only_shingles_share_a_hash_stay_apart(spark):
+    docs = [(0, "w9151 w8647"), (1, "w12510 w7083")]
+    assert len(set(shingles.shingle_entries(pa.array([text for _, text in docs]), 5) >> shingles.HASH_SHIFT)) == 1
+    assert tuples(near_duplicate_classes(table(spark, docs))) == [(0, 1, 0), (1, 1, 1)]
+
+
+def test_sizes_and_classes_are_exact_even_with_a_hash_of_five_bits(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "MULTIPLIER", 2**59)
+    docs = [(doc_id, text) for doc_id, text in families()[:150] if len(text or "") < 1000]
+    assert tuples(near_duplicate_classes(table(spark, docs))) == by_all_pairs(docs)[0]
+
+
 def test_an_empty_table(spark):
     assert tuples(near_duplicate_classes(table(spark, []))) == []
