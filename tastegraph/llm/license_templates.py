@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that stands for a licence, and the share of its words that a document has to repeat."""
+    """A text that stands for a licence, and the share of its words that a document has to repeat.
+
+    Its ``keys`` are the passages that tell it from the notices of related licences. They must be there word for word.
+    """
 
     label: str
     text: str
     min_coverage: float = 1.0
+    keys: tuple[str, ...] = ()
 
 
 NOTICE_COVERAGE = 0.7
@@ -20,17 +24,48 @@ BASE_PHRASES = (
     Template("cc-by-nc", "CC BY-NC"),
 )
 
+# The label, title and version of each GNU licence, and what its notice calls the work.
+GNU_LICENSES = (
+    ("gpl-2", "GNU General Public License", "2", "program"),
+    ("gpl-3", "GNU General Public License", "3", "program"),
+    ("lgpl-2", "GNU Library General Public License", "2", "library"),
+    ("lgpl-2.1", "GNU Lesser General Public License", "2.1", "library"),
+    ("lgpl-3", "GNU Lesser General Public License", "3", "program"),
+    ("agpl-3", "GNU Affero General Public License", "3", "program"),
+)
+
+# Common identifiers of the SPDX licence list, with their labels. Suffixes such as "-only" and "-or-later" may follow.
+SPDX_IDS = {
+    "0BSD": "0bsd",
+    "AGPL-3.0": "agpl-3",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd-2-clause",
+    "BSD-3-Clause": "bsd-3-clause",
+    "BSL-1.0": "bsl-1",
+    "CC0-1.0": "cc0",
+    "EPL-1.0": "epl-1",
+    "EPL-2.0": "epl-2",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL-2.0": "lgpl-2",
+    "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3",
+    "MIT": "mit",
+    "MPL-1.1": "mpl-1.1",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+
 NAMES = (
-    Template("mit", "SPDX-License-Identifier: MIT"),
-    Template("apache-2", "SPDX-License-Identifier: Apache-2.0"),
-    Template("bsd-2-clause", "BSD 2-Clause"),
-    Template("bsd-3-clause", "BSD 3-Clause"),
-    Template("gpl-2", "GNU General Public License, version 2"),
-    Template("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
-    Template("gpl-3", "GNU General Public License, version 3"),
-    Template("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
+    *(Template(label, f"SPDX-License-Identifier: {name}") for name, label in SPDX_IDS.items()),
+    *(Template(label, f"{title}, version {version}") for label, title, version, _ in GNU_LICENSES),
+    *(Template(label, f"{title} v{version}") for label, title, version, _ in GNU_LICENSES),
     Template("lgpl", "GNU Lesser General Public License"),
     Template("agpl", "GNU Affero General Public License"),
+    Template("bsd-2-clause", "BSD 2-Clause"),
+    Template("bsd-3-clause", "BSD 3-Clause"),
     Template("mpl-2", "Mozilla Public License, version 2"),
     Template("cc0", "CC0 1.0 Universal"),
     Template("cc-by", "CC BY 4.0"),
@@ -71,10 +106,9 @@ Neither the name of the copyright holder nor the names of its contributors may b
 derived from this software without specific prior written permission.
 """
 
-_GPL = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
-version.
+_GNU = """
+This {} is free software: you can redistribute it and/or modify it under the terms of the {} as published by
+the Free Software Foundation, either version {} of the License, or (at your option) any later version.
 """
 
 _ISC = """
@@ -92,8 +126,10 @@ NOTICES = (
     Template("apache-2", _APACHE, NOTICE_COVERAGE),
     Template("bsd-2-clause", _BSD, NOTICE_COVERAGE),
     Template("bsd-3-clause", _BSD + _BSD_THIRD_CLAUSE, NOTICE_COVERAGE),
-    Template("gpl-2", _GPL.format(2), NOTICE_COVERAGE),
-    Template("gpl-3", _GPL.format(3), NOTICE_COVERAGE),
+    *(
+        Template(label, _GNU.format(work, title, version), NOTICE_COVERAGE, (title, f"version {version}"))
+        for label, title, version, work in GNU_LICENSES
+    ),
     Template("isc", _ISC, NOTICE_COVERAGE),
     Template("mpl-2", _MPL, NOTICE_COVERAGE),
 )

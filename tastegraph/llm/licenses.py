@@ -2,11 +2,12 @@
 
 A text is streamed through the automaton, which gives for each word the longest passage of any template that ends
 there. Long matches that follow each other in both the text and a template are chained into a covered span, so a notice
-is still found with a name filled in or a few words changed.
+is still found with a name filled in or a few words changed. Inserted words lower its coverage as missing ones do.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
+import bisect
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -126,20 +127,40 @@ def chains(matches: Sequence[Match], template_words: int, max_gap: int) -> Itera
     return ((matches[first], matches[last], covered[last]) for first, last in best.items())
 
 
+def _holds(matches: Sequence[Match], first: Match, last: Match, key: range) -> bool:
+    """Whether one of the matches from ``first`` to ``last`` has all these words of the template."""
+    within = matches[bisect.bisect_left(matches, (first.end,)) : bisect.bisect_left(matches, (last.end + 1,))]
+    return any(match.template_end - match.length <= key.start and key.stop <= match.template_end for match in within)
+
+
+def _fit(span: dict) -> tuple[int, float]:
+    inserted = span["end_word"] - span["first_word"] - span["covered"]
+    return span["covered"] - inserted, span["coverage"]
+
+
 def _mark_best(spans: list[dict]) -> list[dict]:
-    """Sort the spans, and unmark those that lie mostly within one that covers more: licences quote each other."""
+    """Sort the spans, and unmark those that lie mostly within one that fits better: licences quote each other."""
     spans.sort(key=lambda span: (span["first_word"], span["template"]))
     reaching: list[dict] = []
     for span in spans:
         reaching = [other for other in reaching if other["end_word"] > span["first_word"]]
         for other in reaching:
-            loser = min(span, other, key=lambda rival: (rival["covered"], rival["coverage"]))
+            loser = min(span, other, key=_fit)
             overlap = min(span["end_word"], other["end_word"]) - span["first_word"]
             loser["is_best"] &= 2 * overlap <= loser["end_word"] - loser["first_word"]
         reaching.append(span)
     return spans
 
 
+def _key_places(template: Template) -> list[range]:
+    """Which of a template's words each of its keys is."""
+    words, *keys = (text.encode().translate(ALPHANUMERIC).split() for text in (template.text, *template.keys))
+    starts = [next((at for at in range(len(words)) if words[at : at + len(key)] == key), None) for key in keys]
+    if None in starts:
+        raise ValueError(f"a key of the template for {template.label} is not part of its text")
+    return [range(start, start + len(key)) for start, key in zip(starts, keys)]
+
+
 class _Scanner:
     """The templates, numbered word by word, and their automaton."""
 
@@ -150,6 +171,7 @@ class _Scanner:
         self.templates, self.min_match, self.max_gap, self.vocabulary = templates, min_match, max_gap, words.vocabulary
         bounds = itertools.pairwise(offsets_of(words.counts))
         self.automaton = SuffixAutomaton([words.codes[start:stop].tolist() for start, stop in bounds])
+        self.keys = [*map(_key_places, templates)]
 
     def _matches(self, codes: np.ndarray, doc_starts: np.ndarray) -> dict[tuple[int, int], list[Match]]:
         """The matches by text and template. A word of no template resets the automaton, so short runs are skipped."""
@@ -172,9 +194,11 @@ class _Scanner:
         for (doc, number), matches in self._matches(apart, offsets_of(words.counts + 1) + 1).items():
             template, size = self.templates[number], len(self.automaton.sequences[number])
             for first, last, covered in chains(matches, size, self.max_gap):
-                score[doc] = max(score[doc], covered / size)
-                if covered / size >= template.min_coverage:
-                    span = {"template": number, "label": template.label, "covered": covered, "coverage": covered / size}
+                coverage = covered / (size + last.end - (first.end - first.length) - covered)
+                score[doc] = max(score[doc], coverage)
+                has_keys = all(_holds(matches, first, last, key) for key in self.keys[number])
+                if has_keys and coverage >= template.min_coverage:
+                    span = {"template": number, "label": template.label, "covered": covered, "coverage": coverage}
                     span |= {"first_word": first.end - first.length, "end_word": last.end, "is_best": True}
                     span |= {"template_first": first.template_end - first.length, "template_end": last.template_end}
                     spans[doc].append(span)
@@ -188,8 +212,10 @@ def scan_licenses(
 
     ``spans`` has every chain of matches of ``min_match`` words or more that covers enough of its template: the number
     of the template, its label, the ranges of words in text and template (from 0, ends excluded) and the words
-    ``covered``. Of spans in the same place, the one that covers most ``is_best``, or on a tie the first. ``labels``
-    are the sorted distinct labels of those. ``score`` is the highest coverage of any template, enough or not.
+    ``covered``. ``coverage`` is their share of the template's words and the inserted ones together. Of spans in the
+    same place, the one that fits best ``is_best``, or on a tie the first. ``labels`` are the sorted distinct labels of
+    those, without a family such as ``lgpl`` where its version is known. ``score`` is the highest coverage of any
+    template, enough or not.
 
     A null text has no words. Rows are scanned one by one, so null and repeated ids pass through.
     """
@@ -204,4 +230,5 @@ def scan_licenses(
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     scanned = rows.mapInArrow(scan, f"doc_id bigint, n_words bigint, spans {SPANS}, score double")
     labels = F.filter("spans", lambda span: span.is_best).label
-    return scanned.withColumn("labels", F.sort_array(F.array_distinct(labels)))
+    families = F.transform(labels, lambda label: F.regexp_extract(label, r"^(.+)-[0-9.]+$", 1))
+    return scanned.withColumn("labels", F.sort_array(F.array_except(labels, families)))

@@ -52,6 +52,39 @@ def test_similar_notices_are_told_apart(spark):
     assert labels == {number: [notice.label] for number, notice in enumerate(NOTICES)}
 
 
+def gnu_header(title: str, version: str) -> str:
+    """The header of a made-up source file."""
+    return f"""
+     * Gizmo is free software; you may redistribute it and/or
+     * modify it under the terms of the GNU {title}General Public
+     * License as published by the Free Software Foundation; either
+     * version {version} of the License, or (at your option) any later version.
+     * It comes WITHOUT ANY WARRANTY. See the GNU {title}General Public License for more details."""
+
+
+def test_each_gnu_licence_and_spdx_tag_gets_its_own_label(spark):
+    expected = {
+        gnu_header("", "2"): ["gpl-2"],
+        gnu_header("", "2").replace("Gizmo", "This library"): ["gpl-2"],
+        gnu_header("", "3"): ["gpl-3"],
+        gnu_header("", "1"): [],
+        gnu_header("Library ", "2"): ["lgpl-2"],
+        gnu_header("Lesser ", "2"): ["lgpl"],
+        gnu_header("Lesser ", "2.1"): ["lgpl-2.1"],
+        gnu_header("Lesser ", "3"): ["lgpl-3"],
+        gnu_header("Affero ", "3"): ["agpl-3"],
+        gnu_header("Imaginary ", "3"): [],
+        "// SPDX-License-Identifier: MPL-2.0": ["mpl-2"],
+        "# SPDX-License-Identifier: AGPL-3.0-only": ["agpl-3"],
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["lgpl-2.1"],
+        "SPDX-License-Identifier: GPL-3.0+": ["gpl-3"],
+        "Released under the GNU Affero General Public License v3.0.": ["agpl-3"],
+    }
+    found = tuples(scan_licenses(table(spark, list(enumerate(expected)))))
+    assert [row[4] for row in found] == list(expected.values())
+    assert all(score < 1 for _, _, _, score, labels in found if not labels)
+
+
 def test_matches_are_chained_across_small_edits_but_not_across_long_gaps(spark):
     notice = plain_words(NOTICES[0].text)
     edited = ["intro", *notice[:20], "acme", "widgets", *notice[23:50], *notice[52:], "outro"]
