@@ -1,7 +1,7 @@
 """Token ids as length-delimited binary records, with an offset index for shuffled reads.
 
-A folder holds shards in ascending order of ``doc_id``, and a Parquet table ``manifest`` that lists them. The manifest
-is written last, and only what it lists counts. All numbers are little-endian.
+A folder holds shards in the order of their records, and a Parquet table ``manifest`` that lists them. The manifest is
+written last, and only what it lists counts. All numbers are little-endian.
 
 ``shard-N.records`` has one frame per document::
 
@@ -11,7 +11,8 @@ is written last, and only what it lists counts. All numbers are little-endian.
     uint32  masked CRC-32 of the payload
 
 ``shard-N.index`` has three uint64 per frame: its offset, its length and the number of the shard's ids before it.
-Tasks reach the files through ``pyarrow.fs``, so the folder may be a shared mount, HDFS, S3 or GCS.
+Tasks reach the files through ``pyarrow.fs``, so the folder may be on any storage in ``ARROW_SCHEMES``. Arrow takes
+its credentials from the executors' environment, not from Hadoop's settings.
 """
 
 import itertools
@@ -20,7 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastegraph.functions.text import named
 from tastegraph.llm.arrays import SLICE_BYTES, as_blobs, as_lists, offsets_of, portions, run_bounds, slices
 from tastegraph.llm.frames import materialize_in_small_batches
 from tastegraph.llm.token_ids import TokenizerFile
@@ -45,6 +47,19 @@ MASK_DELTA = 0xA282EAD8
 
 SHARD_TEXT_BYTES = 64 * 2**20
 
+# The URI schemes of Spark, and those under which Arrow knows the same storage.
+ARROW_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
 
 def masked_checksum(data: bytes | memoryview) -> bytes:
     """The CRC-32 of the data, rotated right by 15 bits, plus ``MASK_DELTA``."""
@@ -72,10 +87,27 @@ def _record(doc_id: int | None, ids: np.ndarray) -> bytes:
     return frame(struct.pack(DOCUMENT, doc_id or 0, doc_id is not None, ids.itemsize) + ids.tobytes())
 
 
+def arrow_uri(path: str) -> str:
+    """Arrow's URI for a path that has one of Spark's schemes. Raises ``ValueError`` if Arrow cannot reach it."""
+    scheme, _, rest = path.partition(":")
+    if scheme.lower() not in ARROW_SCHEMES:
+        raise ValueError(f"token records cannot be kept on {scheme}: use one of {', '.join(ARROW_SCHEMES)}")
+    return f"{ARROW_SCHEMES[scheme.lower()]}:{quote(rest, safe='/:@')}"
+
+
 def _uri(spark: SparkSession, folder: str) -> str:
     """The folder as Spark resolves it, so that tasks find it wherever they run."""
+    if all(urlsplit(folder)[:2]):
+        return arrow_uri(folder.rstrip("/"))
     file_system, location = folders.locate(spark, folder)
-    return quote(file_system.makeQualified(location).toString(), safe="/:@")
+    return arrow_uri(file_system.makeQualified(location).toString())
+
+
+def require_new_folder(spark: SparkSession, folder: str) -> str:
+    """Refuse a folder that tasks cannot reach or that exists, and else return the URI under which they reach it."""
+    uri = _uri(spark, folder)
+    folders.require_absent(spark, folder)
+    return uri
 
 
 def _write_shard(
@@ -109,27 +141,33 @@ def _write_shard(
 
 
 def write_token_records(
-    docs: DataFrame, folder: str, tokenizer: TokenizerFile, end_id: int, shard_text_bytes: int = SHARD_TEXT_BYTES
+    docs: DataFrame,
+    folder: str,
+    tokenizer: TokenizerFile,
+    end_id: int,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    order_by: str = "doc_id",
 ) -> DataFrame:
     """Encode every ``(doc_id, text)`` row, append ``end_id`` and write the records to a new folder.
 
     Returns the manifest, ``(shard, n_records, n_tokens, start)``. A null or empty text is a record of the end id
-    alone. Every row is written, so a document that a mix repeats is repeated here. Rows that share an id are in the
-    order of their texts, and rows without one come last.
+    alone. Every row is written, so a document that a mix repeats is repeated here. Records ascend by the integer
+    column ``order_by``, then by id and text, with nulls last. Storage that tasks cannot reach is refused at once.
     """
     spark = docs.sparkSession
-    folders.require_absent(spark, folder)
+    uri = require_new_folder(spark, folder)
     file_system, location = folders.locate(spark, folder)
     file_system.mkdirs(location)
-    uri = _uri(spark, folder)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = named(order_by).cast("bigint").alias("turn")
+    rows = docs.select(turn, F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + DOCUMENT_BYTES)).first()[0] or 1
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / SLICE_BYTES))
-    by_id = F.asc_nulls_last("doc_id")
+    order = F.asc_nulls_last("turn"), F.asc_nulls_last("doc_id")
+    shard_count = max(busy_cores, math.ceil(size / shard_text_bytes))
     # Spark gathers a sample of the keys to choose the ranges, so whole texts must not be among them.
-    rows = rows.repartitionByRange(max(busy_cores, math.ceil(size / shard_text_bytes)), by_id, F.left("text", F.lit(8)))
-    shards = rows.sortWithinPartitions(by_id, "text").mapInArrow(
+    rows = rows.repartitionByRange(shard_count, *order, F.left("text", F.lit(8)))
+    shards = rows.sortWithinPartitions(*order, "text").mapInArrow(
         lambda batches: _write_shard(batches, uri, tokenizer, end_id), "shard string, n_records bigint, n_tokens bigint"
     )
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

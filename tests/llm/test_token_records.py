@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
+from pyarrow.fs import FileSystem
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tastegraph.llm import queries
 from tastegraph.llm.token_ids import TokenizerFile, tokenizer_path
-from tastegraph.llm.token_records import frame, read_token_records, unframe, write_token_records
+from tastegraph.llm.token_records import arrow_uri, frame, read_token_records, unframe, write_token_records
 from tests.llm.corpus import ODD_TEXTS, prose, sample, table
 from tests.support import data_dir, tuples
 
@@ -99,3 +100,12 @@ def test_damaged_unfinished_existing_and_empty_folders(spark, tmp_path, by_word)
         read_token_records(spark, str(tmp_path))
     write_token_records(table(spark, []), f"{tmp_path}/none", by_word, 1)
     assert tuples(read_token_records(spark, f"{tmp_path}/none")) == []
+
+
+def test_the_schemes_of_spark_are_mapped_to_those_of_arrow_or_refused_at_once(spark, by_word):
+    # The buckets and hosts are made up. Naming a region keeps Arrow from asking the network for it.
+    files, folder = FileSystem.from_uri(arrow_uri("s3a://corpus/token records") + "?region=eu-west-1")
+    assert (files.type_name, folder) == ("s3", "corpus/token records")
+    assert arrow_uri("hdfs://names:8020/out") == "hdfs://names:8020/out"
+    with pytest.raises(ValueError, match="cannot be kept on wasbs"):
+        write_token_records(table(spark, [(1, "a")]), "wasbs://corpus@store/out", by_word, 1)
