@@ -2,13 +2,14 @@
 
 A hash rotates a vector with sign flips and fast Hadamard transforms and names the nearest signed axis. Several hashes
 make the bucket of one table. A vector lives in one bucket per table and probes those that it missed most narrowly.
+Real embeddings share a direction and would crowd the buckets, so the number of hashes is tuned on a sample of them.
 
 A crowd of near copies has the square of its size in links. But vectors within half the threshold's angle of one centre
 all link with each other, so the links of such a clique are counted from one cosine per member.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.functions.numbers import bucket_of, each_bucket, is_finite
-from tastegraph.llm.arrays import as_lists, portions, run_bounds
+from tastegraph.functions.numbers import bucket_of, each_bucket, is_finite, unit_hash
+from tastegraph.llm.arrays import as_lists, portions, run_bounds, sorted_distinct
 from tastegraph.llm.components import as_stars, connected_components
 from tastegraph.llm.frames import apply_to_groups, copy_classes, fingerprint, group_count, join_by_id, one_row_per_id
 from tastegraph.operators.joins import lookup
@@ -35,6 +36,17 @@ RUNNERS_UP = 2
 BUCKETS_PER_VECTOR = 32
 TRIAL_PAIRS = 2000
 
+# So many vectors are collected to see how close unrelated ones are. The sample only chooses the number of hashes.
+SAMPLE_VECTORS = 1024
+
+# Buckets are split while a probe meets more vectors by chance than the first number. Where splitting gains little, it
+# has to pay for the further tables, at the second number of cosines for each probe.
+FEW_STRANGERS = 12
+COSINES_PER_PROBE = 512
+
+# A bucket keeps so many bits of its hashes, which leaves room for the number of its table.
+BUCKET_BITS = 48
+
 # So many numbers are rotated at a time, and so many cosines are worked out before their links are reduced.
 ROTATED_CELLS = 2**18
 COMPARED_CELLS = 2**19
@@ -44,6 +56,7 @@ CLIQUE_MARGIN = 1e-9
 
 BUCKET = ["dimension", "bucket"]
 TILE = [*BUCKET, "low_part", "high_part"]
+VISITS = "vec_id bigint, dimension int, bucket bigint, is_home boolean"
 LINKS = "vec_id bigint, links bigint, parent bigint"
 
 
@@ -62,6 +75,29 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _agreement(cosines: np.ndarray) -> np.ndarray:
+    """How often one hash agrees on two vectors with each of these cosines, by trial at a few of them."""
+    first, aside = np.random.default_rng(0).normal(size=(2, 4 * TRIAL_PAIRS, AXES))
+    tried = np.cos(np.linspace(np.pi / 2, 0, 13))
+    turned = (cosine * first + np.sqrt(1 - cosine**2) * aside for cosine in tried)
+    corners = np.array([np.hstack([second, -second]).argmax(axis=1) for second in turned])
+    return np.exp(np.interp(cosines, tried, np.log(np.mean(corners == corners[-1], axis=1))))
+
+
+def _hashes_for(sample: Sequence[np.ndarray], vectors: int, threshold: float, hashes: int) -> int:
+    """Add hashes for as long as they spare many cosines between vectors that are as close as those of the sample."""
+    edges = np.linspace(-1, threshold, 201)
+    pairs = sum((np.histogram(units @ units.T, edges)[0] for units in sample), np.zeros(len(edges) - 1))
+    *by_chance, at_threshold = _agreement(np.append((edges[:-1] + edges[1:]) / 2, threshold))
+    per_vector = pairs * vectors / max(sum(map(len, sample)), 1) ** 2
+    while True:
+        met, then_met = (per_vector @ np.power(by_chance, count) for count in (hashes, hashes + 1))
+        spares_many = met > FEW_STRANGERS and then_met / at_threshold < 0.6 * met
+        if not spares_many and (COSINES_PER_PROBE + then_met) / at_threshold >= 0.99 * (COSINES_PER_PROBE + met):
+            return hashes
+        hashes += 1
+
+
 @dataclass(frozen=True)
 class CrossPolytope:
     """A family of ``tables`` hash tables. Each joins ``hashes`` hashes and is looked up in ``probes`` buckets."""
@@ -76,12 +112,14 @@ class CrossPolytope:
             raise ValueError(f"there must be a table, and 1 to {1 + RUNNERS_UP * self.hashes} probes")
 
     @classmethod
-    def tuned(cls, vectors: int, threshold: float, recall: float) -> "CrossPolytope":
+    def tuned(cls, vectors: int, threshold: float, recall: float, sample: Sequence[np.ndarray] = ()) -> "CrossPolytope":
         """Enough hashes to keep so many vectors apart, and enough tables for the ``recall`` right at the threshold.
 
-        What one table finds is tried out on random pairs at that angle; after the rotations all such pairs are alike.
+        ``sample`` has some of them, as a matrix of unit vectors for each length. What one table finds is tried out on
+        random pairs at the threshold; after the rotations all such pairs are alike, wherever the vectors lie.
         """
-        family = cls(1, max(2, math.ceil(math.log(BUCKETS_PER_VECTOR * max(vectors, 1), 2 * AXES))))
+        spread_evenly = max(2, math.ceil(math.log(BUCKETS_PER_VECTOR * max(vectors, 1), 2 * AXES)))
+        family = cls(1, _hashes_for(sample, vectors, threshold, spread_evenly))
         first, aside = map(_unit_rows, np.random.default_rng(0).normal(size=(2, TRIAL_PAIRS, 4 * AXES)))
         aside = _unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
         second = threshold * first + math.sqrt(1 - threshold**2) * aside
@@ -102,12 +140,13 @@ class CrossPolytope:
                 rotated = hadamard(rotated * signs)
             coordinates = rotated.T.reshape(rotated.shape[2], -1)[:, :needed]
             found.append(self._nearest_corners(coordinates.reshape(-1, self.tables, self.hashes, AXES)))
-        return np.concatenate(found) * self.tables + np.arange(self.tables)[:, None]
+        return np.concatenate(found) % 2**BUCKET_BITS * self.tables + np.arange(self.tables)[:, None]
 
     def _nearest_corners(self, coordinates: np.ndarray) -> np.ndarray:
         axes = np.argsort(-np.abs(coordinates), axis=-1)[..., : 1 + RUNNERS_UP]
         values = np.take_along_axis(coordinates, axes, axis=-1)
-        digits = (2 * axes + (values < 0)) * (2 * AXES) ** np.arange(self.hashes)[:, None]
+        factors = np.random.default_rng(self.seed).integers(2**BUCKET_BITS, size=(self.hashes, 1)) | 1
+        digits = (2 * axes + (values < 0)) * factors
         home = digits[..., 0].sum(axis=-1, keepdims=True)
         swaps = (digits[..., 1:] - digits[..., :1]).reshape(len(home), self.tables, -1)
         margins = (np.abs(values[..., :1]) - np.abs(values[..., 1:])).reshape(swaps.shape)
@@ -128,10 +167,15 @@ def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
             yield rows, _unit_rows(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], family: CrossPolytope) -> Iterator[pa.RecordBatch]:
+def _visits(batches: Iterator[pa.RecordBatch], family: CrossPolytope) -> Iterator[pa.RecordBatch]:
+    """``VISITS``: one row for each bucket that a vector probes."""
+    each = family.tables * family.probes
     for rows, units in _by_dimension(batches):
-        buckets = family.buckets(units)
-        yield rows.append_column("buckets", as_lists(buckets.ravel(), np.arange(len(rows) + 1) * buckets[0].size))
+        for some in portions(np.full(len(rows), each), COMPARED_CELLS):
+            buckets = family.buckets(units[some]).ravel()
+            visitors = rows.select(["vec_id", "dimension"])[some].take(np.arange(len(buckets)) // each)
+            is_home = np.arange(len(buckets)) % family.probes == 0
+            yield visitors.append_column("bucket", pa.array(buckets)).append_column("is_home", pa.array(is_home))
 
 
 def _normalized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,17 +223,20 @@ def _is_first_meeting(buckets: np.ndarray, visitor: np.ndarray, resident: np.nda
     return is_first
 
 
-def _verify_tiles(tiles: pa.Table, tables: int, threshold: float) -> pa.Table:
+def _verify_tiles(tiles: pa.Table, family: CrossPolytope, threshold: float) -> pa.Table:
     """``(vec_id, links, parent)``: each vector's links in these tiles, and stars that connect what they connect.
 
     A pair can meet in many buckets. It counts in the first table only, and there once if each probes the other.
-    Pairs within a clique have been counted already.
+    Pairs within a clique have been counted already. The few vectors with a link are hashed again to tell that, which
+    is cheaper than sending every vector's buckets along.
     """
     tiles = tiles.sort_by([(name, "ascending") for name in TILE]).combine_chunks()
     ids, copies, clique, bucket = (tiles[name].to_numpy() for name in ("vec_id", "copies", "clique", "bucket"))
     is_home, is_diagonal = tiles["is_home"].to_numpy(), pc.equal(tiles["low_part"], tiles["high_part"]).to_numpy()
     is_low = pc.equal(tiles["part"], tiles["low_part"]).to_numpy()
-    buckets = pc.list_flatten(tiles["buckets"]).to_numpy().reshape(len(tiles), tables, -1)
+    _, first_rows, vector_of = np.unique(ids, return_index=True, return_inverse=True)
+    buckets = np.zeros((len(first_rows), family.tables, family.probes), np.int64)
+    is_hashed = np.zeros(len(first_rows), dtype=bool)
     vectors = tiles["embedding"].chunk(0)
     values, offsets = vectors.values.to_numpy(), vectors.offsets.to_numpy()
 
@@ -207,14 +254,21 @@ def _verify_tiles(tiles: pa.Table, tables: int, threshold: float) -> pa.Table:
         low, high = rows[is_low[rows]], rows[~is_low[rows]]
         return np.hstack([compare(low, high), compare(high, low)])
 
+    def hash_again(wanted: np.ndarray) -> None:
+        new = sorted_distinct(wanted[~is_hashed[wanted]])
+        for rows, units in _by_dimension(tiles.take(first_rows[new]).append_column("number", [new]).to_batches()):
+            buckets[rows["number"].to_numpy()] = family.buckets(units)
+        is_hashed[new] = True
+
     bounds = run_bounds(*(tiles[name].to_numpy() for name in TILE))
     links, parent = np.zeros(len(tiles), np.int64), ids.copy()
     for some in portions(np.diff(bounds) ** 2, COMPARED_CELLS):
         a, b = pairs = np.hstack([*map(close_pairs, bounds[some], bounds[1:][some])])
         a, b = pairs = pairs[:, clique[a] != clique[b]]
-        a, b = pairs = pairs[:, _is_first_meeting(buckets, a, b, bucket[a] % tables)]
-        table = bucket[a] % tables
-        a, b = pairs[:, (ids[a] < ids[b]) | ~_probes_home(buckets[b, table], buckets[a, table])]
+        hash_again(vector_of[pairs.ravel()])
+        a, b = pairs = pairs[:, _is_first_meeting(buckets, vector_of[a], vector_of[b], bucket[a] % family.tables)]
+        table = bucket[a] % family.tables
+        a, b = pairs[:, (ids[a] < ids[b]) | ~_probes_home(buckets[vector_of[b], table], buckets[vector_of[a], table])]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         children, centres = as_stars(a, b)
@@ -249,31 +303,37 @@ def _tiles(members: DataFrame) -> DataFrame:
     return tiles.drop("core", "outer_parts", "parts", "other")
 
 
-def _search(hashed: Stored, family: CrossPolytope, threshold: float) -> DataFrame:
+def _search(distinct: Stored, family: CrossPolytope, threshold: float) -> DataFrame:
     """Verify within the buckets. Only ids are sent to all of them; vectors follow where a resident has company."""
-    spark, tables = hashed.frame.sparkSession, family.tables
+    spark = distinct.frame.sparkSession
     part_rows = max(1, math.isqrt(task_rows(spark)) // 4)
     is_crowded = F.col("size") > part_rows
-    visits = hashed.frame.select("vec_id", "dimension", F.posexplode("buckets").alias("probe", "bucket"))
-    visits = visits.select("vec_id", *BUCKET, (F.col("probe") % family.probes == 0).alias("is_home"))
+    visits = materialize(distinct.frame.mapInArrow(lambda batches: _visits(batches, family), VISITS)).frame
     sizes = visits.groupBy(*BUCKET).agg(F.count("*").alias("size"), F.bool_or("is_home").alias("is_inhabited"))
     shared = sizes.where(F.col("is_inhabited") & (F.col("size") > 1)).select(*BUCKET, "size")
     shared = materialize(shared, crowded=F.count_if(is_crowded))
 
     within = small_table(spark, [], LINKS)
     if shared.totals["crowded"]:
-        within = _cliques(hashed.frame, lookup(visits, shared.frame.where(is_crowded), BUCKET), threshold)
+        within = _cliques(distinct.frame, lookup(visits, shared.frame.where(is_crowded), BUCKET), threshold)
     cliques = within.select("vec_id", F.col("parent").alias("clique"))
     layout = _lay_out(shared.frame, visits.join(cliques, "vec_id"), part_rows)
 
-    vectors = hashed.frame.join(cliques, "vec_id", "left").withColumn("clique", F.coalesce("clique", "vec_id"))
+    vectors = distinct.frame.join(cliques, "vec_id", "left").withColumn("clique", F.coalesce("clique", "vec_id"))
     members = visits.join(layout.frame.drop("tile_rows"), BUCKET).join(vectors.drop("dimension"), "vec_id")
-    groups = group_count(spark, (layout.totals["tile_rows"] or 0) * hashed.size / max(hashed.rows, 1))
+    groups = group_count(spark, (layout.totals["tile_rows"] or 0) * distinct.size / max(distinct.rows, 1))
     tiles = _tiles(members).withColumn("group", bucket_of(groups, *TILE))
-    between = apply_to_groups(tiles, "group", groups, lambda group: _verify_tiles(group, tables, threshold), LINKS)
+    between = apply_to_groups(tiles, "group", groups, lambda group: _verify_tiles(group, family, threshold), LINKS)
     return between.union(within)
 
 
+def _sample(distinct: Stored) -> list[np.ndarray]:
+    """Up to ``SAMPLE_VECTORS`` unit vectors, drawn by their ids, as one matrix for each length."""
+    drawn = distinct.frame.where(unit_hash("vec_id") * distinct.rows < 2 * SAMPLE_VECTORS)
+    rows = drawn.orderBy(unit_hash("vec_id")).limit(SAMPLE_VECTORS).toArrow()
+    return [units for _, units in _by_dimension(rows.combine_chunks().to_batches())]
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999, family: CrossPolytope | None = None
 ) -> DataFrame:
@@ -299,12 +359,10 @@ def near_duplicate_vectors(
         original, copies = F.coalesce("original", "vec_id"), F.coalesce("copies", F.lit(1))
         distinct = join_by_id(usable, classes, "vec_id", "left").where(original == F.col("vec_id"))
         dimension = F.size("embedding").alias("dimension")
-        distinct = distinct.select("vec_id", copies.alias("copies"), "embedding", dimension)
+        distinct = materialize(distinct.select("vec_id", copies.alias("copies"), "embedding", dimension))
 
-        family = family or CrossPolytope.tuned(prints.rows, threshold, recall)
-        schema = distinct.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
-        hashed = materialize(distinct.mapInArrow(lambda batches: _hashed(batches, family), schema))
-        found = materialize(_search(hashed, family, threshold)).frame
+        family = family or CrossPolytope.tuned(distinct.rows, threshold, recall, _sample(distinct))
+        found = materialize(_search(distinct, family, threshold)).frame
 
         counts = materialize(found.groupBy(F.col("vec_id").alias("id")).agg(F.sum("links").alias("links"))).frame
         components = connected_components(found.select("vec_id", "parent").distinct())

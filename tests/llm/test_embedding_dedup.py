@@ -83,6 +83,36 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not any(links[one] for one in range(1000, 1500))
 
 
+def leaning_one_way(count: int, rng: np.random.Generator) -> np.ndarray:
+    """Unrelated vectors that have a cosine of about 0.7 with each other."""
+    return turned(np.ones((count, 64)), math.sqrt(0.7), rng)
+
+
+def test_five_times_the_vectors_with_a_shared_direction_take_under_ten_times_the_cosines():
+    rng, cosines = np.random.default_rng(7), []
+    for count in (4000, 20_000):
+        vectors = leaning_one_way(count, rng)
+        buckets = CrossPolytope.tuned(count, 0.95, 0.999, [vectors[:1024]]).buckets(vectors)
+        homes, probes = np.sort(buckets[..., 0], axis=None), np.sort(buckets, axis=None)
+        cosines.append((homes.searchsorted(probes, "right") - homes.searchsorted(probes)).sum())
+    assert cosines[1] < min(10 * cosines[0], 0.1 * 20_000**2 / 2)
+
+
+def test_recall_among_vectors_with_a_shared_direction(spark, monkeypatch):
+    rng, families, search = np.random.default_rng(8), [], embedding_dedup._search
+
+    def recording(distinct, family, threshold):
+        families.append(family)
+        return search(distinct, family, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_search", recording)
+    first = leaning_one_way(1500, rng)
+    vectors = np.vstack([first, turned(first[:1000], 0.950001, rng)])
+    links = keyed(near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist())), VECTORS)), "vec_id", "n_links")
+    assert 0.99 <= np.mean([links[one] for one in range(1000)]) <= max(links.values()) == 1
+    assert families[0].hashes > CrossPolytope.tuned(len(vectors), 0.95, 0.999).hashes
+
+
 def test_more_vectors_get_finer_buckets_and_more_tables():
     small, large = (CrossPolytope.tuned(count, 0.95, 0.999) for count in (10**4, 10**11))
     assert small.hashes < large.hashes and small.tables < large.tables
