@@ -8,6 +8,7 @@ is just as close to the language's mirror, the prototype of the same texts writt
 """
 
 import hashlib
+import math
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,12 @@ GAP = 0
 # So many bits can be added up in a byte.
 BUNDLE_ROWS = 255
 
+# A long text in a learned language has a score and a margin of at least about so much. A shorter one falls behind with
+# the root of its share of trigrams, where so many count as half. Texts are presumed to be language at these odds.
+FULL_EVIDENCE = 0.14
+HALF_WAY_TRIGRAMS = 25
+ODDS_FOR_LANGUAGE = 100
+
 
 class _Encoder:
     """Turns texts into vectors. Signs are packed as bits, where binding by multiplication is an exclusive or.
@@ -123,6 +130,21 @@ def _add_prototypes(parts: pa.Table) -> pa.Table:
     return pa.table({"lang": parts["lang"][:1], **totals})
 
 
+def reads_as_language(dimensions: int = DIMENSIONS) -> Column:
+    """Whether a row of ``LanguageProfiles.identify`` is likelier to be text in a learned language than anything else.
+
+    Unknown scripts have no score and random letters no margin, up to the noise of one and of two random projections.
+    Language has more of both the more trigrams it has. So the bar rises smoothly with the length of a text, from one
+    that a single word cannot miss to one that noise does not reach. A text without letters is no language.
+    """
+    expected = FULL_EVIDENCE * F.sqrt(F.col("n_trigrams") / (F.col("n_trigrams") + HALF_WAY_TRIGRAMS))
+
+    def is_likelier(evidence: str, variance: float) -> Column:
+        return expected * (F.col(evidence) - expected / 2) / variance >= -math.log(ODDS_FOR_LANGUAGE)
+
+    return (F.col("n_trigrams") > 0) & is_likelier("score", 1 / dimensions) & is_likelier("margin", 2 / dimensions)
+
+
 @dataclass(frozen=True)
 class LanguageProfiles:
     """The languages in sorted order, and one row of ``prototypes`` and of ``mirrors`` for each."""
@@ -169,18 +191,21 @@ class LanguageProfiles:
         ``score`` is the cosine with that language's prototype, or 0 if it is negative. A tie goes to the first language
         in sorted order. A text that is null or has no letter gets ``und`` and 0, as all do if no language was learned.
         ``margin`` is by how much that cosine exceeds the one with the language's mirror: about 0 for random letters,
-        and 0 for ``und``. Rows are judged one by one, so null and repeated ids pass through.
+        and 0 for ``und``. ``n_trigrams`` counts the distinct ones. Rows are judged one by one, so null and repeated
+        ids pass through.
         """
         labels, dimensions = np.array([*self.languages, UNDETERMINED], dtype=object), self.prototypes.shape[1]
         units, mirrors = (rows / np.linalg.norm(rows, axis=1)[:, None] for rows in (self.prototypes, self.mirrors))
-        verdict = StructType().add("lang_pred", "string").add("score", "double").add("margin", "double")
+        verdict = StructType.fromDDL("lang_pred string, score double, margin double, n_trigrams bigint")
         keep = [name for name in keep if name not in verdict.names]
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = _Encoder(dimensions)
             for batch in slices(batches, "text"):
                 best, score, margin = np.full(len(batch), -1), np.zeros(len(batch)), np.zeros(len(batch))
+                sizes = np.zeros(len(batch), np.int64)
                 for row, ngrams in enumerate(encoder.ngrams(batch["text"])):
+                    sizes[row] = len(ngrams)
                     if len(ngrams) and len(units):
                         vector = encoder.bundle(ngrams).astype(np.float64)
                         vector /= np.sqrt(vector @ vector)
@@ -189,7 +214,7 @@ class LanguageProfiles:
                         margin[row] = score[row] - mirrors[best[row]] @ vector
                 judged = batch.select(keep).append_column("lang_pred", pa.array(labels[best], pa.string()))
                 judged = judged.append_column("score", pa.array(score.clip(0, 1)))
-                yield judged.append_column("margin", pa.array(margin))
+                yield judged.append_column("margin", pa.array(margin)).append_column("n_trigrams", pa.array(sizes))
 
         schema = StructType([*docs.select(*keep).schema, *verdict])
         return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(judge, schema)

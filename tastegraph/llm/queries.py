@@ -96,7 +96,7 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents as records of token ids, and report on each record as it is read back."""
-    return stages.write_tokens(spark, _documents(spark, data_dir), data_dir, out_dir)
+    return stages.write_tokens(spark, _documents(spark, data_dir).select("doc_id", "text"), data_dir, out_dir)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

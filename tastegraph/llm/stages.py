@@ -1,28 +1,29 @@
 """The corpus operators as stages of a pipeline. Each takes ``(spark, docs, data_dir)``.
 
-All but ``write_tokens`` return rows of ``docs`` unchanged, with any extra columns. The stages that decide by id leave
-out rows without one and take the greatest of the rows that share one. An empty table gives an empty table.
+All but ``write_tokens`` return rows of ``docs`` unchanged, with extra columns of any name and texts of any length.
+The stages that decide by id leave out rows without one and take the greatest of the rows that share one. An empty table
+gives an empty table.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.functions.text import named
 from tastegraph.llm.decontamination import contamination
 from tastegraph.llm.frames import join_by_id, one_row_per_id
 from tastegraph.llm.inputs import cycling_weights, read_corpus_table
 from tastegraph.llm.jaccard_join import near_duplicate_classes
-from tastegraph.llm.language import DIMENSIONS, LanguageProfiles
+from tastegraph.llm.language import LanguageProfiles, reads_as_language
 from tastegraph.llm.mixing import mix_sources
 from tastegraph.llm.token_ids import TokenizerFile, tokenizer_path
 from tastegraph.llm.token_records import read_token_records, write_token_records
 from tastegraph.sources.scratch import materialize, new_path
 
-# The cosine of two unrelated profiles has a standard deviation of 1 / sqrt(dimensions). A match needs three of them.
-MIN_LANGUAGE_SCORE = 3 / DIMENSIONS**0.5
-# One common trigram scores about as much, so a text with fewer letters than this can miss it in a known language.
-MIN_LETTERS_TO_REJECT = 8
-# A few words may read as well backwards as forwards. From this length on, a text needs a margin of that size too.
-MIN_LETTERS_FOR_MARGIN = 200
+# The column in which the mix hands its order on to the records. It replaces any that has this name.
+MIX_ORDER = "mix_order"
+BLOCK_WORDS = 2048
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -32,24 +33,23 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_by_id(docs, materialize(unwanted.select("doc_id")), "doc_id", "left_anti").to(docs.schema)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that resemble none of them more than by chance.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the languages from the labelled documents, and keep the texts in any of them, or in those asked for.
 
-    Null texts, texts without a letter and long strings of random letters go. Texts with too few letters to judge by
-    stay, and if no document is labelled, so do all that have a letter.
+    Null texts, texts without a letter, unknown scripts and random letters go, as ``reads_as_language`` decides. If no
+    document is labelled, all that have a letter stay. Asking for a language that no label names raises ``ValueError``.
     """
     profiles = LanguageProfiles.fit(docs)
+    if (unknown := set(languages or ()).difference(profiles.languages)) and not docs.isEmpty():
+        raise ValueError(f"no document is labelled as {', '.join(sorted(unknown))}")
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     names = [name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)]
     judged = profiles.identify(docs.toDF(*names), keep=names)
-    letters = F.regexp_count("text", F.lit(r"\p{L}"))
-    is_kept = (
-        F.when(F.col("score") < MIN_LANGUAGE_SCORE, letters.between(1, MIN_LETTERS_TO_REJECT - 1))
-        .when(F.col("margin") < MIN_LANGUAGE_SCORE, letters < MIN_LETTERS_FOR_MARGIN)
-        .otherwise(True)
-    )
-    return judged.where(is_kept).select(*names).toDF(*docs.columns)
+    is_wanted = F.col("lang_pred").isin(list(profiles.languages if languages is None else languages))
+    return judged.where(is_wanted & reads_as_language()).select(*names).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,24 +65,28 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it, from never to three times, under its own id.
+    """Give each document as often as the mix takes it, from never to three times, each time with its ``MIX_ORDER``.
 
-    Documents stay whole: the one at which a source's stream ends counts if at least half of it is taken. Texts without
-    words are never taken.
+    Documents stay whole and stand where the schedule has their middle word. So the one at which a source's stream ends
+    counts if at least half of it is taken. Texts without words are never taken.
     """
-    docs = one_row_per_id(docs, "doc_id")
-    mixed = mix_sources(docs, cycling_weights(docs)).documents
-    times = F.round(F.try_divide("taken", "size")).cast("int")
-    turns = materialize(mixed.select(F.explode(F.array_repeat("doc_id", times)).alias("doc_id")))
-    return join_by_id(docs, turns, "doc_id", "inner").to(docs.schema)
+    docs = one_row_per_id(docs.drop(MIX_ORDER), "doc_id")
+    mix = mix_sources(docs, cycling_weights(docs), block_words=BLOCK_WORDS)
+    pieces = mix.pieces.join(mix.documents.select("doc_id", "size"), "doc_id")
+    to_middle = F.ceil(F.col("size") / 2) - 1 - F.col("first_word")
+    order = (F.col("slot") * BLOCK_WORDS + F.col("place") + to_middle).alias(MIX_ORDER)
+    turns = materialize(pieces.where(to_middle.between(0, F.col("n_words") - 1)).select("doc_id", order))
+    return join_by_id(docs, turns, "doc_id", "inner").select(*map(named, docs.columns), MIX_ORDER)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every row as a record of token ids, and return ``(doc_id, start, n_tokens, ids_crc32)`` from the files.
 
-    They go to ``out_dir``, by default a new folder under the checkpoint folder. A null text is an empty one.
+    Records follow ``MIX_ORDER`` if the rows have it, and else their ids. They go to ``out_dir``, by default a new
+    folder under the checkpoint folder. A null text is an empty one.
     """
     folder = out_dir or new_path(spark, "token-records")
-    write_token_records(docs, folder, TokenizerFile.load(tokenizer_path(VOCABULARY), by_word=True), END_ID)
+    tokenizer = TokenizerFile.load(tokenizer_path(VOCABULARY), by_word=True)
+    write_token_records(docs, folder, tokenizer, END_ID, order_by=MIX_ORDER if MIX_ORDER in docs.columns else "doc_id")
     records = read_token_records(spark, folder, packed=True)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

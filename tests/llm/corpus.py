@@ -15,8 +15,9 @@ from tests.support import data_dir
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
-# Names that the operators use for columns of their own.
+# Names that the operators use for columns of their own, and names that need quoting.
 CLASHING = "size count score rank before bucket block original copies print_low row lines runs n_words taken".split()
+CLASHING += ["strength", "turn", "draw", "meta.url", "a `b` c"]
 
 ODD_TEXTS = [None, "", " \t\n\r ", "?!", "one", "ÉCOLE Straße 東京 😀 a b c\x1fd\x0be\x00f", "x" * 70_000]
 

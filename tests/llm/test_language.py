@@ -1,3 +1,5 @@
+import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -36,10 +38,28 @@ def test_odd_rows_are_judged_one_by_one(spark, profiles):
     rows = [(1, None), (2, ""), (3, "12 \u0301 !?"), (4, "THE DOG " * 50_000), *[(5, "Лиса!")] * 2, (None, "über den")]
     found = tuples(profiles.identify(table(spark, rows)))
     assert [lang for _, lang, *_ in found] == ["de", "und", "und", "und", "en", "ru", "ru"]
-    assert all((score == 0) == (margin == 0) == (lang == "und") for _, lang, score, margin in found)
+    assert all((score == 0) == (margin == 0) == (lang == "und") for _, lang, score, margin, _ in found)
     assert profiles.languages == ("de", "en", "ru")
 
 
+def plain_profile(text: str) -> np.ndarray:
+    def signs(letter: str, place: int) -> np.ndarray:
+        bits = np.unpackbits(np.frombuffer(hashlib.shake_128(letter.encode()).digest(512), np.uint8))
+        return np.roll(1 - 2 * bits.astype(int), 8 * place)
+
+    spaced = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+    return sum(signs(a, 0) * signs(b, 1) * signs(c, 2) for a, b, c in set(zip(spaced, spaced[1:], spaced[2:])))
+
+
+def test_languages_and_scores_equal_those_of_plain_vectors_of_signs(spark, profiles):
+    prototypes = {lang: plain_profile(text) for text, lang in LABELLED[:3]}
+    texts, expected = ["The dog, the fox.", "Über den Hund 12 gehen", "рыжая собака!", "zzz qqq"], []
+    for number, vector in enumerate(map(plain_profile, texts)):
+        cosines = [(vector @ own / np.sqrt((vector @ vector) * (own @ own)), lang) for lang, own in prototypes.items()]
+        expected.append((number, max(cosines)[1], pytest.approx(max(0, max(cosines)[0]))))
+    assert [row[:3] for row in tuples(profiles.identify(table(spark, list(enumerate(texts)))))] == expected
+
+
 def test_binding_tells_letter_orders_apart_and_ignores_what_lies_between_words():
     encoder = _Encoder(4096)
     plain, dressed, reverse = map(encoder.bundle, encoder.ngrams(pa.array(["abc def", "ABC, 12 def!", "fed cba"])))
@@ -66,5 +86,5 @@ def test_ties_and_empty_tables(spark, profiles):
     untrained = LanguageProfiles.fit(table(spark, [], "text string, lang string"))
     docs = table(spark, [(1, "the dog")])
     assert keyed(tied.identify(docs), "doc_id", "lang_pred") == {1: "a"}
-    assert tuples(untrained.identify(docs)) == [(1, "und", 0.0, 0.0)]
+    assert tuples(untrained.identify(docs)) == [(1, "und", 0.0, 0.0, 7)]
     assert tuples(profiles.identify(table(spark, []))) == []

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 import corpus_pipeline
 from tastegraph.llm import stages
 from tastegraph.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, sample, table, with_odd_ids
+from tests.llm.corpus import DOCUMENTS, prose, sample, table, with_odd_ids
 from tests.llm.test_decontamination import by_sliding
 from tests.llm.test_jaccard_join import by_all_pairs
 from tests.support import data_dir, file_states, tuples
@@ -28,7 +28,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     docs, kept = table(spark, with_odd_ids(UNREADABLE + rows), DOCUMENTS), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         after = materialize(stage(spark, docs, data_dir(SCALE))).frame
-        assert after.dtypes == docs.dtypes
+        assert after.drop(stages.MIX_ORDER).dtypes == docs.dtypes
         docs = after
         kept.append(tuples(docs.select("doc_id", "text")))
     known, distinct, clean, mixed = kept
@@ -45,6 +45,44 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert [row[0] for row in tuples(records)] == [doc_id for doc_id, _ in mixed]
 
 
+def test_records_follow_the_schedule_and_every_stretch_has_the_target_weights(spark):
+    rng, sizes = random.Random(3), {"a": 2400, "b": 1800, "c": 1200}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    docs = table(spark, [(one, prose(rng, 100), None, source) for one, source in enumerate(sources)], DOCUMENTS)
+    mixed = materialize(stages.mix_to_weights(spark, docs.withColumn(stages.MIX_ORDER, docs.text), "")).frame
+    order = [row[0] for row in sorted(tuples(stages.write_tokens(spark, mixed, "")), key=lambda row: row[1])]
+    assert order == [doc_id for _, doc_id in tuples(mixed.select(stages.MIX_ORDER, "doc_id"))]
+    assert len(set(order)) < len(order) == 5400 and all(a != b for a, b in zip(order, order[1:]))
+    for start in range(0, 4500, 450):
+        stretch = Counter(sources[doc_id] for doc_id in order[start : start + 900])
+        assert stretch == pytest.approx({"a": 150, "b": 300, "c": 450}, abs=45)
+
+
+def test_a_text_of_megabytes_passes_whole_through_every_stage(spark):
+    docs = table(spark, [(1, "some words " * 300_000, "en", None), (2, "Some words " * 300_001, "en", None)], DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, data_dir(SCALE))).frame
+    assert [row[:3] for row in tuples(docs)] == [(1, 0, 600_001)]
+
+
+def test_a_caller_chooses_the_languages(spark):
+    rows = sample("documents", "doc_id", "text", "lang", "source", scale=SCALE)
+    kept = stages.keep_known_languages(spark, table(spark, rows, DOCUMENTS), "", languages=["de", "fr"])
+    assert [row[0] for row in tuples(kept)] == sorted(row[0] for row in rows if row[2] in ("de", "fr"))
+    with pytest.raises(ValueError, match="labelled as xx"):
+        corpus_pipeline.run(spark, data_dir(SCALE), languages=["xx"])
+
+
+def test_noise_is_judged_alike_at_neighbouring_lengths(spark):
+    # The strings of noise are made up for the test.
+    rng, rows = random.Random(4), sample("documents", "doc_id", "text", "lang", "source", scale=SCALE)
+    noise = ["".join(rng.choices(string.ascii_lowercase, k=200)) for _ in range(200)]
+    rows += [(None, text[:size], None, f"noise {size}") for size in (7, 8, 50, 199, 200) for text in noise]
+    kept = Counter(row[3] for row in tuples(stages.keep_known_languages(spark, table(spark, rows, DOCUMENTS), "")))
+    assert abs(kept["noise 7"] - kept["noise 8"]) < 30 and abs(kept["noise 199"] - kept["noise 200"]) < 4
+    assert kept["noise 8"] > kept["noise 50"] and kept["noise 199"] < 12
+
+
 def test_texts_too_short_to_judge_stay(spark):
     rows = [(1, "the river rose in the night", "en", None), (2, "I.", None, None), (3, "Oh, 42!", None, None)]
     kept = stages.keep_known_languages(spark, table(spark, UNREADABLE + rows, DOCUMENTS), data_dir(SCALE))
