@@ -1,14 +1,15 @@
 """From a table of documents to training records: filter, deduplicate, decontaminate, mix and encode."""
 
 import argparse
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.llm import stages
 from tastegraph.llm.inputs import read_corpus_table
+from tastegraph.llm.token_records import require_new_folder
 from tastegraph.session import build_session
-from tastegraph.sources import folders
 from tastegraph.sources.scratch import materialize, saved_once, scratch_path, scratch_scope
 
 STAGES = [
@@ -20,23 +21,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    out_dir: str | None = None,
+    work_dir: str | None = None,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
     """Apply the stages to the ``documents`` table in ``sf_dir`` and return the report on the records written.
 
     What each stage returns is saved as Parquet in the checkpoint folder, and the next stage reads it from there. The
-    records go to ``out_dir``, by default a new folder beside those tables.
+    records go to ``out_dir``, by default a new folder beside those tables, in the order of the mix. Only texts in the
+    given ``languages`` are kept, by default in any that the documents are labelled with.
 
     With a ``work_dir`` the tables are kept there, each under its stage's name, and a later run with the same folder
     goes on after the last one that was finished, even if the input has changed.
     """
     if out_dir:
-        folders.require_absent(spark, out_dir)
+        require_new_folder(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     *preparing, (_, write) = STAGES
+    options = {"language_id": {"languages": languages}}
     for name, stage in preparing:
         path = f"{work_dir}/{name}" if work_dir else scratch_path(spark, name)
         with scratch_scope(spark):
-            docs = saved_once(spark, path, partial(stage, spark, docs, sf_dir))
+            docs = saved_once(spark, path, partial(stage, spark, docs, sf_dir, **options.get(name, {})))
     return materialize(write(spark, docs, sf_dir, out_dir)).frame
 
 
@@ -46,10 +55,11 @@ def main() -> None:
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out_dir", help="a new folder for the token records")
     parser.add_argument("--work-dir", help="keep each stage's documents here, and resume from those already there")
+    parser.add_argument("--language", action="append", help="keep only this language; may be given again")
     arguments = parser.parse_args()
     spark = build_session("corpus pipeline")
     with scratch_scope(spark):
-        records = run(spark, arguments.tables, arguments.out_dir, arguments.work_dir)
+        records = run(spark, arguments.tables, arguments.out_dir, arguments.work_dir, arguments.language)
         print(f"{records.count()} records in {arguments.out_dir}")
 
 
