@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.tastegraph.taskRows"
@@ -52,7 +53,11 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def private_session(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
     """A session like this one but for some settings. It shares the cluster and the cache, and disturbs nobody."""
     session = spark.newSession()
-    for key, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | dict(values)).items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Some settings belong to the whole application, and no session may set them.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in values.items():
         session.conf.set(key, value)
     return session
 
