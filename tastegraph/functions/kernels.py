@@ -28,27 +28,27 @@ SHORT_LIST = 20
 class PackedWeights(NamedTuple):
     """Movie-to-movie weights in compressed sparse rows, one row per rated movie.
 
-    ``movies`` is sorted bytewise, so a lower index is also a lower id.
+    ``movies`` is sorted bytewise, so a lower index is also a lower id. ``masses`` has a number for each, by default 1.
     """
 
     movies: pa.Array
     starts: np.ndarray
     candidates: np.ndarray
     weights: np.ndarray
+    masses: np.ndarray
 
 
 def pack_weights(weights: pa.Table) -> PackedWeights:
-    """Pack ``(movie_a, movie_b, weight)`` rows, where ``movie_b`` is the rated movie."""
+    """Pack ``(movie_a, movie_b, weight)`` rows, where ``movie_b`` is rated and ``movie_a`` may have a ``mass``."""
     ids = pa.chunked_array(weights["movie_a"].chunks + weights["movie_b"].chunks, weights["movie_a"].type)
     movies = ids.unique().sort()
     rated = pc.index_in(weights["movie_b"], movies).to_numpy()
     order = np.argsort(rated, kind="stable")
-    return PackedWeights(
-        movies,
-        np.searchsorted(rated[order], np.arange(len(movies) + 1)),
-        pc.index_in(weights["movie_a"], movies).to_numpy()[order],
-        weights["weight"].to_numpy()[order],
-    )
+    candidates, masses = pc.index_in(weights["movie_a"], movies).to_numpy(), np.ones(len(movies))
+    if "mass" in weights.column_names:
+        masses[candidates] = weights["mass"].to_numpy()
+    starts = np.searchsorted(rated[order], np.arange(len(movies) + 1))
+    return PackedWeights(movies, starts, candidates[order], weights["weight"].to_numpy()[order], masses)
 
 
 class _Ratings(NamedTuple):
@@ -113,6 +113,24 @@ def all_scores(block: pa.Table, model: PackedWeights) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"user_id": user_ids.take(user), "movie_id": model.movies.take(movie), "score": score})
 
 
+def large_scores(block: pa.Table, model: PackedWeights) -> Iterator[pa.RecordBatch]:
+    """Like ``all_scores``, but only unrated movies above the user's ``cutoff`` leave the task.
+
+    Each user also gets a row without a movie, with the sum of all their squared scores, each over its movie's mass.
+    """
+    ratings = _index_ratings(block, model)
+    user_ids, cutoff = ratings.users["user_id"].combine_chunks(), ratings.users["cutoff"].to_numpy()
+    for user, movie, score, rated in _score_runs(ratings, model):
+        kept, firsts = (score > cutoff[user]) & ~rated, np.flatnonzero(np.diff(user, prepend=-1))
+        yield pa.record_batch(
+            {
+                "user_id": user_ids.take(np.concatenate([user[kept], user[firsts]])),
+                "movie_id": pa.concat_arrays([model.movies.take(movie[kept]), pa.nulls(len(firsts), model.movies.type)]),
+                "score": np.concatenate([score[kept], np.add.reduceat(score * score / model.masses[movie], firsts)]),
+            }
+        )
+
+
 def _find(cells: np.ndarray, ratings: _Ratings, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The places among a run's sorted ``cells`` that these ratings have, and the rows that have them."""
     first, end = np.searchsorted(ratings.user, [cells[0] // width, cells[-1] // width + 1]) if len(cells) else (0, 0)
@@ -249,6 +267,14 @@ def gram_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"place": np.arange(len(total)), "value": total})
 
 
+def with_vectors(rated: pa.Table, sent: pa.Table) -> Iterator[pa.Table]:
+    """Each run of ratings with the same ``group``, with the ``vector`` that was sent for its ``other`` id."""
+    places = pc.index_in(rated["other"], sent["other"].combine_chunks()).to_numpy()
+    vectors, bounds = sent["vector"].combine_chunks(), np.flatnonzero(np.diff(rated["group"].to_numpy(), prepend=-1))
+    for rows in map(slice, bounds, [*bounds[1:], len(rated)]):
+        yield rated[rows].append_column("vector", vectors.take(places[rows]))
+
+
 def normal_equations(rated: pa.Table, confidence: float | None) -> pa.Table:
     """``(id, shards, sums)`` from ``(id, shards, rating, vector)`` rows: all that a least-squares fit needs of them.
 

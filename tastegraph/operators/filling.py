@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import bucket_of, each_bucket
+from tastegraph.operators.co_raters import scorer_for
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.ratings import CELL, of_users, with_user_mean
-from tastegraph.operators.scoring import cooccurrence_scorer
+from tastegraph.operators.scoring import Scorer
 from tastegraph.session import task_count
 from tastegraph.sources.scratch import Stored, materialize, stored
 
@@ -55,4 +56,9 @@ def mean_filled_scores(ratings: DataFrame | Stored, users: DataFrame | None = No
     The filled matrix is never multiplied. Rows of the weights sum to 1, so only real ratings move a score off the mean.
     """
     ratings = stored(ratings)
-    return cooccurrence_scorer(ratings).scores_of_all(with_user_mean(of_users(ratings, users)), F.col("user_mean"))
+    scored = of_users(ratings, users)
+    scorer, with_means = scorer_for(ratings, scored), (with_user_mean(scored), F.col("user_mean"))
+    if isinstance(scorer, Scorer):
+        return scorer.scores_of_all(*with_means)
+    cells = fill_ratings(ratings, users).join(scorer.scores(*with_means), list(CELL), "left")
+    return cells.select(*CELL, F.coalesce("score", "mean_filled").alias("score"))

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
+from tastegraph.operators.co_raters import scorer_for
 from tastegraph.operators.cooccurrence import PAIR, cooccurrence_weights
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL, count_raters, dedupe_ratings, of_users, with_user_mean
-from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user, cooccurrence_scorer
+from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user
+from tastegraph.operators.walks import best_walks
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 DEFAULT_K = 3
@@ -18,10 +20,11 @@ def item_cf_scores(log: DataFrame, order_by: str | None = None, users: DataFrame
     """``(user_id, movie_id, score)`` for every movie that co-occurs with one of the user's, rated ones included.
 
     Repeated rows all count towards co-occurrence, but only one rating per movie is scored, as ``dedupe_ratings`` picks
-    it. ``users`` limits who is scored, not who feeds the model.
+    it. ``users`` limits who is scored, not who feeds the model. For a few users no model is built.
     """
     ratings = materialize(dedupe_ratings(log, order_by).select(*CELL, "rating", "row_count"))
-    return cooccurrence_scorer(ratings, times="row_count").scores(of_users(ratings, users))
+    scored = of_users(ratings, users)
+    return scorer_for(ratings, scored, times="row_count").scores(scored)
 
 
 def recommend_top_k(
@@ -32,7 +35,8 @@ def recommend_top_k(
     With ``mean_fill`` unrated movies count as the user's mean, not as 0.
     """
     ratings = stored(ratings)
-    scorer, scored = cooccurrence_scorer(ratings), of_users(ratings, users)
+    scored = of_users(ratings, users)
+    scorer = scorer_for(ratings, scored)
     if mean_fill:
         return scorer.recommend(with_user_mean(scored), k, fill=F.col("user_mean"))
     return scorer.recommend(scored, k)
@@ -84,7 +88,7 @@ def answer_requests(requests: DataFrame, ratings: DataFrame | Stored) -> DataFra
     asked = materialize(distinct, most=F.max("k"))
     histories = askers_ratings(asked.frame, ratings.frame)
 
-    lists = cooccurrence_scorer(ratings).recommend(histories, F.col("k"))
+    lists = scorer_for(ratings, histories).recommend(histories, F.col("k"))
     personal = lookup(asked.frame, lists, ["user_id"]).where(F.col("position") <= F.col("k"))
 
     most = min(asked.totals["most"] or 0, ratings.rows)
@@ -101,14 +105,7 @@ def random_walk_recommendations(
     cells: DataFrame | Stored, k: int = DEFAULT_K, steps: int = 3, restart: float = 0.2
 ) -> DataFrame:
     """Each user's ``k`` unrated movies where a short walk, restarting at their own movies, ends most often."""
-    if steps < 1 or not 0 <= restart < 1:
-        raise ValueError("a walk needs at least one step and a restart probability from 0 to below 1")
-    cells = stored(cells)
-    # A step spreads a movie's share along its row, where a score gathers along it.
-    steps_from = cooccurrence_weights(cells).select("movie_b", "movie_a", "weight").toDF(*PAIR, "weight")
-    shares = cells.frame.groupBy("user_id").agg((1 / F.count("*")).alias("rating"))
-    starts = lookup(cells.frame.select(*CELL), cells.derive(shares), ["user_id"])
-    return Scorer(steps_from).walk(starts, k, steps, restart)
+    return best_walks(cells, k, steps, restart)
 
 
 def recommendation_coverage(offers: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions import kernels
-from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of, or_zero
+from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of, each_bucket
+from tastegraph.operators import tiers
 from tastegraph.operators.cooccurrence import PAIR, cooccurrence, normalize_rows
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import TILES_PER_TASK, Load, fits_broadcast, key_work, lookup, tiled_join
@@ -25,6 +26,9 @@ LIST_COLUMNS = ("user_id", "position", "movie_id", "score")
 # So many products within arrays cost about as much as one row does in Spark.
 PRODUCTS_PER_ROW = 16
 
+# Finding out which tiles need a row costs about as much as so many copies of both tables.
+FEW_COPIES = 4
+
 Kernel = Callable[[pa.Table, kernels.PackedWeights], Iterator[pa.RecordBatch]]
 
 
@@ -67,26 +71,31 @@ class Scorer:
     The result equals ``sum_scores(partial_scores(...))``, but the products, hundreds per rating, never become rows.
     Users are hashed into blocks, and a task sums a block's products in arrays. Weights that measure within the
     broadcast limit are sent to all tasks. Larger ones are hashed by ``movie_a`` into shelves, and each task gets a
-    tile: one block with one shelf. Either way every score is finished inside one task.
+    tile: one block with one shelf. Either way every score is finished inside one task. For lists, large weights are
+    shelved in ``Tiers`` instead, and users skip those that cannot improve their list.
 
     ``fill`` is what an unrated movie counts as, a number or a column with one value per user. It takes the rows of the
     weights to sum to 1: ``score = fill + sum of weight * (rating - fill)``.
     """
 
-    def __init__(self, weights: DataFrame | Stored):
-        weights = stored(weights.select(*PAIR, "weight"))
+    def __init__(self, weights: DataFrame | Stored, with_masses: bool = False):
+        weights = stored(weights.select(*PAIR, "weight", *(["mass"] if with_masses else [])))
         self._spark = weights.frame.sparkSession
         limit = broadcast_limit(self._spark)
         self._weights = materialize(weights.frame) if weights.is_derived and weights.size > limit else weights
-        self._fits = 0 < self._weights.size <= limit
+        self.is_broadcast = 0 < self._weights.size <= limit
 
     @cached_property
     def _packed(self) -> Broadcast | None:
-        if not self._fits:
+        if not self.is_broadcast:
             return None
         # As a plain tuple, because a broadcast refers to classes by name and executors may lack this package.
         return self._spark.sparkContext.broadcast(tuple(kernels.pack_weights(self._weights.frame.toArrow())))
 
+    @cached_property
+    def _tiers(self) -> tiers.Tiers:
+        return tiers.Tiers(self._weights)
+
     @classmethod
     def normalizing(cls, matrix: DataFrame | Stored, value: str = "pair_count") -> Self:
         """Score with each cell's share of its row as the weight."""
@@ -121,34 +130,52 @@ class Scorer:
     def walk(self, starts: DataFrame | Stored, k: int, steps: int, restart: float) -> DataFrame:
         """Like ``recommend``, after ``steps`` steps of ``p' = (1 - restart) * scores(p) + restart * starts``.
 
-        Every movie must have a weight to itself. The weights stay sparse: if they are broadcast, a task takes its users
-        through all steps and lets only their best out; if not, each step is one pass over the tiles.
+        A task takes its users through all steps and lets only their best out, so the weights must be broadcast. Every
+        movie must have a weight to itself.
         """
+        if not self.is_broadcast:
+            raise ValueError("walking inside the tasks needs weights that can be broadcast")
+        kernel = partial(kernels.best_walks, steps=steps, restart=restart, digits=ORDER_DIGITS)
         starts = self._prepare(starts, 0.0, F.lit(k).alias("wanted"))
-        if self._fits:
-            kernel = partial(kernels.best_walks, steps=steps, restart=restart, digits=ORDER_DIGITS)
-            return self._apply(kernel, starts, (*LIST_COLUMNS, "wanted")).select(*LIST_COLUMNS)
-        standing = starts
-        for _ in range(steps):
-            arrived = self.scores(standing).join(starts.frame.select(*CELL, "rating"), list(CELL), "left")
-            arrived = arrived.withColumn("score", (1 - restart) * F.col("score") + restart * or_zero("rating"))
-            standing = arrived.select(*CELL, F.col("score").alias("rating"))
-        return best_per_user(arrived.where(F.isnull("rating")), k).select(*LIST_COLUMNS)
+        return self._apply(kernel, starts, (*LIST_COLUMNS, "wanted")).select(*LIST_COLUMNS)
+
+    def push(self, ratings: DataFrame | Stored, cutoff: Column) -> DataFrame:
+        """The ``scores`` of unrated movies above each user's ``cutoff``, and what bounds the effect of all their scores.
+
+        That is the sum of their squares, each over its movie's ``mass``. It comes in parts, in rows without a movie.
+        """
+        return self._apply(kernels.large_scores, self._prepare(ratings, 0.0, cutoff.alias("cutoff")), (*CELL, "score"))
+
+    def prepare_lists(self) -> bool:
+        """Lay the weights out in tiers, if lists need that. Call it outside a scratch scope that the scorer outlives."""
+        return not self.is_broadcast and tiers.tier_count(self._weights) > tiers.FIRST_VISITS and bool(self._tiers)
 
     def recommend(self, ratings: DataFrame | Stored, k: Column | int, fill: Column | float = 0.0) -> DataFrame:
         """``(user_id, position, movie_id, score)``: each user's best unrated movies. ``k`` may differ by user."""
         ratings = self._prepare(ratings, fill, F.lit(k).alias("wanted"))
-        lists = self._apply(partial(kernels.best_scores, digits=ORDER_DIGITS), ratings, (*LIST_COLUMNS, "wanted"))
-        if self._packed is None:
-            most = k if isinstance(k, int) else ratings.frame.agg(F.max("wanted")).first()[0] or 0
-            lists = best_per_user(lists, most).where(F.col("position") <= F.col("wanted"))
-        return lists.select(*LIST_COLUMNS)
+        kernel = partial(kernels.best_scores, digits=ORDER_DIGITS)
+        best_of_tiles = partial(self._apply, kernel, ratings, (*LIST_COLUMNS, "wanted"))
+        if self.is_broadcast:
+            return best_of_tiles().select(*LIST_COLUMNS)
+        most = k if isinstance(k, int) else ratings.frame.agg(F.max("wanted")).first()[0] or 0
+
+        def merged(lists: DataFrame) -> DataFrame:
+            return best_per_user(lists, most).where(F.col("position") <= F.col("wanted"))
+
+        if not self.prepare_lists():
+            return merged(best_of_tiles()).select(*LIST_COLUMNS)
+        placed, bounds = self._tiers.plan(ratings)
+        lists = materialize(merged(best_of_tiles(partial(self._tiers.tiles, placed, tiers.first_visits(bounds))))).frame
+        further = best_of_tiles(partial(self._tiers.tiles, placed, tiers.further_visits(bounds, lists)))
+        return merged(lists.union(further)).select(*LIST_COLUMNS)
 
     def _prepare(self, ratings: DataFrame | Stored, fill: Column | float, *further: Column) -> Stored:
         numbers = F.col("rating").cast("double"), F.lit(fill).cast("double").alias("fill")
         return stored(ratings.select(*CELL, *numbers, *further))
 
-    def _apply(self, kernel: Kernel, ratings: Stored, columns: tuple[str, ...]) -> DataFrame:
+    def _apply(
+        self, kernel: Kernel, ratings: Stored, columns: tuple[str, ...], tiles: Callable[[int], DataFrame] | None = None
+    ) -> DataFrame:
         packed = self._packed
 
         def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +186,7 @@ class Scorer:
             return kernel(tile.filter(tile["movie_a"].is_null()), shelf)
 
         tasks = task_count(self._spark, _expected_products(self._weights, ratings) / PRODUCTS_PER_ROW)
-        rows = (self._tiles if packed is None else self._blocks)(ratings, TILES_PER_TASK * tasks)
+        rows = (tiles or partial(self._tiles if packed is None else self._blocks, ratings))(TILES_PER_TASK * tasks)
         types = {**dict(rows.dtypes), "position": "int", "score": "double"}
         schema = ", ".join(f"{name} {types[name]}" for name in columns)
         dealt = rows.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
@@ -174,16 +201,23 @@ class Scorer:
         return rows.withColumn("tile", bucket_of(max(fewest, math.ceil(ratings.rows / largest)), "user_id"))
 
     def _tiles(self, ratings: Stored, fewest: int) -> DataFrame:
-        """Ratings and weights in one table, each copied to just the tiles in which its movie plays a part."""
+        """Ratings and weights in one table. Where copies are many, a row only goes where its movie plays a part."""
         side = min(task_rows(self._spark) / 2, math.sqrt(ratings.rows * self._weights.rows / fewest)) or 1
         block_count, shelf_count = (max(1, math.ceil(table.rows / side)) for table in (ratings, self._weights))
         blocked = ratings.frame.withColumn("block", bucket_of(block_count, "user_id"))
         shelved = self._weights.frame.withColumn("shelf", bucket_of(shelf_count, "movie_a"))
         shelves = shelved.select(F.explode(F.array(*PAIR)).alias("movie_id"), "shelf").distinct()
         blocks = blocked.select(F.col("movie_id").alias("movie_b"), "block").distinct()
+
+        def copied(rows: DataFrame, size: int, needed: DataFrame, count: int) -> DataFrame:
+            movie, place = needed.columns
+            if size * count <= FEW_COPIES * (ratings.rows + self._weights.rows):
+                return rows.withColumn(place, each_bucket(count))
+            return tiled_join(rows, materialize(needed).frame, [movie])
+
         copies = (
-            tiled_join(blocked, materialize(shelves).frame, ["movie_id"]),
-            tiled_join(shelved, materialize(blocks).frame, ["movie_b"]),
+            copied(blocked, ratings.rows, shelves, shelf_count),
+            copied(shelved, self._weights.rows, blocks, block_count),
         )
         tile = F.col("block").cast("bigint") * shelf_count + F.col("shelf")
         return DataFrame.unionByName(*copies, allowMissingColumns=True).withColumn("tile", tile).drop("block", "shelf")
