@@ -5,13 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.functions.numbers import or_zero, utc_date
+from tastegraph.functions.numbers import or_zero
+from tastegraph.operators.cooccurrence import PAIR
 from tastegraph.operators.groups import number_rows
 from tastegraph.operators.joins import lookup
-from tastegraph.operators.ratings import CELL, of_users, usable_rows, with_user_mean
-from tastegraph.operators.recommend import DEFAULT_K, recommend_top_k
+from tastegraph.operators.ratings import CELL, with_user_mean
+from tastegraph.operators.recommend import DEFAULT_K
 from tastegraph.operators.scoring import Scorer, cooccurrence_scorer
 from tastegraph.operators.similarity import cosine_scorer, item_cosine
+from tastegraph.operators.timeline import CountTimeline, monthly_ratings
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 
@@ -71,16 +73,15 @@ def compare_similarities(train: DataFrame | Stored, held_out: DataFrame, k: int
     return reduce(DataFrame.unionByName, results)
 
 
-def _popular_hits(train: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+def _popular_hits(raters: DataFrame, histories: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """The targets among the ``k`` most rated movies of their month that their user has not rated.
 
     No list is made: a target's place in its user's list is its place in the month's, less the user's own movies ahead.
     """
-    raters = train.groupBy("month_start", "movie_id").agg(F.count("*").alias("raters"))
     charts = number_rows(raters, ["month_start"], [F.desc("raters"), "movie_id"])
     charts = materialize(charts.select("movie_id", F.col("position").alias("place")))
     wanted = materialize(lookup(targets, charts, ["movie_id"]).select("month_start", "user_id", "place")).frame
-    own = lookup(of_users(train, targets), charts, ["movie_id"]).select(*wanted.columns)
+    own = lookup(histories, charts, ["movie_id"]).select(*wanted.columns)
     among_targets, among_all = (
         number_rows(rows, ["user_id"], ["place"]).select(*wanted.columns, F.col("position").alias(name))
         for name, rows in (("among_targets", wanted), ("among_all", wanted.union(own)))
@@ -89,31 +90,44 @@ def _popular_hits(train: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     return among_targets.join(among_all, wanted.columns).where(F.col("place") - own_ahead <= k)
 
 
+def _apart(rows: DataFrame, *ids: str) -> DataFrame:
+    """Put each row's month in front of these ids, so that one scoring pass can serve all months."""
+    month = (12 * F.year("month_start") + F.month("month_start")).cast("string")
+    return rows.withColumns({name: F.concat_ws("/", month, name) for name in ids})
+
+
+def _targets_and_histories(monthly: Stored) -> tuple[DataFrame, DataFrame]:
+    """By ``month_start``: the movies that known users rate for the first time, and those users' ratings until then."""
+    firsts = monthly.frame.groupBy(*CELL).agg(F.min("month").alias("month_start"))
+    joined = monthly.derive(monthly.frame.groupBy("user_id").agg(F.min("month").alias("joined")))
+    targets = lookup(firsts, joined, ["user_id"]).where(F.col("month_start") > F.col("joined"))
+    targets = materialize(targets.drop("joined"))
+    active = targets.derive(targets.frame.groupBy("user_id").agg(F.collect_set("month_start").alias("active")))
+    later = F.explode(F.filter("active", lambda month: month > F.col("month")))
+    past = lookup(monthly.frame, active, ["user_id"]).withColumn("month_start", later)
+    histories = past.groupBy("month_start", *CELL).agg(F.max_by("rating", "rating_id").alias("rating"))
+    return targets.frame, materialize(histories).frame
+
+
 def monthly_backtest(log: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Replay the log: for each UTC month, how many of its new ratings ``k`` offers from the past would have foreseen.
 
     A month's ``targets`` are the movies that known users rated for the first time. There is a row for each month with
     targets and each ``method``, ``cooccurrence`` or ``popular``, with ``users``, ``hits``, precision and recall.
 
-    The months are replayed side by side. Each gets its own copy of the past, with the month in front of every id, so
-    one model and one scoring pass serve them all.
+    The log is paired once, however long it is: each month's weights are read off the ``CountTimeline``, and only for
+    the movies in the histories of that month's users.
     """
-    rows = usable_rows(log).withColumn("month", F.trunc(utc_date("received_at"), "month"))
-    latest = F.max("rating_id").alias("rating_id"), F.max_by("rating", "rating_id").alias("rating")
-    monthly = materialize(rows.groupBy(*CELL, "month").agg(*latest)).frame
-    months = F.array(*(F.lit(row.month) for row in monthly.select("month").distinct().collect())).cast("array<date>")
-    apart = {name: F.concat_ws("/", "month_start", name) for name in CELL}
-
-    later = F.explode(F.filter(months, lambda month: month > F.col("month")))
-    past = monthly.withColumn("month_start", later).withColumns(apart)
-    train = materialize(past.groupBy("month_start", *CELL).agg(F.max_by("rating", "rating_id").alias("rating")))
-    arrived = monthly.withColumnRenamed("month", "month_start").withColumns(apart).select("month_start", *CELL)
-    targets = materialize(of_users(arrived.join(train.frame, list(CELL), "left_anti"), train.frame)).frame
-
-    offered = targets.join(recommend_top_k(train.select(*CELL, "rating"), k, users=targets), list(CELL), "left_semi")
+    monthly = monthly_ratings(log)
+    timeline, (targets, histories) = CountTimeline.of(monthly), _targets_and_histories(monthly)
+    scorer = Scorer(_apart(timeline.weights_for(histories), *PAIR))
+    targets, histories = _apart(targets, *CELL), _apart(histories, *CELL)
+    raters = _apart(timeline.movies_at_starts().withColumnRenamed("movie_a", "movie_id"), "movie_id")
+
+    offered = targets.join(scorer.recommend(histories, k), list(CELL), "left_semi")
     sizes = F.count_distinct("user_id").alias("users"), F.count("*").alias("targets")
     counts = targets.groupBy("month_start").agg(*sizes)
-    methods = {"cooccurrence": offered, "popular": _popular_hits(train.frame, targets, k)}
+    methods = {"cooccurrence": offered, "popular": _popular_hits(raters, histories, targets, k)}
     for method, hits in methods.items():
         counts = counts.join(hits.groupBy("month_start").agg(F.count("*").alias(method)), "month_start", "left")
     by_method = counts.fillna(0).unpivot(["month_start", "users", "targets"], list(methods), "method", "hits")
