@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegraph.operators import cooccurrence, similarity, sketches
+from tastegraph.operators import associations, close_movies, cooccurrence, similarity, sketches
+from tastegraph.operators.timeline import CountTimeline, monthly_ratings
 from tastegraph.plans import inputs
 from tastegraph.sources.tables import read_table
 
@@ -32,9 +33,19 @@ def directional_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.directional_cooccurrence(read_table(spark, data_dir, "ratings"))
 
 
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each movie's weights move in each month, which tells how often the model needs rebuilding."""
+    return CountTimeline.of(monthly_ratings(read_table(spark, data_dir, "ratings"))).drift()
+
+
+def movie_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of movies whose common raters mostly rate a certain further movie too."""
+    return associations.association_rules(inputs.cells(spark, data_dir))
+
+
 def approx_item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find strongly similar movies from a bounded sample of each movie's ratings."""
-    return sketches.approx_item_cosine(inputs.ratings(spark, data_dir))
+    """Find strongly similar movies from an index that leaves out most of the long histories."""
+    return close_movies.approx_item_cosine(inputs.ratings(spark, data_dir))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

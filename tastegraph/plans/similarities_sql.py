@@ -59,3 +59,19 @@ SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS pair_count,
     sum(greatest(a.n * (a.n - 1) / 2450, 1) - 1) AS variance
 FROM cells a JOIN cells b USING (user_id) WHERE a.movie_id < b.movie_id GROUP BY 1, 2
 """
+
+MONTHLY_DRIFT = f"""
+WITH {CURRENT_RATINGS},
+dated AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE AS month FROM used),
+months AS (SELECT month AS month_start, row_number() OVER (ORDER BY month) AS turn FROM dated GROUP BY month),
+known AS (SELECT DISTINCT month_start, turn, user_id, movie_id FROM dated JOIN months ON month <= month_start),
+models AS MATERIALIZED (
+    SELECT month_start, turn, a.movie_id, b.movie_id AS other, count(*) AS pair_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY turn, a.movie_id) AS weight
+    FROM known a JOIN known b USING (month_start, turn, user_id) GROUP BY 1, 2, 3, 4
+)
+SELECT m.month_start, m.movie_id, max(m.pair_count) AS raters, count(*) - 1 AS neighbours,
+    if(count(earlier.weight) > 0, sum(abs(m.weight - coalesce(earlier.weight, 0))) / 2, NULL) AS drift
+FROM models m LEFT JOIN (SELECT * REPLACE (turn + 1 AS turn) FROM models) earlier USING (turn, movie_id, other)
+GROUP BY 1, 2
+"""
