@@ -1,8 +1,8 @@
 """Short taste vectors for users and movies, learned by alternating least squares."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -20,11 +20,12 @@ from tastegraph.operators.groups import number_rows, top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL
 from tastegraph.operators.scoring import LIST_COLUMNS
-from tastegraph.session import task_count
-from tastegraph.sources.scratch import Stored, materialize, stored
+from tastegraph.session import in_session, private_session, task_count
+from tastegraph.sources.scratch import Stored, cut_lineage, materialize, stored
 
 # A task sums the equations of about so many ratings at a time. An id with more is summed in shards.
 SHARD_RATINGS = 32_000
+BLOCKS_PER_TASK = 2
 
 # The most users and movies whose vectors meet in one tile when recommending.
 TILE_USERS = 20_000
@@ -42,36 +43,51 @@ def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
 
 
 class _Side:
-    """The ratings as seen from the users or from the movies: ``(id, other, rating)``, dealt into even groups."""
+    """The ratings as seen from the users or from the movies: ``(id, other, rating)``, dealt into even groups.
 
-    def __init__(self, ratings: Stored, key: str, other: str, shard_ratings: int):
+    Groups are gathered into blocks, which are partitioned once and stay where they are. A sweep moves only vectors:
+    each goes once to every block that has a rating for it.
+    """
+
+    def __init__(self, ratings: Stored, key: str, other: str, rank: int, shard_ratings: int):
         rows = ratings.frame.select(key, other, F.col("rating").cast("double")).toDF("id", "other", "rating")
         shards = rows.groupBy("id").agg(F.ceil(F.count("*") / shard_ratings).alias("shards"))
         self._hot = materialize(shards.where(F.col("shards") > 1))
-        self._groups = math.ceil(ratings.rows / shard_ratings)
-        group = bucket_of(self._groups, "id", bucket_of(F.col("shards"), "other"))
+        self._caller, tasks = rows.sparkSession, task_count(rows.sparkSession, ratings.rows * rank)
+        groups = max(math.ceil(ratings.rows / shard_ratings), BLOCKS_PER_TASK * tasks)
+        group = bucket_of(groups, "id", bucket_of(F.col("shards"), "other"))
         sharded = lookup(rows, self._hot, ["id"], "left").fillna(1, ["shards"])
-        self._rows = materialize(sharded.withColumn("group", group))
+        dealt = sharded.withColumns({"group": group, "block": group % (BLOCKS_PER_TASK * tasks)})
+        # Adaptive planning would forget how a checkpoint is partitioned.
+        fixed_partitions = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
+        dealt = in_session(private_session(self._caller, fixed_partitions), dealt)
+        self._rows = cut_lineage(dealt.repartition(tasks, "block").sortWithinPartitions("block", "group"))
+        self._routes = materialize(in_session(self._caller, self._rows).select("other", "block").distinct()).frame
+
+    def meet(self, others: Stored, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply a function to the ratings of each block and the ``(other, vector)`` rows that they need."""
+        sent = in_session(self._rows.sparkSession, lookup(self._routes, others.renamed("other", "vector"), ["other"]))
+        return self._rows.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(function, schema)
 
     def solve(self, others: Stored, rank: int, penalty: float, confidence: float | None) -> Stored:
         """``(id, vector)``: the best fit to the ``others``. The shards of an id are summed first and solved as one."""
         common = np.zeros((rank, rank)) if confidence is None else _gram(others.frame, rank)
-        solved = f"id {self._rows.frame.schema['id'].dataType.simpleString()}, vector array<double>"
-
-        def solve_whole_ids(rated: pa.Table) -> pa.Table:
-            equations = kernels.normal_equations(rated, confidence)
-            whole, parts = equations.filter(pc.field("shards") == 1), equations.filter(pc.field("shards") > 1)
-            tables = kernels.solve_equations(whole, common, penalty), parts.drop_columns("shards")
+        solved = f"id {self._rows.schema['id'].dataType.simpleString()}, vector array<double>"
+
+        def solve_whole_ids(rated: pa.Table, sent: pa.Table) -> pa.Table:
+            tables = []
+            for group in kernels.with_vectors(rated, sent):
+                equations = kernels.normal_equations(group, confidence)
+                whole, parts = equations.filter(pc.field("shards") == 1), equations.filter(pc.field("shards") > 1)
+                tables += [kernels.solve_equations(whole, common, penalty), parts.drop_columns("shards")]
             return pa.concat_tables(tables, promote_options="default")
 
         def solve_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for equations in batches:
                 yield from kernels.solve_equations(equations, common, penalty).to_batches()
 
-        met = lookup(self._rows.frame, others.renamed("other", "vector"), ["other"]).drop("other")
-        tasks = min(self._groups, task_count(met.sparkSession, self._rows.rows * rank))
-        groups = met.repartitionById(tasks, "group").groupBy("group")
-        found = materialize(groups.applyInArrow(solve_whole_ids, f"{solved}, sums array<double>"))
+        found = materialize(self.meet(others, solve_whole_ids, f"{solved}, sums array<double>"))
+        found = replace(found, frame=in_session(self._caller, found.frame))
         if not self._hot.rows:
             return found.select("id", "vector")
         terms = found.frame.select("id", F.posexplode("sums").alias("place", "value"))
@@ -102,7 +118,7 @@ def factorize(
     ratings = stored(ratings.select(*CELL, "rating"))
     if not ratings.rows:
         return tuple(ratings.frame.select(key, F.array(F.lit(0.0)).alias("vector")) for key in CELL)
-    by_user, by_movie = (_Side(ratings, key, other, shard_ratings) for key, other in (CELL, CELL[::-1]))
+    by_user, by_movie = (_Side(ratings, key, other, rank, shard_ratings) for key, other in (CELL, CELL[::-1]))
     noise = F.array(*((2 * unit_hash("user_id", F.lit(axis)) - 1) * math.sqrt(3 / rank) for axis in range(rank)))
     users = materialize(ratings.frame.select("user_id").distinct().withColumn("vector", noise))
     for _ in range(sweeps):

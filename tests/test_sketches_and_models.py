@@ -14,14 +14,16 @@ from tastegraph.models.clusters import movie_clusters
 from tastegraph.models.embeddings import MovieEmbeddings
 from tastegraph.models.factors import AudienceFactors, RatingFactors, factorize
 from tastegraph.models.neighbours import NeighbourModel
-from tastegraph.operators import sketches
+from tastegraph.operators import close_movies, sketches
 from tastegraph.operators.cooccurrence import PAIR
 from tastegraph.operators.ratings import CELL
 from tastegraph.operators.similarity import item_cosine
+from tastegraph.session import settings
+from tastegraph.sources.scratch import materialize
 from tastegraph.sources.tables import SCHEMAS, small_table
 from tests import samples
 from tests.samples import RATINGS_SCHEMA
-from tests.support import assert_same_rows, keyed, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, keyed, physical_plan, tuples
 
 CELLS_SCHEMA = "user_id bigint, movie_id string"
 EXAMPLES_SCHEMA = "user_mean double, movie_mean double, neighbour_offset double, rating double"
@@ -33,10 +35,10 @@ def test_cosines_from_a_real_sample_are_close_and_repeatable(spark):
     draw = F.xxhash64("id", F.lit(1))
     ratings = grid.where(F.pmod(draw, 10) < 6).select(*CELL, (F.pmod(draw, 7) + 1.0).alias("rating"))
     truth = keyed(item_cosine(ratings).where("movie_a < movie_b"), PAIR, "similarity")
-    estimates = sketches.approx_item_cosine(ratings).toArrow()
+    estimates = close_movies.approx_item_cosine(ratings).toArrow()
     assert keyed(estimates, PAIR, "similarity") == pytest.approx(truth, abs=0.1)
     assert keyed(estimates, PAIR, "similarity") != pytest.approx(truth, abs=1e-4)
-    assert_same_rows(sketches.approx_item_cosine(ratings.repartition(3)), estimates)
+    assert_same_rows(close_movies.approx_item_cosine(ratings.repartition(3)), estimates)
 
 
 def test_a_noisy_cosine_is_worked_out_exactly(spark):
@@ -44,7 +46,7 @@ def test_a_noisy_cosine_is_worked_out_exactly(spark):
     lucky = spark.range(5000).orderBy(unit_hash("id")).first().id
     wide = spark.range(5000).selectExpr("id AS user_id", "'wide' AS movie_id", "1D AS rating")
     ratings = wide.union(small_table(spark, [(lucky, "niche", 1.0)], RATINGS_SCHEMA))
-    found = sketches.approx_item_cosine(ratings, threshold=0.01, sample_size=16, most_error=0.1)
+    found = close_movies.approx_item_cosine(ratings, threshold=0.01, sample_size=16, most_error=0.1)
     assert tuples(found) == [("niche", "wide", pytest.approx(5000**-0.5))]
 
 
@@ -122,6 +124,17 @@ def test_vectors_are_exact_fits_however_a_popular_movie_is_split(spark, confiden
         np.testing.assert_allclose(slope, 0, atol=1e-8)
 
 
+def test_a_sweep_shuffles_vectors_but_no_ratings(spark):
+    ratings = spark.range(20_000).selectExpr("id div 20 AS user_id", "id % 50 AS movie_id", "1D AS rating")
+    vectors = spark.range(50).selectExpr("id", "array(1D, 2D) AS vector")
+    with settings(spark, AS_IF_LARGE):
+        side = factors._Side(materialize(ratings), *CELL, 2, factors.SHARD_RATINGS)
+        sent = side.meet(materialize(vectors), lambda _, sent: sent.select(["other"]), "other bigint")
+        assert sent.count() < 20_000 / 20
+    to_the_ratings = physical_plan(sent).partition("Scan ExistingRDD")[0]
+    assert "Exchange" not in to_the_ratings and "Exchange" in physical_plan(sent)
+
+
 def test_shelves_of_short_vectors_are_not_visited(spark, monkeypatch):
     visited, best_on_shelves = [], factors._best_on_shelves
 
