@@ -1,11 +1,14 @@
 """Item similarity on the link graph: a source is a user, and the pages it links to are its movies.
 
 A site map with n links relates n² pairs of pages, nearly all too weakly to matter. Wide sources, the *hubs*, are
-therefore not paired out, however many there are. A hub only puts forward the few of its pages that can win, and the
-hubs that a pair shares are then counted exactly, from the side of the page that has fewer.
+therefore not paired out. Of the pages that share just one hub with a page, only those with the fewest sources can win.
+Pages that share several are found by a top-k join (Xiao, Wang, Lin and Shang, 2009): a page goes through its hubs from
+the narrowest, and looks only where a bound still reaches the last entry of its list, which rises as it goes.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import ORDER_DIGITS, best_first, or_zero
@@ -16,6 +19,15 @@ from tastegraph.sources.scratch import Stored, materialize
 
 HUB_DEGREE = 128
 
+# A page's hubs are marked in so many 64-bit words. A bit that only one of two pages has is a hub they do not share.
+MARK_WORDS = 4
+
+# Lists are seeded from each page's first so many hubs. Each pass then takes it so many times further through them.
+SEED_HUBS = 2
+PASS_GROWTH = 8
+
+COUNTED = (*PAIR, "shared_sources", "sources_product")
+
 
 def related_pages(links: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Each page's ``k`` closest pages by ``shared_sources / sqrt(sources of one * sources of the other)``.
@@ -24,56 +36,149 @@ def related_pages(links: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) ->
     """
     links = materialize(links.select("src", "dst").distinct()).frame
     hubs = links.groupBy("src").agg(F.count("*").alias("width")).where(F.col("width") > hub_degree)
-    marked = lookup(links, hubs, ["src"], "left")
+    mark = (F.monotonically_increasing_id() + 37 * F.spark_partition_id()) % (64 * MARK_WORDS)
+    marked = lookup(links, hubs.withColumn("mark", mark.cast("int")), ["src"], "left")
 
     # Numbers are handed out in the order of the names, so that they can break ties in their place.
     by_name = marked.groupBy("dst").agg(F.count("*").alias("sources"), F.count("width").alias("hubs")).orderBy("dst")
-    pages = materialize(by_name.withColumn("movie_id", F.monotonically_increasing_id()), most=F.max("sources"))
+    numbered = by_name.withColumn("movie_id", F.monotonically_increasing_id())
+    pages = materialize(numbered, sources=F.max("sources"), hubs=F.max("hubs"))
     cells = materialize(lookup(marked, pages, ["dst"]).drop("dst").withColumnRenamed("src", "user_id"))
 
-    shared = _shared_sources(cells, k, pages.totals["most"] or 1)
-    similarity = F.col("shared_sources") / F.sqrt(F.col("sources_product"))
-    closest = nearest_neighbours(mirror(shared.withColumn("similarity", similarity)), best_first("similarity"), k)
-    named = materialize(closest).frame
+    join = _HubJoin(cells, k, pages.totals["sources"] or 1)
+    lists = join.merged(join.closest(_with_ordinary_source(cells, join.members)), join.through_one_hub())
+    if (most_hubs := pages.totals["hubs"] or 0) > 1:
+        lists = join.merged(lists, _count_hubs(join.seeds(lists), join.members))
+        for turns in _passes(most_hubs):
+            lists = join.merged(lists, _count_hubs(join.challengers(lists, turns), join.members))
     for side, name in (("a", "page"), ("b", "related_page")):
         names = pages.select(F.col("movie_id").alias(f"movie_{side}"), F.col("dst").alias(name))
-        named = lookup(named, names, [f"movie_{side}"])
-    return named.select("page", "position", "related_page", "shared_sources", "similarity")
+        lists = lookup(lists, names, [f"movie_{side}"])
+    return lists.select("page", "position", "related_page", "shared_sources", "similarity")
+
+
+def _passes(most_hubs: int) -> Iterator[range]:
+    """Which of its hubs, counted from the narrowest, each page looks into in each pass. The widest is never needed."""
+    turns = range(PASS_GROWTH)
+    while turns.start < most_hubs - 1:
+        yield turns
+        turns = range(turns.stop, turns.stop * PASS_GROWTH)
+
 
+def _sources_product() -> Column:
+    return (F.col("sources_a").cast("double") * F.col("sources_b")).alias("sources_product")
 
-def _shared_sources(cells: Stored, k: int, most_sources: int) -> DataFrame:
-    """Exact counts for each pair, once, that has an ordinary source or that a hub puts forward."""
-    ordinary = item_pairs(cells.derive(cells.frame.where(F.isnull("width"))), diagonal=False)
-    in_hub = cells.frame.where(F.isnotnull("width"))
-    front = materialize(_front_runners(in_hub, k, most_sources)).frame
-    put_forward = tiled_join(as_side(in_hub, "a"), as_side(front, "b"), ["user_id"])
-    terms = ordinary.unionByName(put_forward.where(F.col("movie_a") != F.col("movie_b")))
 
+def _rounded(similarity: Column) -> Column:
+    return F.rint(similarity * 10.0**ORDER_DIGITS)
+
+
+def _count_hubs(terms: DataFrame, members: Stored) -> DataFrame:
+    """``COUNTED`` for each pair among the terms: its ``ordinary`` sources, and the hubs that it shares.
+
+    Those are looked up from the side of the page that has fewer.
+    """
     ends = [F.struct(F.col(f"hubs_{side}").alias("hubs"), F.col(f"movie_{side}").alias("movie")) for side in "ab"]
-    fewer, more = F.least(*ends), F.greatest(*ends)
-    pairs = terms.groupBy(fewer["movie"].alias("movie_a"), more["movie"].alias("movie_b")).agg(
-        F.max(fewer["hubs"]).alias("hubs"),
-        F.count_if(F.isnull("width_a")).alias("ordinary"),
-        F.max(F.col("sources_a").cast("double") * F.col("sources_b")).alias("sources_product"),
-    )
-    pairs, members = materialize(pairs).frame, cells.derive(in_hub.select("user_id", "movie_id"))
-    of_one = tiled_join(pairs.where(F.col("hubs") > 0).select(*PAIR), as_side(members.frame, "a"), ["movie_a"])
-    of_both = lookup(of_one, members.renamed("user_id", "movie_b"), ["user_id", "movie_b"], "left_semi")
+    facts = F.least(*ends).alias("fewer"), F.greatest(*ends)["movie"].alias("more"), _sources_product()
+    sizes = [F.max(name).alias(name) for name in ("hubs_a", "hubs_b", "sources_a", "sources_b")]
+    pairs = terms.groupBy(*PAIR).agg(F.sum("ordinary").alias("ordinary"), *sizes)
+    pairs = materialize(pairs.select(*PAIR, "ordinary", *facts)).frame
+
+    asked = pairs.where(F.col("fewer.hubs") > 0).select(*PAIR, F.col("fewer.movie").alias("movie_id"), "more")
+    of_one = tiled_join(asked, members.frame.select("user_id", "movie_id"), ["movie_id"])
+    of_both = lookup(of_one, members.select("user_id", F.col("movie_id").alias("more")), ["user_id", "more"], "left_semi")
     counted = pairs.join(of_both.groupBy(*PAIR).count(), list(PAIR), "left")
     return counted.select(*PAIR, (F.col("ordinary") + or_zero("count")).alias("shared_sources"), "sources_product")
 
 
-def _front_runners(in_hub: DataFrame, k: int, most_sources: int) -> DataFrame:
-    """The pages of each hub that can make somebody's list when that hub is the narrowest source they share.
+def _with_ordinary_source(cells: Stored, members: Stored) -> DataFrame:
+    """``COUNTED`` for every pair, both ways, that shares a source which is no hub."""
+    ordinary = cells.derive(cells.frame.where(F.isnull("width")).drop("width", "mark"))
+    return mirror(_count_hubs(item_pairs(ordinary, diagonal=False).withColumn("ordinary", F.lit(1)), members))
+
 
-    Pages that are in the same wider hubs then share at least as much with that somebody, so one of them is beaten by
-    all the others that have fewer sources. The first ``k + 1`` are enough, as one may be the somebody itself. A page's
-    wider hubs are known by a running hash, so that no page carries a list of them.
+class _HubJoin:
+    """The ``members`` of the hubs, and among them the ``front`` runners, which alone can get into a list through one.
+
+    A member's ``rest`` counts this hub and its wider ones: the most that it shares with a page it first meets here.
+    Members that are in the same wider hubs share the same with such a page, so all but the ``k + 1`` with the fewest
+    sources are beaten. A page's wider hubs are known by a running hash, so that no page carries a list of them.
     """
-    widest_first = Window.partitionBy("movie_id").orderBy(F.desc("width"), "user_id")
-    wider_hubs = F.bit_xor(F.xxhash64("user_id")).over(widest_first)
-    # Beyond this many sources, one more need not change a rounded similarity, so such pages only compete with equals.
-    distinguishable = (10**ORDER_DIGITS / 4 / most_sources**0.5) ** (2 / 3)
-    league = F.when(F.col("sources") > distinguishable, F.col("sources"))
-    rivals = in_hub.withColumns({"wider_hubs": wider_hubs, "league": league})
-    return top_k(rivals, ["user_id", "wider_hubs", "league"], ["sources", "movie_id"], k + 1).select(*in_hub.columns)
+
+    def __init__(self, cells: Stored, k: int, most_sources: int):
+        widest_first = Window.partitionBy("movie_id").orderBy(F.desc("width"), "user_id")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("mark"))
+        in_word = (F.when(F.floor(F.col("mark") / 64) == word, bit).otherwise(0) for word in range(MARK_WORDS))
+        # Beyond this many sources, one more need not change a rounded similarity, so such pages only compete with equals.
+        distinguishable = (10**ORDER_DIGITS / 4 / most_sources**0.5) ** (2 / 3)
+        columns = {
+            "rest": F.count("*").over(widest_first),
+            "wider_hubs": F.bit_xor(F.xxhash64("user_id")).over(widest_first),
+            "league": F.when(F.col("sources") > distinguishable, F.col("sources")),
+            **{f"marks{word}": F.bit_or(bits).over(widest_first) for word, bits in enumerate(in_word)},
+        }
+        self.k, self.members = k, materialize(cells.frame.where(F.isnotnull("width")).withColumns(columns))
+        self.front = materialize(self._fewest_sources(self.members.frame, "wider_hubs"))
+
+    def _fewest_sources(self, members: DataFrame, *among: str) -> DataFrame:
+        return top_k(members, ["user_id", "league", *among], ["sources", "movie_id"], self.k + 1).drop("position")
+
+    def closest(self, counted: DataFrame) -> DataFrame:
+        """Each page's list from distinct ``COUNTED`` pairs."""
+        similarity = F.col("shared_sources") / F.sqrt(F.col("sources_product"))
+        return nearest_neighbours(counted.withColumn("similarity", similarity), best_first("similarity"), self.k)
+
+    def merged(self, lists: DataFrame, counted: DataFrame) -> DataFrame:
+        """The lists after these pairs have had their chance. Of two counts for a pair, the higher is the true one."""
+        both = lists.select(*COUNTED).union(counted.select(*COUNTED)).groupBy(*PAIR, "sources_product")
+        return materialize(self.closest(both.agg(F.max("shared_sources").alias("shared_sources")))).frame
+
+    def through_one_hub(self) -> DataFrame:
+        """``COUNTED`` for all that can win with a single shared source, a hub. The count of 1 may be too low."""
+        smallest = materialize(self._fewest_sources(self.front.frame)).frame
+        met = tiled_join(as_side(self.members.frame, "a"), as_side(smallest, "b"), ["user_id"])
+        once = F.lit(1).cast("bigint").alias("shared_sources")
+        return met.where(F.col("movie_a") != F.col("movie_b")).select(*PAIR, once, _sources_product())
+
+    def meetings(self, lists: DataFrame, turns: range, hosts: DataFrame) -> DataFrame:
+        """In these of its hubs, each page with the hosts whose class may still reach the last entry of its list.
+
+        A class has hosts with about as many sources and wider hubs. Only pairs that share several hubs matter here.
+        """
+        last = lists.where(F.col("position") == self.k)
+        bars = last.select("movie_a", _rounded(F.col("similarity")).alias("bar"), F.col("movie_b").alias("holder"))
+        is_due = (F.col("rest") > 1) & (F.col("hubs") - F.col("rest")).between(turns.start, turns.stop - 1)
+        guests = as_side(self.members.frame.where(is_due), "a").join(bars, "movie_a", "left").fillna(-1, ["bar"])
+
+        kind = F.floor(2 * F.log2("rest")) * 256 + F.floor(4 * F.log2("sources"))
+        hosts = hosts.where(F.col("rest") > 1).withColumn("kind", kind)
+        kinds = hosts.groupBy("user_id", "kind").agg(F.max("rest").alias("rest"), F.min("sources").alias("sources"))
+        by_hub = kinds.groupBy("user_id").agg(F.collect_list(F.struct("kind", "rest", "sources")).alias("kinds"))
+
+        def may_reach(host: Column) -> Column:
+            shared = F.least("rest_a", host.rest)
+            product = F.col("sources_a").cast("double") * F.greatest(host.sources, shared)
+            return _rounded(shared / F.sqrt(product)) >= F.col("bar")
+
+        asking = lookup(guests, by_hub, ["user_id"]).withColumn("kinds", F.filter("kinds", may_reach)["kind"])
+        probes = materialize(asking).frame.withColumn("kind_b", F.explode("kinds")).drop("kinds")
+        return tiled_join(probes, as_side(hosts, "b"), ["user_id", "kind_b"])
+
+    def challengers(self, lists: DataFrame, turns: range, hosts: DataFrame | None = None) -> DataFrame:
+        """Those ``meetings`` whose own ``bound`` gets into the list. The others never leave the join."""
+        marks = [(F.col(f"marks{word}_a"), F.col(f"marks{word}_b")) for word in range(MARK_WORDS)]
+        only_a = sum(F.bit_count(a.bitwiseAND(F.bitwise_not(b))) for a, b in marks)
+        only_b = sum(F.bit_count(b.bitwiseAND(F.bitwise_not(a))) for a, b in marks)
+        shared = F.least(F.col("rest_a") - only_a, F.col("rest_b") - only_b)
+        met = self.meetings(lists, turns, self.front.frame if hosts is None else hosts)
+        met = met.where((shared > 1) & (F.col("movie_a") != F.col("movie_b")))
+        met = met.withColumns({"bound": _rounded(shared / F.sqrt(_sources_product())), "ordinary": F.lit(0)})
+        wins_tie = (F.col("bound") == F.col("bar")) & (F.col("movie_b") <= F.col("holder"))
+        return met.where((F.col("bound") > F.col("bar")) | wins_tie)
+
+    def seeds(self, lists: DataFrame) -> DataFrame:
+        """A few likely winners for each page, from a bounded number of meetings, to raise its bar before the search."""
+        promise = F.desc(F.col("rest") / F.sqrt("sources"))
+        hosts = materialize(top_k(self.front.frame, ["user_id"], [promise, "movie_id"], HUB_DEGREE)).frame
+        found = self.challengers(lists, range(SEED_HUBS), hosts)
+        return top_k(found, ["movie_a"], [F.desc("bound"), "movie_b"], SEED_HUBS * self.k)

@@ -8,10 +8,11 @@ import pytest
 
 from tastegraph.operators import structure
 from tastegraph.operators.graph import Graph
-from tastegraph.operators.related import related_pages
+from tastegraph.operators.related import _HubJoin, related_pages
+from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.tables import small_table
 from tests.samples import LINKS_SCHEMA, skewed_links
-from tests.support import assert_same_rows, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, tuples
 
 
 def chain(name: str, length: int) -> list[tuple[str, str]]:
@@ -104,12 +105,7 @@ def test_few_supporters_are_counted_exactly(graph):
     assert tuples(structure.page_supporters(graph)) == expected
 
 
-@pytest.mark.parametrize("hub_degree", [1000, 70, 1])
-def test_related_pages_do_not_depend_on_the_number_of_hubs(spark, hub_degree):
-    rng = random.Random(5)
-    links = skewed_links(seed=5, pages=150)
-    names = sorted({dst for _, dst in links})
-    links += [(f"map{number}", dst) for number in range(6) for dst in rng.sample(names, 90 - 12 * number)]
+def by_all_pairs(links: list[tuple[str, str]]) -> list[tuple]:
     sources = defaultdict(set)
     for src, dst in links:
         sources[dst].add(src)
@@ -119,7 +115,16 @@ def test_related_pages_do_not_depend_on_the_number_of_hubs(spark, hub_degree):
         similarity = {other: count / math.sqrt(len(own) * len(sources[other])) for other, count in shared.items()}
         best = sorted(shared, key=lambda other: (-round(similarity[other], 9), other))[:5]
         expected += [(page, i + 1, other, shared[other], similarity[other]) for i, other in enumerate(best)]
-    assert tuples(related_pages(small_table(spark, links, LINKS_SCHEMA), hub_degree=hub_degree)) == expected
+    return expected
+
+
+@pytest.mark.parametrize("hub_degree", [1000, 70, 1])
+def test_related_pages_do_not_depend_on_the_number_of_hubs(spark, hub_degree):
+    rng = random.Random(5)
+    links = skewed_links(seed=5, pages=150)
+    names = sorted({dst for _, dst in links})
+    links += [(f"map{number}", dst) for number in range(6) for dst in rng.sample(names, 90 - 12 * number)]
+    assert tuples(related_pages(small_table(spark, links, LINKS_SCHEMA), hub_degree=hub_degree)) == by_all_pairs(links)
 
 
 def test_a_site_map_is_not_paired_out(spark):
@@ -137,3 +142,23 @@ def test_hundreds_of_site_maps_are_not_paired_out(spark):
     closest = "format_string('p%06d', if(id % 1000 = 0, id + 1, id - id % 1000)) AS related_page"
     expected = spark.range(200_000).selectExpr("format_string('p%06d', id) AS page", closest)
     assert_same_rows(related_pages(links, k=1).select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("overlap, most_met", [("at random", 1.2), ("along a line", 0.75)])
+def test_few_pairs_of_overlapping_site_maps_leave_the_join(spark, monkeypatch, overlap, most_met):
+    rng, names, counts = random.Random(6), [f"p{number:03d}" for number in range(900)], defaultdict(int)
+    maps = [rng.sample(names, 200) if overlap == "at random" else names[at : at + 200] for at in range(0, 700, 10)]
+    links = [(f"map{number}", dst) for number, listed in enumerate(maps) for dst in listed]
+
+    def counting(name: str):
+        def count(*arguments, method=getattr(_HubJoin, name)):
+            counts[name] += (rows := method(*arguments)).count()
+            return rows
+
+        return count
+
+    for name in ("meetings", "seeds", "challengers"):
+        monkeypatch.setattr(_HubJoin, name, counting(name))
+    with settings(spark, AS_IF_LARGE | {TASK_ROWS: 2_000_000}):
+        assert tuples(related_pages(small_table(spark, links, LINKS_SCHEMA))) == by_all_pairs(links)
+    assert counts["meetings"] < most_met * len(maps) * 200**2 and counts["challengers"] < 0.2 * len(maps) * 200**2, counts
