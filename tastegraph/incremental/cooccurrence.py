@@ -39,9 +39,25 @@ class CooccurrenceCounts:
 
     def merge(self, batch: str, log: DataFrame) -> None:
         """Add a batch of log rows. Only its users' buckets are read, and only their new movies are paired."""
+        self.merge_cells(batch, rated_cells(log))
+
+    def merge_cells(self, batch: str, cells: DataFrame) -> None:
+        """Like ``merge``, for distinct ``(user_id, movie_id)`` rows."""
         if batch not in self.histories.batches():
-            self.histories.commit(batch, unseen(rated_cells(log), self.histories, CELL))
+            self.histories.commit(batch, unseen(cells, self.histories, CELL))
         for pending in batches_ahead(self.histories, self.counts):
             fresh = self.histories.read_batch(pending)
             earlier = self.histories.read(only=fresh.select("user_id").distinct(), before=pending)
             self.counts.commit(pending, added_pairs(fresh, earlier))
+
+    def merge_known(self, batch: str, fresh: DataFrame, earlier: DataFrame, unknown: DataFrame | None = None) -> None:
+        """Add cells that the caller knows to be ``fresh``, given all ``earlier`` ones of their users. Nothing is read.
+
+        The cells of other users are ``unknown``, and only those users are looked up.
+        """
+        if batch not in self.histories.batches():
+            self.histories.commit(batch, fresh if unknown is None else fresh.union(unseen(unknown, self.histories, CELL)))
+        if batch not in self.counts.batches():
+            if unknown is not None:
+                earlier = earlier.union(self.histories.read(only=unknown.select("user_id").distinct(), before=batch))
+            self.counts.commit(batch, added_pairs(self.histories.read_batch(batch), earlier))

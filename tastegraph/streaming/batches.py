@@ -51,6 +51,11 @@ def for_each_batch(
         return _triggered(stream, checkpoint, interval).outputMode("update").foreachBatch(handle).start()
 
 
+def stream_of(batch: str) -> str:
+    """The id of the stream that gave a batch its name."""
+    return batch.rpartition("-")[0]
+
+
 def commit_to(
     stream: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],

@@ -10,8 +10,10 @@ from tastegraph.incremental.cooccurrence import CooccurrenceCounts
 from tastegraph.incremental.ratings import UserHistories
 from tastegraph.operators.ratings import usable_rows
 from tastegraph.sources.formats import RATINGS
+from tastegraph.sources.scratch import materialize
 from tastegraph.sources.text_files import Quarantine
-from tastegraph.streaming.batches import append_to, for_each_batch
+from tastegraph.streaming.batches import append_to, for_each_batch, stream_of
+from tastegraph.streaming.histories import STATE_MOVIES, cells_in, history_changes
 
 
 def ingest_rating_files(
@@ -33,10 +35,29 @@ def keep_histories(
 
 
 def keep_cooccurrence(
-    log: DataFrame, model: CooccurrenceCounts, checkpoint: str, interval: str | None = None
+    log: DataFrame,
+    model: CooccurrenceCounts,
+    checkpoint: str,
+    interval: str | None = None,
+    state_movies: int = STATE_MOVIES,
 ) -> StreamingQuery:
-    """Pair each movie that is new to a user with their others, and add the pairs to the stored counts."""
-    return for_each_batch(log, model.merge, checkpoint, interval)
+    """Pair each movie that is new to a user with their others, and add the pairs to the stored counts.
+
+    Histories are keyed state, so a batch reads only those of its own users, and the model's table is just appended to.
+    That table takes over for histories beyond ``state_movies``, and for all if the model was begun by another writer,
+    whose ratings the state has not seen. Pairs are formed after the state, in tiles.
+    """
+
+    def merge(batch: str, rows: DataFrame) -> None:
+        changes = materialize(rows, long=F.count_if("is_long"))
+        short, long = (changes.frame.where(F.col("is_long") == flag) for flag in (False, True))
+        if not all(stream_of(other) == stream_of(batch) for other in model.histories.batches()):
+            model.merge_cells(batch, cells_in(changes.frame, "arrived").distinct())
+            return
+        unknown = cells_in(long, "arrived").distinct() if changes.totals["long"] else None
+        model.merge_known(batch, cells_in(short, "arrived"), cells_in(short, "earlier"), unknown)
+
+    return for_each_batch(history_changes(log, state_movies), merge, checkpoint, interval)
 
 
 def keep_movie_activity(

@@ -1,6 +1,8 @@
 """Answering a stream of requests for recommendations."""
 
+import itertools
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,26 @@ from tastegraph.incremental.versioned import VersionedTable, unseen
 from tastegraph.models.base import TableModel
 from tastegraph.operators.cooccurrence import cooccurrence_weights
 from tastegraph.operators.joins import lookup
+from tastegraph.operators.ratings import CELL
 from tastegraph.operators.recommend import askers_ratings, wanted_count
 from tastegraph.operators.scoring import Scorer
+from tastegraph.session import in_session, private_session, task_count
 from tastegraph.sources.scratch import materialize
 from tastegraph.streaming.batches import for_each_batch
 
+PAGE_ROWS = 512
+
+# Up to so many users' ids are collected and pushed into scans, so many into each. More users are joined to all ratings.
+MOST_PUSHED = 4096
+IDS_PER_SCAN = 256
+
 
 @dataclass(frozen=True)
 class ServingModel(TableModel):
-    """All that answering needs: the co-occurrence weights and the ratings they were built from."""
+    """All that answering needs: the co-occurrence weights and the ratings they were built from.
+
+    The ratings are sorted by user and saved in small Parquet pages, so that a scan can skip to a few users.
+    """
 
     weights: DataFrame
     ratings: DataFrame
@@ -28,7 +41,19 @@ class ServingModel(TableModel):
     def build(cls, ratings: DataFrame) -> Self:
         """From one rating per user and movie."""
         current = materialize(ratings)
-        return cls(cooccurrence_weights(current), current.frame)
+        spark = ratings.sparkSession
+        by_user = current.frame.repartitionByRange(task_count(spark, current.rows), *CELL).sortWithinPartitions(*CELL)
+        in_small_pages = private_session(spark, {"parquet.page.row.count.limit": PAGE_ROWS})
+        return cls(cooccurrence_weights(current), in_session(in_small_pages, by_user))
+
+    def ratings_around(self, users: DataFrame) -> DataFrame:
+        """Ratings that include all those of these users. If they are few, their ids are pushed into the scan."""
+        ids = sorted(row[0] for row in users.select("user_id").dropna().distinct().limit(MOST_PUSHED + 1).collect())
+        if len(ids) > MOST_PUSHED:
+            return self.ratings
+        # Parquet skips pages for each equality, but of a long IN list it only uses the range.
+        wanted = (" OR ".join(f"user_id = {one:d}" for one in some) for some in itertools.batched(ids, IDS_PER_SCAN))
+        return reduce(DataFrame.union, map(self.ratings.where, wanted), self.ratings.limit(0))
 
 
 def answers_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -42,14 +67,15 @@ def serve_requests(
 ) -> StreamingQuery:
     """Append one answer per ``request_id`` to an ``answers_table``. An unknown user gets an empty list.
 
-    The weights are prepared once. Each batch scores only the users who ask in it. The table itself tells which
-    requests have been answered, so the stream keeps no state.
+    The weights are prepared once. Each batch reads and scores only the users who ask in it. The table itself tells
+    which requests have been answered, so the stream keeps no state.
     """
     scorer = Scorer(model.weights)
+    scorer.prepare_lists()
 
     def answer(batch: str, rows: DataFrame) -> None:
         asked = materialize(unseen(rows.distinct(), table, ["request_id"])).frame
-        offers = scorer.recommend(askers_ratings(asked, model.ratings), F.col("k"))
+        offers = scorer.recommend(askers_ratings(asked, model.ratings_around(asked)), F.col("k"))
         in_order = F.sort_array(F.collect_list(F.struct("position", "movie_id")))
         lists = offers.groupBy("user_id").agg(in_order["movie_id"].alias("best"))
         movie_ids = F.coalesce(F.slice("best", 1, "k"), F.array())

@@ -1,5 +1,8 @@
 """Every stream is stopped at the worst moment, after a batch is stored and before Spark records it, and resumed."""
 
+import random
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -101,6 +104,44 @@ def test_pairs_are_counted_once_even_by_a_stream_that_starts_afresh(spark, tmp_p
     assert [count for _, _, count in tuples(model.counts.read())] == [2, 2, 2, 2]
 
 
+def test_long_histories_are_split_off_the_state_and_a_restart_gives_the_same_counts(spark, tmp_path):
+    feed, model = Feed(spark, tmp_path, "ratings"), CooccurrenceCounts(spark, f"{tmp_path}/model")
+    rng, cells = random.Random(1), set()
+
+    def start():
+        return ratings.keep_cooccurrence(feed.stream, model, feed.checkpoint, state_movies=4)
+
+    for stopped_at in (model.counts, model.histories, None):
+        batch = [(int(12 ** rng.random()), f"m{rng.randrange(15)}", 1.0) for _ in range(25)]
+        cells |= {row[:2] for row in batch}
+        feed.land(log_rows(batch))
+        run_until_stored(stopped_at, start) if stopped_at else run(start)
+    expected = Counter((a, b) for user, a in cells for other, b in cells if user == other)
+    assert keyed(model.counts.read(), ["movie_a", "movie_b"], "pair_count") == expected
+
+
+def test_a_batch_reads_only_the_state_of_its_own_users(spark, tmp_path, monkeypatch):
+    feed, model = Feed(spark, tmp_path, "ratings"), CooccurrenceCounts(spark, f"{tmp_path}/model")
+    monkeypatch.setattr(model.histories, "read", None)
+    for users, movie in ((range(4000), "a"), (range(0, 4000, 20), "b")):
+        feed.land(log_rows([(user, movie, 1.0) for user in users]))
+        await_all(stream := ratings.keep_cooccurrence(feed.stream, model, feed.checkpoint))
+    [state] = stream.lastProgress["stateOperators"]
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (4000, 200)
+    assert state["customMetrics"]["rocksdbGetCount"] <= 3 * 200
+    assert tuples(model.counts.read()) == [("a", "a", 4000), ("a", "b", 200), ("b", "a", 200), ("b", "b", 200)]
+
+
+def test_a_few_askers_read_a_small_share_of_the_stored_ratings(spark, tmp_path):
+    log = spark.range(1_000_000).selectExpr("id % 200000 AS user_id", "string(id div 200000) AS movie_id", "1D AS rating")
+    requests.ServingModel.build(log).save(f"{tmp_path}/model")
+    model = requests.ServingModel.load(spark, f"{tmp_path}/model")
+    own = model.ratings_around(spark.range(0, 200_000, 1000).toDF("user_id"))
+    assert len(own.collect()) == 1000
+    scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.12 * 1_000_000
+
+
 def test_activity_counts_each_rating_once_and_sets_late_rows_aside(spark, tmp_path):
     feed, activity = Feed(spark, tmp_path, "ratings"), MovieActivity(spark, f"{tmp_path}/activity")
 
