@@ -163,7 +163,7 @@ COMMANDS = {
     "update-counts": (_update_counts, "log_table model_dir batch"),
     "update-links": (_update_links, "recrawls_table table_dir batch"),
     "follow": (_follow, "name data_dir landing_dir out_dir --interval --expire"),
-    "query": (_query, "name data_dir out_dir --k --user --movie-id --steps --beta --tolerance --last-build"),
+    "query": (_query, "name data_dir out_dir --k --user --neighbours --movie-id --steps --beta --tolerance --last-build"),
 }
 
 ARGUMENTS = {
@@ -183,6 +183,7 @@ ARGUMENTS = {
     "--ranks-dir": {"default": None, "help": "the previous vector, needed with --beta"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--k": {"type": int, "help": "the length of each list"},
+    "--neighbours": {"type": int, "help": "the number of like-minded users to find for each user"},
     "--movie-id": {"help": "the movie to correlate with all others"},
     "--tolerance": {"type": float, "help": "the largest total error, or change in a step"},
     "--last-build": {"type": _instant, "help": "the instant, in UTC by default, from which rows count as new"},

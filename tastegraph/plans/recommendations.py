@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegraph.jobs.user_based import run_user_based
 from tastegraph.models.neighbours import NeighbourModel
 from tastegraph.operators import evaluation, filling, ratings, recommend
 from tastegraph.operators.recommend import DEFAULT_K
 from tastegraph.operators.similarity import cosine_scorer, item_cosine
+from tastegraph.operators.user_neighbours import NEIGHBOURS
 from tastegraph.plans import inputs
 from tastegraph.plans.inputs import output_folder
 from tastegraph.sources.scratch import save_table
@@ -77,6 +79,13 @@ def random_walk_recommendations(spark: SparkSession, data_dir: str, k: int = DEF
     return recommend.random_walk_recommendations(inputs.cells(spark, data_dir), k)
 
 
+def user_cf_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, neighbours: int = NEIGHBOURS, k: int = DEFAULT_K
+) -> DataFrame:
+    """Find each user's like-minded users and offer movies from their histories, saving both as tables."""
+    return run_user_based(read_table(spark, data_dir, "ratings"), output_folder(spark, out_dir), neighbours, k)
+
+
 def explain_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Give each recommendation the movie of the user's own that added most to it."""
     return recommend.explain_recommendations(inputs.ratings(spark, data_dir), k)
