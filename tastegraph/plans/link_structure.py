@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegraph.operators import graph, related, structure
+from tastegraph.operators import authorities, graph, related, structure
 from tastegraph.plans import inputs
 from tastegraph.plans.inputs import output_folder
 from tastegraph.sources.scratch import save_table
@@ -41,6 +41,11 @@ def related_pages(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return related.related_pages(inputs.links(spark, data_dir), k)
 
 
+def hubs_and_authorities(spark: SparkSession, data_dir: str, steps: int = 30) -> DataFrame:
+    """Score every page as a directory that points to good pages, and as a page that good directories point to."""
+    return authorities.hubs_and_authorities(inputs.graph(spark, data_dir), steps)
+
+
 def approx_page_supporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many pages feed rank to each page within three links."""
     return structure.page_supporters(inputs.graph(spark, data_dir))

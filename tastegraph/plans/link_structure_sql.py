@@ -119,3 +119,17 @@ SELECT *, CASE WHEN group_id IN (FROM core) THEN 'core' WHEN page IN (FROM feedi
     WHEN page IN (FROM fed) THEN 'out' WHEN page IN (FROM attached) THEN 'tendril' ELSE 'island' END AS region
 FROM grouped
 """
+
+
+def _hub_step(step: int) -> str:
+    share = "sum(value) / sum(sum(value)) OVER () AS value"
+    return f"""
+authorities{step} AS MATERIALIZED (SELECT dst, {share} FROM steps JOIN hubs{step - 1} USING (src) GROUP BY dst),
+hubs{step} AS MATERIALIZED (SELECT src, {share} FROM steps JOIN authorities{step} USING (dst) GROUP BY src)"""
+
+
+HUBS_AND_AUTHORITIES = f"""
+WITH {_GRAPH}, hubs0 AS (SELECT page AS src, even AS value FROM pages), {",".join(map(_hub_step, range(1, 31)))}
+SELECT page, coalesce(hubs30.value, 0) AS hub, coalesce(authorities30.value, 0) AS authority
+FROM pages LEFT JOIN hubs30 ON src = page LEFT JOIN authorities30 ON dst = page
+"""

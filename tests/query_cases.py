@@ -60,6 +60,7 @@ EXACT = {
     similarities.one_movie_correlations: similarities_sql.ANCHOR_CORRELATIONS,
     similarities.similar_movies: similarities_sql.CLOSEST_MOVIES,
     similarities.directional_cooccurrence: similarities_sql.DIRECTIONAL_COUNTS,
+    similarities.model_drift: similarities_sql.MONTHLY_DRIFT,
     similarities.approx_frequent_pairs: similarities_sql.FREQUENT_PAIRS,
     ranks.transition_matrix: ranks_sql.TRANSITIONS,
     ranks.pagerank_plain: ranks_sql.PLAIN_RANKS,
@@ -82,6 +83,7 @@ EXACT = {
     link_structure.link_depth: link_structure_sql.DEPTHS,
     link_structure.link_bowtie: link_structure_sql.BOWTIE,
     link_structure.related_pages: link_structure_sql.RELATED_PAGES,
+    link_structure.hubs_and_authorities: link_structure_sql.HUBS_AND_AUTHORITIES,
     updates.upsert_ratings: updates_sql.UPSERTED_RATINGS,
     updates.merge_rating_sources: updates_sql.MERGED_RATINGS,
     updates.update_cooccurrence: updates_sql.UPDATED_MODEL,
