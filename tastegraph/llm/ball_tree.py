@@ -146,7 +146,8 @@ class BallTree(NamedTuple):
         totals = running[end] - running[first]
         sums, counts = totals[:, :-1], totals[:, -1]
         radii = [_distances(points[a:b], centre).max() for a, b, centre in zip(first, end, sums / counts[:, None])]
-        return cls(points, copies, np.argsort(order)[point_of], *map(np.array, (first, end, second, sums, counts, radii)))
+        balls = map(np.array, (first, end, second, sums, counts, radii))
+        return cls(points, copies, np.argsort(order)[point_of], *balls)
 
     def to_bytes(self) -> bytes:
         """The tree in NumPy's file format, with integers in the fewest bytes that hold them."""

@@ -83,7 +83,8 @@ class FpTree:
         starts = offsets_of(lengths)
         order = pc.sort_indices(as_blobs(terms.astype(">u4"), starts)).to_numpy()
         postings, lengths = ranges(starts[order], lengths[order]), lengths[order]
-        self._terms, self._counts, self._leaf = terms[postings], counts[postings], np.repeat(np.arange(len(ids)), lengths)
+        self._terms, self._counts = terms[postings], counts[postings]
+        self._leaf = np.repeat(np.arange(len(ids)), lengths)
         self._branches, self.root = _branches(_shared_lengths(self._terms, lengths).tolist()), len(ids)
         self.size = len(self._branches) + 1
 
@@ -149,7 +150,7 @@ class FpTree:
 
 
 def term_vectors(owner: np.ndarray, terms: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From occurrences of terms: where each owner's distinct terms begin, those in ascending order, and their counts."""
+    """From occurrences of terms: where each owner's distinct terms begin, those in order, and their counts."""
     keys = np.sort(owner.astype(np.int64) << 32 | terms)
     bounds = run_bounds(keys)
     holder, term = np.divmod(keys[bounds[:-1]], 2**32)

@@ -113,7 +113,7 @@ def _waves(vectors: Stored) -> Iterator[DataFrame]:
 
 
 def _restricted_vectors(docs: DataFrame, vocabulary: pa.Array) -> Stored:
-    """``VECTORS`` for the documents that have any term, in the order of a ``draw``, and the total of their ``terms``."""
+    """``VECTORS`` for the documents that have any term, ordered by a ``draw``, and the total of their ``terms``."""
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     vectors = docs.mapInArrow(lambda batches: _restrict(batches, sent.value), VECTORS).where(F.col("n_terms") > 0)
     drawn = vectors.withColumn("draw", unit_hash("doc_id")).sortWithinPartitions("draw")

@@ -87,7 +87,8 @@ def test_ties_odd_rows_and_long_texts_in_several_blocks_and_waves(spark, monkeyp
     rng = random.Random(2)
     texts = [*ODD_TEXTS, *["w1 w2 same"] * 150, prose(rng, 200_000), *(prose(rng, n % 40, 60) for n in range(300))]
     docs = list(zip(rng.sample(range(-(10**15), 10**15), len(texts)), texts))
-    items = list(enumerate([*ODD_TEXTS, "unheard", prose(rng, 30_000), *(prose(rng, 9, 60) for _ in range(9)), "SAME_w1"]))
+    asked = [*ODD_TEXTS, "unheard", prose(rng, 30_000), *(prose(rng, 9, 60) for _ in range(9)), "SAME_w1"]
+    items = list(enumerate(asked))
     with settings(spark, AS_IF_LARGE):
         found = search_documents(table(spark, with_odd_ids(docs)), table(spark, with_odd_ids(items), ITEMS), 7, 200_000)
     assert tuples(found) == by_scoring_all(docs, items, 7)
