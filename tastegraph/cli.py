@@ -163,7 +163,10 @@ COMMANDS = {
     "update-counts": (_update_counts, "log_table model_dir batch"),
     "update-links": (_update_links, "recrawls_table table_dir batch"),
     "follow": (_follow, "name data_dir landing_dir out_dir --interval --expire"),
-    "query": (_query, "name data_dir out_dir --k --user --neighbours --movie-id --steps --beta --tolerance --last-build"),
+    "query": (
+        _query,
+        "name data_dir out_dir --k --user --neighbours --movie-id --steps --beta --tolerance --last-build",
+    ),
 }
 
 ARGUMENTS = {

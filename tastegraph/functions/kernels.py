@@ -122,10 +122,11 @@ def large_scores(block: pa.Table, model: PackedWeights) -> Iterator[pa.RecordBat
     user_ids, cutoff = ratings.users["user_id"].combine_chunks(), ratings.users["cutoff"].to_numpy()
     for user, movie, score, rated in _score_runs(ratings, model):
         kept, firsts = (score > cutoff[user]) & ~rated, np.flatnonzero(np.diff(user, prepend=-1))
+        no_movies = pa.nulls(len(firsts), model.movies.type)
         yield pa.record_batch(
             {
                 "user_id": user_ids.take(np.concatenate([user[kept], user[firsts]])),
-                "movie_id": pa.concat_arrays([model.movies.take(movie[kept]), pa.nulls(len(firsts), model.movies.type)]),
+                "movie_id": pa.concat_arrays([model.movies.take(movie[kept]), no_movies]),
                 "score": np.concatenate([score[kept], np.add.reduceat(score * score / model.masses[movie], firsts)]),
             }
         )

@@ -56,7 +56,8 @@ class CooccurrenceCounts:
         The cells of other users are ``unknown``, and only those users are looked up.
         """
         if batch not in self.histories.batches():
-            self.histories.commit(batch, fresh if unknown is None else fresh.union(unseen(unknown, self.histories, CELL)))
+            cells = fresh if unknown is None else fresh.union(unseen(unknown, self.histories, CELL))
+            self.histories.commit(batch, cells)
         if batch not in self.counts.batches():
             if unknown is not None:
                 earlier = earlier.union(self.histories.read(only=unknown.select("user_id").distinct(), before=batch))

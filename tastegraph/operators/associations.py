@@ -55,7 +55,7 @@ def association_rules(
     users = cells.frame.select("user_id").distinct().count()
     needed = max(1, fewest_raters, math.ceil(Fraction(least_share).limit_denominator() * users))
     sets = materialize(frequent_sets(cells, needed))
-    splits = sets.frame.select("movie_ids", F.explode("movie_ids").alias("movie_id"), F.col("raters").alias("co_raters"))
+    splits = sets.frame.withColumn("movie_id", F.explode("movie_ids")).withColumnRenamed("raters", "co_raters")
     splits = splits.withColumn("movie_ids", F.array_remove("movie_ids", F.col("movie_id")))
     rules = lookup(splits, sets, ["movie_ids"]).withColumn("confidence", F.col("co_raters") / F.col("raters"))
     alone = sets.frame.where(F.size("movie_ids") == 1).select(F.col("movie_ids")[0].alias("movie_id"), "raters")

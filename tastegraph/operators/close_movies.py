@@ -1,12 +1,12 @@
 """The pairs of movies whose cosine exceeds a threshold, without pairing up the long histories.
 
 Users are put in one order, short histories first. From any user on, the rest of a cosine is at most the product of the
-norms of what is left of both vectors (Anastasiu and Karypis, 2014). So only ratings where that product still reaches the
-threshold are indexed and joined, and the long histories, which cause most pairs, mostly come too late for that. A cosine
-well above the threshold has gathered the difference by then, and only such pairs are worked out.
+norms of what is left of both vectors (Anastasiu and Karypis, 2014). So only ratings where that product still reaches
+the threshold are indexed and joined, and the long histories, which cause most pairs, mostly come too late for that. A
+cosine well above the threshold has gathered the difference by then, and only such pairs are worked out.
 
-Each movie is also cut down to a sample of its ratings, large ones more likely, so the work stops growing with the number
-of users. All movies decide on a user by the same draw, which keeps common raters together (Daliri et al., 2024).
+Each movie is also cut down to a sample of its ratings, large ones more likely, so the work stops growing with the
+number of users. All movies decide on a user by the same draw, which keeps common raters together (Daliri et al., 2024).
 """
 
 import math
@@ -18,6 +18,7 @@ from tastegraph.functions.numbers import bucket_of, each_bucket, unit_hash
 from tastegraph.operators.cooccurrence import PAIR, as_side, with_movie_columns
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL
+from tastegraph.session import task_count
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 # Users are ordered in bands: so many per doubling of a history's length, each split by hash into so many more.
@@ -47,7 +48,7 @@ def unit_cells(ratings: Stored, sample_size: int) -> Stored:
 
 
 def join_prefixes(cells: DataFrame, threshold: float) -> DataFrame:
-    """Two drawn ratings of one user in each row, wherever the levels of their rests may reach the threshold together."""
+    """Two drawn ratings of one user in each row, wherever the levels of their rests may reach the threshold."""
     level = F.floor(LEVELS * F.log(F.least("rest", F.lit(1.0))) / math.log(threshold)).cast("int")
     index = cells.where(F.col("is_drawn") & (F.col("rest") > threshold)).withColumn("level", level).drop("is_drawn")
     probes = as_side(index, "a").where(F.col("level_a") < LEVELS)
@@ -81,7 +82,8 @@ def _estimates(pairs: DataFrame, cells: Stored, sample_size: int) -> DataFrame:
 
     terms = F.array_compact(F.map_values(F.map_zip_with("sample_a", "sample_b", both)))
     sums = F.aggregate(terms, F.lit([0.0, 0.0]), lambda total, term: F.array(total[0] + term[0], total[1] + term[1]))
-    summed = materialize(with_movie_columns(pairs, samples).select(*PAIR, sums.alias("sums"))).frame
+    spread = pairs.repartition(task_count(pairs.sparkSession, LEVELS * cells.rows), *PAIR)
+    summed = materialize(with_movie_columns(spread, samples).select(*PAIR, sums.alias("sums"))).frame
     similarity, error = F.least(F.col("sums")[0], F.lit(1.0)), F.sqrt(F.col("sums")[1])
     return summed.select(*PAIR, similarity.alias("similarity"), error.alias("error"))
 

@@ -15,6 +15,7 @@ from tastegraph.functions.numbers import ORDER_DIGITS, best_first, or_zero
 from tastegraph.operators.cooccurrence import PAIR, as_side, item_pairs, mirror, nearest_neighbours
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
+from tastegraph.session import task_rows
 from tastegraph.sources.scratch import Stored, materialize
 
 HUB_DEGREE = 128
@@ -22,7 +23,7 @@ HUB_DEGREE = 128
 # A page's hubs are marked in so many 64-bit words. A bit that only one of two pages has is a hub they do not share.
 MARK_WORDS = 4
 
-# Lists are seeded from each page's first so many hubs. Each pass then takes it so many times further through them.
+# Before a large search, lists are seeded from each page's first so many hubs. Each pass goes so many times further.
 SEED_HUBS = 2
 PASS_GROWTH = 8
 
@@ -47,10 +48,10 @@ def related_pages(links: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) ->
 
     join = _HubJoin(cells, k, pages.totals["sources"] or 1)
     lists = join.merged(join.closest(_with_ordinary_source(cells, join.members)), join.through_one_hub())
-    if (most_hubs := pages.totals["hubs"] or 0) > 1:
-        lists = join.merged(lists, _count_hubs(join.seeds(lists), join.members))
-        for turns in _passes(most_hubs):
-            lists = join.merged(lists, _count_hubs(join.challengers(lists, turns), join.members))
+    if join.members.totals["overlapping"] ** 2 > task_rows(links.sparkSession):
+        lists = join.contested(lists, join.seeds(lists))
+    for turns in _passes(pages.totals["hubs"] or 0):
+        lists = join.contested(lists, join.challengers(lists, turns))
     for side, name in (("a", "page"), ("b", "related_page")):
         names = pages.select(F.col("movie_id").alias(f"movie_{side}"), F.col("dst").alias(name))
         lists = lookup(lists, names, [f"movie_{side}"])
@@ -73,20 +74,21 @@ def _rounded(similarity: Column) -> Column:
     return F.rint(similarity * 10.0**ORDER_DIGITS)
 
 
-def _count_hubs(terms: DataFrame, members: Stored) -> DataFrame:
-    """``COUNTED`` for each pair among the terms: its ``ordinary`` sources, and the hubs that it shares.
-
-    Those are looked up from the side of the page that has fewer.
-    """
+def _distinct_pairs(terms: DataFrame) -> Stored:
+    """Each pair among the terms, with its ``ordinary`` sources, its page with ``fewer`` hubs and that with ``more``."""
     ends = [F.struct(F.col(f"hubs_{side}").alias("hubs"), F.col(f"movie_{side}").alias("movie")) for side in "ab"]
     facts = F.least(*ends).alias("fewer"), F.greatest(*ends)["movie"].alias("more"), _sources_product()
     sizes = [F.max(name).alias(name) for name in ("hubs_a", "hubs_b", "sources_a", "sources_b")]
     pairs = terms.groupBy(*PAIR).agg(F.sum("ordinary").alias("ordinary"), *sizes)
-    pairs = materialize(pairs.select(*PAIR, "ordinary", *facts)).frame
+    return materialize(pairs.select(*PAIR, "ordinary", *facts))
 
+
+def _count_hubs(pairs: DataFrame, members: Stored) -> DataFrame:
+    """``COUNTED`` for these pairs. The hubs that they share are looked up from the side that has fewer."""
     asked = pairs.where(F.col("fewer.hubs") > 0).select(*PAIR, F.col("fewer.movie").alias("movie_id"), "more")
     of_one = tiled_join(asked, members.frame.select("user_id", "movie_id"), ["movie_id"])
-    of_both = lookup(of_one, members.select("user_id", F.col("movie_id").alias("more")), ["user_id", "more"], "left_semi")
+    of_other = members.select("user_id", F.col("movie_id").alias("more"))
+    of_both = lookup(of_one, of_other, ["user_id", "more"], "left_semi")
     counted = pairs.join(of_both.groupBy(*PAIR).count(), list(PAIR), "left")
     return counted.select(*PAIR, (F.col("ordinary") + or_zero("count")).alias("shared_sources"), "sources_product")
 
@@ -94,7 +96,8 @@ def _count_hubs(terms: DataFrame, members: Stored) -> DataFrame:
 def _with_ordinary_source(cells: Stored, members: Stored) -> DataFrame:
     """``COUNTED`` for every pair, both ways, that shares a source which is no hub."""
     ordinary = cells.derive(cells.frame.where(F.isnull("width")).drop("width", "mark"))
-    return mirror(_count_hubs(item_pairs(ordinary, diagonal=False).withColumn("ordinary", F.lit(1)), members))
+    pairs = _distinct_pairs(item_pairs(ordinary, diagonal=False).withColumn("ordinary", F.lit(1)))
+    return mirror(_count_hubs(pairs.frame, members))
 
 
 class _HubJoin:
@@ -109,7 +112,7 @@ class _HubJoin:
         widest_first = Window.partitionBy("movie_id").orderBy(F.desc("width"), "user_id")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("mark"))
         in_word = (F.when(F.floor(F.col("mark") / 64) == word, bit).otherwise(0) for word in range(MARK_WORDS))
-        # Beyond this many sources, one more need not change a rounded similarity, so such pages only compete with equals.
+        # Beyond this many sources, one more need not change a rounded similarity, so only equals compete there.
         distinguishable = (10**ORDER_DIGITS / 4 / most_sources**0.5) ** (2 / 3)
         columns = {
             "rest": F.count("*").over(widest_first),
@@ -117,7 +120,8 @@ class _HubJoin:
             "league": F.when(F.col("sources") > distinguishable, F.col("sources")),
             **{f"marks{word}": F.bit_or(bits).over(widest_first) for word, bits in enumerate(in_word)},
         }
-        self.k, self.members = k, materialize(cells.frame.where(F.isnotnull("width")).withColumns(columns))
+        members = cells.frame.where(F.isnotnull("width")).withColumns(columns)
+        self.k, self.members = k, materialize(members, overlapping=F.count_if(F.col("rest") > 1))
         self.front = materialize(self._fewest_sources(self.members.frame, "wider_hubs"))
 
     def _fewest_sources(self, members: DataFrame, *among: str) -> DataFrame:
@@ -133,6 +137,11 @@ class _HubJoin:
         both = lists.select(*COUNTED).union(counted.select(*COUNTED)).groupBy(*PAIR, "sources_product")
         return materialize(self.closest(both.agg(F.max("shared_sources").alias("shared_sources")))).frame
 
+    def contested(self, lists: DataFrame, challengers: DataFrame) -> DataFrame:
+        """The lists after the hubs of these pairs have been counted."""
+        pairs = _distinct_pairs(challengers)
+        return self.merged(lists, _count_hubs(pairs.frame, self.members)) if pairs.rows else lists
+
     def through_one_hub(self) -> DataFrame:
         """``COUNTED`` for all that can win with a single shared source, a hub. The count of 1 may be too low."""
         smallest = materialize(self._fewest_sources(self.front.frame)).frame

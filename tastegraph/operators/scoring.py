@@ -140,14 +140,14 @@ class Scorer:
         return self._apply(kernel, starts, (*LIST_COLUMNS, "wanted")).select(*LIST_COLUMNS)
 
     def push(self, ratings: DataFrame | Stored, cutoff: Column) -> DataFrame:
-        """The ``scores`` of unrated movies above each user's ``cutoff``, and what bounds the effect of all their scores.
+        """The ``scores`` of unrated movies above each user's ``cutoff``, and a measure of all the user's scores.
 
         That is the sum of their squares, each over its movie's ``mass``. It comes in parts, in rows without a movie.
         """
         return self._apply(kernels.large_scores, self._prepare(ratings, 0.0, cutoff.alias("cutoff")), (*CELL, "score"))
 
     def prepare_lists(self) -> bool:
-        """Lay the weights out in tiers, if lists need that. Call it outside a scratch scope that the scorer outlives."""
+        """Lay the weights out in tiers, if lists need that. Call it outside any scratch scope that ends too soon."""
         return not self.is_broadcast and tiers.tier_count(self._weights) > tiers.FIRST_VISITS and bool(self._tiers)
 
     def recommend(self, ratings: DataFrame | Stored, k: Column | int, fill: Column | float = 0.0) -> DataFrame:

@@ -56,15 +56,16 @@ class Tiers:
         self._weights = materialize(tiered, lowest=F.min("weight"))
         ends = F.stack(F.lit(2), "movie_a", F.lit(0.0), "movie_b", _strength()).alias("movie_id", "strength")
         peaks = F.array(*(F.max(F.when(F.col("tier") == tier, F.col("strength"))) for tier in range(self._count)))
-        self._peaks = materialize(self._weights.frame.select("tier", ends).groupBy("movie_id").agg(peaks.alias("peaks")))
+        by_movie = self._weights.frame.select("tier", ends).groupBy("movie_id")
+        self._peaks = materialize(by_movie.agg(peaks.alias("peaks")))
 
     def plan(self, ratings: Stored) -> tuple[DataFrame, Stored]:
         """The ratings with the ``tiers`` in which they play a part, and each user's ``bounds``, highest first."""
         met, excess = lookup(ratings.frame, self._peaks, ["movie_id"]), F.col("rating") - F.col("fill")
         gain = F.abs(excess) if self._weights.totals["lowest"] < 0 else F.greatest(excess, F.lit(0.0))
-        sums = F.array(*(F.sum(F.col("gain") * F.col("peaks")[tier]) for tier in range(self._count)))
+        sums = F.array(*(F.col("fill") + F.sum(F.col("gain") * F.col("peaks")[tier]) for tier in range(self._count)))
         users = met.withColumn("gain", gain).groupBy("user_id", "fill").agg(sums.alias("sums"))
-        bounds = F.transform("sums", lambda total, at: F.struct((F.col("fill") + total).alias("bound"), at.alias("tier")))
+        bounds = F.transform("sums", lambda total, at: F.struct(total.alias("bound"), at.alias("tier")))
         reachable = F.sort_array(F.filter(bounds, lambda tier: tier.bound.isNotNull()), asc=False)
         tiers = F.array_compact(F.transform("peaks", lambda peak, at: F.when(peak.isNotNull(), at)))
         placed = materialize(met.withColumn("tiers", tiers).drop("peaks")).frame
@@ -85,9 +86,10 @@ class Tiers:
         side, tier_rows = task_rows(placed.sparkSession) / 2, self._weights.rows / self._count
         block_rows, shelves = min(side, max(tier_rows, sum(sizes.values()) / fewest)), math.ceil(tier_rows / side)
         blocks = F.lit([math.ceil(sizes.get(tier, 0) / block_rows) for tier in range(self._count)])[F.col("tier")]
+        visited = weights.where(blocks > 0)
         sides = (
             copies.withColumns({"block": bucket_of(blocks, "user_id"), "shelf": each_bucket(shelves)}),
-            weights.where(blocks > 0).withColumns({"block": each_bucket(blocks), "shelf": bucket_of(shelves, "movie_a")}),
+            visited.withColumns({"block": each_bucket(blocks), "shelf": bucket_of(shelves, "movie_a")}),
         )
         tile = (F.col("block").cast("bigint") * shelves + F.col("shelf")) * (self._count + 1) + F.col("tier")
         rows = DataFrame.unionByName(*sides, allowMissingColumns=True)

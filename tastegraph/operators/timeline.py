@@ -90,7 +90,7 @@ class CountTimeline:
         return met.select("month_start", *PAIR, (F.col("pair_count") / F.col("row_total")).alias("weight"))
 
     def drift(self) -> DataFrame:
-        """``(month_start, movie_id, raters, neighbours, drift)`` for every movie at the end of every month since its first.
+        """``(month_start, movie_id, raters, neighbours, drift)`` at the end of each month, for every known movie.
 
         ``drift`` is the share of the movie's weights that went to other cells during the month, null in its first.
         What some cells lose, others gain, and only those that grew can gain. So no others are looked at.

@@ -72,7 +72,8 @@ class _Search:
         standing = starts = materialize(starts)
         for _ in range(self.steps):
             arrived = self.step.scores(standing).join(starts.frame, list(CELL), "left")
-            arrived = arrived.withColumn("score", (1 - self.restart) * F.col("score") + self.restart * or_zero("rating"))
+            share = (1 - self.restart) * F.col("score") + self.restart * or_zero("rating")
+            arrived = arrived.withColumn("score", share)
             standing = arrived.select(*CELL, F.col("score").alias("rating"))
         return arrived
 

@@ -15,6 +15,7 @@ from tastegraph.plans.inputs import output_folder
 from tastegraph.sources.tables import read_table
 from tastegraph.streaming import crawl, ratings, requests
 from tastegraph.streaming.batches import await_all
+from tastegraph.streaming.histories import ROW_COST
 from tastegraph.streaming.landing import BACKFILL, Landing
 
 
@@ -45,7 +46,7 @@ def stream_cooccurrence(
     """Keep the co-occurrence counts current."""
     out = output_folder(spark, out_dir)
     model = CooccurrenceCounts(spark, f"{out}/model")
-    with landing.open(spark, data_dir, "ratings", out) as log:
+    with landing.open(spark, data_dir, "ratings", out, ROW_COST) as log:
         await_all(ratings.keep_cooccurrence(log, model, f"{out}/checkpoint", landing.interval))
     return model.counts.read()
 
@@ -105,4 +106,4 @@ def stream_rank_refresh(
     graph.load_crawl(read_table(spark, data_dir, "links"))
     with landing.open(spark, data_dir, "recrawls", out) as recrawls:
         await_all(crawl.follow_fetches(recrawls, graph, f"{out}/checkpoint", landing.interval))
-    return graph.ranks.read()
+    return graph.ranks.read().select("page", "page_rank")

@@ -13,6 +13,9 @@ from tastegraph.operators.ratings import CELL, usable_rows
 # A user's state is read and written whole, so it holds no more movies than this.
 STATE_MOVIES = 4096
 
+# Python is called once per user, which makes a rating cost as much as so many rows in the JVM.
+ROW_COST = 64
+
 STATE = "movie_ids array<string>, is_long boolean"
 CHANGES = "user_id bigint, arrived array<string>, earlier array<string>, is_long boolean"
 
@@ -32,7 +35,8 @@ def history_changes(log: DataFrame, state_movies: int = STATE_MOVIES) -> DataFra
 
     def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         def change(arrived: set[str], earlier: list[str], is_long: bool) -> pd.DataFrame:
-            return pd.DataFrame({"user_id": key, "arrived": [sorted(arrived)], "earlier": [earlier], "is_long": is_long})
+            lists = {"arrived": [sorted(arrived)], "earlier": [earlier]}
+            return pd.DataFrame({"user_id": key, **lists, "is_long": is_long})
 
         (earlier, is_long), arrived = state.getOption or ([], False), set()
         known = set(earlier)
@@ -48,7 +52,8 @@ def history_changes(log: DataFrame, state_movies: int = STATE_MOVIES) -> DataFra
             yield change(arrived, list(earlier), False)
 
     lists = usable_rows(log).select(*CELL).mapInArrow(combine, "user_id bigint, movies array<string>")
-    return lists.groupBy("user_id").applyInPandasWithState(update, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
+    by_user = lists.groupBy("user_id")
+    return by_user.applyInPandasWithState(update, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def cells_in(changes: DataFrame, movies: str) -> DataFrame:

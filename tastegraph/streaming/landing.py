@@ -25,8 +25,8 @@ class Landing:
     batches: int = 3
 
     @contextmanager
-    def open(self, spark: SparkSession, data_dir: str, table: str, out_dir: str) -> Iterator[DataFrame]:
-        """The stream, to be started within the block."""
+    def open(self, spark: SparkSession, data_dir: str, table: str, out_dir: str, cost: int = 1) -> Iterator[DataFrame]:
+        """The stream, to be started within the block. To its job, a row has the ``cost`` of so many plain ones."""
         file_format, schema = ("text", "line string") if SCHEMAS[table] == LINES else ("parquet", SCHEMAS[table])
         reader = spark.readStream.format(file_format).schema(schema)
         if self.folder:
@@ -39,7 +39,7 @@ class Landing:
             rows.write.option("maxRecordsPerFile", math.ceil(count / self.batches)).format(file_format).save(folder)
         files = len(spark.read.format(file_format).schema(schema).load(folder).inputFiles())
         # A stream keeps the number of state partitions that it starts with, and here its whole input is known.
-        with settings(spark, {"spark.sql.shuffle.partitions": task_count(spark, count)}):
+        with settings(spark, {"spark.sql.shuffle.partitions": task_count(spark, cost * count)}):
             yield reader.option("maxFilesPerTrigger", max(1, round(files / self.batches))).load(folder)
 
 

@@ -25,7 +25,7 @@ def by_intersecting_audiences(cells: list[tuple]) -> list[tuple]:
                 grow((*movies, movie), common & audience)
 
     grow((), users)
-    rules = [([other for other in movies if other != movie], movie, raters[movies]) for movies in raters for movie in movies]
+    rules = [(sorted(set(movies) - {movie}), movie, raters[movies]) for movies in raters for movie in movies]
     return [
         (rated, movie, count, confidence, pytest.approx(confidence * len(users) / raters[movie,]))
         for rated, movie, count in sorted(rules)

@@ -161,4 +161,5 @@ def test_few_pairs_of_overlapping_site_maps_leave_the_join(spark, monkeypatch, o
         monkeypatch.setattr(_HubJoin, name, counting(name))
     with settings(spark, AS_IF_LARGE | {TASK_ROWS: 2_000_000}):
         assert tuples(related_pages(small_table(spark, links, LINKS_SCHEMA))) == by_all_pairs(links)
-    assert counts["meetings"] < most_met * len(maps) * 200**2 and counts["challengers"] < 0.2 * len(maps) * 200**2, counts
+    all_pairs = len(maps) * 200**2
+    assert counts["meetings"] < most_met * all_pairs and counts["challengers"] < 0.2 * all_pairs

@@ -41,8 +41,9 @@ def test_a_few_users_get_the_same_answers_without_any_pair_of_movies(spark, monk
     ratings = small_table(spark, [*samples.skewed_ratings(seed=4), (500, "apart", 2.0)], RATINGS_SCHEMA)
     expected = operator(ratings, None).where("user_id IN (0, 7, 500)").toArrow()
     monkeypatch.setattr(cooccurrence, "item_pairs", None)
+    users = small_table(spark, [(0,), (7,), (500,), (999,)], "user_id bigint")
     with settings(spark, AS_IF_LARGE):
-        assert_same_rows(operator(ratings, small_table(spark, [(0,), (7,), (500,), (999,)], "user_id bigint")), expected)
+        assert_same_rows(operator(ratings, users), expected)
 
 
 def test_the_join_order_follows_the_measured_cost(sample):

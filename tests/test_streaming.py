@@ -133,13 +133,13 @@ def test_a_batch_reads_only_the_state_of_its_own_users(spark, tmp_path, monkeypa
 
 
 def test_a_few_askers_read_a_small_share_of_the_stored_ratings(spark, tmp_path):
-    log = spark.range(1_000_000).selectExpr("id % 200000 AS user_id", "string(id div 200000) AS movie_id", "1D AS rating")
+    log = spark.range(10**6).selectExpr("id % 200000 AS user_id", "string(id div 200000) AS movie_id", "1D AS rating")
     requests.ServingModel.build(log).save(f"{tmp_path}/model")
     model = requests.ServingModel.load(spark, f"{tmp_path}/model")
     own = model.ratings_around(spark.range(0, 200_000, 1000).toDF("user_id"))
     assert len(own.collect()) == 1000
     scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 0.12 * 1_000_000
+    assert scan.metrics().apply("numOutputRows").value() < 0.12 * 10**6
 
 
 def test_activity_counts_each_rating_once_and_sets_late_rows_aside(spark, tmp_path):

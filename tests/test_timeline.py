@@ -80,4 +80,5 @@ def test_counts_can_be_read_as_of_any_month(log):
 
 
 def test_an_empty_log_has_no_months(log):
-    assert tuples(monthly_backtest(log.limit(0))) == tuples(CountTimeline.of(monthly_ratings(log.limit(0))).drift()) == []
+    assert tuples(monthly_backtest(log.limit(0))) == []
+    assert tuples(CountTimeline.of(monthly_ratings(log.limit(0))).drift()) == []
