@@ -1,7 +1,10 @@
+import itertools
 import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 
 from tastegraph.llm import queries
 from tastegraph.llm.inputs import cycling_weights
@@ -76,6 +79,40 @@ def test_targets_depend_on_the_ratios_of_weights_and_stop_at_the_limits(spark, u
     assert [row[-1] for row in tuples(targets)] == pytest.approx(expected)
 
 
+def spark_hash(*values: bytes) -> int:
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - 2**64 * (state >> 63)
+
+
+def word_by_word(rows: list[tuple], block_words: int) -> list[tuple]:
+    """``(slot, place, doc_id, word)`` for every word of the mix, in its order."""
+    sizes, streams = Counter(source for _, source, text in rows for _ in spaced_words(text)), {}
+    for source, target in reshared_targets(sizes).items():
+        own = [(epoch, row[0], len(spaced_words(row[2]))) for epoch in range(3) for row in rows if row[1] == source]
+        own.sort(key=lambda turn: (turn[0], spark_hash(bytes(4), *(struct.pack("<q", part) for part in turn[:2]))))
+        words = [(doc_id, word) for _, doc_id, size in own for word in range(size)][: int(target + 0.5)]
+        streams[source] = list(itertools.batched(words, block_words))
+    in_turn = sorted(streams, key=lambda source: spark_hash(source.encode()))
+    owners = [source for source in in_turn for _ in streams[source]]
+    bits, found = (len(owners) - 1).bit_length(), []
+    for slot in range(2**bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(owners):
+            found += [(slot, place, *word) for place, word in enumerate(streams[owners[point]].pop(0))]
+    return found
+
+
+def test_the_schedule_and_what_it_takes_equal_a_mix_made_word_by_word(spark):
+    rng = random.Random(9)
+    rows = [(one, "aaaaaabbcd"[one % 10], prose(rng, rng.randrange(1, 40))) for one in range(60)]
+    docs, expected = table(spark, rows, SOURCED), word_by_word(rows, 16)
+    mix = mix_sources(docs, cycling_weights(docs), block_words=16)
+    pieces = tuples(mix.pieces.drop("source", "epoch"))
+    assert [(slot, at + n, one, first + n) for slot, at, one, first, size in pieces for n in range(size)] == expected
+    assert Counter(keyed(mix.documents, "doc_id", "taken")) == Counter(word[2] for word in expected)
+
+
 def test_every_stretch_of_the_schedule_has_the_weights_and_reruns_agree(spark):
     docs = table(spark, lopsided_rows(), SOURCED)
     mixes = (mix_sources(rows, cycling_weights(docs), block_words=16) for rows in (docs, docs.coalesce(1)))

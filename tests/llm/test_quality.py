@@ -2,7 +2,6 @@
 
 import random
 import zlib
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa

@@ -86,3 +86,14 @@ def test_odd_sections_odd_ids_and_an_empty_table(spark, rank_file):
         *[(1, 0, None, 0, 1, 1, 0, 1)] * 2,
     ]
     assert tuples(count_section_tokens(table(spark, []), lead_and_body(), rank_file)) == []
+
+
+def test_the_bounds_of_lead_and_body_equal_a_plain_scan(spark):
+    texts, expected = [*ODD_TEXTS[1:], "One.  Two! x\nThree. ", "No end\nhere. x", "3.14 is it?", "\n. a", "😀? b"], []
+    for doc_id, text in enumerate(texts):
+        line = "".join(text.partition("\n")[:2])
+        stop = next((at + 1 for at in range(len(line)) if line[at : at + 2] in (". ", "! ", "? ")), len(line))
+        opening = len(line) - len(line[stop:].lstrip(" "))
+        sections = ("body", len(line), None), ("lead", opening, len(line)), ("opening", 0, opening)
+        expected += [(doc_id, *section) for section in sections]
+    assert tuples(table(spark, list(enumerate(texts))).select("doc_id", F.inline(lead_and_body()))) == expected
