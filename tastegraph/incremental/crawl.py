@@ -6,11 +6,20 @@ from pyspark.sql import functions as F
 from tastegraph.incremental.versioned import VersionedTable, fold_by
 from tastegraph.operators.graph import Graph, usable_links
 from tastegraph.operators.groups import sorted_lists
+from tastegraph.operators.joins import lookup
 from tastegraph.operators.pagerank import pagerank_teleport
-from tastegraph.sources.scratch import materialize
+from tastegraph.operators.rank_push import masses_after_changes, masses_of_ranks, push_residuals
+from tastegraph.operators.rank_steps import DEFAULT_BETA
+from tastegraph.sources.scratch import Stored, materialize
 
 CRAWL_BATCH = "crawl"
 
+# Up to this share of fetched pages, ranks are first brought up to date from those pages alone.
+FEW_PAGES = 0.005
+
+# A full iteration gets so many times closer than it must, which leaves the rest of the tolerance to later changes.
+HEADROOM = 8
+
 
 def _of_latest_fetch() -> dict[str, Column]:
     """Aggregates that pick a page's latest fetch. A row of the first crawl has no fetch time and loses to any."""
@@ -78,7 +87,8 @@ class RankedCrawl:
         self.pages = VersionedTable(spark, f"{path}/pages", pages)
         self.links = VersionedTable(spark, f"{path}/links", "src bigint, dst bigint, link_count bigint")
         self.fetches = AdjacencyTable(spark, f"{path}/fetches")
-        self.ranks = VersionedTable(spark, f"{path}/ranks", "page string, page_rank double", expire=expire)
+        ranks = "page string, page_rank double, mass double, residual double"
+        self.ranks = VersionedTable(spark, f"{path}/ranks", ranks, expire=expire)
         self.tolerance = tolerance
 
     def load_crawl(self, links: DataFrame) -> bool:
@@ -91,9 +101,35 @@ class RankedCrawl:
         return self.links.commit(CRAWL_BATCH, graph.links)
 
     def merge(self, batch: str, recrawls: DataFrame) -> None:
-        """Merge fetches, then carry the last vector on until it is within the tolerance, and publish it whole."""
+        """Merge fetches, then carry the last vector on until it is within the tolerance, and publish it whole.
+
+        After a few fetches only the pages around them send anything. After many, all pages iterate.
+        """
         self.fetches.merge(batch, recrawls)
-        if batch not in self.ranks.batches():
-            graph = apply_fetches(self.pages.read(), self.links.read(), self.fetches.read())
-            ranks = pagerank_teleport(graph, previous=self.ranks.read(), tolerance=self.tolerance)
-            self.ranks.commit(batch, ranks, replace=True)
+        if batch in (published := self.ranks.batches()):
+            return
+        graph, ranks = apply_fetches(self.pages.read(), self.links.read(), self.fetches.read()), None
+        fetched = materialize(self.fetches.table.read_batch(batch).select("page"))
+        follows_on = bool(published) and self.fetches.table.batches()[-2:] == [published[-1], batch]
+        if follows_on and fetched.rows <= FEW_PAGES * graph.pages.rows and self._has_masses():
+            masses = masses_after_changes(graph, self.ranks.read(), self._changes(fetched, batch), DEFAULT_BETA)
+            ranks = push_residuals(graph, masses, self.tolerance, DEFAULT_BETA)
+        vector, tolerance = self.ranks.read().select("page", "page_rank"), self.tolerance
+        while ranks is None:
+            vector = pagerank_teleport(graph, previous=vector, tolerance=(tolerance := tolerance / HEADROOM))
+            ranks = push_residuals(graph, masses_of_ranks(graph, vector, DEFAULT_BETA), self.tolerance, DEFAULT_BETA)
+        self.ranks.commit(batch, ranks, replace=True)
+
+    def _has_masses(self) -> bool:
+        return self.ranks.read().where(F.isnull("mass")).isEmpty()
+
+    def _changes(self, fetched: Stored, batch: str) -> DataFrame:
+        """``(src, dst, prob)`` for the links that the fetched pages have now and, negative, had before the batch."""
+        now, earlier = (self.fetches.table.read(only=fetched, before=before) for before in (None, batch))
+        pages, first_time = self.pages.read(), fetched.frame.join(earlier, "page", "left_anti")
+        sources = lookup(pages, first_time, ["page"], "left_semi").withColumnRenamed("id", "src")
+        prob = F.col("link_count") / F.col("out_degree")
+        by_id = lookup(self.links.read(), sources, ["src"]).select("page", "dst", prob).toDF("src", "id", "prob")
+        crawled = lookup(pages, by_id, ["id"]).select("src", "page", "prob")
+        lost = step_probabilities(earlier).drop("fetch_id").union(crawled).withColumn("prob", -F.col("prob"))
+        return step_probabilities(now).drop("fetch_id").union(lost)
