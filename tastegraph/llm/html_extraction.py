@@ -28,6 +28,9 @@ HEADLINE_FACTOR = 8
 SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.5
 
+# A part of the article that is named like clutter stays only if it still has so many points after the discount.
+MISNAMED_POINTS = 1.5
+
 
 def block_points(text: str) -> float:
     """What a block of text earns: up to one point for being there, more for its length, and one per comma."""
@@ -39,6 +42,7 @@ class _Setting(NamedTuple):
     """What an element inherits: the product of the hints down to it, and the nearest ``article`` or ``main``.
 
     Within clutter a lone paragraph is a teaser or an advert, so it takes ``least_paragraphs`` to be an article there.
+    An ``article`` element that opens with its text, not with a teaser's title, counts for one.
     """
 
     trust: float = 1.0
@@ -70,6 +74,8 @@ class ScoredPage:
         (trust, article, least_paragraphs), hint = self.settings[element.parent], self.hints[element]
         if hint.weight <= CLUTTER:
             least_paragraphs = max(least_paragraphs, float("inf") if hint.is_landmark else 2)
+        if element.tag == "article" and element.paragraphs and self.page.blocks[element.start].is_paragraph:
+            least_paragraphs -= 1
         if hint.has_headline:
             trust, least_paragraphs = trust * HEADLINE_FACTOR, 0
         article = element if element.tag in ("article", "main") else article
@@ -134,13 +140,12 @@ class _Article:
 
     def includes(self, part: Element) -> bool:
         """Whether a part of a kept element stays. One that looks like clutter has to outscore the text beside it."""
-        weight, parent = self.scored.hints[part].weight, part.parent
-        if weight < TOPICAL and part.kind not in self.wrapper_kinds:
-            is_enough = part.paragraphs >= (1 if self.scored.settings[parent].article else 2)
-            is_enough &= not self.scored.hints[part].is_landmark
-            return is_enough and self.peaks[part] >= self.scored.points[self.best]
-        is_menu = part.tag in ("ul", "ol", "div", "section") and part.link_density > weight**2 * MENU_LINK_DENSITY
-        return not is_menu or part.chars == parent.chars
+        hint = self.scored.hints[part]
+        if hint.weight < TOPICAL and part.kind not in self.wrapper_kinds:
+            to_beat = max(self.scored.points[self.best], MISNAMED_POINTS * (self.best in self.scored.holders))
+            return part.paragraphs > 0 and not (hint.is_landmark or hint.is_thread) and self.peaks[part] >= to_beat
+        is_menu = part.tag in ("ul", "ol", "div", "section") and part.link_density > hint.weight**2 * MENU_LINK_DENSITY
+        return not is_menu or part.chars == part.parent.chars
 
     def elements(self) -> set[Element]:
         """All elements whose own text is kept. Of an article's own header, that is the headline."""

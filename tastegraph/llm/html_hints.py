@@ -53,6 +53,7 @@ class Hint:
     weight: float = 1.0
     is_content: bool = False
     is_landmark: bool = False
+    is_thread: bool = False
     has_headline: bool = False
 
 
@@ -62,14 +63,21 @@ def _names(value: str | None) -> list[set[str]]:
     return [set(words) for words in names if QUALIFIERS.isdisjoint(words[:-1])]
 
 
-def _own_hint(element: Element, follows_text: bool) -> Hint:
+def _is_anchor(page: Page, element: Element) -> bool:
+    """Whether an element's id only repeats the wording of a heading: its own, or that which opens a section."""
+    if element.tag != "section" or not element.chars:
+        return element.tag in HEADINGS
+    opening, words = page.blocks[element.start], set().union(*_names(element.attributes.get("id")))
+    return opening.element.tag in HEADINGS and words == set().union(*_names(opening.text)) - THREAD_WORDS
+
+
+def _own_hint(page: Page, element: Element, follows_text: bool) -> Hint:
     """From an element's tag and names. Comments follow an article, so before any text their names count for less."""
     tag, role = element.tag, element.attributes.get("role")
     if tag in LANDMARK_TAGS or role in LANDMARK_ROLES:
         return Hint(APART, is_landmark=True)
     classes = _names(element.attributes.get("class"))
-    # The id of a heading only repeats its wording.
-    names = classes if tag in HEADINGS else classes + _names(element.attributes.get("id"))
+    names = classes if _is_anchor(page, element) else classes + _names(element.attributes.get("id"))
     clean = {word for words in names if CLUTTER_WORDS.isdisjoint(words) for word in words}
     is_content = not CONTENT_WORDS.isdisjoint((tag, role, *clean))
     marks = CLUTTER_WORDS.intersection(word for words in names for word in words)
@@ -81,7 +89,8 @@ def _own_hint(element: Element, follows_text: bool) -> Hint:
         return Hint(TOPICAL, is_content)
     if "page" in clean or not CONTENT_WORDS.isdisjoint(clean):
         return Hint(CONTESTED, is_content)
-    return Hint(APART if follows_text and marks & THREAD_WORDS else CLUTTER, is_content)
+    is_thread = bool(marks & THREAD_WORDS)
+    return Hint(APART if is_thread and follows_text else CLUTTER, is_content, is_thread=is_thread)
 
 
 def _posts(parts: list[Element]) -> list[Element]:
@@ -121,19 +130,8 @@ def _headed_runs(page: Page, parent: Element) -> list[list[Element]]:
     return [run for run in runs[1:] if page.blocks[run[0].start].element.tag != "h1"]
 
 
-def page_hints(page: Page) -> dict[Element, Hint]:
-    """The hint of every element."""
-    first_text = next((place for place, block in enumerate(page.blocks) if block.is_paragraph), len(page.blocks))
-    hints = {element: _own_hint(element, element.start > first_text) for element in page.elements}
-
-    article_start = {None: None}
-    for element in page.elements:
-        start = article_start[element] = element.start if hints[element].is_content else article_start[element.parent]
-        for heading, *parts in _headed_runs(page, element):
-            if heading.start > (start or 0) and _is_afterword(page, heading, parts, start is not None):
-                for part in (heading, *parts):
-                    hints[part].weight = APART
-
+def _weigh_wrappers(page: Page, hints: dict[Element, Hint]) -> None:
+    """What an element holds speaks for it: the ``main`` element, content within a form, or the headline."""
     around_main, around_content, around_headline = set(), set(), set()
     for element in reversed(page.elements):
         hint = hints[element]
@@ -147,4 +145,27 @@ def page_hints(page: Page) -> dict[Element, Hint]:
         if element.tag == "h1" or element in around_headline:
             hint.has_headline = element.paragraphs > 0
             around_headline.add(None if hint.has_headline else element.parent)
+
+
+def _weigh_afterwords(page: Page, hints: dict[Element, Hint]) -> None:
+    """Set apart what follows the headings of comments and teasers. A heading that opens the content never is one."""
+    articles = (element for element in page.elements if hints[element].has_headline or element.tag == "article")
+    article = next((element for element in articles if element.paragraphs), page.elements[0])
+    content_start, inside = {None: None}, {article}
+    for element in page.elements:
+        start = content_start[element] = element.start if hints[element].is_content else content_start[element.parent]
+        inside.add(element if element.parent in inside else article)
+        for heading, *parts in _headed_runs(page, element):
+            in_article = start is not None and element in inside
+            if heading.start > (start or 0) and _is_afterword(page, heading, parts, in_article):
+                for part in (heading, *parts):
+                    hints[part].weight = APART
+
+
+def page_hints(page: Page) -> dict[Element, Hint]:
+    """The hint of every element."""
+    first_text = next((place for place, block in enumerate(page.blocks) if block.is_paragraph), len(page.blocks))
+    hints = {element: _own_hint(page, element, element.start > first_text) for element in page.elements}
+    _weigh_wrappers(page, hints)
+    _weigh_afterwords(page, hints)
     return hints

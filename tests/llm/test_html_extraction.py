@@ -42,6 +42,7 @@ SURROUNDINGS = {
     "whole page in a form": f'<form id="aspnetForm"><div>{MENU}</div><div id="content">{{}}</div></form>',
     "foreign comments": f"<div>{{}}</div><div><h3>Kommentare</h3>{CHATTER * 6}</div>",
     "comments after a heading": f"<div>{{}}</div><h3>6 comentarios</h3><div>{f'<div>{CHATTER}</div>' * 6}</div>",
+    "comments in a frame": f"<main><article>{{}}</article><div><h2>Kommentare</h2>{CHATTER * 6}</div></main>",
     "signed comments": f"<div>{{}}</div><div><h3>Yorumlar</h3>{f'<div><b>Ada</b>{CHATTER}</div>' * 6}</div>",
     "thread in an article": f"<article>{{}}<h3>Kommentare</h3>{f'<div>{CHATTER}</div>' * 6}</article>",
     "related links": f'<article>{{}}<section id="related"><p><a href="/">A flood</a> and how it began.</section>',
@@ -78,6 +79,9 @@ PAGES = {
         f'<article>{STORY}<section id="discussion"><h2>T</h2><p>A.</section><section id="related-work">{STORY}',
         [FIRST, SECOND, "T", "A.", FIRST, SECOND],
     ),
+    "anchors": (f'<article>{STORY}<section id="cookies"><h2>Cookies</h2><p>A.', [FIRST, SECOND, "Cookies", "A."]),
+    "lone paragraph": (f'<div class="layout share"><article><p>{FIRST}</article></div>', [FIRST]),
+    "shorter than its clutter": (f'<article><p>A.<div id="ad">{CHATTER}</div><div id="comments">{CHATTER * 6}', ["A."]),
     "inline names": ('<p>See <a class="related-link" href="/">the mayor</a> for more', ["See the mayor for more"]),
     "unlike wrappers": (
         f'<div class="story-lead"><p>{FIRST}</div><div class="b"><div><p>{SECOND}</div></div><div class="c"><p>{FIRST}',
