@@ -37,8 +37,8 @@ def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    extra = F.lit("extra")
-    return rows.withColumns(dict.fromkeys(CLASHING, extra) | {"component_id": F.create_map(extra, extra)})
+    extra, names = F.lit("extra"), [name for name in CLASHING if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(names, extra) | {"component_id": F.create_map(extra, extra)})
 
 
 def table(spark: SparkSession, rows: Sequence[Sequence], schema: str = "doc_id bigint, text string") -> DataFrame:
