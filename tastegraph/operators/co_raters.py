@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.operators.cooccurrence import PAIR
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL
 from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user, cooccurrence_scorer
@@ -18,7 +19,7 @@ from tastegraph.sources.scratch import Stored, materialize, stored
 
 
 class CoRaterScorer:
-    """Gives the ``scores`` and lists of a ``cooccurrence_scorer`` over the same cells, and never pairs two movies.
+    """Gives the ``scores`` and lists of a ``cooccurrence_scorer`` over the same cells, without pairing two movies.
 
     A movie's row total is the summed length of its raters' histories, so it takes only one pass over the cells.
     """
@@ -56,6 +57,21 @@ class CoRaterScorer:
         unrated = self._scores(own, fill, k).join(own.select(*CELL), list(CELL), "left_anti")
         return best_per_user(unrated, most).where(F.col("position") <= F.col("wanted")).select(*LIST_COLUMNS)
 
+    def weights_between(self, offered: DataFrame, rated: DataFrame) -> DataFrame:
+        """``(movie_a, movie_b, pair_count, weight)``: the cells of the model from one ``movie_id`` table to another.
+
+        Histories are cut down to those movies before they are paired.
+        """
+
+        def side(name: str, movies: DataFrame) -> DataFrame:
+            cells = lookup(self._cells.frame, movies.select("movie_id").distinct(), ["movie_id"], "left_semi")
+            return materialize(cells.withColumnsRenamed({"movie_id": f"movie_{name}", "times": f"times_{name}"})).frame
+
+        terms = tiled_join(side("a", offered), side("b", rated), ["rater"])
+        counts = materialize(terms.groupBy(*PAIR).agg(F.sum(F.col("times_a") * F.col("times_b")).alias("pair_count")))
+        met = lookup(counts.frame, self._movies.select(F.col("movie_id").alias("movie_a"), "row_total"), ["movie_a"])
+        return met.select(*PAIR, "pair_count", (F.col("pair_count") / F.col("row_total")).alias("weight"))
+
     def _scores(self, ratings: DataFrame, fill: Column | float, k: Column | int = 0) -> DataFrame:
         user, cells = ["user_id", "fill", "wanted"], self._cells.frame
         own = ratings.select(*CELL, "rating", F.lit(fill).cast("double").alias("fill"), F.lit(k).alias("wanted"))
@@ -74,8 +90,13 @@ def _meet(cells: DataFrame, few: DataFrame | Stored, key: str) -> DataFrame:
     return tiled_join(matching, few.frame, [key])
 
 
+def through_co_raters(cells: Stored, scored: Stored, times: str | None = None) -> CoRaterScorer | None:
+    """A ``CoRaterScorer``, if the ``scored`` ratings are so small a part of the cells that it beats a whole model."""
+    if scored.rows < cells.rows and (scorer := CoRaterScorer(cells, times)).is_cheaper(scored):
+        return scorer
+    return None
+
+
 def scorer_for(cells: Stored, scored: Stored, times: str | None = None) -> Scorer | CoRaterScorer:
     """The cheaper way to give co-occurrence scores to the ``scored`` ratings, if these are just some of the cells."""
-    if scored.rows < cells.rows and (through_raters := CoRaterScorer(cells, times)).is_cheaper(scored):
-        return through_raters
-    return cooccurrence_scorer(cells, times)
+    return through_co_raters(cells, scored, times) or cooccurrence_scorer(cells, times)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
-from tastegraph.operators.co_raters import scorer_for
+from tastegraph.operators.co_raters import scorer_for, through_co_raters
 from tastegraph.operators.cooccurrence import PAIR, cooccurrence_weights
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
@@ -48,13 +48,23 @@ def best_unrated(scores: DataFrame, ratings: DataFrame, k: int = DEFAULT_K) -> D
     return best_per_user(unrated, k).select(*LIST_COLUMNS)
 
 
-def explain_recommendations(ratings: DataFrame | Stored, k: int = DEFAULT_K) -> DataFrame:
-    """Recommendations, each with the movie of the user's own that added most to its score."""
+def explain_recommendations(
+    ratings: DataFrame | Stored, k: int = DEFAULT_K, users: DataFrame | None = None
+) -> DataFrame:
+    """Recommendations, each with the movie of the user's own that added most to its score.
+
+    For a few ``users`` no model is built: only the cells between their offers and their own movies are counted.
+    """
     ratings = stored(ratings)
-    model = materialize(cooccurrence_weights(ratings))
-    offers = materialize(Scorer(model).recommend(ratings, k)).frame.withColumnRenamed("movie_id", "movie_a")
-    history = ratings.frame.select("user_id", F.col("movie_id").alias("movie_b"), "rating")
-    terms = lookup(tiled_join(history, offers, ["user_id"]), model, PAIR)
+    scored = of_users(ratings, users)
+    if scorer := through_co_raters(ratings, scored):
+        offers = materialize(scorer.recommend(scored, k)).frame
+        model = scorer.weights_between(offers, scored.frame)
+    else:
+        model = materialize(cooccurrence_weights(ratings))
+        offers = materialize(Scorer(model).recommend(scored, k)).frame
+    history = scored.frame.select("user_id", F.col("movie_id").alias("movie_b"), "rating")
+    terms = lookup(tiled_join(history, offers.withColumnRenamed("movie_id", "movie_a"), ["user_id"]), model, PAIR)
     # Counts, unlike weights, are exact, so equal contributions really tie and the lower id wins.
     reason = F.struct(
         (-F.col("pair_count") * F.col("rating")).alias("largest_first"),

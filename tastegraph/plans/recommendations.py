@@ -86,9 +86,11 @@ def user_cf_job(
     return run_user_based(read_table(spark, data_dir, "ratings"), output_folder(spark, out_dir), neighbours, k)
 
 
-def explain_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def explain_recommendations(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, users: DataFrame | None = None
+) -> DataFrame:
     """Give each recommendation the movie of the user's own that added most to it."""
-    return recommend.explain_recommendations(inputs.ratings(spark, data_dir), k)
+    return recommend.explain_recommendations(inputs.ratings(spark, data_dir), k, users)
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
