@@ -3,14 +3,16 @@
 In every matrix ``movie_a`` is the row, the movie being scored, and ``movie_b`` the column, the movie that was rated.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.operators.groups import top_k
-from tastegraph.operators.joins import Load, fits_broadcast, lookup, tiled_join, tightened
-from tastegraph.operators.ratings import CELL, usable_rows
+from tastegraph.operators.joins import Load, fits_broadcast, key_work, lookup, tiled_join, tightened
+from tastegraph.operators.ratings import CELL, count_raters, usable_rows
+from tastegraph.session import SMALLEST_TASK, task_rows
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 PAIR = ("movie_a", "movie_b")
@@ -43,6 +45,27 @@ def item_pairs(cells: DataFrame | Stored, diagonal: bool = True, load: Load | No
     return pairs.where(a <= b if diagonal else a < b)
 
 
+def giant_histories(cells: Stored) -> tuple[Stored | None, Load | None]:
+    """``(user_id, stand_in)`` for the histories that are better not paired out, or else the load of pairing them all.
+
+    A long history is a giant if its pairs outnumber the ratings of its movies, which are what setting it apart costs.
+    Each is judged on its own. None is looked for while all long ones together make under half of the pairs.
+    """
+    lengths = cells.frame.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("pairs"))
+    is_long = F.col("pairs") > SMALLEST_TASK * task_rows(lengths.sparkSession)
+    work, long_pairs = key_work(F.sqrt("pairs"), F.sqrt("pairs")), F.when(is_long, F.col("pairs"))
+    total, of_long, *load = lengths.agg(F.sum("pairs"), F.sum(long_pairs), F.sum(work), F.max(work)).first()
+    # A stand-in needs an id that no real movie has, which only text can be sure to offer.
+    if of_long and 2 * of_long >= total and dict(cells.frame.dtypes)["movie_id"] == "string":
+        members = lookup(cells.frame.select(*CELL), cells.derive(lengths.where(is_long)), ["user_id"])
+        reach = lookup(members, cells.derive(count_raters(cells.frame)), ["movie_id"]).groupBy("user_id", "pairs")
+        costly = reach.agg(F.sum("raters").alias("cost")).where(F.col("pairs") > F.col("cost"))
+        stand_in = F.concat(F.lit(uuid.uuid4().hex), F.col("user_id").cast("string")).alias("stand_in")
+        if (giants := materialize(costly.select("user_id", stand_in))).rows:
+            return giants, None
+    return None, Load(*load)
+
+
 def mirror(upper: DataFrame, swapped: Mapping[str, str] | None = None) -> DataFrame:
     """Complete a matrix from its upper triangle. ``swapped`` pairs up columns that trade places with the movies."""
     partner = {"movie_a": "movie_b", **(swapped or {})}

@@ -13,7 +13,7 @@ from tastegraph.operators.ratings import CELL, with_user_mean
 from tastegraph.operators.recommend import DEFAULT_K
 from tastegraph.operators.scoring import Scorer, cooccurrence_scorer
 from tastegraph.operators.similarity import cosine_scorer, item_cosine
-from tastegraph.operators.timeline import CountTimeline, monthly_ratings
+from tastegraph.operators.timeline import MonthlyModels, monthly_ratings
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 
@@ -115,16 +115,17 @@ def monthly_backtest(log: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     A month's ``targets`` are the movies that known users rated for the first time. There is a row for each month with
     targets and each ``method``, ``cooccurrence`` or ``popular``, with ``users``, ``hits``, precision and recall.
 
-    The log is paired once, however long it is: each month's weights are read off the ``CountTimeline``, and only for
-    the movies in the histories of that month's users.
+    The log is paired once, however long it is, and giant histories not at all. Each month's weights are read off the
+    ``MonthlyModels``, and only for the movies in the histories of that month's users.
     """
     monthly = monthly_ratings(log)
-    timeline, (targets, histories) = CountTimeline.of(monthly), _targets_and_histories(monthly)
-    scorer = Scorer(_apart(timeline.weights_for(histories), *PAIR))
+    models, (targets, histories) = MonthlyModels(monthly), _targets_and_histories(monthly)
+    scorer = Scorer(_apart(models.weights_for(histories), *PAIR))
+    offers = scorer.recommend(_apart(models.with_stand_ins(histories), *CELL), k)
     targets, histories = _apart(targets, *CELL), _apart(histories, *CELL)
-    raters = _apart(timeline.movies_at_starts().withColumnRenamed("movie_a", "movie_id"), "movie_id")
+    raters = _apart(models.movies.withColumnRenamed("movie_a", "movie_id"), "movie_id")
 
-    offered = targets.join(scorer.recommend(histories, k), list(CELL), "left_semi")
+    offered = targets.join(offers, list(CELL), "left_semi")
     sizes = F.count_distinct("user_id").alias("users"), F.count("*").alias("targets")
     counts = targets.groupBy("month_start").agg(*sizes)
     methods = {"cooccurrence": offered, "popular": _popular_hits(raters, histories, targets, k)}

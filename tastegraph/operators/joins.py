@@ -16,6 +16,9 @@ HASHED_ROW_BYTES = 64
 # Tiles are smaller than a task's share, because hashing sends several of them to the same task.
 TILES_PER_TASK = 4
 
+# Finding out which tiles need a row costs about as much as so many copies of both tables.
+FEW_COPIES = 4
+
 
 class Load(NamedTuple):
     """The sum and the maximum of ``key_work`` over the keys of a join."""
@@ -86,6 +89,18 @@ def tiled_join(
     return joined.drop("_down", "_across")
 
 
+def copy_to_tiles(rows: DataFrame, needed: DataFrame, places: Column | int, growth: float) -> DataFrame:
+    """Copy one side of a tiled product along the other side's so many ``places``.
+
+    ``needed`` lists where each key plays a part: the key's columns, then the place. Rows go just there, unless copying
+    them everywhere is cheaper, which would make them ``growth`` times as many as both sides have together.
+    """
+    *key, place = needed.columns
+    if growth <= FEW_COPIES:
+        return rows.withColumn(place, each_bucket(places))
+    return tiled_join(rows, materialize(needed).frame, key)
+
+
 def _deal(rows: DataFrame, grids: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row at one place along its ``own`` side of its key's grid, and copy it all along the ``other``."""
     placed = rows.join(F.broadcast(grids), "_key", "left").fillna(1, [own, other])

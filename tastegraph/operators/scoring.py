@@ -1,7 +1,6 @@
 """The product of movie-to-movie weights and ratings: ``score(u, a) = sum over b of weight(a, b) * rating(u, b)``."""
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from typing import Self
@@ -12,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions import kernels
-from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of, each_bucket
+from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of
 from tastegraph.operators import tiers
-from tastegraph.operators.cooccurrence import PAIR, cooccurrence, normalize_rows
+from tastegraph.operators.cooccurrence import PAIR, cooccurrence, giant_histories, normalize_rows
 from tastegraph.operators.groups import top_k
-from tastegraph.operators.joins import TILES_PER_TASK, Load, fits_broadcast, key_work, lookup, tiled_join
-from tastegraph.operators.ratings import CELL, count_raters
-from tastegraph.session import SMALLEST_TASK, broadcast_limit, task_count, task_rows
+from tastegraph.operators.joins import TILES_PER_TASK, copy_to_tiles, fits_broadcast, lookup, tiled_join
+from tastegraph.operators.ratings import CELL
+from tastegraph.session import broadcast_limit, task_count, task_rows
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 LIST_COLUMNS = ("user_id", "position", "movie_id", "score")
@@ -26,9 +25,6 @@ LIST_COLUMNS = ("user_id", "position", "movie_id", "score")
 # So many products within arrays cost about as much as one row does in Spark.
 PRODUCTS_PER_ROW = 16
 
-# Finding out which tiles need a row costs about as much as so many copies of both tables.
-FEW_COPIES = 4
-
 Kernel = Callable[[pa.Table, kernels.PackedWeights], Iterator[pa.RecordBatch]]
 
 
@@ -208,40 +204,20 @@ class Scorer:
         shelved = self._weights.frame.withColumn("shelf", bucket_of(shelf_count, "movie_a"))
         shelves = shelved.select(F.explode(F.array(*PAIR)).alias("movie_id"), "shelf").distinct()
         blocks = blocked.select(F.col("movie_id").alias("movie_b"), "block").distinct()
-
-        def copied(rows: DataFrame, size: int, needed: DataFrame, count: int) -> DataFrame:
-            movie, place = needed.columns
-            if size * count <= FEW_COPIES * (ratings.rows + self._weights.rows):
-                return rows.withColumn(place, each_bucket(count))
-            return tiled_join(rows, materialize(needed).frame, [movie])
-
+        rows = max(1, ratings.rows + self._weights.rows)
         copies = (
-            copied(blocked, ratings.rows, shelves, shelf_count),
-            copied(shelved, self._weights.rows, blocks, block_count),
+            copy_to_tiles(blocked, shelves, shelf_count, ratings.rows * shelf_count / rows),
+            copy_to_tiles(shelved, blocks, block_count, self._weights.rows * block_count / rows),
         )
         tile = F.col("block").cast("bigint") * shelf_count + F.col("shelf")
         return DataFrame.unionByName(*copies, allowMissingColumns=True).withColumn("tile", tile).drop("block", "shelf")
 
 
 def cooccurrence_scorer(cells: DataFrame | Stored, times: str | None = None) -> Scorer:
-    """A scorer with the ``cooccurrence_weights`` of these cells, built without pairing out giant histories.
-
-    A long history is a giant if its pairs outnumber the ratings of its movies, which are what setting it apart costs.
-    Each is judged on its own. None is looked for while all long ones together make under half of the pairs.
-    """
+    """A scorer with the ``cooccurrence_weights`` of these cells, built without pairing out ``giant_histories``."""
     cells = stored(cells)
-    lengths = cells.frame.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("pairs"))
-    is_long = F.col("pairs") > SMALLEST_TASK * task_rows(lengths.sparkSession)
-    work, long_pairs = key_work(F.sqrt("pairs"), F.sqrt("pairs")), F.when(is_long, F.col("pairs"))
-    total, of_long, *load = lengths.agg(F.sum("pairs"), F.sum(long_pairs), F.sum(work), F.max(work)).first()
-    # A stand-in needs an id that no real movie has, which only text can be sure to offer.
-    if of_long and 2 * of_long >= total and dict(cells.frame.dtypes)["movie_id"] == "string":
-        members = lookup(cells.frame.select(*CELL), cells.derive(lengths.where(is_long)), ["user_id"])
-        reach = lookup(members, cells.derive(count_raters(cells.frame)), ["movie_id"]).groupBy("user_id", "pairs")
-        giants = materialize(reach.agg(F.sum("raters").alias("cost")).where(F.col("pairs") > F.col("cost")))
-        if giants.rows:
-            return _GiantsApart(cells, times, giants.frame)
-    return Scorer.normalizing(cooccurrence(cells, times, Load(*load)))
+    giants, load = giant_histories(cells)
+    return _GiantsApart(cells, times, giants) if giants else Scorer.normalizing(cooccurrence(cells, times, load))
 
 
 class _GiantsApart(Scorer):
@@ -251,9 +227,7 @@ class _GiantsApart(Scorer):
     user's ratings of its movies. So it enters the weights as one stand-in movie, which users rate with that sum.
     """
 
-    def __init__(self, cells: Stored, times: str | None, giants: DataFrame):
-        stand_in = F.concat(F.lit(uuid.uuid4().hex), F.col("user_id").cast("string")).alias("stand_in")
-        giants = materialize(giants.select("user_id", stand_in))
+    def __init__(self, cells: Stored, times: str | None, giants: Stored):
         counted = cells.frame.select(*CELL, (F.col(times) if times else F.lit(1)).cast("bigint").alias("times"))
         self._members = materialize(lookup(counted, giants, ["user_id"]).drop("user_id"))
 

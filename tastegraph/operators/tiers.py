@@ -10,8 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegraph.functions.numbers import ORDER_DIGITS, bucket_of, each_bucket
-from tastegraph.operators.joins import lookup
+from tastegraph.functions.numbers import ORDER_DIGITS, bucket_of
+from tastegraph.operators.cooccurrence import PAIR
+from tastegraph.operators.joins import copy_to_tiles, lookup
 from tastegraph.session import task_rows
 from tastegraph.sources.scratch import Stored, materialize
 
@@ -75,6 +76,7 @@ class Tiers:
         """Ratings and weights in one table, each copied to just the tiles of the ``(user_id, visited)`` tiers.
 
         A tier is hashed into shelves if it is too large for a task, and its visitors into as many blocks as they need.
+        Where those are many, a row only goes to the ones in which its movie plays a part.
         """
         chosen = lookup(placed, visits, ["user_id"]).withColumn("tiers", F.array_intersect("tiers", "visited"))
         copies = materialize(chosen.drop("visited")).frame.withColumn("tier", F.explode("tiers")).drop("tiers")
@@ -85,11 +87,15 @@ class Tiers:
 
         side, tier_rows = task_rows(placed.sparkSession) / 2, self._weights.rows / self._count
         block_rows, shelves = min(side, max(tier_rows, sum(sizes.values()) / fewest)), math.ceil(tier_rows / side)
-        blocks = F.lit([math.ceil(sizes.get(tier, 0) / block_rows) for tier in range(self._count)])[F.col("tier")]
-        visited = weights.where(blocks > 0)
+        block_counts = [math.ceil(sizes.get(tier, 0) / block_rows) for tier in range(self._count)]
+        blocks, both = F.lit(block_counts)[F.col("tier")], sum(sizes.values()) + self._weights.rows
+        blocked = copies.withColumn("block", bucket_of(blocks, "user_id"))
+        shelved = weights.where(blocks > 0).withColumn("shelf", bucket_of(shelves, "movie_a"))
+        on_shelves = shelved.select(F.explode(F.array(*PAIR)).alias("movie_id"), "tier", "shelf").distinct()
+        in_blocks = blocked.select(F.col("movie_id").alias("movie_b"), "tier", "block").distinct()
         sides = (
-            copies.withColumns({"block": bucket_of(blocks, "user_id"), "shelf": each_bucket(shelves)}),
-            visited.withColumns({"block": each_bucket(blocks), "shelf": bucket_of(shelves, "movie_a")}),
+            copy_to_tiles(blocked, on_shelves, shelves, sum(sizes.values()) * shelves / both),
+            copy_to_tiles(shelved, in_blocks, blocks, sum(block_counts) * tier_rows / both),
         )
         tile = (F.col("block").cast("bigint") * shelves + F.col("shelf")) * (self._count + 1) + F.col("tier")
         rows = DataFrame.unionByName(*sides, allowMissingColumns=True)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import utc_date
-from tastegraph.operators.cooccurrence import PAIR, item_pairs, mirror
-from tastegraph.operators.joins import lookup
+from tastegraph.operators.cooccurrence import PAIR, giant_histories, item_pairs, mirror
+from tastegraph.operators.joins import Load, lookup
 from tastegraph.operators.ratings import CELL, usable_rows
 from tastegraph.sources.scratch import Stored, materialize
 
@@ -57,10 +57,10 @@ class CountTimeline:
     months: list[date]
 
     @classmethod
-    def of(cls, monthly: Stored) -> Self:
+    def of(cls, monthly: Stored, load: Load | None = None) -> Self:
         """From ``monthly_ratings``, with as many pair terms as counting the final matrix alone would form."""
         firsts = monthly.frame.groupBy(*CELL).agg(F.min("month").alias("month"))
-        completed = item_pairs(firsts).groupBy(*PAIR, F.greatest("month_a", "month_b").alias("month"))
+        completed = item_pairs(firsts, load=load).groupBy(*PAIR, F.greatest("month_a", "month_b").alias("month"))
         upper = _running(completed.agg(F.count("*").alias("added")), list(PAIR), pair_count="added")
         pairs, is_own = materialize(mirror(upper)), F.col("movie_a") == F.col("movie_b")
         rows = pairs.frame.groupBy("movie_a", "month").agg(
@@ -82,12 +82,15 @@ class CountTimeline:
         """``(month_start, movie_a, raters, row_total)`` for every movie that is known at the start of each month."""
         return _at_starts(self.movies.frame, self._months()).select("month_start", "movie_a", "raters", "row_total")
 
-    def weights_for(self, rated: DataFrame) -> DataFrame:
-        """``(month_start, movie_a, movie_b, weight)``: just the columns that ``(month_start, movie_id)`` rows name."""
+    def counts_for(self, rated: DataFrame) -> DataFrame:
+        """``(month_start, movie_a, movie_b, pair_count)``: the columns that ``(month_start, movie_id)`` rows name."""
         wanted = rated.groupBy(F.col("movie_id").alias("movie_b")).agg(F.collect_set("month_start").alias("wanted"))
-        cells = _at_starts(lookup(self.pairs.frame, wanted, ["movie_b"]), F.col("wanted")).drop("wanted")
-        met = lookup(cells, self.movies_at_starts(), ["month_start", "movie_a"])
-        return met.select("month_start", *PAIR, (F.col("pair_count") / F.col("row_total")).alias("weight"))
+        cells = _at_starts(lookup(self.pairs.frame, wanted, ["movie_b"]), F.col("wanted"))
+        return cells.select("month_start", *PAIR, "pair_count")
+
+    def at_later_starts(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``month_start`` after its ``month``."""
+        return rows.withColumn("month_start", F.explode(F.filter(self._months(), lambda at: at > F.col("month"))))
 
     def drift(self) -> DataFrame:
         """``(month_start, movie_id, raters, neighbours, drift)`` at the end of each month, for every known movie.
@@ -104,3 +107,49 @@ class CountTimeline:
         states = self.movies.frame.join(moved, row).withColumn("month_start", F.explode(lasting))
         drift = F.when(F.col("month_start") == F.col("month"), F.col("drift")).otherwise(0.0).alias("drift")
         return states.select("month_start", F.col("movie_a").alias("movie_id"), "raters", "neighbours", drift)
+
+
+class MonthlyModels:
+    """The weights as they stood at the start of every month, built without pairing out ``giant_histories``.
+
+    A giant adds the same to a user's sums for all the movies that it has by then. So it enters each month's weights as
+    one stand-in movie, in n cells instead of n², and only the other histories go through a ``CountTimeline``.
+
+    ``movies`` has ``(month_start, movie_a, raters, row_total)`` for every known movie, with the giants counted in.
+    """
+
+    def __init__(self, monthly: Stored):
+        giants, load = giant_histories(monthly.derive(monthly.frame.select(*CELL).distinct()))
+        others = monthly.derive(lookup(monthly.frame, giants, ["user_id"], "left_anti")) if giants else monthly
+        self._timeline = CountTimeline.of(others, load)
+        self._members = self._movies_of(giants, monthly) if giants else None
+        self.movies = self._with_giants(self._timeline.movies_at_starts())
+
+    def _movies_of(self, giants: Stored, monthly: Stored) -> Stored:
+        own = lookup(monthly.frame, giants, ["user_id"]).groupBy("stand_in", "movie_id")
+        return materialize(self._timeline.at_later_starts(own.agg(F.min("month").alias("month"))).drop("month"))
+
+    def _with_giants(self, movies: DataFrame) -> DataFrame:
+        if self._members is None:
+            return movies
+        giant, members = ["month_start", "stand_in"], self._members.frame
+        lengths = self._members.derive(members.groupBy(*giant).agg(F.count("*").alias("length")))
+        added = lookup(members, lengths, giant).select("month_start", "movie_id", F.lit(1), "length")
+        sums = (F.sum(name).alias(name) for name in ("raters", "row_total"))
+        return materialize(movies.union(added).groupBy("month_start", "movie_a").agg(*sums)).frame
+
+    def weights_for(self, histories: DataFrame) -> DataFrame:
+        """``(month_start, movie_a, movie_b, weight)``: what it takes to score these ``(month_start, movie_id)``."""
+        counts = self._timeline.counts_for(histories)
+        if self._members is not None:
+            counts = counts.union(self._members.frame.select("month_start", "movie_id", "stand_in", F.lit(1)))
+        met = lookup(counts, self.movies, ["month_start", "movie_a"])
+        return met.select("month_start", *PAIR, (F.col("pair_count") / F.col("row_total")).alias("weight"))
+
+    def with_stand_ins(self, histories: DataFrame) -> DataFrame:
+        """The ``(month_start, user_id, movie_id, rating)`` rows, and their sums over the movies of each giant."""
+        if self._members is None:
+            return histories
+        shared = lookup(histories, self._members, ["month_start", "movie_id"])
+        by_giant = shared.groupBy("month_start", "user_id", F.col("stand_in").alias("movie_id"))
+        return histories.unionByName(by_giant.agg(F.sum("rating").alias("rating")))

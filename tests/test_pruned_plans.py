@@ -46,6 +46,23 @@ def test_a_few_users_get_the_same_answers_without_any_pair_of_movies(spark, monk
         assert_same_rows(operator(ratings, users), expected)
 
 
+def test_a_few_users_get_the_same_reasons_from_a_small_part_of_the_model(spark, monkeypatch):
+    ratings = small_table(spark, [*samples.skewed_ratings(seed=4), (500, "apart", 2.0)], RATINGS_SCHEMA)
+    expected = recommend.explain_recommendations(ratings).where("user_id IN (7, 9)").toArrow()
+    whole, counted, weights_between = cooccurrence.cooccurrence(ratings).count(), [], CoRaterScorer.weights_between
+
+    def counting(self, offered, rated):
+        counted.append((cells := weights_between(self, offered, rated)).count())
+        return cells
+
+    monkeypatch.setattr(CoRaterScorer, "weights_between", counting)
+    monkeypatch.setattr(cooccurrence, "item_pairs", None)
+    users = small_table(spark, [(7,), (9,), (500,), (999,)], "user_id bigint")
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(recommend.explain_recommendations(ratings, users=users), expected)
+    assert len(expected) == 6 and 0 < sum(counted) < whole / 100
+
+
 def test_the_join_order_follows_the_measured_cost(sample):
     users = sample.frame.select("user_id").distinct().orderBy("user_id")
     few, many = (materialize(sample.frame.join(users.limit(count), "user_id")) for count in (3, 400))
@@ -79,6 +96,29 @@ def test_tiers_cope_with_ties_negative_weights_fills_and_shelves(spark, users):
         assert_same_rows(Scorer(weights).recommend(ratings, *wishes), expected)
 
 
+def test_in_a_large_tier_rows_only_go_to_the_tiles_where_their_movie_plays_a_part(spark, monkeypatch):
+    rng, copies, tiles = random.Random(7), [], tiers.Tiers.tiles
+    cells = [(a, b, rng.randrange(1, 9) / 8) for a in range(2000) for b in rng.sample(range(2000), 2)]
+    weights = small_table(spark, cells, "movie_a bigint, movie_b bigint, weight double")
+    rows = [(user, movie, float(rng.randrange(6))) for user in range(1000) for movie in rng.sample(range(2000), 3)]
+    # These users have rated what they would be offered, so their ratings are also needed on that movie's own shelf.
+    rows += [(1000 + user, movie, 5.0) for user, cell in enumerate(cells[:100]) for movie in set(cell[:2])]
+    ratings = small_table(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    expected = Scorer(weights).recommend(ratings, 3).toArrow()
+
+    def counting(self, *arguments):
+        copies.append((tiled := materialize(tiles(self, *arguments))).rows)
+        return tiled.frame
+
+    monkeypatch.setattr(tiers.Tiers, "tiles", counting)
+    monkeypatch.setattr(tiers, "MOST_TIERS", 2)
+    monkeypatch.setattr(tiers, "FIRST_VISITS", 1)
+    monkeypatch.setattr(tiers, "task_rows", lambda _: 100)
+    with settings(spark, NO_BROADCAST):
+        assert_same_rows(Scorer(weights).recommend(ratings, 3), expected)
+    assert len(copies) == 2 and max(copies) < 3 * (len(cells) + len(rows))
+
+
 def test_walks_without_a_broadcast_make_no_table_of_users_by_movies(spark, sample, monkeypatch):
     cells, walked, walk = sample.select(*CELL), [], walks._Search.walk
     expected = recommend.random_walk_recommendations(cells).toArrow()

@@ -11,9 +11,10 @@ from tastegraph.operators.cooccurrence import PAIR, item_pairs
 from tastegraph.operators.evaluation import monthly_backtest
 from tastegraph.operators.ratings import rated_cells
 from tastegraph.operators.timeline import CountTimeline, monthly_ratings
+from tastegraph.session import settings
 from tastegraph.sources.tables import SCHEMAS, small_table
 from tests.samples import at
-from tests.support import keyed, tuples
+from tests.support import AS_IF_LARGE, keyed, tuples
 
 
 def five_years() -> list[tuple]:
@@ -23,21 +24,29 @@ def five_years() -> list[tuple]:
     return [(number, *cell, None, at(rng.uniform(0, 1825))) for number, cell in enumerate(cells)]
 
 
+def with_giants() -> list[tuple]:
+    """Half a year in which two users rate a third of all rows, among them many movies that nobody else does."""
+    rng = random.Random(2)
+    cells = [(rng.randrange(120), f"m{int(60 ** rng.random())}") for _ in range(500)]
+    cells += [(-giant, f"m{rng.randrange(150)}") for giant in (1, 2) for _ in range(125)]
+    return [(one, *cell, rng.randrange(-1, 11) / 2, None, at(rng.uniform(0, 180))) for one, cell in enumerate(cells)]
+
+
 def month_of(row: tuple) -> date:
     return row[5].date().replace(day=1)
 
 
-def model_before(month: date) -> tuple[dict, Counter]:
+def model_before(rows: list[tuple], month: date) -> tuple[dict, Counter]:
     histories = defaultdict(dict)
-    for row in five_years():
+    for row in rows:
         if month_of(row) < month:
             histories[row[1]][row[2]] = row[3]
     return dict(histories), Counter((a, b) for own in histories.values() for a in own for b in own)
 
 
-def replay(month: date) -> list[tuple]:
-    histories, counts = model_before(month)
-    arrived = {row[1:3] for row in five_years() if month_of(row) == month and row[1] in histories}
+def replay(rows: list[tuple], month: date) -> list[tuple]:
+    histories, counts = model_before(rows, month)
+    arrived = {row[1:3] for row in rows if month_of(row) == month and row[1] in histories}
     targets = {(user, movie) for user, movie in arrived if movie not in histories[user]}
     users, totals = {user for user, _ in targets}, Counter(a for a, _ in counts.elements())
 
@@ -60,23 +69,41 @@ def log(spark):
     return small_table(spark, five_years(), SCHEMAS["ratings"])
 
 
-def test_sixty_months_are_replayed_from_pairing_the_log_once(log, monkeypatch, either_way):
-    terms, months = [], sorted({*map(month_of, five_years())})
+@pytest.fixture
+def terms(monkeypatch):
+    """How many pair terms each timeline forms. Nothing else may form any."""
+    formed = []
 
-    def counting(cells):
-        terms.append((pairs := item_pairs(cells)).count())
+    def counting(cells, load):
+        formed.append((pairs := item_pairs(cells, load=load)).count())
         return pairs
 
     monkeypatch.setattr(timeline, "item_pairs", counting)
     monkeypatch.setattr("tastegraph.operators.cooccurrence.item_pairs", None)
-    assert [row[:5] for row in tuples(monthly_backtest(log))] == [row for month in months for row in replay(month)]
-    assert len(months) == 60 and terms == [item_pairs(rated_cells(log)).count()]
+    return formed
+
+
+def replay_all(rows: list[tuple]) -> list[tuple]:
+    return [row for month in sorted({*map(month_of, rows)}) for row in replay(rows, month)]
+
+
+def test_sixty_months_are_replayed_from_pairing_the_log_once(log, terms, either_way):
+    assert [row[:5] for row in tuples(monthly_backtest(log))] == replay_all(five_years())
+    assert len({*map(month_of, five_years())}) == 60 and terms == [item_pairs(rated_cells(log)).count()]
+
+
+def test_giant_histories_are_replayed_without_their_pairs(spark, terms):
+    log = small_table(spark, with_giants(), SCHEMAS["ratings"])
+    with settings(spark, AS_IF_LARGE):
+        assert [row[:5] for row in tuples(monthly_backtest(log))] == replay_all(with_giants())
+    assert terms == [item_pairs(rated_cells(log.where("user_id >= 0"))).count()]
+    assert terms[0] < item_pairs(rated_cells(log)).count() / 5
 
 
 def test_counts_can_be_read_as_of_any_month(log):
     counts = CountTimeline.of(monthly_ratings(log))
     for month in (date(2025, 1, 1), date(2026, 7, 1), date(2040, 1, 1)):
-        assert keyed(counts.counts_before(month), PAIR, "pair_count") == model_before(month)[1]
+        assert keyed(counts.counts_before(month), PAIR, "pair_count") == model_before(five_years(), month)[1]
 
 
 def test_an_empty_log_has_no_months(log):
