@@ -90,6 +90,11 @@ class Codebook:
         self.candidates = np.sort(np.unique(entries, axis=0, return_index=True)[1])
         self.apart = np.array([_distances(entries, entry) for entry in entries])
 
+    def comparable(self, points: np.ndarray) -> np.ndarray:
+        """The points for ``nearest``: as doubles, which multiply faster, if those hold all its sums exactly."""
+        largest = int(max(np.abs(points).max(), np.abs(self.entries).max()))
+        return points.astype(np.float64) if 3 * points.shape[1] * largest**2 < 2**53 else points
+
     def nearest(self, points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Each point's nearest of these ascending candidates, or the first of several, in exact arithmetic."""
         return candidates[(self.squares[candidates] - 2 * points @ self.entries[candidates].T).argmin(axis=1)]
@@ -179,10 +184,10 @@ class BallTree(NamedTuple):
         """For each entry, the sum of the rows nearest to it and, in a last column, their number."""
         of_balls = np.column_stack([self.sums, self.counts])
         of_points = np.column_stack([self.points * self.copies[:, None], self.copies])
-        owners, terms = [], []
+        points, owners, terms = codebook.comparable(self.points), [], []
         for ball, candidates in self.claims(codebook):
             held, is_owned = slice(self.first[ball], self.end[ball]), len(candidates) == 1
-            owners.append(candidates if is_owned else codebook.nearest(self.points[held], candidates))
+            owners.append(candidates if is_owned else codebook.nearest(points[held], candidates))
             terms.append(of_balls[[ball]] if is_owned else of_points[held])
         totals = np.zeros((len(codebook.entries), of_balls.shape[1]), np.int64)
         np.add.at(totals, np.concatenate(owners), np.concatenate(terms))
@@ -190,9 +195,9 @@ class BallTree(NamedTuple):
 
     def assign(self, codebook: Codebook) -> tuple[np.ndarray, np.ndarray]:
         """For each row that the tree was built from, its nearest entry and the squared distance to that."""
-        owner = np.empty(len(self.points), np.int64)
+        points, owner = codebook.comparable(self.points), np.empty(len(self.points), np.int64)
         for ball, candidates in self.claims(codebook):
             held = slice(self.first[ball], self.end[ball])
-            owner[held] = candidates if len(candidates) == 1 else codebook.nearest(self.points[held], candidates)
+            owner[held] = candidates if len(candidates) == 1 else codebook.nearest(points[held], candidates)
         gaps = self.points - codebook.entries[owner]
         return owner[self.point_of], np.einsum("ij,ij->i", gaps, gaps)[self.point_of]

@@ -22,9 +22,8 @@ from tastegraph.llm.mixing import mix_sources
 from tastegraph.llm.quality import QualityRanker, best_drop_share, keep_strongest, preferences_from_labels
 from tastegraph.llm.token_counts import count_section_tokens, lead_and_body
 from tastegraph.llm.token_ids import tokenizer_path
-from tastegraph.llm.vector_codes import compress_vectors, usable_vectors
+from tastegraph.llm.vector_codes import compress_vectors
 from tastegraph.operators.joins import lookup
-from tastegraph.sources.scratch import materialize
 
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -137,11 +136,10 @@ def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector as four bytes, with what that loses of it and of its whole label, and a digest of the codebooks."""
-    vectors = usable_vectors(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
-    codebooks, codes = compress_vectors(vectors)
+    codebooks, codes = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), keep=["label"])
     # Wrapped in an array, null joins like any other label.
-    coded = materialize(codes.join(vectors.select("vec_id", F.array("label").alias("label")), "vec_id"))
-    losses = coded.derive(coded.frame.groupBy("label").agg(F.sum("error").alias("label_error")))
+    coded = codes.withColumn("label", F.array("label"))
+    losses = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
     digest = F.lit(codebooks.sha256()).alias("codebooks_sha256")
     code = F.lower(F.hex("code")).alias("code")
-    return lookup(coded.frame, losses, ["label"]).select("vec_id", code, "error", "label_error", digest)
+    return lookup(coded, losses, ["label"]).select("vec_id", code, "error", "label_error", digest)

@@ -4,12 +4,13 @@ Components are scaled and rounded down to integers, and each part position learn
 vectors. The arithmetic is exact, so the result does not depend on how the rows are partitioned.
 
 The vectors are never shuffled. Each block of them becomes one ``BallTree`` per part, which is stored once and serves
-every round. A round sends the codebooks out and gets only their new sums back.
+every round. A round sends the codebooks out and gets only their new sums back. Ids and any further columns stay with
+their block, so the codes need no join.
 """
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,8 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from tastegraph.functions.numbers import is_finite
+from tastegraph.functions.text import named
 from tastegraph.llm.arrays import as_blobs, as_lists, from_blobs, ranges
 from tastegraph.llm.ball_tree import BallTree, Codebook
 from tastegraph.llm.frames import in_small_batches, materialize_in_small_batches, one_row_per_id
@@ -32,7 +35,7 @@ MOST_ENTRIES = 256
 # A block has at most so many components. Spark's Arrow batches may make it smaller.
 BLOCK_CELLS = 2**20
 
-CODES = "vec_id bigint, code binary, error bigint"
+CODES = "code binary, error bigint"
 ENTRIES = "part int, entry int, scale double, components array<bigint>"
 
 
@@ -41,6 +44,13 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(vectors.where(F.forall("embedding", is_finite)), "vec_id")
 
 
+def _prepared(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``(vec_id, embedding, kept)`` for the ``usable_vectors``, where ``kept`` has the id and the ``keep`` columns."""
+    kept = [name for name in dict.fromkeys(["vec_id", *keep]) if name not in ("code", "error")]
+    rows = usable_vectors(vectors.select(*map(named, dict.fromkeys(["vec_id", "embedding", *kept]))))
+    return rows.select("vec_id", "embedding", F.struct(*map(named, kept)).alias("kept"))
+
+
 def _integer_parts(vectors: pa.Array, parts: int, width: int, scale: float) -> np.ndarray:
     """The vectors as integers, padded with zeros, by part, row and component."""
     lengths = pc.list_value_length(vectors).to_numpy()
@@ -59,35 +69,35 @@ def _longest(rows: DataFrame, scale: float) -> int:
     return longest or 0
 
 
-def _trees(rows: DataFrame, parts: int, width: int, scale: float) -> DataFrame:
-    """One checkpointed row per block: its ``ids`` and, for each part, the tree over its vectors."""
+def _blocks(rows: DataFrame, parts: int, width: int, scale: float) -> DataFrame:
+    """One checkpointed row per block: what is ``kept`` of its rows and, for each part, the tree over its vectors."""
     block_rows = max(1, BLOCK_CELLS // (parts * width))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in (batch.slice(start, block_rows) for start in range(0, len(batch), block_rows)):
                 trees = map(BallTree.build, _integer_parts(block["embedding"], parts, width, scale))
-                ids = block["vec_id"].to_numpy().tobytes()
-                yield pa.record_batch({"ids": [ids], "trees": [[tree.to_bytes() for tree in trees]]})
+                kept = pa.ListArray.from_arrays([0, len(block)], block["kept"])
+                yield pa.record_batch({"kept": kept, "trees": [[tree.to_bytes() for tree in trees]]})
 
-    return cut_lineage(rows.mapInArrow(build, "ids binary, trees array<binary>"))
+    schema = StructType().add("kept", ArrayType(rows.schema["kept"].dataType)).add("trees", ArrayType(BinaryType()))
+    return cut_lineage(rows.select("kept", "embedding").mapInArrow(build, schema))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Iterator[BallTree]]]:
-    for batch in batches:
-        for ids, trees in zip(batch["ids"], batch["trees"]):
-            yield np.frombuffer(ids.as_py(), np.int64), map(BallTree.from_bytes, trees.as_py())
+def _trees(batch: pa.RecordBatch) -> Iterator[Iterator[BallTree]]:
+    return (map(BallTree.from_bytes, trees.as_py()) for trees in batch["trees"])
 
 
-def _recentred(trees: DataFrame, entries: np.ndarray) -> np.ndarray:
+def _recentred(blocks: DataFrame, entries: np.ndarray) -> np.ndarray:
     """One round of k-means: each entry becomes the mean of the parts nearest to it, rounded down, if there are any."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         books = [*map(Codebook, entries)]
-        totals = np.ravel(sum(np.stack([*map(BallTree.totals, trees, books)]) for _, trees in _blocks(batches)))
+        of_blocks = (np.stack([*map(BallTree.totals, trees, books)]) for batch in batches for trees in _trees(batch))
+        totals = np.ravel(sum(of_blocks))
         yield pa.record_batch({"place": np.flatnonzero(totals), "value": totals[totals != 0]})
 
-    terms = in_small_batches(trees.mapInArrow(add_up, "place bigint, value bigint"))
+    terms = in_small_batches(blocks.select("trees").mapInArrow(add_up, "place bigint, value bigint"))
     place, value = terms.groupBy("place").sum("value").toArrow().columns
     totals = np.zeros((*entries.shape[:2], entries.shape[2] + 1), np.int64)
     totals.flat[place.to_numpy()] = value.to_numpy()
@@ -95,15 +105,18 @@ def _recentred(trees: DataFrame, entries: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, sums // np.maximum(counts, 1), entries)
 
 
-def _codes(trees: DataFrame, entries: np.ndarray) -> DataFrame:
+def _codes(blocks: DataFrame, entries: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         books = [*map(Codebook, entries)]
-        for ids, trees in _blocks(batches):
-            nearest, errors = zip(*map(BallTree.assign, trees, books))
-            code = as_blobs(np.column_stack(nearest).astype(np.uint8).ravel(), np.arange(len(ids) + 1) * len(books))
-            yield pa.record_batch({"vec_id": ids, "code": code, "error": sum(errors)})
+        for batch in batches:
+            for kept, trees in zip(batch["kept"], _trees(batch)):
+                nearest, errors = zip(*map(BallTree.assign, trees, books))
+                starts = np.arange(len(kept) + 1) * len(books)
+                code = as_blobs(np.column_stack(nearest).astype(np.uint8).ravel(), starts)
+                yield pa.record_batch({"kept": kept.values, "code": code, "error": sum(errors)})
 
-    return materialize_in_small_batches(trees.mapInArrow(assign, CODES)).frame
+    schema = StructType([StructField("kept", blocks.schema["kept"].dataType.elementType), *StructType.fromDDL(CODES)])
+    return materialize_in_small_batches(blocks.mapInArrow(assign, schema).select("kept.*", "code", "error")).frame
 
 
 @dataclass(frozen=True)
@@ -117,12 +130,12 @@ class Codebooks:
         """A digest of all components, in order, as decimal numbers joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
-    def encode(self, vectors: DataFrame) -> DataFrame:
-        """``(vec_id, code, error)`` for further ``usable_vectors``. Longer ones than the entries allow are refused."""
-        rows, (parts, count, width) = usable_vectors(vectors.select("vec_id", "embedding")), self.entries.shape
+    def encode(self, vectors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The codes of further vectors, as ``compress_vectors`` gives them. Longer ones than it saw are refused."""
+        rows, (parts, count, width) = _prepared(vectors, keep), self.entries.shape
         if not count or _longest(rows, self.scale) > parts * width:
             raise ValueError(f"these codebooks have {count} entries, for up to {parts * width} components")
-        return _codes(_trees(rows, parts, width, self.scale), self.entries)
+        return _codes(_blocks(rows, parts, width, self.scale), self.entries)
 
     def decode(self, codes: DataFrame) -> DataFrame:
         """``(vec_id, embedding)`` from ``(vec_id, code)``: the middle of the cell of each integer component."""
@@ -152,12 +165,18 @@ class Codebooks:
 
 
 def compress_vectors(
-    vectors: DataFrame, parts: int = 4, entries: int = MOST_ENTRIES, rounds: int = 4, scale: float = SCALE
+    vectors: DataFrame,
+    parts: int = 4,
+    entries: int = MOST_ENTRIES,
+    rounds: int = 4,
+    scale: float = SCALE,
+    keep: Sequence[str] = (),
 ) -> tuple[Codebooks, DataFrame]:
     """Learn codebooks from all ``(vec_id, embedding)`` rows, and return them with ``(vec_id, code, error)``.
 
     ``code`` has one byte per part: its nearest entry, or the first of several. ``error`` sums the squared distances.
     Codebooks start as the parts of the vectors with the lowest ids, so with fewer vectors they have fewer entries.
+    The ``keep`` columns follow the id, except any that are themselves called ``code`` or ``error``.
 
     A row is left out if its id or vector is null, or a component is null or not finite; of rows that share an id the
     greatest counts. All vectors, empty ones too, are padded with zeros to the first multiple of ``parts`` that holds
@@ -165,10 +184,10 @@ def compress_vectors(
     """
     if parts < 1 or rounds < 0 or scale <= 0 or not 1 <= entries <= MOST_ENTRIES:
         raise ValueError(f"there must be a part, 1 to {MOST_ENTRIES} entries, a positive scale and 0 or more rounds")
-    rows = usable_vectors(vectors.select("vec_id", "embedding"))
+    rows = _prepared(vectors, keep)
     width = max(1, math.ceil(_longest(rows, scale) / parts))
-    first = rows.orderBy("vec_id").limit(entries).toArrow()["embedding"].combine_chunks()
-    learned, trees = _integer_parts(first, parts, width, scale), _trees(rows, parts, width, scale)
+    first = rows.drop("kept").orderBy("vec_id").limit(entries).toArrow()["embedding"].combine_chunks()
+    learned, blocks = _integer_parts(first, parts, width, scale), _blocks(rows, parts, width, scale)
     for _ in range(rounds if len(first) else 0):
-        learned = _recentred(trees, learned)
-    return Codebooks(learned, scale), _codes(trees, learned)
+        learned = _recentred(blocks, learned)
+    return Codebooks(learned, scale), _codes(blocks, learned)

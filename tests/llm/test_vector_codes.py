@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
 
-from tastegraph.llm import queries
+from tastegraph.llm import queries, vector_codes
 from tastegraph.llm.ball_tree import BallTree, Codebook, anchors
 from tastegraph.llm.vector_codes import Codebooks, compress_vectors
 from tastegraph.session import settings
@@ -48,7 +48,7 @@ grid = st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_size=1, m
 
 
 @trials(deadline=None, max_examples=300)
-@given(grid, grid, st.integers(1, 5), st.sampled_from([0, 10**9]))
+@given(grid, grid, st.integers(1, 5), st.sampled_from([0, 38_000_000, 10**8, 10**9]))
 def test_a_tree_finds_the_first_nearest_entry_among_many_ties(points, entries, leaf_points, offset):
     distances = squared_distances(points, entries)
     tree = BallTree.from_bytes(BallTree.build(points + offset, leaf_points).to_bytes())
@@ -99,6 +99,18 @@ def test_saved_codebooks_encode_again_and_decode_to_within_the_error(spark, tmp_
         loaded.encode(table(spark, [(1, [0.0] * 7, 0)], VECTORS))
 
 
+def test_kept_columns_of_any_name_stay_with_their_vectors_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_codes, "BLOCK_CELLS", 28)
+    values = np.random.default_rng(4).normal(size=(150, 4)).tolist()
+    rows = [(one, vector, f"site {one}" if one % 5 else None, [one], "stale") for one, vector in enumerate(values)]
+    columns = "vec_id bigint, embedding array<double>, url string, kept array<int>, code string"
+    vectors = table(spark, rows, columns).withColumnRenamed("url", "page.url")
+    learned, codes = compress_vectors(vectors, entries=8, rounds=1, keep=["page.url", "kept", "code", "embedding"])
+    assert codes.columns == ["vec_id", "page.url", "kept", "embedding", "code", "error"]
+    plain = tuples(learned.encode(vectors))
+    assert tuples(codes) == [(one, url, kept, vector, *plain[one][1:]) for one, vector, url, kept, _ in rows]
+
+
 def test_an_empty_table_and_components_beyond_exact_arithmetic(spark):
     codebooks, codes = compress_vectors(table(spark, [], VECTORS))
     assert codebooks.entries.size == 0 and tuples(codes) == []
