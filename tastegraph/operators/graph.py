@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
 from tastegraph.functions.text import site_of
-from tastegraph.operators.joins import lookup
+from tastegraph.operators.joins import fits_broadcast, lookup
 from tastegraph.operators.propagation import Shape
 from tastegraph.sources.scratch import Stored, materialize
 
@@ -15,6 +15,9 @@ from tastegraph.sources.scratch import Stored, materialize
 SPARE_ID = -1
 BELOW_ALL_IDS = -(2**63)
 
+# Two ids and a count.
+LINK_BYTES = 24
+
 
 def usable_links(rows: DataFrame) -> DataFrame:
     """The rows whose ``src`` and ``dst`` are neither null nor empty. Repeats and self-links stay."""
@@ -128,7 +131,7 @@ class Graph:
         """The graph of these numbered pages and links after the ``fresh`` links replace all those of the ``sources``.
 
         Pages keep their ids, new ones get negative ids, and one that loses all its links goes. Only the changes are
-        numbered and counted; the rest is copied without a shuffle, for as long as the changes can be broadcast.
+        numbered and counted. For as long as they can be broadcast, the other links are neither shuffled nor copied.
         """
         fresh = materialize(count_links(fresh)).frame
         ends = link_ends(fresh).select("page").distinct()
@@ -139,17 +142,21 @@ class Graph:
         ids = materialize(touched.frame.union(newcomers))
         for end in ("src", "dst"):
             fresh = lookup(fresh, ids.renamed(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
+        added = materialize(fresh)
 
         replaced = materialize(touched.frame.join(sources, "page", "left_semi").select(F.col("id").alias("src")))
         dropped = lookup(links, replaced, ["src"], "left_semi").withColumn("link_count", -F.col("link_count"))
-        changes = degrees(fresh.unionByName(dropped)).drop("self_links").toDF("id", "out_change", "in_change")
+        changes = degrees(added.frame.unionByName(dropped)).drop("self_links").toDF("id", "out_change", "in_change")
         changed = lookup(pages.unionByName(newcomers, allowMissingColumns=True), changes, ["id"], "left")
         changed = changed.withColumns(
             {f"{way}_degree": or_zero(f"{way}_degree") + or_zero(f"{way}_change") for way in ("out", "in")}
         )
         linked = changed.where(F.col("out_degree") + F.col("in_degree") > 0)
-        kept = lookup(links, replaced, ["src"], "left_anti")
-        return cls(_measured_pages(linked), materialize(kept.unionByName(fresh)))
+        current = lookup(links, replaced, ["src"], "left_anti").unionByName(added.frame)
+        if not fits_broadcast(replaced):
+            return cls(_measured_pages(linked), materialize(current))
+        most = links.count() + added.rows
+        return cls(_measured_pages(linked), Stored(current, most, most * LINK_BYTES, is_derived=True))
 
     @property
     def shape(self) -> Shape:

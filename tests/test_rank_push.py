@@ -3,11 +3,12 @@ import random
 import numpy as np
 
 from tastegraph.incremental import crawl
-from tastegraph.incremental.crawl import RankedCrawl
+from tastegraph.incremental.crawl import RankedCrawl, apply_fetches
 from tastegraph.operators import rank_push
+from tastegraph.operators.graph import Graph
 from tastegraph.sources.tables import SCHEMAS, small_table
-from tests.samples import LINKS_SCHEMA, at
-from tests.support import keyed
+from tests.samples import LINKS_SCHEMA, WEB, at, edges
+from tests.support import keyed, tuples
 
 
 def true_ranks(lists: dict[str, list[str]]) -> dict[str, float]:
@@ -19,6 +20,17 @@ def true_ranks(lists: dict[str, list[str]]) -> dict[str, float]:
     return dict(zip(pages, ranks))
 
 
+def test_a_patched_graph_reads_the_stored_links_where_they_are(spark):
+    crawled = Graph.of(small_table(spark, edges(WEB), LINKS_SCHEMA))
+    fetches = small_table(spark, [("a", ["e", "e"])], "page string, dsts array<string>")
+    graph = apply_fetches(crawled.pages.frame, crawled.links.frame, fetches)
+    assert set(crawled.links.frame.inputFiles()) < set(graph.links.frame.inputFiles())
+    names = keyed(graph.pages.frame, "id", "page")
+    links = sorted((names[src], names[dst], count) for src, dst, count in tuples(graph.links.frame))
+    assert links == [("a", "e", 2), *((src, dst, 1) for src, dst in edges(WEB) if src != "a")]
+    assert graph.shape.links >= len(links)
+
+
 def test_a_few_fetches_send_a_small_share_of_the_messages_and_keep_the_bound(spark, tmp_path, monkeypatch):
     rng, graph, sent, messages = random.Random(1), RankedCrawl(spark, str(tmp_path)), [], rank_push.messages
     lists = {f"p{n}": [f"p{n - n % 20 + rng.randrange(24)}" for _ in range(4)] for n in range(6000) if n % 3}
