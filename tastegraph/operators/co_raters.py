@@ -22,10 +22,11 @@ class CoRaterScorer:
     """Gives the ``scores`` and lists of a ``cooccurrence_scorer`` over the same cells, without pairing two movies.
 
     A movie's row total is the summed length of its raters' histories, so it takes only one pass over the cells.
+    ``times`` need not be whole: with positive ratings scaled to length 1 per movie, the counts are cosines.
     """
 
     def __init__(self, cells: DataFrame | Stored, times: str | None = None):
-        counted = (F.col(times) if times else F.lit(1)).cast("bigint").alias("times")
+        counted = (F.col(times) if times else F.lit(1).cast("bigint")).alias("times")
         self._cells = stored(cells).select(F.col("user_id").alias("rater"), "movie_id", counted)
         rows = self._cells.frame
         histories = rows.groupBy("rater").agg(F.count("*").cast("double").alias("movies"), F.sum("times").alias("rows"))

@@ -10,6 +10,7 @@ from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL, count_raters, dedupe_ratings, of_users, with_user_mean
 from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user
+from tastegraph.operators.similarity import cosine_scorer, item_cosine, squared_lengths
 from tastegraph.operators.walks import best_walks
 from tastegraph.sources.scratch import Stored, materialize, stored
 
@@ -42,6 +43,23 @@ def recommend_top_k(
     return scorer.recommend(scored, k)
 
 
+def cosine_recommendations(
+    ratings: DataFrame | Stored, k: int = DEFAULT_K, users: DataFrame | None = None
+) -> DataFrame:
+    """Like ``recommend_top_k``, with the positive cosines between movies in place of their common raters.
+
+    For a few ``users`` no model is built, unless some rating is negative: only the pairs tell which cosines then are.
+    """
+    ratings = stored(ratings)
+    scored, scorer = of_users(ratings, users), None
+    if scored.rows < ratings.rows and ratings.frame.where(F.col("rating") < 0).isEmpty():
+        positive = ratings.frame.where(F.col("rating") * F.col("rating") > 0)
+        met = lookup(positive, ratings.derive(squared_lengths(positive)), ["movie_id"])
+        units = materialize(met.select(*CELL, (F.col("rating") / F.sqrt("squares")).alias("unit")))
+        scorer = through_co_raters(units, scored, "unit")
+    return (scorer or cosine_scorer(item_cosine(ratings))).recommend(scored, k)
+
+
 def best_unrated(scores: DataFrame, ratings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Each user's ``k`` best unrated movies, from scores that exist already."""
     unrated = scores.join(materialize(ratings.select(*CELL).distinct()).frame, list(CELL), "left_anti")

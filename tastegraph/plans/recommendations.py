@@ -6,7 +6,6 @@ from tastegraph.jobs.user_based import run_user_based
 from tastegraph.models.neighbours import NeighbourModel
 from tastegraph.operators import evaluation, filling, ratings, recommend
 from tastegraph.operators.recommend import DEFAULT_K
-from tastegraph.operators.similarity import cosine_scorer, item_cosine
 from tastegraph.operators.user_neighbours import NEIGHBOURS
 from tastegraph.plans import inputs
 from tastegraph.plans.inputs import output_folder
@@ -60,10 +59,11 @@ def mean_filled_recommendations(
     return recommend.recommend_top_k(inputs.ratings(spark, data_dir), k, mean_fill=True, users=users)
 
 
-def cosine_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def cosine_recommendations(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, users: DataFrame | None = None
+) -> DataFrame:
     """Recommend with cosine similarity in place of co-occurrence."""
-    current = inputs.ratings(spark, data_dir)
-    return cosine_scorer(item_cosine(current)).recommend(current, k)
+    return recommend.cosine_recommendations(inputs.ratings(spark, data_dir), k, users)
 
 
 def pruned_model_recommendations(
