@@ -313,3 +313,34 @@ def solve_ridge(cells: np.ndarray, products: np.ndarray, targets: np.ndarray, pe
     upper = np.zeros((size, size))
     upper.flat[cells] = products
     return np.linalg.solve(upper + np.triu(upper, 1).T + penalty * np.eye(size), targets)
+
+
+def sampled_cosines(pairs: pa.Table, samples: pa.Table, sample_size: int) -> pa.Table:
+    """Add an unbiased ``similarity`` and its standard ``error`` to ``(movie_a, movie_b)`` rows.
+
+    ``samples`` has ``(movie_id, sample)``: the ``(user_id, rating)`` entries that were drawn from each unit vector.
+    The users of a pair's shorter sample are looked up in the longer.
+    """
+    movies, lists = samples["movie_id"].combine_chunks(), samples["sample"].combine_chunks()
+    lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
+    user_ids, ratings = (values.to_numpy() for values in lists.flatten().flatten())
+    keys = np.repeat(np.arange(len(movies)), lengths) << 32 | np.unique(user_ids, return_inverse=True)[1]
+    order, starts = np.argsort(keys), np.cumsum(lengths) - lengths
+    keys, ratings = keys[order], ratings[order]
+
+    a, b = (pc.index_in(ids, movies).to_numpy().astype(np.int64) for ids in pairs.columns)
+    shorter, longer = np.where(lengths[a] <= lengths[b], [a, b], [b, a])
+    run, sums = (np.cumsum(lengths[shorter]) - lengths[shorter]) // RUN_LENGTH, np.zeros((2, len(pairs)))
+    bounds = [*np.flatnonzero(np.diff(run, prepend=-1)), len(run)]
+    for rows in map(slice, bounds, bounds[1:]):
+        count = lengths[shorter[rows]]
+        pair = np.repeat(np.arange(len(count)), count)
+        own = np.arange(len(pair)) + (starts[shorter[rows]] - (np.cumsum(count) - count))[pair]
+        wanted = longer[rows][pair] << 32 | keys[own] % 2**32
+        other = keys[:-1].searchsorted(wanted)
+        is_common = keys[other] == wanted
+        first, second = ratings[own[is_common]], ratings[other[is_common]]
+        chance = np.minimum(sample_size * np.minimum(first**2, second**2), 1)
+        term = first * second / chance
+        sums[:, rows] = [np.bincount(pair[is_common], value, len(count)) for value in (term, term**2 * (1 - chance))]
+    return pairs.append_column("similarity", [np.minimum(sums[0], 1)]).append_column("error", [np.sqrt(sums[1])])

@@ -11,14 +11,16 @@ number of users. All movies decide on a user by the same draw, which keeps commo
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegraph.functions import kernels
 from tastegraph.functions.numbers import bucket_of, each_bucket, unit_hash
-from tastegraph.operators.cooccurrence import PAIR, as_side, with_movie_columns
-from tastegraph.operators.joins import lookup, tiled_join
+from tastegraph.operators.cooccurrence import PAIR, as_side
+from tastegraph.operators.joins import TILES_PER_TASK, lookup, tiled_join
 from tastegraph.operators.ratings import CELL
-from tastegraph.session import task_count
+from tastegraph.session import task_count, task_rows
 from tastegraph.sources.scratch import Stored, materialize, stored
 
 # Users are ordered in bands: so many per doubling of a history's length, each split by hash into so many more.
@@ -44,7 +46,8 @@ def unit_cells(ratings: Stored, sample_size: int) -> Stored:
     norms = squares.select("movie_id", "band", length.alias("length"), tail.alias("rest")).where(F.col("length") > 0)
     scaled = lookup(cells, norms, ["movie_id", "band"])
     units = scaled.select(*CELL, *((F.col(name) / F.col("length")).alias(name) for name in ("rating", "rest")))
-    return materialize(units.withColumn("is_drawn", unit_hash("user_id") < sample_size * F.col("rating") ** 2))
+    is_drawn = unit_hash("user_id") < sample_size * F.col("rating") ** 2
+    return materialize(units.withColumn("is_drawn", is_drawn), drawn=F.count_if("is_drawn"))
 
 
 def join_prefixes(cells: DataFrame, threshold: float) -> DataFrame:
@@ -72,20 +75,32 @@ def _candidates(cells: DataFrame, threshold: float, sure_from: float, sample_siz
     return gathered.where(F.col("at_most") + threshold >= sure_from - 1e-12).select(*PAIR)
 
 
-def _estimates(pairs: DataFrame, cells: Stored, sample_size: int) -> DataFrame:
-    """``(movie_a, movie_b, similarity, error)`` from the whole samples. Each pair is one row, however many raters."""
+def sample_tiles(pairs: Stored, cells: Stored, fewest: int) -> DataFrame:
+    """Pairs and samples in one table, by ``tile``. A sample goes once to each tile that has any pair of its movie.
+
+    Movies are hashed into shelves and a tile has the pairs between two, so it holds no more than their samples.
+    """
+    most_rows = task_rows(cells.frame.sparkSession)
+    shelves = math.ceil(max(math.sqrt(max(fewest, pairs.rows / most_rows)), 2 * cells.totals["drawn"] / most_rows))
+    tile = bucket_of(shelves, "movie_a").cast("bigint") * shelves + bucket_of(shelves, "movie_b")
+    tiled = pairs.frame.withColumn("tile", tile)
+    needed = tiled.select(F.explode(F.array(*PAIR)).alias("movie_id"), "tile").distinct()
     drawn = cells.frame.where("is_drawn").groupBy("movie_id")
-    samples = cells.derive(drawn.agg(F.map_from_entries(F.collect_list(F.struct("user_id", "rating"))).alias("sample")))
+    samples = drawn.agg(F.collect_list(F.struct("user_id", "rating")).alias("sample"))
+    return tiled.unionByName(samples.join(needed.hint("merge"), "movie_id"), allowMissingColumns=True)
+
+
+def _estimates(pairs: Stored, cells: Stored, sample_size: int) -> DataFrame:
+    """``(movie_a, movie_b, similarity, error)`` from the whole samples. Each pair is one row, however many raters."""
 
-    def both(_: Column, first: Column, second: Column) -> Column:
-        return F.when(first.isNotNull() & second.isNotNull(), F.array(*_term(first, second, sample_size)))
+    def estimate(tile: pa.Table) -> pa.Table:
+        asked, samples = (tile.select(columns).drop_null() for columns in (PAIR, ("movie_id", "sample")))
+        return kernels.sampled_cosines(asked, samples, sample_size)
 
-    terms = F.array_compact(F.map_values(F.map_zip_with("sample_a", "sample_b", both)))
-    sums = F.aggregate(terms, F.lit([0.0, 0.0]), lambda total, term: F.array(total[0] + term[0], total[1] + term[1]))
-    spread = pairs.repartition(task_count(pairs.sparkSession, LEVELS * cells.rows), *PAIR)
-    summed = materialize(with_movie_columns(spread, samples).select(*PAIR, sums.alias("sums"))).frame
-    similarity, error = F.least(F.col("sums")[0], F.lit(1.0)), F.sqrt(F.col("sums")[1])
-    return summed.select(*PAIR, similarity.alias("similarity"), error.alias("error"))
+    tasks = task_count(cells.frame.sparkSession, pairs.rows * math.sqrt(sample_size))
+    kind = dict(pairs.frame.dtypes)["movie_a"]
+    tiles = sample_tiles(pairs, cells, TILES_PER_TASK * tasks).repartition(tasks, "tile").groupBy("tile")
+    return tiles.applyInArrow(estimate, f"movie_a {kind}, movie_b {kind}, similarity double, error double")
 
 
 def _exact_cosines(pairs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -117,6 +132,7 @@ def approx_item_cosine(
     cells = unit_cells(stored(ratings), sample_size)
     # The margin keeps the order of additions from deciding on a pair that lies exactly at the threshold.
     is_close, is_noisy = F.col("similarity") > threshold + 1e-12, F.col("error") > most_error
-    close = _estimates(_candidates(cells.frame, threshold, sure_from, sample_size), cells, sample_size).where(is_close)
-    steady, noisy = close.where(~is_noisy).drop("error"), close.where(is_noisy).select(*PAIR)
-    return steady if noisy.isEmpty() else steady.union(_exact_cosines(noisy, cells.frame).where(is_close))
+    candidates = materialize(_candidates(cells.frame, threshold, sure_from, sample_size))
+    close = materialize(_estimates(candidates, cells, sample_size).where(is_close), noisy=F.count_if(is_noisy))
+    steady, noisy = close.frame.where(~is_noisy).drop("error"), close.frame.where(is_noisy).select(*PAIR)
+    return steady.union(_exact_cosines(noisy, cells.frame).where(is_close)) if close.totals["noisy"] else steady

@@ -1,6 +1,7 @@
 """Plans that skip work: each gives the result of the full one, and the rows that it forms are counted."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tastegraph.sources.scratch import materialize
 from tastegraph.sources.tables import small_table
 from tests import samples
 from tests.samples import RATINGS_SCHEMA
-from tests.support import AS_IF_LARGE, assert_same_rows, data_dir, keyed
+from tests.support import AS_IF_LARGE, assert_same_rows, data_dir, keyed, tuples
 
 NO_BROADCAST = {BROADCAST_BYTES: 0}
 
@@ -34,8 +35,9 @@ def sample(spark):
         lambda log, users: recommend.item_cf_scores(log.union(log.where("rating > 3")), users=users),
         lambda ratings, users: recommend.recommend_top_k(ratings, mean_fill=True, users=users),
         filling.mean_filled_scores,
+        lambda ratings, users: recommend.cosine_recommendations(ratings.where("rating >= 0"), users=users),
     ],
-    ids=["scores with repeats", "mean-filled lists", "dense scores"],
+    ids=["scores with repeats", "mean-filled lists", "dense scores", "cosine lists"],
 )
 def test_a_few_users_get_the_same_answers_without_any_pair_of_movies(spark, monkeypatch, operator):
     ratings = small_table(spark, [*samples.skewed_ratings(seed=4), (500, "apart", 2.0)], RATINGS_SCHEMA)
@@ -46,6 +48,12 @@ def test_a_few_users_get_the_same_answers_without_any_pair_of_movies(spark, monk
         assert_same_rows(operator(ratings, users), expected)
 
 
+def test_negative_cosines_count_as_zero_for_a_few_users_too(spark):
+    rows = [(1, "a", 4.0), (2, "a", 3.0), (2, "liked", 5.0), (3, "a", 2.0), (3, "disliked", -1.0)]
+    ratings, users = small_table(spark, rows, RATINGS_SCHEMA), small_table(spark, [(1,)], "user_id bigint")
+    assert keyed(recommend.cosine_recommendations(ratings, users=users), "position", "movie_id") == {1: "liked"}
+
+
 def test_a_few_users_get_the_same_reasons_from_a_small_part_of_the_model(spark, monkeypatch):
     ratings = small_table(spark, [*samples.skewed_ratings(seed=4), (500, "apart", 2.0)], RATINGS_SCHEMA)
     expected = recommend.explain_recommendations(ratings).where("user_id IN (7, 9)").toArrow()
@@ -145,3 +153,20 @@ def test_the_prefix_index_finds_all_close_movies_from_far_fewer_joined_rows(spar
     assert found == pytest.approx({pair: truth[pair] for pair in found})
     joined = close_movies.join_prefixes(close_movies.unit_cells(ratings, 1024).frame, 0.3).count()
     assert joined < cooccurrence.item_pairs(ratings).count() / 4
+
+
+def test_samples_travel_once_per_tile_and_give_the_plain_estimates(spark):
+    rng = random.Random(8)
+    rows = [(user, f"m{n}", rng.randrange(-2, 11) / 2) for user in range(200) for n in rng.sample(range(90), 70)]
+    ratings = materialize(small_table(spark, rows, RATINGS_SCHEMA))
+    cells, drawn = close_movies.unit_cells(ratings, 64), defaultdict(dict)
+    for user, movie, rating in tuples(cells.frame.where("is_drawn").select(*CELL, "rating")):
+        drawn[movie][user] = rating
+
+    def estimate(a: dict, b: dict) -> float:
+        return min(1, sum(a[user] * b[user] / min(1, 64 * a[user] ** 2, 64 * b[user] ** 2) for user in a.keys() & b))
+
+    close = materialize(close_movies.approx_item_cosine(ratings, sample_size=64, most_error=9))
+    found = keyed(close.frame, PAIR, "similarity")
+    assert len(found) > 2000 and found == pytest.approx({(a, b): estimate(drawn[a], drawn[b]) for a, b in found})
+    assert close_movies.sample_tiles(close.select(*PAIR), cells, 4).where("sample IS NOT NULL").count() <= 3 * 90
