@@ -10,19 +10,24 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.functions.numbers import or_zero
 from tastegraph.operators.cooccurrence import PAIR
-from tastegraph.operators.joins import lookup, tiled_join
+from tastegraph.operators.joins import join_few, lookup, tiled_join
+from tastegraph.operators.opposed import opposed_pairs
 from tastegraph.operators.ratings import CELL
 from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user, cooccurrence_scorer
+from tastegraph.operators.similarity import cosine_scorer, item_cosine, squared_lengths
 from tastegraph.session import SMALLEST_TASK, task_rows
 from tastegraph.sources.scratch import Stored, materialize, stored
 
+PER_USER = ("user_id", "fill", "wanted")
+
 
 class CoRaterScorer:
     """Gives the ``scores`` and lists of a ``cooccurrence_scorer`` over the same cells, without pairing two movies.
 
     A movie's row total is the summed length of its raters' histories, so it takes only one pass over the cells.
-    ``times`` need not be whole: with positive ratings scaled to length 1 per movie, the counts are cosines.
+    ``times`` need not be whole: with ratings scaled to length 1 per movie, the counts are cosines.
     """
 
     def __init__(self, cells: DataFrame | Stored, times: str | None = None):
@@ -30,7 +35,7 @@ class CoRaterScorer:
         self._cells = stored(cells).select(F.col("user_id").alias("rater"), "movie_id", counted)
         rows = self._cells.frame
         histories = rows.groupBy("rater").agg(F.count("*").cast("double").alias("movies"), F.sum("times").alias("rows"))
-        # A model sets giant histories apart, so none is charged for more pairs than a merely long one.
+        # Where a model sets giant histories apart, none is charged for more pairs than a merely long one.
         longest = math.sqrt(SMALLEST_TASK * task_rows(rows.sparkSession))
         movies = lookup(rows, self._cells.derive(histories), ["rater"]).groupBy("movie_id").agg(
             F.sum(F.col("times") * F.col("rows")).alias("row_total"),
@@ -38,14 +43,18 @@ class CoRaterScorer:
             F.sum("movies").alias("reach"),
             F.sum(F.least("movies", F.lit(longest))).alias("pairs"),
         )
-        self._movies = materialize(movies, pairs=F.sum("pairs"))
+        self._movies = materialize(movies, pairs=F.sum("pairs"), all_pairs=F.sum("reach"))
+
+    def rows_saved(self, ratings: Stored, steps: int = 1, giants_apart: bool = False) -> float:
+        """How many fewer rows it takes to score these ratings than to build the matrix. Both are measured.
 
-    def is_cheaper(self, ratings: Stored) -> bool:
-        """Whether scoring these ratings forms fewer rows than building the matrix would. Both are measured."""
+        Of a walk's ``steps``, each after the first is charged as if it reached all cells.
+        """
         met = lookup(ratings.frame.select(*CELL), self._movies, ["movie_id"])
-        rows = F.sum("raters") + F.least(F.sum("reach"), F.lit(float(self._cells.rows)))
+        cells = F.lit(float(self._cells.rows))
+        rows = F.sum("raters") + F.least(F.sum("reach"), cells) + 2 * (steps - 1) * cells
         cost = met.groupBy("user_id").agg(rows.alias("rows")).agg(F.sum("rows")).first()[0]
-        return (cost or 0) <= (self._movies.totals["pairs"] or 0)
+        return (self._movies.totals["pairs" if giants_apart else "all_pairs"] or 0) - (cost or 0)
 
     def scores(self, ratings: DataFrame | Stored, fill: Column | float = 0.0) -> DataFrame:
         """``(user_id, movie_id, score)`` for every movie that co-occurs with one of the user's, rated ones included."""
@@ -58,6 +67,16 @@ class CoRaterScorer:
         unrated = self._scores(own, fill, k).join(own.select(*CELL), list(CELL), "left_anti")
         return best_per_user(unrated, most).where(F.col("position") <= F.col("wanted")).select(*LIST_COLUMNS)
 
+    def walk(self, starts: DataFrame | Stored, k: int, steps: int, restart: float) -> DataFrame:
+        """Like ``recommend``, after ``steps`` steps of ``p' = (1 - restart) * p W + restart * starts``."""
+        starts = stored(starts).frame
+        standing = self._with_row_totals(starts).withColumnRenamed("rating", "score")
+        for _ in range(steps):
+            leaving = materialize(standing.select(*CELL, (F.col("score") / F.col("row_total")).alias("rating")))
+            arrived = self._scores(leaving.frame, 0.0).join(starts, list(CELL), "left")
+            standing = arrived.withColumn("score", (1 - restart) * F.col("total") + restart * or_zero("rating"))
+        return best_per_user(standing.where(F.isnull("rating")), k).select(*LIST_COLUMNS)
+
     def weights_between(self, offered: DataFrame, rated: DataFrame) -> DataFrame:
         """``(movie_a, movie_b, pair_count, weight)``: the cells of the model from one ``movie_id`` table to another.
 
@@ -74,30 +93,69 @@ class CoRaterScorer:
         return met.select(*PAIR, "pair_count", (F.col("pair_count") / F.col("row_total")).alias("weight"))
 
     def _scores(self, ratings: DataFrame, fill: Column | float, k: Column | int = 0) -> DataFrame:
-        user, cells = ["user_id", "fill", "wanted"], self._cells.frame
         own = ratings.select(*CELL, "rating", F.lit(fill).cast("double").alias("fill"), F.lit(k).alias("wanted"))
-        in_common = F.sum((F.col("rating") - F.col("fill")) * F.col("times")).alias("in_common")
-        co_raters = materialize(_meet(cells, own, "movie_id").groupBy(*user, "rater").agg(in_common))
-        total = F.sum(F.col("in_common") * F.col("times")).alias("total")
-        sums = materialize(_meet(cells, co_raters, "rater").groupBy(*user, "movie_id").agg(total)).frame
-        scaled = lookup(sums, self._movies.select("movie_id", "row_total"), ["movie_id"])
-        return scaled.withColumn("score", F.col("fill") + F.col("total") / F.col("row_total"))
+        sums = materialize(self._sums(own.withColumn("rating", F.col("rating") - F.col("fill")))).frame
+        return self._with_row_totals(sums).withColumn("score", F.col("fill") + F.col("total") / F.col("row_total"))
 
+    def _sums(self, own: DataFrame) -> DataFrame:
+        """For each user and movie reached, the ``total`` of counts times ratings, and the number of its ``terms``."""
+        in_common = F.sum(F.col("rating") * F.col("times")).alias("in_common"), F.count("*").alias("terms")
+        co_raters = join_few(self._cells.frame, own, ["movie_id"]).groupBy(*PER_USER, "rater").agg(*in_common)
+        sums = F.sum(F.col("in_common") * F.col("times")).alias("total"), F.sum("terms").alias("terms")
+        return join_few(self._cells.frame, co_raters, ["rater"]).groupBy(*PER_USER, "movie_id").agg(*sums)
 
-def _meet(cells: DataFrame, few: DataFrame | Stored, key: str) -> DataFrame:
-    """Join all cells to a few rows. Cells without a match are dropped first, by broadcast if the keys fit one."""
-    few = stored(few)
-    matching = lookup(cells, few.derive(few.frame.select(key).distinct()), [key], "left_semi")
-    return tiled_join(matching, few.frame, [key])
+    def _with_row_totals(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self._movies.select("movie_id", "row_total"), ["movie_id"])
 
 
-def through_co_raters(cells: Stored, scored: Stored, times: str | None = None) -> CoRaterScorer | None:
+class _PositiveCosines(CoRaterScorer):
+    """The sums over all cosines, less what the ``opposed_pairs`` have put into them.
+
+    Terms are counted along, so a movie that only such pairs lead to is known exactly and gets no score.
+    """
+
+    def __init__(self, cosines: CoRaterScorer, opposed: Stored):
+        self._cells, self._opposed = cosines._cells, opposed.frame
+        taken_back = self._opposed.select("movie_a", -F.col("similarity"))
+        totals = cosines._movies.frame.select("movie_id", "row_total").union(taken_back)
+        self._movies = materialize(totals.groupBy("movie_id").agg(F.sum("row_total").alias("row_total")))
+
+    def _sums(self, own: DataFrame) -> DataFrame:
+        met = join_few(self._opposed, own.withColumnRenamed("movie_id", "movie_b"), ["movie_b"])
+        taken_back = met.select(*PER_USER, "movie_a", -F.col("similarity") * F.col("rating"), -F.col("co_raters"))
+        cells = super()._sums(own).union(taken_back).groupBy(*PER_USER, "movie_id")
+        return cells.agg(*(F.sum(name).alias(name) for name in ("total", "terms"))).where(F.col("terms") > 0)
+
+
+def through_co_raters(
+    cells: Stored, scored: Stored, times: str | None = None, steps: int = 1, giants_apart: bool = False
+) -> CoRaterScorer | None:
     """A ``CoRaterScorer``, if the ``scored`` ratings are so small a part of the cells that it beats a whole model."""
-    if scored.rows < cells.rows and (scorer := CoRaterScorer(cells, times)).is_cheaper(scored):
+    if scored.rows < cells.rows and (scorer := CoRaterScorer(cells, times)).rows_saved(scored, steps, giants_apart) >= 0:
         return scorer
     return None
 
 
 def scorer_for(cells: Stored, scored: Stored, times: str | None = None) -> Scorer | CoRaterScorer:
     """The cheaper way to give co-occurrence scores to the ``scored`` ratings, if these are just some of the cells."""
-    return through_co_raters(cells, scored, times) or cooccurrence_scorer(cells, times)
+    return through_co_raters(cells, scored, times, giants_apart=True) or cooccurrence_scorer(cells, times)
+
+
+def _cosines_through_co_raters(ratings: Stored, scored: Stored) -> CoRaterScorer | None:
+    nonzero = ratings.frame.where(F.col("rating") * F.col("rating") > 0)
+    met = lookup(nonzero, ratings.derive(squared_lengths(nonzero)), ["movie_id"])
+    unit = (F.col("rating") / F.sqrt("squares")).alias("unit")
+    units = materialize(met.select(*CELL, "rating", unit), negative=F.count_if(F.col("rating") < 0))
+    scorer = CoRaterScorer(units, "unit")
+    if (saved := scorer.rows_saved(scored)) < 0:
+        return None
+    if not units.totals["negative"]:
+        return scorer
+    opposed = opposed_pairs(units, saved)
+    return _PositiveCosines(scorer, opposed) if opposed else None
+
+
+def cosine_scorer_for(ratings: Stored, scored: Stored) -> Scorer | CoRaterScorer:
+    """Like ``scorer_for``, with the positive cosines between movies in place of their common raters."""
+    scorer = _cosines_through_co_raters(ratings, scored) if scored.rows < ratings.rows else None
+    return scorer or cosine_scorer(item_cosine(ratings))

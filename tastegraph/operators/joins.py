@@ -89,6 +89,13 @@ def tiled_join(
     return joined.drop("_down", "_across")
 
 
+def join_few(rows: DataFrame, few: DataFrame | Stored, on: Sequence[str]) -> DataFrame:
+    """Join many rows to a few that may multiply them. Those without a match go first, by broadcast if the keys fit."""
+    few = stored(few)
+    matching = lookup(rows, few.derive(few.frame.select(*on).distinct()), on, "left_semi")
+    return tiled_join(matching, few.frame, on)
+
+
 def copy_to_tiles(rows: DataFrame, needed: DataFrame, places: Column | int, growth: float) -> DataFrame:
     """Copy one side of a tiled product along the other side's so many ``places``.
 

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
-from tastegraph.operators.co_raters import scorer_for, through_co_raters
+from tastegraph.operators.co_raters import cosine_scorer_for, scorer_for, through_co_raters
 from tastegraph.operators.cooccurrence import PAIR, cooccurrence_weights
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup, tiled_join
 from tastegraph.operators.ratings import CELL, count_raters, dedupe_ratings, of_users, with_user_mean
 from tastegraph.operators.scoring import LIST_COLUMNS, Scorer, best_per_user
-from tastegraph.operators.similarity import cosine_scorer, item_cosine, squared_lengths
 from tastegraph.operators.walks import best_walks
 from tastegraph.sources.scratch import Stored, materialize, stored
 
@@ -48,16 +47,11 @@ def cosine_recommendations(
 ) -> DataFrame:
     """Like ``recommend_top_k``, with the positive cosines between movies in place of their common raters.
 
-    For a few ``users`` no model is built, unless some rating is negative: only the pairs tell which cosines then are.
+    For a few ``users`` no model is built, as long as few pairs of movies are rated with opposite signs.
     """
     ratings = stored(ratings)
-    scored, scorer = of_users(ratings, users), None
-    if scored.rows < ratings.rows and ratings.frame.where(F.col("rating") < 0).isEmpty():
-        positive = ratings.frame.where(F.col("rating") * F.col("rating") > 0)
-        met = lookup(positive, ratings.derive(squared_lengths(positive)), ["movie_id"])
-        units = materialize(met.select(*CELL, (F.col("rating") / F.sqrt("squares")).alias("unit")))
-        scorer = through_co_raters(units, scored, "unit")
-    return (scorer or cosine_scorer(item_cosine(ratings))).recommend(scored, k)
+    scored = of_users(ratings, users)
+    return cosine_scorer_for(ratings, scored).recommend(scored, k)
 
 
 def best_unrated(scores: DataFrame, ratings: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -130,10 +124,13 @@ def answer_requests(requests: DataFrame, ratings: DataFrame | Stored) -> DataFra
 
 
 def random_walk_recommendations(
-    cells: DataFrame | Stored, k: int = DEFAULT_K, steps: int = 3, restart: float = 0.2
+    cells: DataFrame | Stored, k: int = DEFAULT_K, steps: int = 3, restart: float = 0.2, users: DataFrame | None = None
 ) -> DataFrame:
-    """Each user's ``k`` unrated movies where a short walk, restarting at their own movies, ends most often."""
-    return best_walks(cells, k, steps, restart)
+    """Each user's ``k`` unrated movies where a short walk, restarting at their own movies, ends most often.
+
+    ``users`` limits who walks, not whose ratings make the ways. For a few users no model is built.
+    """
+    return best_walks(cells, k, steps, restart, users)
 
 
 def recommendation_coverage(offers: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:

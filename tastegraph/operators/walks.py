@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import ORDER_DIGITS, or_zero
+from tastegraph.operators.co_raters import through_co_raters
 from tastegraph.operators.cooccurrence import PAIR, cooccurrence, nearest_neighbours, normalize_rows, with_movie_columns
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup
@@ -130,15 +131,20 @@ class _Search:
         return best_per_user(lists, self.k).select(*LIST_COLUMNS)
 
 
-def best_walks(cells: DataFrame | Stored, k: int, steps: int, restart: float) -> DataFrame:
+def best_walks(
+    cells: DataFrame | Stored, k: int, steps: int, restart: float, users: DataFrame | None = None
+) -> DataFrame:
     """Each user's ``k`` best unrated movies after ``steps`` steps of ``p' = (1 - restart) * p W + restart * start``."""
     if steps < 1 or not 0 <= restart < 1:
         raise ValueError("a walk needs at least one step and a restart probability from 0 to below 1")
     cells = stored(cells)
+    own = of_users(cells, users)
+    shares = own.frame.groupBy("user_id").agg((1 / F.count("*")).alias("rating"))
+    starts = lookup(own.frame.select(*CELL), own.derive(shares), ["user_id"])
+    if co_raters := through_co_raters(cells, own, steps=steps):
+        return co_raters.walk(starts, k, steps, restart)
     counts = materialize(cooccurrence(cells))
     weights = counts.derive(normalize_rows(counts))
-    shares = cells.frame.groupBy("user_id").agg((1 / F.count("*")).alias("rating"))
-    starts = lookup(cells.frame.select(*CELL), cells.derive(shares), ["user_id"])
     if (step := Scorer(weights.derive(_turned(weights.frame)))).is_broadcast:
         return step.walk(starts, k, steps, restart)
     return _Search(materialize(weights.frame).frame, k, steps, restart).best(materialize(starts))

@@ -74,9 +74,11 @@ def pruned_model_recommendations(
     return NeighbourModel.pruned(current).save(f"{output_folder(spark, out_dir)}/model").scorer().recommend(current, k)
 
 
-def random_walk_recommendations(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+def random_walk_recommendations(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, users: DataFrame | None = None
+) -> DataFrame:
     """Recommend by a three-step walk from each user's movies, which reaches beyond their direct neighbours."""
-    return recommend.random_walk_recommendations(inputs.cells(spark, data_dir), k)
+    return recommend.random_walk_recommendations(inputs.cells(spark, data_dir), k, users=users)
 
 
 def user_cf_job(

@@ -36,8 +36,9 @@ def sample(spark):
         lambda ratings, users: recommend.recommend_top_k(ratings, mean_fill=True, users=users),
         filling.mean_filled_scores,
         lambda ratings, users: recommend.cosine_recommendations(ratings.where("rating >= 0"), users=users),
+        lambda ratings, users: recommend.random_walk_recommendations(ratings, users=users),
     ],
-    ids=["scores with repeats", "mean-filled lists", "dense scores", "cosine lists"],
+    ids=["scores with repeats", "mean-filled lists", "dense scores", "cosine lists", "walks"],
 )
 def test_a_few_users_get_the_same_answers_without_any_pair_of_movies(spark, monkeypatch, operator):
     ratings = small_table(spark, [*samples.skewed_ratings(seed=4), (500, "apart", 2.0)], RATINGS_SCHEMA)
@@ -48,6 +49,13 @@ def test_a_few_users_get_the_same_answers_without_any_pair_of_movies(spark, monk
         assert_same_rows(operator(ratings, users), expected)
 
 
+def test_walks_of_many_given_users_go_over_the_model(spark, monkeypatch):
+    ratings = small_table(spark, samples.skewed_ratings(seed=4), RATINGS_SCHEMA)
+    expected = recommend.random_walk_recommendations(ratings).where("user_id > 9").toArrow()
+    monkeypatch.setattr(CoRaterScorer, "walk", None)
+    assert_same_rows(recommend.random_walk_recommendations(ratings, users=ratings.where("user_id > 9")), expected)
+
+
 def test_negative_cosines_count_as_zero_for_a_few_users_too(spark):
     rows = [(1, "a", 4.0), (2, "a", 3.0), (2, "liked", 5.0), (3, "a", 2.0), (3, "disliked", -1.0)]
     ratings, users = small_table(spark, rows, RATINGS_SCHEMA), small_table(spark, [(1,)], "user_id bigint")
