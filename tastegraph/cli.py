@@ -135,6 +135,7 @@ def _query(spark: SparkSession, name: str, data_dir: str, out_dir: str, **option
 COMMANDS = {
     "recommend": (_recommend, "ratings_dir histories counts weights scores --partials --strict"),
     "recommend-by": (variants.run_variant, "ratings_dir out_dir --similarity --fill --user --strict"),
+    "offer": (variants.write_offers, "ratings_dir table_dir --similarity --fill --k --user --strict"),
     "histories": (recommender.write_histories, "ratings_dir out_dir --strict"),
     "counts": (recommender.write_counts, "histories_dir out_dir --by-user --strict"),
     "weights": (recommender.write_weights, "counts_dir out_dir"),

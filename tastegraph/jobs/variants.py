@@ -5,9 +5,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegraph.operators.co_raters import cosine_scorer_for, scorer_for
 from tastegraph.operators.cooccurrence import cooccurrence_weights, normalize_rows
 from tastegraph.operators.joins import lookup
-from tastegraph.operators.ratings import dedupe_ratings, of_users
+from tastegraph.operators.ratings import dedupe_ratings, of_users, with_user_mean
+from tastegraph.operators.recommend import DEFAULT_K
 from tastegraph.operators.scoring import Scorer
 from tastegraph.operators.similarity import item_cosine
 from tastegraph.sources import folders
@@ -22,6 +24,11 @@ SIMILARITIES = {
 FILLS = ("zero", "mean")
 
 
+def _check_choice(similarity: str, fill: str) -> None:
+    if similarity not in SIMILARITIES or fill not in FILLS:
+        raise ValueError(f"the similarity is one of {', '.join(SIMILARITIES)}, and the fill one of {', '.join(FILLS)}")
+
+
 def _digest(users: DataFrame | None) -> str:
     if users is None:
         return "all"
@@ -44,8 +51,7 @@ def run_variant(
     ``quarantine``. Of a user's ratings of one movie the highest counts. With ``users`` only those are scored, but
     everybody's ratings make the weights. A restarted run keeps finished stages, and so has to keep the options too.
     """
-    if similarity not in SIMILARITIES or fill not in FILLS:
-        raise ValueError(f"the similarity is one of {', '.join(SIMILARITIES)}, and the fill one of {', '.join(FILLS)}")
+    _check_choice(similarity, fill)
     folders.pin(spark, f"{out_dir}/options", f"similarity={similarity} fill={fill} users={_digest(users)}")
 
     @cache
@@ -68,3 +74,28 @@ def run_variant(
     for layout, build in stages.items():
         if folders.needs_writing(spark, f"{out_dir}/{layout.name}"):
             write_stage(build(), f"{out_dir}/{layout.name}", layout)
+
+
+def write_offers(
+    spark: SparkSession,
+    ratings_dir: str,
+    table_dir: str,
+    similarity: str = "cosine",
+    fill: str = "mean",
+    k: int = DEFAULT_K,
+    users: DataFrame | None = None,
+    strict: bool = False,
+) -> None:
+    """Write the best unrated movies of some users straight from rating files, as a new Parquet table.
+
+    The lists are those that the scores of ``run_variant`` lead to, but no stage is saved, and for a few ``users`` no
+    weights are built. Bad lines go to the table's quarantine.
+    """
+    _check_choice(similarity, fill)
+    folders.require_absent(spark, table_dir)
+    lines = read_input(spark, ratings_dir, RATINGS, Quarantine.beside(table_dir, strict))
+    ratings = materialize(dedupe_ratings(lines))
+    scored = of_users(ratings, users)
+    scorer = cosine_scorer_for(ratings, scored) if similarity == "cosine" else scorer_for(ratings, scored, "row_count")
+    own, unrated = (with_user_mean(scored), F.col("user_mean")) if fill == "mean" else (scored, 0.0)
+    scorer.recommend(own, k, unrated).write.mode("errorifexists").parquet(table_dir)

@@ -8,6 +8,7 @@ import pytest
 
 from tastegraph.cli import main, named_queries
 from tastegraph.jobs import ranking, recommender, teleporting, variants
+from tastegraph.operators import cooccurrence, similarity
 from tastegraph.operators.rank_steps import Damping
 from tastegraph.operators.ratings import CELL
 from tastegraph.sources.formats import RANKS, SCORES
@@ -15,7 +16,7 @@ from tastegraph.sources.scratch import checkpoint_root
 from tastegraph.sources.tables import SCHEMAS, small_table
 from tastegraph.sources.text_files import MalformedInput, read_stage
 from tests import samples
-from tests.support import data_dir, file_states, keyed, lines_by_file, lines_in, tuples, write_lines
+from tests.support import assert_same_rows, data_dir, file_states, keyed, lines_by_file, lines_in, tuples, write_lines
 
 
 @pytest.fixture
@@ -104,6 +105,21 @@ def test_the_plain_variant_is_the_plain_recommender_and_feeds_top_k(spark, tmp_p
     assert keyed(spark.read.parquet(f"{tmp_path}/best"), "user_id", "movie_id") == {4: "10002"}
 
 
+@pytest.mark.parametrize("choice", [[], ["--similarity", "cooccurrence", "--fill", "zero"]], ids=["cosine", "counts"])
+def test_one_user_gets_the_offers_of_the_staged_job_without_its_weights(spark, tmp_path, monkeypatch, choice):
+    lines = [",".join(map(str, row)) for row in samples.skewed_ratings(seed=4)]
+    files, offers = write_lines(tmp_path / "ratings", *lines, *lines[::7], "no rating"), f"{tmp_path}/offers"
+    main(["recommend-by", files, f"{tmp_path}/staged", "--user", "7", *choice])
+    main(["top-k", f"{tmp_path}/staged/scores", files, f"{tmp_path}/best", "--k", "200"])
+    for module in (cooccurrence, similarity):
+        monkeypatch.setattr(module, "item_pairs", None)
+    main(["offer", files, offers, "--user", "7", "--k", "200", *choice])
+    assert_same_rows(spark.read.parquet(offers), spark.read.parquet(f"{tmp_path}/best"))
+    assert spark.read.parquet(f"{offers}.quarantine").count() == 1
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["offer", files, offers, "--user", "7"])
+
+
 def test_the_whole_job_can_keep_its_partial_scores(spark, tmp_path, rating_files):
     out = dataclasses.replace(recommender.StageFolders.under(str(tmp_path)), partials=f"{tmp_path}/partials")
     main(["recommend", rating_files, out.histories, out.counts, out.weights, out.scores, "--partials", out.partials])
