@@ -2,8 +2,8 @@
 
 Every block of text passes points for its length and its commas up to its ancestors, fewer the farther they are. A
 container's points are discounted by the share of its text that lies in links, and by the hints on it and around it.
-The best container is kept, with those of its siblings that continue it. Since names only lower scores, an article
-survives whatever its wrappers are called.
+The best container is widened to the part of the page that it fills, and kept with the siblings that continue it. Since
+names only lower scores, an article survives whatever its wrappers are called.
 """
 
 from collections import defaultdict
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.llm.arrays import slices, strings
 from tastegraph.llm.html_hints import CLUTTER, TOPICAL, page_hints
-from tastegraph.llm.html_tree import HEADINGS, PROSE_PARTS, SENTENCE_ENDS, Element, Page
+from tastegraph.llm.html_tree import HEADINGS, PROSE_PARTS, SENTENCE_ENDS, Block, Element, Page
 
 COMMAS = ",，、،"
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -59,7 +59,7 @@ class ScoredPage:
         for element in page.elements:
             self.settings[element] = self._setting(element)
         self.points, self.holders = defaultdict(float), set()
-        for element, text in page.blocks:
+        for element, text, _ in page.blocks:
             points, is_heading = block_points(text), element.tag in HEADINGS
             while element.tag in PROSE_PARTS:
                 points, element = points * self.hints[element].weight, element.parent
@@ -118,19 +118,37 @@ class _Article:
         while way_up[-1].parent:
             way_up.append(way_up[-1].parent)
         marked = (around for around in way_up[: len(ANCESTOR_SHARES)] if scored.bonus(around))
-        top = scored.settings[best].article or next(marked, best)
-        while top.parent and top.parent.chars == top.chars:
-            top = top.parent
+        top = (scored.settings[best].article or self._widened(next(marked, best))).outermost
         self.top, self.wrappers = top, set(way_up[: way_up.index(top) + 1])
         self.wrapper_kinds = {wrapper.kind for wrapper in self.wrappers if wrapper.attributes.get("class")}
 
+    def _is_repeated(self, way_down: list[Element]) -> bool:
+        """Whether a sibling of the first of these nested elements is built like them, with strong text at the end."""
+        found = [sibling for sibling in way_down[0].parent.children if sibling is not way_down[0]]
+        for step in way_down:
+            twins = [part for part in found if part.kind == step.kind and self.scored.hints[part].weight >= TOPICAL]
+            found = [child for twin in twins for child in twin.children]
+        return any(step.is_distinctive for step in way_down) and any(map(self._is_strong, twins))
+
+    def _is_strong(self, part: Element) -> bool:
+        return part.paragraphs > 0 and self.peaks[part] >= SIBLING_SHARE * self.scored.points[self.best]
+
+    def _widened(self, container: Element) -> Element:
+        """The outermost of the sections or rows in which an unmarked article goes on beyond this container."""
+        top, way_down = container, [container]
+        while (around := way_down[0].parent) and around.parent and len(way_down) <= len(ANCESTOR_SHARES):
+            is_subsection = around.is_distinctive and around.kind == way_down[0].kind
+            way_down.insert(0, around)
+            if is_subsection or self._is_repeated(way_down):
+                top = around
+        return top
+
     def is_continued_by(self, sibling: Element) -> bool:
         """Whether a sibling of the top goes on with its text."""
         is_clutter = sibling.link_density >= MENU_LINK_DENSITY or self.scored.hints[sibling].weight < TOPICAL
         if is_clutter or not sibling.chars:
             return False
-        is_prose, is_alike = min(sibling.paragraphs, self.top.paragraphs) > 0, sibling.kind == self.top.kind
-        is_strong = is_prose and self.peaks[sibling] >= SIBLING_SHARE * self.scored.points[self.best]
+        is_strong, is_alike = self.top.paragraphs > 0 and self._is_strong(sibling), sibling.kind == self.top.kind
         if self.scored.settings[self.best].article:
             return is_strong and is_alike and sibling.tag == "article"
         if sibling.tag in PROSE_PARTS:
@@ -157,12 +175,20 @@ class _Article:
                 kept.add(part)
         return kept
 
+    def blocks(self) -> Iterator[Block]:
+        """The blocks of the kept elements and, unless tags mark the article's bounds, the bare paragraphs beside it."""
+        kept, beside = self.elements(), None if self.scored.settings[self.best].article else self.top.parent
+        for block in self.scored.page.blocks:
+            is_loose = block.element is beside and self.top.paragraphs and block.is_paragraph
+            if block.element in kept or (is_loose and block.link_chars < MENU_LINK_DENSITY * len(block.text)):
+                yield block
+
 
 def main_text(html: str) -> str:
     """The blocks of one page's article, with white space reduced to single spaces, joined by blank lines."""
     scored = ScoredPage(Page(html))
-    kept = _Article(scored, best).elements() if (best := scored.best()) else ()
-    return "\n\n".join(text for element, text in scored.page.blocks if element in kept)
+    blocks = _Article(scored, best).blocks() if (best := scored.best()) else ()
+    return "\n\n".join(block.text for block in blocks)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

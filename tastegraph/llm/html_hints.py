@@ -1,7 +1,8 @@
 """What tags, names and headings suggest about the parts of a page. Hints only weigh on scores and remove nothing."""
 
+import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from tastegraph.llm.html_tree import HEADINGS, PARAGRAPHS, Element, Page
@@ -20,7 +21,8 @@ LANDMARK_ROLES = frozenset("navigation menu menubar banner contentinfo complemen
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 THREAD_WORDS = frozenset(
     "comment comments commentlist reply replies respond response responses kommentar kommentare commentaire"
-    " commentaires comentario comentarios comentários commenti reacties komentarze комментарии 评论 コメント".split()
+    " commentaires comentario comentarios comentários commenti reacties komentarze комментарии 评论 コメント"
+    " disqus".split()
 )
 CLUTTER_WORDS = (THREAD_WORDS - {"response"}) | frozenset(
     "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo banner"
@@ -42,6 +44,9 @@ AFTERWORD_HEADING = re.compile(
 # So many elements of one kind in a row look like the posts of a thread.
 THREAD_POSTS = 3
 
+# A heading with more than this share of its text in links is the title of another page.
+LINKED_TITLE = 0.8
+
 
 @dataclass
 class Hint:
@@ -162,10 +167,39 @@ def _weigh_afterwords(page: Page, hints: dict[Element, Hint]) -> None:
                     hints[part].weight = APART
 
 
+def _under_linked_titles(page: Page) -> set[Element]:
+    """The elements in which a heading that is a link comes before any paragraph."""
+    paragraphs_before, found = [0, *itertools.accumulate(block.is_paragraph for block in page.blocks)], set()
+    for element in reversed(page.elements[1:]):
+        is_titled = element in found or (element.tag in HEADINGS and element.link_density > LINKED_TITLE)
+        if is_titled and paragraphs_before[element.parent.start] == paragraphs_before[element.start]:
+            found.add(element.parent)
+    return found
+
+
+def _weigh_teasers(page: Page, hints: dict[Element, Hint]) -> None:
+    """Doubt the marks of content on a card: at most one paragraph, under a title that links to the full text.
+
+    A short post may link its own title, so a card is only contested unless it stands in a row with others.
+    """
+    titled, within_card, rows = _under_linked_titles(page), set(), defaultdict(list)
+    for element in page.elements:
+        hint = hints[element]
+        if element.parent in within_card:
+            within_card.add(element)
+        elif hint.is_content and element in titled and element.paragraphs <= 1 and not hint.has_headline:
+            within_card.add(element)
+            rows[element.outermost.parent, element.tag].append(hint)
+    for cards in rows.values():
+        for card in cards:
+            card.weight = min(card.weight, CLUTTER if len(cards) > 1 else CONTESTED)
+
+
 def page_hints(page: Page) -> dict[Element, Hint]:
     """The hint of every element."""
     first_text = next((place for place, block in enumerate(page.blocks) if block.is_paragraph), len(page.blocks))
     hints = {element: _own_hint(page, element, element.start > first_text) for element in page.elements}
     _weigh_wrappers(page, hints)
+    _weigh_teasers(page, hints)
     _weigh_afterwords(page, hints)
     return hints

@@ -57,12 +57,26 @@ class Element:
         """What elements that are made from one template have in common."""
         return self.tag, self.attributes.get("class") or ""
 
+    @property
+    def is_distinctive(self) -> bool:
+        """Whether it means something that another element is of the same kind."""
+        return self.tag == "section" or bool(self.attributes.get("class"))
+
+    @property
+    def outermost(self) -> "Element":
+        """The widest element around it that holds no further text."""
+        element = self
+        while element.parent and element.parent.chars == self.chars:
+            element = element.parent
+        return element
+
 
 class Block(NamedTuple):
-    """A run of text, and the nearest element around it."""
+    """A run of text, the nearest element around it, and how much of it lies in links."""
 
     element: Element
     text: str
+    link_chars: int
 
     @property
     def is_paragraph(self) -> bool:
@@ -95,9 +109,9 @@ class Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(block := Block(self._open[-1].element, text))
+            self.blocks.append(block := Block(self._open[-1].element, text, min(self._link_chars, len(text))))
             block.element.chars += len(text)
-            block.element.link_chars += min(self._link_chars, len(text))
+            block.element.link_chars += block.link_chars
             block.element.paragraphs += block.is_paragraph
         self._pieces, self._link_chars = [], 0
 

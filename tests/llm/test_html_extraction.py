@@ -19,6 +19,7 @@ FIRST = "The river rose in the night, and by morning the lower fields, the lane
 SECOND = "Nobody was hurt, although the miller, who had slept through it all, had to be fetched by boat."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 CHATTER = "<p>Well, well, I remember, as a child, a far worse flood, which lasted, oh, for weeks, or even months.</p>"
+CARD = f'<article><h3><a href="/other">Another flood</a></h3>{CHATTER}</article>'
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}, with more</a>' for n in range(12)) + "</ul>"
 
 SURROUNDINGS = {
@@ -46,6 +47,10 @@ SURROUNDINGS = {
     "signed comments": f"<div>{{}}</div><div><h3>Yorumlar</h3>{f'<div><b>Ada</b>{CHATTER}</div>' * 6}</div>",
     "thread in an article": f"<article>{{}}<h3>Kommentare</h3>{f'<div>{CHATTER}</div>' * 6}</article>",
     "related links": f'<article>{{}}<section id="related"><p><a href="/">A flood</a> and how it began.</section>',
+    "cards in main": f"<main><div>{{}}</div><div>{CARD * 2}</div></main>",
+    "cards in a list": f"<div>{{}}</div><ul>{f'<li>{CARD}' * 5}</ul>",
+    "cards first": f"<div>{CARD * 3}</div><div>{{}}</div>",
+    "hosted comments": f'<div class="post">{{}}</div><div id="disqus_thread">{CHATTER * 6}</div>',
     "scripts": '<title>T</title><script>var t="</p><p>no"</script><style>p{{}}</style><!-- <p>no --><![if x]>{}',
 }
 
@@ -88,6 +93,18 @@ PAGES = {
         [FIRST, SECOND, FIRST],
     ),
     "misnamed body": (f'<article><p>By A.<div class="share">{STORY * 2}</div>', ["By A.", *[FIRST, SECOND] * 2]),
+    "titled parts": (f'<div class="part"><h2>T</h2><div>{STORY}</div></div>' * 3, ["T", FIRST, SECOND] * 3),
+    "marked parts": (f'<section><h2>T</h2><div class="content">{STORY}</div></section>' * 2, ["T", FIRST, SECOND] * 2),
+    "rows": (f'<div class="row"><div>{STORY}</div><div class="ad">{CHATTER}</div></div>' * 2, [FIRST, SECOND] * 2),
+    "subsections": (
+        f"<section><h2>A</h2><section><h3>B</h3><section>{STORY * 3}</section></section><section><p>C.",
+        ["A", "B", *[FIRST, SECOND] * 3, "C."],
+    ),
+    "bare lead": (f"<div>{SECOND}<div>{STORY * 3}</div>Printed 2020</div>", [SECOND, *[FIRST, SECOND] * 3]),
+    "linked title": (
+        f'<article><h2><a href="/self">T</a></h2><p>{FIRST}</article><div>{CARD * 2}</div>',
+        ["T", FIRST],
+    ),
     "only an advert": (f'<div class="ad">{CHATTER}</div><article></article><footer>{CHATTER * 3}</footer>', []),
     "only teasers": (f'<div class="sidebar"><article><h3>T</h3>{CHATTER}</article></div>', []),
     "only comments": (f'<div class="widget"><div id="comments"><div class="post-body">{CHATTER}', []),
