@@ -131,9 +131,10 @@ def through_co_raters(
     cells: Stored, scored: Stored, times: str | None = None, steps: int = 1, giants_apart: bool = False
 ) -> CoRaterScorer | None:
     """A ``CoRaterScorer``, if the ``scored`` ratings are so small a part of the cells that it beats a whole model."""
-    if scored.rows < cells.rows and (scorer := CoRaterScorer(cells, times)).rows_saved(scored, steps, giants_apart) >= 0:
-        return scorer
-    return None
+    if scored.rows >= cells.rows:
+        return None
+    scorer = CoRaterScorer(cells, times)
+    return scorer if scorer.rows_saved(scored, steps, giants_apart) >= 0 else None
 
 
 def scorer_for(cells: Stored, scored: Stored, times: str | None = None) -> Scorer | CoRaterScorer:

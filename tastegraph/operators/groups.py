@@ -1,6 +1,6 @@
 """Ranking and listing within groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from tastegraph.session import task_count
 from tastegraph.sources.scratch import Stored, materialize, stored
 
+# The aggregates that can be taken in parts, and how two parts are put together. No rows count as 0 for all of them.
+COMBINED_BY = {
+    F.sum: lambda a, b: a + b,
+    F.bit_or: lambda a, b: a.bitwiseOR(b),
+    F.bit_xor: lambda a, b: a.bitwiseXOR(b),
+}
+
 
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
@@ -49,6 +56,31 @@ def number_rows(rows: DataFrame | Stored, by: Sequence[str], order: Sequence[Col
     return ranges.join(offsets, [*by, "_range"]).select(*table.frame.columns, position, "group_size")
 
 
+def running_totals(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, tuple[Callable[[Column | str], Column], Column]],
+    ranges: int = 1,
+) -> DataFrame:
+    """Add ``totals``, each an aggregate of ``COMBINED_BY`` and its value, over a row's group up to and with that row.
+
+    For groups too large for a task, the table is sorted into so many ``ranges``, and only the totals of a group's
+    ranges are brought together. ``order`` must have no ties, and ``by`` no nulls.
+    """
+    if ranges == 1:
+        so_far = Window.partitionBy(*by).orderBy(*order)
+        return rows.withColumns({name: total(value).over(so_far) for name, (total, value) in totals.items()})
+    piece = [*by, "_range"]
+    cut = materialize(rows.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id())).frame
+    pieces = cut.groupBy(*piece).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (F.coalesce(total(name).over(earlier), F.lit(0)).alias(name) for name, (total, _) in totals.items())
+    met = cut.join(pieces.select(*piece, F.struct(*carried).alias("_carried")), piece)
+    whole = {name: COMBINED_BY[total](F.col(name), F.col("_carried")[name]) for name, (total, _) in totals.items()}
+    return running_totals(met, piece, order, totals).withColumns(whole).drop("_range", "_carried")
+
+
 def sorted_lists(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:
     """One sorted list per key, repeats kept and nulls left out, for results that are such a list by definition.
 

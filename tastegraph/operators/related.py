@@ -8,14 +8,14 @@ the narrowest, and looks only where a bound still reaches the last entry of its
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import ORDER_DIGITS, best_first, or_zero
 from tastegraph.operators.cooccurrence import PAIR, as_side, item_pairs, mirror, nearest_neighbours
-from tastegraph.operators.groups import top_k
+from tastegraph.operators.groups import running_totals, top_k
 from tastegraph.operators.joins import lookup, tiled_join
-from tastegraph.session import task_rows
+from tastegraph.session import task_count, task_rows
 from tastegraph.sources.scratch import Stored, materialize
 
 HUB_DEGREE = 128
@@ -43,10 +43,10 @@ def related_pages(links: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) ->
     # Numbers are handed out in the order of the names, so that they can break ties in their place.
     by_name = marked.groupBy("dst").agg(F.count("*").alias("sources"), F.count("width").alias("hubs")).orderBy("dst")
     numbered = by_name.withColumn("movie_id", F.monotonically_increasing_id())
-    pages = materialize(numbered, sources=F.max("sources"), hubs=F.max("hubs"))
+    pages = materialize(numbered, sources=F.max("sources"), hubs=F.max("hubs"), members=F.sum("hubs"))
     cells = materialize(lookup(marked, pages, ["dst"]).drop("dst").withColumnRenamed("src", "user_id"))
 
-    join = _HubJoin(cells, k, pages.totals["sources"] or 1)
+    join = _HubJoin(cells, k, pages.totals["sources"] or 1, _ranges_of_members(pages))
     lists = join.merged(join.closest(_with_ordinary_source(cells, join.members)), join.through_one_hub())
     if join.members.totals["overlapping"] ** 2 > task_rows(links.sparkSession):
         lists = join.contested(lists, join.seeds(lists))
@@ -58,6 +58,13 @@ def related_pages(links: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) ->
     return lists.select("page", "position", "related_page", "shared_sources", "similarity")
 
 
+def _ranges_of_members(pages: Stored) -> int:
+    """Into how many ranges the hubs' links are sorted: just one, unless some page has more than a task's share."""
+    members, most_hubs = pages.totals["members"] or 0, pages.totals["hubs"] or 0
+    tasks = task_count(pages.frame.sparkSession, members)
+    return tasks if most_hubs > members / tasks else 1
+
+
 def _passes(most_hubs: int) -> Iterator[range]:
     """Which of its hubs, counted from the narrowest, each page looks into in each pass. The widest is never needed."""
     turns = range(PASS_GROWTH)
@@ -108,19 +115,19 @@ class _HubJoin:
     sources are beaten. A page's wider hubs are known by a running hash, so that no page carries a list of them.
     """
 
-    def __init__(self, cells: Stored, k: int, most_sources: int):
-        widest_first = Window.partitionBy("movie_id").orderBy(F.desc("width"), "user_id")
+    def __init__(self, cells: Stored, k: int, most_sources: int, ranges: int):
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("mark"))
         in_word = (F.when(F.floor(F.col("mark") / 64) == word, bit).otherwise(0) for word in range(MARK_WORDS))
         # Beyond this many sources, one more need not change a rounded similarity, so only equals compete there.
         distinguishable = (10**ORDER_DIGITS / 4 / most_sources**0.5) ** (2 / 3)
-        columns = {
-            "rest": F.count("*").over(widest_first),
-            "wider_hubs": F.bit_xor(F.xxhash64("user_id")).over(widest_first),
-            "league": F.when(F.col("sources") > distinguishable, F.col("sources")),
-            **{f"marks{word}": F.bit_or(bits).over(widest_first) for word, bits in enumerate(in_word)},
+        league = F.when(F.col("sources") > distinguishable, F.col("sources"))
+        totals = {
+            "rest": (F.sum, F.lit(1)),
+            "wider_hubs": (F.bit_xor, F.xxhash64("user_id")),
+            **{f"marks{word}": (F.bit_or, bits) for word, bits in enumerate(in_word)},
         }
-        members = cells.frame.where(F.isnotnull("width")).withColumns(columns)
+        members = cells.frame.where(F.isnotnull("width")).withColumn("league", league)
+        members = running_totals(members, ["movie_id"], [F.desc("width"), "user_id"], totals, ranges)
         self.k, self.members = k, materialize(members, overlapping=F.count_if(F.col("rest") > 1))
         self.front = materialize(self._fewest_sources(self.members.frame, "wider_hubs"))
 
