@@ -20,9 +20,8 @@ from pyspark.sql.types import StructType
 from tastegraph.functions.numbers import each_bucket
 from tastegraph.functions.text import named
 from tastegraph.llm.arrays import as_blobs, from_blobs, slices
-from tastegraph.llm.frames import join_by_id, materialize_in_small_batches, one_row_per_id
+from tastegraph.llm.frames import half_bits, join_by_id, materialize_in_small_batches, one_row_per_id, total_before
 from tastegraph.llm.text_features import FEATURES, text_features
-from tastegraph.operators.groups import number_rows
 from tastegraph.operators.joins import tiled_join
 from tastegraph.sources.scratch import Stored, materialize
 from tastegraph.sources.tables import small_table
@@ -47,6 +46,14 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
 
 
+def _shuffled(verdicts: Stored, seed: int) -> DataFrame:
+    """Add each id's ``position`` in its shuffled class, from 1. Ranges of the draws are numbered side by side."""
+    drawn = verdicts.frame.withColumns({"draw": F.xxhash64(F.lit(seed), "doc_id"), "one": F.lit(1)})
+    piece = F.shiftright("draw", 64 - half_bits(verdicts.rows))
+    counted = total_before(drawn, ["is_good"], piece, ["draw", "doc_id"], "one")
+    return materialize(counted.select("doc_id", "is_good", (F.col("before") + 1).alias("position"))).frame
+
+
 def preferences_from_labels(labels: DataFrame, rivals: int = 1, seed: int = 0) -> DataFrame:
     """``(winner, loser)`` from ``(doc_id, quality)`` rows, where a quality of 1 beats one of 0.
 
@@ -54,13 +61,13 @@ def preferences_from_labels(labels: DataFrame, rivals: int = 1, seed: int = 0) -
     ``rivals`` others, so every label is used and the pairs grow in proportion. Rows with a null are left out, an id
     with both labels is good, and without both classes there are no pairs.
     """
-    numbered = number_rows(_verdicts(labels), ["is_good"], [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"])
-    numbered = materialize(numbered, good=F.count_if("is_good"))
-    fewer = min(numbered.totals["good"], numbered.rows - numbered.totals["good"])
-    in_larger = F.col("is_good") == (numbered.totals["good"] > fewer)
-    larger = numbered.frame.where(in_larger).withColumn("turn", each_bucket(rivals))
+    verdicts = materialize(_verdicts(labels), good=F.count_if("is_good"))
+    numbered = _shuffled(verdicts, seed)
+    fewer = min(verdicts.totals["good"], verdicts.rows - verdicts.totals["good"])
+    in_larger = F.col("is_good") == (verdicts.totals["good"] > fewer)
+    larger = numbered.where(in_larger).withColumn("turn", each_bucket(rivals))
     larger = larger.withColumn("position", (F.col("position") * rivals + F.col("turn")) % max(fewer, 1) + 1)
-    smaller = numbered.frame.where(~in_larger).select("position", F.col("doc_id").alias("rival"))
+    smaller = numbered.where(~in_larger).select("position", F.col("doc_id").alias("rival"))
     met = tiled_join(larger, smaller, ["position"])
     pair = F.when(F.col("is_good"), F.array("doc_id", "rival")).otherwise(F.array("rival", "doc_id"))
     return met.select(pair[0].alias("winner"), pair[1].alias("loser"))

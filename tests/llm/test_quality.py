@@ -103,3 +103,12 @@ def test_odd_texts_no_pairs_and_empty_tables(spark):
     judged = tuples(keep_strongest(ranker.rank(docs), 0))
     assert [is_kept for *_, is_kept in judged] == [True, *[False] * 4, *[True] * 5]
     assert tuples(keep_strongest(ranker.rank(table(spark, [])), 0.5)) == []
+
+
+def test_pairs_follow_the_plain_shuffled_order_although_classes_are_numbered_in_ranges(spark):
+    labels = table(spark, [(one, int(one % 9 > 0)) for one in range(3000)], LABELS)
+    draws = keyed(labels.selectExpr("doc_id", "xxhash64(5, doc_id) AS draw"), "doc_id", "draw")
+    good, bad = ([one for one in sorted(draws, key=draws.get) if (one % 9 > 0) == side] for side in (True, False))
+    with settings(spark, AS_IF_LARGE):
+        pairs = tuples(preferences_from_labels(labels.repartition(7), seed=5))
+    assert pairs == sorted((winner, bad[position % len(bad)]) for position, winner in enumerate(good, 1))
