@@ -3,7 +3,7 @@
 ratings -> histories -> counts -> weights -> partial scores -> scores, and from those each user's top k
 
 A stage refuses an output folder that exists. Bad input lines go to ``<output>.quarantine``; with ``strict`` they fail
-the stage instead.
+the stage instead. Partial scores, hundreds per rating, are gzipped once they are more than one task's worth of rows.
 """
 
 import logging
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tastegraph.operators.cooccurrence import cooccurrence, history_cooccurrence, normalize_rows
 from tastegraph.operators.ratings import CELL, dedupe_ratings, history_entries, of_users, user_histories
 from tastegraph.operators.recommend import DEFAULT_K, best_unrated
-from tastegraph.operators.scoring import Scorer, partial_scores, sum_scores
+from tastegraph.operators.scoring import Scorer, expected_products, partial_scores, sum_scores
+from tastegraph.session import task_rows
 from tastegraph.sources import folders
 from tastegraph.sources.formats import COUNTS, HISTORIES, RATINGS, SCORES, WEIGHTS
-from tastegraph.sources.scratch import Stored, materialize, save_table
-from tastegraph.sources.text_files import Quarantine, read_input, read_lines, read_stage, write_stage
+from tastegraph.sources.scratch import Stored, materialize, save_table, stored
+from tastegraph.sources.text_files import Quarantine, is_compressed, read_input, read_lines, read_stage, write_stage
 
 logger = logging.getLogger(__name__)
 
@@ -87,8 +88,9 @@ def write_partial_scores(
 
 
 def write_score_sums(spark: SparkSession, partials_dir: str, out_dir: str) -> None:
-    """Add partial scores into one score per user and movie."""
-    write_stage(sum_scores(read_stage(spark, partials_dir, SCORES), "score"), out_dir, SCORES)
+    """Add partial scores into one score per user and movie. The sums of gzipped files are gzipped as well."""
+    partials = read_stage(spark, partials_dir, SCORES)
+    write_stage(sum_scores(partials, "score"), out_dir, SCORES, compress=is_compressed(partials))
 
 
 def write_top_k(
@@ -108,8 +110,10 @@ def write_top_k(
 
 
 def _write_products(weights: DataFrame, ratings: DataFrame | Stored, out_dir: str) -> DataFrame:
-    partials = partial_scores(weights, ratings.select(*CELL, "rating"))
-    write_stage(partials.withColumnRenamed("partial_score", "score"), out_dir, SCORES)
+    weights, ratings = stored(weights), stored(ratings.select(*CELL, "rating"))
+    partials = partial_scores(weights, ratings)
+    are_many = expected_products(weights, ratings) > task_rows(partials.sparkSession)
+    write_stage(partials.withColumnRenamed("partial_score", "score"), out_dir, SCORES, compress=are_many)
     return partials
 
 

@@ -14,6 +14,9 @@ logger = logging.getLogger(__name__)
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# The quickest level of gzip that keeps finding a passage however often it repeats.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 class MalformedInput(ValueError):
     """Raised in strict mode, before anything is written, when an input holds a bad line."""
@@ -45,7 +48,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line string").text(path)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def is_compressed(records: DataFrame) -> bool:
+    """Whether any of the files that these records are read from is gzipped."""
+    return any(name.endswith(".gz") for name in records.inputFiles())
+
+
+def write_lines(lines: DataFrame, path: str, compress: bool = False) -> None:
     """Write every ``line`` to a new folder, from which ``read_lines`` gives it back unchanged.
 
     Readers drop a byte order mark at the start of a file, so a file whose first line begins with one gets another.
@@ -54,7 +62,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     line = F.col("line")
     marked = F.when(F.col("opens_file") & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
     guarded = lines.select(line, opens_file.alias("opens_file")).select(marked.otherwise(line))
-    guarded.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
+    guarded.write.mode("errorifexists").options(maxRecordsPerFile=0, **(GZIP if compress else {})).text(path)
 
 
 def read_input(spark: SparkSession, path: str, layout: LineFormat, quarantine: Quarantine) -> DataFrame:
@@ -69,9 +77,12 @@ def read_stage(spark: SparkSession, path: str, layout: LineFormat) -> DataFrame:
     return layout.all_records(read_lines(spark, path))
 
 
-def write_stage(records: DataFrame, path: str, layout: LineFormat, sort: bool = False) -> None:
-    """Write one line per record to a new folder. With ``sort``, each file is in the order of the format's key."""
+def write_stage(records: DataFrame, path: str, layout: LineFormat, sort: bool = False, compress: bool = False) -> None:
+    """Write one line per record to a new folder. With ``sort``, each file is in the order of the format's key.
+
+    With ``compress`` the files are gzipped, which readers tell by their names. Each is then read by a single task.
+    """
     folders.require_absent(records.sparkSession, path)
     if sort:
         records = records.sortWithinPartitions(layout.grammar.key)
-    write_lines(records.select(layout.line.alias("line")), path)
+    write_lines(records.select(layout.line.alias("line")), path, compress)
