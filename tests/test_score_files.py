@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tastegraph.jobs import recommender
+from tastegraph.operators.scoring import partial_scores
 from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.formats import SCORES
 from tastegraph.sources.text_files import read_stage
@@ -31,3 +32,12 @@ def test_many_partial_scores_and_their_sums_are_gzipped_and_whole(spark, tmp_pat
     for ((user, b), rating), a in itertools.product(ratings.items(), range(30)):
         expected[user, f"m{a}"] = expected.get((user, f"m{a}"), 0) + weights[a, b] * rating
     assert keyed(read_stage(spark, scores, SCORES), ("user_id", "movie_id"), "score") == pytest.approx(expected)
+
+
+def test_the_products_of_equal_ratings_follow_each_other(spark):
+    weights = spark.range(25).selectExpr("id % 5 AS movie_a", "id div 5 AS movie_b", "1 / (id + 3) AS weight")
+    ratings = spark.range(2000).selectExpr("id div 2 AS user_id", "id % 5 AS movie_id", "double(id % 3) AS rating")
+    with settings(spark, {TASK_ROWS: 9_000}):
+        partials = partial_scores(weights, ratings.withColumn("given", ratings.rating))
+        rows = partials.selectExpr("spark_partition_id()", "rated_movie_id", "given").collect()
+    assert len(rows) == 10_000 and len(list(itertools.groupby(rows))) == len(set(rows))
