@@ -2,7 +2,9 @@
 
 import contextlib
 import os
-from collections.abc import Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -106,6 +108,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextlib.contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the ``rows`` and ``bytes`` that its jobs shuffled, and the bytes they sent ``to_driver``."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Of the stages on record, those that were skipped are forgotten first.
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            totals.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            totals.update(to_driver=stage.resultSize())
+
+
 def write_lines(folder: Path, *lines: str, name: str = "input.txt") -> str:
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

@@ -8,7 +8,7 @@ from tastegraph.plans import recommendations
 from tastegraph.session import settings
 from tastegraph.sources.tables import SCHEMAS, read_table, small_table
 from tests import samples
-from tests.support import AS_IF_LARGE, data_dir, file_states, tuples
+from tests.support import AS_IF_LARGE, data_dir, file_states, traffic, tuples
 
 
 def assert_like_dense_cosines(result, log, neighbours: int) -> None:
@@ -55,3 +55,11 @@ def test_a_finished_run_is_left_as_it_is(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot go on"):
         run_user_based(log, str(tmp_path), k=5)
     assert tuples(run_user_based(log.limit(0), f"{tmp_path}/empty")) == []
+
+
+def test_users_who_meet_are_not_shuffled_as_pairs(spark):
+    ratings = spark.range(750).selectExpr("id div 3 AS user_id", "id % 3 AS movie_id", "1d + id % 11 AS rating")
+    with traffic(spark) as moved:
+        found = tuples(user_neighbours.like_minded_users(ratings, neighbours=2))
+    assert len(found) == 500 and all(user % 11 == other % 11 and user != other for user, other, _ in found)
+    assert 0 < moved["rows"] < 250 * 249 / 4
