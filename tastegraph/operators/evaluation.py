@@ -2,13 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
 from tastegraph.operators.cooccurrence import PAIR
 from tastegraph.operators.groups import number_rows
 from tastegraph.operators.joins import lookup
+from tastegraph.operators.parted import PartedScorer
 from tastegraph.operators.ratings import CELL, with_user_mean
 from tastegraph.operators.recommend import DEFAULT_K
 from tastegraph.operators.scoring import Scorer, cooccurrence_scorer
@@ -96,6 +97,10 @@ def _apart(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.withColumns({name: F.concat_ws("/", month, name) for name in ids})
 
 
+def _month_in(name: str) -> Column:
+    return F.substring_index(name, "/", 1)
+
+
 def _targets_and_histories(monthly: Stored) -> tuple[DataFrame, DataFrame]:
     """By ``month_start``: the movies that known users rate for the first time, and those users' ratings until then."""
     firsts = monthly.frame.groupBy(*CELL).agg(F.min("month").alias("month_start"))
@@ -120,7 +125,7 @@ def monthly_backtest(log: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """
     monthly = monthly_ratings(log)
     models, (targets, histories) = MonthlyModels(monthly), _targets_and_histories(monthly)
-    scorer = Scorer(_apart(models.weights_for(histories), *PAIR))
+    scorer = PartedScorer(_apart(models.weights_for(histories), *PAIR), _month_in)
     offers = scorer.recommend(_apart(models.with_stand_ins(histories), *CELL), k)
     targets, histories = _apart(targets, *CELL), _apart(histories, *CELL)
     raters = _apart(models.movies.withColumnRenamed("movie_a", "movie_id"), "movie_id")

@@ -11,7 +11,7 @@ from tastegraph.operators.cooccurrence import PAIR, item_pairs
 from tastegraph.operators.evaluation import monthly_backtest
 from tastegraph.operators.ratings import rated_cells
 from tastegraph.operators.timeline import CountTimeline, monthly_ratings
-from tastegraph.session import settings
+from tastegraph.session import BROADCAST_BYTES, settings
 from tastegraph.sources.tables import SCHEMAS, small_table
 from tests.samples import at
 from tests.support import AS_IF_LARGE, keyed, tuples
@@ -100,6 +100,12 @@ def test_giant_histories_are_replayed_without_their_pairs(spark, terms):
     assert terms[0] < item_pairs(rated_cells(log)).count() / 5
 
 
+def test_months_too_large_to_broadcast_together_are_scored_without_tiers(spark, log, monkeypatch):
+    monkeypatch.setattr("tastegraph.operators.tiers.tier_count", None)
+    with settings(spark, {BROADCAST_BYTES: 0}):
+        assert [row[:5] for row in tuples(monthly_backtest(log))] == replay_all(five_years())
+
+
 def test_counts_can_be_read_as_of_any_month(log):
     counts = CountTimeline.of(monthly_ratings(log))
     for month in (date(2025, 1, 1), date(2026, 7, 1), date(2040, 1, 1)):
