@@ -116,7 +116,8 @@ class RankedCrawl:
             ranks = push_residuals(graph, masses, self.tolerance, DEFAULT_BETA)
         vector, tolerance = self.ranks.read().select("page", "page_rank"), self.tolerance
         while ranks is None:
-            vector = pagerank_teleport(graph, previous=vector, tolerance=(tolerance := tolerance / HEADROOM))
+            tolerance /= HEADROOM
+            vector = pagerank_teleport(graph, previous=vector, tolerance=tolerance, ahead=True)
             ranks = push_residuals(graph, masses_of_ranks(graph, vector, DEFAULT_BETA), self.tolerance, DEFAULT_BETA)
         self.ranks.commit(batch, ranks, replace=True)
 

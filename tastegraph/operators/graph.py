@@ -108,12 +108,14 @@ class Graph:
         """Number the pages of ``(src, dst)`` rows, which may carry a ``link_count``.
 
         A page's id is a hash of its name, so the links need no join to get theirs. The rare pages that share a hash are
-        found and given negative ids of their own.
+        found and given negative ids of their own. The first third of the bits hash just the site, which keeps a site's
+        pages, and so most links, within a short range of ids.
         """
-        links = counted(links)
+        links, page_bits = counted(links), id_bits - id_bits // 3
 
         def hashed(name: str) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(name), 64 - id_bits)
+            site = F.pmod(F.xxhash64(site_of(F.col(name).cast("string"))), F.lit(2 ** (id_bits - page_bits)))
+            return F.shiftleft(site, page_bits) + F.shiftrightunsigned(F.xxhash64(name), 64 - page_bits)
 
         clashes = F.count("*").over(Window.partitionBy(hashed("page"))) > 1
         page_id = F.when(clashes, SPARE_ID - 1 - F.monotonically_increasing_id()).otherwise(hashed("page"))

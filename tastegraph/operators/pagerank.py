@@ -7,19 +7,23 @@ teleport    ``(1 - beta) (F(v) + m e(v)) + beta e(v)``     restarts from e; m is
 ==========  =============================================  ======================================================
 
 Each variant is laid out once as a table of weighted moves, so that a step is always one join and one sum. Several
-vectors can take the same steps side by side, as the columns, or *lanes*, of one table.
+vectors can take the same steps side by side, as the columns, or *lanes*, of one table. A graph that needs several
+tasks takes the same steps as a ``BlockWalk`` instead, which shuffles far less.
 """
 
 import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import is_finite, or_zero, round_half_even
+from tastegraph.operators.block_walk import BlockWalk, block_walk, lane_of
 from tastegraph.operators.graph import SPARE_ID, Graph, is_dead_end, with_pages
 from tastegraph.operators.joins import lookup
+from tastegraph.operators.link_blocks import suits_blocks
 from tastegraph.operators.propagation import Propagation, Shape, propagation
 from tastegraph.operators.rank_steps import DEFAULT_BETA, Damping, highest_ranks
 from tastegraph.sources.scratch import Stored, materialize, stored
@@ -42,10 +46,15 @@ def _weight(lane: str) -> str:
 
 
 class _Walk:
-    """Takes vectors ``(id, <lane>...)`` through moves ``(src, dst, <lane>_weight...)``. A missing row is a 0."""
+    """Takes vectors ``(id, <lane>...)`` through moves ``(src, dst, <lane>_weight...)``. A missing row is a 0.
 
-    def __init__(self, moves: Propagation, lanes: Sequence[str], digits: int | None = None):
-        self._moves, self._lanes = moves, lanes
+    If the moves teleport, ``restart`` is how the rank in their pool is spread over the pages.
+    """
+
+    def __init__(
+        self, moves: Propagation, lanes: Sequence[str], digits: int | None = None, restart: DataFrame | None = None
+    ):
+        self._moves, self._lanes, self._restart = moves, lanes, restart
         self._arrival = F.col("dst").alias("id")
         self._sums = [round_half_even(F.sum(F.col(_weight(lane)) * F.col(lane)), digits).alias(lane) for lane in lanes]
 
@@ -60,13 +69,23 @@ class _Walk:
                 on_step(step, vector)
         return vector
 
-    def measured_step(self, vector: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-        """One saved step, and the sum of absolute changes in each lane."""
+    def measured_step(self, vector: DataFrame, after: int = 0) -> tuple[DataFrame, dict[str, float]]:
+        """One saved step ``after`` so many others, and the sum of its absolute changes in each lane."""
+        vector = self.run(vector, after, save=False)
         before = vector.withColumnsRenamed({lane: f"{lane}_before" for lane in self._lanes})
         changes = {lane: F.sum(F.abs(F.col(lane) - F.col(f"{lane}_before"))) for lane in self._lanes}
         both, found = self._moves.checkpoint(self._step(vector).join(before, "id", "full").fillna(0.0), **changes)
         return both.select("id", *self._lanes), {lane: change or 0.0 for lane, change in found.items()}
 
+    def vector(self, saved: DataFrame) -> DataFrame:
+        """The ranks that a saved vector stands for: the pool's share is spread over the pages."""
+        if self._restart is None:
+            return saved
+        pooled = saved.where(F.col("id") == POOL).agg(*(F.sum(lane).alias(lane) for lane in self._lanes)).first()
+        spread = self._restart.withColumnsRenamed({lane: f"{lane}_restart" for lane in self._lanes})
+        ranks = {lane: or_zero(lane) + (pooled[lane] or 0.0) * or_zero(f"{lane}_restart") for lane in self._lanes}
+        return saved.join(spread, "id", "full").withColumns(ranks).select("id", *self._lanes)
+
 
 def usable_ranks(ranks: DataFrame) -> DataFrame:
     """Each page's highest finite, non-negative ``page_rank``."""
@@ -178,6 +197,20 @@ def _teleport_moves(graph: Graph, betas: Mapping[str, float], restart: Stored) -
     return from_pages.union(from_pool), Shape(graph.shape.links + 2 * graph.pages.rows + 1, graph.pages.rows + 1)
 
 
+@contextmanager
+def _teleporting_walk(
+    graph: Graph, betas: Mapping[str, float], restart: Stored, start: DataFrame
+) -> Iterator[tuple[_Walk | BlockWalk, DataFrame | None]]:
+    """The teleporting walk that suits the graph, and the state from which it sets out."""
+    if suits_blocks(start.sparkSession, graph.shape):
+        lanes = {lane: lane_of(Damping(beta), teleports=True) for lane, beta in betas.items()}
+        with block_walk(graph, lanes, start, restart.frame) as walk:
+            yield walk, None
+    else:
+        with propagation(*_teleport_moves(graph, betas, restart)) as moves:
+            yield _Walk(moves, list(betas), restart=restart.frame), start
+
+
 def teleporting_lanes(
     graph: Graph,
     betas: Mapping[str, float],
@@ -185,12 +218,14 @@ def teleporting_lanes(
     start: DataFrame | None = None,
     iterations: int = DEFAULT_ITERATIONS,
     tolerance: float | None = None,
+    ahead: bool = False,
 ) -> DataFrame:
     """The graph's pages with one column of teleporting ranks for each lane in ``betas``.
 
     ``restart`` and ``start`` are ``(id, <lane>...)`` with lanes that sum to 1. Surfers restart evenly without the
     first, and start where they restart without the second. With a ``tolerance``, steps go on until each lane's absolute
-    errors provably total no more than that, and ``iterations`` plays no part.
+    errors provably total no more than that, and ``iterations`` plays no part. With ``ahead``, a column
+    ``<lane>_ahead`` has the ranks one step later.
 
     Adding up the rank on dead ends would take a separate job in every step. Instead, rank that restarts moves to one
     extra node, the pool, where it stands for the same amount spread over the pages as ``restart`` says. The pool's own
@@ -200,23 +235,23 @@ def teleporting_lanes(
         raise ValueError("reaching a tolerance needs the tolerance and beta to be positive")
     lanes = list(betas)
     restart = _uniform(graph, lanes) if restart is None else stored(restart)
-    vector = restart.frame if start is None else start
-    with propagation(*_teleport_moves(graph, betas, restart)) as moves:
-        walk = _Walk(moves, lanes)
-        vector = walk.run(vector, iterations) if tolerance is None else _until_within(walk, vector, betas, tolerance)
-    pooled = vector.where(F.col("id") == POOL).agg(*map(F.sum, lanes)).first()
-    spread = restart.frame.withColumnsRenamed({lane: f"{lane}_restart" for lane in lanes})
-    pages = graph.pages.frame.join(vector, "id", "left").join(spread, "id", "left")
-    ranks = (or_zero(lane) + (amount or 0.0) * or_zero(f"{lane}_restart") for lane, amount in zip(lanes, pooled))
-    return pages.select(*graph.pages.frame.columns, *(rank.alias(lane) for lane, rank in zip(lanes, ranks)))
-
-
-def _until_within(walk: _Walk, vector: DataFrame, betas: Mapping[str, float], tolerance: float) -> DataFrame:
+    with _teleporting_walk(graph, betas, restart, restart.frame if start is None else start) as (walk, state):
+        state = walk.run(state, iterations) if tolerance is None else _until_within(walk, state, betas, tolerance)
+        pages = graph.pages.frame.join(walk.vector(state), "id", "left")
+        if ahead:
+            later = walk.vector(walk.run(state, 1)).toDF("id", *(f"{lane}_ahead" for lane in lanes))
+            pages = pages.join(later, "id", "left")
+    return pages.fillna(0.0, pages.columns[len(graph.pages.frame.columns) :])
+
+
+def _until_within(
+    walk: _Walk | BlockWalk, state: DataFrame | None, betas: Mapping[str, float], tolerance: float
+) -> DataFrame:
     """Each step shrinks the next by ``1 - beta``, so all later ones add up to at most ``(1 - beta) / beta`` of it."""
     while True:
-        vector, changes = walk.measured_step(walk.run(vector, STEPS_PER_CHECK - 1, save=False))
+        state, changes = walk.measured_step(state, after=STEPS_PER_CHECK - 1)
         if all(changes[lane] * (1 - beta) / beta <= tolerance for lane, beta in betas.items()):
-            return vector
+            return state
 
 
 def _scaled_to_one(vector: DataFrame) -> Stored | None:
@@ -231,18 +266,20 @@ def pagerank_teleport(
     iterations: int = DEFAULT_ITERATIONS,
     beta: float = DEFAULT_BETA,
     tolerance: float | None = None,
+    ahead: bool = False,
 ) -> DataFrame:
     """The graph's pages with a ``page_rank`` that sums to 1.
 
     ``restart`` gives ``(page, page_rank)`` weights on any scale for where surfers start afresh; without a positive one
     they start anywhere. ``previous`` is an earlier result to continue from, in which new pages take 1/N.
+    With ``ahead``, ``page_rank_ahead`` has the ranks one step later.
     """
     weights = None if restart is None else _scaled_to_one(graph.numbered(usable_ranks(restart)))
     start = None
     if previous is not None:
         known = graph.pages.frame.join(previous.select("page", RANK), "page", "left")
         start = _scaled_to_one(known.select("id", F.coalesce(RANK, F.lit(graph.even_share)).alias(RANK)))
-    return teleporting_lanes(graph, {RANK: beta}, weights, start.frame if start else None, iterations, tolerance)
+    return teleporting_lanes(graph, {RANK: beta}, weights, start.frame if start else None, iterations, tolerance, ahead)
 
 
 def topic_starts(graph: Graph, topic_pages: DataFrame) -> Stored:

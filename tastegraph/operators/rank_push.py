@@ -38,12 +38,14 @@ def _receive(pages: DataFrame, sent: DataFrame, key: str = "id") -> Stored:
 
 
 def masses_of_ranks(graph: Graph, ranks: DataFrame, beta: float) -> Stored:
-    """Each page's ``mass`` and ``residual`` for a ``(page, page_rank)`` vector. This sends once along every link."""
-    stranded = F.sum(F.when(is_dead_end(), F.col("page_rank")))
-    pages = materialize(graph.pages.frame.join(ranks.select("page", "page_rank"), "page"), stranded=stranded)
-    mass = F.col("page_rank") * (pages.rows / (beta + (1 - beta) * (pages.totals["stranded"] or 0)))
-    scaled = pages.frame.withColumns({"mass": mass, "residual": 1 - mass})
-    return _receive(scaled, messages(graph, scaled, "mass", beta))
+    """Each page's ``mass`` and ``residual``, from the graph's pages with ``page_rank`` and ``page_rank_ahead``.
+
+    A residual is what the next step would add to the mass, so nothing has to be sent along the links.
+    """
+    stranded = ranks.where(is_dead_end()).agg(F.sum("page_rank")).first()[0] or 0
+    scale = graph.pages.rows / (beta + (1 - beta) * stranded)
+    mass = F.col("page_rank") * scale
+    return _measured(ranks.withColumns({"mass": mass, "residual": F.col("page_rank_ahead") * scale - mass}))
 
 
 def masses_after_changes(graph: Graph, before: DataFrame, changes: DataFrame, beta: float) -> Stored:
