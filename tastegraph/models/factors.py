@@ -27,6 +27,9 @@ from tastegraph.sources.scratch import Stored, cut_lineage, materialize, stored
 SHARD_RATINGS = 32_000
 BLOCKS_PER_TASK = 2
 
+# Every sweep makes new tables of vectors, so each may take only this share of the broadcast limit.
+BROADCAST_SHARE = 1 / 16
+
 # The most users and movies whose vectors meet in one tile when recommending.
 TILE_USERS = 20_000
 TILE_MOVIES = 20_000
@@ -62,12 +65,16 @@ class _Side:
         fixed_partitions = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
         dealt = in_session(private_session(self._caller, fixed_partitions), dealt)
         self._rows = cut_lineage(dealt.repartition(tasks, "block").sortWithinPartitions("block", "group"))
-        self._routes = materialize(in_session(self._caller, self._rows).select("other", "block").distinct()).frame
+        self._routes = materialize(in_session(self._caller, self._rows).select("other", "block").distinct())
 
     def meet(self, others: Stored, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply a function to the ratings of each block and the ``(other, vector)`` rows that they need."""
-        sent = in_session(self._rows.sparkSession, lookup(self._routes, others.renamed("other", "vector"), ["other"]))
-        return self._rows.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(function, schema)
+        sent = lookup(self._routes.frame, others.renamed("other", "vector"), ["other"], share=BROADCAST_SHARE)
+        return self._with_blocks(sent, function, schema)
+
+    def _with_blocks(self, sent: DataFrame, function: Callable, schema: str) -> DataFrame:
+        by_block = in_session(self._rows.sparkSession, sent).groupBy("block")
+        return self._rows.groupBy("block").cogroup(by_block).applyInArrow(function, schema)
 
     def solve(self, others: Stored, rank: int, penalty: float, confidence: float | None) -> Stored:
         """``(id, vector)``: the best fit to the ``others``. The shards of an id are summed first and solved as one."""
@@ -147,8 +154,8 @@ class RatingFactors(TableModel):
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows with a ``user_id`` and a ``movie_id``. Unknown ids fall back on the offsets."""
         met = BiasModel(self.biases).predict(cells)
-        met = lookup(met, self.users.toDF("user_id", "user_vector"), ["user_id"], "left")
-        met = lookup(met, self.movies.toDF("movie_id", "movie_vector"), ["movie_id"], "left")
+        met = lookup(met, self.users.toDF("user_id", "user_vector"), ["user_id"], "left", BROADCAST_SHARE)
+        met = lookup(met, self.movies.toDF("movie_id", "movie_vector"), ["movie_id"], "left", BROADCAST_SHARE)
         taste = F.coalesce(dot("user_vector", "movie_vector"), F.lit(0.0))
         return met.select(*cells.columns, (F.col("prediction") + taste).alias("prediction"))
 
