@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from tastegraph.incremental.crawl import apply_fetches
 from tastegraph.operators import pagerank, rank_push
 from tastegraph.operators.graph import Graph
 from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.tables import small_table
-from tests.samples import LINKS_SCHEMA
+from tests.samples import LINKS_SCHEMA, RANKS_SCHEMA
 from tests.support import assert_same_rows, keyed, traffic
 
 THREE_TASKS = {TASK_ROWS: 72_000}
@@ -58,3 +59,10 @@ def test_residuals_need_no_pass_over_the_links(spark, graph, monkeypatch):
     for src, dst in LINKS:
         residual[dst] -= 0.8 * mass[src] / degree[src]
     np.testing.assert_allclose([mass[page] + residual[page] for page in mass], 1)
+
+
+def test_a_warm_start_on_a_patched_graph(spark, graph):
+    fetches = small_table(spark, [("s0/0", ["new", "new", "s5/5"]), ("far/a", [])], "page string, dsts array<string>")
+    patched = apply_fetches(graph.pages.frame, graph.links.frame, fetches)
+    previous = small_table(spark, [("s0/0", 0.5), ("far/a", 0.5)], RANKS_SCHEMA)
+    assert_same_with_less_traffic(spark, lambda: pagerank.pagerank_teleport(patched, previous=previous, iterations=2))
