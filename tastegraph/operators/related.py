@@ -4,6 +4,7 @@ A site map with n links relates n² pairs of pages, nearly all too weakly to mat
 therefore not paired out. Of the pages that share just one hub with a page, only those with the fewest sources can win.
 Pages that share several are found by a top-k join (Xiao, Wang, Lin and Shang, 2009): a page goes through its hubs from
 the narrowest, and looks only where a bound still reaches the last entry of its list, which rises as it goes.
+The pairs of all other sources are counted inside tasks, and only those that may get into a list become rows.
 """
 
 from collections.abc import Iterator
@@ -11,10 +12,13 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.functions.numbers import ORDER_DIGITS, best_first, or_zero
+from tastegraph.functions import parcels
+from tastegraph.functions.numbers import ORDER_DIGITS, best_first, bucket_of, or_zero
+from tastegraph.functions.related_kernels import CONTENDERS, COUNTS, contenders, lists_for_blocks
 from tastegraph.operators.cooccurrence import PAIR, as_side, item_pairs, mirror, nearest_neighbours
+from tastegraph.operators.graph import Graph
 from tastegraph.operators.groups import running_totals, top_k
-from tastegraph.operators.joins import lookup, tiled_join
+from tastegraph.operators.joins import lookup, lookup_counted, tiled_join
 from tastegraph.session import task_count, task_rows
 from tastegraph.sources.scratch import Stored, materialize
 
@@ -35,26 +39,42 @@ def related_pages(links: DataFrame, k: int = 5, hub_degree: int = HUB_DEGREE) ->
 
     A source with more than ``hub_degree`` links is a hub. The result is exact for any value; only the work differs.
     """
-    links = materialize(links.select("src", "dst").distinct()).frame
-    hubs = links.groupBy("src").agg(F.count("*").alias("width")).where(F.col("width") > hub_degree)
+    graph = Graph.of(links.select("src", "dst"))
+    links, names = graph.links.frame.select("src", "dst"), graph.pages.frame.select("id", "page")
+    wide = graph.pages.frame.where(F.col("out_degree") > hub_degree).select("id", "page").toDF("src", "user_id")
+    widths = lookup(links, wide, ["src"]).groupBy("src", "user_id").agg(F.count("*").alias("width"))
     mark = (F.monotonically_increasing_id() + 37 * F.spark_partition_id()) % (64 * MARK_WORDS)
-    marked = lookup(links, hubs.withColumn("mark", mark.cast("int")), ["src"], "left")
+    hubs = widths.where(F.col("width") > hub_degree).withColumn("mark", mark.cast("int"))
+    marked = lookup(links, hubs, ["src"], "left")
 
     # Numbers are handed out in the order of the names, so that they can break ties in their place.
-    by_name = marked.groupBy("dst").agg(F.count("*").alias("sources"), F.count("width").alias("hubs")).orderBy("dst")
+    counts = marked.groupBy("dst").agg(F.count("*").alias("sources"), F.count("width").alias("hubs"))
+    by_name = counts.join(names.toDF("dst", "page"), "dst").orderBy("page")
     numbered = by_name.withColumn("movie_id", F.monotonically_increasing_id())
     pages = materialize(numbered, sources=F.max("sources"), hubs=F.max("hubs"), members=F.sum("hubs"))
-    cells = materialize(lookup(marked, pages, ["dst"]).drop("dst").withColumnRenamed("src", "user_id"))
-
-    join = _HubJoin(cells, k, pages.totals["sources"] or 1, _ranges_of_members(pages))
-    lists = join.merged(join.closest(_with_ordinary_source(cells, join.members)), join.through_one_hub())
+    facts = pages.select("dst", "sources", "hubs", "movie_id")
+    cells = materialize(lookup_counted(marked, facts, "dst", F.col("sources")).drop("dst"))
+
+    most_sources, crowded = pages.totals["sources"] or 1, task_rows(links.sparkSession) / max(hub_degree, 1)
+    terms = graph.pages.frame.agg(F.sum(F.pow(F.least("out_degree", F.lit(hub_degree)), 2))).first()[0] or 0
+    found = _ordinary_contenders(cells, terms, crowded, k)
+    is_final = (F.col("hubs_a") == 0) & (F.col("sources_a") <= crowded)
+    unsettled = found.where(~is_final).select(*COUNTS)
+    if most_sources > crowded:
+        unsettled = unsettled.union(_among_crowded(cells, crowded))
+
+    join = _HubJoin(cells.derive(cells.frame.drop("src")), k, most_sources, _ranges_of_members(pages))
+    with_ordinary_source = _count_hubs(_distinct_pairs(unsettled).frame, join.members)
+    lists = join.merged(join.closest(with_ordinary_source), join.through_one_hub())
     if join.members.totals["overlapping"] ** 2 > task_rows(links.sparkSession):
         lists = join.contested(lists, join.seeds(lists))
     for turns in _passes(pages.totals["hubs"] or 0):
         lists = join.contested(lists, join.challengers(lists, turns))
-    for side, name in (("a", "page"), ("b", "related_page")):
-        names = pages.select(F.col("movie_id").alias(f"movie_{side}"), F.col("dst").alias(name))
-        lists = lookup(lists, names, [f"movie_{side}"])
+    final = found.where(is_final).select(*PAIR, "position", "ordinary", F.col("ordinary") / F.sqrt(_sources_product()))
+    lists = lists.select(*PAIR, "position", "shared_sources", "similarity").union(final)
+    named = pages.select("movie_id", "page")
+    lists = lookup(lists, named.renamed("movie_b", "related_page"), ["movie_b"])
+    lists = lookup_counted(lists.drop("movie_b"), named.renamed("movie_a", "page"), "movie_a", F.lit(k))
     return lists.select("page", "position", "related_page", "shared_sources", "similarity")
 
 
@@ -100,11 +120,26 @@ def _count_hubs(pairs: DataFrame, members: Stored) -> DataFrame:
     return counted.select(*PAIR, (F.col("ordinary") + or_zero("count")).alias("shared_sources"), "sources_product")
 
 
-def _with_ordinary_source(cells: Stored, members: Stored) -> DataFrame:
-    """``COUNTED`` for every pair, both ways, that shares a source which is no hub."""
-    ordinary = cells.derive(cells.frame.where(F.isnull("width")).drop("width", "mark"))
-    pairs = _distinct_pairs(item_pairs(ordinary, diagonal=False).withColumn("ordinary", F.lit(1)))
-    return mirror(_count_hubs(pairs.frame, members))
+def _ordinary_links(cells: Stored) -> DataFrame:
+    return cells.frame.where(F.isnull("width")).select("src", "movie_id", "sources", "hubs")
+
+
+def _ordinary_contenders(cells: Stored, terms: float, crowded: float, k: int) -> DataFrame:
+    """The pairs that share a source which is no hub and may get into a list, except those of two ``crowded`` pages."""
+    spark = cells.frame.sparkSession
+    senders, blocks = task_count(spark, 2 * cells.rows), task_count(spark, terms)
+    dealt = _ordinary_links(cells).withColumn("sender", bucket_of(senders, "src")).repartitionById(senders, "sender")
+    lists = dealt.groupBy("sender").applyInArrow(lambda rows: lists_for_blocks(rows, blocks, crowded), parcels.SCHEMA)
+    by_block = lists.repartitionById(blocks, "block").groupBy("block")
+    found = by_block.applyInArrow(lambda rows: contenders(rows, blocks, crowded, k, ORDER_DIGITS), CONTENDERS)
+    return materialize(found).frame
+
+
+def _among_crowded(cells: Stored, crowded: float) -> DataFrame:
+    """``COUNTS`` of 1 for each source that is no hub and each pair, both ways, of its ``crowded`` pages."""
+    links = _ordinary_links(cells).where(F.col("sources") > crowded).withColumnRenamed("src", "user_id")
+    terms = item_pairs(cells.derive(links), diagonal=False).withColumn("ordinary", F.lit(1)).select(*COUNTS)
+    return mirror(terms, {"sources_a": "sources_b", "hubs_a": "hubs_b"})
 
 
 class _HubJoin:

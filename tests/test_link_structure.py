@@ -12,7 +12,7 @@ from tastegraph.operators.related import _HubJoin, related_pages
 from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.tables import small_table
 from tests.samples import LINKS_SCHEMA, skewed_links
-from tests.support import AS_IF_LARGE, assert_same_rows, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, traffic, tuples
 
 
 def chain(name: str, length: int) -> list[tuple[str, str]]:
@@ -127,6 +127,15 @@ def test_related_pages_do_not_depend_on_the_number_of_hubs(spark, hub_degree):
     assert tuples(related_pages(small_table(spark, links, LINKS_SCHEMA), hub_degree=hub_degree)) == by_all_pairs(links)
 
 
+def test_pairs_that_cannot_get_into_a_list_are_not_shuffled(spark):
+    rng = random.Random(8)
+    lists = [["portal", "search", *(f"p{page}" for page in rng.sample(range(600), 60))] for _ in range(40)]
+    links = [(f"source{number}", dst) for number, listed in enumerate(lists) for dst in listed]
+    with settings(spark, {TASK_ROWS: 2_000_000}), traffic(spark) as moved:
+        found = tuples(related_pages(small_table(spark, links, LINKS_SCHEMA), hub_degree=100_000))
+    assert found == by_all_pairs(links) and 0 < moved["rows"] < 40 * 60 * 60 / 4
+
+
 def test_a_site_map_is_not_paired_out(spark):
     """Its pairs would number ten billion."""
     links = spark.range(100_000).selectExpr("'map' AS src", "format_string('p%06d', id) AS dst")
