@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tastegraph.incremental.crawl import apply_fetches
-from tastegraph.operators import pagerank, rank_push
+from tastegraph.operators import pagerank, rank_push, rank_reports
 from tastegraph.operators.graph import Graph
 from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.tables import small_table
@@ -66,3 +66,7 @@ def test_a_warm_start_on_a_patched_graph(spark, graph):
     patched = apply_fetches(graph.pages.frame, graph.links.frame, fetches)
     previous = small_table(spark, [("s0/0", 0.5), ("far/a", 0.5)], RANKS_SCHEMA)
     assert_same_with_less_traffic(spark, lambda: pagerank.pagerank_teleport(patched, previous=previous, iterations=2))
+
+
+def test_several_betas_side_by_side(spark, graph):
+    assert_same_with_less_traffic(spark, lambda: rank_reports.beta_sweep(graph, k=5, iterations=2))
