@@ -160,6 +160,12 @@ class Graph:
         most = links.count() + added.rows
         return cls(_measured_pages(linked), Stored(current, most, most * LINK_BYTES, is_derived=True))
 
+    def with_only(self, links: DataFrame) -> "Graph":
+        """The graph of just these of its numbered links, and of the pages at their ends, which keep their ids."""
+        kept = materialize(links)
+        ends = degrees(kept.frame).withColumnRenamed("page", "id")
+        return Graph(_measured_pages(ends.join(self.pages.frame.select("id", "page"), "id")), kept)
+
     @property
     def shape(self) -> Shape:
         """Bounds on the links, for ``propagation``."""

@@ -105,15 +105,31 @@ def _damped_moves(graph: Graph, damping: Damping | None) -> tuple[DataFrame, Sha
     return follow.union(stay), Shape(graph.shape.links + graph.pages.rows, graph.shape.widest + 1)
 
 
+@contextmanager
+def _damped_walk(
+    graph: Graph, damping: Damping | None, start: DataFrame
+) -> Iterator[tuple[_Walk | BlockWalk, DataFrame | None]]:
+    """The plain or damped walk that suits the graph, and the state from which it sets out."""
+    if suits_blocks(start.sparkSession, graph.shape):
+        with block_walk(graph, {RANK: lane_of(damping)}, start) as walk:
+            yield walk, None
+    else:
+        with propagation(*_damped_moves(graph, damping)) as moves:
+            yield _Walk(moves, [RANK]), start
+
+
 def _power_iteration(
-    links: DataFrame,
+    links: DataFrame | Graph,
     ranks: DataFrame | None,
     iterations: int,
     damping: Damping | None,
     digits: int | None,
     on_step: OnStep | None,
 ) -> DataFrame:
-    if ranks is None:
+    if isinstance(links, Graph):
+        graph = links
+        start = _uniform(graph).frame if ranks is None else graph.numbered(usable_ranks(ranks))
+    elif ranks is None:
         graph = Graph.of(links)
         start = _uniform(graph).frame
     else:
@@ -125,6 +141,15 @@ def _power_iteration(
         pages = graph.pages.frame.join(vector, "id", "left")
         return pages.where(F.isnotnull(RANK) | (F.col("in_degree") > 0)).select("page", or_zero(RANK))
 
+    if digits is None and on_step is None and iterations > 0:
+        with _damped_walk(graph, damping, start) as (walk, state):
+            pages = graph.pages.frame.join(walk.vector(walk.run(state, iterations)), "id", "left")
+        is_listed = F.col("in_degree") > 0 if damping is None else F.lit(True)
+        if damping is not None and ranks is not None:
+            pages = pages.join(start.select("id", F.lit(True).alias("is_ranked")), "id", "left")
+            is_listed = (F.col("in_degree") > 0) | F.col("is_ranked")
+        return pages.where(is_listed).select("page", or_zero(RANK))
+
     report = (lambda step, vector: on_step(step, named(vector))) if on_step else None
     with propagation(*_damped_moves(graph, damping)) as moves:
         return named(_Walk(moves, [RANK], digits).run(start, iterations, on_step=report))
@@ -146,14 +171,17 @@ def pagerank_plain(
 
 
 def pagerank_damped(
-    links: DataFrame,
+    links: DataFrame | Graph,
     ranks: DataFrame | None = None,
     iterations: int = DEFAULT_ITERATIONS,
     beta: float = DEFAULT_BETA,
     digits: int | None = None,
     on_step: OnStep | None = None,
 ) -> DataFrame:
-    """Like ``pagerank_plain``, but every page keeps ``beta`` of its own rank, so no ranked page drops out."""
+    """Like ``pagerank_plain``, but every page keeps ``beta`` of its own rank, so no ranked page drops out.
+
+    Given a ``Graph``, which is numbered already, it ranks just the pages of that.
+    """
     return _power_iteration(links, ranks, iterations, Damping(beta), digits, on_step)
 
 

@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.functions import label_kernels
+from tastegraph.functions.label_kernels import Way
 from tastegraph.functions.numbers import or_zero
 from tastegraph.operators.graph import BELOW_ALL_IDS, Graph, is_dead_end
-from tastegraph.operators.joins import lookup
+from tastegraph.operators.joins import lookup, lookup_counted
 from tastegraph.operators.pagerank import topic_starts
 from tastegraph.operators.propagation import Shape, propagation
 from tastegraph.sources.scratch import Stored, materialize
@@ -21,6 +23,11 @@ HOPS_PER_JUMP = 3
 # Trimming a graph goes on while a pass removes at least this share of its links.
 WORTH_TRIMMING = 0.2
 
+# Labels that still move after so many looks at the blocks are on long paths, which jumps cross faster.
+MOST_BLOCK_CHECKS = 8
+
+ALONG, AGAINST, EITHER_WAY = Way(True, False), Way(False, True), Way(True, True)
+
 
 def _reversed(links: DataFrame) -> DataFrame:
     return links.select("dst", "src").toDF("src", "dst")
@@ -221,19 +228,19 @@ def _splice_out(paths: DataFrame, simple: Stored) -> DataFrame:
     return extended.union(needed).groupBy("src", "dst").agg(F.max("length").alias("length"))
 
 
-def peel_dead_ends(graph: Graph) -> tuple[DataFrame, DataFrame]:
+def peel_dead_ends(graph: Graph, by_name: bool = True) -> tuple[DataFrame, DataFrame]:
     """Remove dead ends, then the pages that this turns into dead ends, and so on until none is left.
 
     Returns ``(page, removed_in, links_left)``, with a null ``removed_in`` for pages that stay, and the remaining links
-    ``(src, dst, link_count)``, over which no rank leaks.
+    ``(src, dst, link_count)``, over which no rank leaks. Their ends are given ``by_name``, or else by id.
     """
     removed = _removal_waves(graph)
     remaining = lookup(graph.links.frame, removed.select(F.col("id").alias("dst")), ["dst"], "left_anti")
     left = remaining.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("links_left"))
     pages = graph.pages.frame.join(removed.frame, "id", "left").join(left, "id", "left")
-    for end in ("src", "dst"):
-        names = graph.pages.select(F.col("id").alias(end), "page")
-        remaining = lookup(remaining, names, [end]).drop(end).withColumnRenamed("page", end)
+    for end, degree in (("dst", "in_degree"), ("src", "out_degree")) if by_name else ():
+        names = graph.pages.select(F.col("id").alias(end), "page", degree)
+        remaining = lookup_counted(remaining, names, end, F.col(degree)).drop(end).withColumnRenamed("page", end)
     return pages.select("page", "removed_in", or_zero("links_left")), remaining.select("src", "dst", "link_count")
 
 

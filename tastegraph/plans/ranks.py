@@ -52,8 +52,9 @@ def pagerank_converged(
 
 def pagerank_without_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty damped steps on what is left after peeling off the dead ends, so that no rank leaks away."""
-    _, remaining = structure.peel_dead_ends(inputs.graph(spark, data_dir))
-    return pagerank.pagerank_damped(materialize(remaining).frame)
+    crawl = inputs.graph(spark, data_dir)
+    _, remaining = structure.peel_dead_ends(crawl, by_name=False)
+    return pagerank.pagerank_damped(crawl.with_only(remaining))
 
 
 def approx_pagerank(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:

@@ -11,7 +11,7 @@ from tastegraph.operators.graph import Graph
 from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.tables import small_table
 from tests.samples import LINKS_SCHEMA, RANKS_SCHEMA
-from tests.support import assert_same_rows, keyed, traffic
+from tests.support import assert_same_rows, keyed, traffic, tuples
 
 THREE_TASKS = {TASK_ROWS: 72_000}
 
@@ -50,6 +50,16 @@ def test_further_steps_do_not_shuffle_the_links_again(spark, graph):
     assert 0 < moved_by(2) - moved_by(1) <= 2 * 3 * 3
 
 
+def test_the_same_pages_stay_listed_in_plain_and_damped_ranks(spark):
+    links = small_table(spark, [*LINKS, ("zero", "entry"), ("unranked", "entry")], LINKS_SCHEMA)
+    start = small_table(spark, [("zero", 0.0), ("outside", 5.0), ("far/a", 1.0)], RANKS_SCHEMA)
+    linked = dict.fromkeys(["entry", *(dst for _, dst in LINKS)], 0.0)
+    with settings(spark, THREE_TASKS):
+        assert keyed(pagerank.pagerank_plain(links, start, 1), "page", "page_rank") == linked | {"far/b": 1.0}
+        damped = keyed(pagerank.pagerank_damped(links, start, 1), "page", "page_rank")
+    assert damped == pytest.approx(linked | {"zero": 0.0, "outside": 1.0, "far/a": 0.2, "far/b": 0.8})
+
+
 def test_residuals_need_no_pass_over_the_links(spark, graph, monkeypatch):
     monkeypatch.setattr(rank_push, "messages", None)
     with settings(spark, THREE_TASKS):
@@ -70,3 +80,11 @@ def test_a_warm_start_on_a_patched_graph(spark, graph):
 
 def test_several_betas_side_by_side(spark, graph):
     assert_same_with_less_traffic(spark, lambda: rank_reports.beta_sweep(graph, k=5, iterations=2))
+
+
+def test_part_of_a_graph_is_ranked_without_numbering_it_again(spark, graph, monkeypatch):
+    expected = pagerank.pagerank_damped(small_table(spark, LINKS[:3], LINKS_SCHEMA), iterations=2).toArrow()
+    ids = [number for number, page, _, _ in tuples(graph.pages.frame) if page.startswith("trap/")]
+    monkeypatch.setattr(Graph, "of", None)
+    part = graph.with_only(graph.links.frame.where(graph.links.frame.dst.isin(ids)))
+    assert_same_rows(pagerank.pagerank_damped(part, iterations=2), expected)
