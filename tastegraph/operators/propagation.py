@@ -1,6 +1,6 @@
 """Sending values along the same links over and over, at one shuffle per step."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from typing import Any, NamedTuple
@@ -67,8 +67,35 @@ class Propagation:
         return replace(table, frame=in_session(self._caller, table.frame))
 
 
+def _range_of_source(bounds: Sequence[int], first: int = 0) -> Column:
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    below, above = _range_of_source(bounds[:middle], first), _range_of_source(bounds[middle + 1 :], first + middle + 1)
+    return F.when(F.col("src") < bounds[middle], below).otherwise(above)
+
+
+def _in_ranges(rows: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    return rows.withColumn("_range", _range_of_source(bounds)).repartitionById(len(bounds) + 1, "_range")
+
+
+class _RangedPropagation(Propagation):
+    """Links that stay cached in ranges of their sources, sorted by destination."""
+
+    def __init__(self, caller: SparkSession, links: DataFrame, bounds: Sequence[int]):
+        super().__init__(caller, links, None)
+        self._bounds = bounds
+
+    def send(self, values: DataFrame, key: str = "id", how: str = "inner") -> DataFrame:
+        """Like ``Propagation.send``. The values are hashed, so the links stay in their order."""
+        ranged = _in_ranges(in_session(self._session, values).withColumnRenamed(key, "src"), self._bounds)
+        return self._links.join(ranged.hint("shuffle_hash"), ["_range", "src"], how).drop("_range")
+
+
 @contextmanager
-def propagation(links: DataFrame, shape: Shape | None = None) -> Iterator[Propagation]:
+def propagation(
+    links: DataFrame, shape: Shape | None = None, bounds: Sequence[int] | None = None
+) -> Iterator[Propagation]:
     """Hold ``(src, dst, ...)`` links ready for iteration, and release them afterwards.
 
     In the session of the steps every shuffle has as many partitions as the links, and adaptive planning, which would
@@ -77,6 +104,9 @@ def propagation(links: DataFrame, shape: Shape | None = None) -> Iterator[Propag
     A much-linked destination is harmless, as each task sums its own share first. A hub, a source with more than one
     task's share of the links, has its links spread over all tasks and its values broadcast to them. There are fewer
     hubs than tasks, which bounds that broadcast.
+
+    For large values, such as sketches, ``bounds`` cut the sources into balanced ranges that keep sites together. Each
+    task then has fewer destinations, and merges their values as they come, without sorting them.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
@@ -90,6 +120,9 @@ def propagation(links: DataFrame, shape: Shape | None = None) -> Iterator[Propag
         "spark.sql.shuffle.partitions": tasks,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
+    if bounds:
+        fixed_partitions["spark.sql.requireAllClusterKeysForCoPartition"] = False
+        fixed_partitions["spark.sql.execution.useObjectHashAggregateExec"] = False
     links, hubs = in_session(private_session(spark, fixed_partitions), links), None
     with ExitStack() as releases:
 
@@ -97,6 +130,9 @@ def propagation(links: DataFrame, shape: Shape | None = None) -> Iterator[Propag
             releases.callback(rows.unpersist)
             return rows.persist()
 
+        if bounds:
+            yield _RangedPropagation(spark, held(_in_ranges(links, bounds).sortWithinPartitions("dst")), bounds)
+            return
         if sources:
             from_hub = F.col("src").isin(sources)
             links, hubs = links.where(~from_hub), _Hubs(sources, held(links.where(from_hub).repartition(tasks)))

@@ -12,6 +12,7 @@ from tastegraph.functions.label_kernels import Way
 from tastegraph.functions.numbers import or_zero
 from tastegraph.operators.graph import BELOW_ALL_IDS, Graph, is_dead_end
 from tastegraph.operators.joins import lookup, lookup_counted
+from tastegraph.operators.link_blocks import block_bounds, suits_blocks
 from tastegraph.operators.pagerank import topic_starts
 from tastegraph.operators.propagation import Shape, propagation
 from tastegraph.sources.scratch import Stored, materialize
@@ -294,8 +295,10 @@ def page_supporters(graph: Graph, hops: int = 3, precision: int = 10) -> DataFra
     others = graph.links.frame.select("src", "dst").where(F.col("src") != F.col("dst"))
     links = others.union(pages.select("id", "id"))
     arrival = F.col("dst").alias("id")
-    with propagation(links, Shape(graph.shape.links + graph.pages.rows, graph.shape.widest + 1)) as flow:
-        arrived, merged = links, F.hll_sketch_agg("src", precision)
+    bounds = block_bounds(others, pages, graph.shape) if suits_blocks(links.sparkSession, graph.shape) else None
+    tokens = pages.select("id", F.shiftrightunsigned(F.xxhash64("page"), 1).alias("token"))
+    with propagation(links, Shape(graph.shape.links + graph.pages.rows, graph.shape.widest + 1), bounds) as flow:
+        arrived, merged = flow.send(tokens), F.hll_sketch_agg("token", precision)
         for _ in range(hops - 1):
             sketches = flow.settle(arrived.groupBy(arrival).agg(merged.alias("sketch")))
             arrived, merged = flow.send(sketches), F.hll_union_agg("sketch")

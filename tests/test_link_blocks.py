@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tastegraph.incremental.crawl import apply_fetches
-from tastegraph.operators import pagerank, rank_push, rank_reports
+from tastegraph.operators import pagerank, rank_push, rank_reports, structure
 from tastegraph.operators.graph import Graph
 from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.tables import small_table
@@ -88,3 +88,12 @@ def test_part_of_a_graph_is_ranked_without_numbering_it_again(spark, graph, monk
     monkeypatch.setattr(Graph, "of", None)
     part = graph.with_only(graph.links.frame.where(graph.links.frame.dst.isin(ids)))
     assert_same_rows(pagerank.pagerank_damped(part, iterations=2), expected)
+
+
+def test_the_sketches_of_a_site_are_merged_before_they_are_shuffled(spark):
+    links = spark.range(3000).selectExpr("concat(id div 100, '/', id % 10)", "concat(id div 100, '/', id div 10 % 10)")
+    sites = Graph.of(links.toDF("src", "dst"))
+    with settings(spark, {TASK_ROWS: 27_000}), traffic(spark) as moved:
+        found = tuples(structure.page_supporters(sites))
+    assert len(found) == 300 and {row[1:] for row in found} == {(9, 10.0)}
+    assert 0 < moved["rows"] < 3000 + 12 * 300
