@@ -2,17 +2,18 @@
 
 import itertools
 import math
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.functions import label_kernels
+from tastegraph.functions import label_kernels, parcels
 from tastegraph.functions.label_kernels import Way
 from tastegraph.functions.numbers import or_zero
 from tastegraph.operators.graph import BELOW_ALL_IDS, Graph, is_dead_end
 from tastegraph.operators.joins import lookup, lookup_counted
-from tastegraph.operators.link_blocks import block_bounds, suits_blocks
+from tastegraph.operators.link_blocks import block_bounds, link_blocks, suits_blocks
 from tastegraph.operators.pagerank import topic_starts
 from tastegraph.operators.propagation import Shape, propagation
 from tastegraph.sources.scratch import Stored, materialize
@@ -63,10 +64,42 @@ def _lowest_upstream(links: DataFrame, labels: DataFrame, shape: Shape | None =
             jumps = [lookup(pointers, onward, ["via"]).select("id", "label", nothing)]
 
 
+def _spread_in_blocks(
+    links: DataFrame, pages: DataFrame, shape: Shape, ways: Mapping[str, Way], start: Callable
+) -> tuple[Stored, bool]:
+    """``(id, <way>...)``: the lowest labels to arrive within a bounded number of steps, and whether they are final."""
+    step, inbox = partial(label_kernels.step, ways=ways, start=start), None
+    with link_blocks(links, pages, shape) as blocks:
+        for _ in range(MOST_BLOCK_CHECKS):
+            for _ in range(HOPS_PER_CHECK):
+                inbox = blocks.step(step, inbox)
+            reports = inbox.where(F.col("name") == "changes").collect()
+            if is_final := not any(parcels.decoded(report.data)["count"][0] for report in reports):
+                break
+        schema = ", ".join(f"{name} bigint" for name in ("id", *ways))
+        return blocks.materialize(label_kernels.labels_so_far, inbox, schema), is_final
+
+
+def _lowest(links: DataFrame, labels: DataFrame, shape: Shape, **ways: Way) -> Stored:
+    """``(id, <way>...)``: for each of the ways, the lowest of the ``(id, label)`` that can get to a page that way."""
+    starts = dict.fromkeys(ways, labels)
+    if suits_blocks(links.sparkSession, shape):
+        found, is_final = _spread_in_blocks(links, labels, shape, ways, label_kernels.given_labels)
+        if is_final:
+            return found
+        starts = {name: found.frame.select("id", F.col(name).alias("label")) for name in ways}
+    directed = {ALONG: links, AGAINST: _reversed(links), EITHER_WAY: links.union(_reversed(links))}
+    first, *others = (
+        _lowest_upstream(directed[way], starts[name], shape if way == ALONG else None).renamed("id", name)
+        for name, way in ways.items()
+    )
+    return reduce(lambda both, other: materialize(both.frame.join(other.frame, "id")), others, first)
+
+
 def link_components(graph: Graph) -> DataFrame:
     """``(page, component_id, component_size)``: the islands of the graph when direction is ignored."""
     links = graph.links.frame.select("src", "dst")
-    labels = _lowest_upstream(links.union(_reversed(links)), graph.pages.frame.select("id", F.col("id").alias("label")))
+    labels = _lowest(links, graph.pages.frame.select("id", F.col("id").alias("label")), graph.shape, label=EITHER_WAY)
     return graph.name_groups(labels.frame, "component").drop("label")
 
 
@@ -86,7 +119,7 @@ def spider_traps(graph: Graph) -> DataFrame:
     links = graph.links.frame.select("src", "dst")
     # Dead ends outbid every id, which rules out most of a web graph in the first few passes.
     first = graph.pages.frame.select("id", F.when(is_dead_end(), BELOW_ALL_IDS).otherwise(F.col("id")).alias("label"))
-    ahead = _lowest_upstream(_reversed(links), first)
+    ahead = _lowest(links, first, graph.shape, label=AGAINST)
     sealed = ahead.derive(ahead.frame.where(F.col("label") != BELOW_ALL_IDS))
 
     inside = materialize(_labelled(links, sealed).where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))

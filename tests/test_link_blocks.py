@@ -82,6 +82,18 @@ def test_several_betas_side_by_side(spark, graph):
     assert_same_with_less_traffic(spark, lambda: rank_reports.beta_sweep(graph, k=5, iterations=2))
 
 
+def test_traps(spark, graph):
+    assert_same_with_less_traffic(spark, lambda: structure.spider_traps(graph))
+
+
+def test_labels_that_the_blocks_leave_unfinished_are_carried_to_the_end(spark, graph, monkeypatch):
+    monkeypatch.setattr(structure, "MOST_BLOCK_CHECKS", 1)
+    monkeypatch.setattr(structure, "HOPS_PER_CHECK", 1)
+    with settings(spark, THREE_TASKS):
+        found = keyed(structure.link_components(graph), "page", "component_id")
+    assert found == {page: "far/a" if page.startswith("far/") else "c0" for link in LINKS for page in link}
+
+
 def test_part_of_a_graph_is_ranked_without_numbering_it_again(spark, graph, monkeypatch):
     expected = pagerank.pagerank_damped(small_table(spark, LINKS[:3], LINKS_SCHEMA), iterations=2).toArrow()
     ids = [number for number, page, _, _ in tuples(graph.pages.frame) if page.startswith("trap/")]
