@@ -82,6 +82,11 @@ def test_several_betas_side_by_side(spark, graph):
     assert_same_with_less_traffic(spark, lambda: rank_reports.beta_sweep(graph, k=5, iterations=2))
 
 
+def test_topics_side_by_side(spark, graph):
+    filed = small_table(spark, [("x", "s0/0"), ("x", "portal"), ("y", "c0")], "topic string, page string")
+    assert_same_with_less_traffic(spark, lambda: pagerank.topic_pagerank(graph, filed, 2))
+
+
 def test_traps(spark, graph):
     assert_same_with_less_traffic(spark, lambda: structure.spider_traps(graph))
 
