@@ -41,6 +41,11 @@ def assert_same_with_less_traffic(spark, operator, most_rows: float = len(LINKS)
     assert 0 < moved["rows"] < most_rows
 
 
+def test_teleporting_from_given_weights(spark, graph):
+    weights = small_table(spark, [("s0/0", 1.0), ("entry", 3.0), ("portal", 0.5), ("unknown", 9.0)], RANKS_SCHEMA)
+    assert_same_with_less_traffic(spark, lambda: pagerank.pagerank_teleport(graph, weights, iterations=3))
+
+
 def test_further_steps_do_not_shuffle_the_links_again(spark, graph):
     def moved_by(steps: int) -> int:
         with settings(spark, THREE_TASKS), traffic(spark) as moved:
