@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegraph.functions import hub_kernels
 from tastegraph.functions.numbers import or_zero
 from tastegraph.operators.graph import Graph
+from tastegraph.operators.link_blocks import link_blocks, suits_blocks
 from tastegraph.operators.propagation import Propagation, propagation
 
 # Scaling does not change where the iteration leads, so it only has to come before the values can overflow. A step
@@ -21,16 +23,29 @@ def _scaled(links: Propagation, values: DataFrame) -> DataFrame:
     return saved.withColumn("value", F.col("value") / F.lit(totals["value"] or 1.0))
 
 
+def _in_blocks(graph: Graph, links: DataFrame, steps: int) -> DataFrame:
+    inbox = None
+    with link_blocks(links, graph.pages.frame.select("id"), graph.shape) as blocks:
+        for _ in range(steps):
+            inbox = blocks.step(hub_kernels.return_authorities, blocks.step(hub_kernels.send_hubs, inbox))
+        scores = blocks.materialize(hub_kernels.scores, inbox, "id bigint, hub double, authority double").frame
+    hub = F.col("hub") / (scores.agg(F.sum("hub")).first()[0] or 1.0)
+    return graph.pages.frame.join(scores, "id").select("page", hub.alias("hub"), "authority")
+
+
 def hubs_and_authorities(graph: Graph, steps: int = 30) -> DataFrame:
     """``(page, hub, authority)`` after so many steps from equal hub scores. Each column sums to 1.
 
     A step sums hub scores along the distinct links into authorities, and those back into hub scores. A page without
     in-links has authority 0, and one without out-links hub 0. The links are held once in each direction, so each half
-    of a step is one shuffle of values, and a portal or site map is spread over all tasks.
+    of a step is one shuffle of values, and a portal or site map is spread over all tasks. A graph that suits
+    ``LinkBlocks`` is held just once, and authorities go back the way that the hub scores came.
     """
     if steps < 1:
         raise ValueError(f"there must be at least one step, not {steps}")
     links = graph.links.frame.select("src", "dst")
+    if suits_blocks(links.sparkSession, graph.shape):
+        return _in_blocks(graph, links, steps)
     hubs = graph.pages.frame.select("id", F.lit(graph.even_share).alias("value"))
     with propagation(links, graph.shape) as forward, propagation(links.toDF("dst", "src")) as backward:
         for step in range(1, steps + 1):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tastegraph.incremental.crawl import apply_fetches
-from tastegraph.operators import pagerank, rank_push, rank_reports, structure
+from tastegraph.operators import authorities, pagerank, rank_push, rank_reports, structure
 from tastegraph.operators.graph import Graph
 from tastegraph.session import TASK_ROWS, settings
 from tastegraph.sources.tables import small_table
@@ -92,6 +92,10 @@ def test_topics_side_by_side(spark, graph):
     assert_same_with_less_traffic(spark, lambda: pagerank.topic_pagerank(graph, filed, 2))
 
 
+def test_hubs_and_authorities(spark, graph):
+    assert_same_with_less_traffic(spark, lambda: authorities.hubs_and_authorities(graph, 2))
+
+
 def test_traps(spark, graph):
     assert_same_with_less_traffic(spark, lambda: structure.spider_traps(graph))
 
