@@ -92,6 +92,13 @@ def test_topics_side_by_side(spark, graph):
     assert_same_with_less_traffic(spark, lambda: pagerank.topic_pagerank(graph, filed, 2))
 
 
+def test_the_leaders_of_each_site(spark, graph):
+    def leaders():
+        return rank_reports.top_pages_per_site(pagerank.pagerank_teleport(graph, iterations=1))
+
+    assert_same_with_less_traffic(spark, leaders)
+
+
 def test_hubs_and_authorities(spark, graph):
     assert_same_with_less_traffic(spark, lambda: authorities.hubs_and_authorities(graph, 2))
 
