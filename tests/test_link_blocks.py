@@ -99,6 +99,13 @@ def test_the_leaders_of_each_site(spark, graph):
     assert_same_with_less_traffic(spark, leaders)
 
 
+def test_the_view_of_the_leading_pages(spark, graph):
+    def view():
+        return rank_reports.graph_view(graph, pagerank.pagerank_teleport(graph, iterations=1), 10)
+
+    assert_same_with_less_traffic(spark, view)
+
+
 def test_hubs_and_authorities(spark, graph):
     assert_same_with_less_traffic(spark, lambda: authorities.hubs_and_authorities(graph, 2))
 
