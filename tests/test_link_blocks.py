@@ -106,6 +106,13 @@ def test_the_view_of_the_leading_pages(spark, graph):
     assert_same_with_less_traffic(spark, view)
 
 
+def test_the_quantiles_of_the_ranks(spark, graph):
+    def quantiles():
+        return rank_reports.rank_quantiles(pagerank.pagerank_teleport(graph, iterations=1))
+
+    assert_same_with_less_traffic(spark, quantiles)
+
+
 def test_hubs_and_authorities(spark, graph):
     assert_same_with_less_traffic(spark, lambda: authorities.hubs_and_authorities(graph, 2))
 
