@@ -199,13 +199,13 @@ def pagerank_converged(
     if max_iterations < 1:
         raise ValueError("at least one iteration is needed to measure a change")
     vector = _uniform(graph).frame if ranks is None else graph.numbered(usable_ranks(ranks))
-    with propagation(*_damped_moves(graph, Damping(beta))) as moves:
-        walk = _Walk(moves, [RANK])
+    with _damped_walk(graph, Damping(beta), vector) as (walk, state):
         for iterations in range(1, max_iterations + 1):
-            vector, changes = walk.measured_step(vector)
+            state, changes = walk.measured_step(state)
             outcome = {"iterations": iterations, "last_change": changes[RANK], "converged": changes[RANK] < tolerance}
             if outcome["converged"]:
                 break
+        vector = walk.vector(state)
     ranked = graph.pages.frame.join(vector, "id", "left").select("page", or_zero(RANK))
     return ranked.withColumns({name: F.lit(value) for name, value in outcome.items()})
 

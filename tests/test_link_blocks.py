@@ -113,6 +113,10 @@ def test_the_quantiles_of_the_ranks(spark, graph):
     assert_same_with_less_traffic(spark, quantiles)
 
 
+def test_converging(spark, graph):
+    assert_same_with_less_traffic(spark, lambda: pagerank.pagerank_converged(graph, tolerance=0.25))
+
+
 def test_hubs_and_authorities(spark, graph):
     assert_same_with_less_traffic(spark, lambda: authorities.hubs_and_authorities(graph, 2))
 
