@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero, significant_first
 from tastegraph.functions.text import site_of
+from tastegraph.operators.block_walk import block_walk, lane_of
 from tastegraph.operators.graph import Graph, is_dead_end, site_links
 from tastegraph.operators.groups import top_k
 from tastegraph.operators.joins import lookup
+from tastegraph.operators.link_blocks import suits_blocks
 from tastegraph.operators.pagerank import DEFAULT_ITERATIONS, RANK, pagerank_teleport, teleporting_lanes
 from tastegraph.operators.propagation import propagation
 from tastegraph.operators.rank_steps import DEFAULT_BETA, Damping
@@ -89,7 +91,25 @@ def rank_mass_trace(graph: Graph, iterations: int = DEFAULT_ITERATIONS, beta: fl
 
     The variants take their steps side by side, and each step is measured while it is saved.
     """
-    damping, even = Damping(beta), graph.even_share
+    spark = graph.pages.frame.sparkSession
+    trace = (_trace_in_blocks if suits_blocks(spark, graph.shape) else _trace_in_rows)(graph, iterations, Damping(beta))
+    columns = ", ".join(f"{name} double" for name in _trace_measures("plain"))
+    return small_table(spark, trace, f"variant string, iteration int, {columns}")
+
+
+def _trace_in_blocks(graph: Graph, iterations: int, damping: Damping) -> list[tuple]:
+    lanes = {"plain": lane_of(None), "damped": lane_of(damping), "teleport": lane_of(damping, teleports=True)}
+    even = graph.pages.frame.select("id", *(F.lit(graph.even_share).alias(variant) for variant in VARIANTS))
+    state, trace = None, []
+    with block_walk(graph, lanes, even, even.select("id", "teleport")) as walk:
+        for iteration in range(1, iterations + 1):
+            state, found = walk.traced_step(state)
+            trace += [(variant, iteration, *measures.values()) for variant, measures in found.items()]
+    return trace
+
+
+def _trace_in_rows(graph: Graph, iterations: int, damping: Damping) -> list[tuple]:
+    even = graph.even_share
     measures = {f"{variant}_{name}": value for variant in VARIANTS for name, value in _trace_measures(variant).items()}
     flows = [F.sum(F.col("prob") * F.col(variant)).alias(f"{variant}_flow") for variant in VARIANTS]
     before = [F.col(variant).alias(f"{variant}_before") for variant in VARIANTS]
@@ -109,8 +129,7 @@ def rank_mass_trace(graph: Graph, iterations: int = DEFAULT_ITERATIONS, beta: fl
             on_dead_ends = found["teleport_dead_end_rank"]
             for variant in VARIANTS:
                 trace.append((variant, iteration, *(found[name] for name in measures if name.startswith(variant))))
-    columns = ", ".join(f"{name} double" for name in _trace_measures("plain"))
-    return small_table(vectors.sparkSession, trace, f"variant string, iteration int, {columns}")
+    return trace
 
 
 def rank_quantiles(

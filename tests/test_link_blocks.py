@@ -117,6 +117,10 @@ def test_converging(spark, graph):
     assert_same_with_less_traffic(spark, lambda: pagerank.pagerank_converged(graph, tolerance=0.25))
 
 
+def test_tracing_the_variants(spark, graph):
+    assert_same_with_less_traffic(spark, lambda: rank_reports.rank_mass_trace(graph, 2))
+
+
 def test_hubs_and_authorities(spark, graph):
     assert_same_with_less_traffic(spark, lambda: authorities.hubs_and_authorities(graph, 2))
 
