@@ -45,6 +45,10 @@ def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
     return parts.groupBy("place").sum("value").toArrow().sort_by("place").column(1).to_numpy().reshape(rank, rank)
 
 
+def _noise(key: str, rank: int) -> Column:
+    return F.array(*((2 * unit_hash(key, F.lit(axis)) - 1) * math.sqrt(3 / rank) for axis in range(rank)))
+
+
 class _Side:
     """The ratings as seen from the users or from the movies: ``(id, other, rating)``, dealt into even groups.
 
@@ -103,6 +107,52 @@ class _Side:
         whole = found.frame.where(F.isnull("sums")).drop("sums")
         return materialize(whole.union(summed.mapInArrow(solve_sums, solved)))
 
+    def can_keep_vectors(self, ratings: int, rank: int) -> bool:
+        """Whether no id is sharded, and the blocks' sums for the others come to less than a vector per rating."""
+        return not self._hot.rows and self._routes.rows * (rank + 1) <= ratings
+
+    def fit_others(self, rank: int, sweeps: int, penalty: float, confidence: float | None) -> Stored:
+        """The others' ``(id, vector)`` after so many sweeps from noise, while this side's vectors stay in their tasks.
+
+        A block solves for its own ids and at once sums what they add to the equations of the others. Only those sums
+        are shuffled, and a row without an id, which has the block's share of the Gram matrix.
+        """
+        key = f"id {self._rows.schema['other'].dataType.simpleString()}"
+        groups = task_count(self._caller, self._routes.rows * rank * rank)
+
+        def sums_of(fitted: list[tuple[pa.Table, pa.Table]]) -> pa.Table:
+            gram = next(kernels.gram_parts(own for _, own in fitted))["value"].to_numpy()
+            tables = kernels.equations_of_others(fitted, confidence), pa.table({"sums": [gram]})
+            return pa.concat_tables(tables, promote_options="default")
+
+        def solved(parts: DataFrame) -> Stored:
+            def solve_group(rows: pa.Table) -> pa.Table:
+                sums = kernels.added_equations(rows.filter(rows["id"].is_valid()))
+                gram = kernels.added_equations(rows.filter(rows["id"].is_null()))["sums"][0].values.to_numpy()
+                return kernels.solve_equations(sums, gram.reshape(rank, rank) * (confidence is not None), penalty)
+
+            everywhere = F.sequence(F.lit(0), F.lit(groups - 1))
+            group = F.explode(F.when(F.isnull("id"), everywhere).otherwise(F.array(bucket_of(groups, "id"))))
+            dealt = parts.withColumn("group", group).repartitionById(groups, "group").groupBy("group")
+            found = materialize(dealt.applyInArrow(solve_group, f"{key}, vector array<double>"))
+            return replace(found, frame=in_session(self._caller, found.frame))
+
+        def swept(others: Stored) -> DataFrame:
+            common = np.zeros((rank, rank)) if confidence is None else _gram(others.frame, rank)
+
+            def fit(group: pa.Table) -> tuple[pa.Table, pa.Table]:
+                own = kernels.solve_equations(kernels.normal_equations(group, confidence), common, penalty)
+                return group.drop_columns("vector"), own
+
+            return self.meet(others, lambda rows, sent: sums_of([*map(fit, kernels.with_vectors(rows, sent))]), schema)
+
+        schema, ids = f"{key}, sums array<double>", self._rows.select("id", "block").distinct()
+        starts = materialize(ids).frame.withColumn("vector", _noise("id", rank))
+        others = solved(self._with_blocks(starts, lambda rated, own: sums_of([(rated, own)]), schema))
+        for _ in range(sweeps - 1):
+            others = solved(swept(others))
+        return others
+
 
 def factorize(
     ratings: DataFrame | Stored,
@@ -125,12 +175,16 @@ def factorize(
     ratings = stored(ratings.select(*CELL, "rating"))
     if not ratings.rows:
         return tuple(ratings.frame.select(key, F.array(F.lit(0.0)).alias("vector")) for key in CELL)
-    by_user, by_movie = (_Side(ratings, key, other, rank, shard_ratings) for key, other in (CELL, CELL[::-1]))
-    noise = F.array(*((2 * unit_hash("user_id", F.lit(axis)) - 1) * math.sqrt(3 / rank) for axis in range(rank)))
-    users = materialize(ratings.frame.select("user_id").distinct().withColumn("vector", noise))
-    for _ in range(sweeps):
-        movies = by_movie.solve(users, rank, penalty, confidence)
+    by_user = _Side(ratings, *CELL, rank, shard_ratings)
+    if by_user.can_keep_vectors(ratings.rows, rank):
+        movies = by_user.fit_others(rank, sweeps, penalty, confidence)
         users = by_user.solve(movies, rank, penalty, confidence)
+    else:
+        by_movie = _Side(ratings, *CELL[::-1], rank, shard_ratings)
+        users = materialize(ratings.frame.select("user_id").distinct().withColumn("vector", _noise("user_id", rank)))
+        for _ in range(sweeps):
+            movies = by_movie.solve(users, rank, penalty, confidence)
+            users = by_user.solve(movies, rank, penalty, confidence)
     return users.frame.toDF("user_id", "vector"), movies.frame.toDF("movie_id", "vector")
 
 

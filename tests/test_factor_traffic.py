@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.models import factors
 from tastegraph.session import BROADCAST_BYTES, settings
+from tests.support import traffic, tuples
 
 
 def three_ratings_each(spark, users: int, movies: int):
@@ -24,3 +25,17 @@ def test_all_sweeps_together_stay_within_the_broadcast_limit(spark, monkeypatch)
     with settings(spark, {BROADCAST_BYTES: 50_000}):
         users, _ = factors.factorize(three_ratings_each(spark, 300, 299), rank=8, sweeps=2, penalty=0.1)
     assert users.count() == 300 and 8 * 8 * sum(sent) <= 50_000
+
+
+@pytest.mark.parametrize("confidence", [None, 2.0])
+def test_the_vectors_of_many_users_of_few_movies_stay_in_their_tasks(spark, monkeypatch, confidence):
+    def fitted():
+        with traffic(spark) as moved:
+            sides = factors.factorize(three_ratings_each(spark, 2000, 11), 4, 3, 0.1, confidence)
+        return [row for side in sides for row in tuples(side)], moved["rows"]
+
+    found, moved = fitted()
+    monkeypatch.setattr(factors._Side, "can_keep_vectors", lambda *_: False)
+    expected, moved_with_vectors = fitted()
+    assert [row[0] for row in found] == [row[0] for row in expected] and 0 < moved < moved_with_vectors / 2
+    np.testing.assert_allclose([row[1] for row in found], [row[1] for row in expected], atol=1e-9)
