@@ -12,7 +12,7 @@ from tastegraph.functions import label_kernels, parcels
 from tastegraph.functions.label_kernels import Way
 from tastegraph.functions.numbers import or_zero
 from tastegraph.operators.graph import BELOW_ALL_IDS, Graph, is_dead_end
-from tastegraph.operators.joins import lookup, lookup_counted
+from tastegraph.operators.joins import lookup, lookup_counted, tightened
 from tastegraph.operators.link_blocks import block_bounds, link_blocks, suits_blocks
 from tastegraph.operators.pagerank import topic_starts
 from tastegraph.operators.propagation import Shape, propagation
@@ -134,11 +134,10 @@ def spider_traps(graph: Graph) -> DataFrame:
     return groups.where(~F.col("leaks").eqNullSafe(True)).select("page", "trap_id", "trap_size", or_zero("entry_links"))
 
 
-def _lowest_both_ways(links: DataFrame, labels: DataFrame) -> Stored:
+def _lowest_both_ways(links: DataFrame, labels: DataFrame, shape: Shape) -> Stored:
     """``(id, label)``, where a label is the lowest one ``upstream`` and the lowest one ``downstream``."""
-    upstream = _lowest_upstream(links, labels).frame.toDF("id", "upstream")
-    downstream = _lowest_upstream(_reversed(links), labels).frame.toDF("id", "downstream")
-    return materialize(upstream.join(downstream, "id").select("id", F.struct("upstream", "downstream").alias("label")))
+    both = _lowest(links, labels, shape, upstream=ALONG, downstream=AGAINST)
+    return both.select("id", F.struct("upstream", "downstream").alias("label"))
 
 
 def _trimmed(links: DataFrame) -> Stored:
@@ -153,7 +152,7 @@ def _trimmed(links: DataFrame) -> Stored:
     return left.select("src", "dst")
 
 
-def _circulating_groups(links: DataFrame, reach: Stored) -> DataFrame:
+def _circulating_groups(links: DataFrame, reach: Stored, widest: int) -> DataFrame:
     """``(id, label)`` for at least the pages that share a strongly connected group, from ``_lowest_both_ways``.
 
     A page whose two labels agree is in the group of that label's page. All pages of a group have the same two labels,
@@ -162,13 +161,15 @@ def _circulating_groups(links: DataFrame, reach: Stored) -> DataFrame:
     is_settled, groups = F.col("label.upstream") == F.col("label.downstream"), []
     while True:
         groups.append(reach.frame.where(is_settled).select("id", F.col("label.upstream").alias("label")))
-        inside = _labelled(links, reach.derive(reach.frame.where(~is_settled)))
+        unsettled = tightened(reach.derive(reach.frame.where(~is_settled)))
+        leaving = materialize(lookup(links, unsettled.renamed("src", "src_label"), ["src"])).frame
+        inside = lookup(leaving, unsettled.renamed("dst", "dst_label"), ["dst"])
         left = _trimmed(inside.where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))
         if not left.rows:
             return reduce(DataFrame.union, groups)
         links = left.frame
         ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        reach = _lowest_both_ways(links, ids.withColumn("label", F.col("id")))
+        reach = _lowest_both_ways(links, ids.withColumn("label", F.col("id")), Shape(left.rows, widest))
 
 
 def link_bowtie(graph: Graph) -> DataFrame:
@@ -187,21 +188,24 @@ def link_bowtie(graph: Graph) -> DataFrame:
         return rows.select("id", F.when(is_marked, BELOW_ALL_IDS).otherwise(F.col("id")).alias("label"))
 
     busiest = pages.agg(F.max_by("page", F.struct(F.least("in_degree", "out_degree"), "page"))).first()[0]
-    reach = _lowest_both_ways(links, marked(pages, F.col("page") == busiest))
-    labels = pages.join(_circulating_groups(links, reach), "id", "left").select("id", F.coalesce("label", "id"))
+    reach = _lowest_both_ways(links, marked(pages, F.col("page") == busiest), graph.shape)
+    circulating = _circulating_groups(links, reach, graph.shape.widest)
+    labels = pages.join(circulating, "id", "left").select("id", F.coalesce("label", "id"))
     first = F.min(F.struct(-F.col("group_size"), "group_id", "label"))
     named = graph.name_groups(labels.toDF("id", "label"), "group")
     groups = materialize(named, core=first["group_id"], core_label=first["label"])
     if groups.totals["core_label"] != BELOW_ALL_IDS:
-        reach = _lowest_both_ways(links, marked(pages, F.col("page") == groups.totals["core"]))
+        reach = _lowest_both_ways(links, marked(pages, F.col("page") == groups.totals["core"]), graph.shape)
 
     is_fed, feeds = (F.col(f"label.{way}") == BELOW_ALL_IDS for way in ("upstream", "downstream"))
     loose = reach.derive(reach.frame.where(~is_fed & ~feeds).select(F.col("id").alias("dst")))
     ties = materialize(lookup(links.union(_reversed(links)), loose, ["dst"], "left_semi")).frame
-    attached = _lowest_upstream(ties, marked(reach.frame, is_fed | feeds)).frame.toDF("id", "attached_to")
+    ends = ties.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    tied = materialize(lookup(reach.frame, ends, ["id"], "left_semi")).frame
+    attached = _lowest_upstream(ties, marked(tied, is_fed | feeds)).frame.toDF("id", "attached_to")
     region = F.when(is_fed & feeds, "core").when(feeds, "in").when(is_fed, "out")
     region = region.when(F.col("attached_to") == BELOW_ALL_IDS, "tendril").otherwise("island")
-    regions = pages.join(reach.frame, "id").join(attached, "id").select("page", region.alias("region"))
+    regions = pages.join(reach.frame, "id").join(attached, "id", "left").select("page", region.alias("region"))
     return groups.frame.join(regions, "page").select("page", "group_id", "group_size", "region")
 
 

@@ -137,6 +137,10 @@ def test_labels_that_the_blocks_leave_unfinished_are_carried_to_the_end(spark, g
     assert found == {page: "far/a" if page.startswith("far/") else "c0" for link in LINKS for page in link}
 
 
+def test_the_bowtie(spark, graph):
+    assert_same_with_less_traffic(spark, lambda: structure.link_bowtie(graph), 2 * len(LINKS))
+
+
 def test_part_of_a_graph_is_ranked_without_numbering_it_again(spark, graph, monkeypatch):
     expected = pagerank.pagerank_damped(small_table(spark, LINKS[:3], LINKS_SCHEMA), iterations=2).toArrow()
     ids = [number for number, page, _, _ in tuples(graph.pages.frame) if page.startswith("trap/")]
