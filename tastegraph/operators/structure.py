@@ -213,6 +213,23 @@ def _path(dst: Column | None, length: Column | float) -> list[Column]:
     return [F.lit(dst).cast("bigint").alias("dst"), F.lit(length).alias("length")]
 
 
+def _undecided_links(graph: Graph) -> DataFrame:
+    """Links that peel like all of them, but are far fewer where most pages lead to a short cycle.
+
+    Those pages stay whatever else they link to. So their links go, and one that others lead to links to itself instead.
+    """
+    links = graph.links.frame.select("src", "dst")
+    if not suits_blocks(links.sparkSession, graph.shape):
+        return links
+    ids, ways = graph.pages.frame.select("id"), {"label": AGAINST}
+    labels, _ = _spread_in_blocks(links, ids, graph.shape, ways, label_kernels.short_cycle_labels)
+    undecided = labels.frame.where(F.col("label") > 0).select("id")
+    linking = undecided.join(graph.pages.frame.where(is_dead_end()), "id", "left_anti")
+    left = materialize(lookup(links, linking.toDF("src"), ["src"], "left_semi")).frame
+    staying = left.select(F.col("dst").alias("id")).distinct().join(undecided, "id", "left_anti")
+    return materialize(left.union(staying.select("id", "id"))).frame
+
+
 def _removal_waves(graph: Graph) -> Stored:
     """``(id, removed_in)``: for pages that reach no cycle, the number of pages on their longest path.
 
@@ -220,7 +237,7 @@ def _removal_waves(graph: Graph) -> Stored:
     infinite length that it never will. Each pass splices out the pages that have at most one open path, so a chain
     halves every time instead of losing one page.
     """
-    links = graph.links.frame.select("src", "dst")
+    links = _undecided_links(graph)
     on_short_cycle = links.join(_reversed(links), ["src", "dst"], "left_semi").select("src").distinct()
     dead_ends = graph.pages.frame.where(is_dead_end()).select("id", *_path(None, 1.0))
     ended = materialize(on_short_cycle.select("src", *_path(None, math.inf)).union(dead_ends)).frame

@@ -141,6 +141,10 @@ def test_the_bowtie(spark, graph):
     assert_same_with_less_traffic(spark, lambda: structure.link_bowtie(graph), 2 * len(LINKS))
 
 
+def test_peeling(spark, graph):
+    assert_same_with_less_traffic(spark, lambda: structure.peel_dead_ends(graph)[0])
+
+
 def test_part_of_a_graph_is_ranked_without_numbering_it_again(spark, graph, monkeypatch):
     expected = pagerank.pagerank_damped(small_table(spark, LINKS[:3], LINKS_SCHEMA), iterations=2).toArrow()
     ids = [number for number, page, _, _ in tuples(graph.pages.frame) if page.startswith("trap/")]
