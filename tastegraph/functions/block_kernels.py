@@ -49,12 +49,13 @@ class Block:
     """A block with its ``inbox``, the parcels of the step before; None in the first step.
 
     Its *targets* are its own pages and all that they link to, by id. Sender and receiver both know these lists, so
-    values travel in their order and without ids.
+    values travel in their order and without ids. What it holds and what it was sent come in the same ``rows``, and are
+    told apart by their names.
     """
 
-    def __init__(self, held: pa.Table, inbox: pa.Table | None):
-        self.number, self._held, self.inbox = held["block"][0].as_py(), held, inbox
-        self.pages, cuts = joined(held, "pages"), joined(held, "cuts")["at"]
+    def __init__(self, rows: pa.Table, is_first: bool):
+        self.number, self._held, self.inbox = rows["block"][0].as_py(), rows, None if is_first else rows
+        self.pages, cuts = joined(rows, "pages"), joined(rows, "cuts")["at"]
         self._targets_in = list(map(slice, cuts, cuts[1:]))
         self.own, self.target_count = self._targets_in[self.number], cuts[-1]
 

@@ -1,7 +1,7 @@
 """Columns of numbers that travel through a shuffle as one row, a *parcel*, instead of a row per value."""
 
 import sys
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCHEMA = "block int, name string, sender int, data binary"
+_ARROW_SCHEMA = pa.schema({"block": pa.int32(), "name": pa.string(), "sender": pa.int32(), "data": pa.binary()})
 
 Columns = dict[str, np.ndarray]
 Parcel = tuple[int, str, Columns]
@@ -33,8 +34,18 @@ def decoded(data: bytes | pa.Buffer) -> Columns:
 def pack(sender: int, parcels: Iterable[Parcel]) -> pa.Table:
     """One row of ``SCHEMA`` for each ``(receiving block, name, columns)``."""
     rows = [{"block": to, "name": name, "sender": sender, "data": _encoded(columns)} for to, name, columns in parcels]
-    types = {"block": pa.int32(), "name": pa.string(), "sender": pa.int32(), "data": pa.binary()}
-    return pa.Table.from_pylist(rows, pa.schema(types))
+    return pa.Table.from_pylist(rows, _ARROW_SCHEMA)
+
+
+def arrived(keyed: Iterable[tuple[int, dict]]) -> list[dict]:
+    """Of the rows that are keyed by the block they are at, those that are for that block."""
+    return [row for block, row in keyed if row["block"] == block]
+
+
+def answered(keyed: Iterable[tuple[int, dict]], answer: Callable[[pa.Table], pa.Table]) -> list[tuple[int, dict]]:
+    """One block's ``answer`` to the rows that have ``arrived``, if there are any, keyed by that block."""
+    rows = pa.Table.from_pylist(arrived(keyed), _ARROW_SCHEMA)
+    return [(row["sender"], row) for row in answer(rows).to_pylist()] if len(rows) else []
 
 
 def unpack(rows: pa.Table, name: str) -> list[tuple[int, Columns]]:

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +26,16 @@ class BlockWalk:
     def __init__(self, blocks: LinkBlocks, lanes: Mapping[str, Lane]):
         self._blocks, self._lanes = blocks, dict(lanes)
 
-    def _step(self, state: DataFrame | None, remember: bool) -> DataFrame:
+    def _step(self, state: RDD | None, remember: bool) -> RDD:
         return self._blocks.step(partial(rank_kernels.step, lanes=self._lanes, remember=remember), state)
 
-    def run(self, state: DataFrame | None, steps: int) -> DataFrame | None:
+    def run(self, state: RDD | None, steps: int) -> RDD | None:
         """Several steps."""
         for _ in range(steps):
             state = self._step(state, remember=False)
         return state
 
-    def traced_step(self, state: DataFrame | None) -> tuple[DataFrame, dict[str, dict[str, float]]]:
+    def traced_step(self, state: RDD | None) -> tuple[RDD, dict[str, dict[str, float]]]:
         """One step, and for each lane its ``total_rank``, ``dead_end_rank``, ``max_rank`` and ``rank_change``."""
         state = self._step(state, remember=True)
         measured = self._blocks.rows(partial(rank_kernels.measures, lanes=self._lanes), state, rank_kernels.MEASURES)
@@ -44,12 +45,12 @@ class BlockWalk:
             for lane in self._lanes
         }
 
-    def measured_step(self, state: DataFrame | None, after: int = 0) -> tuple[DataFrame, dict[str, float]]:
+    def measured_step(self, state: RDD | None, after: int = 0) -> tuple[RDD, dict[str, float]]:
         """One step ``after`` so many others, and the sum of its absolute changes in each lane."""
         state, found = self.traced_step(self.run(state, after))
         return state, {lane: measures["rank_change"] for lane, measures in found.items()}
 
-    def vector(self, state: DataFrame | None) -> DataFrame:
+    def vector(self, state: RDD | None) -> DataFrame:
         """``(id, <lane>...)`` for every page, saved."""
         schema = ", ".join(["id bigint", *(f"`{lane}` double" for lane in self._lanes)])
         return self._blocks.materialize(partial(rank_kernels.vector, lanes=self._lanes), state, schema).frame

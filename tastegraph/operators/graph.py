@@ -1,6 +1,7 @@
 """From a crawl's rows to a link graph, and what can be read off its degrees."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from tastegraph.sources.scratch import Stored, materialize
 SPARE_ID = -1
 BELOW_ALL_IDS = -(2**63)
 
+ID_BITS = 63
+
 # Two ids and a count.
 LINK_BYTES = 24
 
@@ -83,6 +86,22 @@ def transition_matrix(links: DataFrame) -> DataFrame:
     return lookup(cells.frame, out_degrees, ["src"]).withColumn("prob", F.col("link_count") / F.col("out_degree"))
 
 
+def _hashed(name: str, id_bits: int = ID_BITS) -> Column:
+    page_bits = id_bits - id_bits // 3
+    site = F.pmod(F.xxhash64(site_of(F.col(name).cast("string"))), F.lit(2 ** (id_bits - page_bits)))
+    return F.shiftleft(site, page_bits) + F.shiftrightunsigned(F.xxhash64(name), 64 - page_bits)
+
+
+def _by_id(links: DataFrame, renumbered: Stored | None, id_bits: int = ID_BITS) -> DataFrame:
+    """The links between ids. Only the ``renumbered`` pages, ``(page, id)``, have another id than their hash."""
+    ids = {end: _hashed(end, id_bits) for end in ("src", "dst")}
+    if renumbered and renumbered.rows:
+        for end in ids:
+            links = lookup(links, renumbered.renamed(end, f"{end}_id"), [end], "left")
+            ids[end] = F.coalesce(f"{end}_id", ids[end])
+    return links.withColumns(ids)
+
+
 def _measured_pages(pages: DataFrame) -> Stored:
     return materialize(
         pages.select("id", "page", "out_degree", "in_degree"),
@@ -104,29 +123,20 @@ class Graph:
     links: Stored
 
     @classmethod
-    def of(cls, links: DataFrame, id_bits: int = 63) -> "Graph":
+    def of(cls, links: DataFrame, id_bits: int = ID_BITS) -> "Graph":
         """Number the pages of ``(src, dst)`` rows, which may carry a ``link_count``.
 
         A page's id is a hash of its name, so the links need no join to get theirs. The rare pages that share a hash are
         found and given negative ids of their own. The first third of the bits hash just the site, which keeps a site's
         pages, and so most links, within a short range of ids.
         """
-        links, page_bits = counted(links), id_bits - id_bits // 3
-
-        def hashed(name: str) -> Column:
-            site = F.pmod(F.xxhash64(site_of(F.col(name).cast("string"))), F.lit(2 ** (id_bits - page_bits)))
-            return F.shiftleft(site, page_bits) + F.shiftrightunsigned(F.xxhash64(name), 64 - page_bits)
-
+        links, hashed = counted(links), partial(_hashed, id_bits=id_bits)
         clashes = F.count("*").over(Window.partitionBy(hashed("page"))) > 1
         page_id = F.when(clashes, SPARE_ID - 1 - F.monotonically_increasing_id()).otherwise(hashed("page"))
         pages = _measured_pages(degrees(links).withColumn("id", page_id))
-        ids = {end: hashed(end) for end in ("src", "dst")}
-        if pages.totals["clashes"]:
-            renumbered = materialize(pages.frame.where(F.col("id") < 0).select("page", "id"))
-            for end in ids:
-                links = lookup(links, renumbered.renamed(end, f"{end}_id"), [end], "left")
-                ids[end] = F.coalesce(f"{end}_id", ids[end])
-        return cls(pages, materialize(count_links(links.where(F.col("link_count") > 0).withColumns(ids))))
+        clashing = pages.frame.where(F.col("id") < 0).select("page", "id")
+        renumbered = materialize(clashing) if pages.totals["clashes"] else None
+        return cls(pages, materialize(count_links(_by_id(links.where(F.col("link_count") > 0), renumbered, id_bits))))
 
     @classmethod
     def patched(cls, pages: DataFrame, links: DataFrame, sources: DataFrame, fresh: DataFrame) -> "Graph":
@@ -134,22 +144,24 @@ class Graph:
 
         Pages keep their ids, new ones get negative ids, and one that loses all its links goes. Only the changes are
         numbered and counted. For as long as they can be broadcast, the other links are neither shuffled nor copied.
+        Each name is looked up once, and the fresh links meet just the pages whose id is not their hash.
         """
-        fresh = materialize(count_links(fresh)).frame
-        ends = link_ends(fresh).select("page").distinct()
-        touched = materialize(lookup(pages, ends.union(sources).distinct(), ["page"], "left_semi").select("page", "id"))
+        fresh = counted(fresh).dropna(subset=["src", "dst"])
+        ends = link_ends(fresh).select("page", F.lit(False).alias("is_source"))
+        names = ends.union(sources.select("page", F.lit(True)))
+        names = names.groupBy("page").agg(F.bool_or("is_source").alias("is_source"))
         lowest = min(pages.agg(F.min("id")).first()[0] or 0, SPARE_ID)
-        unknown = ends.join(touched.frame, "page", "left_anti")
-        newcomers = materialize(unknown.withColumn("id", lowest - 1 - F.monotonically_increasing_id())).frame
-        ids = materialize(touched.frame.union(newcomers))
-        for end in ("src", "dst"):
-            fresh = lookup(fresh, ids.renamed(end, "id"), [end]).drop(end).withColumnRenamed("id", end)
-        added = materialize(fresh)
-
-        replaced = materialize(touched.frame.join(sources, "page", "left_semi").select(F.col("id").alias("src")))
+        page_id = F.coalesce("id", lowest - 1 - F.monotonically_increasing_id())
+        met = names.join(pages.select("page", "id"), "page", "left")
+        is_renumbered = ~F.col("id").eqNullSafe(_hashed("page"))
+        touched = materialize(met.where(F.col("is_source") | is_renumbered).withColumn("id", page_id)).frame
+        newcomers = touched.where(F.col("id") < lowest).select("page", "id")
+        added = materialize(count_links(_by_id(fresh, materialize(touched.where(is_renumbered).select("page", "id")))))
+
+        replaced = materialize(touched.where("is_source").select(F.col("id").alias("src")))
         dropped = lookup(links, replaced, ["src"], "left_semi").withColumn("link_count", -F.col("link_count"))
         changes = degrees(added.frame.unionByName(dropped)).drop("self_links").toDF("id", "out_change", "in_change")
-        changed = lookup(pages.unionByName(newcomers, allowMissingColumns=True), changes, ["id"], "left")
+        changed = pages.unionByName(newcomers, allowMissingColumns=True).join(changes, "id", "left")
         changed = changed.withColumns(
             {f"{way}_degree": or_zero(f"{way}_degree") + or_zero(f"{way}_change") for way in ("out", "in")}
         )

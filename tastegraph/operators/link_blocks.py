@@ -1,30 +1,32 @@
 """Iterating over a large link graph in blocks, which exchange arrays of values instead of rows.
 
 A block is a range of page ids. A site's pages have neighbouring ids, so most links stay within their block, and a
-step shuffles one bare number per page and per page that a block links to elsewhere.
+step shuffles just one bare number per page that a block links to elsewhere. Its own pages' values stay where they are.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastegraph.functions import parcels
 from tastegraph.functions.block_kernels import Block, dealt, laid_out
 from tastegraph.functions.numbers import unit_hash
 from tastegraph.operators.propagation import STEPS_PER_CHECKPOINT, Shape
 from tastegraph.session import in_session, private_session, task_count, task_rows
-from tastegraph.sources.scratch import Stored, cut_lineage, materialize
+from tastegraph.sources.scratch import Stored, checkpoint_rdd, materialize
 
 SAMPLES_PER_BLOCK = 256
 
 # So many rows are dealt to their blocks at a time.
 DEALT_ROWS = 2**18
 
+# So many steps run as one job, after which only the last of them stays cached.
+STEPS_PER_JOB = 5
+
 
 def suits_blocks(spark: SparkSession, shape: Shape) -> bool:
     """Whether these links need several tasks, and no source has so many that they must be spread over tasks."""
@@ -41,30 +43,74 @@ def block_bounds(links: DataFrame, pages: DataFrame, shape: Shape) -> list[int]:
     return sorted({sample[len(sample) * block // blocks] for block in range(blocks) if sample})[1:]
 
 
+def _to_blocks(rows: RDD, count: int) -> RDD:
+    """Shuffle rows of parcels, keyed by their block, to the partition with its number."""
+    return rows.keyBy(lambda row: row["block"]).partitionBy(count, int)
+
+
+def _answers(rows: RDD, answer: Callable[[pa.Table], pa.Table]) -> RDD:
+    """The parcels with which each block answers its own, cached and still keyed by the block that sends them."""
+    sent = rows.mapPartitions(lambda some: parcels.answered(some, answer), preservesPartitioning=True)
+    return sent.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _delivered(sent: RDD, count: int) -> RDD:
+    """What each block has sent, and what was sent to it. Only the parcels for another block are shuffled."""
+    return sent.union(_to_blocks(sent.values().filter(lambda row: row["sender"] != row["block"]), count))
+
+
 class LinkBlocks:
-    """Blocks that stay cached, one to a task. Get them from ``link_blocks``. An ``inbox`` is what a step has sent."""
+    """Blocks that stay cached, one to a task. Get them from ``link_blocks``. An ``inbox`` is what a step has sent.
 
-    def __init__(self, caller: SparkSession, held: DataFrame, count: int):
-        self._caller, self._held, self._count = caller, held, count
+    Both are RDDs with one partitioner, so their union needs no shuffle. A frame forgets how it is partitioned when its
+    groups pass through Python, and would shuffle even what a block sends to itself.
+    """
+
+    def __init__(self, spark: SparkSession, held: RDD, count: int):
+        self._spark, self._held, self._count = spark, held, count
         self._steps = 0
+        self._cached: list[RDD] = []
+
+    def step(self, kernel: Callable[[Block], list[parcels.Parcel]], inbox: RDD | None) -> RDD:
+        """Let every block answer its inbox, at one shuffle. The latest answers are cached, and every few are saved."""
+        is_first = inbox is None
 
-    def step(self, kernel: Callable[[Block], list[parcels.Parcel]], inbox: DataFrame | None) -> DataFrame:
-        """Let every block answer its inbox, at one shuffle. The plan is always cut, and saved every few steps."""
-        sent = self.rows(lambda block: parcels.pack(block.number, kernel(block)), inbox, parcels.SCHEMA)
+        def answer(rows: pa.Table) -> pa.Table:
+            block = Block(rows, is_first)
+            return parcels.pack(block.number, kernel(block))
+
+        sent = _answers(self._with(inbox), answer)
+        self._cached.append(sent)
         self._steps += 1
-        return cut_lineage(sent.repartitionById(self._count, "block"), eager=self._steps % STEPS_PER_CHECKPOINT == 0)
+        if must_save := self._steps % STEPS_PER_CHECKPOINT == 0:
+            checkpoint_rdd(self._spark, sent)
+        if must_save or self._steps % STEPS_PER_JOB == 0:
+            sent.count()
+            self.release_steps(keep=1)
+        return _delivered(sent, self._count)
+
+    def rows(self, kernel: Callable[[Block], pa.Table], inbox: RDD | None, schema: str) -> DataFrame:
+        """The rows that every block makes of its inbox."""
+        is_first = inbox is None
+
+        def of_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                yield from kernel(Block(pa.Table.from_batches(batches), is_first)).to_batches()
+
+        arrived = self._with(inbox).mapPartitions(parcels.arrived)
+        return self._spark.createDataFrame(arrived, parcels.SCHEMA).mapInArrow(of_block, schema)
+
+    def materialize(self, kernel: Callable[[Block], pa.Table], inbox: RDD | None, schema: str) -> Stored:
+        """Those ``rows`` in a scratch table."""
+        return materialize(self.rows(kernel, inbox, schema))
 
-    def rows(self, kernel: Callable[[Block], pa.Table], inbox: DataFrame | None, schema: str) -> DataFrame:
-        """The rows that every block makes of its inbox, as a frame of the blocks' own session."""
-        blocks = self._held.groupBy("block")
-        if inbox is None:
-            return blocks.applyInArrow(lambda held: kernel(Block(held, None)), schema)
-        return blocks.cogroup(inbox.groupBy("block")).applyInArrow(lambda held, got: kernel(Block(held, got)), schema)
+    def release_steps(self, keep: int = 0) -> None:
+        """Drop the answers of all steps from the cache, but for so many of the latest."""
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
 
-    def materialize(self, kernel: Callable[[Block], pa.Table], inbox: DataFrame | None, schema: str) -> Stored:
-        """Those ``rows`` in a scratch table, as a frame of the caller's session."""
-        table = materialize(self.rows(kernel, inbox, schema))
-        return replace(table, frame=in_session(self._caller, table.frame))
+    def _with(self, inbox: RDD | None) -> RDD:
+        return self._held if inbox is None else self._held.union(inbox)
 
 
 @contextmanager
@@ -76,20 +122,23 @@ def link_blocks(links: DataFrame, pages: DataFrame, shape: Shape, *values: DataF
     """
     spark, bounds = links.sparkSession, np.array(block_bounds(links, pages, shape), np.int64)
     count, value_names = len(bounds) + 1, [name for table in values for name in table.columns[1:]]
-    # Adaptive planning would forget how a checkpoint is partitioned.
-    options = {"spark.sql.adaptive.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": DEALT_ROWS}
-    session = private_session(spark, options)
+    session = private_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": DEALT_ROWS})
 
-    def to_blocks(rows: DataFrame, name: str) -> DataFrame:
+    def in_parcels(rows: DataFrame, name: str) -> DataFrame:
         return in_session(session, rows).mapInArrow(lambda batches: dealt(batches, name, bounds), parcels.SCHEMA)
 
-    pieces = to_blocks(links, "links").union(to_blocks(pages, "pages"))
+    pieces = in_parcels(links, "links").union(in_parcels(pages, "pages"))
     for table in values:
-        pieces = pieces.union(to_blocks(table.fillna(0.0), "values"))
-    by_block = pieces.repartitionById(count, "block").groupBy("block")
-    built = by_block.applyInArrow(lambda rows: laid_out(rows, bounds, value_names), parcels.SCHEMA)
-    held = built.repartitionById(count, "block").sortWithinPartitions("block").persist()
+        pieces = pieces.union(in_parcels(table.fillna(0.0), "values"))
+    by_block = _to_blocks(pieces.rdd.map(lambda row: row.asDict()), count)
+    built = _answers(by_block, lambda rows: laid_out(rows, bounds, value_names))
+    held = _delivered(built, count).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = LinkBlocks(spark, held, count)
     try:
-        yield LinkBlocks(spark, held, count)
+        held.count()
+        built.unpersist()
+        yield blocks
     finally:
+        blocks.release_steps()
+        built.unpersist()
         held.unpersist()

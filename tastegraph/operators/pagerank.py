@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -274,7 +275,7 @@ def teleporting_lanes(
 
 def _until_within(
     walk: _Walk | BlockWalk, state: DataFrame | None, betas: Mapping[str, float], tolerance: float
-) -> DataFrame:
+) -> DataFrame | RDD:
     """Each step shrinks the next by ``1 - beta``, so all later ones add up to at most ``(1 - beta) / beta`` of it."""
     while True:
         state, changes = walk.measured_step(state, after=STEPS_PER_CHECK - 1)

@@ -73,8 +73,8 @@ def _spread_in_blocks(
         for _ in range(MOST_BLOCK_CHECKS):
             for _ in range(HOPS_PER_CHECK):
                 inbox = blocks.step(step, inbox)
-            reports = inbox.where(F.col("name") == "changes").collect()
-            if is_final := not any(parcels.decoded(report.data)["count"][0] for report in reports):
+            reports = inbox.values().filter(lambda row: row["name"] == "changes").collect()
+            if is_final := not any(parcels.decoded(report["data"])["count"][0] for report in reports):
                 break
         schema = ", ".join(f"{name} bigint" for name in ("id", *ways))
         return blocks.materialize(label_kernels.labels_so_far, inbox, schema), is_final
