@@ -28,6 +28,11 @@ class Lane(NamedTuple):
     teleports: bool
 
 
+# The lane of surfers who restart only at dead ends.
+WANDERING = "wandering"
+WANDERING_LANES = {WANDERING: Lane(1.0, 0.0, True)}
+
+
 def _ranks(block: Block, lanes: Mapping[str, Lane]) -> Columns:
     if block.inbox is None:
         return {name: block.pages[f"{name}_start"] for name in lanes}
@@ -36,9 +41,8 @@ def _ranks(block: Block, lanes: Mapping[str, Lane]) -> Columns:
     return block.from_sources("flows", np.add, restarted)
 
 
-def step(block: Block, lanes: Mapping[str, Lane], remember: bool) -> list[Parcel]:
-    """Send the block's ranks along its links. To ``remember`` them for the next step, it sends them to itself too."""
-    ranks, links, degrees, flows, pooled = _ranks(block, lanes), block.links, block.pages["out_degree"], {}, {}
+def _along_links(block: Block, lanes: Mapping[str, Lane], ranks: Columns) -> list[Parcel]:
+    links, degrees, flows, pooled = block.links, block.pages["out_degree"], {}, {}
     for name, lane in lanes.items():
         sent, kept = lane.sent * ranks[name], lane.kept * ranks[name]
         carried = (sent / np.maximum(degrees, 1))[links["source"]] * links.get("link_count", 1)
@@ -46,7 +50,13 @@ def step(block: Block, lanes: Mapping[str, Lane], remember: bool) -> list[Parcel
         pooled[name] = kept.sum() + sent[degrees == 0].sum() if lane.teleports else 0.0
         if not lane.teleports:
             flows[name][block.own] += kept
-    parcels = block.to_targets("flows", flows) + block.to_all("pooled", pooled)
+    return block.to_targets("flows", flows) + block.to_all("pooled", pooled)
+
+
+def step(block: Block, lanes: Mapping[str, Lane], remember: bool) -> list[Parcel]:
+    """Send the block's ranks along its links. To ``remember`` them for the next step, it sends them to itself too."""
+    ranks = _ranks(block, lanes)
+    parcels = _along_links(block, lanes, ranks)
     return [*parcels, (block.number, "before", ranks)] if remember else parcels
 
 
@@ -69,3 +79,19 @@ def measures(block: Block, lanes: Mapping[str, Lane]) -> pa.Table:
 def vector(block: Block, lanes: Mapping[str, Lane]) -> pa.Table:
     """``(id, <lane>...)`` for the block's pages."""
     return pa.table({"id": block.pages["id"], **_ranks(block, lanes)})
+
+
+def _series(block: Block, wandering: Columns, shares: Mapping[str, float]) -> Columns:
+    so_far = {} if block.inbox is None else block.received("series")
+    return {name: so_far.get(name, 0.0) + share * wandering[WANDERING] for name, share in shares.items()}
+
+
+def series_step(block: Block, shares: Mapping[str, float]) -> list[Parcel]:
+    """Send the ``WANDERING`` ranks along the links, and add a share of them to each sum that the block keeps."""
+    ranks = _ranks(block, WANDERING_LANES)
+    return [*_along_links(block, WANDERING_LANES, ranks), (block.number, "series", _series(block, ranks, shares))]
+
+
+def series_vector(block: Block, shares: Mapping[str, float]) -> pa.Table:
+    """``(id, <sum>...)`` for the block's pages, with a share of the last ``WANDERING`` ranks added to each sum."""
+    return pa.table({"id": block.pages["id"], **_series(block, _ranks(block, WANDERING_LANES), shares)})

@@ -1,7 +1,7 @@
 """PageRank steps over ``LinkBlocks``."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark import RDD
@@ -20,6 +20,10 @@ def lane_of(damping: Damping | None, teleports: bool = False) -> Lane:
     return Lane(damping.sent, damping.kept, teleports) if damping else Lane(1.0, 0.0, False)
 
 
+def _vector_schema(lanes: Iterable[str]) -> str:
+    return ", ".join(["id bigint", *(f"`{lane}` double" for lane in lanes)])
+
+
 class BlockWalk:
     """Takes lanes of ranks through the blocks. The ``state`` between two steps is an inbox, or None at the start."""
 
@@ -52,21 +56,43 @@ class BlockWalk:
 
     def vector(self, state: RDD | None) -> DataFrame:
         """``(id, <lane>...)`` for every page, saved."""
-        schema = ", ".join(["id bigint", *(f"`{lane}` double" for lane in self._lanes)])
+        schema = _vector_schema(self._lanes)
         return self._blocks.materialize(partial(rank_kernels.vector, lanes=self._lanes), state, schema).frame
 
 
-@contextmanager
-def block_walk(
-    graph: Graph, lanes: Mapping[str, Lane], start: DataFrame, restart: DataFrame | None = None
-) -> Iterator[BlockWalk]:
-    """A walk from the vector ``start``, whose teleporting lanes restart as ``restart`` says: ``(id, <lane>...)``."""
-
+def _rank_blocks(
+    graph: Graph, lanes: Mapping[str, Lane], start: DataFrame, restart: DataFrame | None
+) -> AbstractContextManager[LinkBlocks]:
     def columns(vector: DataFrame, role: str) -> list[Column]:
         return [F.col(lane).cast("double").alias(f"{lane}_{role}") for lane in lanes if lane in vector.columns]
 
     vectors = {"start": start} if restart is None else {"start": start, "restart": restart}
     values = (vector.select("id", *columns(vector, role)) for role, vector in vectors.items())
     links, pages = graph.links.frame.select("src", "dst", "link_count"), graph.pages.frame.select("id", "out_degree")
-    with link_blocks(links, pages, graph.shape, *values) as blocks:
+    return link_blocks(links, pages, graph.shape, *values)
+
+
+@contextmanager
+def block_walk(
+    graph: Graph, lanes: Mapping[str, Lane], start: DataFrame, restart: DataFrame | None = None
+) -> Iterator[BlockWalk]:
+    """A walk from the vector ``start``, whose teleporting lanes restart as ``restart`` says: ``(id, <lane>...)``."""
+    with _rank_blocks(graph, lanes, start, restart) as blocks:
         yield BlockWalk(blocks, lanes)
+
+
+def shared_walk(graph: Graph, dampings: Mapping[str, Damping], steps: int) -> DataFrame:
+    """``(id, <lane>...)`` after teleporting steps that start and restart evenly, at the traffic of a single lane.
+
+    Let x(j) be where surfers are after j steps if they restart only at dead ends. Whatever beta is, the ranks after k
+    steps are ``(1 - beta)^k x(k)`` plus ``beta (1 - beta)^j x(j)`` for every j below k. So only x travels, and each
+    block keeps these sums for its own pages.
+    """
+    even = graph.pages.frame.select("id", F.lit(graph.even_share).alias(rank_kernels.WANDERING))
+    with _rank_blocks(graph, rank_kernels.WANDERING_LANES, even, even) as blocks:
+        inbox, left = None, dict.fromkeys(dampings, 1.0)
+        for _ in range(steps):
+            shares = {lane: left[lane] * damping.kept for lane, damping in dampings.items()}
+            inbox = blocks.step(partial(rank_kernels.series_step, shares=shares), inbox)
+            left = {lane: left[lane] * damping.sent for lane, damping in dampings.items()}
+        return blocks.materialize(partial(rank_kernels.series_vector, shares=left), inbox, _vector_schema(left)).frame

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import is_finite, or_zero, round_half_even
-from tastegraph.operators.block_walk import BlockWalk, block_walk, lane_of
+from tastegraph.operators.block_walk import BlockWalk, block_walk, lane_of, shared_walk
 from tastegraph.operators.graph import SPARE_ID, Graph, is_dead_end, with_pages
 from tastegraph.operators.joins import lookup
 from tastegraph.operators.link_blocks import suits_blocks
@@ -263,6 +263,10 @@ def teleporting_lanes(
     if tolerance is not None and min(tolerance, *betas.values()) <= 0:
         raise ValueError("reaching a tolerance needs the tolerance and beta to be positive")
     lanes = list(betas)
+    differ_only_in_beta = len(lanes) > 1 and restart is None and start is None and tolerance is None and not ahead
+    if differ_only_in_beta and suits_blocks(graph.pages.frame.sparkSession, graph.shape):
+        dampings = {lane: Damping(beta) for lane, beta in betas.items()}
+        return graph.pages.frame.join(shared_walk(graph, dampings, iterations), "id", "left").fillna(0.0, lanes)
     restart = _uniform(graph, lanes) if restart is None else stored(restart)
     with _teleporting_walk(graph, betas, restart, restart.frame if start is None else start) as (walk, state):
         state = walk.run(state, iterations) if tolerance is None else _until_within(walk, state, betas, tolerance)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tastegraph.incremental.crawl import apply_fetches
-from tastegraph.operators import pagerank
+from tastegraph.operators import pagerank, rank_reports
 from tastegraph.operators.block_walk import block_walk, lane_of
 from tastegraph.operators.graph import Graph
 from tastegraph.operators.link_blocks import STEPS_PER_JOB
@@ -103,3 +103,18 @@ def test_a_patched_graph_has_the_same_links_however_its_pages_are_numbered(spark
     degrees = sorted(f"{page}{out_degree}{in_degree}" for _, page, out_degree, in_degree in tuples(new.pages.frame))
     assert degrees == ["a32", "b10", "c13", "d01", "g10", "h10", "i01", "m10", "n01"]
     assert {page for _, page in names.items() - keyed(old.pages.frame, "id", "page").items()} == {"m", "n"}
+
+
+def test_four_betas_shuffle_no_more_per_step_than_one(spark):
+    tangled = Graph.of(small_table(spark, web(PAGES_PER_SITE), LINKS_SCHEMA))
+    one = bytes_per_step(spark, lambda steps: pagerank.pagerank_teleport(tangled, iterations=steps))
+    assert 0 < bytes_per_step(spark, lambda steps: rank_reports.beta_sweep(tangled, k=3, iterations=steps)) < 1.2 * one
+
+
+@pytest.mark.parametrize("steps", [0, 5])
+def test_betas_that_share_a_walk_get_the_ranks_of_their_own(spark, steps):
+    leaky = Graph.of(small_table(spark, [link for link in web(3) if not link[0].endswith("7")], LINKS_SCHEMA))
+    betas = {"rarely": 0.1, "often": 0.5}
+    with settings(spark, THREE_BLOCKS):
+        shared = pagerank.teleporting_lanes(leaky, betas, iterations=steps)
+    assert_same_rows(shared, pagerank.teleporting_lanes(leaky, betas, iterations=steps))
