@@ -10,6 +10,7 @@ from tastegraph.functions.numbers import or_zero
 from tastegraph.functions.text import site_of
 from tastegraph.operators.joins import fits_broadcast, lookup
 from tastegraph.operators.propagation import Shape
+from tastegraph.session import task_count, task_rows
 from tastegraph.sources.scratch import Stored, materialize
 
 # Ids that no page gets, for the algorithms to use as they like.
@@ -111,6 +112,19 @@ def _measured_pages(pages: DataFrame) -> Stored:
     )
 
 
+def _distinct_links(links: DataFrame, pages: Stored) -> Stored:
+    """Count and save the links between these numbered pages, those of a large graph in the order of their ids.
+
+    Hashed ids compress only where they repeat, as they do when a site's links lie together. If a page has more links
+    than fit a task, they may all be copies of one, so they are counted before the shuffle and stay unordered.
+    """
+    spark = links.sparkSession
+    if task_count(spark, pages.rows) == 1 or (pages.totals["widest"] or 0) > task_rows(spark):
+        return materialize(count_links(links))
+    in_ranges = counted(links).repartitionByRange("src", "dst")
+    return materialize(count_links(in_ranges).sortWithinPartitions("src", "dst"))
+
+
 @dataclass(frozen=True)
 class Graph:
     """A link graph whose pages are numbered, so that iteration moves 8-byte ids and not page names.
@@ -136,7 +150,7 @@ class Graph:
         pages = _measured_pages(degrees(links).withColumn("id", page_id))
         clashing = pages.frame.where(F.col("id") < 0).select("page", "id")
         renumbered = materialize(clashing) if pages.totals["clashes"] else None
-        return cls(pages, materialize(count_links(_by_id(links.where(F.col("link_count") > 0), renumbered, id_bits))))
+        return cls(pages, _distinct_links(_by_id(links.where(F.col("link_count") > 0), renumbered, id_bits), pages))
 
     @classmethod
     def patched(cls, pages: DataFrame, links: DataFrame, sources: DataFrame, fresh: DataFrame) -> "Graph":

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tastegraph.incremental.crawl import apply_fetches
@@ -118,3 +119,15 @@ def test_betas_that_share_a_walk_get_the_ranks_of_their_own(spark, steps):
     with settings(spark, THREE_BLOCKS):
         shared = pagerank.teleporting_lanes(leaky, betas, iterations=steps)
     assert_same_rows(shared, pagerank.teleporting_lanes(leaky, betas, iterations=steps))
+
+
+def test_topics_are_ranked_over_links_that_are_stored_site_by_site(spark, graph):
+    with settings(spark, {TASK_ROWS: 100_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        large = Graph.of(small_table(spark, web(1), LINKS_SCHEMA))
+    files = sorted(large.links.frame.inputFiles())
+    stored = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1 and stored == tuples(graph.links.frame)
+
+    topics = [(f"t{number % 4}", page) for number, page in enumerate(PAGES)]
+    filed = small_table(spark, topics, "topic string, page string")
+    assert 0 < bytes_per_step(spark, lambda steps: pagerank.topic_pagerank(large, filed, steps)) < VECTOR_BYTES
