@@ -1,6 +1,7 @@
 """PageRank within one block of a link graph.
 
-Its pages have their ``out_degree`` and, for each lane, ``<lane>_start`` and if it teleports ``<lane>_restart``.
+Its pages have their ``out_degree`` and, for each lane, ``<lane>_start`` and if it teleports ``<lane>_restart``. A lane
+that starts where it restarts has only the latter.
 """
 
 import sys
@@ -35,7 +36,7 @@ WANDERING_LANES = {WANDERING: Lane(1.0, 0.0, True)}
 
 def _ranks(block: Block, lanes: Mapping[str, Lane]) -> Columns:
     if block.inbox is None:
-        return {name: block.pages[f"{name}_start"] for name in lanes}
+        return {name: block.pages.get(f"{name}_start", block.pages.get(f"{name}_restart")) for name in lanes}
     pooled, nowhere = block.received("pooled"), np.zeros(len(block.pages["id"]))
     restarted = {name: pooled[name].sum() * block.pages.get(f"{name}_restart", nowhere) for name in lanes}
     return block.from_sources("flows", np.add, restarted)

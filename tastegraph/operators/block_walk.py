@@ -66,8 +66,8 @@ def _rank_blocks(
     def columns(vector: DataFrame, role: str) -> list[Column]:
         return [F.col(lane).cast("double").alias(f"{lane}_{role}") for lane in lanes if lane in vector.columns]
 
-    vectors = {"start": start} if restart is None else {"start": start, "restart": restart}
-    values = (vector.select("id", *columns(vector, role)) for role, vector in vectors.items())
+    vectors = {"start": None if start is restart else start, "restart": restart}
+    values = (vector.select("id", *columns(vector, role)) for role, vector in vectors.items() if vector is not None)
     links, pages = graph.links.frame.select("src", "dst", "link_count"), graph.pages.frame.select("id", "out_degree")
     return link_blocks(links, pages, graph.shape, *values)
 

@@ -13,6 +13,7 @@ from tastegraph.operators.link_blocks import STEPS_PER_JOB
 from tastegraph.operators.propagation import STEPS_PER_CHECKPOINT
 from tastegraph.operators.rank_steps import Damping
 from tastegraph.session import BROADCAST_BYTES, TASK_ROWS, settings
+from tastegraph.sources.scratch import materialize
 from tastegraph.sources.tables import small_table
 from tests.samples import LINKS_SCHEMA, RANKS_SCHEMA
 from tests.support import assert_same_rows, keyed, traffic, tuples
@@ -131,3 +132,10 @@ def test_topics_are_ranked_over_links_that_are_stored_site_by_site(spark, graph)
     topics = [(f"t{number % 4}", page) for number, page in enumerate(PAGES)]
     filed = small_table(spark, topics, "topic string, page string")
     assert 0 < bytes_per_step(spark, lambda steps: pagerank.topic_pagerank(large, filed, steps)) < VECTOR_BYTES
+
+
+def test_weights_that_surfers_both_start_and_restart_from_are_shuffled_once(spark, graph, weights):
+    vector, betas = materialize(graph.numbered(weights)), {pagerank.RANK: 0.2}
+    once = bytes_moved(spark, lambda: pagerank.teleporting_lanes(graph, betas, vector, iterations=1))
+    twice = bytes_moved(spark, lambda: pagerank.teleporting_lanes(graph, betas, vector, vector.frame.select("*"), 1))
+    assert once < twice - VECTOR_BYTES
