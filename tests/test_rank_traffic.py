@@ -139,3 +139,10 @@ def test_weights_that_surfers_both_start_and_restart_from_are_shuffled_once(spar
     once = bytes_moved(spark, lambda: pagerank.teleporting_lanes(graph, betas, vector, iterations=1))
     twice = bytes_moved(spark, lambda: pagerank.teleporting_lanes(graph, betas, vector, vector.frame.select("*"), 1))
     assert once < twice - VECTOR_BYTES
+
+
+def test_the_leaders_of_each_site_need_no_shuffled_vector_per_step(spark, graph):
+    def leaders(steps: int):
+        return rank_reports.top_pages_per_site(pagerank.pagerank_teleport(graph, iterations=steps))
+
+    assert 0 < bytes_per_step(spark, leaders) < VECTOR_BYTES / 3
