@@ -146,3 +146,10 @@ def test_the_leaders_of_each_site_need_no_shuffled_vector_per_step(spark, graph)
         return rank_reports.top_pages_per_site(pagerank.pagerank_teleport(graph, iterations=steps))
 
     assert 0 < bytes_per_step(spark, leaders) < VECTOR_BYTES / 3
+
+
+def test_the_view_of_the_leading_pages_needs_no_shuffled_vector_per_step(spark, graph):
+    def view(steps: int):
+        return rank_reports.graph_view(graph, pagerank.pagerank_teleport(graph, iterations=steps), 10)
+
+    assert 0 < bytes_per_step(spark, view) < VECTOR_BYTES / 3
