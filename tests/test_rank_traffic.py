@@ -153,3 +153,10 @@ def test_the_view_of_the_leading_pages_needs_no_shuffled_vector_per_step(spark,
         return rank_reports.graph_view(graph, pagerank.pagerank_teleport(graph, iterations=steps), 10)
 
     assert 0 < bytes_per_step(spark, view) < VECTOR_BYTES / 3
+
+
+def test_the_quantiles_of_the_ranks_need_no_shuffled_vector_per_step(spark, graph):
+    def quantiles(steps: int):
+        return rank_reports.rank_quantiles(pagerank.pagerank_teleport(graph, iterations=steps), error=0.01)
+
+    assert 0 < bytes_per_step(spark, quantiles) < VECTOR_BYTES / 3
