@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from tastegraph.functions.parcels import Columns, Parcel, joined, pack, taken, unpack
+from tastegraph.functions.parcels import Columns, Parcel, as_table, joined, pack, taken, unpack
 
 # The routines travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,10 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def dealt(batches: Iterator[pa.RecordBatch], name: str, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The rows as parcels for the blocks of the ids in their first column."""
     for batch in batches:
-        columns, ids = {column: batch[column].to_numpy() for column in batch.schema.names}, batch[0].to_numpy()
+        ids = batch[0].to_numpy()
         order = np.argsort(ids)
         pieces = enumerate(np.split(order, np.searchsorted(ids[order], bounds)))
-        yield from pack(0, ((block, name, taken(columns, rows)) for block, rows in pieces if len(rows))).to_batches()
+        yield from pack(0, ((block, name, batch.take(rows)) for block, rows in pieces if len(rows))).to_batches()
 
 
 def laid_out(rows: pa.Table, bounds: np.ndarray, value_names: Sequence[str]) -> pa.Table:
@@ -96,3 +96,9 @@ class Block:
     def received(self, name: str) -> Columns:
         """The values in the inbox that have this name, by sender."""
         return joined(self.inbox, name)
+
+    def described(self, values: pa.Table) -> pa.Table:
+        """The rows dealt to it as ``descriptions``, with their pages' ``values``: ``(id, ...)`` in the pages' order."""
+        rows = as_table(self._held, "descriptions")
+        found = values.drop_columns("id").take(np.searchsorted(self.pages["id"], rows["id"].to_numpy()))
+        return pa.table(rows.columns + found.columns, rows.column_names + found.column_names)

@@ -1,4 +1,4 @@
-"""Columns of numbers that travel through a shuffle as one row, a *parcel*, instead of a row per value."""
+"""Columns that travel through a shuffle as one row, a *parcel*, instead of a row per value."""
 
 import sys
 from collections.abc import Callable, Iterable
@@ -14,10 +14,10 @@ SCHEMA = "block int, name string, sender int, data binary"
 _ARROW_SCHEMA = pa.schema({"block": pa.int32(), "name": pa.string(), "sender": pa.int32(), "data": pa.binary()})
 
 Columns = dict[str, np.ndarray]
-Parcel = tuple[int, str, Columns]
+Parcel = tuple[int, str, Columns | pa.RecordBatch]
 
 
-def _encoded(columns: Columns) -> bytes:
+def _encoded(columns: Columns | pa.RecordBatch) -> bytes:
     batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
@@ -25,9 +25,13 @@ def _encoded(columns: Columns) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _opened(data: bytes | pa.Buffer) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def decoded(data: bytes | pa.Buffer) -> Columns:
     """The read-only columns in a parcel's ``data``."""
-    batch = pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    batch = _opened(data)
     return {name: batch[name].to_numpy() for name in batch.schema.names}
 
 
@@ -61,6 +65,12 @@ def joined(rows: pa.Table, name: str) -> Columns:
     return {column: np.concatenate([part[column] for part in parts]) for column in (parts[0] if parts else ())}
 
 
+def as_table(rows: pa.Table, name: str) -> pa.Table:
+    """The parcels with this name, of which there must be one, as a table. They may hold text and nulls."""
+    labelled = zip(rows["name"].to_pylist(), rows["data"])
+    return pa.Table.from_batches([_opened(data.as_buffer()) for label, data in labelled if label == name])
+
+
 def taken(columns: Columns, rows: np.ndarray | slice) -> Columns:
     """These rows of every column."""
     return {name: values[rows] for name, values in columns.items()}

@@ -82,6 +82,12 @@ def vector(block: Block, lanes: Mapping[str, Lane]) -> pa.Table:
     return pa.table({"id": block.pages["id"], **_ranks(block, lanes)})
 
 
+def both_vectors(block: Block, lanes: Mapping[str, Lane]) -> pa.Table:
+    """``(id, <lane>..., <lane>_ahead...)`` for the block's pages: before and after a step that remembered."""
+    ahead = {f"{name}_ahead": ranks for name, ranks in _ranks(block, lanes).items()}
+    return pa.table({"id": block.pages["id"], **block.received("before"), **ahead})
+
+
 def _series(block: Block, wandering: Columns, shares: Mapping[str, float]) -> Columns:
     so_far = {} if block.inbox is None else block.received("series")
     return {name: so_far.get(name, 0.0) + share * wandering[WANDERING] for name, share in shares.items()}

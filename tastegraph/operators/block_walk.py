@@ -13,6 +13,7 @@ from tastegraph.functions.rank_kernels import Lane
 from tastegraph.operators.graph import Graph
 from tastegraph.operators.link_blocks import LinkBlocks, link_blocks
 from tastegraph.operators.rank_steps import Damping
+from tastegraph.sources.scratch import materialize
 
 
 def lane_of(damping: Damping | None, teleports: bool = False) -> Lane:
@@ -59,6 +60,15 @@ class BlockWalk:
         schema = _vector_schema(self._lanes)
         return self._blocks.materialize(partial(rank_kernels.vector, lanes=self._lanes), state, schema).frame
 
+    def ranked(self, pages: DataFrame, state: RDD | None, ahead: bool) -> DataFrame:
+        """The graph's ``(id, ...)`` pages with every lane, saved. With ``ahead``, ``<lane>_ahead`` is a step later."""
+        kernel, columns = rank_kernels.vector, list(self._lanes)
+        if ahead:
+            kernel, state = rank_kernels.both_vectors, self._step(state, remember=True)
+            columns += [f"{lane}_ahead" for lane in self._lanes]
+        joined = self._blocks.join(pages, partial(kernel, lanes=self._lanes), state, _vector_schema(columns))
+        return materialize(joined).frame
+
 
 def _rank_blocks(
     graph: Graph, lanes: Mapping[str, Lane], start: DataFrame, restart: DataFrame | None
@@ -82,7 +92,7 @@ def block_walk(
 
 
 def shared_walk(graph: Graph, dampings: Mapping[str, Damping], steps: int) -> DataFrame:
-    """``(id, <lane>...)`` after teleporting steps that start and restart evenly, at the traffic of a single lane.
+    """The pages with every lane after teleporting steps that start and restart evenly, at the traffic of one lane.
 
     Let x(j) be where surfers are after j steps if they restart only at dead ends. Whatever beta is, the ranks after k
     steps are ``(1 - beta)^k x(k)`` plus ``beta (1 - beta)^j x(j)`` for every j below k. So only x travels, and each
@@ -95,4 +105,5 @@ def shared_walk(graph: Graph, dampings: Mapping[str, Damping], steps: int) -> Da
             shares = {lane: left[lane] * damping.kept for lane, damping in dampings.items()}
             inbox = blocks.step(partial(rank_kernels.series_step, shares=shares), inbox)
             left = {lane: left[lane] * damping.sent for lane, damping in dampings.items()}
-        return blocks.materialize(partial(rank_kernels.series_vector, shares=left), inbox, _vector_schema(left)).frame
+        kernel = partial(rank_kernels.series_vector, shares=left)
+        return materialize(blocks.join(graph.pages.frame, kernel, inbox, _vector_schema(left))).frame

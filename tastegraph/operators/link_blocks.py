@@ -6,11 +6,13 @@ step shuffles just one bare number per page that a block links to elsewhere. Its
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tastegraph.functions import parcels
 from tastegraph.functions.block_kernels import Block, dealt, laid_out
@@ -48,6 +50,16 @@ def _to_blocks(rows: RDD, count: int) -> RDD:
     return rows.keyBy(lambda row: row["block"]).partitionBy(count, int)
 
 
+def _dealt_to_blocks(spark: SparkSession, tables: list[tuple[str, DataFrame]], bounds: np.ndarray) -> RDD:
+    """Shuffle the rows of some tables, in parcels of the given names, to the blocks of the ids they begin with."""
+    session = private_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": DEALT_ROWS})
+    pieces = (
+        in_session(session, rows).mapInArrow(partial(dealt, name=name, bounds=bounds), parcels.SCHEMA)
+        for name, rows in tables
+    )
+    return _to_blocks(reduce(DataFrame.union, pieces).rdd.map(lambda row: row.asDict()), len(bounds) + 1)
+
+
 def _answers(rows: RDD, answer: Callable[[pa.Table], pa.Table]) -> RDD:
     """The parcels with which each block answers its own, cached and still keyed by the block that sends them."""
     sent = rows.mapPartitions(lambda some: parcels.answered(some, answer), preservesPartitioning=True)
@@ -66,8 +78,8 @@ class LinkBlocks:
     groups pass through Python, and would shuffle even what a block sends to itself.
     """
 
-    def __init__(self, spark: SparkSession, held: RDD, count: int):
-        self._spark, self._held, self._count = spark, held, count
+    def __init__(self, spark: SparkSession, held: RDD, bounds: np.ndarray):
+        self._spark, self._held, self._bounds, self._count = spark, held, bounds, len(bounds) + 1
         self._steps = 0
         self._cached: list[RDD] = []
 
@@ -91,14 +103,16 @@ class LinkBlocks:
 
     def rows(self, kernel: Callable[[Block], pa.Table], inbox: RDD | None, schema: str) -> DataFrame:
         """The rows that every block makes of its inbox."""
-        is_first = inbox is None
+        return self._rows(kernel, self._with(inbox), inbox is None, schema)
 
-        def of_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                yield from kernel(Block(pa.Table.from_batches(batches), is_first)).to_batches()
+    def join(self, pages: DataFrame, kernel: Callable[[Block], pa.Table], inbox: RDD | None, schema: str) -> DataFrame:
+        """All the blocks' ``(id, ...)`` pages joined with those ``rows``, which are one for each page, by id.
 
-        arrived = self._with(inbox).mapPartitions(parcels.arrived)
-        return self._spark.createDataFrame(arrived, parcels.SCHEMA).mapInArrow(of_block, schema)
+        The pages travel to their blocks in parcels and the rows stay there, so the pages of a site come out together.
+        """
+        present = self._with(inbox).union(_dealt_to_blocks(self._spark, [("descriptions", pages)], self._bounds))
+        both = StructType(pages.schema.fields + StructType.fromDDL(schema).fields[1:])
+        return self._rows(lambda block: block.described(kernel(block)), present, inbox is None, both)
 
     def materialize(self, kernel: Callable[[Block], pa.Table], inbox: RDD | None, schema: str) -> Stored:
         """Those ``rows`` in a scratch table."""
@@ -112,6 +126,16 @@ class LinkBlocks:
     def _with(self, inbox: RDD | None) -> RDD:
         return self._held if inbox is None else self._held.union(inbox)
 
+    def _rows(
+        self, kernel: Callable[[Block], pa.Table], present: RDD, is_first: bool, schema: StructType | str
+    ) -> DataFrame:
+        def of_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                yield from kernel(Block(pa.Table.from_batches(batches), is_first)).to_batches()
+
+        arrived = present.mapPartitions(parcels.arrived)
+        return self._spark.createDataFrame(arrived, parcels.SCHEMA).mapInArrow(of_block, schema)
+
 
 @contextmanager
 def link_blocks(links: DataFrame, pages: DataFrame, shape: Shape, *values: DataFrame) -> Iterator[LinkBlocks]:
@@ -122,18 +146,11 @@ def link_blocks(links: DataFrame, pages: DataFrame, shape: Shape, *values: DataF
     """
     spark, bounds = links.sparkSession, np.array(block_bounds(links, pages, shape), np.int64)
     count, value_names = len(bounds) + 1, [name for table in values for name in table.columns[1:]]
-    session = private_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": DEALT_ROWS})
-
-    def in_parcels(rows: DataFrame, name: str) -> DataFrame:
-        return in_session(session, rows).mapInArrow(lambda batches: dealt(batches, name, bounds), parcels.SCHEMA)
-
-    pieces = in_parcels(links, "links").union(in_parcels(pages, "pages"))
-    for table in values:
-        pieces = pieces.union(in_parcels(table.fillna(0.0), "values"))
-    by_block = _to_blocks(pieces.rdd.map(lambda row: row.asDict()), count)
+    tables = [("links", links), ("pages", pages), *(("values", table.fillna(0.0)) for table in values)]
+    by_block = _dealt_to_blocks(spark, tables, bounds)
     built = _answers(by_block, lambda rows: laid_out(rows, bounds, value_names))
     held = _delivered(built, count).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks = LinkBlocks(spark, held, count)
+    blocks = LinkBlocks(spark, held, bounds)
     try:
         held.count()
         built.unpersist()

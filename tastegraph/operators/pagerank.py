@@ -87,6 +87,14 @@ class _Walk:
         ranks = {lane: or_zero(lane) + (pooled[lane] or 0.0) * or_zero(f"{lane}_restart") for lane in self._lanes}
         return saved.join(spread, "id", "full").withColumns(ranks).select("id", *self._lanes)
 
+    def ranked(self, pages: DataFrame, saved: DataFrame, ahead: bool) -> DataFrame:
+        """The graph's ``(id, ...)`` pages with every lane. With ``ahead``, ``<lane>_ahead`` is a step later."""
+        joined = pages.join(self.vector(saved), "id", "left")
+        if ahead:
+            later = self.vector(self.run(saved, 1)).toDF("id", *(f"{lane}_ahead" for lane in self._lanes))
+            joined = joined.join(later, "id", "left")
+        return joined.fillna(0.0, joined.columns[len(pages.columns) :])
+
 
 def usable_ranks(ranks: DataFrame) -> DataFrame:
     """Each page's highest finite, non-negative ``page_rank``."""
@@ -266,15 +274,11 @@ def teleporting_lanes(
     differ_only_in_beta = len(lanes) > 1 and restart is None and start is None and tolerance is None and not ahead
     if differ_only_in_beta and suits_blocks(graph.pages.frame.sparkSession, graph.shape):
         dampings = {lane: Damping(beta) for lane, beta in betas.items()}
-        return graph.pages.frame.join(shared_walk(graph, dampings, iterations), "id", "left").fillna(0.0, lanes)
+        return shared_walk(graph, dampings, iterations)
     restart = _uniform(graph, lanes) if restart is None else stored(restart)
     with _teleporting_walk(graph, betas, restart, restart.frame if start is None else start) as (walk, state):
         state = walk.run(state, iterations) if tolerance is None else _until_within(walk, state, betas, tolerance)
-        pages = graph.pages.frame.join(walk.vector(state), "id", "left")
-        if ahead:
-            later = walk.vector(walk.run(state, 1)).toDF("id", *(f"{lane}_ahead" for lane in lanes))
-            pages = pages.join(later, "id", "left")
-    return pages.fillna(0.0, pages.columns[len(graph.pages.frame.columns) :])
+        return walk.ranked(graph.pages.frame, state, ahead)
 
 
 def _until_within(

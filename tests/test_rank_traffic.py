@@ -19,6 +19,7 @@ from tests.samples import LINKS_SCHEMA, RANKS_SCHEMA
 from tests.support import assert_same_rows, keyed, traffic, tuples
 
 THREE_BLOCKS = {TASK_ROWS: 900_000}
+NO_BROADCASTS = {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 SITES, PAGES_PER_SITE = 50, 80
 PAGES = [f"s{site}/{page}" for site in range(SITES) for page in range(PAGES_PER_SITE)]
@@ -160,3 +161,22 @@ def test_the_quantiles_of_the_ranks_need_no_shuffled_vector_per_step(spark, grap
         return rank_reports.rank_quantiles(pagerank.pagerank_teleport(graph, iterations=steps), error=0.01)
 
     assert 0 < bytes_per_step(spark, quantiles) < VECTOR_BYTES / 3
+
+
+def test_the_leaders_of_each_site_shuffle_no_row_per_page_when_nothing_is_broadcast(spark, graph):
+    def leaders():
+        return rank_reports.top_pages_per_site(pagerank.pagerank_teleport(graph, iterations=2)).toArrow()
+
+    with settings(spark, THREE_BLOCKS | NO_BROADCASTS), traffic(spark) as moved:
+        found = leaders()
+    assert_same_rows(found, leaders())
+    assert 0 < moved["rows"] < len(PAGES) / 4
+
+
+@pytest.mark.parametrize(("steps", "ahead"), [(0, False), (2, True)])
+def test_pages_keep_their_names_and_degrees_in_the_blocks(spark, steps, ahead):
+    unusual = [("s0/0", "資料/é "), ("s1/1", "long/" + "x" * 2000), ("s2/2", None)]
+    crawl = Graph.of(small_table(spark, web(1) + unusual, LINKS_SCHEMA))
+    with settings(spark, THREE_BLOCKS):
+        ranked = pagerank.pagerank_teleport(crawl, iterations=steps, ahead=ahead)
+    assert_same_rows(ranked, pagerank.pagerank_teleport(crawl, iterations=steps, ahead=ahead))
