@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tastegraph.functions.numbers import or_zero
@@ -22,6 +22,9 @@ ID_BITS = 63
 # Two ids and a count.
 LINK_BYTES = 24
 
+# A link that is sorted counts as so many of a task's rows, which keeps the sort in memory.
+SORTING_COST = 2
+
 
 def usable_links(rows: DataFrame) -> DataFrame:
     """The rows whose ``src`` and ``dst`` are neither null nor empty. Repeats and self-links stay."""
@@ -112,17 +115,23 @@ def _measured_pages(pages: DataFrame) -> Stored:
     )
 
 
-def _distinct_links(links: DataFrame, pages: Stored) -> Stored:
+def _distinct_links(links: DataFrame, pages: Stored, seen: Observation) -> Stored:
     """Count and save the links between these numbered pages, those of a large graph in the order of their ids.
 
     Hashed ids compress only where they repeat, as they do when a site's links lie together. If a page has more links
     than fit a task, they may all be copies of one, so they are counted before the shuffle and stay unordered.
+
+    The number of ranges follows the ``rows`` that were ``seen``. Sorting a range brings a link's copies together, so
+    they are counted as they pass: hash tables of all its links would take several times the memory.
     """
     spark = links.sparkSession
     if task_count(spark, pages.rows) == 1 or (pages.totals["widest"] or 0) > task_rows(spark):
         return materialize(count_links(links))
-    in_ranges = counted(links).repartitionByRange("src", "dst")
-    return materialize(count_links(in_ranges).sortWithinPartitions("src", "dst"))
+    in_ranges = counted(links).repartitionByRange(task_count(spark, SORTING_COST * seen.get["rows"]), "src", "dst")
+    copies = Window.partitionBy("src", "dst").orderBy("dst")
+    total = F.sum("link_count").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    summed = in_ranges.withColumns({"link_count": total, "copy": F.row_number().over(copies)})
+    return materialize(summed.where(F.col("copy") == 1).drop("copy").sortWithinPartitions("src", "dst"))
 
 
 @dataclass(frozen=True)
@@ -147,10 +156,12 @@ class Graph:
         links, hashed = counted(links), partial(_hashed, id_bits=id_bits)
         clashes = F.count("*").over(Window.partitionBy(hashed("page"))) > 1
         page_id = F.when(clashes, SPARE_ID - 1 - F.monotonically_increasing_id()).otherwise(hashed("page"))
-        pages = _measured_pages(degrees(links).withColumn("id", page_id))
+        seen = Observation()
+        pages = _measured_pages(degrees(links.observe(seen, F.count("*").alias("rows"))).withColumn("id", page_id))
         clashing = pages.frame.where(F.col("id") < 0).select("page", "id")
         renumbered = materialize(clashing) if pages.totals["clashes"] else None
-        return cls(pages, _distinct_links(_by_id(links.where(F.col("link_count") > 0), renumbered, id_bits), pages))
+        numbered = _by_id(links.where(F.col("link_count") > 0), renumbered, id_bits)
+        return cls(pages, _distinct_links(numbered, pages, seen))
 
     @classmethod
     def patched(cls, pages: DataFrame, links: DataFrame, sources: DataFrame, fresh: DataFrame) -> "Graph":

@@ -180,3 +180,12 @@ def test_pages_keep_their_names_and_degrees_in_the_blocks(spark, steps, ahead):
     with settings(spark, THREE_BLOCKS):
         ranked = pagerank.pagerank_teleport(crawl, iterations=steps, ahead=ahead)
     assert_same_rows(ranked, pagerank.pagerank_teleport(crawl, iterations=steps, ahead=ahead))
+
+
+def test_the_view_is_drawn_from_links_that_were_counted_in_ranges_that_fit_a_task(spark, graph):
+    with settings(spark, {TASK_ROWS: 6000, "spark.sql.shuffle.partitions": 2}):
+        large = Graph.of(small_table(spark, web(1), LINKS_SCHEMA))
+    assert max(len(pq.read_table(file)) for file in large.links.frame.inputFiles()) <= 6000
+    assert_same_rows(large.links.frame, graph.links.frame)
+    views = (rank_reports.graph_view(some, pagerank.pagerank_teleport(some, iterations=1)) for some in (large, graph))
+    assert_same_rows(*views)
