@@ -1,7 +1,6 @@
 """From a crawl's rows to a link graph, and what can be read off its degrees."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -153,13 +152,14 @@ class Graph:
         found and given negative ids of their own. The first third of the bits hash just the site, which keeps a site's
         pages, and so most links, within a short range of ids.
         """
-        links, hashed = counted(links), partial(_hashed, id_bits=id_bits)
-        clashes = F.count("*").over(Window.partitionBy(hashed("page"))) > 1
-        page_id = F.when(clashes, SPARE_ID - 1 - F.monotonically_increasing_id()).otherwise(hashed("page"))
-        seen = Observation()
-        pages = _measured_pages(degrees(links.observe(seen, F.count("*").alias("rows"))).withColumn("id", page_id))
-        clashing = pages.frame.where(F.col("id") < 0).select("page", "id")
-        renumbered = materialize(clashing) if pages.totals["clashes"] else None
+        links, seen, renumbered = counted(links), Observation(), None
+        hashed = degrees(links.observe(seen, F.count("*").alias("rows"))).withColumn("id", _hashed("page", id_bits))
+        pages = _measured_pages(hashed.sortWithinPartitions("id"))
+        if pages.frame.select("id").distinct().count() < pages.rows:
+            clashes = F.count("*").over(Window.partitionBy("id")) > 1
+            page_id = F.when(clashes, SPARE_ID - 1 - F.monotonically_increasing_id()).otherwise(F.col("id"))
+            pages = _measured_pages(pages.frame.withColumn("id", page_id))
+            renumbered = materialize(pages.frame.where(F.col("id") < 0).select("page", "id"))
         numbered = _by_id(links.where(F.col("link_count") > 0), renumbered, id_bits)
         return cls(pages, _distinct_links(numbered, pages, seen))
 
@@ -203,6 +203,10 @@ class Graph:
         ends = degrees(kept.frame).withColumnRenamed("page", "id")
         return Graph(_measured_pages(ends.join(self.pages.frame.select("id", "page"), "id")), kept)
 
+    def without_names(self) -> "Graph":
+        """The same graph without the column ``page``, so that work which names no page does not carry it along."""
+        return Graph(self.pages.select("id", "out_degree", "in_degree"), self.links)
+
     @property
     def shape(self) -> Shape:
         """Bounds on the links, for ``propagation``."""

@@ -101,7 +101,7 @@ def trapped_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut-offs for tiers of rank and degree, without sorting the pages."""
-    return rank_reports.rank_quantiles(pagerank.pagerank_teleport(inputs.graph(spark, data_dir)))
+    return rank_reports.rank_quantiles(pagerank.pagerank_teleport(inputs.graph(spark, data_dir).without_names()))
 
 
 def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

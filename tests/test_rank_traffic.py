@@ -12,6 +12,7 @@ from tastegraph.operators.graph import Graph
 from tastegraph.operators.link_blocks import STEPS_PER_JOB
 from tastegraph.operators.propagation import STEPS_PER_CHECKPOINT
 from tastegraph.operators.rank_steps import Damping
+from tastegraph.plans.ranks import approx_rank_quantiles
 from tastegraph.session import BROADCAST_BYTES, TASK_ROWS, settings
 from tastegraph.sources.scratch import materialize
 from tastegraph.sources.tables import small_table
@@ -189,3 +190,15 @@ def test_the_view_is_drawn_from_links_that_were_counted_in_ranges_that_fit_a_tas
     assert_same_rows(large.links.frame, graph.links.frame)
     views = (rank_reports.graph_view(some, pagerank.pagerank_teleport(some, iterations=1)) for some in (large, graph))
     assert_same_rows(*views)
+
+
+def test_the_quantiles_of_the_ranks_shuffle_each_name_once(spark, tmp_path):
+    rng = random.Random(13)
+    pages = [rng.randbytes(500).hex() for _ in range(2000)]
+    ring = small_table(spark, list(zip(pages, pages[1:] + pages[:1])), LINKS_SCHEMA)
+    ring.coalesce(1).write.parquet(str(tmp_path / "links.parquet"))
+    with settings(spark, {TASK_ROWS: 100_000} | NO_BROADCASTS), traffic(spark) as moved:
+        cutoffs = keyed(approx_rank_quantiles(spark, str(tmp_path)), ["measure", "permille"], "cutoff")
+    even = {"page_rank": 1 / len(pages), "in_degree": 1, "out_degree": 1}
+    assert cutoffs == pytest.approx({(name, level): even[name] for name in even for level in (500, 900, 990, 999)})
+    assert 0 < moved["bytes"] < 1.4 * sum(map(len, pages))
